@@ -1,0 +1,105 @@
+"""Merging the numeric arrays that tasks compute, by key, without overloading any one process."""
+
+import gc
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+# The most that is collected, or merged by one task, at a time.
+MERGE_BYTES = 64 * 2**20
+
+_SCHEMA = StructType(
+    [
+        StructField("key", LongType()),
+        StructField("task", LongType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
+Summariser = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]]
+
+
+class Reduction(NamedTuple):
+    """How the partial results of one pass add up.
+
+    There are at most `n_keys` keys, with flat arrays of `dtype` and at most `value_bytes` each.
+    `finish` turns a key and its fully merged array into a smaller one of `result_dtype`.
+    """
+
+    n_keys: int
+    value_bytes: int
+    merge: Callable[[list[np.ndarray]], np.ndarray] = sum
+    dtype: np.dtype = np.dtype("f8")
+    finish: Callable[[int, np.ndarray], np.ndarray] | None = None
+    result_dtype: np.dtype = np.dtype("f8")
+
+
+def reduce_pass(
+    rows: DataFrame, summarise: Summariser, reduction: Reduction, n_tasks: int
+) -> dict[int, np.ndarray]:
+    """Run `summarise` on every partition and return the merged array of each key.
+
+    The partial results are collected once they are known to be small. Until then they are shuffled
+    by key and merged in groups of bounded size.
+    """
+
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
+        parts = defaultdict(list)
+        for key, value in summarise(batches):
+            parts[key].append(value)
+        if parts:
+            values = [reduction.merge(arrays).tobytes() for arrays in parts.values()]
+            tasks = [TaskContext.get().partitionId()] * len(parts)
+            yield pa.record_batch({"key": list(parts), "task": tasks, "value": values})
+
+    partials = rows.mapInArrow(merge_partition, _SCHEMA)
+    while n_tasks * reduction.n_keys * reduction.value_bytes > MERGE_BYTES:
+        n_tasks = math.ceil(n_tasks / max(2, MERGE_BYTES // reduction.value_bytes))
+        partials = _merge_in_groups(partials, reduction, n_tasks)
+        if n_tasks == 1:
+            finished = _by_key(partials.toArrow(), reduction.result_dtype)
+            return {key: arrays[0] for key, arrays in finished.items()}
+    collected = _by_key(partials.toArrow(), reduction.dtype)
+    return {key: _merged(key, arrays, reduction, last=True) for key, arrays in collected.items()}
+
+
+@cache
+def freeze_imports() -> None:
+    """Exempt a Python worker's loaded modules from the garbage collection run after every task.
+
+    Scanning them takes longer than a training pass over a small partition.
+    """
+    gc.freeze()
+
+
+def _merge_in_groups(partials: DataFrame, reduction: Reduction, n_groups: int) -> DataFrame:
+    def merge_group(group: pa.Table) -> pa.Table:
+        [(key, arrays)] = _by_key(group, reduction.dtype).items()
+        value = _merged(key, arrays, reduction, last=n_groups == 1)
+        return pa.table({"key": [key], "task": group["group"][:1], "value": [value.tobytes()]})
+
+    grouped = partials.withColumn("group", F.col("task") % n_groups).groupBy("key", "group")
+    return grouped.applyInArrow(merge_group, _SCHEMA)
+
+
+def _merged(key: int, arrays: list[np.ndarray], reduction: Reduction, last: bool) -> np.ndarray:
+    value = reduction.merge(arrays)
+    return reduction.finish(key, value) if last and reduction.finish else value
+
+
+def _by_key(partials: pa.Table, dtype: np.dtype) -> dict[int, list[np.ndarray]]:
+    """Arrays in task order, so that floating-point sums come out the same on every run."""
+    arrays = defaultdict(list)
+    for key, _, value in sorted(zip(*(partials[name].to_pylist() for name in _SCHEMA.names))):
+        arrays[key].append(np.frombuffer(value, dtype))
+    return arrays

@@ -1,0 +1,170 @@
+"""Outputs that change in one step.
+
+Every write goes to a new sub-folder of the output path and counts only once an empty marker of the
+same name exists in `_commits`. Readers therefore never see partial output, a rerun supersedes
+whatever a stopped run left behind, and nothing that was in the output path is ever deleted. An
+output path has one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from kerbline.sources.folders import OwnFolder, list_names, size_in_bytes, write_file
+
+MAX_LIVE_COMMITS = 16
+
+_MARKERS = "_commits"
+_COMPACTED = "compacted"
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
+_NAME = re.compile(rf"(?P<first>\d+)-(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
+
+
+class Commit(NamedTuple):
+    """A finished write. It stands in for the commits from `first` up to its own `number`."""
+
+    number: int
+    first: int
+    label: str
+    path: str
+
+
+class CommitLog:
+    """The finished writes under one output path."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._written: list[OwnFolder] = []
+        self._commits = sorted(
+            Commit(int(name["number"]), int(name["first"]), name["label"], f"{self.root}/{name[0]}")
+            for name in map(_NAME.fullmatch, list_names(spark, f"{self.root}/{_MARKERS}"))
+            if name
+        )
+
+    def labels(self) -> list[str]:
+        """The labels of all writes that ever finished, oldest first."""
+        return [commit.label for commit in self._commits]
+
+    def live(self) -> list[Commit]:
+        """The commits that make up the current content, oldest first."""
+        current: list[Commit] = []
+        for commit in self._commits:
+            while current and current[-1].number >= commit.first:
+                current.pop()
+            current.append(commit)
+        return current
+
+    def paths(self) -> list[str]:
+        if not self._commits:
+            raise FileNotFoundError(f"Nothing has been committed under {self.root}.")
+        return [commit.path for commit in self.live()]
+
+    @contextmanager
+    def commit(self, label: str, replace_from: int | None = None) -> Iterator[str]:
+        """Yield a folder to write to, and commit it if the block ends without an error.
+
+        The folder is added to the content, in place of all commits from number `replace_from` on.
+        """
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label holds letters, digits, '_', '.' and '-' only: {label!r}")
+        number = self._commits[-1].number + 1 if self._commits else 0
+        first = number if replace_from is None else replace_from
+        folder = OwnFolder(self.spark, self.root, f"{first:06d}-{number:06d}-{label}")
+        yield folder.path
+        write_file(self.spark, f"{self.root}/{_MARKERS}/{folder.name}")
+        self._remove_own_superseded()
+        self._commits.append(Commit(number, first, label, folder.path))
+        self._written.append(folder)
+
+    def _remove_own_superseded(self) -> None:
+        """Runs one commit late, so that a reader of the previous content can finish."""
+        in_use = {commit.path for commit in self.live()}
+        for folder in [folder for folder in self._written if folder.path not in in_use]:
+            folder.remove()
+            self._written.remove(folder)
+
+
+class StoredTable:
+    """A Parquet table that is replaced whole or grows by labelled batches.
+
+    `combine` says how batches add up, for example by keeping each key's latest row or by summing
+    counts. It is applied on reading, so storing a batch costs the size of the batch and not that of
+    the table. It must not care how rows are grouped into batches. When batches pile up they are
+    folded together, sorted by `cluster_by` so that filters on those columns keep skipping files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
+        self._log = CommitLog(spark, path)
+        self._combine = combine or (lambda rows: rows)
+        self._cluster_by = list(cluster_by)
+        self._schema: StructType | None = None
+
+    def exists(self) -> bool:
+        return bool(self._log.live())
+
+    def labels(self) -> set[str]:
+        """The labels of the batches that are in."""
+        return set(self._log.labels()) - {_COMPACTED}
+
+    def has(self, label: str) -> bool:
+        return label in self.labels()
+
+    def replace(self, rows: DataFrame, label: str = "table") -> None:
+        self._write(self._combine(rows), label, replace_from=0)
+
+    def add(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store a batch, unless it has a label and one with the same label is already in."""
+        if label and self.has(label):
+            return
+        self._write(self._combine(rows), label or "rows")
+        if len(self._log.live()) > MAX_LIVE_COMMITS:
+            self._compact()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current content. `narrow` picks keys before the batches are combined."""
+        paths = self._log.paths()
+        rows = narrow(self._scan(paths)) if narrow else self._scan(paths)
+        return self._combine(rows) if len(paths) > 1 else rows
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self._log.spark.read
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
+
+    def _write(self, rows: DataFrame, label: str, replace_from: int | None = None) -> None:
+        with self._log.commit(label, replace_from) as path:
+            rows.write.parquet(path)
+        self._schema = rows.schema
+
+    def _compact(self) -> None:
+        """Fold the newest commits into one, leaving alone older ones that outweigh them."""
+        older = self._log.live()
+        sizes = {commit: size_in_bytes(self._log.spark, commit.path) for commit in older}
+        folded = [older.pop() for _ in range(len(older) // 2 + 1)]
+        while older and sizes[older[-1]] <= sum(sizes[commit] for commit in folded):
+            folded.append(older.pop())
+        rows = self._combine(self._scan([commit.path for commit in folded]))
+        if self._cluster_by:
+            rows = rows.orderBy(self._cluster_by)
+        self._write(rows, _COMPACTED, replace_from=folded[-1].first)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of the table at `path`, and return it as read back."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    return StoredTable(spark, path).read()
