@@ -9,7 +9,7 @@ HOUR_SECONDS = 3600
 TIME_BIN_SECONDS = 3 * HOUR_SECONDS
 
 
-def epoch_seconds(time: Column | str) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Whole seconds from a zone-less 1970-01-01 00:00:00 to a `timestamp_ntz`."""
     return F.unix_timestamp(time)
 
@@ -19,12 +19,12 @@ def metered_seconds() -> Column:
     return epoch_seconds(DROPOFF_TIME) - epoch_seconds(PICKUP_TIME)
 
 
-def hour_number(time: Column | str) -> Column:
+def hour_number(time: str) -> Column:
     """Hours since the epoch, rounded down."""
     return F.floor(epoch_seconds(time) / HOUR_SECONDS)
 
 
-def nearest_hour_number(time: Column | str) -> Column:
+def nearest_hour_number(time: str) -> Column:
     """Hours since the epoch, rounded to the nearest; a half hour goes to the even hour."""
     return F.rint(epoch_seconds(time) / HOUR_SECONDS).cast("bigint")
 
@@ -34,9 +34,9 @@ def hour_start(number: Column) -> Column:
     return F.timestamp_add("HOUR", number, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
-def week_hour(time: Column | str) -> Column:
+def week_hour(time: str) -> Column:
     """Hour of the week, from 0 on Monday at midnight."""
-    return F.weekday(time) * 24 + F.hour(time)
+    return F.expr(f"weekday({time}) * 24 + hour({time})")
 
 
 def calendar_columns() -> dict[str, Column]:

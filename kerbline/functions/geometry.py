@@ -10,19 +10,22 @@ BINS_PER_DEGREE = 100
 
 
 class Point(NamedTuple):
-    """A pair of coordinate columns."""
+    """The names of a pair of coordinate columns."""
 
-    latitude: Column
-    longitude: Column
+    latitude: str
+    longitude: str
 
     @classmethod
-    def named(cls, prefix: str = "") -> "Point":
-        """The point in `<prefix>_latitude` and `<prefix>_longitude`, or in the bare names."""
-        stem = f"{prefix}_" if prefix else ""
-        return cls(F.col(f"{stem}latitude"), F.col(f"{stem}longitude"))
+    def named(cls, prefix: str) -> "Point":
+        return cls(f"{prefix}_latitude", f"{prefix}_longitude")
 
     def is_complete(self) -> Column:
-        return self.latitude.isNotNull() & self.longitude.isNotNull()
+        return F.expr(f"{self.latitude} IS NOT NULL AND {self.longitude} IS NOT NULL")
+
+
+PICKUP, DROPOFF = Point.named("pickup"), Point.named("dropoff")
+# The columns of a table of single points.
+PLACE = Point("latitude", "longitude")
 
 
 class Box(NamedTuple):
@@ -34,81 +37,64 @@ class Box(NamedTuple):
     north: float
 
     def contains(self, point: Point) -> Column:
-        across = point.longitude.between(self.west, self.east)
-        return across & point.latitude.between(self.south, self.north)
+        across = F.col(point.longitude).between(self.west, self.east)
+        return across & F.col(point.latitude).between(self.south, self.north)
 
 
 # The part of the city that maps show.
 CITY = Box(west=-74.03, east=-73.75, south=40.63, north=40.85)
 
 
-def trip_ends() -> tuple[Point, Point]:
-    return Point.named("pickup"), Point.named("dropoff")
-
-
-def haversine_km(start: Point, end: Point) -> Column:
+def haversine_km(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
     """Great-circle distance on a sphere."""
-
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
-
-    narrowing = F.cos(F.radians(start.latitude)) * F.cos(F.radians(end.latitude))
-    northward = haversine(end.latitude - start.latitude)
-    eastward = haversine(end.longitude - start.longitude)
-    half_angle = F.asin(F.sqrt(northward + narrowing * eastward))
+    northward, eastward = (f"pow(sin(radians({b} - {a}) / 2), 2)" for a, b in zip(start, end))
+    narrowing = f"cos(radians({start.latitude})) * cos(radians({end.latitude}))"
+    half_angle = f"asin(sqrt({northward} + {narrowing} * {eastward}))"
     # Between antipodes, rounding can push the sine just past 1.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(half_angle, F.pi() / 2)
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * nanvl({half_angle}, pi() / 2)")
 
 
-def bearing_degrees(start: Point, end: Point) -> Column:
+def bearing_degrees(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
     """Initial compass course from -180 to 180: north is 0, east 90, and no movement 0."""
-    leaving, arriving = F.radians(start.latitude), F.radians(end.latitude)
-    turn = F.radians(end.longitude - start.longitude)
-    east = F.sin(turn) * F.cos(arriving)
-    north = F.cos(leaving) * F.sin(arriving) - F.sin(leaving) * F.cos(arriving) * F.cos(turn)
-    return F.degrees(F.atan2(east, north))
-
-
-def midpoint(start: Point, end: Point) -> Point:
-    return Point((start.latitude + end.latitude) / 2, (start.longitude + end.longitude) / 2)
+    leaving, arriving = f"radians({start.latitude})", f"radians({end.latitude})"
+    turn = f"radians({end.longitude} - {start.longitude})"
+    east = f"sin({turn}) * cos({arriving})"
+    north = f"cos({leaving}) * sin({arriving}) - sin({leaving}) * cos({arriving}) * cos({turn})"
+    return F.expr(f"degrees(atan2({east}, {north}))")
 
 
-def displacement(start: Point, end: Point) -> Point:
-    """`start` minus `end`, coordinate by coordinate."""
-    return Point(start.latitude - end.latitude, start.longitude - end.longitude)
+def displacement(start: Point = PICKUP, end: Point = DROPOFF) -> tuple[Column, Column]:
+    """`start` minus `end`, in latitude and in longitude."""
+    north, east = (F.expr(f"{a} - {b}") for a, b in zip(start, end))
+    return north, east
 
 
-def squared_degrees(start: Point, end: Point) -> Column:
+def squared_degrees(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
     """Squared straight-line distance in raw degrees."""
     north, east = displacement(start, end)
     return north * north + east * east
 
 
-def coordinate_cell(degrees: Column) -> Column:
-    """Number of the nearest hundredth of a degree; halves go to the even number."""
-    return F.rint(degrees * BINS_PER_DEGREE).try_cast("int")
-
-
-def coordinate_bin(degrees: Column) -> Column:
-    """The nearest hundredth of a degree; halves go to the even one."""
-    return F.rint(degrees * BINS_PER_DEGREE) / BINS_PER_DEGREE
+def coordinate_cell(degrees: str) -> Column:
+    """Number of the hundredth of a degree nearest to an SQL expression; halves go to the even."""
+    return F.expr(f"try_cast(rint(({degrees}) * {BINS_PER_DEGREE}) AS int)")
 
 
-def trip_distance() -> Column:
-    return haversine_km(*trip_ends())
+def coordinate_bin(degrees: str) -> Column:
+    """The hundredth of a degree nearest to an SQL expression; halves go to the even one."""
+    return F.expr(f"rint(({degrees}) * {BINS_PER_DEGREE}) / {BINS_PER_DEGREE}")
 
 
 def geometry_columns() -> dict[str, Column]:
     """Distance, course, midpoint and coordinate bins of a trip."""
-    pickup, dropoff = trip_ends()
-    center = midpoint(pickup, dropoff)
+    center_latitude, center_longitude = (f"({a} + {b}) / 2" for a, b in zip(PICKUP, DROPOFF))
     return {
-        "distance_haversine": haversine_km(pickup, dropoff),
-        "direction": bearing_degrees(pickup, dropoff),
-        "center_latitude": center.latitude,
-        "center_longitude": center.longitude,
-        "pickup_lat_bin": coordinate_bin(pickup.latitude),
-        "pickup_long_bin": coordinate_bin(pickup.longitude),
-        "center_lat_bin": coordinate_bin(center.latitude),
-        "center_long_bin": coordinate_bin(center.longitude),
+        "distance_haversine": haversine_km(),
+        "direction": bearing_degrees(),
+        "center_latitude": F.expr(center_latitude),
+        "center_longitude": F.expr(center_longitude),
+        "pickup_lat_bin": coordinate_bin(PICKUP.latitude),
+        "pickup_long_bin": coordinate_bin(PICKUP.longitude),
+        "center_lat_bin": coordinate_bin(center_latitude),
+        "center_long_bin": coordinate_bin(center_longitude),
     }

@@ -1,4 +1,7 @@
-"""Strict conversion of CSV fields. Nothing is trimmed or guessed: what does not fit gives null."""
+"""Strict conversion of CSV fields. Nothing is trimmed or guessed: what does not fit gives null.
+
+Every function takes the name of a string column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,34 +17,45 @@ _DECIMAL = r"\A-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The comma-separated fields of a line, still wrapped in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.expr(_split(line))
 
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def unquoted_fields(line: str) -> Column:
+    """The contents of the comma-separated fields of a line."""
+    return F.expr(f"transform({_split(line)}, field -> {_unquoted('field')})")
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> Column:
     """The content of a field, or null if it spells a missing value, quoted or not."""
-    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    spellings = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
+    return F.expr(f"CASE WHEN {field} NOT IN ({spellings}) THEN {_unquoted(field)} END")
 
 
-def is_decimal(text: Column) -> Column:
-    return text.rlike(_DECIMAL)
+def is_decimal(text: str) -> Column:
+    return F.col(text).rlike(_DECIMAL)
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
+def parse_as(text: str, data_type: DataType) -> Column:
     """Integers in range, finite decimal numbers and valid `yyyy-MM-dd HH:mm:ss` times."""
-    value = text.try_cast(data_type)
+    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
-    if isinstance(data_type, DoubleType):
-        return F.when(is_decimal(text) & (F.abs(value) < float("inf")), value)
-    if isinstance(data_type, TimestampNTZType):
-        return F.when(text.rlike(_TIME), value)
-    return value
+        fits = f"{text} RLIKE r'{_INTEGER}'"
+    elif isinstance(data_type, DoubleType):
+        fits = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('infinity')"
+    elif isinstance(data_type, TimestampNTZType):
+        fits = f"{text} RLIKE r'{_TIME}'"
+    else:
+        fits = "true"
+    return F.expr(f"CASE WHEN {fits} THEN {value} END")
+
+
+def _split(line: str) -> str:
+    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""

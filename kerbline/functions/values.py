@@ -9,32 +9,23 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import trip_distance
+from kerbline.functions.geometry import haversine_km
 from kerbline.schema import FLAG, LABEL
 
 
 def flag_as_int() -> Column:
     """1 for exactly 'Y'; anything else, null included, is 0."""
-    return F.col(FLAG).eqNullSafe("Y").cast("int")
+    return F.expr(f"int({FLAG} <=> 'Y')")
 
 
 def log_duration() -> Column:
     """ln(duration + 1), null for a negative duration."""
-    return F.when(F.col(LABEL) >= 0, F.log1p(LABEL))
+    return F.expr(f"CASE WHEN {LABEL} >= 0 THEN log1p({LABEL}) END")
 
 
 def trip_speed() -> Column:
     """Metres per second as the crow flies. A trip of zero seconds has no speed."""
-    return F.try_divide(1000 * trip_distance(), F.col(LABEL))
-
-
-def nan_as_null(value: Column) -> Column:
-    """Spark orders NaN above every number and lets it spoil sums, whereas it skips nulls."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return F.try_divide(1000 * haversine_km(), F.col(LABEL))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -53,3 +44,8 @@ def polynomial_terms(names: Sequence[str], degree: int = 2) -> dict[str, Column]
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal that costs one call into the JVM, where `lit` costs one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def array_sql(numbers: Sequence, element_type: str) -> str:
+    """The same as SQL text, for numbers and lists of numbers."""
+    return f"from_json('{json.dumps(list(numbers))}', 'array<{element_type}>')"

@@ -114,8 +114,8 @@ class ForestModel(TreeModel):
         slices = materialize(slices, "slices")
         own_slice = F.pmod(F.xxhash64(key), F.col("slices"))
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        left = lookup_join(routed, slices, place).withColumn("slice", own_slice)
-        right = lookup_join(pieces, slices, place, "inner").withColumn("slice", every_slice)
+        left = lookup_join(routed, slices, place, spread_by=key).withColumn("slice", own_slice)
+        right = pieces.join(slices, place).withColumn("slice", every_slice)
         grouped = left.groupBy(*place, "slice").cogroup(right.groupBy(*place, "slice"))
         votes = grouped.applyInArrow(finish, after_key("tree int, value double, leaf bigint"))
         # Adding in sorted order gives equal rows equal sums, whatever order the shuffle delivers.

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.functions.clock import epoch_seconds
-from kerbline.functions.geometry import Point, trip_distance
+from kerbline.functions.geometry import PLACE, haversine_km
 from kerbline.functions.values import constant_array
 from kerbline.schema import DROPOFF_TIME, ENDS, MEASURES, PICKUP_TIME
 
@@ -62,7 +62,7 @@ def trip_measures(trips: DataFrame, *keep: str) -> DataFrame:
     """The numeric view of trips: times as epoch seconds, and the distance in kilometres added."""
     times = [name for name in (PICKUP_TIME, DROPOFF_TIME) if name in trips.columns]
     numeric = trips.withColumns(
-        {**{name: epoch_seconds(name) for name in times}, "distance": trip_distance()}
+        {**{name: epoch_seconds(name) for name in times}, "distance": haversine_km()}
     )
     return numeric.select("id", *(name for name in MEASURES if name in numeric.columns), *keep)
 
@@ -71,7 +71,7 @@ def stack_points(trips: DataFrame, *keep: str) -> DataFrame:
     """One row of `trip_end`, `latitude` and `longitude` per complete trip end, in one scan."""
     ends = ", ".join(f"'{end}', {end}_latitude, {end}_longitude" for end in ENDS)
     points = trips.select(*keep, F.expr(f"stack(2, {ends}) AS (trip_end, latitude, longitude)"))
-    return points.where(Point.named().is_complete())
+    return points.where(PLACE.is_complete())
 
 
 def as_vector(columns: Sequence[str]) -> Column:
@@ -85,11 +85,14 @@ def name_positions(vector: str, names: Sequence[str]) -> list[Column]:
 
 
 def stack_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row of `position` and `value` per cell, so that one aggregate serves all columns."""
-    if len(columns) == 1:
-        value = F.col(columns[0]).cast("double").alias("value")
-        return frame.select(*keep, F.lit(0).alias("position"), value)
-    return frame.select(*keep, F.posexplode(as_vector(columns)).alias("position", "value"))
+    """One row of `position` and `value` per cell, so that one aggregate serves all columns.
+
+    NaN becomes null, as it would spoil any sum.
+    """
+    values = [f"nanvl(double(`{name}`), NULL)" for name in columns]
+    if len(values) == 1:
+        return frame.selectExpr(*keep, "0 AS position", f"{values[0]} AS value")
+    return frame.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS (position, value)")
 
 
 def by_position(values: Sequence, element_type: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import coordinate_cell
-from kerbline.functions.values import all_of, log_duration, trip_speed
-from kerbline.operators.joins import lookup_join
+from kerbline.functions.values import log_duration, trip_speed
+from kerbline.operators.joins import fixed_bytes, lookup_join
 
 KeySets = Mapping[str, Sequence[str]]
 
@@ -39,7 +39,14 @@ _FAMILIES = (
     {"pickup_hour", "center_lat_bin", "center_long_bin"},
 )
 _CELL_SOURCES = {"center_lat_bin": "center_latitude", "center_long_bin": "center_longitude"}
-TOTALS = ("n_trips", "speed_sum", "speed_count", "log_sum", "log_count")
+# What a trip adds to each total of its groups.
+_TOTALS = {
+    "n_trips": "weight",
+    "speed_sum": f"{SPEED} * weight",
+    "speed_count": f"if({SPEED} IS NULL, 0, weight)",
+    "log_sum": f"{LOG_DURATION} * weight",
+    "log_count": f"if({LOG_DURATION} IS NULL, 0, weight)",
+}
 
 
 def single_keys(keys: Sequence[str]) -> dict[str, tuple[str]]:
@@ -47,52 +54,53 @@ def single_keys(keys: Sequence[str]) -> dict[str, tuple[str]]:
     return {key: (key,) for key in keys}
 
 
-def group_totals(trips: DataFrame, key_sets: KeySets, weight: Column | None = None) -> DataFrame:
+def with_targets(trips: DataFrame) -> DataFrame:
+    """Add the two values that groups average: a trip's speed and its log duration."""
+    return trips.withColumns({SPEED: trip_speed(), LOG_DURATION: log_duration()})
+
+
+def group_totals(
+    targets: DataFrame, key_sets: KeySets, weight: str = "1", within: Sequence[str] = ()
+) -> DataFrame:
     """Additive totals per `key_set` and `key_value`, for all key sets in one scan.
 
     Trips are summed once per family of keys, and each key set is rolled up from those sums. Groups
-    with a null key are left out. A `weight` of -1 takes a trip back out of earlier totals.
+    with a null key are left out. A `weight` of -1 takes a trip back out of earlier totals, and the
+    columns `within` divide every group further.
     """
     grain_of = _grains(key_sets)
     grains = sorted(set(grain_of.values()))
     keys = sorted({key for grain in grains for key in grain})
-    measured = trips.select(
-        *(_key(key).alias(key) for key in keys),
-        trip_speed().alias("speed"),
-        log_duration().alias("log"),
-        (F.lit(1) if weight is None else weight).alias("weight"),
-    )
-    sums = measured.groupingSets(grains, *keys).agg(
+    keyed = targets.withColumns({"weight": F.expr(weight), **{key: _key(key) for key in keys}})
+    sums = keyed.groupingSets([[*within, *grain] for grain in grains], *within, *keys).agg(
         F.grouping_id().alias("grain"),
-        F.sum("weight").alias("n_trips"),
-        F.expr("sum(speed * weight) AS speed_sum"),
-        F.expr("sum(if(speed IS NULL, 0, weight)) AS speed_count"),
-        F.expr("sum(log * weight) AS log_sum"),
-        F.expr("sum(if(log IS NULL, 0, weight)) AS log_count"),
+        *(F.expr(f"sum({amount}) AS {name}") for name, amount in _TOTALS.items()),
     )
 
-    def membership(name: str) -> Column:
+    def membership(name: str) -> str:
         grain = sum(1 << bit for bit, key in enumerate(keys[::-1]) if key not in grain_of[name])
-        known = all_of(F.col(key).isNotNull() for key in key_sets[name])
-        value = F.when((F.col("grain") == grain) & known, F.concat_ws(",", *key_sets[name]))
-        return F.struct(F.lit(name).alias("key_set"), value.alias("key_value"))
+        value = " || ',' || ".join(f"string({key})" for key in key_sets[name])
+        return f"'{name}', if(grain = {grain}, {value}, NULL)"
 
-    groups = sums.select(F.inline(F.array(*map(membership, key_sets))), *TOTALS)
-    return add_up(groups.where(F.col("key_value").isNotNull()))
+    memberships = f"stack({len(key_sets)}, {', '.join(map(membership, key_sets))})"
+    groups = sums.selectExpr(f"{memberships} AS (key_set, key_value)", *within, *_TOTALS)
+    return add_up(groups.where("key_value IS NOT NULL"))
 
 
 def add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("key_set", "key_value").agg(*(F.sum(c).alias(c) for c in TOTALS))
+    """Merge the totals that belong to the same group."""
+    groups = [name for name in totals.columns if name not in _TOTALS]
+    return totals.groupBy(groups).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
 
 
 def means_of(totals: DataFrame) -> DataFrame:
     """Turn totals into each non-empty group's trip count, mean speed and mean log duration."""
-    return totals.where(F.col("n_trips") > 0).select(
+    return totals.where("n_trips > 0").selectExpr(
         "key_set",
         "key_value",
         "n_trips",
-        F.try_divide("speed_sum", "speed_count").alias(SPEED),
-        F.try_divide("log_sum", "log_count").alias(LOG_DURATION),
+        f"try_divide(speed_sum, speed_count) AS {SPEED}",
+        f"try_divide(log_sum, log_count) AS {LOG_DURATION}",
     )
 
 
@@ -101,7 +109,7 @@ def group_statistics(
 ) -> DataFrame:
     """The lookup table of the given key sets, without the thin groups of the finer ones."""
     thin = F.col("key_set").isin(*SUPPORTED_KEY_SETS) & (F.col("n_trips") <= min_support)
-    return means_of(group_totals(trips, key_sets)).where(~thin)
+    return means_of(group_totals(with_targets(trips), key_sets)).where(~thin)
 
 
 def feature_names(key_set: str) -> dict[str, str]:
@@ -117,34 +125,53 @@ def attach_statistics(trips: DataFrame, statistics: DataFrame, key_sets: KeySets
 
     `statistics` is read once per key set, so it should be a stored table.
     """
-    sizes = dict(statistics.groupBy("key_set").count().collect())
+    n_groups = dict(statistics.groupBy("key_set").count().collect())
     keys = {key: _key(key) for names in key_sets.values() for key in names}
-    types = dict(trips.select(*(value.alias(key) for key, value in keys.items())).dtypes)
+    types = dict(trips.withColumns(keys).dtypes)
     for key_set, names in key_sets.items():
-        lookup = statistics.where(F.col("key_set") == key_set).selectExpr(
-            *(
-                f"try_cast(split_part(key_value, ',', {place}) AS {types[key]}) AS {key}"
-                for place, key in enumerate(names, start=1)
-            ),
-            *(f"{value} AS {name}" for value, name in feature_names(key_set).items()),
-        )
-        on = {key: keys[key] for key in names}
-        trips = lookup_join(trips, lookup, on, lookup_rows=sizes.get(key_set, 0))
+        columns = [
+            f"try_cast(split_part(key_value, ',', {place}) AS {types[key]}) AS {key}"
+            for place, key in enumerate(names, start=1)
+        ]
+        columns += [f"{value} AS {name}" for value, name in feature_names(key_set).items()]
+        lookup = statistics.where(f"key_set = '{key_set}'").selectExpr(*columns)
+        size = fixed_bytes(n_groups.get(key_set, 0), len(columns))
+        trips = lookup_join(trips, lookup, {key: keys[key] for key in names}, lookup_bytes=size)
     return trips
 
 
+def coverage(pooled: DataFrame, learn_from: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Per fine key set and `split`: `n_trips`, and the `n_missing` that are in no supported group.
+
+    Only the splits that meet the SQL condition `learn_from` give support. Everything follows from
+    the sizes of the groups, so no trip is joined to anything.
+    """
+    sizes = group_totals(with_targets(pooled), SUPPORTED_KEY_SETS, within=["split"])
+    support = f"sum(if({learn_from}, n_trips, 0)) OVER (PARTITION BY key_set, key_value)"
+    found = sizes.selectExpr(
+        "key_set", "split", "0L AS n_trips", f"if({support} > {min_support}, n_trips, 0) AS n_found"
+    )
+    every_key_set = F.explode(F.lit(list(SUPPORTED_KEY_SETS)))
+    splits = pooled.groupBy("split").agg(F.count("*").alias("n_trips"), F.lit(0).alias("n_found"))
+    return (
+        found.unionByName(splits.withColumn("key_set", every_key_set))
+        .groupBy("key_set", "split")
+        .agg(F.expr("sum(n_trips) AS n_trips"), F.expr("sum(n_trips - n_found) AS n_missing"))
+    )
+
+
 def _key(name: str) -> Column:
     """Coordinate bins are matched by their whole cell numbers, not as doubles."""
-    return coordinate_cell(F.col(_CELL_SOURCES[name])) if name in _CELL_SOURCES else F.col(name)
+    return coordinate_cell(_CELL_SOURCES[name]) if name in _CELL_SOURCES else F.col(name)
 
 
 def _grains(key_sets: KeySets) -> dict[str, tuple[str, ...]]:
     """For each key set, all the keys in use from the first family that covers it."""
     family_of = {
-        name: next((family for family in _FAMILIES if family.issuperset(keys)), set(keys))
+        name: frozenset(next((family for family in _FAMILIES if family.issuperset(keys)), keys))
         for name, keys in key_sets.items()
     }
-    return {
-        name: tuple(sorted({k for n, keys in key_sets.items() if family_of[n] == own for k in keys}))
-        for name, own in family_of.items()
-    }
+    in_use = {family: set() for family in family_of.values()}
+    for name, keys in key_sets.items():
+        in_use[family_of[name]].update(keys)
+    return {name: tuple(sorted(in_use[family])) for name, family in family_of.items()}

@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.operators.frames import cached
-from kerbline.operators.joins import lookup_join
 from kerbline.operators.versions import latest_versions, net_changes
 from kerbline.sources.commits import StoredTable
 
@@ -15,38 +14,42 @@ TableStep = Callable[[DataFrame], DataFrame]
 class RunningAggregate:
     """Stored totals over the latest version of each trip.
 
-    A batch is compared with the stored versions of just its own ids. Versions that take over are
-    added to the totals and the ones they replace are subtracted, so the earlier trips are scanned
-    but neither aggregated again nor rewritten.
+    A batch is compared with the stored versions of just its own ids, and what it changes goes into
+    a log: versions that take over with `sign` 1, and the ones they replace with -1. The totals then
+    grow by the tally of that entry, so earlier trips are neither aggregated again nor rewritten.
+    A batch that comes twice changes nothing, and a stop between the two writes is made up for.
 
-    `tally` turns versions with a `sign` of 1 or -1 into totals, and `add_up` merges totals.
+    `tally` turns signed versions into totals, and `add_up` merges totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tally: TableStep, add_up: TableStep):
-        self._versions = StoredTable(spark, f"{folder}/versions", latest_versions)
+        self._changes = StoredTable(spark, f"{folder}/changes", _in_force)
         self._totals = StoredTable(spark, f"{folder}/totals", add_up)
         self._tally = tally
 
-    def apply(self, messages: DataFrame, label: str) -> None:
-        """Merge a batch. One that was cut short must be applied again before any other.
+    def start_with(self, versions: DataFrame) -> None:
+        """Take one version per trip as the first content, unless there is content already."""
+        if not self._changes.exists():
+            self._changes.add(versions.withColumn("sign", F.lit(1)))
+        self._catch_up()
 
-        The totals are written first: their change can be worked out only from the old versions.
-        """
-        if self._versions.has(label):
+    def apply(self, messages: DataFrame) -> None:
+        """Merge a batch of messages."""
+        if not self._changes.exists():
+            self.start_with(latest_versions(messages))
             return
-        unfinished = self._totals.labels() - self._versions.labels() - {label}
-        if unfinished:
-            raise RuntimeError(f"Batch {min(unfinished)} was cut short; apply it again first.")
-        with cached(latest_versions(messages)) as incoming:
-            stored = incoming.limit(0)
-            if self._versions.exists():
-                ids = incoming.select("id")
-                stored = self._versions.read(lambda rows: lookup_join(rows, ids, ["id"], "semi"))
-            self._totals.add(self._tally(net_changes(stored, incoming)), label)
-            self._versions.add(incoming, label)
-
-    def exists(self) -> bool:
-        return self._totals.exists()
+        self._catch_up()
+        self._changes.add(net_changes(self._changes.scan().where("sign = 1"), messages))
+        self._catch_up()
 
     def read(self) -> DataFrame:
         return self._totals.read()
+
+    def _catch_up(self) -> None:
+        number, changes = self._changes.last_batch()
+        if not self._totals.has(f"changes{number}"):
+            self._totals.add(self._tally(changes), f"changes{number}")
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    return latest_versions(changes.where("sign = 1"))

@@ -1,12 +1,43 @@
 """Joining a large, possibly skewed table to a table with one row per key."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+
+from kerbline.functions.values import constant_array
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+# Only this many of the most frequent keys are salted. Any other holds under 1% of the rows.
+HOT_KEYS = 100
+
+_ROW_BYTES, _FIELD_BYTES = 24, 8
+
+
+def measure_bytes(table: DataFrame) -> int:
+    """The size of a table of plain values and number arrays as the hash table of a join."""
+
+    def width(field: StructField) -> str:
+        if isinstance(field.dataType, StringType | BinaryType):
+            return f"coalesce(octet_length(`{field.name}`), 0)"
+        if isinstance(field.dataType, ArrayType):
+            return f"coalesce(array_size(`{field.name}`), 0) * {_FIELD_BYTES}"
+        return "0"
+
+    widths = " + ".join([str(fixed_bytes(1, len(table.columns))), *map(width, table.schema)])
+    return table.selectExpr(f"sum({widths})").first()[0] or 0
+
+
+def fixed_bytes(n_rows: int, n_columns: int) -> int:
+    """What `measure_bytes` gives for a table of numbers, dates and times."""
+    return n_rows * (_ROW_BYTES + _FIELD_BYTES * n_columns)
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table is small enough to broadcast. It is measured unless its `size` is known."""
+    return (measure_bytes(table) if size is None else size) <= BROADCAST_BYTES
 
 
 def lookup_join(
@@ -14,28 +45,45 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str] | Mapping[str, Column],
     how: str = "left",
-    lookup_rows: int | None = None,
-    row_bytes: int = 64,
+    lookup_bytes: int | None = None,
+    spread_by: str = "id",
 ) -> DataFrame:
     """Join `lookup` onto `rows` as a 'left', 'inner', 'semi' or 'anti' join.
 
     `keys` names the lookup's key columns, or maps each to the expression over `rows` that it must
-    equal. The lookup is counted, unless `lookup_rows` is known, and broadcast if it is small.
-    Otherwise it is copied once per salt, so that the rows of a hot key spread over many tasks.
+    equal. A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each hot
+    key are dealt out by their `spread_by` column to as many tasks as the key's share calls for.
     """
     if not isinstance(keys, Mapping):
         keys = {name: F.col(name) for name in keys}
-    if lookup_rows is None:
-        lookup_rows = lookup.count()
+    is_small = fits_broadcast(lookup, lookup_bytes)
     lookup = lookup.withColumnsRenamed({name: f"_lookup_{name}" for name in keys})
     matches = {f"_lookup_{name}": value for name, value in keys.items()}
-    if lookup_rows * row_bytes <= BROADCAST_BYTES:
+    if is_small:
         lookup = F.broadcast(lookup)
     else:
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        lookup = lookup.withColumn("_lookup_salt", salts).hint("merge")
-        identity = ["id"] if "id" in rows.columns and "id" not in keys else ["*"]
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*identity), F.lit(SALTS)))
-        matches["_lookup_salt"] = F.col("_salt")
+        row_key, lookup_key = _digest(matches.values()), _digest(map(F.col, matches))
+        hot = _salts_of_hot_keys(rows, row_key)
+        row_salts, lookup_salts = (
+            F.coalesce(F.try_element_at(hot, key), F.lit(1)) for key in (row_key, lookup_key)
+        )
+        every_salt = F.explode(F.sequence(F.lit(0), lookup_salts - 1))
+        lookup = lookup.withColumn("_lookup_salt", every_salt).hint("merge")
+        matches["_lookup_salt"] = F.pmod(F.hash(rows[spread_by]), row_salts)
     condition = [F.col(name) == value for name, value in matches.items()]
-    return rows.join(lookup, condition, how).drop("_salt", *matches)
+    return rows.join(lookup, condition, how).drop(*matches)
+
+
+def _digest(parts) -> Column:
+    """A hash of a key that does not depend on the width of its integers."""
+    return F.xxhash64(*(part.cast("string") for part in parts))
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: Column) -> Column:
+    """A map from each key that would overfill a shuffle partition to the number that it needs."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.select(key.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {HOT_KEYS})")
+    n_rows, frequent = counted.first()
+    salts = {item: math.ceil(count / n_rows * n_partitions) for item, count in frequent}
+    entries = [{"key": item, "salts": number} for item, number in salts.items() if number > 1]
+    return F.map_from_entries(constant_array(entries, "struct<key:bigint,salts:int>"))

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import BINS_PER_DEGREE, Point, coordinate_bin, displacement
-from kerbline.functions.values import constant_array
+from kerbline.functions.geometry import BINS_PER_DEGREE, PLACE, coordinate_bin
+from kerbline.functions.values import array_sql
 from kerbline.operators.sampling import DEFAULT_SEED, ticket
 from kerbline.operators.zones import Axis, Zoning
 
@@ -26,7 +26,7 @@ MAX_PASSES = 100
 # Centres are settled once moving them would cut the squared distances by less than this share.
 TOLERANCE = 0.005
 
-_PLACE = ["latitude", "longitude"]
+_PLACE = list(PLACE)
 
 log = logging.getLogger(__name__)
 
@@ -64,19 +64,16 @@ def learn_zones(points: DataFrame, k: int = N_ZONES, seed: int = DEFAULT_SEED) -
 
 def _measure(points: DataFrame, centres: np.ndarray) -> pd.DataFrame:
     """One Lloyd pass: per centre, its points' number, mean offset and squared distances."""
-    point = Point.named()
     zoning = Zoning([(number, *centre) for number, centre in enumerate(centres)])
-    own = Point(*(constant_array(axis.tolist(), "double")[F.col("zone")] for axis in centres.T))
-    north, east = displacement(point, own)
-    members = (
-        points.withColumn("zone", zoning.nearest(point))
-        .groupBy("zone")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(north).alias("north"),
-            F.avg(east).alias("east"),
-            F.sum(north * north + east * east).alias("sum_sq"),
-        )
+    latitudes, longitudes = (array_sql(axis.tolist(), "double") for axis in centres.T)
+    offsets = zoning.assign(points, {"zone": PLACE}).selectExpr(
+        "zone", f"latitude - {latitudes}[zone] AS north", f"longitude - {longitudes}[zone] AS east"
+    )
+    members = offsets.groupBy("zone").agg(
+        F.count("*").alias("n"),
+        F.avg("north").alias("north"),
+        F.avg("east").alias("east"),
+        F.expr("sum(north * north + east * east) AS sum_sq"),
     )
     found = members.toArrow().to_pandas().set_index("zone")
     return found.reindex(range(len(centres)), fill_value=0)
@@ -93,7 +90,7 @@ def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
 
 def _summarise(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the number of points in each cell of a grid that is finest where they crowd."""
-    crowded = points.groupBy(*(coordinate_bin(F.col(name)).alias(name) for name in _PLACE)).count()
+    crowded = points.groupBy(*(coordinate_bin(name).alias(name) for name in _PLACE)).count()
     crowded = crowded.orderBy(F.desc("count"), *_PLACE).limit(BUSIEST_CELLS).toArrow().to_pandas()
     if crowded.empty:
         return np.empty((0, 2)), np.empty(0)
@@ -103,7 +100,7 @@ def _summarise(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             crowded[name], [0.1, 0.5, 0.9], weights=crowded["count"], method="inverted_cdf"
         ).tolist()
         axis = Axis(middle, max(upper - lower, 1 / BINS_PER_DEGREE), SUMMARY_CELLS)
-        cells.append(axis.cell(F.col(name)).alias(f"{name}_cell"))
+        cells.append(F.expr(axis.cell_sql(name)).alias(f"{name}_cell"))
     means = (F.round(F.avg(name), 7).alias(name) for name in _PLACE)
     summary = points.groupBy(*cells).agg(*means, F.count("*").alias("n")).toArrow().to_pandas()
     summary = summary.groupby(_PLACE, as_index=False).n.sum()

@@ -3,15 +3,15 @@
 A window without partitions would sort the table in one task. Here the sort key is cut into ranges
 of about equal size, each range is sorted on its own, and the totals of the earlier ranges are added
 as an offset. Ranges are cut on the full key, tie-breakers included, so a value shared by a third of
-all rows spreads like any other. A row's range depends on the row alone, so a retried task agrees
-with the first attempt.
+all rows spreads like any other. Unlike with `repartitionByRange`, a row's range depends on the row
+alone, so the job that finds the offsets agrees with the job that applies them.
 """
 
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import any_of, constant_array
@@ -19,6 +19,7 @@ from kerbline.functions.values import any_of, constant_array
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 20
+MIN_SAMPLES = 2000
 
 _RANGE = "_range"
 
@@ -32,10 +33,10 @@ class KeyRanges:
         self._key_type = key_table.schema.simpleString()
         self.n_rows = frame.count()
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        wanted = min(MAX_RANGES, max(4 * cores, self.n_rows // ROWS_PER_RANGE))
+        wanted = min(MAX_RANGES, max(cores, self.n_rows // ROWS_PER_RANGE))
         self.n_ranges = 2 ** (wanted - 1).bit_length()
-        share = min(1.0, self.n_ranges * SAMPLES_PER_RANGE / max(self.n_rows, 1))
-        sample = sorted(map(tuple, key_table.sample(fraction=share, seed=0).collect()))
+        share = max(MIN_SAMPLES, self.n_ranges * SAMPLES_PER_RANGE) / max(self.n_rows, 1)
+        sample = sorted(map(tuple, key_table.sample(fraction=min(1.0, share), seed=0).collect()))
         if not sample:
             self.n_ranges = 1
         self._starts = [
@@ -44,16 +45,15 @@ class KeyRanges:
 
     def running_total(self, frame: DataFrame, amount: Column, name: str) -> DataFrame:
         """Add the sum of the integer `amount` over all rows up to and including each row."""
-        so_far = self._in_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._shifted(frame, F.sum(amount).over(so_far), self._offsets(frame, amount), name)
+        return self._accumulated(frame, F.sum(amount), self._offsets(frame, amount), name)
 
     def number(self, frame: DataFrame, name: str, first: int | None = None) -> DataFrame:
         """Number the rows from 1. With `first`, sort and return only that many."""
         offsets = self._offsets(frame, F.lit(1))
         if first is None:
-            return self._numbered(frame, offsets, name)
+            return self._accumulated(frame, F.row_number(), offsets, name)
         needed = frame.where(self._within(0, bisect_left(offsets, first, lo=1)))
-        return self._numbered(needed, offsets, name).where(F.col(name) <= first)
+        return self._accumulated(needed, F.row_number(), offsets, name).where(F.col(name) <= first)
 
     def keys_at(self, frame: DataFrame, positions: Sequence[int]) -> list[tuple]:
         """The keys at a few row numbers. Only the ranges that hold them are sorted."""
@@ -61,8 +61,9 @@ class KeyRanges:
         offsets = self._offsets(frame, F.lit(1))
         ends = {bisect_left(offsets, position) for position in positions}
         needed = frame.where(any_of(self._within(end - 1, end) for end in sorted(ends)))
-        found = self._numbered(needed, offsets, "_row").where(F.col("_row").isin(list(positions)))
-        keys = {row["_row"]: tuple(row[:-1]) for row in found.collect()}
+        numbered = self._accumulated(needed, F.row_number(), offsets, "_row")
+        found = numbered.where(F.col("_row").isin(list(positions))).collect()
+        keys = {row["_row"]: tuple(row[:-1]) for row in found}
         return [keys[position] for position in positions]
 
     def at_or_after(self, key: tuple) -> Column:
@@ -76,32 +77,33 @@ class KeyRanges:
         begun = self.at_or_after(self._starts[start - 1]) if start else F.lit(True)
         return begun & ~self.at_or_after(self._starts[end - 1]) if end < self.n_ranges else begun
 
-    def _range_number(self) -> Column:
-        """A binary search among the first keys of the ranges."""
-        records = [dict(zip(self.keys, start)) for start in self._starts]
-        starts, key = constant_array(records, self._key_type), F.struct(*self.keys)
-        steps = [self.n_ranges >> shift for shift in range(1, self.n_ranges.bit_length())]
-        return F.aggregate(
-            constant_array(steps, "int"),
-            F.lit(0),
-            lambda low, step: F.when(key >= starts[low + step - 1], low + step).otherwise(low),
-        )
+    def _with_range(self, frame: DataFrame) -> DataFrame:
+        """A binary search among the first keys of the ranges, one projection per halving."""
+        key, half = F.struct(*self.keys), F.lit(0)
+        stride = self.n_ranges
+        while stride > 1:
+            middles = constant_array(
+                [dict(zip(self.keys, start)) for start in self._starts[stride // 2 - 1 :: stride]],
+                self._key_type,
+            )
+            frame = frame.withColumn(_RANGE, 2 * half + F.when(key >= middles[half], 1).otherwise(0))
+            half, stride = F.col(_RANGE), stride // 2
+        return frame.withColumn(_RANGE, half)
 
     def _offsets(self, frame: DataFrame, amount: Column) -> list[int]:
         """The total before each range, followed by the grand total."""
-        ranged = frame.select(self._range_number().alias(_RANGE), amount.alias("amount"))
-        totals = dict(ranged.groupBy(_RANGE).sum("amount").collect())
+        totals = dict(self._with_range(frame).groupBy(_RANGE).agg(F.sum(amount)).collect())
         return [0, *accumulate(totals.get(number, 0) for number in range(self.n_ranges))]
 
-    def _in_range(self) -> WindowSpec:
-        return Window.partitionBy(_RANGE).orderBy(*self.keys)
-
-    def _numbered(self, frame: DataFrame, offsets: list[int], name: str) -> DataFrame:
-        return self._shifted(frame, F.row_number().over(self._in_range()), offsets, name)
-
-    def _shifted(self, frame: DataFrame, local: Column, offsets: list[int], name: str) -> DataFrame:
-        total = local + constant_array(offsets, "bigint")[F.col(_RANGE)]
-        return frame.withColumn(_RANGE, self._range_number()).withColumn(name, total).drop(_RANGE)
+    def _accumulated(
+        self, frame: DataFrame, running: Column, offsets: list[int], name: str
+    ) -> DataFrame:
+        """Each range gets the partition of its own number, so the result comes in key order."""
+        so_far = Window.partitionBy(_RANGE).orderBy(*self.keys)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        total = running.over(so_far) + constant_array(offsets, "bigint")[F.col(_RANGE)]
+        placed = self._with_range(frame).repartitionById(self.n_ranges, _RANGE)
+        return placed.withColumn(name, total).drop(_RANGE)
 
 
 def number_rows(

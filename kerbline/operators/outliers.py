@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.values import all_of
 from kerbline.operators.frames import small_frame
 from kerbline.operators.quantiles import guess_spans, summarise
 
@@ -24,10 +23,11 @@ class Fence(NamedTuple):
     std: float | None
     deviations: float
 
-    def admits(self) -> Column:
+    def condition(self) -> str:
+        """The SQL condition that a row must meet."""
         if self.std is None:
-            return F.lit(False)
-        return F.abs(F.col(self.column) - self.median) <= self.deviations * self.std
+            return "false"
+        return f"abs(`{self.column}` - {self.median!r}D) <= {self.deviations * self.std!r}D"
 
 
 def fit_fences(
@@ -49,13 +49,13 @@ def fit_fences(
             median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
             measured = frame.agg(F.count("*"), median, F.stddev_samp(value)).first()
         fences.append(Fence(name, *measured, deviations))
-        frame = frame.where(fences[-1].admits())
+        frame = frame.where(fences[-1].condition())
     return fences
 
 
 def inside(fences: Sequence[Fence]) -> Column:
     """Whether a row passes every fence; null where a missing value leaves that open."""
-    return all_of(fence.admits() for fence in fences)
+    return F.expr(" AND ".join(fence.condition() for fence in fences) or "true")
 
 
 def remove_outliers(

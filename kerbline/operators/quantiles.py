@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.values import nan_as_null
-from kerbline.operators.frames import by_position, stack_values
+from kerbline.functions.values import array_sql
+from kerbline.operators.frames import stack_values
 
 BUCKETS = 8192
 GUESS_ROWS = 20_000
@@ -52,7 +52,7 @@ def guess_spans(
     low = max(0.0, min(probabilities) - GUESS_MARGIN)
     high = min(1.0, max(probabilities) + GUESS_MARGIN)
     sample = frame.sample(fraction=min(1.0, GUESS_ROWS / max(frame.count(), 1)), seed=0)
-    span = F.percentile_approx(nan_as_null(F.col("value")), [low, high], 500)
+    span = F.percentile_approx("value", [low, high], 500)
     found = dict(stack_values(sample, columns).groupBy("position").agg(span).collect())
     return {name: tuple(found.get(place) or (0.0, 0.0)) for place, name in enumerate(columns)}
 
@@ -97,30 +97,29 @@ def summarise(
     }
 
 
-def _tally(frame: DataFrame, windows: Sequence[tuple[str, Span]], whole: bool) -> list[pd.DataFrame]:
+def _tally(
+    frame: DataFrame, windows: Sequence[tuple[str, Span]], whole: bool
+) -> list[pd.DataFrame]:
     """Per window, its non-empty buckets in ascending order.
 
     With `whole`, the values outside the window and the nulls get buckets too.
     """
-    value = F.col("value")
-    low = by_position([span[0] for _, span in windows], "double")
-    high = by_position([span[1] for _, span in windows], "double")
-    bucket = (
-        F.when(value < low, -2)
-        .when(value > high, BUCKETS + 2)
-        .when(value == low, -1)
-        .when(value == high, BUCKETS + 1)
-        .otherwise(F.floor(F.try_divide(value - low, high - low) * BUCKETS))
-    )
-    values = stack_values(frame, [name for name, _ in windows])
-    measures = [F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")]
+    names, spans = zip(*windows)
+    low, high = (f"{array_sql(ends, 'double')}[position]" for ends in zip(*spans))
+    bucket = f"""CASE
+        WHEN value < {low} THEN -2
+        WHEN value > {high} THEN {BUCKETS + 2}
+        WHEN value = {low} THEN -1
+        WHEN value = {high} THEN {BUCKETS + 1}
+        ELSE floor(try_divide(value - {low}, {high} - {low}) * {BUCKETS}) END AS bucket"""
+    values = stack_values(frame, names)
+    measures = ["count(*) AS n", "min(value) AS low", "max(value) AS high"]
     if whole:
-        values = values.withColumn("value", nan_as_null(value))
-        measures += [F.avg(value).alias("centre"), F.var_pop(value).alias("spread")]
+        measures += ["avg(value) AS centre", "var_pop(value) AS spread"]
     else:
-        values = values.where(value.between(low, high))
-    totals = values.groupBy("position", bucket.alias("bucket")).agg(*measures).toArrow().to_pandas()
-    totals = totals.sort_values("bucket")
+        values = values.where(f"value BETWEEN {low} AND {high}")
+    totals = values.groupBy("position", F.expr(bucket)).agg(*map(F.expr, measures))
+    totals = totals.toArrow().to_pandas().sort_values("bucket")
     return [totals[totals.position == place] for place in range(len(windows))]
 
 

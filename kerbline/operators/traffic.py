@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_SECONDS, epoch_seconds, hour_number, nearest_hour_number
-from kerbline.functions.geometry import Point
+from kerbline.functions.geometry import DROPOFF
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.ordering import KeyRanges
 from kerbline.schema import PICKUP_TIME
@@ -51,7 +51,7 @@ def with_trailing_count(trips: DataFrame, seconds: int = HOUR_SECONDS) -> DataFr
 
 def hourly_zone_counts(trips: DataFrame) -> DataFrame:
     """`n_trips` per `dropoff_cluster` and numbered pickup `hour`. Empty pairs have no row."""
-    known = F.col(PICKUP_TIME).isNotNull() & Point.named("dropoff").is_complete()
+    known = F.col(PICKUP_TIME).isNotNull() & DROPOFF.is_complete()
     return (
         trips.where(known)
         .groupBy("dropoff_cluster", hour_number(PICKUP_TIME).alias("hour"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.schema import TRIP_SCHEMA
+from kerbline.operators.joins import fits_broadcast
 
 VERSION = ("received_at", "message_id")
 
@@ -15,15 +15,13 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     """
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, VERSION))
     ranked = messages.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") == 1).drop("_age")
+    return ranked.where("_age = 1").drop("_age")
 
 
 def as_first_versions(trips: DataFrame) -> DataFrame:
     """Trips in the shape of messages that any real message supersedes."""
-    return trips.select(
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        *TRIP_SCHEMA.names,
+    return trips.selectExpr(
+        "CAST(NULL AS bigint) AS message_id", "CAST(NULL AS timestamp_ntz) AS received_at", "*"
     )
 
 
@@ -31,21 +29,36 @@ def upsert(target: DataFrame, messages: DataFrame) -> DataFrame:
     """Merge messages into versioned trips that have an `outcome`, replacing whole rows.
 
     The outcome compares a trip with the first load of the table: 'kept', 'updated' or 'inserted'.
-    It therefore stays as it is when the same messages are merged again.
+    It therefore stays as it is when the same messages are merged again. If the messages name few
+    enough trips, all other trips pass by without a shuffle.
     """
-    incoming = latest_versions(messages).withColumn("outcome", F.lit("inserted"))
-    was_loaded = F.max(F.col("outcome") != "inserted").over(Window.partitionBy("id"))
-    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("_was_loaded"), "updated")
-    merged = latest_versions(target.unionByName(incoming).withColumn("_was_loaded", was_loaded))
-    return merged.withColumn("outcome", outcome.otherwise("inserted")).drop("_was_loaded")
+    ids = messages.select("id").distinct()
+    if not fits_broadcast(ids):
+        return _merged(target, messages)
+    named, others = (target.join(F.broadcast(ids), "id", how) for how in ("semi", "anti"))
+    return others.unionByName(_merged(named, messages))
 
 
 def net_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """What messages change: `sign` 1 for versions that take over, -1 for those they replace.
 
-    Both tables hold one row per id. Older versions and repeated deliveries give no rows.
+    `stored` may hold several versions of a trip. Messages that are older than the newest of them,
+    or that repeat it, give no rows.
     """
-    both = stored.withColumn("sign", F.lit(-1)).unionByName(messages.withColumn("sign", F.lit(1)))
+    ids = messages.select("id").distinct()
+    named = stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "semi")
+    incoming = latest_versions(messages).withColumn("sign", F.lit(1))
+    both = incoming.unionByName(named.withColumn("sign", F.lit(-1)))
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, VERSION), "sign")
-    wins = both.withColumn("_wins", F.row_number().over(newest_first) == 1)
-    return wins.where(F.col("_wins") == (F.col("sign") == 1)).drop("_wins")
+    ranked = both.withColumns(
+        {"_age": F.row_number().over(newest_first), "_newer": F.lag("sign").over(newest_first)}
+    )
+    return ranked.where("(_age = 1 AND sign = 1) OR (_age = 2 AND _newer = 1)").select(both.columns)
+
+
+def _merged(target: DataFrame, messages: DataFrame) -> DataFrame:
+    incoming = latest_versions(messages).withColumn("outcome", F.lit("inserted"))
+    was_loaded = F.expr("max(outcome != 'inserted') OVER (PARTITION BY id)")
+    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("_was_loaded"), "updated")
+    merged = latest_versions(target.unionByName(incoming).withColumn("_was_loaded", was_loaded))
+    return merged.withColumn("outcome", outcome.otherwise("inserted")).drop("_was_loaded")

@@ -1,19 +1,22 @@
 """Assigning points to the nearest of a set of zone centres."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import Point, squared_degrees
-from kerbline.functions.values import constant_array
+from kerbline.functions.geometry import DROPOFF, PICKUP, Point
+from kerbline.functions.values import array_sql
 from kerbline.operators.frames import collect_bounded
-from kerbline.schema import ENDS, ZONE_SCHEMA
+from kerbline.schema import ZONE_SCHEMA
+
+TRIP_ZONES = {"pickup_cluster": PICKUP, "dropoff_cluster": DROPOFF}
 
 MAX_ZONES = 20_000
-GRID_CELLS = 64
+GRID_CELLS = 48
 # Squared degrees by which a centre must lose everywhere in a cell to be ruled out there.
 ROUNDING_MARGIN = 1e-9
 
@@ -25,81 +28,90 @@ class Axis(NamedTuple):
     reach: float
     n_cells: int
 
-    def cell(self, value: Column) -> Column:
-        offset = value - self.middle
-        squeezed = offset / (F.abs(offset) + self.reach)
-        return F.least(F.floor((squeezed + 1) * (self.n_cells / 2)), F.lit(self.n_cells - 1))
+    def cell_sql(self, column: str) -> str:
+        offset = f"({column} - {self.middle!r}D)"
+        squeezed = f"{offset} / (abs({offset}) + {self.reach!r}D)"
+        return f"least(floor(({squeezed} + 1) * {self.n_cells} / 2), {self.n_cells - 1})"
 
     def edges(self) -> np.ndarray:
         squeezed = np.linspace(-1, 1, self.n_cells + 1)
-        return self.middle + self.reach * squeezed / np.maximum(1 - np.abs(squeezed), 1e-30)
+        return self.middle + self.reach * squeezed / np.maximum(1 - np.abs(squeezed), 1e-12)
 
 
 class Zoning:
-    """Zone centres, and an expression that finds the nearest one without a join or a shuffle.
+    """Zone centres, and a way to find the nearest one without a join or a shuffle.
 
     Distance is Euclidean in raw degrees and ties go to the lowest zone id. A grid lists the centres
-    that can be nearest anywhere in each cell, so a point is measured against two or three of them.
+    that can be nearest anywhere in each cell, so a point is measured against two or three of them,
+    and against none if its cell lies within one zone.
     """
 
     def __init__(self, centres: Sequence[Sequence]):
         """`centres` holds (zone id, latitude, longitude) triples."""
         self.centres = sorted((int(zone), float(lat), float(lon)) for zone, lat, lon in centres)
-        if self.centres:
-            places = np.array([centre[1:] for centre in self.centres])
-            lower, middle, upper = np.quantile(places, [0.25, 0.5, 0.75], axis=0)
-            reach = np.maximum(upper - lower, 1e-6)
-            self._axes = [Axis(float(m), float(r), GRID_CELLS) for m, r in zip(middle, reach)]
-            self._shortlist_of_cell, self._shortlists = _shortlists(places, *self._axes)
 
     @classmethod
     def from_table(cls, zone_centers: DataFrame) -> "Zoning":
         return cls(collect_bounded(zone_centers.select(ZONE_SCHEMA.names), MAX_ZONES, "zones"))
 
-    def nearest(self, point: Point) -> Column:
-        """The zone id of a point, null if it lacks a coordinate."""
+    def assign(self, rows: DataFrame, points: Mapping[str, Point] = TRIP_ZONES) -> DataFrame:
+        """Add each point's zone id under the given name; null if the point lacks a coordinate."""
         if not self.centres:
-            return F.lit(None).cast("bigint")
+            return rows.withColumns(dict.fromkeys(points, F.lit(None).cast("bigint")))
+        places = np.array([centre[1:] for centre in self.centres])
+        northward, eastward = (_axis_around(values) for values in places.T)
+        shortlists = array_sql(_shortlists(places, northward, eastward), "array<int>")
+        candidates = {
+            f"_near_{name}": F.expr(
+                f"{shortlists}[{northward.cell_sql(latitude)} * {GRID_CELLS}"
+                f" + {eastward.cell_sql(longitude)}]"
+            )
+            for name, (latitude, longitude) in points.items()
+        }
+        nearest = {name: self._nearest(point, f"_near_{name}") for name, point in points.items()}
+        return rows.withColumns(candidates).withColumns(nearest).drop(*candidates)
+
+    def _nearest(self, point: Point, shortlist: str) -> Column:
+        """Short lists are spelled out, because Spark interprets a lambda instead of compiling it."""
         zones, latitudes, longitudes = (
-            constant_array(values, kind)
+            array_sql(values, kind)
             for values, kind in zip(zip(*self.centres), ("bigint", "double", "double"))
         )
 
-        def measured(place: Column) -> Column:
-            centre = Point(latitudes[place], longitudes[place])
-            return F.struct(squared_degrees(point, centre), place.alias("place"))
+        def measured(place: str) -> str:
+            north = f"{point.latitude} - {latitudes}[{place}]"
+            east = f"{point.longitude} - {longitudes}[{place}]"
+            return f"struct(pow({north}, 2) + pow({east}, 2) AS distance, {place} AS place)"
+
+        few = ", ".join(measured(f"element_at({shortlist}, {index})") for index in (1, 2, -1))
+        return F.expr(f"""{zones}[CASE
+            WHEN {point.latitude} IS NULL OR {point.longitude} IS NULL THEN NULL
+            WHEN size({shortlist}) = 1 THEN {shortlist}[0]
+            WHEN size({shortlist}) <= 3 THEN least({few}).place
+            ELSE array_min(transform({shortlist}, place -> {measured("place")})).place END]""")
 
-        rows, columns = self._axes
-        cell = rows.cell(point.latitude) * GRID_CELLS + columns.cell(point.longitude)
-        number = constant_array(self._shortlist_of_cell, "int")[cell]
-        shortlist = constant_array(self._shortlists, "array<int>")[number]
-        winner = F.array_min(F.transform(shortlist, measured))["place"]
-        return F.when(point.is_complete(), zones[winner])
 
-    def assign(self, trips: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
-        """Add `pickup_cluster` and `dropoff_cluster`."""
-        return trips.withColumns({f"{end}_cluster": self.nearest(Point.named(end)) for end in ends})
+def _axis_around(values: np.ndarray) -> Axis:
+    lower, middle, upper = np.quantile(values, [0.25, 0.5, 0.75]).tolist()
+    return Axis(middle, max(upper - lower, 1e-6), GRID_CELLS)
 
 
-def _shortlists(places: np.ndarray, rows: Axis, columns: Axis) -> tuple[list[int], list[tuple]]:
-    """Each cell's shortlist number, and the distinct shortlists of positions in `places`.
+def _shortlists(places: np.ndarray, northward: Axis, eastward: Axis) -> list[list[int]]:
+    """For each cell, row by row, the positions in `places` that may be nearest somewhere in it.
 
     The difference of the squared distances to two centres is linear in the point. So a centre is
-    out if the one nearest to the cell's middle beats it at all four corners.
+    out if a rival beats it at all four corners. The rivals are the centres nearest to a corner.
     """
-
-    def least_lead(axis: int, low: np.ndarray, high: np.ndarray, rival: np.ndarray) -> np.ndarray:
-        own, other = places[:, axis], places[rival, axis][:, None]
-        return np.minimum(*((own - other) * (own + other - 2 * edge) for edge in (low, high)))
-
-    west, east = columns.edges()[:-1, None], columns.edges()[1:, None]
-    numbers: dict[tuple, int] = {}
-    number_of_cell = []
-    for south, north in zip(rows.edges(), rows.edges()[1:]):
-        away = np.hypot(places[:, 0] - (south + north) / 2, places[:, 1] - (west + east) / 2)
-        rival = away.argmin(axis=1)
-        behind = least_lead(0, south, north, rival) + least_lead(1, west, east, rival)
-        for possible in behind <= ROUNDING_MARGIN:
-            shortlist = tuple(np.flatnonzero(possible).tolist())
-            number_of_cell.append(numbers.setdefault(shortlist, len(numbers)))
-    return number_of_cell, list(numbers)
+    latitudes, longitudes = places.T
+    # Squared distances from each edge, less the edge's own square, which all centres share.
+    up = latitudes * (latitudes - 2 * northward.edges()[:, None])
+    across = longitudes * (longitudes - 2 * eastward.edges()[:, None])
+    shortlists = []
+    for band in pairwise(up):
+        corners = np.stack([y + x for y, x in product(band, (across[:-1], across[1:]))])
+        possible = np.ones(corners.shape[1:], bool)
+        for rival in corners.argmin(axis=2):
+            behind = corners - corners[:, np.arange(len(rival)), rival, None]
+            possible &= behind.min(axis=0) <= ROUNDING_MARGIN
+        shortlists += [np.flatnonzero(cell).tolist() for cell in possible]
+    return shortlists

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_SECONDS, calendar_columns
-from kerbline.functions.geometry import (
-    CITY,
-    Point,
-    displacement,
-    squared_degrees,
-    trip_distance,
-    trip_ends,
-)
+from kerbline.functions.geometry import CITY, PLACE, displacement, haversine_km, squared_degrees
 from kerbline.functions.values import log_duration
 from kerbline.operators import profiling
 from kerbline.operators.checks import duration_mismatches, report_verdict
@@ -142,7 +135,7 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each split's trips start and end, as counts on a fine grid over the city."""
     return (
         stack_points(load_both_splits(spark, data_dir), "split")
-        .where(CITY.contains(Point.named()))
+        .where(CITY.contains(PLACE))
         .groupBy(
             "split",
             "trip_end",
@@ -161,7 +154,7 @@ def duration_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             F.floor(F.col(LABEL) / 60).alias("duration_minute"),
             "passenger_count",
-            F.floor(trip_distance()).alias("distance"),
+            F.floor(haversine_km()).alias("distance"),
         )
         .unpivot("duration_minute", ["passenger_count", "distance"], "feature", "x_bin")
         .where(F.col("x_bin").isNotNull())
@@ -172,18 +165,18 @@ def duration_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's coordinate differences and their straight-line length in degrees."""
-    delta = displacement(*trip_ends())
+    north, east = displacement()
     return load_table(spark, data_dir, "trips").select(
         "id",
-        delta.longitude.alias("delta_longitude"),
-        delta.latitude.alias("delta_latitude"),
-        F.sqrt(squared_degrees(*trip_ends())).alias("planar_distance"),
+        east.alias("delta_longitude"),
+        north.alias("delta_latitude"),
+        F.sqrt(squared_degrees()).alias("planar_distance"),
     )
 
 
 def displacement_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root of the summed squared displacements of all trips that have both ends."""
-    squared = squared_degrees(*trip_ends())
+    squared = squared_degrees()
     return load_table(spark, data_dir, "trips").agg(
         F.count(squared).alias("n_trips"),
         F.sqrt(F.coalesce(F.sum(squared), F.lit(0.0))).alias("displacement_norm"),

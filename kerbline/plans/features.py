@@ -13,15 +13,14 @@ from kerbline.operators.group_stats import (
     MEAN_KEYS,
     SPEED,
     SUPPORTED_KEY_SETS,
-    attach_statistics,
-    feature_names,
+    coverage,
     group_statistics,
     single_keys,
 )
 from kerbline.schema import DROPOFF_TIME, PICKUP_TIME, UNLABELLED_SCHEMA
 from kerbline.sources.commits import CommitLog, publish
-from kerbline.sources.folders import materialize, scratch_path
-from kerbline.sources.tables import load_both_splits, load_table, open_path, read_trips, table_path
+from kerbline.sources.folders import scratch_path
+from kerbline.sources.tables import load_both_splits, load_table, open_table, read_trips, table_path
 from kerbline.stages.features import (
     BIN_FEATURES,
     CALENDAR_FEATURES,
@@ -50,7 +49,7 @@ def given_zones(spark: SparkSession, data_dir: str) -> ZoneModel:
 
 def zones_at(spark: SparkSession, zones_path: str | None) -> ZoneModel | ZoneKMeans:
     """The zones stored at a path or, without one, the stage that learns them."""
-    return ZoneModel.from_table(open_path(spark, zones_path)) if zones_path else ZoneKMeans()
+    return ZoneModel.from_table(open_table(spark, zones_path)) if zones_path else ZoneKMeans()
 
 
 def run_features(
@@ -158,16 +157,7 @@ def supported_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips of each split get no statistic because their group is too thin."""
     keyed = _with_fine_keys(load_both_splits(spark, data_dir), given_zones(spark, data_dir))
-    supported = materialize(group_statistics(keyed.where(LABELLED), SUPPORTED_KEY_SETS), "groups")
-    found = (F.count(feature_names(name)["n_trips"]).alias(name) for name in SUPPORTED_KEY_SETS)
-    return (
-        attach_statistics(keyed, supported, SUPPORTED_KEY_SETS)
-        .groupBy("split")
-        .agg(F.count("*").alias("n_trips"), *found)
-        .unpivot(["split", "n_trips"], list(SUPPORTED_KEY_SETS), "key_set", "n_found")
-        .selectExpr("key_set", "split", "n_trips", "n_trips - n_found AS n_missing")
-        .withColumn("missing_rate", F.col("n_missing") / F.col("n_trips"))
-    )
+    return coverage(keyed, LABELLED).withColumn("missing_rate", F.expr("n_missing / n_trips"))
 
 
 def encode_unlabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

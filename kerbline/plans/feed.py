@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import calendar_columns, epoch_seconds
-from kerbline.operators.group_stats import add_up, group_totals, means_of, single_keys
+from kerbline.operators.group_stats import (
+    LOG_DURATION,
+    SPEED,
+    add_up,
+    group_totals,
+    means_of,
+    single_keys,
+    with_targets,
+)
 from kerbline.operators.incremental import RunningAggregate
-from kerbline.operators.versions import as_first_versions, upsert
-from kerbline.schema import FEED_SCHEMA, TRIP_SCHEMA
+from kerbline.operators.versions import VERSION, as_first_versions, upsert
+from kerbline.schema import FEED_SCHEMA, PICKUP_TIME, TRIP_SCHEMA
 from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
 from kerbline.sources.tables import read_trips, table_path
@@ -39,8 +47,7 @@ def time_keyed_totals(spark: SparkSession, folder: str) -> RunningAggregate:
     """Stored totals of speed and log duration by hour, date and hour of week."""
 
     def tally(changes: DataFrame) -> DataFrame:
-        dated = changes.withColumns(calendar_columns())
-        return group_totals(dated, single_keys(TIME_KEYS), weight=F.col("sign"))
+        return group_totals(changes.withColumns(calendar_columns()), single_keys(TIME_KEYS), "sign")
 
     return RunningAggregate(spark, folder, tally, add_up)
 
@@ -48,12 +55,16 @@ def time_keyed_totals(spark: SparkSession, folder: str) -> RunningAggregate:
 def run_refresh(
     spark: SparkSession, trips_path: str, feed_path: str, output_dir: str, n_batches: int = 3
 ) -> DataFrame:
-    """Store the trips' time-keyed means, unless they are there, and bring them up to the feed."""
+    """Store the trips' time-keyed means, unless they are there, and bring them up to the feed.
+
+    Messages that were applied before change nothing, so the feed may overlap with earlier ones.
+    """
     totals = time_keyed_totals(spark, output_dir)
-    totals.apply(as_first_versions(read_trips(spark, trips_path, keep_unknown=False)), "loaded")
-    messages = read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False)
-    for label, batch in batches_by_receipt(messages, n_batches).items():
-        totals.apply(batch, label)
+    trips = as_first_versions(read_trips(spark, trips_path, keep_unknown=False))
+    totals.start_with(_contributions(trips))
+    messages = _contributions(read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False))
+    for batch in batches_by_receipt(messages, n_batches):
+        totals.apply(batch)
     return means_of(totals.read()).withColumnRenamed("key_set", "key_name")
 
 
@@ -63,19 +74,17 @@ def refresh_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, trips, feed, scratch_path(spark, "means"))
 
 
-def batches_by_receipt(messages: DataFrame, n_batches: int) -> dict[str, DataFrame]:
-    """All messages, cut into equal periods of receipt.
-
-    A batch's label names its period and the feed it was cut from, so a feed that has since gained
-    late messages is not mistaken for one that was already applied.
-    """
+def batches_by_receipt(messages: DataFrame, n_batches: int) -> list[DataFrame]:
+    """All messages, cut into equal periods of receipt."""
     second = epoch_seconds("received_at")
-    digest = F.sum(F.hash("message_id").cast("decimal(20)"))
-    first, last, digest = messages.agg(F.min(second), F.max(second), digest).first()
+    first, last = messages.agg(F.min(second), F.max(second)).first()
     if first is None:
-        return {}
+        return []
     length = (last - first) // n_batches + 1
-    return {
-        f"{start}_{length}_{digest}": messages.where(second.between(start, start + length - 1))
-        for start in range(first, last + 1, length)
-    }
+    starts = range(first, last + 1, length)
+    return [messages.where(second.between(start, start + length - 1)) for start in starts]
+
+
+def _contributions(versions: DataFrame) -> DataFrame:
+    """All that must be remembered of a version to take it back out of the totals later."""
+    return with_targets(versions).select("id", *VERSION, PICKUP_TIME, SPEED, LOG_DURATION)

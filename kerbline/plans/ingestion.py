@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TRIP_SCHEMA
 from kerbline.sources.commits import StoredTable
-from kerbline.sources.csv_exports import ACCEPTED, BLANK, count_outcomes, infer_types, judge_lines
+from kerbline.sources.csv_exports import ACCEPTED, BLANK, Exports
 from kerbline.sources.folders import materialize, scratch_path
-from kerbline.sources.tables import holds_lines, load_table, open_path, table_path
+from kerbline.sources.tables import load_table, open_lines, table_path
 
 
 def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -17,13 +17,10 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     A file enters each table whole and in one commit, and a table skips the files it already has.
     So the job can be rerun after a stop, or as files arrive, without losing or doubling a row.
     """
-    lines = open_path(spark, input_path)
-    if not holds_lines(lines):
-        raise ValueError(f"{input_path} holds neither CSV files nor a table of their lines.")
     trips = StoredTable(spark, f"{output_dir}/trips")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
     is_accepted = F.col("outcome") == ACCEPTED
-    judged = judge_lines(_from_new_files(lines, trips))
+    judged = Exports.from_lines(_from_new_files(open_lines(spark, input_path), trips)).judged()
     judged = judged.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
     judged = materialize(judged.where(F.col("outcome") != BLANK), "judged")
     rejected = judged.where(~is_accepted).select(*LINE_SCHEMA.names, "outcome")
@@ -40,16 +37,16 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each export are accepted, and how many rejected for each reason."""
-    return count_outcomes(load_table(spark, data_dir, "trip_lines"))
+    return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).outcomes()
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would get if no schema were declared."""
-    return infer_types(load_table(spark, data_dir, "trip_lines"))
+    return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).inferred_types()
 
 
-def _from_new_files(rows: DataFrame, table: StoredTable) -> DataFrame:
+def _from_new_files(lines: DataFrame, table: StoredTable) -> DataFrame:
     if not table.exists():
-        return rows
+        return lines
     loaded = materialize(table.read().select("file_name").distinct(), "loaded")
-    return lookup_join(rows, loaded, ["file_name"], "anti")
+    return lookup_join(lines, loaded, ["file_name"], "anti", spread_by="line_no")

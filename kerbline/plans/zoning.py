@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import CITY, Point
+from kerbline.functions.geometry import CITY, PICKUP, PLACE
 from kerbline.operators.frames import small_frame, stack_points
 from kerbline.operators.kmeans import learn_zones
 from kerbline.operators.zones import Zoning
@@ -41,7 +41,8 @@ def fit_zones_sampled(
     zones = learn_zones(sample_points(pooled, sample_size))
     n_sampled = sum(zone.n_points for zone in zones)
     zoning = Zoning([zone[:3] for zone in zones])
-    counts = dict(stack_points(pooled).groupBy(zoning.nearest(Point.named())).count().collect())
+    placed = zoning.assign(stack_points(pooled), {"zone_id": PLACE})
+    counts = dict(placed.groupBy("zone_id").count().collect())
     return small_frame(
         spark,
         [(*centre, counts.get(centre[0], 0), n_sampled) for centre in zoning.centres],
@@ -52,30 +53,22 @@ def fit_zones_sampled(
 def zone_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each given zone, the number and the extent of its pickups inside the city."""
     zones = load_table(spark, data_dir, "zone_centers")
-    pickup = Point.named("pickup")
-    footprints = (
-        load_table(spark, data_dir, "trips")
-        .where(CITY.contains(pickup))
-        .select(
-            Zoning.from_table(zones).nearest(pickup).alias("zone_id"),
-            pickup.latitude.alias("latitude"),
-            pickup.longitude.alias("longitude"),
-        )
-        .unionByName(zones.select("zone_id"), allowMissingColumns=True)
-    )
-    return footprints.groupBy("zone_id").agg(
-        F.count("latitude").alias("n_pickups"),
-        F.min("latitude").alias("min_latitude"),
-        F.max("latitude").alias("max_latitude"),
-        F.min("longitude").alias("min_longitude"),
-        F.max("longitude").alias("max_longitude"),
+    pickups = load_table(spark, data_dir, "trips").where(CITY.contains(PICKUP)).select(*PICKUP)
+    placed = Zoning.from_table(zones).assign(pickups, {"zone_id": PICKUP})
+    every_zone = placed.unionByName(zones.select("zone_id"), allowMissingColumns=True)
+    return every_zone.groupBy("zone_id").agg(
+        F.count(PICKUP.latitude).alias("n_pickups"),
+        F.min(PICKUP.latitude).alias("min_latitude"),
+        F.max(PICKUP.latitude).alias("max_latitude"),
+        F.min(PICKUP.longitude).alias("min_longitude"),
+        F.max(PICKUP.longitude).alias("max_longitude"),
     )
 
 
 def rotated_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's labelled pickups as counts on a fine grid along both splits' principal axes."""
     rotation = Rotation().fit(load_both_splits(spark, data_dir))
-    pickups = load_table(spark, data_dir, "trips").where(CITY.contains(Point.named("pickup")))
+    pickups = load_table(spark, data_dir, "trips").where(CITY.contains(PICKUP))
     cells = (
         F.floor(F.col(f"pickup_{axis}") * MAP_CELLS_PER_DEGREE).alias(f"{axis}_cell")
         for axis in ("pca0", "pca1")

@@ -19,7 +19,6 @@ from kerbline.sources.folders import OwnFolder, list_names, size_in_bytes, write
 MAX_LIVE_COMMITS = 16
 
 _MARKERS = "_commits"
-_COMPACTED = "compacted"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _NAME = re.compile(rf"(?P<first>\d+)-(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
 
@@ -90,12 +89,12 @@ class CommitLog:
 
 
 class StoredTable:
-    """A Parquet table that is replaced whole or grows by labelled batches.
+    """A Parquet table that is replaced whole or grows by batches.
 
     `combine` says how batches add up, for example by keeping each key's latest row or by summing
-    counts. It is applied on reading, so storing a batch costs the size of the batch and not that of
-    the table. It must not care how rows are grouped into batches. When batches pile up they are
-    folded together, sorted by `cluster_by` so that filters on those columns keep skipping files.
+    counts. It is applied when several batches are read, so storing a batch costs the size of the
+    batch and not that of the table. When batches pile up they are folded together, sorted by
+    `cluster_by` so that filters on those columns keep skipping files.
     """
 
     def __init__(
@@ -113,31 +112,34 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._log.live())
 
-    def labels(self) -> set[str]:
-        """The labels of the batches that are in."""
-        return set(self._log.labels()) - {_COMPACTED}
-
     def has(self, label: str) -> bool:
-        return label in self.labels()
+        return label in self._log.labels()
 
     def replace(self, rows: DataFrame, label: str = "table") -> None:
-        self._write(self._combine(rows), label, replace_from=0)
+        self._write(rows, label, replace_from=0)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Store a batch, unless it has a label and one with the same label is already in."""
         if label and self.has(label):
             return
-        self._write(self._combine(rows), label or "rows")
-        if len(self._log.live()) > MAX_LIVE_COMMITS:
+        if len(self._log.live()) >= MAX_LIVE_COMMITS:
             self._compact()
+        self._write(rows, label or "rows")
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self._combine(self.scan()) if len(self._log.paths()) > 1 else self.scan()
+
+    def scan(self) -> DataFrame:
+        """The rows of all batches as they were stored, to pick from before combining them."""
+        return self._open(self._log.paths())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current content. `narrow` picks keys before the batches are combined."""
-        paths = self._log.paths()
-        rows = narrow(self._scan(paths)) if narrow else self._scan(paths)
-        return self._combine(rows) if len(paths) > 1 else rows
+    def last_batch(self) -> tuple[int, DataFrame]:
+        """The number and the rows of the batch that was stored last."""
+        last = self._log.live()[-1]
+        return last.number, self._open([last.path])
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _open(self, paths: list[str]) -> DataFrame:
         reader = self._log.spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
 
@@ -153,10 +155,10 @@ class StoredTable:
         folded = [older.pop() for _ in range(len(older) // 2 + 1)]
         while older and sizes[older[-1]] <= sum(sizes[commit] for commit in folded):
             folded.append(older.pop())
-        rows = self._combine(self._scan([commit.path for commit in folded]))
+        rows = self._combine(self._open([commit.path for commit in folded]))
         if self._cluster_by:
             rows = rows.orderBy(self._cluster_by)
-        self._write(rows, _COMPACTED, replace_from=folded[-1].first)
+        self._write(rows, "compacted", replace_from=folded[-1].first)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -5,14 +5,11 @@ Here every line is a row that is joined to its file's header, so files of any mi
 any size, are checked and typed in one parallel scan.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from kerbline.functions.text import field_text, is_decimal, parse_as, split_fields, unquote
-from kerbline.functions.values import any_of
+from kerbline.functions.text import field_text, is_decimal, parse_as, split_fields, unquoted_fields
 from kerbline.operators.frames import collect_bounded
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import TRIP_SCHEMA
@@ -22,127 +19,141 @@ ACCEPTED = "accepted"
 BLANK = "blank"
 MAX_COLUMNS = 10_000
 
+_SHAPE_FAULT = f"""CASE
+    WHEN line_text = '' THEN '{BLANK}'
+    WHEN line_text = header_text THEN 'repeated_header'
+    WHEN size(fields) != n_fields THEN 'field_count' END"""
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Text files as `file_name`, `line_no` (from 1) and `line_text`.
-
-    A large file is read in many blocks. Lines get consecutive tickets within a block, and the block
-    sizes turn tickets into line numbers. The tickets are stored so that both uses see the same.
-    """
-    ticketed = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("ticket"),
-        F.col("value").alias("line_text"),
-    )
-    ticketed = materialize(ticketed, "lines")
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        ticketed.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("ticket").alias("last_ticket"))
-        .select("file_name", "block", (lines_so_far - F.col("last_ticket")).alias("shift"))
-    )
-    numbered = lookup_join(ticketed, materialize(blocks, "blocks"), ["file_name", "block"])
-    line_no = F.col("ticket") + F.col("shift")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 
+class Exports:
+    """A set of CSV files, as a stored table of their headers and a table of their later lines."""
 
-def judge_lines(lines: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
-    """Every line after its file's header, with its `outcome` and its typed values.
-
-    The outcome is the first that applies of 'blank', 'repeated_header', 'field_count', 'no_id',
-    'bad_value' and 'accepted'. A column that a file lacks is null.
-    """
-    positions = F.array(*(F.array_position("names", field.name) - 1 for field in schema))
-    headers = _headers(lines).withColumn("positions", positions.cast("array<int>"))
-    raw = [f"_raw{number}" for number in range(len(schema))]
-    typed = (
-        _body(lines, headers.drop("names"))
-        .withColumns({name: F.get("fields", F.col("positions")[n]) for n, name in enumerate(raw)})
-        .select(
-            *lines.columns,
-            _shape_fault().alias("_fault"),
-            *(field_text(F.col(name)).alias(name) for name in raw),
+    def __init__(self, first_lines: DataFrame, later_lines: DataFrame):
+        headers = first_lines.select(
+            "file_name",
+            F.col("line_text").alias("header_text"),
+            unquoted_fields("line_text").alias("names"),
+        )
+        self._headers = materialize(headers, "headers").withColumn("n_fields", F.size("names"))
+        self._lines = later_lines
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "Exports":
+        """The files in a table of `file_name`, `line_no` and `line_text`."""
+        return cls(lines.where("line_no = 1"), lines.where("line_no > 1"))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, path: str) -> "Exports":
+        """Text files, for jobs that want only their trips. `read_lines` accounts for every line.
+
+        This spares a stored copy of the text. In return line numbers are arbitrary, and each header
+        turns up again among the later lines, where it is rejected like any repeated header.
+        """
+        lines = _ticketed_lines(spark, path)
+        first_line = F.min_by("line_text", "ticket").alias("line_text")
+        return cls(
+            lines.where("block = 0").groupBy("file_name").agg(first_line),
+            lines.selectExpr("file_name", "ticket AS line_no", "line_text"),
         )
-        .withColumns({f.name: parse_as(F.col(name), f.dataType) for name, f in zip(raw, schema)})
-    )
-    unfit = any_of(
-        F.col(name).isNotNull() & F.col(field.name).isNull()
-        for name, field in zip(raw, schema)
-        if field.dataType != StringType()
-    )
-    value_fault = F.when(F.col("id").isNull(), "no_id").when(unfit, "bad_value")
-    outcome = F.coalesce("_fault", value_fault, F.lit(ACCEPTED))
-    # A filter cannot move below a generator, so one on the outcome does not repeat the parsing.
-    return typed.withColumn("outcome", F.explode(F.array(outcome))).drop("_fault", *raw)
-
-
-def accepted_trips(lines: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
-    """The well-formed lines as a table with the given schema."""
-    judged = judge_lines(lines, schema)
-    return judged.where(F.col("outcome") == ACCEPTED).drop("outcome", *lines.columns)
-
-
-def with_unknown_columns(lines: DataFrame, schema: StructType) -> StructType:
-    """`schema` plus, as strings, the columns that some header names and no trip table declares."""
-    names = _headers(lines).select(F.explode("names").alias("name")).distinct()
-    found = {row.name for row in collect_bounded(names, MAX_COLUMNS, "column names")}
-    unknown = sorted(found - {"", *TRIP_SCHEMA.names, *schema.names})
-    return StructType([*schema, *(StructField(name, StringType()) for name in unknown)])
 
+    def judged(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+        """Every line after its file's header, with its `outcome` and its typed values.
+
+        The outcome is the first that applies of 'blank', 'repeated_header', 'field_count', 'no_id',
+        'bad_value' and 'accepted'. A column that a file lacks is null.
+        """
+        fields = {f"_text{number}": field for number, field in enumerate(schema)}
+        places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
+        headers = self._headers.withColumn("places", places.cast("array<int>"))
+        picked = (f"get(fields, places[{number}]) AS {text}" for number, text in enumerate(fields))
+        typed = (
+            self._split_lines(headers)
+            .selectExpr(*self._lines.columns, f"{_SHAPE_FAULT} AS _fault", *picked)
+            .withColumns({text: field_text(text) for text in fields})
+            .withColumns({f.name: parse_as(text, f.dataType) for text, f in fields.items()})
+        )
+        unfit = " OR ".join(
+            f"{text} IS NOT NULL AND {field.name} IS NULL"
+            for text, field in fields.items()
+            if field.dataType != StringType()
+        )
+        fault = f"CASE WHEN id IS NULL THEN 'no_id' WHEN {unfit or 'false'} THEN 'bad_value' END"
+        # A filter cannot move below a generator, so one on the outcome does not repeat the parsing.
+        outcome = F.expr(f"explode(array(coalesce(_fault, {fault}, '{ACCEPTED}')))")
+        return typed.withColumn("outcome", outcome).drop("_fault", *fields)
+
+    def trips(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+        """The well-formed lines as a table with the given schema."""
+        accepted = self.judged(schema).where(f"outcome = '{ACCEPTED}'")
+        return accepted.drop("outcome", *self._lines.columns)
+
+    def with_unknown_columns(self, schema: StructType) -> StructType:
+        """`schema` plus, as strings, the columns that a header names and no trip table declares."""
+        names = self._headers.select(F.explode("names").alias("name")).distinct()
+        found = {row.name for row in collect_bounded(names, MAX_COLUMNS, "column names")}
+        unknown = sorted(found - {"", *TRIP_SCHEMA.names, *schema.names})
+        return StructType([*schema, *(StructField(name, StringType()) for name in unknown)])
+
+    def outcomes(self) -> DataFrame:
+        """Per file and outcome, the number of lines and the first of them."""
+        return (
+            self.judged()
+            .groupBy("file_name", "outcome")
+            .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+        )
 
-def count_outcomes(lines: DataFrame) -> DataFrame:
-    """Per file and outcome, the number of lines and the first of them."""
-    return (
-        judge_lines(lines)
-        .groupBy("file_name", "outcome")
-        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
-    )
+    def inferred_types(self) -> DataFrame:
+        """Per file and column, the narrowest of bigint, double and string that holds each value."""
+        usable = "if(line_text != '' AND size(fields) = n_fields, fields, NULL)"
+        is_integer = parse_as("text", LongType()).isNotNull()
+        width = F.when(~is_decimal("text"), 2).when(is_integer, 0).otherwise(1)
+        seen = (
+            self._split_lines(self._headers)
+            .selectExpr("file_name", f"posexplode({usable}) AS (place, field)")
+            .withColumn("text", field_text("field"))
+            .groupBy("file_name", "place")
+            .agg(
+                F.count("text").alias("n_values"),
+                F.max(F.when(F.col("text").isNotNull(), width)).alias("width"),
+            )
+        )
+        columns = self._headers.selectExpr("file_name", "posexplode(names) AS (place, column_name)")
+        return columns.join(seen, ["file_name", "place"], "left").selectExpr(
+            "file_name",
+            "column_name",
+            "place + 1 AS column_no",
+            "coalesce(n_values, 0) AS n_values",
+            "CASE width WHEN 0 THEN 'bigint' WHEN 1 THEN 'double' ELSE 'string' END AS inferred_type",
+        )
 
+    def _split_lines(self, headers: DataFrame) -> DataFrame:
+        lines = lookup_join(self._lines, headers.drop("names"), ["file_name"], spread_by="line_no")
+        return lines.withColumn("fields", split_fields("line_text"))
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest of bigint, double and string that holds every value."""
-    headers = _headers(lines)
-    text = F.col("text")
-    types = F.array(F.lit("bigint"), F.lit("double"), F.lit("string"))
-    width = F.when(parse_as(text, LongType()).isNotNull(), 0).when(is_decimal(text), 1).otherwise(2)
-    usable = (F.col("line_text") != "") & (F.size("fields") == F.col("n_fields"))
-    seen = (
-        _body(lines, headers.drop("names", "header_text"))
-        .select("file_name", F.posexplode(F.when(usable, F.col("fields"))).alias("place", "field"))
-        .withColumn("text", field_text(F.col("field")))
-        .groupBy("file_name", "place")
-        .agg(F.count(text).alias("n_values"), F.max(F.when(text.isNotNull(), width)).alias("width"))
-    )
-    columns = headers.select("file_name", F.posexplode("names").alias("place", "column_name"))
-    return columns.join(seen, ["file_name", "place"], "left").select(
-        "file_name",
-        "column_name",
-        (F.col("place") + 1).alias("column_no"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        F.coalesce(F.get(types, "width"), F.lit("string")).alias("inferred_type"),
-    )
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `file_name`, `line_no` (from 1) and `line_text`.
 
-def _headers(lines: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("line_text"))
-    first_lines = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.col("line_text").alias("header_text"),
-        F.size(fields).alias("n_fields"),
-        F.transform(fields, unquote).alias("names"),
+    The sizes of a file's blocks turn tickets into line numbers. The tickets are stored first, so
+    that measuring and numbering see the same ones.
+    """
+    lines = materialize(_ticketed_lines(spark, path), "lines")
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("ticket").alias("last_ticket"))
+        .select("file_name", "block", (lines_so_far - F.col("last_ticket")).alias("shift"))
     )
-    return materialize(first_lines, "headers")
-
-
-def _body(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    later = lookup_join(lines.where(F.col("line_no") > 1), headers, ["file_name"], row_bytes=512)
-    return later.withColumn("fields", split_fields(F.col("line_text")))
-
-
-def _shape_fault() -> Column:
-    return (
-        F.when(F.col("line_text") == "", BLANK)
-        .when(F.col("line_text") == F.col("header_text"), "repeated_header")
-        .when(F.size("fields") != F.col("n_fields"), "field_count")
+    shifts = materialize(blocks, "blocks")
+    numbered = lookup_join(lines, shifts, ["file_name", "block"], spread_by="ticket")
+    return numbered.selectExpr("file_name", "ticket + shift AS line_no", "line_text")
+
+
+def _ticketed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A large file is read in many blocks, within each of which lines get consecutive tickets."""
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS ticket",
+        "value AS line_text",
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from kerbline.functions.values import nan_as_null
 from kerbline.operators.frames import pool_splits
+from kerbline.operators.versions import VERSION, latest_versions
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
-from kerbline.sources.commits import CommitLog
-from kerbline.sources.csv_exports import accepted_trips, read_lines, with_unknown_columns
+from kerbline.sources.commits import StoredTable
+from kerbline.sources.csv_exports import Exports, read_lines
 from kerbline.sources.folders import leading_bytes, materialize
 
 _PARQUET_MAGIC = b"PAR1"
@@ -32,51 +32,65 @@ def load_both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The URIs of the data files under a path or glob pattern."""
-    return sorted(spark.read.text(path).inputFiles())
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Plain Parquet, or a table that a job stored; of upserted trips, their latest versions."""
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows) if set(VERSION) <= set(rows.columns) else rows
 
-def open_path(spark: SparkSession, path: str) -> DataFrame:
-    """A table that a job stored, plain Parquet, or else text files as a table of lines."""
-    log = CommitLog(spark, path)
-    if log.live():
-        return spark.read.parquet(*log.paths())
-    files = list_files(spark, path)
-    if files and leading_bytes(spark, unquote(files[0]), len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
-        return spark.read.parquet(path)
-    return read_lines(spark, path)
+    stored = StoredTable(spark, path, combine)
+    return stored.read() if stored.exists() else spark.read.parquet(path)
 
 
-def holds_lines(table: DataFrame) -> bool:
-    """Whether a table is raw CSV text, one row per line."""
-    return set(table.columns) == set(LINE_SCHEMA.names)
+def open_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files, or a table of their lines, as `file_name`, `line_no` and `line_text`."""
+    lines = read_lines(spark, path) if _holds_text(spark, path) else open_table(spark, path)
+    if not _holds_lines(lines):
+        raise ValueError(f"{path} holds neither CSV files nor a table of their lines.")
+    return lines
+
+
+def read_trips(
+    spark: SparkSession, path: str, schema: StructType = TRIP_SCHEMA, keep_unknown: bool = True
+) -> DataFrame:
+    """Trips from a table, from CSV files or from a table of CSV lines.
+
+    Malformed CSV lines are left out. The rest is parsed once, however often the result is scanned.
+    """
+    if _holds_text(spark, path):
+        exports = Exports.from_files(spark, path)
+    elif _holds_lines(table := open_table(spark, path)):
+        exports = Exports.from_lines(table)
+    else:
+        trips = conform(table, schema)
+        return trips if keep_unknown else trips.select(schema.names)
+    wanted = exports.with_unknown_columns(schema) if keep_unknown else schema
+    return materialize(exports.trips(wanted), "parsed")
 
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """Give a table the declared columns and types, and pass its other columns through.
 
-    A declared column that the table lacks is null, and so is NaN.
+    A declared column that the table lacks is null. So is NaN, which Spark would order above every
+    number and let spoil sums.
     """
     if "id" not in table.columns:
         raise ValueError(f"A trip table needs an id column; this one has {table.columns}.")
     declared = {}
     for field in schema:
-        value = F.col(field.name) if field.name in table.columns else F.lit(None)
-        value = value.cast(field.dataType)
-        declared[field.name] = nan_as_null(value) if field.dataType == DoubleType() else value
+        value = field.name if field.name in table.columns else "NULL"
+        value = f"CAST({value} AS {field.dataType.simpleString()})"
+        is_double = field.dataType == DoubleType()
+        declared[field.name] = F.expr(f"nanvl({value}, NULL)" if is_double else value)
     return table.withColumns(declared).drop(*set(TRIP_SCHEMA.names).difference(schema.names))
 
 
-def read_trips(
-    spark: SparkSession, path: str, schema: StructType = TRIP_SCHEMA, keep_unknown: bool = True
-) -> DataFrame:
-    """Trips from a table, from CSV files or from a table of CSV lines.
+def _holds_text(spark: SparkSession, path: str) -> bool:
+    if StoredTable(spark, path).exists():
+        return False
+    files = spark.read.text(path).inputFiles()
+    return bool(files) and leading_bytes(spark, unquote(files[0]), 4) != _PARQUET_MAGIC
 
-    Malformed CSV lines are left out. The rest is parsed once, however often the result is scanned.
-    """
-    table = open_path(spark, path)
-    if holds_lines(table):
-        wanted = with_unknown_columns(table, schema) if keep_unknown else schema
-        return materialize(accepted_trips(table, wanted), "parsed")
-    return conform(table, schema) if keep_unknown else conform(table, schema).select(schema.names)
+
+def _holds_lines(table: DataFrame) -> bool:
+    return set(table.columns) == set(LINE_SCHEMA.names)

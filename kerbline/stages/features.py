@@ -13,7 +13,7 @@ from kerbline.functions.clock import (
     elapsed_columns,
     epoch_seconds,
 )
-from kerbline.functions.geometry import Point, displacement, geometry_columns
+from kerbline.functions.geometry import DROPOFF, Point, geometry_columns
 from kerbline.functions.values import flag_as_int
 from kerbline.operators import traffic
 from kerbline.operators.frames import stack_points
@@ -89,7 +89,7 @@ class Calendar(Stage, Estimator):
     bin_seconds = Setting("the width of a time bin", TIME_BIN_SECONDS)
 
     def _fit(self, dataset: DataFrame) -> CalendarModel:
-        earliest = dataset.where(self.settings.learn_from).agg(epoch_seconds(F.min(PICKUP_TIME)))
+        earliest = dataset.where(self.settings.learn_from).agg(F.min(epoch_seconds(PICKUP_TIME)))
         return CalendarModel(origin=earliest.first()[0], bin_seconds=self.settings.bin_seconds)
 
 
@@ -100,14 +100,16 @@ class RotationModel(Stage, Model):
     axes = Setting("two unit vectors, as latitude and longitude components")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        mean = Point(*(F.lit(value).cast("double") for value in self.settings.mean))
+        settings = self.settings
         rotated = {}
         for end in ENDS:
-            north, east = displacement(Point.named(end), mean)
-            for number, (northward, eastward) in enumerate(self.settings.axes):
-                rotated[f"{end}_pca{number}"] = north * northward + east * eastward
-        along, across = (rotated[f"dropoff_pca{n}"] - rotated[f"pickup_pca{n}"] for n in (0, 1))
-        return dataset.withColumns({**rotated, "pca_manhattan": F.abs(along) + F.abs(across)})
+            north, east = (f"({c} - {mean!r}D)" for c, mean in zip(Point.named(end), settings.mean))
+            for number, (northward, eastward) in enumerate(settings.axes):
+                rotated[f"{end}_pca{number}"] = f"({north} * {northward!r}D + {east} * {eastward!r}D)"
+        rotated["pca_manhattan"] = " + ".join(
+            f"abs({rotated[f'dropoff_pca{n}']} - {rotated[f'pickup_pca{n}']})" for n in (0, 1)
+        )
+        return dataset.withColumns({name: F.expr(value) for name, value in rotated.items()})
 
 
 class Rotation(Stage, Estimator):
@@ -117,17 +119,14 @@ class Rotation(Stage, Estimator):
     """
 
     def _fit(self, dataset: DataFrame) -> RotationModel:
-        *mean, excess, covariance = (
-            stack_points(dataset)
-            .agg(
-                F.avg("latitude"),
-                F.avg("longitude"),
-                F.var_pop("latitude") - F.var_pop("longitude"),
-                F.covar_pop("latitude", "longitude"),
-            )
-            .first()
+        moments = stack_points(dataset).selectExpr(
+            "avg(latitude)",
+            "avg(longitude)",
+            "var_pop(latitude) - var_pop(longitude)",
+            "covar_pop(latitude, longitude)",
         )
-        angle = math.atan2(2 * (covariance or 0.0), excess or 0.0) / 2
+        *mean, excess, covariance = (moment or 0.0 for moment in moments.first())
+        angle = math.atan2(2 * covariance, excess) / 2
         cos, sin = math.cos(angle), math.sin(angle)
         return RotationModel(mean=mean, axes=[[cos, sin], [sin, -cos] if sin > 0 else [-sin, cos]])
 
@@ -225,7 +224,7 @@ class TrafficContext(Stage, Estimator):
     """Remembers the traffic of a table with zones, to describe a part of it or new trips later."""
 
     def _fit(self, dataset: DataFrame) -> TrafficContextModel:
-        trips = dataset.select("id", PICKUP_TIME, *Point.named("dropoff"), "dropoff_cluster")
+        trips = dataset.select("id", PICKUP_TIME, *DROPOFF, "dropoff_cluster")
         context = materialize(traffic.with_trailing_count(trips), "context")
         return TrafficContextModel({"context": context})
 

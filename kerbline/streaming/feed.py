@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import hour_number, hour_start
-from kerbline.functions.geometry import Point
+from kerbline.functions.geometry import DROPOFF
 from kerbline.operators.checks import duration_mismatches
 from kerbline.operators.incremental import RunningAggregate
 from kerbline.operators.versions import VERSION, latest_versions
@@ -15,7 +15,7 @@ from kerbline.operators.zones import Zoning
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME
 from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
-from kerbline.sources.tables import open_path, table_path
+from kerbline.sources.tables import open_table, table_path
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 _SLOT = ["dropoff_cluster", "hour_start"]
@@ -31,7 +31,11 @@ def run_upserts(
 ) -> DataFrame:
     """Keep a table of each trip's latest message. The table itself is the stream's only state."""
     table = current_trips(spark, output_dir)
-    consume(read_stream(spark, feed_path, FEED_SCHEMA, pace), table.add, output_dir, pace)
+
+    def store(messages: DataFrame, label: str) -> None:
+        table.add(latest_versions(messages), label)
+
+    consume(read_stream(spark, feed_path, FEED_SCHEMA, pace), store, output_dir, pace)
     return table.read()
 
 
@@ -59,12 +63,11 @@ def run_duration_alerts(
 def hourly_zone_totals(spark: SparkSession, output_dir: str) -> RunningAggregate:
     """The counts that `run_zone_counts` maintains."""
 
-    def tally(changes: DataFrame) -> DataFrame:
-        return changes.dropna(subset=_SLOT).select(*_SLOT, F.col("sign").alias("n_trips"))
-
     def add_up(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(_SLOT).agg(F.sum("n_trips").alias("n_trips"))
-        return totals.where(F.col("n_trips") != 0)
+        return counts.groupBy(_SLOT).agg(F.sum("n_trips").alias("n_trips")).where("n_trips != 0")
+
+    def tally(changes: DataFrame) -> DataFrame:
+        return add_up(changes.dropna(subset=_SLOT).withColumnRenamed("sign", "n_trips"))
 
     return RunningAggregate(spark, output_dir, tally, add_up)
 
@@ -73,15 +76,13 @@ def run_zone_counts(
     spark: SparkSession, feed_path: str, zones_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep hourly counts per drop-off zone. A correction moves its trip out of the former count."""
-    zoning = Zoning.from_table(open_path(spark, zones_path))
-    placed = read_stream(spark, feed_path, FEED_SCHEMA, pace).select(
-        "id",
-        *VERSION,
-        zoning.nearest(Point.named("dropoff")).alias("dropoff_cluster"),
-        hour_start(hour_number(PICKUP_TIME)).alias("hour_start"),
+    zoning = Zoning.from_table(open_table(spark, zones_path))
+    messages = read_stream(spark, feed_path, FEED_SCHEMA, pace)
+    placed = zoning.assign(messages, {"dropoff_cluster": DROPOFF}).select(
+        "id", *VERSION, "dropoff_cluster", hour_start(hour_number(PICKUP_TIME)).alias("hour_start")
     )
     totals = hourly_zone_totals(spark, output_dir)
-    consume(placed, totals.apply, output_dir, pace)
+    consume(placed, lambda batch, _: totals.apply(batch), output_dir, pace)
     return totals.read()
 
 

@@ -4,30 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import calendar_columns, hour_number, hour_start, week_hour
-from kerbline.functions.geometry import trip_distance
+from kerbline.functions.geometry import haversine_km
 from kerbline.functions.values import trip_speed
 from kerbline.learning.formulas import apply_formulas, newest_formula
 from kerbline.operators.drift import DECIMALS, feature_moments, mean_gap, missing_gap
 from kerbline.operators.frames import cached
 from kerbline.operators.group_stats import SPEED
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import fixed_bytes, lookup_join
 from kerbline.operators.traffic import TRAILING_COUNT, with_trailing_count
 from kerbline.schema import PICKUP_TIME, TRIP_SCHEMA, UNLABELLED_SCHEMA
 from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
-from kerbline.sources.tables import open_path, read_trips, table_path
+from kerbline.sources.tables import open_table, read_trips, table_path
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 MONITORED_FEATURES = ("passenger_count", "pickup_hour", "distance_haversine")
 
 
 def trailing_counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that `run_trailing_counts` maintains. A count only rises, so the highest is due."""
-
-    def highest(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("id", PICKUP_TIME).agg(F.max(TRAILING_COUNT).alias(TRAILING_COUNT))
-
-    return StoredTable(spark, output_dir, highest, cluster_by=[PICKUP_TIME, "id"])
+    """The table that `run_trailing_counts` maintains."""
+    return StoredTable(spark, output_dir, _highest, cluster_by=[PICKUP_TIME, "id"])
 
 
 def run_trailing_counts(
@@ -76,7 +72,7 @@ def run_scoring(
     table = StoredTable(spark, output_dir)
 
     def store(arrivals: DataFrame, label: str) -> None:
-        formula = newest_formula(open_path(spark, models_path))
+        formula = newest_formula(open_table(spark, models_path))
         if not formula:
             raise ValueError(f"{models_path} holds no model to score with.")
         table.add(apply_formulas(arrivals, formula), label)
@@ -101,7 +97,7 @@ def run_drift_monitor(
     report = StoredTable(spark, f"{output_dir}/report")
 
     def store(days: DataFrame, label: str) -> None:
-        both = lookup_join(days, baseline.read(), ["feature"], lookup_rows=len(MONITORED_FEATURES))
+        both = days.join(baseline.read(), "feature", "left")
         gaps = mean_gap().alias("mean_diff"), missing_gap().alias("nan_diff")
         report.replace(both.select(*days.columns, *gaps), label)
 
@@ -144,12 +140,16 @@ def _counted_near(table: StoredTable, arrivals: DataFrame) -> DataFrame:
     begin, end = (hour_start(F.lit(number).cast("bigint")) for number in (first, last))
     # The plain time range reaches the Parquet scan and skips the files of other periods.
     in_period = F.col(PICKUP_TIME).between(begin, end + F.expr("INTERVAL 1 HOUR"))
-    return table.read(
-        lambda rows: lookup_join(rows.where(in_period), hours, {"hour": hour}, "semi", n_hours)
-    )
+    counts = table.scan().where(in_period)
+    return _highest(lookup_join(counts, hours, {"hour": hour}, "semi", fixed_bytes(n_hours, 1)))
+
+
+def _highest(counts: DataFrame) -> DataFrame:
+    """A late trip can only raise counts, so each trip's highest stored count is the current one."""
+    return counts.groupBy("id", PICKUP_TIME).agg(F.max(TRAILING_COUNT).alias(TRAILING_COUNT))
 
 
 def _moments(trips: DataFrame, prefix: str, *groups: str) -> DataFrame:
-    derived = trips.withColumns({**calendar_columns(), "distance_haversine": trip_distance()})
+    derived = trips.withColumns({**calendar_columns(), "distance_haversine": haversine_km()})
     moments = feature_moments(derived, MONITORED_FEATURES, *groups)
     return moments.withColumnsRenamed({name: f"{prefix}_{name}" for name in DECIMALS})
