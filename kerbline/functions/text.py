@@ -1,7 +1,4 @@
-"""Strict conversion of CSV fields. Nothing is trimmed or guessed: what does not fit gives null.
-
-Every function takes the name of a string column.
-"""
+"""Strict conversion of CSV fields. Nothing is trimmed or guessed: what does not fit gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,23 +15,20 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def split_fields(line: str) -> Column:
-    """The comma-separated fields of a line, still wrapped in their quotes."""
-    return F.expr(_split(line))
-
+    """The comma-separated fields of a line, without their quotes."""
+    wrapped = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unwrapped = f"""transform({wrapped}, field -> if(field LIKE '"%"', {inner}, field))"""
+    return F.expr(f"""if(contains({line}, '"'), {unwrapped}, split({line}, ','))""")
 
-def unquoted_fields(line: str) -> Column:
-    """The contents of the comma-separated fields of a line."""
-    return F.expr(f"transform({_split(line)}, field -> {_unquoted('field')})")
 
-
-def field_text(field: str) -> Column:
-    """The content of a field, or null if it spells a missing value, quoted or not."""
-    spellings = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
-    return F.expr(f"CASE WHEN {field} NOT IN ({spellings}) THEN {_unquoted(field)} END")
+def unless_missing(field: Column) -> Column:
+    """A field, or null if it spells a missing value."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def is_decimal(text: str) -> Column:
-    return F.col(text).rlike(_DECIMAL)
+    return F.expr(text).rlike(_DECIMAL)
 
 
 def parse_as(text: str, data_type: DataType) -> Column:
@@ -49,13 +43,3 @@ def parse_as(text: str, data_type: DataType) -> Column:
     else:
         fits = "true"
     return F.expr(f"CASE WHEN {fits} THEN {value} END")
-
-
-def _split(line: str) -> str:
-    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""

@@ -24,10 +24,11 @@ from kerbline.learning.growth import (
 )
 from kerbline.learning.metrics import PREDICTION
 from kerbline.learning.regressor import Candidate, single_fold
-from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split, as_matrix
+from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split
 from kerbline.learning.tree_models import TreeModel, TreeRegressor, to_bins
 from kerbline.learning.trees import NODE, Rules, find_leaves
 from kerbline.operators.joins import lookup_join
+from kerbline.operators.partials import as_matrix
 from kerbline.session import ship_library
 from kerbline.sources.folders import materialize
 from kerbline.stages.base import Setting

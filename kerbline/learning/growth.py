@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.learning import trees
-from kerbline.learning.partials import Reduction, freeze_imports
+from kerbline.operators.partials import Reduction, freeze_imports
 from kerbline.learning.training_set import Block, TrainingSet, pooled_stats
 from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
 
@@ -26,6 +26,8 @@ MAX_BRANCH_SHARE = 0.25
 # A shuffle costs about as much as this many histogram passes.
 MIN_BRANCH_LEVELS = 4
 NODES_PER_SHARD = 16
+# Every task needs the crowns. Those of full trees gain a node per 30,000 rows or so.
+MAX_CROWN_BYTES = 2**30
 
 # A tree is stored as pieces: its crown, and the branch that continues each `root` of the crown.
 PIECE_SCHEMA = "tree int, root int, nodes binary"
@@ -80,6 +82,8 @@ def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]
             crowns[number] = crowns[number]._replace(nodes=tree)
             if levels_left and len(open_nodes):
                 frontier[number] = open_nodes
+        if sum(crown.nodes.nbytes for crown in crowns) > MAX_CROWN_BYTES:
+            raise ValueError("The trees are too large to grow together; use fewer or shallower ones.")
     return crowns
 
 

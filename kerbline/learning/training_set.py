@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import constant_array
-from kerbline.learning.partials import Reduction, freeze_imports, reduce_pass
+from kerbline.operators.partials import Reduction, as_matrix, freeze_imports, reduce_pass
 from kerbline.sources.folders import OwnFolder, scratch_folder
 
 FOLD = "fold"
@@ -79,11 +79,6 @@ def pooled_stats(stats: dict[int, LabelStats], folds: Iterable[int]) -> LabelSta
     return LabelStats(n_rows, mean, variance, min(p.low for p in parts), max(p.high for p in parts))
 
 
-def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Double columns as one line each, with NaN for null."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
-
-
 class TrainingSet:
     """The blocks of a table whose columns are the fold, a ticket, the label and the features.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from kerbline.learning.growth import assemble
 from kerbline.learning.metrics import PREDICTION
 from kerbline.learning.regressor import Regressor
-from kerbline.learning.training_set import TrainingSet, as_matrix, label_stats, pooled_stats
+from kerbline.learning.training_set import TrainingSet, label_stats, pooled_stats
 from kerbline.operators.frames import stack_values
+from kerbline.operators.partials import as_matrix
 from kerbline.operators.sampling import drawn_with_chance
 from kerbline.session import ship_library
 from kerbline.stages.base import Setting, Stage

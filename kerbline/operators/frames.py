@@ -52,6 +52,11 @@ def pool_splits(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     )
 
 
+def trip_key(trips: DataFrame) -> list[str]:
+    """The columns that identify a trip. An id is unique only within its split."""
+    return [name for name in ("id", "split") if name in trips.columns]
+
+
 def shared_features(labelled: DataFrame, unlabelled: DataFrame) -> list[str]:
     """The columns that a model can use on both tables."""
     usable = set(unlabelled.columns).difference(NOT_FEATURES)

@@ -82,8 +82,9 @@ def _digest(parts) -> Column:
 def _salts_of_hot_keys(rows: DataFrame, key: Column) -> Column:
     """A map from each key that would overfill a shuffle partition to the number that it needs."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = rows.select(key.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {HOT_KEYS})")
-    n_rows, frequent = counted.first()
-    salts = {item: math.ceil(count / n_rows * n_partitions) for item, count in frequent}
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    frequent = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    n_rows = frequent.pop(None, 0)
+    salts = {item: math.ceil(count / n_rows * n_partitions) for item, count in frequent.items()}
     entries = [{"key": item, "salts": number} for item, number in salts.items() if number > 1]
     return F.map_from_entries(constant_array(entries, "struct<key:bigint,salts:int>"))

@@ -10,8 +10,6 @@ from kerbline.operators.frames import small_frame
 from kerbline.operators.quantiles import guess_spans, summarise
 
 DEVIATIONS = 2.0
-# An approximate quantile is off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
 
 
 class Fence(NamedTuple):
@@ -36,19 +34,14 @@ def fit_fences(
     """One fence per column, each measured on the rows that passed all earlier fences.
 
     Every step rescans just the columns seen so far, with the earlier fences as constants, so no
-    rows are shuffled or cached. With `exact` off, a sketch finds each median in a single pass.
+    rows are shuffled or cached. With `exact` off, a step settles for a value next to the median
+    instead of scanning again.
     """
-    spans = guess_spans(frame, columns, [0.5]) if exact else None
+    spans = guess_spans(frame, columns, [0.5])
     fences = []
     for name in columns:
-        if exact:
-            summary = summarise(frame, [name], [0.5], spans)[name]
-            measured = summary.n_rows, summary.quantiles[0], summary.std
-        else:
-            value = F.col(name).cast("double")
-            median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
-            measured = frame.agg(F.count("*"), median, F.stddev_samp(value)).first()
-        fences.append(Fence(name, *measured, deviations))
+        summary = summarise(frame, [name], [0.5], exact, spans)[name]
+        fences.append(Fence(name, summary.n_rows, *summary.quantiles, summary.std, deviations))
         frame = frame.where(fences[-1].condition())
     return fences
 

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from kerbline.session import ship_library
+
 # The most that is collected, or merged by one task, at a time.
 MERGE_BYTES = 64 * 2**20
+# What a scan of unknown width is assumed to have; a pebibyte of input makes about this many.
+MAX_TASKS = 2**23
 
 _SCHEMA = StructType(
     [
@@ -44,7 +48,7 @@ class Reduction(NamedTuple):
 
 
 def reduce_pass(
-    rows: DataFrame, summarise: Summariser, reduction: Reduction, n_tasks: int
+    rows: DataFrame, summarise: Summariser, reduction: Reduction, n_tasks: int = MAX_TASKS
 ) -> dict[int, np.ndarray]:
     """Run `summarise` on every partition and return the merged array of each key.
 
@@ -62,6 +66,7 @@ def reduce_pass(
             tasks = [TaskContext.get().partitionId()] * len(parts)
             yield pa.record_batch({"key": list(parts), "task": tasks, "value": values})
 
+    ship_library(rows.sparkSession)
     partials = rows.mapInArrow(merge_partition, _SCHEMA)
     while n_tasks * reduction.n_keys * reduction.value_bytes > MERGE_BYTES:
         n_tasks = math.ceil(n_tasks / max(2, MERGE_BYTES // reduction.value_bytes))
@@ -73,6 +78,11 @@ def reduce_pass(
     return {key: _merged(key, arrays, reduction, last=True) for key, arrays in collected.items()}
 
 
+def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Double columns as one line each, with NaN for null."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
 @cache
 def freeze_imports() -> None:
     """Exempt a Python worker's loaded modules from the garbage collection run after every task.

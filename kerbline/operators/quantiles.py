@@ -1,8 +1,9 @@
-"""Exact quantiles of columns of any size.
+"""Quantiles of columns of any size, exact or within a stated number of ranks.
 
-Spark's exact `percentile` gathers every distinct value in one task. Here a pass counts the values
-in a few thousand equal buckets of a window, and the next pass zooms into the bucket that holds the
-wanted rank. Only bucket totals leave the executors, and one or two passes are the rule.
+Spark's `percentile` gathers every distinct value in one task, and `percentile_approx` every task's
+sketch. Here a pass counts the values in a few thousand equal buckets of a window, and the next pass
+zooms into the bucket that holds the wanted rank. Only bucket totals leave the executors. One or two
+passes are the rule for an exact value, and one for an approximate value.
 """
 
 import math
@@ -20,12 +21,14 @@ from kerbline.operators.frames import stack_values
 BUCKETS = 8192
 GUESS_ROWS = 20_000
 GUESS_MARGIN = 0.08
+# The share of a column's values by which the rank of an approximate quantile may be off.
+RANK_TOLERANCE = 0.0005
 
 Span = tuple[float, float]
 
 
 class Summary(NamedTuple):
-    """Exact statistics of one column. `std` is the sample deviation; undefined values are None."""
+    """The statistics of one column. `std` is the sample deviation; undefined values are None."""
 
     n_rows: int
     n_values: int
@@ -37,12 +40,27 @@ class Summary(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """The value of `column` at `rank` lies in `span`, at `place` among the values there."""
+    """The value of `column` at `rank` lies in `span`, at `place` among the values there.
+
+    One that is up to `slack` ranks away will do as well.
+    """
 
     column: str
     rank: int
-    span: Span
+    slack: int
     place: int
+    span: Span = (-math.inf, math.inf)
+
+    def narrowed(self, buckets: pd.DataFrame) -> "_Search":
+        """The search within one of the span's buckets, or ended at that one's least or greatest."""
+        ends = buckets.n.to_numpy().cumsum()
+        index = int(np.searchsorted(ends, self.place, side="right"))
+        low, high = float(buckets.low.iloc[index]), float(buckets.high.iloc[index])
+        above = int(ends[index]) - 1 - self.place
+        below = int(buckets.n.iloc[index]) - 1 - above
+        if min(below, above) <= self.slack:
+            low = high = low if below <= above else high
+        return self._replace(place=below, span=(low, high))
 
 
 def guess_spans(
@@ -61,9 +79,13 @@ def summarise(
     frame: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float],
+    exact: bool = True,
     spans: Mapping[str, Span] | None = None,
 ) -> dict[str, Summary]:
-    """Counts, moments, extremes and linearly interpolated quantiles of the non-null values."""
+    """Counts, moments, extremes and linearly interpolated quantiles of the non-null values.
+
+    Without `exact`, only the quantiles are approximate.
+    """
     spans = spans or guess_spans(frame, columns, probabilities)
     tallies = _tally(frame, [(name, spans[name]) for name in columns], whole=True)
     n_rows = {name: int(tally.n.sum()) for name, tally in zip(columns, tallies)}
@@ -73,8 +95,9 @@ def summarise(
         for name, tally in buckets.items()
         if len(tally)
     }
+    tolerance = 0.0 if exact else RANK_TOLERANCE
     searches = [
-        _narrow(name, rank, rank, buckets[name])
+        _Search(name, rank, int(tolerance * buckets[name].n.sum()), rank).narrowed(buckets[name])
         for name, wanted in positions.items()
         for rank in sorted({*map(math.floor, wanted), *map(math.ceil, wanted)})
     ]
@@ -123,17 +146,6 @@ def _tally(
     return [totals[totals.position == place] for place in range(len(windows))]
 
 
-def _narrow(column: str, rank: int, place: int, buckets: pd.DataFrame) -> _Search:
-    """Shrink a search to one bucket, or to one value if it is a bucket's least or greatest."""
-    ends = buckets.n.to_numpy().cumsum()
-    index = int(np.searchsorted(ends, place, side="right"))
-    size = int(buckets.n.iloc[index])
-    low, high = float(buckets.low.iloc[index]), float(buckets.high.iloc[index])
-    place -= int(ends[index]) - size
-    span = (low, low) if place == 0 else (high, high) if place == size - 1 else (low, high)
-    return _Search(column, rank, span, place)
-
-
 def _resolve(frame: DataFrame, searches: list[_Search]) -> dict[tuple[str, int], float]:
     values = {}
     while True:
@@ -143,7 +155,7 @@ def _resolve(frame: DataFrame, searches: list[_Search]) -> dict[tuple[str, int],
             return values
         windows = sorted({(s.column, s.span) for s in searches})
         tallies = dict(zip(windows, _tally(frame, windows, whole=False)))
-        searches = [_narrow(s.column, s.rank, s.place, tallies[s.column, s.span]) for s in searches]
+        searches = [s.narrowed(tallies[s.column, s.span]) for s in searches]
 
 
 def _moments(buckets: pd.DataFrame) -> tuple[int, float, float | None, float, float]:

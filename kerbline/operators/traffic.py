@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_SECONDS, epoch_seconds, hour_number, nearest_hour_number
 from kerbline.functions.geometry import DROPOFF
+from kerbline.operators.frames import trip_key
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.ordering import KeyRanges
 from kerbline.schema import PICKUP_TIME
@@ -26,7 +27,6 @@ def with_trailing_count(trips: DataFrame, seconds: int = HOUR_SECONDS) -> DataFr
     is up. That takes one sort of the trips and no join, however many share a second.
     """
     second = epoch_seconds(PICKUP_TIME)
-    ties = [name for name in ("id", "split") if name in trips.columns]
     # Even ticks come first, so a pickup exactly `seconds` ago has already left.
     entries = trips.withColumns(
         {
@@ -41,9 +41,10 @@ def with_trailing_count(trips: DataFrame, seconds: int = HOUR_SECONDS) -> DataFr
         .agg((-F.count("*")).alias("_step"), F.lit(False).alias("_is_trip"))
     )
     events = entries.unionByName(exits, allowMissingColumns=True)
-    swept = KeyRanges(entries, ["_tick", *ties]).running_total(events, F.col("_step"), "_total")
     return (
-        swept.where("_is_trip")
+        KeyRanges(entries, ["_tick", *trip_key(trips)])
+        .running_total(events, F.col("_step"), "_total")
+        .where("_is_trip")
         .withColumn(TRAILING_COUNT, F.when(F.col("_step") > 0, F.col("_total")))
         .drop("_tick", "_step", "_is_trip", "_total")
     )
@@ -73,22 +74,19 @@ def smoothed_zone_counts(
     )
 
 
-def with_zone_inflow(
-    trips: DataFrame,
-    context: DataFrame | None = None,
-    hours: int = SMOOTHING_HOURS,
-    look_ahead: int = LOOK_AHEAD_HOURS,
+def inflow_table(
+    trips: DataFrame, hours: int = SMOOTHING_HOURS, look_ahead: int = LOOK_AHEAD_HOURS
 ) -> DataFrame:
-    """Add the smoothed hourly number of trips heading to each trip's drop-off zone, or 0.
+    """The stored lookup of the smoothed hourly number of trips heading to each zone."""
+    counts = smoothed_zone_counts(trips, hours, look_ahead)
+    inflow = counts.select("dropoff_cluster", "lookup_hour", F.col("rolling_mean").alias(INFLOW))
+    return materialize(inflow, "inflow")
 
-    The trips that are counted are those of `context`, by default the same table.
-    """
-    counted = trips if context is None else context
-    inflow = smoothed_zone_counts(counted, hours, look_ahead).select(
-        "dropoff_cluster", "lookup_hour", F.col("rolling_mean").alias(INFLOW)
-    )
+
+def with_zone_inflow(trips: DataFrame, inflow: DataFrame) -> DataFrame:
+    """Add the inflow of each trip's drop-off zone at the hour nearest to its pickup, or 0."""
     keys = {
         "dropoff_cluster": F.col("dropoff_cluster"),
         "lookup_hour": nearest_hour_number(PICKUP_TIME),
     }
-    return lookup_join(trips, materialize(inflow, "inflow"), keys).fillna(0.0, INFLOW)
+    return lookup_join(trips, inflow, keys).withColumn(INFLOW, F.coalesce(INFLOW, F.lit(0.0)))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import polynomial_terms
-from kerbline.operators.frames import as_vector, name_positions, trip_measures
+from kerbline.operators.correlation import correlate, ranked
+from kerbline.operators.frames import as_vector, name_positions, small_frame, trip_measures
 from kerbline.operators.outliers import fence_report, fit_fences, inside, remove_outliers
-from kerbline.operators.profiling import describe, rank_by_correlation
+from kerbline.operators.profiling import describe
+from kerbline.operators.sampling import sample_rows
 from kerbline.schema import BASIC_FEATURES, FLAG, LABEL, MEASURES
 from kerbline.sources.commits import publish
 from kerbline.sources.folders import scratch_path
@@ -56,6 +58,11 @@ def describe_scaled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(_standardise_all(load_table(spark, data_dir, "trips")), MEASURES)
 
 
+def sample_cleaned_trips(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """A repeatable uniform sample of the training table, to plot its features against the label."""
+    return sample_rows(clean(load_table(spark, data_dir, "trips")), size)
+
+
 def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose duration lies within two deviations of the median."""
     return remove_outliers(load_table(spark, data_dir, "trips"), [LABEL])
@@ -80,7 +87,7 @@ def run_outlier_removal(
 
 
 def outlier_cascade_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outlier removal on the trip table with sketched medians, in one pass per step."""
+    """Outlier removal on the trip table with approximate medians, in one scan per step."""
     return run_outlier_removal(spark, table_path(data_dir, "trips"), scratch_path(spark, "inliers"))
 
 
@@ -96,11 +103,12 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures ranked by correlation with the duration, before and after outlier removal."""
     measures = trip_measures(load_table(spark, data_dir, "trips"))
     datasets = {"all": measures, "cleaned": remove_outliers(measures, MEASURES)}
-    before, after = (
-        rank_by_correlation(rows, MEASURES, LABEL).select(F.lit(name).alias("dataset"), "*")
-        for name, rows in datasets.items()
-    )
-    return before.unionByName(after)
+    ranks = [
+        (dataset, *entry)
+        for dataset, rows in datasets.items()
+        for entry in ranked(correlate(rows, MEASURES).against(LABEL))
+    ]
+    return small_frame(spark, ranks, "dataset string, feature string, r double, rank_no int")
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +120,9 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def polynomial_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 polynomial terms ranked by correlation with the duration."""
     expanded = polynomial_features(spark, data_dir)
-    terms = expanded.drop("id", LABEL).columns
-    return rank_by_correlation(expanded, terms, LABEL).withColumnRenamed("feature", "term")
+    scores = correlate(expanded, expanded.drop("id").columns).against(LABEL)
+    del scores[LABEL]
+    return small_frame(spark, ranked(scores), "term string, r double, rank_no int")
 
 
 def _standardise_all(trips: DataFrame) -> DataFrame:

@@ -44,3 +44,8 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = load_both_splits(spark, data_dir)
     features = fit_features(pooled, given_zones(spark, data_dir), LABELLED).transform(pooled)
     return compare_splits(features, MODEL_FEATURES)
+
+
+def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of all 52 inputs of the full model, the five that drift most by either measure."""
+    return largest_gaps(feature_drift_report(spark, data_dir))

@@ -21,6 +21,16 @@ def _drift(features: str) -> str:
         FULL JOIN (FROM moments WHERE split = 'test') b USING (feature)"""
 
 
+def _top_five(report: str) -> str:
+    order = "PARTITION BY metric ORDER BY score DESC NULLS FIRST, feature"
+    return f"""
+        SELECT metric, row_number() OVER ({order})::INTEGER AS rank_no, feature, score
+        FROM (SELECT feature, unnest(['mean_diff', 'nan_diff']) AS metric,
+                     unnest([train_test_mean_diff, round(train_test_nan_diff, 3)]) AS score
+              FROM ({report}))
+        QUALIFY rank_no <= 5"""
+
+
 PER_TRIP_DRIFT = _drift(f"""
     WITH {POOLED}
     SELECT split, passenger_count, {COORDINATES},
@@ -30,14 +40,8 @@ PER_TRIP_DRIFT = _drift(f"""
            {DISTANCE} AS distance_haversine
     FROM pooled""")
 
-TOP_DRIFT = f"""
-SELECT metric,
-       row_number() OVER (PARTITION BY metric ORDER BY score DESC NULLS FIRST, feature)::INTEGER
-           AS rank_no,
-       feature, score
-FROM (SELECT feature, unnest(['mean_diff', 'nan_diff']) AS metric,
-             unnest([train_test_mean_diff, round(train_test_nan_diff, 3)]) AS score
-      FROM ({PER_TRIP_DRIFT}))
-QUALIFY rank_no <= 5"""
+TOP_DRIFT = _top_five(PER_TRIP_DRIFT)
 
 MODEL_FEATURE_DRIFT = _drift(f"SELECT * EXCLUDE (id, vendor_id) FROM ({TRAIN_TEST_FEATURES})")
+
+TOP_MODEL_FEATURE_DRIFT = _top_five(MODEL_FEATURE_DRIFT)

@@ -8,6 +8,7 @@ from kerbline.functions.geometry import CITY, PLACE, displacement, haversine_km,
 from kerbline.functions.values import log_duration
 from kerbline.operators import profiling
 from kerbline.operators.checks import duration_mismatches, report_verdict
+from kerbline.operators.correlation import correlate
 from kerbline.operators.frames import shared_features, small_frame, stack_points, trip_measures
 from kerbline.operators.group_stats import SPEED, group_statistics, single_keys
 from kerbline.operators.quantiles import summarise
@@ -25,8 +26,9 @@ def run_exploration(spark: SparkSession, input_path: str, report_dir: str) -> Da
     """Write `summary`, `histograms` and `correlations` of the raw trips; return the summary."""
     measures = trip_measures(read_trips(spark, input_path, keep_unknown=False))
     publish(profiling.histograms(measures, MEASURES), f"{report_dir}/histograms")
-    matrix = publish(profiling.correlate_all(measures, MEASURES), f"{report_dir}/correlations")
-    label_r = dict(matrix.where(F.col("column_b") == LABEL).select("column_a", "r").collect())
+    correlations = correlate(measures, MEASURES)
+    publish(correlations.as_table(spark), f"{report_dir}/correlations")
+    label_r = correlations.against(LABEL)
     summary = small_frame(
         spark,
         [
@@ -51,8 +53,8 @@ def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary in one pass, with quartiles accurate to 0.01% of the rows."""
-    return profiling.describe_approx(load_table(spark, data_dir, "trips"), RECORDED)
+    """The same summary in fewer scans, with quartiles accurate to 0.05% of the rows."""
+    return profiling.describe(load_table(spark, data_dir, "trips"), RECORDED, exact=False)
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of all pairs of the nine measures."""
-    return profiling.correlate_all(trip_measures(load_table(spark, data_dir, "trips")), MEASURES)
+    return correlate(trip_measures(load_table(spark, data_dir, "trips")), MEASURES).as_table(spark)
 
 
 def trip_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

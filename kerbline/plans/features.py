@@ -29,10 +29,12 @@ from kerbline.stages.features import (
     GEOMETRY_FEATURES,
     GROUP_FEATURES,
     ROTATION_FEATURES,
+    TRAFFIC_FEATURES,
     ZONE_FEATURES,
     Calendar,
     GroupStatistics,
     Rotation,
+    TrafficContext,
     ZoneKMeans,
     ZoneModel,
     add_geometry,
@@ -189,7 +191,15 @@ def rolling_zone_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip of both splits, the smoothed hourly traffic to its drop-off zone."""
     zoned = given_zones(spark, data_dir).transform(load_both_splits(spark, data_dir))
-    return traffic.with_zone_inflow(zoned).select("split", "id", "dropoff_cluster", traffic.INFLOW)
+    counted = traffic.with_zone_inflow(zoned, traffic.inflow_table(zoned))
+    return counted.select("split", "id", "dropoff_cluster", traffic.INFLOW)
+
+
+def unlabelled_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both traffic counts of each unlabelled trip, looked up in the stored traffic of all trips."""
+    zoned = given_zones(spark, data_dir).transform(load_both_splits(spark, data_dir))
+    counted = TrafficContext().fit(zoned).transform(zoned.where(F.col("split") == TEST))
+    return counted.select("id", *TRAFFIC_FEATURES)
 
 
 def _with_fine_keys(trips: DataFrame, zones: ZoneModel) -> DataFrame:

@@ -180,3 +180,6 @@ ROLLING_ZONE_MEANS = f"WITH {_LABELLED_ONLY}, {_KEYED}, {_HOURLY} SELECT * FROM
 ZONE_INFLOW = f"""
 WITH {POOLED}, {_KEYED}, {_HOURLY}
 SELECT split, id, dropoff_cluster, {_INFLOW} FROM keyed {_JOIN_INFLOW}"""
+
+UNLABELLED_TRAFFIC = f"""
+SELECT id, count_60min, dropoff_cluster_count FROM ({TRAIN_TEST_FEATURES}) WHERE split = 'test'"""

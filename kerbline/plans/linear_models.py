@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kerbline.learning.formulas import PREDICTED_DURATION, all_formulas, apply_formulas
 from kerbline.learning.linear import LeastSquares
 from kerbline.learning.metrics import PREDICTION, error_measures
-from kerbline.learning.selection import Folds, concurrently, cross_validate, grid, search
+from kerbline.learning.selection import Folds, cross_validate, grid, search
 from kerbline.learning.svr import LinearSvr
 from kerbline.operators.frames import small_frame, trip_measures
 from kerbline.plans.training_data import (
@@ -17,7 +17,8 @@ from kerbline.plans.training_data import (
     marked_trips,
     stored_cleaned,
 )
-from kerbline.schema import BASIC_FEATURES, UPFRONT_FEATURES
+from kerbline.schema import BASIC_FEATURES, LABEL, UPFRONT_FEATURES
+from kerbline.session import concurrently
 from kerbline.sources.folders import scratch_path
 from kerbline.sources.tables import load_table
 from kerbline.stages.base import save_and_reload, save_model
@@ -60,6 +61,13 @@ def linear_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", F.col(PREDICTION).alias(PREDICTED_DURATION))
 
 
+def linear_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits least squares on all complete trips, and sets each one's prediction beside its label."""
+    trips = complete_trips(spark, data_dir)
+    scored = LeastSquares(features=BASIC_FEATURES).fit(trips).transform(trips)
+    return scored.select("id", LABEL, PREDICTION)
+
+
 def svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of support-vector regression on the standardised cleaned trips."""
     cleaned = stored_cleaned(marked_trips(spark, data_dir))

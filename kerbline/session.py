@@ -1,17 +1,24 @@
-"""Starting a Spark session, and making the library importable in its Python workers."""
+"""Starting a Spark session, running jobs side by side, and shipping the library to executors."""
 
 import io
+import threading
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from kerbline.sources.folders import scratch_path, write_file
 
+MAX_THREADS = 4
+
 _PACKAGE = Path(__file__).parent
 _SHIPPED_TO = weakref.WeakSet()
+_SHIPPING = threading.Lock()
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,19 +38,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent steps, run in threads so that their jobs share the cluster."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, function: Callable, cases: Iterable) -> list:
+    """`function` of each case, computed side by side."""
+    return side_by_side(spark, *(partial(function, case) for case in cases))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
 
     A package that was itself imported from an archive came through `--py-files` and is there.
     """
     context = spark.sparkContext
-    if context in _SHIPPED_TO or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = scratch_path(spark, "library") + ".zip"
-    write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _SHIPPED_TO.add(context)
+    with _SHIPPING:
+        if context in _SHIPPED_TO or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = scratch_path(spark, "library") + ".zip"
+        write_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _SHIPPED_TO.add(context)

@@ -58,6 +58,12 @@ class CommitLog:
             current.append(commit)
         return current
 
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded and of unfinished writes, which their owner may clear away."""
+        folders = filter(_NAME.fullmatch, list_names(self.spark, self.root))
+        in_use = {commit.path for commit in self.live()}
+        return [path for name in folders if (path := f"{self.root}/{name}") not in in_use]
+
     def paths(self) -> list[str]:
         if not self._commits:
             raise FileNotFoundError(f"Nothing has been committed under {self.root}.")
@@ -166,7 +172,3 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return StoredTable(spark, path).read()

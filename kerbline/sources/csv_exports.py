@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from kerbline.functions.text import field_text, is_decimal, parse_as, split_fields, unquoted_fields
+from kerbline.functions.text import is_decimal, parse_as, split_fields, unless_missing
 from kerbline.operators.frames import collect_bounded
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import TRIP_SCHEMA
@@ -32,7 +32,7 @@ class Exports:
         headers = first_lines.select(
             "file_name",
             F.col("line_text").alias("header_text"),
-            unquoted_fields("line_text").alias("names"),
+            split_fields("line_text").alias("names"),
         )
         self._headers = materialize(headers, "headers").withColumn("n_fields", F.size("names"))
         self._lines = later_lines
@@ -62,14 +62,13 @@ class Exports:
         The outcome is the first that applies of 'blank', 'repeated_header', 'field_count', 'no_id',
         'bad_value' and 'accepted'. A column that a file lacks is null.
         """
-        fields = {f"_text{number}": field for number, field in enumerate(schema)}
         places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
         headers = self._headers.withColumn("places", places.cast("array<int>"))
-        picked = (f"get(fields, places[{number}]) AS {text}" for number, text in enumerate(fields))
+        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
+        fields = {f"get(_texts, {number})": field for number, field in enumerate(schema)}
         typed = (
             self._split_lines(headers)
-            .selectExpr(*self._lines.columns, f"{_SHAPE_FAULT} AS _fault", *picked)
-            .withColumns({text: field_text(text) for text in fields})
+            .select(*self._lines.columns, F.expr(_SHAPE_FAULT).alias("_fault"), texts.alias("_texts"))
             .withColumns({f.name: parse_as(text, f.dataType) for text, f in fields.items()})
         )
         unfit = " OR ".join(
@@ -80,7 +79,7 @@ class Exports:
         fault = f"CASE WHEN id IS NULL THEN 'no_id' WHEN {unfit or 'false'} THEN 'bad_value' END"
         # A filter cannot move below a generator, so one on the outcome does not repeat the parsing.
         outcome = F.expr(f"explode(array(coalesce(_fault, {fault}, '{ACCEPTED}')))")
-        return typed.withColumn("outcome", outcome).drop("_fault", *fields)
+        return typed.withColumn("outcome", outcome).drop("_fault", "_texts")
 
     def trips(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         """The well-formed lines as a table with the given schema."""
@@ -110,7 +109,7 @@ class Exports:
         seen = (
             self._split_lines(self._headers)
             .selectExpr("file_name", f"posexplode({usable}) AS (place, field)")
-            .withColumn("text", field_text("field"))
+            .withColumn("text", unless_missing(F.col("field")))
             .groupBy("file_name", "place")
             .agg(
                 F.count("text").alias("n_values"),

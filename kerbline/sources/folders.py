@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Per application, the folder that it has made in each shared folder.
+_SCRATCH_ROOTS: dict[str, dict[str, "OwnFolder"]] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,8 +89,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """An unused folder in this application's part of the shared folder."""
-    parent = f"{shared_folder(spark).rstrip('/')}/kerbline-{spark.sparkContext.applicationId}"
-    return OwnFolder(spark, parent, purpose)
+    shared = shared_folder(spark)
+    roots = _SCRATCH_ROOTS.setdefault(spark.sparkContext.applicationId, {})
+    root = roots.setdefault(shared, OwnFolder(spark, shared, "kerbline"))
+    return OwnFolder(spark, root.path, purpose)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this application's scratch space. Call it last: earlier results may read from it."""
+    for root in _SCRATCH_ROOTS.pop(spark.sparkContext.applicationId, {}).values():
+        root.remove()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -13,10 +13,10 @@ from kerbline.functions.clock import (
     elapsed_columns,
     epoch_seconds,
 )
-from kerbline.functions.geometry import DROPOFF, Point, geometry_columns
+from kerbline.functions.geometry import Point, geometry_columns
 from kerbline.functions.values import flag_as_int
 from kerbline.operators import traffic
-from kerbline.operators.frames import stack_points
+from kerbline.operators.frames import stack_points, trip_key
 from kerbline.operators.group_stats import (
     MEAN_KEYS,
     MIN_SUPPORT,
@@ -30,6 +30,7 @@ from kerbline.operators.kmeans import N_ZONES, learn_zones
 from kerbline.operators.sampling import DEFAULT_SEED, sample_rows
 from kerbline.operators.zones import Zoning
 from kerbline.schema import COORDINATES, ENDS, FLAG, PICKUP_TIME
+from kerbline.session import side_by_side
 from kerbline.sources.folders import materialize
 from kerbline.stages.base import Setting, Stage, TableFunction
 
@@ -161,7 +162,7 @@ class ZoneKMeans(Stage, Estimator):
 
 def sample_points(trips: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A stored uniform sample of the complete trip ends."""
-    keys = [name for name in ("split", "id") if name in trips.columns]
+    keys = trip_key(trips)
     drawn = sample_rows(stack_points(trips, *keys), size, [*keys, "trip_end"], seed)
     return materialize(drawn.select("latitude", "longitude").hint("rebalance"), "points")
 
@@ -187,46 +188,48 @@ class GroupStatistics(Stage, Estimator):
         return GroupStatisticsModel({"statistics": materialize(statistics, "statistics")})
 
 
-class TrailingCount(Stage, Transformer):
-    """Adds how many of the table's trips began in the hour up to each pickup."""
+class Traffic(Stage, Transformer):
+    """Adds two counts among the table's own trips, which must have their zones.
 
-    seconds = Setting("how far to look back", HOUR_SECONDS)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return traffic.with_trailing_count(dataset, self.settings.seconds)
-
-
-class ZoneInflow(Stage, Transformer):
-    """Adds how many of the table's trips head to the same zone per hour around each pickup."""
+    They are the pickups in the hour up to a trip, and the trips per hour to the same zone.
+    """
 
-    hours = Setting("the hours to smooth over", traffic.SMOOTHING_HOURS)
+    seconds = Setting("how far the count of pickups looks back", HOUR_SECONDS)
+    hours = Setting("the hours over which a zone's count is smoothed", traffic.SMOOTHING_HOURS)
     look_ahead = Setting("how many of them lie after the pickup", traffic.LOOK_AHEAD_HOURS)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return traffic.with_zone_inflow(dataset, **vars(self.settings))
+        settings = self.settings
+        counted, inflow = side_by_side(
+            dataset.sparkSession,
+            lambda: traffic.with_trailing_count(dataset, settings.seconds),
+            lambda: traffic.inflow_table(dataset, settings.hours, settings.look_ahead),
+        )
+        return traffic.with_zone_inflow(counted, inflow)
 
 
 class TrafficContextModel(Stage, Model):
     """Adds both traffic counts as they were among the fitted trips, whatever table it is given.
 
-    The trailing count is matched by id, so it is null for a trip that was not among them.
+    The trailing count is matched by key, so it is null for a trip that was not among them.
     """
 
-    table_names = ("context",)
+    table_names = ("counts", "inflow")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        context = self.tables["context"]
-        counted = dataset.join(context.select("id", traffic.TRAILING_COUNT), "id", "left")
-        return traffic.with_zone_inflow(counted, context)
+        counts = self.tables["counts"]
+        counted = dataset.join(counts, trip_key(counts), "left")
+        return traffic.with_zone_inflow(counted, self.tables["inflow"])
 
 
 class TrafficContext(Stage, Estimator):
     """Remembers the traffic of a table with zones, to describe a part of it or new trips later."""
 
     def _fit(self, dataset: DataFrame) -> TrafficContextModel:
-        trips = dataset.select("id", PICKUP_TIME, *DROPOFF, "dropoff_cluster")
-        context = materialize(traffic.with_trailing_count(trips), "context")
-        return TrafficContextModel({"context": context})
+        pickups = dataset.select(*trip_key(dataset), PICKUP_TIME)
+        counts = traffic.with_trailing_count(pickups).drop(PICKUP_TIME)
+        tables = {"counts": materialize(counts, "counts"), "inflow": traffic.inflow_table(dataset)}
+        return TrafficContextModel(tables)
 
 
 def key_stages(zones: ZoneModel | ZoneKMeans, labelled: str = "true") -> list[Stage]:
@@ -245,25 +248,24 @@ def fit_features(
     Axes and zones are learned from all rows. The time origin is learned from those that meet the
     SQL condition `labelled`, and so are the group statistics unless `statistics_from` narrows them.
     """
-    per_trip = _fit_per_trip_stages(trips, zones, labelled)
+    stages = fit_label_free_features(trips, zones, labelled).stages
+    per_trip = PipelineModel([stage for stage in stages if not isinstance(stage, Traffic)])
     statistics = GroupStatistics(learn_from=statistics_from or labelled)
-    return _with_traffic(per_trip, statistics.fit(per_trip.transform(trips)))
+    return PipelineModel([*stages, statistics.fit(per_trip.transform(trips))])
 
 
 def fit_label_free_features(
     trips: DataFrame, zones: ZoneModel | ZoneKMeans, labelled: str = "true"
 ) -> PipelineModel:
-    """Fit the feature chain without the group statistics, the one stage that reads labels."""
-    return _with_traffic(_fit_per_trip_stages(trips, zones, labelled))
-
-
-def _fit_per_trip_stages(
-    trips: DataFrame, zones: ZoneModel | ZoneKMeans, labelled: str
-) -> PipelineModel:
-    stages = [Rotation(), *key_stages(zones, labelled), TableFunction.of(encode_flag)]
-    return Pipeline(stages=stages).fit(trips)
-
+    """Fit the feature chain without the group statistics, the one stage that reads labels.
 
-def _with_traffic(per_trip: PipelineModel, *last: Transformer) -> PipelineModel:
-    """The trailing count is the only shuffle of the trips, so it runs while rows are narrow."""
-    return PipelineModel([TrailingCount(), *per_trip.stages, ZoneInflow(), *last])
+    Counting traffic is the only shuffle of the trips, so it comes while rows are still narrow.
+    """
+    zoning, calendar, rotation = side_by_side(
+        trips.sparkSession,
+        lambda: zones.fit(trips) if isinstance(zones, Estimator) else zones,
+        lambda: Calendar(learn_from=labelled).fit(trips),
+        lambda: Rotation().fit(trips),
+    )
+    stateless = map(TableFunction.of, (add_geometry, encode_flag))
+    return PipelineModel([zoning, Traffic(), calendar, rotation, *stateless])

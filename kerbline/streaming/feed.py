@@ -44,19 +44,21 @@ def run_duration_alerts(
 ) -> DataFrame:
     """Append one alert per message whose duration disagrees with its times.
 
-    Copies are dropped after the check, so only the ids of alerted messages are kept as state.
+    The stored alerts themselves tell which messages have alerted before, so there is no state that
+    could outgrow the executors or that would have to expire.
     """
-    mismatches = duration_mismatches(read_stream(spark, feed_path, FEED_SCHEMA, pace))
-    alerts = mismatches.select("message_id", "id", "received_at", "difference")
-    table = StoredTable(spark, output_dir)
+    table = StoredTable(spark, output_dir, cluster_by=["message_id"])
 
-    def store(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            # A repeated batch must still run, or its messages would be missing from the state.
-            batch.write.format("noop").mode("append").save()
-        table.add(batch, label)
+    def store(mismatches: DataFrame, label: str) -> None:
+        alerts = mismatches.select("message_id", "id", "received_at", "difference").distinct()
+        if table.exists():
+            first, last = mismatches.agg(F.min("message_id"), F.max("message_id")).first()
+            raised = table.scan().where(F.col("message_id").between(first, last))
+            alerts = alerts.join(raised, "message_id", "anti")
+        table.add(alerts, label)
 
-    consume(alerts.dropDuplicates(["message_id"]), store, output_dir, pace)
+    messages = read_stream(spark, feed_path, FEED_SCHEMA, pace)
+    consume(duration_mismatches(messages), store, output_dir, pace)
     return table.read()
 
 
