@@ -28,6 +28,11 @@ def trip_speed() -> Column:
     return F.try_divide(1000 * haversine_km(), F.col(LABEL))
 
 
+def number_sql(column: str) -> str:
+    """A column as a double, in SQL. NaN becomes null, as it would spoil any sum or maximum."""
+    return f"nanvl(double(`{column}`), NULL)"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -6,10 +6,11 @@ process; here it is a table of branches, grown in parallel and joined to the row
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ from kerbline.learning.growth import (
 )
 from kerbline.learning.metrics import PREDICTION
 from kerbline.learning.regressor import Candidate, single_fold
-from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split
+from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split, pooled_stats
 from kerbline.learning.tree_models import TreeModel, TreeRegressor, to_bins
 from kerbline.learning.trees import NODE, Rules, find_leaves
 from kerbline.operators.joins import lookup_join
@@ -76,10 +77,7 @@ class ForestModel(TreeModel):
         return scored.select("*", "_score.*").drop("_score")
 
     def _score_by_branch(self, rows: DataFrame) -> DataFrame:
-        """Route rows through the crowns, and shuffle them to the branches that take over there.
-
-        A branch that draws too many rows is copied, and each copy scores a slice of them.
-        """
+        """Route rows through the crowns, and shuffle them to the branches that take over there."""
         key, edges, n_trees = self.settings.key, self.settings.edges, self.settings.n_trees
         pieces = self.tables["trees"]
         crowns = assemble(pieces.where(F.col("root") == CROWN).toArrow())
@@ -110,14 +108,7 @@ class ForestModel(TreeModel):
 
         narrow = rows.select(key, MEMBER, *self._inputs())
         routed = narrow.mapInArrow(route, after_key("tree int, root int, bins binary"))
-        place = ["tree", "root"]
-        slices = routed.groupBy(place).agg(F.ceil(F.count("*") / MAX_SCORED_ROWS).alias("slices"))
-        slices = materialize(slices, "slices")
-        own_slice = F.pmod(F.xxhash64(key), F.col("slices"))
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        left = lookup_join(routed, slices, place, spread_by=key).withColumn("slice", own_slice)
-        right = pieces.join(slices, place).withColumn("slice", every_slice)
-        grouped = left.groupBy(*place, "slice").cogroup(right.groupBy(*place, "slice"))
+        grouped = _with_their_branches(routed, pieces, key)
         votes = grouped.applyInArrow(finish, after_key("tree int, value double, leaf bigint"))
         # Adding in sorted order gives equal rows equal sums, whatever order the shuffle delivers.
         total = F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda a, b: a + b)
@@ -172,17 +163,18 @@ class RandomForest(TreeRegressor):
         settings = self.settings
         draws = np.random.default_rng(settings.seed).integers(2**63, size=settings.n_trees).tolist()
         features = np.arange(len(settings.features))
+        training, edges = self._binned(data)
         plans = [
             TreePlan(
                 split.train,
                 Rules(features, self._bits, variant.max_depth, variant.min_leaf_rows),
-                _Resample(draw) if variant.bootstrap else _every_row_once,
+                partial(_resampled, draw=draw) if variant.bootstrap else _every_row_once,
+                prior=pooled_stats(training.stats, split.train).mean,
             )
             for variant in map(self._variant, candidates)
             for split in splits
             for draw in draws
         ]
-        training, edges = self._binned(data)
         with training:
             crowns = grow_crowns(training, plans)
             pieces = piece_table(data.sparkSession, [crown.nodes for crown in crowns])
@@ -204,14 +196,10 @@ class RegressionTree(RandomForest):
     bootstrap = Setting(RandomForest.bootstrap.doc, False)
 
 
-class _Resample:
-    def __init__(self, draw: int):
-        self._draw = draw
-
-    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        chances = block.chances(self._draw)
-        counts = sum((chances >= share).view(np.uint8) for share in _POISSON_CDF)
-        return block.label, counts.astype(float)
+def _resampled(block: Block, draw: int) -> tuple[np.ndarray, np.ndarray]:
+    chances = block.chances(draw)
+    counts = sum((chances >= share).view(np.uint8) for share in _POISSON_CDF)
+    return block.label, counts.astype(float)
 
 
 def _every_row_once(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -230,6 +218,19 @@ def _descend(
             yield number, own, own_bins, find_leaves(trees[number], own_bins)
 
 
+def _with_their_branches(routed: DataFrame, pieces: DataFrame, key: str) -> PandasCogroupedOps:
+    """Group rows with their branch. One that draws too many is copied, once per slice of them."""
+    place = ["tree", "root"]
+    sizes = routed.groupBy(place).agg(F.ceil(F.count("*") / MAX_SCORED_ROWS).alias("slices"))
+    crowded = materialize(sizes.where("slices > 1"), "slices")
+    slices = F.coalesce("slices", F.lit(1))
+    own_slice, every_slice = F.pmod(F.xxhash64(key), slices), F.sequence(F.lit(0), slices - 1)
+    rows = lookup_join(routed, crowded, place, spread_by=key).withColumn("slice", own_slice)
+    copies = pieces.join(crowded, place, "left").withColumn("slice", F.explode(every_slice))
+    left, right = (side.drop("slices").groupBy(*place, "slice") for side in (rows, copies))
+    return left.cogroup(right)
+
+
 def _as_binary(bins: np.ndarray) -> pa.Array:
     width, n_rows = bins.shape
     buffers = [None, pa.py_buffer(bins.T.tobytes())]

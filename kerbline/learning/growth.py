@@ -37,13 +37,15 @@ CROWN = -1
 class TreePlan(NamedTuple):
     """One tree to grow. `weigh` gives the target and the weight of each row of a block.
 
-    Buds are recognised by their weight, so they are allowed only if weights count rows.
+    Buds are recognised by their weight, so they are allowed only if weights count rows. `prior` is
+    what the tree predicts if no row has any weight.
     """
 
     folds: frozenset[int]
     rules: Rules
     weigh: Callable[[Block], tuple[np.ndarray, np.ndarray]]
     may_bud: bool = True
+    prior: float = 0.0
 
 
 class Crown(NamedTuple):
@@ -63,7 +65,7 @@ def grow_trees(training: TrainingSet, plans: Sequence[TreePlan]) -> list[np.ndar
 
 
 def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]:
-    crowns = [Crown(trees.leaves(np.zeros(1)), {}) for _ in plans]
+    crowns = [Crown(trees.leaves(np.array([plan.prior])), {}) for plan in plans]
     frontier = {number: np.zeros(1, int) for number in range(len(plans))}
     depth = 0
     while frontier:

@@ -9,6 +9,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.values import number_sql
 from kerbline.learning.training_set import FOLD, Split
 from kerbline.operators.sampling import DEFAULT_SEED, ticket
 from kerbline.schema import LABEL, UPFRONT_FEATURES
@@ -44,12 +45,12 @@ class Regressor(Stage, Estimator):
         """The labelled rows as fold, ticket, label and features, ready for Python tasks."""
         ship_library(data.sparkSession)
         settings = self.settings
+        features = (f"{number_sql(name)} AS x{n}" for n, name in enumerate(settings.features))
         return data.select(
             F.col(FOLD).cast("int"),
             ticket([settings.key], settings.seed).alias("ticket"),
-            F.col(settings.label).cast("double").alias("label"),
-            *(F.col(name).cast("double").alias(f"x{n}") for n, name in enumerate(settings.features)),
-        ).dropna(subset="label")
+            *map(F.expr, [f"{number_sql(settings.label)} AS label", *features]),
+        ).where("label IS NOT NULL")
 
 
 def single_fold(data: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.values import number_sql
 from kerbline.operators.frames import small_frame
 from kerbline.operators.partials import Reduction, as_matrix, reduce_pass
 
@@ -49,7 +50,7 @@ def correlate(frame: DataFrame, columns: Sequence[str]) -> Correlations:
     def merge(parts: list[np.ndarray]) -> np.ndarray:
         return reduce(_merged, (part.reshape(shape) for part in parts))
 
-    values = frame.selectExpr(*(f"double(`{name}`)" for name in columns))
+    values = frame.selectExpr(*(f"{number_sql(name)} AS x{n}" for n, name in enumerate(columns)))
     totals = reduce_pass(values, summarise, Reduction(1, np.zeros(shape).nbytes, merge))
     n_rows, _, squares, products = totals.get(0, np.zeros(shape)).reshape(shape)
     scale = np.sqrt(squares * squares.T)

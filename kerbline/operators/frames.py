@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.functions.clock import epoch_seconds
 from kerbline.functions.geometry import PLACE, haversine_km
-from kerbline.functions.values import constant_array
+from kerbline.functions.values import constant_array, number_sql
 from kerbline.schema import DROPOFF_TIME, ENDS, MEASURES, PICKUP_TIME
 
 TRAIN, TEST = "train", "test"
@@ -90,11 +90,8 @@ def name_positions(vector: str, names: Sequence[str]) -> list[Column]:
 
 
 def stack_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row of `position` and `value` per cell, so that one aggregate serves all columns.
-
-    NaN becomes null, as it would spoil any sum.
-    """
-    values = [f"nanvl(double(`{name}`), NULL)" for name in columns]
+    """One row of `position` and `value` per cell, so that one aggregate serves all columns."""
+    values = [number_sql(name) for name in columns]
     if len(values) == 1:
         return frame.selectExpr(*keep, "0 AS position", f"{values[0]} AS value")
     return frame.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS (position, value)")

@@ -44,6 +44,8 @@ from kerbline.stages.features import (
 
 LABELLED = f"split = '{TRAIN}'"
 
+_HELPERS = ("pickup_date", SPEED, LOG_DURATION, *BIN_FEATURES)
+
 
 def given_zones(spark: SparkSession, data_dir: str) -> ZoneModel:
     return ZoneModel.from_table(load_table(spark, data_dir, "zone_centers"))
@@ -59,11 +61,11 @@ def run_features(
 ) -> DataFrame:
     """Store the 47 features and the label of every trip, and return the table as read back.
 
-    The two times are dropped; any other input column is passed through.
+    The two times and all helper columns are dropped; any other input column is passed through.
     """
     trips = read_trips(spark, input_path)
     features = fit_features(trips, zones_at(spark, zones_path)).transform(trips)
-    passed = trips.drop(PICKUP_TIME, DROPOFF_TIME, *DERIVED_FEATURES).columns
+    passed = trips.drop(PICKUP_TIME, DROPOFF_TIME, *_HELPERS, *DERIVED_FEATURES).columns
     return publish(features.select(*map(_literal_name, passed), *DERIVED_FEATURES), output_path)
 
 

@@ -62,29 +62,11 @@ class Exports:
         The outcome is the first that applies of 'blank', 'repeated_header', 'field_count', 'no_id',
         'bad_value' and 'accepted'. A column that a file lacks is null.
         """
-        places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
-        headers = self._headers.withColumn("places", places.cast("array<int>"))
-        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
-        fields = {f"get(_texts, {number})": field for number, field in enumerate(schema)}
-        typed = (
-            self._split_lines(headers)
-            .select(*self._lines.columns, F.expr(_SHAPE_FAULT).alias("_fault"), texts.alias("_texts"))
-            .withColumns({f.name: parse_as(text, f.dataType) for text, f in fields.items()})
-        )
-        unfit = " OR ".join(
-            f"{text} IS NOT NULL AND {field.name} IS NULL"
-            for text, field in fields.items()
-            if field.dataType != StringType()
-        )
-        fault = f"CASE WHEN id IS NULL THEN 'no_id' WHEN {unfit or 'false'} THEN 'bad_value' END"
-        # A filter cannot move below a generator, so one on the outcome does not repeat the parsing.
-        outcome = F.expr(f"explode(array(coalesce(_fault, {fault}, '{ACCEPTED}')))")
-        return typed.withColumn("outcome", outcome).drop("_fault", "_texts")
+        return self._parsed(schema, *self._lines.columns).withColumnRenamed("_outcome", "outcome")
 
     def trips(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         """The well-formed lines as a table with the given schema."""
-        accepted = self.judged(schema).where(f"outcome = '{ACCEPTED}'")
-        return accepted.drop("outcome", *self._lines.columns)
+        return self._parsed(schema).where(f"_outcome = '{ACCEPTED}'").drop("_outcome")
 
     def with_unknown_columns(self, schema: StructType) -> StructType:
         """`schema` plus, as strings, the columns that a header names and no trip table declares."""
@@ -125,6 +107,26 @@ class Exports:
             "CASE width WHEN 0 THEN 'bigint' WHEN 1 THEN 'double' ELSE 'string' END AS inferred_type",
         )
 
+    def _parsed(self, schema: StructType, *keep: str) -> DataFrame:
+        places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
+        headers = self._headers.withColumn("places", places.cast("array<int>"))
+        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
+        fields = {f"get(_texts, {number})": field for number, field in enumerate(schema)}
+        typed = (
+            self._split_lines(headers)
+            .select(*keep, F.expr(_SHAPE_FAULT).alias("_fault"), texts.alias("_texts"))
+            .withColumns({f.name: parse_as(text, f.dataType) for text, f in fields.items()})
+        )
+        unfit = " OR ".join(
+            f"{text} IS NOT NULL AND {field.name} IS NULL"
+            for text, field in fields.items()
+            if field.dataType != StringType()
+        )
+        fault = f"CASE WHEN id IS NULL THEN 'no_id' WHEN {unfit or 'false'} THEN 'bad_value' END"
+        # A filter cannot move below a generator, so one on the outcome does not repeat the parsing.
+        outcome = F.expr(f"explode(array(coalesce(_fault, {fault}, '{ACCEPTED}')))")
+        return typed.withColumn("_outcome", outcome).drop("_fault", "_texts")
+
     def _split_lines(self, headers: DataFrame) -> DataFrame:
         lines = lookup_join(self._lines, headers.drop("names"), ["file_name"], spread_by="line_no")
         return lines.withColumn("fields", split_fields("line_text"))

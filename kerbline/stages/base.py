@@ -1,5 +1,6 @@
 """What the library's estimators and transformers share: declared settings, saving and loading."""
 
+import json
 import pkgutil
 from collections.abc import Callable, Mapping
 from types import SimpleNamespace
@@ -16,6 +17,7 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources.commits import CommitLog
+from kerbline.sources.folders import write_file
 
 
 class Setting(Param):
@@ -58,9 +60,18 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
 class _StageWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        for name in self.instance.table_names:
-            self.instance.tables[name].write.parquet(f"{path}/{name}")
+        """Writes MLlib's metadata file directly; its own way takes a Python task per core."""
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": vars(stage.settings),
+            "defaultParamMap": {},
+        }
+        write_file(spark, f"{path}/metadata/part-00000", json.dumps(metadata).encode())
+        for name in stage.table_names:
+            stage.tables[name].write.parquet(f"{path}/{name}")
 
 
 class _StageReader(DefaultParamsReader):

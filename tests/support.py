@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.schema import TABLE_SCHEMAS, TRIP_SCHEMA
+from kerbline.sources.folders import write_file
 
 MONDAY = datetime(2016, 1, 4)
 
@@ -58,6 +65,44 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stop_before_commit(table: str = ""):
+    """Expect a job to die with the files of a table written, but not yet committed."""
+    return _stop_at_commit(table, committed=False)
+
+
+def stop_after_commit(table: str = ""):
+    """Expect a job to die right after it has committed to a table."""
+    return _stop_at_commit(table, committed=True)
+
+
+@contextmanager
+def run_ahead(spark: SparkSession, data_dir: str, queries: list[Callable], width: int = 6):
+    """Yield a function from query to result that also starts the next few queries of the list.
+
+    A query on a small table leaves most cores idle, so this shortens a run of all of them.
+    """
+    running = {}
+    with ThreadPoolExecutor(width) as pool:
+
+        def result_of(query: Callable) -> pa.Table:
+            for due in queries[queries.index(query) :][:width]:
+                if due not in running:
+                    running[due] = pool.submit(lambda run: run(spark, data_dir).toArrow(), due)
+            return running[query].result()
+
+        yield result_of
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over those standard tables that a folder has."""
     with duckdb.connect() as database:
@@ -85,6 +130,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+@contextmanager
+def _stop_at_commit(table: str, committed: bool):
+    def write_marker(spark: SparkSession, path: str) -> None:
+        is_fatal = f"{table}/_commits/" in path
+        if committed or not is_fatal:
+            write_file(spark, path)
+        if is_fatal:
+            raise OSError("stopped by the test")
+
+    with (
+        patch("kerbline.sources.commits.write_file", write_marker),
+        pytest.raises((OSError, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
+
+
 def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

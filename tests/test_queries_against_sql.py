@@ -26,7 +26,7 @@ from kerbline.streaming import feed as feed_streams
 from kerbline.streaming import feed_sql as feed_streams_sql
 from kerbline.streaming import trips as trip_streams
 from kerbline.streaming import trips_sql as trip_streams_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql
 
 STATEMENTS = {
     cleaning.clean_trips: cleaning_sql.CLEANED_TRIPS,
@@ -94,8 +94,17 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
-    tables = request.getfixturevalue(folder)
-    assert_same_rows(query(spark, tables), run_sql(STATEMENTS[query], tables))
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    with run_ahead(spark, tables, list(STATEMENTS)) as result_of:
+        yield result_of
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(results, tables, query):
+    assert_same_rows(results(query), run_sql(STATEMENTS[query], tables))
