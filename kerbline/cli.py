@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans import cleaning, exploration, features, feed, ingestion, study, zoning
+from kerbline.plans import cleaning, exploration, features, feed, ingestion, study, training, zoning
 from kerbline.session import build_session
 from kerbline.sources.commits import publish
 from kerbline.sources.folders import clear_scratch
@@ -31,6 +32,8 @@ COMMANDS = {
     "zones": zoning.run_zoning,
     "features": features.run_features,
     "split-features": features.run_split_features,
+    "train": training.run_training,
+    "evaluate": training.run_evaluation,
     "study": study.run_study,
     "predict": study.run_prediction,
     "merge": feed.run_merge,
@@ -45,6 +48,14 @@ COMMANDS = {
     "stream-drift": trip_streams.run_drift_monitor,
 }
 
+_OPTION_TYPES = {
+    "grid": json.loads,
+    "n_batches": int,
+    "n_draws": int,
+    "n_folds": int,
+    "zones_path": str,
+}
+
 
 def parse(argv: Sequence[str] | None = None) -> tuple[Callable[..., DataFrame], dict]:
     """The job that a command line names, and its keyword arguments."""
@@ -52,7 +63,8 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Callable[..., DataFrame],
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        _add_arguments(command, job)
     arguments = vars(parser.parse_args(argv))
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
@@ -82,5 +94,4 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, bool):
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         else:
-            kind = str if default is None else type(default)
-            command.add_argument(option, type=kind, default=default)
+            command.add_argument(option, type=_OPTION_TYPES[parameter.name], default=default)

@@ -144,8 +144,8 @@ class RandomForest(TreeRegressor):
         forests = [[] for _ in range(max(split.held_out for split in splits) + 1)]
         for member in range(len(candidates) * len(splits)):
             forests[splits[member % len(splits)].held_out].append(member)
-        rows = data.withColumn(MEMBER, F.explode(F.get(constant_array(forests, "array<int>"), FOLD)))
-        scored = self._grow(data, splits, candidates).score(rows)
+        members = F.explode(F.get(constant_array(forests, "array<int>"), FOLD))
+        scored = self._grow(data, splits, candidates).score(data.withColumn(MEMBER, members))
         return scored.withColumn("candidate", F.floor(F.col(MEMBER) / len(splits))).drop(MEMBER)
 
     def held_out_mse(

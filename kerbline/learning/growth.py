@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.learning import trees
-from kerbline.operators.partials import Reduction, freeze_imports
 from kerbline.learning.training_set import Block, TrainingSet, pooled_stats
 from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
+from kerbline.operators.partials import Reduction, freeze_imports
 
 MAX_BRANCH_ROWS = 100_000
 # However small the table, a branch takes no more than this share of it, which keeps cores busy.
@@ -85,7 +85,7 @@ def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]
             if levels_left and len(open_nodes):
                 frontier[number] = open_nodes
         if sum(crown.nodes.nbytes for crown in crowns) > MAX_CROWN_BYTES:
-            raise ValueError("The trees are too large to grow together; use fewer or shallower ones.")
+            raise ValueError("The trees are too large; grow fewer or shallower ones.")
     return crowns
 
 

@@ -30,7 +30,7 @@ _LARGE_VALUES = {"parquet.page.size.row.check.min": "1", "parquet.enable.diction
 
 
 class Split(NamedTuple):
-    """The folds that a model learns from, and the one it is judged on, if any."""
+    """The folds that a model learns from, and the one it is tested on, if any."""
 
     train: frozenset[int]
     held_out: int | None = None
@@ -187,7 +187,8 @@ def _write_block(block: Block) -> pa.RecordBatch:
 
 def _read_block(fields: tuple[pa.Scalar, ...], dtype: str) -> Block:
     features, label, ticket, state = (
-        np.frombuffer(field.as_py(), kind) for field, kind in zip(fields[1:], (dtype, "f8", "u8", "f8"))
+        np.frombuffer(field.as_py(), kind)
+        for field, kind in zip(fields[1:], (dtype, "f8", "u8", "f8"))
     )
     n_rows = len(label)
     return Block(

@@ -51,10 +51,10 @@ class TreeRegressor(Regressor):
         features = rows.columns[3:]
         chance = BINNING_ROWS / pooled_stats(stats, stats).n_rows
         sample = stack_values(rows.where(drawn_with_chance(["ticket"], chance, 0)), features)
-        shares = F.expr(f"array({', '.join(f'{n}d / {max_bins - 1}' for n in range(1, max_bins - 1))})")
+        shares = ", ".join(f"{step}D / {max_bins - 1}" for step in range(1, max_bins - 1))
         # An accuracy above the sample's size makes the sketch exact, and so repeatable.
-        quantiles = F.array_distinct(F.percentile_approx("value", shares, 10 * BINNING_ROWS))
-        found = dict(sample.dropna().groupBy("position").agg(quantiles).collect())
+        quantiles = F.expr(f"percentile_approx(value, array({shares}), {10 * BINNING_ROWS})")
+        found = dict(sample.dropna().groupBy("position").agg(F.array_distinct(quantiles)).collect())
         edges = [found.get(position, []) for position in range(len(features))]
         return TrainingSet(rows, stats, n_models, lambda x: to_bins(x, edges), "u1"), edges
 
@@ -75,7 +75,8 @@ class TreeModel(Stage, Model):
     ) -> DataFrame:
         """Add `combine(trees, bins)` as the prediction, for trees of bounded depth."""
         ship_library(dataset.sparkSession)
-        shared = dataset.sparkSession.sparkContext.broadcast(assemble(self.tables["trees"].toArrow()))
+        trees = assemble(self.tables["trees"].toArrow())
+        shared = dataset.sparkSession.sparkContext.broadcast(trees)
         edges = [np.array(borders) for borders in self.settings.edges]
 
         @F.arrow_udf("double")

@@ -76,7 +76,7 @@ def slots(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def tally(
     bins: np.ndarray, slot: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: Rules
 ) -> np.ndarray:
-    """The non-empty cells of some rows, whose `bins` have a line for each of the tree's features."""
+    """The non-empty cells of some rows, whose `bins` have a line per feature of the tree."""
     n_slots = int(slot.max()) + 1
     base, narrow_slot = slot << rules.bits, slot.astype(np.min_scalar_type(n_slots))
     found = []
@@ -145,7 +145,9 @@ def extend(
     return tree, children[divisible], weight[divisible]
 
 
-def grow_branch(bins: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: Rules) -> np.ndarray:
+def grow_branch(
+    bins: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: Rules
+) -> np.ndarray:
     """The subtree of one node, from all of that node's rows."""
     own = rules._replace(features=np.arange(len(bins)))
     tree, open_nodes, slot = leaves(np.zeros(1)), np.zeros(1, int), np.zeros(len(weight), int)

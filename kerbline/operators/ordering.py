@@ -86,7 +86,8 @@ class KeyRanges:
                 [dict(zip(self.keys, start)) for start in self._starts[stride // 2 - 1 :: stride]],
                 self._key_type,
             )
-            frame = frame.withColumn(_RANGE, 2 * half + F.when(key >= middles[half], 1).otherwise(0))
+            is_upper = F.when(key >= middles[half], 1).otherwise(0)
+            frame = frame.withColumn(_RANGE, 2 * half + is_upper)
             half, stride = F.col(_RANGE), stride // 2
         return frame.withColumn(_RANGE, half)
 

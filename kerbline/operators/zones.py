@@ -72,7 +72,7 @@ class Zoning:
         return rows.withColumns(candidates).withColumns(nearest).drop(*candidates)
 
     def _nearest(self, point: Point, shortlist: str) -> Column:
-        """Short lists are spelled out, because Spark interprets a lambda instead of compiling it."""
+        """Short lists are spelled out, as Spark interprets a lambda instead of compiling it."""
         zones, latitudes, longitudes = (
             array_sql(values, kind)
             for values, kind in zip(zip(*self.centres), ("bigint", "double", "double"))

@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from kerbline.plans.ingestion_sql import JUDGED_LINES
+from kerbline.plans.ingestion_sql import CHECKED_LINES
 from kerbline.plans.shared_sql import (
     DISTANCE,
     FEATURES,
@@ -46,7 +46,7 @@ _PRODUCTS = {f"{a}_x_{b}": f"{a} * {b}" for a, b in combinations_with_replacemen
 
 CLEANED_TRIPS = f"WITH {measures()}, {_CASCADE} {_TRAINING_TABLE}"
 
-CLEANED_TRIP_FILES = f"WITH {JUDGED_LINES}, {measures('accepted')}, {_CASCADE} {_TRAINING_TABLE}"
+CLEANED_TRIP_FILES = f"WITH {CHECKED_LINES}, {measures('accepted')}, {_CASCADE} {_TRAINING_TABLE}"
 
 SCALED_TRIPS = f"""
 WITH {measures()}

@@ -11,7 +11,7 @@ from kerbline.stages.features import (
     Calendar,
     add_geometry,
     encode_flag,
-    fit_features,
+    with_features,
 )
 
 # The features that depend on no other trip, apart from the time origin.
@@ -42,7 +42,7 @@ def top_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift report over all 52 inputs of the full model."""
     pooled = load_both_splits(spark, data_dir)
-    features = fit_features(pooled, given_zones(spark, data_dir), LABELLED).transform(pooled)
+    features = with_features(pooled, given_zones(spark, data_dir), LABELLED)
     return compare_splits(features, MODEL_FEATURES)
 
 

@@ -82,7 +82,7 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hundred-bin histograms of the duration. A few huge values flatten the raw one, not the log."""
+    """Hundred-bin histograms of the duration and of its logarithm, which tames the long tail."""
     trips = load_table(spark, data_dir, "trips")
     scales = trips.select(F.col(LABEL).alias("raw"), log_duration().alias("log"))
     counts = profiling.histograms(scales, scales.columns, bins=100)
@@ -126,7 +126,7 @@ def speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose duration is more than a second off their times. Logs whether there are any."""
+    """The trips whose duration is more than a second off their times. Logs if there are any."""
     trips = load_table(spark, data_dir, "trips").select("id", PICKUP_TIME, DROPOFF_TIME, LABEL)
     mismatches = duration_mismatches(trips)
     report_verdict(mismatches)

@@ -38,8 +38,8 @@ from kerbline.stages.features import (
     ZoneKMeans,
     ZoneModel,
     add_geometry,
-    fit_features,
     key_stages,
+    with_features,
 )
 
 LABELLED = f"split = '{TRAIN}'"
@@ -64,7 +64,7 @@ def run_features(
     The two times and all helper columns are dropped; any other input column is passed through.
     """
     trips = read_trips(spark, input_path)
-    features = fit_features(trips, zones_at(spark, zones_path)).transform(trips)
+    features = with_features(trips, zones_at(spark, zones_path))
     passed = trips.drop(PICKUP_TIME, DROPOFF_TIME, *_HELPERS, *DERIVED_FEATURES).columns
     return publish(features.select(*map(_literal_name, passed), *DERIVED_FEATURES), output_path)
 
@@ -86,7 +86,7 @@ def run_split_features(
     pooled = pool_splits(labelled, unlabelled)
     derived = (*DERIVED_FEATURES, *BIN_FEATURES)
     passed = shared_features(labelled.drop("split", *derived), unlabelled)
-    features = fit_features(pooled, zones_at(spark, zones_path), LABELLED).transform(pooled)
+    features = with_features(pooled, zones_at(spark, zones_path), LABELLED)
     features = features.select("split", "id", *map(_literal_name, passed), *derived)
     with CommitLog(spark, output_path).commit(f"{TRAIN}-{TEST}", replace_from=0) as folder:
         features.write.partitionBy("split").parquet(folder)

@@ -20,13 +20,13 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     trips = StoredTable(spark, f"{output_dir}/trips")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
     is_accepted = F.col("outcome") == ACCEPTED
-    judged = Exports.from_lines(_from_new_files(open_lines(spark, input_path), trips)).judged()
-    judged = judged.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
-    judged = materialize(judged.where(F.col("outcome") != BLANK), "judged")
-    rejected = judged.where(~is_accepted).select(*LINE_SCHEMA.names, "outcome")
+    checked = Exports.from_lines(_from_new_files(open_lines(spark, input_path), trips)).checked()
+    checked = checked.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
+    checked = materialize(checked.where(F.col("outcome") != BLANK), "checked")
+    rejected = checked.where(~is_accepted).select(*LINE_SCHEMA.names, "outcome")
     # The quarantine goes first, because files that reach the trips are not looked at again.
     quarantine.add(_from_new_files(rejected, quarantine))
-    trips.add(judged.where(is_accepted).select("file_name", *TRIP_SCHEMA.names))
+    trips.add(checked.where(is_accepted).select("file_name", *TRIP_SCHEMA.names))
     return trips.read()
 
 

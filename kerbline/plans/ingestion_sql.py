@@ -44,8 +44,8 @@ _VALUES = ", ".join(
 )
 _UNFIT = " OR ".join(f"({_text(name)} IS NOT NULL AND {name} IS NULL)" for name in _COLUMNS)
 
-JUDGED_LINES = f"""{_BODY},
-judged AS (
+CHECKED_LINES = f"""{_BODY},
+checked AS (
     SELECT *, CASE WHEN line_text = '' THEN 'blank'
                    WHEN line_text = header_text THEN 'repeated_header'
                    WHEN len(fields) <> len(names) THEN 'field_count'
@@ -53,14 +53,14 @@ judged AS (
                    WHEN {_UNFIT} THEN 'bad_value'
                    ELSE 'accepted' END AS outcome
     FROM (SELECT *, {_VALUES} FROM body)),
-accepted AS (SELECT file_name, {", ".join(_COLUMNS)} FROM judged WHERE outcome = 'accepted')"""
+accepted AS (SELECT file_name, {", ".join(_COLUMNS)} FROM checked WHERE outcome = 'accepted')"""
 
-INGESTED_TRIPS = f"WITH {JUDGED_LINES} SELECT * FROM accepted"
+INGESTED_TRIPS = f"WITH {CHECKED_LINES} SELECT * FROM accepted"
 
 LINE_OUTCOMES = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT file_name, outcome, count(*) AS n_lines, min(line_no) AS first_line_no
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 INFERRED_TYPES = f"""
 WITH {_BODY},

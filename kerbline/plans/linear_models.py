@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kerbline.learning.formulas import PREDICTED_DURATION, all_formulas, apply_formulas
 from kerbline.learning.linear import LeastSquares
 from kerbline.learning.metrics import PREDICTION, error_measures
-from kerbline.learning.selection import Folds, cross_validate, grid, search
+from kerbline.learning.selection import Folds, cross_validate, grid, numbered_searches, search
 from kerbline.learning.svr import LinearSvr
 from kerbline.operators.frames import small_frame, trip_measures
 from kerbline.plans.training_data import (
@@ -46,7 +46,7 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_model_evaluation(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Fits least squares on cleaned trips, and judges a saved copy with and without outliers."""
+    """Fits least squares on cleaned trips, and tests a saved copy with and without outliers."""
     marked = marked_trips(spark, data_dir)
     model = LeastSquares(features=BASIC_FEATURES).fit(marked.where(IN_TRAINING))
     reloaded = save_and_reload(spark, model, model_path or scratch_path(spark, "model"))
@@ -98,22 +98,13 @@ def svr_epsilon_search(
     cleaned = stored_cleaned(marked)
     scaler = Standardizer().fit(cleaned)
     folds = Folds.contiguous(scaler.transform(cleaned), 5)
-    searches = search(LinearSvr(features=BASIC_FEATURES), folds, *EPSILON_GRIDS)
-    model = PipelineModel([scaler, searches[-1].refit()])
+    coarse, fine = search(LinearSvr(features=BASIC_FEATURES), folds, *EPSILON_GRIDS)
+    model = PipelineModel([scaler, fine.refit()])
     save_model(spark, model, model_path or scratch_path(spark, "model"))
-    errors = dict(_errors_by_dataset(model.transform(marked)).select("dataset", "rmse").collect())
-    final = (errors["cleaned"], errors["complete"])
-    return small_frame(
-        spark,
-        [
-            (number, trial.settings["epsilon"], trial.cv_rmse, trial is found.best)
-            + (final if trial is searches[-1].best else (None, None))
-            for number, found in enumerate(searches, start=1)
-            for trial in found.trials
-        ],
-        "search_no int, epsilon double, cv_rmse double, is_best boolean, "
-        "cleaned_rmse double, complete_rmse double",
-    )
+    found = dict(_errors_by_dataset(model.transform(marked)).select("dataset", "rmse").collect())
+    errors = {f"{dataset}_rmse": found[dataset] for dataset in ("cleaned", "complete")}
+    reports = coarse.report(**dict.fromkeys(errors)), fine.report(**errors)
+    return numbered_searches(reports).drop("baseline_rmse")
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

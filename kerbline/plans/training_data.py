@@ -1,4 +1,4 @@
-"""The two datasets on which the basic models are trained and judged."""
+"""The two datasets on which the basic models are trained and tested."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

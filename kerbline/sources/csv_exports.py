@@ -56,7 +56,7 @@ class Exports:
             lines.selectExpr("file_name", "ticket AS line_no", "line_text"),
         )
 
-    def judged(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    def checked(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         """Every line after its file's header, with its `outcome` and its typed values.
 
         The outcome is the first that applies of 'blank', 'repeated_header', 'field_count', 'no_id',
@@ -78,7 +78,7 @@ class Exports:
     def outcomes(self) -> DataFrame:
         """Per file and outcome, the number of lines and the first of them."""
         return (
-            self.judged()
+            self.checked()
             .groupBy("file_name", "outcome")
             .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
         )
@@ -104,7 +104,7 @@ class Exports:
             "column_name",
             "place + 1 AS column_no",
             "coalesce(n_values, 0) AS n_values",
-            "CASE width WHEN 0 THEN 'bigint' WHEN 1 THEN 'double' ELSE 'string' END AS inferred_type",
+            "decode(width, 0, 'bigint', 1, 'double', 'string') AS inferred_type",
         )
 
     def _parsed(self, schema: StructType, *keep: str) -> DataFrame:

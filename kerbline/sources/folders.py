@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _data_files(system, entries: Iterable) -> Iterator:
+    """Like Spark's readers, this passes over names that start with an underscore or a dot."""
+    for entry in entries:
+        if entry.isDirectory():
+            inside = system.listStatus(entry.getPath())
+            visible = (child for child in inside if child.getPath().getName()[0] not in "_.")
+            yield from _data_files(system, visible)
+        elif entry.getLen():
+            yield entry
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
@@ -43,23 +56,21 @@ def last_modified(spark: SparkSession, pattern: str) -> int:
     return max((match.getModificationTime() for match in matches), default=0)
 
 
-def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """The start of one data file under a path or glob pattern; nothing if there is none."""
+    system, location = _locate(spark, pattern)
+    entry = next(_data_files(system, system.globStatus(location) or []), None)
+    if entry is None:
+        return b""
+    with closing(system.open(entry.getPath())) as stream:
         return bytes(stream.readNBytes(count))
-    finally:
-        stream.close()
 
 
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. Fails rather than replace an existing one."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 class OwnFolder:

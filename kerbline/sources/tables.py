@@ -1,7 +1,5 @@
 """Opening input tables under their declared schemas."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -86,10 +84,8 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _holds_text(spark: SparkSession, path: str) -> bool:
-    if StoredTable(spark, path).exists():
-        return False
-    files = spark.read.text(path).inputFiles()
-    return bool(files) and leading_bytes(spark, unquote(files[0]), 4) != _PARQUET_MAGIC
+    is_stored = StoredTable(spark, path).exists()
+    return not is_stored and leading_bytes(spark, path, 4) not in (b"", _PARQUET_MAGIC)
 
 
 def _holds_lines(table: DataFrame) -> bool:

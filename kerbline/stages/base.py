@@ -83,7 +83,7 @@ class _StageReader(DefaultParamsReader):
 
 
 class TableFunction(Stage, Transformer):
-    """Any function from table to table as a stage. It is saved by name, so it must be importable."""
+    """A function from table to table as a stage. It is saved by name, so it must be importable."""
 
     function = Setting("the function, as 'module:name'")
 

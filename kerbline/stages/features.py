@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,8 +105,8 @@ class RotationModel(Stage, Model):
         rotated = {}
         for end in ENDS:
             north, east = (f"({c} - {mean!r}D)" for c, mean in zip(Point.named(end), settings.mean))
-            for number, (northward, eastward) in enumerate(settings.axes):
-                rotated[f"{end}_pca{number}"] = f"({north} * {northward!r}D + {east} * {eastward!r}D)"
+            for number, (up, across) in enumerate(settings.axes):
+                rotated[f"{end}_pca{number}"] = f"({north} * {up!r}D + {east} * {across!r}D)"
         rotated["pca_manhattan"] = " + ".join(
             f"abs({rotated[f'dropoff_pca{n}']} - {rotated[f'pickup_pca{n}']})" for n in (0, 1)
         )
@@ -248,10 +248,25 @@ def fit_features(
     Axes and zones are learned from all rows. The time origin is learned from those that meet the
     SQL condition `labelled`, and so are the group statistics unless `statistics_from` narrows them.
     """
-    stages = fit_label_free_features(trips, zones, labelled).stages
-    per_trip = PipelineModel([stage for stage in stages if not isinstance(stage, Traffic)])
-    statistics = GroupStatistics(learn_from=statistics_from or labelled)
-    return PipelineModel([*stages, statistics.fit(per_trip.transform(trips))])
+    chain = fit_label_free_features(trips, zones, labelled)
+    statistics = _fit_statistics(trips, chain, statistics_from or labelled)
+    return PipelineModel([*chain.stages, statistics])
+
+
+def with_features(
+    trips: DataFrame,
+    zones: ZoneModel | ZoneKMeans,
+    labelled: str = "true",
+    statistics_from: str | None = None,
+) -> DataFrame:
+    """Fit the feature chain and apply it to the same trips, overlapping the jobs of both."""
+    chain = fit_label_free_features(trips, zones, labelled)
+    statistics, derived = side_by_side(
+        trips.sparkSession,
+        lambda: _fit_statistics(trips, chain, statistics_from or labelled),
+        lambda: chain.transform(trips),
+    )
+    return statistics.transform(derived)
 
 
 def fit_label_free_features(
@@ -269,3 +284,8 @@ def fit_label_free_features(
     )
     stateless = map(TableFunction.of, (add_geometry, encode_flag))
     return PipelineModel([zoning, Traffic(), calendar, rotation, *stateless])
+
+
+def _fit_statistics(trips: DataFrame, chain: PipelineModel, learn_from: str) -> Transformer:
+    per_trip = PipelineModel([stage for stage in chain.stages if not isinstance(stage, Traffic)])
+    return GroupStatistics(learn_from=learn_from).fit(per_trip.transform(trips))

@@ -1,4 +1,4 @@
-"""A small data folder full of ties, gaps, hot keys and damage. All of it is made up for the tests."""
+"""A small data folder full of ties, gaps, hot keys and damage, all made up for the tests."""
 
 import random
 from datetime import datetime, timedelta

@@ -64,9 +64,9 @@ def test_ingestion_survives_a_stop_and_takes_each_file_once(spark, awkward_dir,
     trips = without_folders(run_ingestion(spark, exports, output))
     assert_same_rows(trips, run_sql(ingestion_sql.INGESTED_TRIPS, awkward_dir))
 
-    rejected = f"""WITH {ingestion_sql.JUDGED_LINES}
+    rejected = f"""WITH {ingestion_sql.CHECKED_LINES}
         SELECT file_name, line_no, line_text, outcome
-        FROM judged WHERE outcome NOT IN ('accepted', 'blank')"""
+        FROM checked WHERE outcome NOT IN ('accepted', 'blank')"""
     quarantine = without_folders(open_table(spark, f"{output}/quarantine"))
     assert_same_rows(quarantine, run_sql(rejected, awkward_dir))
 

@@ -9,9 +9,11 @@ from kerbline.operators.correlation import correlate, ranked
 from kerbline.operators.drift import compare_splits, largest_gaps
 from kerbline.operators.profiling import describe, histograms
 from kerbline.operators.quantiles import RANK_TOLERANCE, summarise
-from kerbline.plans.exploration import describe_trips, describe_trips_approx
+from kerbline.plans.drift import drift_report
+from kerbline.plans.exploration import correlation_matrix, describe_trips, describe_trips_approx
+from kerbline.schema import TABLE_SCHEMAS
 from kerbline.sources.tables import load_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_rows
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.9, 1.0]
 
@@ -115,3 +117,13 @@ def test_undefined_drift_ranks_first(spark):
         ("moving", 0.5),
         ("fixed", 0.0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows", "measure"),
+    [(describe_trips, 6, "q50"), (correlation_matrix, 81, "r"), (drift_report, 11, "train_mean")],
+)
+def test_reports_on_empty_tables_still_list_every_column(spark, tmp_path, query, n_rows, measure):
+    for name in ("trips", "unlabelled_trips"):
+        write_rows(tmp_path / f"{name}.parquet", [], TABLE_SCHEMAS[name])
+    assert [row[measure] for row in query(spark, str(tmp_path)).collect()] == [None] * n_rows
