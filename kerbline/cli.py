@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans import cleaning, exploration, features, feed, ingestion, study, training, zoning
 from kerbline.session import build_session
-from kerbline.sources.commits import publish
 from kerbline.sources.folders import clear_scratch
+from kerbline.sources.stored import publish
 from kerbline.streaming import feed as feed_streams
 from kerbline.streaming import trips as trip_streams
 from kerbline.streaming.runner import CATCH_UP, Pace

@@ -28,9 +28,22 @@ def trip_speed() -> Column:
     return F.try_divide(1000 * haversine_km(), F.col(LABEL))
 
 
+def quoted(column: str) -> str:
+    """A column name for use in SQL or `select`, whatever dots or spaces it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def number_sql(column: str) -> str:
     """A column as a double, in SQL. NaN becomes null, as it would spoil any sum or maximum."""
-    return f"nanvl(double(`{column}`), NULL)"
+    return f"nanvl(double({quoted(column)}), NULL)"
+
+
+def mean_sql(value: str) -> str:
+    """The aggregate mean, in SQL, of values that are large for their spread, such as coordinates.
+
+    A plain sum of millions of them rounds off their last digits. Whole parts add up exactly.
+    """
+    return f"avg(rint({value})) + avg({value} - rint({value}))"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbline.functions.values import constant_array
 from kerbline.learning.growth import (
@@ -39,6 +38,7 @@ MEMBER = "_forest"
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_SCORED_ROWS = 500_000
 
+_BINS = "_bins"
 # How often a bootstrap sample of a large table holds a row is Poisson distributed with mean 1.
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
 
@@ -47,7 +47,6 @@ class ForestModel(TreeModel):
     """Adds `prediction`, the mean of the trees, and `leaf_id`, a row's leaf in the first tree."""
 
     n_trees = Setting("the number of trees")
-    key = Setting("a column that identifies a row")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(dataset.withColumn(MEMBER, F.lit(0))).drop(MEMBER)
@@ -58,16 +57,27 @@ class ForestModel(TreeModel):
         size = self.tables["trees"].agg(F.sum(F.octet_length("nodes"))).first()[0]
         if size <= MAX_BROADCAST_BYTES:
             return self._score_in_place(rows)
-        return rows.join(self._score_by_branch(rows), [self.settings.key, MEMBER])
+        edges = self.settings.edges
+
+        @F.arrow_udf("binary")
+        def pack(*features: pa.Array) -> pa.Array:
+            return _as_binary(to_bins(as_matrix(features), edges))
+
+        # Rows with equal bins are one case, however many they are and whatever their ids.
+        binned = rows.withColumn(_BINS, pack(*self._inputs()))
+        cases = materialize(binned.select(MEMBER, _BINS).distinct(), "cases")
+        scores = materialize(self._score_by_branch(cases), "scores")
+        return lookup_join(binned, scores, [MEMBER, _BINS]).drop(_BINS)
 
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(assemble(self.tables["trees"].toArrow()))
         edges, n_trees = self.settings.edges, self.settings.n_trees
 
         @F.arrow_udf(f"{PREDICTION} double, {LEAF} bigint")
-        def score(*columns: pa.Array) -> pa.Array:
-            total, first_leaf = np.zeros(len(columns[0])), np.zeros(len(columns[0]), np.int64)
-            for number, own, _, leaf in _descend(shared.value, n_trees, edges, columns):
+        def score(member: pa.Array, *features: pa.Array) -> pa.Array:
+            total, first_leaf = np.zeros(len(member)), np.zeros(len(member), np.int64)
+            bins = to_bins(as_matrix(features), edges)
+            for number, own, leaf in _descend(shared.value, n_trees, member.to_numpy(), bins):
                 total[own] += shared.value[number]["value"][leaf]
                 if number % n_trees == 0:
                     first_leaf[own] = leaf
@@ -76,50 +86,40 @@ class ForestModel(TreeModel):
         scored = rows.withColumn("_score", score(MEMBER, *self._inputs()))
         return scored.select("*", "_score.*").drop("_score")
 
-    def _score_by_branch(self, rows: DataFrame) -> DataFrame:
-        """Route rows through the crowns, and shuffle them to the branches that take over there."""
-        key, edges, n_trees = self.settings.key, self.settings.edges, self.settings.n_trees
-        pieces = self.tables["trees"]
+    def _score_by_branch(self, cases: DataFrame) -> DataFrame:
+        """Route cases through the crowns, and shuffle them to the branches that take over there."""
+        pieces, n_trees = self.tables["trees"], self.settings.n_trees
         crowns = assemble(pieces.where(F.col("root") == CROWN).toArrow())
-        shared = rows.sparkSession.sparkContext.broadcast(crowns)
+        shared = cases.sparkSession.sparkContext.broadcast(crowns)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, *columns = batch.columns
-                for number, own, bins, root in _descend(shared.value, n_trees, edges, columns):
-                    tree = np.full(len(own), number, np.int32)
-                    fields = [keys.take(own), tree, root.astype(np.int32), _as_binary(bins)]
-                    yield pa.record_batch(fields, [key, "tree", "root", "bins"])
+                member, bins = batch[MEMBER].to_numpy(), _from_binary([batch[_BINS]])
+                for number, own, root in _descend(shared.value, n_trees, member, bins):
+                    place = np.full(len(own), number, np.int32), root.astype(np.int32)
+                    yield pa.record_batch([*place, batch[_BINS].take(own)], ["tree", "root", _BINS])
 
         def finish(routed: pa.Table, branch: pa.Table) -> pa.Table:
-            value = leaf = np.zeros(0, np.int64)
+            value, leaf = np.zeros(0), np.zeros(0, np.int64)
             if len(routed):
                 number, root = routed["tree"][0].as_py(), routed["root"][0].as_py()
                 nodes = shared.value[number][root : root + 1]
                 if len(branch):
                     nodes = np.frombuffer(branch["nodes"][0].as_py(), NODE)
-                leaf = find_leaves(nodes, _from_binary(routed["bins"])).astype(np.int64)
+                leaf = find_leaves(nodes, _from_binary(routed[_BINS].chunks)).astype(np.int64)
                 value, leaf = nodes["value"][leaf], leaf + (root << 32)
-            fields = [routed[key], routed["tree"], value.astype(float), leaf]
-            return pa.table(fields, [key, "tree", "value", "leaf"])
-
-        def after_key(columns: str) -> StructType:
-            return StructType([rows.schema[key], *StructType.fromDDL(columns)])
-
-        narrow = rows.select(key, MEMBER, *self._inputs())
-        routed = narrow.mapInArrow(route, after_key("tree int, root int, bins binary"))
-        grouped = _with_their_branches(routed, pieces, key)
-        votes = grouped.applyInArrow(finish, after_key("tree int, value double, leaf bigint"))
-        # Adding in sorted order gives equal rows equal sums, whatever order the shuffle delivers.
-        total = F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda a, b: a + b)
-        return (
-            votes.withColumn(MEMBER, F.floor(F.col("tree") / n_trees).cast("int"))
-            .repartition(key, MEMBER)
-            .groupBy(key, MEMBER)
-            .agg(
-                (total / n_trees).alias(PREDICTION),
-                F.max(F.when(F.col("tree") % n_trees == 0, F.col("leaf"))).alias(LEAF),
-            )
+            fields = [routed["tree"], routed[_BINS], value, leaf]
+            return pa.table(fields, ["tree", _BINS, "value", "leaf"])
+
+        routed = cases.mapInArrow(route, f"tree int, root int, {_BINS} binary")
+        grouped = _with_their_branches(routed, pieces)
+        votes = grouped.applyInArrow(finish, f"tree int, {_BINS} binary, value double, leaf bigint")
+        # Adding in the order of the trees gives the same sum whatever order the shuffle delivers.
+        values = ", ".join(f"max(if(tree % {n_trees} = {n}, value, NULL))" for n in range(n_trees))
+        mean = f"aggregate(array({values}), 0D, (total, value) -> total + value) / {n_trees}"
+        return votes.groupBy(F.expr(f"int(tree DIV {n_trees}) AS {MEMBER}"), _BINS).agg(
+            F.expr(f"{mean} AS {PREDICTION}"),
+            F.expr(f"max(if(tree % {n_trees} = 0, leaf, NULL)) AS {LEAF}"),
         )
 
 
@@ -181,11 +181,7 @@ class RandomForest(TreeRegressor):
             if any(crown.buds for crown in crowns):
                 pieces = materialize(pieces.union(grow_branches(training, plans, crowns)), "trees")
         return ForestModel(
-            {"trees": pieces},
-            features=settings.features,
-            edges=edges,
-            n_trees=settings.n_trees,
-            key=settings.key,
+            {"trees": pieces}, features=settings.features, edges=edges, n_trees=settings.n_trees
         )
 
 
@@ -207,25 +203,24 @@ def _every_row_once(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(
-    trees: list[np.ndarray], n_trees: int, edges: Sequence, columns: Sequence[pa.Array]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per tree: its number, the rows that name its forest, their bins and the nodes they reach."""
-    member, bins = columns[0].to_numpy(), to_bins(as_matrix(columns[1:]), edges)
+    trees: list[np.ndarray], n_trees: int, member: np.ndarray, bins: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per tree: its number, the rows that name its forest, and the nodes that they reach."""
     for forest in np.unique(member).tolist():
         own = np.flatnonzero(member == forest)
         own_bins = bins.take(own, axis=1)
         for number in range(forest * n_trees, (forest + 1) * n_trees):
-            yield number, own, own_bins, find_leaves(trees[number], own_bins)
+            yield number, own, find_leaves(trees[number], own_bins)
 
 
-def _with_their_branches(routed: DataFrame, pieces: DataFrame, key: str) -> PandasCogroupedOps:
-    """Group rows with their branch. One that draws too many is copied, once per slice of them."""
+def _with_their_branches(routed: DataFrame, pieces: DataFrame) -> PandasCogroupedOps:
+    """Group cases with their branch. One that draws too many is copied, once per slice of them."""
     place = ["tree", "root"]
     sizes = routed.groupBy(place).agg(F.ceil(F.count("*") / MAX_SCORED_ROWS).alias("slices"))
     crowded = materialize(sizes.where("slices > 1"), "slices")
     slices = F.coalesce("slices", F.lit(1))
-    own_slice, every_slice = F.pmod(F.xxhash64(key), slices), F.sequence(F.lit(0), slices - 1)
-    rows = lookup_join(routed, crowded, place, spread_by=key).withColumn("slice", own_slice)
+    own_slice, every_slice = F.pmod(F.xxhash64(_BINS), slices), F.sequence(F.lit(0), slices - 1)
+    rows = lookup_join(routed, crowded, place).withColumn("slice", own_slice)
     copies = pieces.join(crowded, place, "left").withColumn("slice", F.explode(every_slice))
     left, right = (side.drop("slices").groupBy(*place, "slice") for side in (rows, copies))
     return left.cogroup(right)
@@ -237,7 +232,7 @@ def _as_binary(bins: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), n_rows, buffers).cast(pa.binary())
 
 
-def _from_binary(column: pa.ChunkedArray) -> np.ndarray:
-    packed = pa.concat_arrays(column.chunks)
+def _from_binary(chunks: list[pa.Array]) -> np.ndarray:
+    packed = pa.concat_arrays(chunks)
     flat = np.frombuffer(packed.buffers()[2], np.uint8, packed.total_values_length)
     return flat.reshape(len(packed), -1).T.copy()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geometry import coordinate_cell
 from kerbline.functions.values import log_duration, trip_speed
 from kerbline.operators.joins import fixed_bytes, lookup_join
+from kerbline.sources.stored import Summed
 
 KeySets = Mapping[str, Sequence[str]]
 
@@ -32,6 +33,8 @@ SUPPORTED_KEY_SETS = {
 }
 MIN_SUPPORT = 100
 
+BY_GROUP = Summed(keys=["key_set", "key_value"])
+
 # Keys that have few combinations between them, so that one aggregate can stand in for all subsets.
 _FAMILIES = (
     {"pickup_date", "pickup_dt_bin", "pickup_hour", "pickup_week_hour", "pickup_weekday"},
@@ -84,13 +87,7 @@ def group_totals(
 
     memberships = f"stack({len(key_sets)}, {', '.join(map(membership, key_sets))})"
     groups = sums.selectExpr(f"{memberships} AS (key_set, key_value)", *within, *_TOTALS)
-    return add_up(groups.where("key_value IS NOT NULL"))
-
-
-def add_up(totals: DataFrame) -> DataFrame:
-    """Merge the totals that belong to the same group."""
-    groups = [name for name in totals.columns if name not in _TOTALS]
-    return totals.groupBy(groups).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
+    return Summed([*BY_GROUP.keys, *within]).merge(groups.where("key_value IS NOT NULL"))
 
 
 def means_of(totals: DataFrame) -> DataFrame:

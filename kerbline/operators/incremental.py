@@ -5,10 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.versions import latest_versions, net_changes
-from kerbline.sources.commits import StoredTable
-
-TableStep = Callable[[DataFrame], DataFrame]
+from kerbline.operators.versions import LATEST_VERSION, latest_versions, net_changes
+from kerbline.sources.stored import StoredTable, Summed
 
 
 class RunningAggregate:
@@ -19,12 +17,18 @@ class RunningAggregate:
     grow by the tally of that entry, so earlier trips are neither aggregated again nor rewritten.
     A batch that comes twice changes nothing, and a stop between the two writes is made up for.
 
-    `tally` turns signed versions into totals, and `add_up` merges totals.
+    `tally` turns signed versions into one row of totals per key of the `rule`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tally: TableStep, add_up: TableStep):
-        self._changes = StoredTable(spark, f"{folder}/changes", _in_force)
-        self._totals = StoredTable(spark, f"{folder}/totals", add_up)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tally: Callable[[DataFrame], DataFrame],
+        rule: Summed,
+    ):
+        self._changes = StoredTable(spark, f"{folder}/changes", LATEST_VERSION)
+        self._totals = StoredTable(spark, f"{folder}/totals", rule)
         self._tally = tally
 
     def start_with(self, versions: DataFrame) -> None:
@@ -49,7 +53,3 @@ class RunningAggregate:
         number, changes = self._changes.last_batch()
         if not self._totals.has(f"changes{number}"):
             self._totals.add(self._tally(changes), f"changes{number}")
-
-
-def _in_force(changes: DataFrame) -> DataFrame:
-    return latest_versions(changes.where("sign = 1"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from kerbline.functions.values import constant_array
+from kerbline.functions.values import constant_array, quoted
 
 BROADCAST_BYTES = 64 * 2**20
 # Only this many of the most frequent keys are salted. Any other holds under 1% of the rows.
@@ -46,13 +46,12 @@ def lookup_join(
     keys: Sequence[str] | Mapping[str, Column],
     how: str = "left",
     lookup_bytes: int | None = None,
-    spread_by: str = "id",
 ) -> DataFrame:
     """Join `lookup` onto `rows` as a 'left', 'inner', 'semi' or 'anti' join.
 
     `keys` names the lookup's key columns, or maps each to the expression over `rows` that it must
     equal. A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each hot
-    key are dealt out by their `spread_by` column to as many tasks as the key's share calls for.
+    key are dealt out to as many tasks as the key's share calls for.
     """
     if not isinstance(keys, Mapping):
         keys = {name: F.col(name) for name in keys}
@@ -69,7 +68,9 @@ def lookup_join(
         )
         every_salt = F.explode(F.sequence(F.lit(0), lookup_salts - 1))
         lookup = lookup.withColumn("_lookup_salt", every_salt).hint("merge")
-        matches["_lookup_salt"] = F.pmod(F.hash(rows[spread_by]), row_salts)
+        # Hashing only the id, where there is one, lets Spark go on pruning the other columns.
+        identity = ["id"] if "id" in rows.columns else map(quoted, rows.columns)
+        matches["_lookup_salt"] = F.pmod(F.hash(*identity), row_salts)
     condition = [F.col(name) == value for name, value in matches.items()]
     return rows.join(lookup, condition, how).drop(*matches)
 

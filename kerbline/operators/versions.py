@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import fits_broadcast
+from kerbline.sources.stored import Latest
 
 VERSION = ("received_at", "message_id")
+LATEST_VERSION = Latest(keys=["id"], order=VERSION)
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:
-    """Each id's row with the greatest `received_at`, then `message_id`. Null ones are oldest.
-
-    Spark keeps one row per id in every task before it shuffles, so a much corrected trip is cheap.
-    """
-    newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, VERSION))
-    ranked = messages.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where("_age = 1").drop("_age")
+    """Each id's row with the greatest `received_at`, then `message_id`."""
+    return LATEST_VERSION.merge(messages)
 
 
 def as_first_versions(trips: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from kerbline.operators.outliers import fence_report, fit_fences, inside, remove
 from kerbline.operators.profiling import describe
 from kerbline.operators.sampling import sample_rows
 from kerbline.schema import BASIC_FEATURES, FLAG, LABEL, MEASURES
-from kerbline.sources.commits import publish
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import publish
 from kerbline.sources.tables import load_table, read_trips, table_path
 from kerbline.stages.base import TableFunction, save_and_reload
 from kerbline.stages.features import encode_flag

@@ -13,8 +13,8 @@ from kerbline.operators.frames import shared_features, small_frame, stack_points
 from kerbline.operators.group_stats import SPEED, group_statistics, single_keys
 from kerbline.operators.quantiles import summarise
 from kerbline.schema import DROPOFF_TIME, LABEL, MEASURES, PICKUP_TIME, RECORDED
-from kerbline.sources.commits import publish
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import publish
 from kerbline.sources.tables import load_both_splits, load_table, read_trips, table_path
 
 MAP_CELLS_PER_DEGREE = 1000

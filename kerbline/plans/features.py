@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import calendar_columns, hour_start, nearest_hour_number
-from kerbline.functions.values import trip_speed
+from kerbline.functions.values import quoted, trip_speed
 from kerbline.operators import traffic
 from kerbline.operators.frames import TEST, TRAIN, pool_splits, shared_features
 from kerbline.operators.group_stats import (
@@ -18,8 +18,8 @@ from kerbline.operators.group_stats import (
     single_keys,
 )
 from kerbline.schema import DROPOFF_TIME, PICKUP_TIME, UNLABELLED_SCHEMA
-from kerbline.sources.commits import CommitLog, publish
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import StoredTable, publish
 from kerbline.sources.tables import load_both_splits, load_table, open_table, read_trips, table_path
 from kerbline.stages.features import (
     BIN_FEATURES,
@@ -66,7 +66,7 @@ def run_features(
     trips = read_trips(spark, input_path)
     features = with_features(trips, zones_at(spark, zones_path))
     passed = trips.drop(PICKUP_TIME, DROPOFF_TIME, *_HELPERS, *DERIVED_FEATURES).columns
-    return publish(features.select(*map(_literal_name, passed), *DERIVED_FEATURES), output_path)
+    return publish(features.select(*map(quoted, passed), *DERIVED_FEATURES), output_path)
 
 
 def run_split_features(
@@ -87,12 +87,9 @@ def run_split_features(
     derived = (*DERIVED_FEATURES, *BIN_FEATURES)
     passed = shared_features(labelled.drop("split", *derived), unlabelled)
     features = with_features(pooled, zones_at(spark, zones_path), LABELLED)
-    features = features.select("split", "id", *map(_literal_name, passed), *derived)
-    with CommitLog(spark, output_path).commit(f"{TRAIN}-{TEST}", replace_from=0) as folder:
-        features.write.partitionBy("split").parquet(folder)
-    return spark.read.schema(features.schema).parquet(folder).select(
-        *map(_literal_name, features.columns)
-    )
+    table = StoredTable(spark, output_path)
+    table.replace(features.select("split", "id", *map(quoted, passed), *derived), split_by="split")
+    return table.read()
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +203,3 @@ def unlabelled_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_fine_keys(trips: DataFrame, zones: ZoneModel) -> DataFrame:
     return zones.transform(add_geometry(trips.withColumns(calendar_columns())))
-
-
-def _literal_name(name: str) -> str:
-    """Quote a column name from the data, which may hold dots."""
-    return "`" + name.replace("`", "``") + "`"

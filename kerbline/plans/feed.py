@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import calendar_columns, epoch_seconds
 from kerbline.operators.group_stats import (
+    BY_GROUP,
     LOG_DURATION,
     SPEED,
-    add_up,
     group_totals,
     means_of,
     single_keys,
@@ -16,8 +16,8 @@ from kerbline.operators.group_stats import (
 from kerbline.operators.incremental import RunningAggregate
 from kerbline.operators.versions import VERSION, as_first_versions, upsert
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME, TRIP_SCHEMA
-from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import StoredTable, publish
 from kerbline.sources.tables import read_trips, table_path
 
 TIME_KEYS = ("pickup_hour", "pickup_date", "pickup_week_hour")
@@ -43,29 +43,22 @@ def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_merge(spark, trips, feed, scratch_path(spark, "merged"))
 
 
-def time_keyed_totals(spark: SparkSession, folder: str) -> RunningAggregate:
-    """Stored totals of speed and log duration by hour, date and hour of week."""
-
-    def tally(changes: DataFrame) -> DataFrame:
-        return group_totals(changes.withColumns(calendar_columns()), single_keys(TIME_KEYS), "sign")
-
-    return RunningAggregate(spark, folder, tally, add_up)
-
-
 def run_refresh(
     spark: SparkSession, trips_path: str, feed_path: str, output_dir: str, n_batches: int = 3
 ) -> DataFrame:
-    """Store the trips' time-keyed means, unless they are there, and bring them up to the feed.
+    """Bring the stored `means` of speed and log duration by time up to date with a feed.
 
-    Messages that were applied before change nothing, so the feed may overlap with earlier ones.
+    The trips are read on the first run only. Messages that were applied before change nothing, so
+    the feed may overlap with earlier ones.
     """
-    totals = time_keyed_totals(spark, output_dir)
+    totals = RunningAggregate(spark, output_dir, _time_keyed_totals, BY_GROUP)
     trips = as_first_versions(read_trips(spark, trips_path, keep_unknown=False))
     totals.start_with(_contributions(trips))
     messages = _contributions(read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False))
     for batch in batches_by_receipt(messages, n_batches):
         totals.apply(batch)
-    return means_of(totals.read()).withColumnRenamed("key_set", "key_name")
+    means = means_of(totals.read()).withColumnRenamed("key_set", "key_name")
+    return publish(means, f"{output_dir}/means")
 
 
 def refresh_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +81,7 @@ def batches_by_receipt(messages: DataFrame, n_batches: int) -> list[DataFrame]:
 def _contributions(versions: DataFrame) -> DataFrame:
     """All that must be remembered of a version to take it back out of the totals later."""
     return with_targets(versions).select("id", *VERSION, PICKUP_TIME, SPEED, LOG_DURATION)
+
+
+def _time_keyed_totals(changes: DataFrame) -> DataFrame:
+    return group_totals(changes.withColumns(calendar_columns()), single_keys(TIME_KEYS), "sign")

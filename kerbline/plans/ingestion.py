@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TRIP_SCHEMA
-from kerbline.sources.commits import StoredTable
 from kerbline.sources.csv_exports import ACCEPTED, BLANK, Exports
 from kerbline.sources.folders import materialize, scratch_path
+from kerbline.sources.stored import StoredTable
 from kerbline.sources.tables import load_table, open_lines, table_path
 
 
@@ -49,4 +49,4 @@ def _from_new_files(lines: DataFrame, table: StoredTable) -> DataFrame:
     if not table.exists():
         return lines
     loaded = materialize(table.read().select("file_name").distinct(), "loaded")
-    return lookup_join(lines, loaded, ["file_name"], "anti", spread_by="line_no")
+    return lookup_join(lines, loaded, ["file_name"], "anti")

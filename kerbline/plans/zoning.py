@@ -8,7 +8,7 @@ from kerbline.operators.frames import small_frame, stack_points
 from kerbline.operators.kmeans import learn_zones
 from kerbline.operators.zones import Zoning
 from kerbline.plans.exploration import MAP_CELLS_PER_DEGREE
-from kerbline.sources.commits import publish
+from kerbline.sources.stored import publish
 from kerbline.sources.tables import load_both_splits, load_table, read_trips
 from kerbline.stages.features import Rotation, sample_points
 

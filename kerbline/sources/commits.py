@@ -7,16 +7,13 @@ output path has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from kerbline.sources.folders import OwnFolder, list_names, size_in_bytes, write_file
-
-MAX_LIVE_COMMITS = 16
+from kerbline.sources.folders import OwnFolder, list_names, write_file
 
 _MARKERS = "_commits"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
@@ -64,10 +61,10 @@ class CommitLog:
         in_use = {commit.path for commit in self.live()}
         return [path for name in folders if (path := f"{self.root}/{name}") not in in_use]
 
-    def paths(self) -> list[str]:
+    def last(self) -> Commit:
         if not self._commits:
             raise FileNotFoundError(f"Nothing has been committed under {self.root}.")
-        return [commit.path for commit in self.live()]
+        return self._commits[-1]
 
     @contextmanager
     def commit(self, label: str, replace_from: int | None = None) -> Iterator[str]:
@@ -92,83 +89,3 @@ class CommitLog:
         for folder in [folder for folder in self._written if folder.path not in in_use]:
             folder.remove()
             self._written.remove(folder)
-
-
-class StoredTable:
-    """A Parquet table that is replaced whole or grows by batches.
-
-    `combine` says how batches add up, for example by keeping each key's latest row or by summing
-    counts. It is applied when several batches are read, so storing a batch costs the size of the
-    batch and not that of the table. When batches pile up they are folded together, sorted by
-    `cluster_by` so that filters on those columns keep skipping files.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        cluster_by: Sequence[str] = (),
-    ):
-        self._log = CommitLog(spark, path)
-        self._combine = combine or (lambda rows: rows)
-        self._cluster_by = list(cluster_by)
-        self._schema: StructType | None = None
-
-    def exists(self) -> bool:
-        return bool(self._log.live())
-
-    def has(self, label: str) -> bool:
-        return label in self._log.labels()
-
-    def replace(self, rows: DataFrame, label: str = "table") -> None:
-        self._write(rows, label, replace_from=0)
-
-    def add(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store a batch, unless it has a label and one with the same label is already in."""
-        if label and self.has(label):
-            return
-        if len(self._log.live()) >= MAX_LIVE_COMMITS:
-            self._compact()
-        self._write(rows, label or "rows")
-
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self._combine(self.scan()) if len(self._log.paths()) > 1 else self.scan()
-
-    def scan(self) -> DataFrame:
-        """The rows of all batches as they were stored, to pick from before combining them."""
-        return self._open(self._log.paths())
-
-    def last_batch(self) -> tuple[int, DataFrame]:
-        """The number and the rows of the batch that was stored last."""
-        last = self._log.live()[-1]
-        return last.number, self._open([last.path])
-
-    def _open(self, paths: list[str]) -> DataFrame:
-        reader = self._log.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
-
-    def _write(self, rows: DataFrame, label: str, replace_from: int | None = None) -> None:
-        with self._log.commit(label, replace_from) as path:
-            rows.write.parquet(path)
-        self._schema = rows.schema
-
-    def _compact(self) -> None:
-        """Fold the newest commits into one, leaving alone older ones that outweigh them."""
-        older = self._log.live()
-        sizes = {commit: size_in_bytes(self._log.spark, commit.path) for commit in older}
-        folded = [older.pop() for _ in range(len(older) // 2 + 1)]
-        while older and sizes[older[-1]] <= sum(sizes[commit] for commit in folded):
-            folded.append(older.pop())
-        rows = self._combine(self._open([commit.path for commit in folded]))
-        if self._cluster_by:
-            rows = rows.orderBy(self._cluster_by)
-        self._write(rows, "compacted", replace_from=folded[-1].first)
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the table at `path`, and return it as read back."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()

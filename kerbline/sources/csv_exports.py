@@ -128,7 +128,7 @@ class Exports:
         return typed.withColumn("_outcome", outcome).drop("_fault", "_texts")
 
     def _split_lines(self, headers: DataFrame) -> DataFrame:
-        lines = lookup_join(self._lines, headers.drop("names"), ["file_name"], spread_by="line_no")
+        lines = lookup_join(self._lines, headers.drop("names"), ["file_name"])
         return lines.withColumn("fields", split_fields("line_text"))
 
 
@@ -146,7 +146,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "block", (lines_so_far - F.col("last_ticket")).alias("shift"))
     )
     shifts = materialize(blocks, "blocks")
-    numbered = lookup_join(lines, shifts, ["file_name", "block"], spread_by="ticket")
+    numbered = lookup_join(lines, shifts, ["file_name", "block"])
     return numbered.selectExpr("file_name", "ticket + shift AS line_no", "line_text")
 
 

@@ -66,6 +66,13 @@ def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
         return bytes(stream.readNBytes(count))
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. Fails rather than replace an existing one."""
     system, location = _locate(spark, path)

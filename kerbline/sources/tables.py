@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from kerbline.operators.frames import pool_splits
-from kerbline.operators.versions import VERSION, latest_versions
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
-from kerbline.sources.commits import StoredTable
 from kerbline.sources.csv_exports import Exports, read_lines
 from kerbline.sources.folders import leading_bytes, materialize
+from kerbline.sources.stored import StoredTable
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -31,12 +30,8 @@ def load_both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """Plain Parquet, or a table that a job stored; of upserted trips, their latest versions."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return latest_versions(rows) if set(VERSION) <= set(rows.columns) else rows
-
-    stored = StoredTable(spark, path, combine)
+    """A table that a job stored, or plain Parquet."""
+    stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 

@@ -123,7 +123,7 @@ def save_model(spark: SparkSession, model: MLWritable, path: str, label: str = "
 
 def load_model(spark: SparkSession, path: str) -> Transformer:
     """The model or fitted pipeline last saved at `path`."""
-    return DefaultParamsReader.loadParamsInstance(CommitLog(spark, path).paths()[-1], spark)
+    return DefaultParamsReader.loadParamsInstance(CommitLog(spark, path).last().path, spark)
 
 
 def save_and_reload(spark: SparkSession, model: MLWritable, path: str) -> Transformer:

@@ -14,7 +14,7 @@ from kerbline.functions.clock import (
     epoch_seconds,
 )
 from kerbline.functions.geometry import Point, geometry_columns
-from kerbline.functions.values import flag_as_int
+from kerbline.functions.values import flag_as_int, mean_sql
 from kerbline.operators import traffic
 from kerbline.operators.frames import stack_points, trip_key
 from kerbline.operators.group_stats import (
@@ -121,8 +121,8 @@ class Rotation(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> RotationModel:
         moments = stack_points(dataset).selectExpr(
-            "avg(latitude)",
-            "avg(longitude)",
+            mean_sql("latitude"),
+            mean_sql("longitude"),
             "var_pop(latitude) - var_pop(longitude)",
             "covar_pop(latitude, longitude)",
         )

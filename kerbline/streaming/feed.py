@@ -10,27 +10,22 @@ from kerbline.functions.clock import hour_number, hour_start
 from kerbline.functions.geometry import DROPOFF
 from kerbline.operators.checks import duration_mismatches
 from kerbline.operators.incremental import RunningAggregate
-from kerbline.operators.versions import VERSION, latest_versions
+from kerbline.operators.versions import LATEST_VERSION, VERSION, latest_versions
 from kerbline.operators.zones import Zoning
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME
-from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import StoredTable, Summed
 from kerbline.sources.tables import open_table, table_path
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
-_SLOT = ["dropoff_cluster", "hour_start"]
-
-
-def current_trips(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that `run_upserts` maintains."""
-    return StoredTable(spark, output_dir, latest_versions)
+_BY_ZONE_HOUR = Summed(keys=["dropoff_cluster", "hour_start"])
 
 
 def run_upserts(
     spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each trip's latest message. The table itself is the stream's only state."""
-    table = current_trips(spark, output_dir)
+    table = StoredTable(spark, output_dir, LATEST_VERSION)
 
     def store(messages: DataFrame, label: str) -> None:
         table.add(latest_versions(messages), label)
@@ -62,28 +57,16 @@ def run_duration_alerts(
     return table.read()
 
 
-def hourly_zone_totals(spark: SparkSession, output_dir: str) -> RunningAggregate:
-    """The counts that `run_zone_counts` maintains."""
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(_SLOT).agg(F.sum("n_trips").alias("n_trips")).where("n_trips != 0")
-
-    def tally(changes: DataFrame) -> DataFrame:
-        return add_up(changes.dropna(subset=_SLOT).withColumnRenamed("sign", "n_trips"))
-
-    return RunningAggregate(spark, output_dir, tally, add_up)
-
-
 def run_zone_counts(
     spark: SparkSession, feed_path: str, zones_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep hourly counts per drop-off zone. A correction moves its trip out of the former count."""
+    """Keep hourly `totals` per drop-off zone. A correction takes its trip out of the old one."""
     zoning = Zoning.from_table(open_table(spark, zones_path))
     messages = read_stream(spark, feed_path, FEED_SCHEMA, pace)
     placed = zoning.assign(messages, {"dropoff_cluster": DROPOFF}).select(
         "id", *VERSION, "dropoff_cluster", hour_start(hour_number(PICKUP_TIME)).alias("hour_start")
     )
-    totals = hourly_zone_totals(spark, output_dir)
+    totals = RunningAggregate(spark, output_dir, _hourly_counts, _BY_ZONE_HOUR)
     consume(placed, lambda batch, _: totals.apply(batch), output_dir, pace)
     return totals.read()
 
@@ -103,3 +86,7 @@ def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per drop-off zone and pickup hour, after streaming the whole feed."""
     feed, zones = table_path(data_dir, "trip_feed"), table_path(data_dir, "zone_centers")
     return run_zone_counts(spark, feed, zones, scratch_path(spark, "counts"))
+
+
+def _hourly_counts(changes: DataFrame) -> DataFrame:
+    return _BY_ZONE_HOUR.merge(changes.selectExpr(*_BY_ZONE_HOUR.keys, "sign AS n_trips").dropna())

@@ -13,17 +13,15 @@ from kerbline.operators.group_stats import SPEED
 from kerbline.operators.joins import fixed_bytes, lookup_join
 from kerbline.operators.traffic import TRAILING_COUNT, with_trailing_count
 from kerbline.schema import PICKUP_TIME, TRIP_SCHEMA, UNLABELLED_SCHEMA
-from kerbline.sources.commits import StoredTable
 from kerbline.sources.folders import scratch_path
+from kerbline.sources.stored import Latest, StoredTable
 from kerbline.sources.tables import open_table, read_trips, table_path
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 MONITORED_FEATURES = ("passenger_count", "pickup_hour", "distance_haversine")
 
-
-def trailing_counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that `run_trailing_counts` maintains."""
-    return StoredTable(spark, output_dir, _highest, cluster_by=[PICKUP_TIME, "id"])
+# A late trip can only raise counts, so a trip's highest stored count is its current one.
+_HIGHEST_COUNT = Latest(keys=["id"], order=[TRAILING_COUNT])
 
 
 def run_trailing_counts(
@@ -33,7 +31,7 @@ def run_trailing_counts(
 
     A batch recounts only the clock hours next to its own pickups and stores only what changed.
     """
-    table = trailing_counts(spark, output_dir)
+    table = StoredTable(spark, output_dir, _HIGHEST_COUNT, cluster_by=[PICKUP_TIME, "id"])
 
     def store(arrivals: DataFrame, label: str) -> None:
         if not table.exists():
@@ -141,12 +139,8 @@ def _counted_near(table: StoredTable, arrivals: DataFrame) -> DataFrame:
     # The plain time range reaches the Parquet scan and skips the files of other periods.
     in_period = F.col(PICKUP_TIME).between(begin, end + F.expr("INTERVAL 1 HOUR"))
     counts = table.scan().where(in_period)
-    return _highest(lookup_join(counts, hours, {"hour": hour}, "semi", fixed_bytes(n_hours, 1)))
-
-
-def _highest(counts: DataFrame) -> DataFrame:
-    """A late trip can only raise counts, so each trip's highest stored count is the current one."""
-    return counts.groupBy("id", PICKUP_TIME).agg(F.max(TRAILING_COUNT).alias(TRAILING_COUNT))
+    near = lookup_join(counts, hours, {"hour": hour}, "semi", fixed_bytes(n_hours, 1))
+    return _HIGHEST_COUNT.merge(near)
 
 
 def _moments(trips: DataFrame, prefix: str, *groups: str) -> DataFrame:

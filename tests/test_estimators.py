@@ -25,7 +25,7 @@ from kerbline.learning.selection import (
 )
 from kerbline.learning.svr import LinearSvr
 from kerbline.learning.training_set import TrainingSet
-from kerbline.operators import partials
+from kerbline.operators import joins, partials
 from kerbline.stages.base import save_and_reload
 from tests import brute_force
 from tests.support import assert_same_rows, column
@@ -132,11 +132,13 @@ def test_a_forest_beats_the_mean_on_rows_it_never_saw(folds):
 
 def test_a_forest_too_large_to_broadcast_scores_the_same(table, monkeypatch):
     model = RandomForest(**COLUMNS, n_trees=3).fit(table)
-    in_place = model.transform(table).toPandas()
+    repeated_ids = table.withColumns({"place": F.col("id"), "id": F.col("id") % 7})
+    in_place = model.transform(repeated_ids).toPandas()
     monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(forest, "MAX_SCORED_ROWS", 100)
-    by_branch = model.transform(table).toPandas()
-    both = in_place.merge(by_branch, on="id", validate="one_to_one")
+    monkeypatch.setattr(forest, "MAX_SCORED_ROWS", 40)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    by_branch = model.transform(repeated_ids).toPandas()
+    both = in_place.merge(by_branch, on="place", validate="one_to_one")
     assert len(both) == len(in_place)
     np.testing.assert_allclose(both.prediction_x, both.prediction_y)
     n_leaves = both.groupby([f"{LEAF}_x", f"{LEAF}_y"]).ngroups

@@ -5,7 +5,7 @@ import pytest
 from kerbline.plans.feed import run_merge, run_refresh
 from kerbline.plans.feed_sql import CURRENT_GROUP_MEANS, MERGED_TRIPS
 from kerbline.schema import FEED_SCHEMA, LABEL
-from kerbline.sources import commits
+from kerbline.sources import stored
 from kerbline.sources.tables import load_table, open_table, table_path
 from tests.support import assert_same_rows, message, run_sql, stop_before_commit, trip, write_rows
 
@@ -47,7 +47,7 @@ def test_merges_may_stop_overlap_and_repeat(spark, awkward_dir, paths):
 
 
 def test_refreshes_may_stop_overlap_and_repeat(spark, awkward_dir, paths, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 3)
+    monkeypatch.setattr(stored, "MAX_BATCHES", 3)
     trips, half, whole, output = paths
     run_refresh(spark, trips, half, output, n_batches=1)
     for table in ("changes", "totals"):

@@ -4,10 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from kerbline.sources import commits, folders
-from kerbline.sources.commits import CommitLog, StoredTable, publish
+from kerbline.sources import folders, stored
+from kerbline.sources.commits import CommitLog
+from kerbline.sources.stored import StoredTable, Summed, publish
 from kerbline.sources.tables import open_table
 from tests.support import column, stop_before_commit
 
@@ -34,15 +34,11 @@ def test_nothing_that_was_in_the_output_path_is_removed(spark, tmp_path):
 
 
 def test_batches_are_folded_and_their_labels_remembered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 3)
-
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
+    monkeypatch.setattr(stored, "MAX_BATCHES", 3)
     for number in [0, 1, 2, 2, 3, 4, 5, 0]:
-        totals = StoredTable(spark, str(tmp_path), add_up, cluster_by=["id"])
+        totals = StoredTable(spark, str(tmp_path), Summed(["id"]), cluster_by=["id"])
         totals.add(spark.range(number + 1).selectExpr("id", "1L AS n"), f"batch{number}")
-    assert column(totals.read(), "n") == [6, 5, 4, 3, 2, 1]
+    assert column(open_table(spark, str(tmp_path)), "n") == [6, 5, 4, 3, 2, 1]
     assert len(CommitLog(spark, str(tmp_path)).live()) <= 3
 
 

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.schema import FEED_SCHEMA, LABEL, UNLABELLED_SCHEMA
-from kerbline.sources import commits
-from kerbline.sources.commits import publish
-from kerbline.sources.tables import load_table, read_trips, table_path
+from kerbline.sources import stored
+from kerbline.sources.stored import StoredTable, publish
+from kerbline.sources.tables import load_table, open_table, read_trips, table_path
 from kerbline.streaming import feed, feed_sql, trips, trips_sql
 from kerbline.streaming.runner import Pace
 from tests.support import (
@@ -50,7 +50,7 @@ every_stream = pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: str
 
 @every_stream
 def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, monkeypatch, stream):
-    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr(stored, "MAX_BATCHES", 2)
     rows = pq.read_table(table_path(awkward_dir, stream.source))
     parts = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     (tmp_path / "in").mkdir()
@@ -82,9 +82,9 @@ def test_a_late_trip_revises_only_the_counts_of_its_own_hour(spark, tmp_path):
     write_rows(tmp_path / "in" / "first", [trip(n, minute) for n, minute in enumerate(minutes)])
     trips.run_trailing_counts(spark, source, output)
     write_rows(tmp_path / "in" / "late", [trip(9, 20)])
-    counts = trips.run_trailing_counts(spark, source, output)
-    assert column(counts, "count_60min") == [1, 1, 2, 3, 3, 2, 1, 2]
-    _, revisions = trips.trailing_counts(spark, output).last_batch()
+    trips.run_trailing_counts(spark, source, output)
+    assert column(open_table(spark, output), "count_60min") == [1, 1, 2, 3, 3, 2, 1, 2]
+    _, revisions = StoredTable(spark, output).last_batch()
     assert column(revisions, "id") == ["id00003", "id00004", "id00009"]
 
 
