@@ -21,6 +21,7 @@ from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
 from kerbline.operators.partials import Reduction, freeze_imports
 
 MAX_BRANCH_ROWS = 100_000
+MAX_BRANCH_TASKS = 2**16
 # However small the table, a branch takes no more than this share of it, which keeps cores busy.
 MAX_BRANCH_SHARE = 0.25
 # A shuffle costs about as much as this many histogram passes.
@@ -118,7 +119,7 @@ def grow_branches(
     cores = training.spark.sparkContext.defaultParallelism
     n_buds = sum(map(len, buds))
     n_rows = sum(pooled_stats(training.stats, plan.folds).n_rows for plan in plans)
-    n_tasks = min(n_buds, max(cores, n_rows // MAX_BRANCH_ROWS))
+    n_tasks = min(n_buds, MAX_BRANCH_TASKS, max(cores, n_rows // MAX_BRANCH_ROWS))
     packed_rows = training.emit(pack_rows, PIECE_SCHEMA).repartition(n_tasks, "tree", "root")
     return packed_rows.groupBy("tree", "root").applyInArrow(grow, PIECE_SCHEMA)
 

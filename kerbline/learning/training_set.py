@@ -5,7 +5,6 @@ nothing. The blocks are stored in the shared folder and cached from there: a los
 re-read, and the plan stays the same size however long training runs.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -100,10 +99,9 @@ class TrainingSet:
         self._dtype = dtype
         self._blocks: DataFrame | None = None
         self._folder: OwnFolder | None = None
+        self._n_tasks = 0
         row_bytes = self.n_features * np.dtype(dtype).itemsize + 8 * (2 + n_models)
         size = pooled_stats(stats, stats).n_rows * row_bytes
-        busy = min(self.spark.sparkContext.defaultParallelism, size // MIN_PARTITION_BYTES)
-        self.n_tasks = max(busy, math.ceil(size / PARTITION_BYTES))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, pieces in groupby(_split_by_fold(batches), key=lambda piece: piece[0][0]):
@@ -113,7 +111,7 @@ class TrainingSet:
                     arrays = encode(as_matrix(features)), label.to_numpy(), ticket.to_numpy(), state
                     yield _write_block(Block(fold.as_py(), *arrays))
 
-        self._store(self._arranged(rows).mapInArrow(pack, _BLOCK_SCHEMA))
+        self._store(self._arranged(rows, size).mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -125,7 +123,7 @@ class TrainingSet:
         self, summarise: Callable[[Block], Iterable[tuple[int, np.ndarray]]], reduction: Reduction
     ) -> dict[int, np.ndarray]:
         """One pass: the keyed arrays that `summarise` yields per block, merged over all blocks."""
-        return reduce_pass(self._blocks, self._per_block(summarise), reduction, self.n_tasks)
+        return reduce_pass(self._blocks, self._per_block(summarise), reduction, self._n_tasks)
 
     def emit(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         return self._blocks.mapInArrow(self._per_block(rows_of), schema)
@@ -136,17 +134,25 @@ class TrainingSet:
 
         self._store(self.emit(rewrite, _BLOCK_SCHEMA))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Equal partitions in a repeatable order, each holding as few folds as possible."""
+    def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
+        """The rows sorted by fold within their partitions.
+
+        A large table stays where it is. One that a single wave of tasks can cover is dealt out
+        evenly first, with as few folds per task as possible, since each pass waits for the slowest.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if size > cores * PARTITION_BYTES:
+            return rows.sortWithinPartitions(FOLD)
+        n_tasks = min(cores, max(1, size // MIN_PARTITION_BYTES))
         sizes = np.zeros(max(self.stats) + 1)
         sizes[list(self.stats)] = [fold.n_rows for fold in self.stats.values()]
-        widths = sizes / sizes.sum() * self.n_tasks
+        widths = sizes / sizes.sum() * n_tasks
         middle, width = (
             constant_array(values.tolist(), "double")[F.col(FOLD)]
             for values in (widths.cumsum() - widths / 2, widths)
         )
         partition = F.floor(middle + width * (F.col("ticket") / 2.0**64)).cast("int")
-        return rows.repartitionById(self.n_tasks, partition).sortWithinPartitions(FOLD, "ticket")
+        return rows.repartitionById(n_tasks, partition).sortWithinPartitions(FOLD, "ticket")
 
     def _per_block(self, function: Callable[[Block], Iterable]) -> Callable[[Iterator], Iterator]:
         dtype = self._dtype
@@ -164,7 +170,9 @@ class TrainingSet:
         blocks.write.options(**_LARGE_VALUES).parquet(folder.path)
         self._release()
         self._folder = folder
-        self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path).persist()
+        self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path)
+        self._n_tasks = self._blocks.select(FOLD).rdd.getNumPartitions()
+        self._blocks.persist()
 
     def _release(self) -> None:
         if self._folder:

@@ -58,13 +58,10 @@ def reduce_pass(
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_imports()
-        parts = defaultdict(list)
-        for key, value in summarise(batches):
-            parts[key].append(value)
-        if parts:
-            values = [reduction.merge(arrays).tobytes() for arrays in parts.values()]
-            tasks = [TaskContext.get().partitionId()] * len(parts)
-            yield pa.record_batch({"key": list(parts), "task": tasks, "value": values})
+        for merged in _merge_in_task(summarise(batches), reduction):
+            values = [array.tobytes() for array in merged.values()]
+            tasks = [TaskContext.get().partitionId()] * len(merged)
+            yield pa.record_batch({"key": list(merged), "task": tasks, "value": values})
 
     ship_library(rows.sparkSession)
     partials = rows.mapInArrow(merge_partition, _SCHEMA)
@@ -92,6 +89,25 @@ def freeze_imports() -> None:
     gc.freeze()
 
 
+def _merge_in_task(
+    results: Iterable[tuple[int, np.ndarray]], reduction: Reduction
+) -> Iterator[dict[int, np.ndarray]]:
+    """A task's results merged by key: all at once, or in portions if they would fill its memory."""
+    parts, n_bytes = defaultdict(list), 0
+    for key, value in results:
+        parts[key].append(value)
+        n_bytes += value.nbytes
+        if n_bytes > 2 * MERGE_BYTES:
+            for arrays in parts.values():
+                arrays[:] = [reduction.merge(arrays)]
+            n_bytes = sum(array.nbytes for [array] in parts.values())
+            if n_bytes > MERGE_BYTES:
+                yield {key: array for key, [array] in parts.items()}
+                parts, n_bytes = defaultdict(list), 0
+    if parts:
+        yield {key: reduction.merge(arrays) for key, arrays in parts.items()}
+
+
 def _merge_in_groups(partials: DataFrame, reduction: Reduction, n_groups: int) -> DataFrame:
     def merge_group(group: pa.Table) -> pa.Table:
         [(key, arrays)] = _by_key(group, reduction.dtype).items()

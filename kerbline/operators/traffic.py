@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_SECONDS, epoch_seconds, hour_number, nearest_hour_number
-from kerbline.functions.geometry import DROPOFF
 from kerbline.operators.frames import trip_key
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.ordering import KeyRanges
@@ -52,11 +51,12 @@ def with_trailing_count(trips: DataFrame, seconds: int = HOUR_SECONDS) -> DataFr
 
 def hourly_zone_counts(trips: DataFrame) -> DataFrame:
     """`n_trips` per `dropoff_cluster` and numbered pickup `hour`. Empty pairs have no row."""
-    known = F.col(PICKUP_TIME).isNotNull() & DROPOFF.is_complete()
+    # Filtering on the zone itself would make Spark work it out a second time.
     return (
-        trips.where(known)
+        trips.where(F.col(PICKUP_TIME).isNotNull())
         .groupBy("dropoff_cluster", hour_number(PICKUP_TIME).alias("hour"))
-        .agg(F.count("*").alias("n_trips"))
+        .agg(F.count("dropoff_cluster").alias("n_trips"))
+        .where("n_trips > 0")
     )
 
 

@@ -24,23 +24,33 @@ def clean(trips: DataFrame) -> DataFrame:
 
 
 def run_cleaning(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Clean a trip table or CSV exports, store the training table and return it as read back."""
+    """Clean a trip table or CSV exports, store the training table and return it as read back.
+
+    A few trips that last for days or start at (0, 0) would dominate any squared error, so they go.
+    Each surviving trip keeps its id, eight standardised features and its duration in seconds.
+    """
     cleaned = clean(read_trips(spark, input_path, keep_unknown=False))
     return publish(cleaned.withColumn(LABEL, F.col(LABEL).cast("double")), output_path)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job on the trip table."""
+    """The trip table without outliers and standardised, as `run_cleaning` stores it."""
     return run_cleaning(spark, table_path(data_dir, "trips"), scratch_path(spark, "cleaned"))
 
 
 def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job on the raw CSV exports."""
+    """The same training table, made from the well-formed lines of the raw CSV exports.
+
+    A line that an export repeats counts as often as it occurs, so ids may repeat.
+    """
     return run_cleaning(spark, table_path(data_dir, "trip_lines"), scratch_path(spark, "cleaned"))
 
 
 def run_scaling(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Store standardised `features` vectors and `labels` of all trips, and return them rejoined."""
+    """Store standardised `features` vectors and `labels` of all trips, and return them rejoined.
+
+    Nothing is filtered and nulls stay null, so this shows how a model would see the outliers.
+    """
     scaled = _standardise_all(read_trips(spark, input_path, keep_unknown=False))
     vectors = scaled.select("id", as_vector(BASIC_FEATURES).alias("features"))
     features = publish(vectors, f"{output_dir}/features")
@@ -49,7 +59,7 @@ def run_scaling(spark: SparkSession, input_path: str, output_dir: str) -> DataFr
 
 
 def scale_trips_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaling job on the trip table."""
+    """Every trip's standardised features and its label, as `run_scaling` stores them."""
     return run_scaling(spark, table_path(data_dir, "trips"), scratch_path(spark, "scaled"))
 
 
@@ -64,12 +74,18 @@ def sample_cleaned_trips(spark: SparkSession, data_dir: str, size: int = 1000) -
 
 
 def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose duration lies within two deviations of the median."""
+    """The trips whose duration lies within two sample deviations of the exact median.
+
+    Columns are unchanged. Trips without a duration go, and so do all if fewer than two have one.
+    """
     return remove_outliers(load_table(spark, data_dir, "trips"), [LABEL])
 
 
 def outlier_cascade_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds of each step of outlier removal, and how many trips it costs."""
+    """The bounds of each step of outlier removal, and how many trips it costs.
+
+    This explains where a training table lost its rows. A missing value fails its column's step.
+    """
     measures = trip_measures(load_table(spark, data_dir, "trips"))
     fences = fit_fences(measures, MEASURES)
     return fence_report(fences, measures.where(inside(fences)))
@@ -87,12 +103,19 @@ def run_outlier_removal(
 
 
 def outlier_cascade_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outlier removal on the trip table with approximate medians, in one scan per step."""
+    """Outlier removal in one scan per step, for very large tables; returns the steps' report.
+
+    A median may be off by 0.05% of the ranks. Deviations and counts are exact.
+    """
     return run_outlier_removal(spark, table_path(data_dir, "trips"), scratch_path(spark, "inliers"))
 
 
 def apply_fitted_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits the cleaning chain plus a custom stage, and applies a saved copy to unlabelled trips."""
+    """Fits the cleaning chain plus a custom stage, and applies a saved copy to unlabelled trips.
+
+    New trips must be scaled as the training trips were, not by their own mean, and none may be
+    dropped as an outlier. The custom stage here turns the store-and-forward flag into 0 or 1.
+    """
     chain = cleaning_pipeline(TableFunction.of(encode_flag), keep=[FLAG])
     fitted = for_scoring(chain.fit(load_table(spark, data_dir, "trips")))
     reloaded = save_and_reload(spark, fitted, scratch_path(spark, "chain"))
@@ -100,7 +123,10 @@ def apply_fitted_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures ranked by correlation with the duration, before and after outlier removal."""
+    """The measures ranked by correlation with the duration, before and after outlier removal.
+
+    The datasets are 'all' and 'cleaned'. Their contrast shows how much signal the outliers hide.
+    """
     measures = trip_measures(load_table(spark, data_dir, "trips"))
     datasets = {"all": measures, "cleaned": remove_outliers(measures, MEASURES)}
     ranks = [
@@ -112,13 +138,16 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight cleaned features and their 36 pairwise products."""
+    """The eight cleaned features and their 36 pairwise products, named like `a_x_b`.
+
+    The products let a linear model follow curves and interactions. They are not scaled again.
+    """
     terms = (term.alias(name) for name, term in polynomial_terms(BASIC_FEATURES).items())
     return clean(load_table(spark, data_dir, "trips")).select("id", *terms, LABEL)
 
 
 def polynomial_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 44 polynomial terms ranked by correlation with the duration."""
+    """The 44 polynomial terms ranked by correlation with the duration, to see if any helps."""
     expanded = polynomial_features(spark, data_dir)
     scores = correlate(expanded, expanded.drop("id").columns).against(LABEL)
     del scores[LABEL]

@@ -28,7 +28,11 @@ PER_TRIP_FEATURES = (
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and missing rate of the per-trip features in both splits, and their gaps."""
+    """Mean, deviation and missing rate of the per-trip features in both splits, and their gaps.
+
+    A large gap warns that a model's validation error will not carry over to the unlabelled trips.
+    The gap between the means is in units of the splits' average deviation.
+    """
     pooled = load_both_splits(spark, data_dir)
     dated = Calendar(learn_from=LABELLED).fit(pooled).transform(pooled)
     return compare_splits(encode_flag(add_geometry(dated)), PER_TRIP_FEATURES)
@@ -40,7 +44,10 @@ def top_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift report over all 52 inputs of the full model."""
+    """The drift report over all 52 inputs of the full model, with the given zones.
+
+    Beyond the per-trip features, this catches group statistics that unlabelled trips often lack.
+    """
     pooled = load_both_splits(spark, data_dir)
     features = with_features(pooled, given_zones(spark, data_dir), LABELLED)
     return compare_splits(features, MODEL_FEATURES)

@@ -23,7 +23,10 @@ PLAUSIBLE_SECONDS = 20_000
 
 
 def run_exploration(spark: SparkSession, input_path: str, report_dir: str) -> DataFrame:
-    """Write `summary`, `histograms` and `correlations` of the raw trips; return the summary."""
+    """Write `summary`, `histograms` and `correlations` of the raw trips; return the summary.
+
+    The report covers the nine measures, with times as epoch seconds and outliers included.
+    """
     measures = trip_measures(read_trips(spark, input_path, keep_unknown=False))
     publish(profiling.histograms(measures, MEASURES), f"{report_dir}/histograms")
     correlations = correlate(measures, MEASURES)
@@ -43,7 +46,7 @@ def run_exploration(spark: SparkSession, input_path: str, report_dir: str) -> Da
 
 
 def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration report of the trip table."""
+    """Per measure: its fill, moments, extremes, median and correlation with the duration."""
     return run_exploration(spark, table_path(data_dir, "trips"), scratch_path(spark, "report"))
 
 
@@ -58,7 +61,10 @@ def describe_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's type and fill in both splits, and whether a model can use it."""
+    """Each column's type and fill in both splits, and whether a model can use it.
+
+    A usable column is one that both splits have and that is neither the id nor the pickup time.
+    """
     labelled = load_table(spark, data_dir, "trips")
     unlabelled = load_table(spark, data_dir, "unlabelled_trips")
     train_rows, train_counts = profiling.count_values(labelled)
@@ -77,7 +83,7 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin histograms of the recorded numbers."""
+    """Ten-bin histograms of the recorded numbers, over their whole range and with empty bins."""
     return profiling.histograms(load_table(spark, data_dir, "trips"), RECORDED, bins=10)
 
 
@@ -90,12 +96,12 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of all pairs of the nine measures."""
+    """Pearson correlation of all pairs of the nine measures, over the trips that have both."""
     return correlate(trip_measures(load_table(spark, data_dir, "trips")), MEASURES).as_table(spark)
 
 
 def trip_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest pickup and the longest trip."""
+    """The earliest pickup and the longest trip, in seconds and in whole hours, as one row."""
     return load_table(spark, data_dir, "trips").agg(
         F.min(PICKUP_TIME).alias("earliest_pickup"),
         F.max(LABEL).alias("longest_seconds"),
@@ -114,7 +120,11 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean trip speed in metres per second by hour of day, weekday and hour of week."""
+    """Mean trip speed in metres per second by hour of day, weekday and hour of week.
+
+    This shows the rush hours. It averages the trips' own speeds as the crow flies, so every trip
+    weighs the same however long it is.
+    """
     trips = load_table(spark, data_dir, "trips").withColumns(calendar_columns())
     dimensions = single_keys(["pickup_hour", "pickup_weekday", "pickup_week_hour"])
     return group_statistics(trips, dimensions).select(
@@ -126,7 +136,10 @@ def speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose duration is more than a second off their times. Logs if there are any."""
+    """The trips whose duration is more than a second off their times. Logs if there are any.
+
+    Such a trip has a wrong label or a wrong time. One that lacks either cannot be checked.
+    """
     trips = load_table(spark, data_dir, "trips").select("id", PICKUP_TIME, DROPOFF_TIME, LABEL)
     mismatches = duration_mismatches(trips)
     report_verdict(mismatches)
@@ -134,7 +147,10 @@ def duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each split's trips start and end, as counts on a fine grid over the city."""
+    """Where each split's trips start and end, as counts on a fine grid over the city.
+
+    Cells are a thousandth of a degree wide. Drawn as maps, they show if the splits cover one area.
+    """
     return (
         stack_points(load_both_splits(spark, data_dir), "split")
         .where(CITY.contains(PLACE))
@@ -149,7 +165,10 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per minute of duration against passengers, and against whole kilometres."""
+    """Trips per minute of duration against passengers, and against whole kilometres.
+
+    These are scatter plots as counts, so that they stay small however many trips there are.
+    """
     return (
         load_table(spark, data_dir, "trips")
         .where(F.col(LABEL) < PLAUSIBLE_SECONDS)

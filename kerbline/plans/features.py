@@ -93,18 +93,18 @@ def run_split_features(
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job on the trip table, with the given zones."""
+    """The 47 features and the label of every trip, with the given zones."""
     trips, zones = table_path(data_dir, "trips"), table_path(data_dir, "zone_centers")
     return run_features(spark, trips, scratch_path(spark, "features"), zones)
 
 
 def trip_features_fitted_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job on the trip table, with 100 zones learned from its trip ends."""
+    """The 47 features and the label of every trip, with 100 zones learned from the trip ends."""
     return run_features(spark, table_path(data_dir, "trips"), scratch_path(spark, "features"))
 
 
 def train_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job on both splits, with the given zones."""
+    """The same 52 features for every labelled and unlabelled trip, with the given zones."""
     return run_split_features(
         spark,
         table_path(data_dir, "trips"),
@@ -115,7 +115,10 @@ def train_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar fields, time since the first labelled pickup and the nearest hour of each trip."""
+    """Calendar fields, time since the first labelled pickup and the nearest hour of each trip.
+
+    Weekdays count from Monday as 0. An unlabelled trip before that pickup has a negative time.
+    """
     pooled = load_both_splits(spark, data_dir)
     nearest_hour = hour_start(nearest_hour_number(PICKUP_TIME)).alias("pickup_datetime_group")
     dated = Calendar(learn_from=LABELLED).fit(pooled).transform(pooled)
@@ -131,26 +134,36 @@ def trip_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ends of each trip on the principal axes of all ends, and the distance along them."""
+    """Both ends of each trip on the principal axes of all ends, and the distance along them.
+
+    Trees split along axes, and distance along a street grid says more than the straight line.
+    """
     trips = load_table(spark, data_dir, "trips")
     return Rotation().fit(trips).transform(trips).select("id", *ROTATION_FEATURES)
 
 
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The given zone nearest to each end of every trip of both splits."""
+    """The given zone nearest to each end of every trip of both splits, however far it is."""
     zoned = given_zones(spark, data_dir).transform(load_both_splits(spark, data_dir))
     return zoned.select("split", "id", *ZONE_FEATURES)
 
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean speed and mean log duration for each value of six time and zone keys."""
+    """Mean speed and mean log duration for each value of six time and zone keys.
+
+    These lookup tables tell a model how traffic usually is at a trip's time and in its zones.
+    """
     trips = load_table(spark, data_dir, "trips")
     keyed = Pipeline(stages=key_stages(given_zones(spark, data_dir))).fit(trips).transform(trips)
     return group_statistics(keyed, single_keys(MEAN_KEYS)).withColumnRenamed("key_set", "key_name")
 
 
 def supported_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and mean speed of the cells, zone hours and zone pairs with more than 100 trips."""
+    """Count and mean speed of the cells, zone hours and zone pairs with more than 100 trips.
+
+    The mean of a thinner group would be mostly noise. `key_value` joins a group's keys by commas,
+    with a cell given as the hundredths of a degree of a trip's midpoint.
+    """
     keyed = _with_fine_keys(load_table(spark, data_dir, "trips"), given_zones(spark, data_dir))
     return group_statistics(keyed, SUPPORTED_KEY_SETS).drop(LOG_DURATION)
 
@@ -162,7 +175,10 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_unlabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22 group statistics, learned from labelled trips, of every unlabelled trip."""
+    """The 22 group statistics, learned from labelled trips, of every unlabelled trip.
+
+    A trip gets nulls, not zeros, for a group that is unknown or too thin.
+    """
     stages = [*key_stages(given_zones(spark, data_dir)), GroupStatistics()]
     encoder = Pipeline(stages=stages).fit(load_table(spark, data_dir, "trips"))
     encoded = encoder.transform(load_table(spark, data_dir, "unlabelled_trips"))
@@ -170,13 +186,20 @@ def encode_unlabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trip of both splits, the pickups across the city in the hour up to it."""
+    """For every trip of both splits, the pickups across the city in the hour up to it.
+
+    This measures how busy the streets are. A trip counts itself, but not one exactly an hour
+    before.
+    """
     counted = traffic.with_trailing_count(load_both_splits(spark, data_dir))
     return counted.select("split", "id", traffic.TRAILING_COUNT)
 
 
 def rolling_zone_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips heading to each zone per hour, smoothed over four hours."""
+    """Trips heading to each zone per hour, smoothed over the non-empty of the last four hours.
+
+    `shifted_hour`, two hours earlier, is the pickup hour whose trips are given that mean.
+    """
     zoned = given_zones(spark, data_dir).transform(load_table(spark, data_dir, "trips"))
     return traffic.smoothed_zone_counts(zoned).select(
         "dropoff_cluster",
@@ -188,7 +211,11 @@ def rolling_zone_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trip of both splits, the smoothed hourly traffic to its drop-off zone."""
+    """For every trip of both splits, the smoothed hourly traffic to its drop-off zone.
+
+    It spans from one hour before to two after the hour nearest to the pickup, and is 0 if no trip
+    heads to the zone in the last of those hours.
+    """
     zoned = given_zones(spark, data_dir).transform(load_both_splits(spark, data_dir))
     counted = traffic.with_zone_inflow(zoned, traffic.inflow_table(zoned))
     return counted.select("split", "id", "dropoff_cluster", traffic.INFLOW)

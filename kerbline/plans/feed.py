@@ -38,7 +38,10 @@ def run_merge(spark: SparkSession, trips_path: str, feed_path: str, target_path:
 
 
 def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip table with the whole feed merged in."""
+    """The trip table with the whole feed merged in: one row per id, from its latest message.
+
+    `outcome` says whether a trip was 'kept', 'updated' or 'inserted'.
+    """
     trips, feed = table_path(data_dir, "trips"), table_path(data_dir, "trip_feed")
     return run_merge(spark, trips, feed, scratch_path(spark, "merged"))
 

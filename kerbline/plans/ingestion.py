@@ -31,17 +31,23 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion job on the raw CSV exports."""
+    """The typed trips of all well-formed lines of the raw CSV exports, each with its file name."""
     return run_ingestion(spark, table_path(data_dir, "trip_lines"), scratch_path(spark, "ingested"))
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each export are accepted, and how many rejected for each reason."""
+    """How many lines of each export are accepted, and how many rejected for each reason.
+
+    `first_line_no` points at an example to look at.
+    """
     return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).outcomes()
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each export would get if no schema were declared."""
+    """The type that each column of each export would get if no schema were declared.
+
+    One damaged field turns a whole column into strings, which is why the jobs declare theirs.
+    """
     return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).inferred_types()
 
 

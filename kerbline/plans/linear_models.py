@@ -29,7 +29,10 @@ EPSILON_GRIDS = (grid(epsilon=[0.1, 1.0, 10.0]), grid(epsilon=[0.0, 0.01, 0.1]))
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-fold errors of least squares, with and without outliers."""
+    """Ten-fold errors of least squares on the 'complete' trips and on the 'cleaned' ones.
+
+    The gap between the two is the price of the outliers. Folds are contiguous in id order.
+    """
 
     def validate(dataset: str) -> DataFrame:
         if dataset == "cleaned":
@@ -54,7 +57,10 @@ def linear_model_evaluation(
 
 
 def linear_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicts unlabelled trips by least squares on what is known when a trip starts."""
+    """Predicts unlabelled trips by least squares on what is known when a trip starts.
+
+    The model is fitted on cleaned trips. A trip that lacks a feature gets no prediction.
+    """
     cleaned = marked_trips(spark, data_dir).where(IN_TRAINING)
     model = LeastSquares(features=UPFRONT_FEATURES).fit(cleaned)
     scored = model.transform(trip_measures(load_table(spark, data_dir, "unlabelled_trips")))
@@ -69,7 +75,11 @@ def linear_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of support-vector regression on the standardised cleaned trips."""
+    """The weights of support-vector regression on the standardised cleaned trips.
+
+    Its loss grows with the error and not with the square, so wrong labels pull on it less. Every
+    row repeats the value of the minimised objective.
+    """
     cleaned = stored_cleaned(marked_trips(spark, data_dir))
     scaled = Standardizer().fit(cleaned).transform(cleaned)
     estimator = LinearSvr(features=BASIC_FEATURES)
@@ -108,13 +118,13 @@ def svr_epsilon_search(
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored formula's prediction for every unlabelled trip."""
+    """Every stored formula's prediction for every unlabelled trip, in seconds and unclipped."""
     formulas = all_formulas(load_table(spark, data_dir, "linear_models"))
     return apply_formulas(load_table(spark, data_dir, "unlabelled_trips"), formulas)
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored formula's errors on the labelled trips."""
+    """Every stored formula's errors on the labelled trips, outliers included, to pick the best."""
     models = load_table(spark, data_dir, "linear_models")
     scored = apply_formulas(load_table(spark, data_dir, "trips"), all_formulas(models))
     every_model = scored.unionByName(models.select("model_id"), allowMissingColumns=True)

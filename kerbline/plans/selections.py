@@ -16,7 +16,7 @@ _AFTER_ALL_TIMES = 2**62
 def filter_trips(
     spark: SparkSession, data_dir: str, before: str = "2016-01-02", under_seconds: int = 100_000
 ) -> DataFrame:
-    """The trips that began before a cut-off and are not absurdly long."""
+    """The trips that began before a cut-off and are not absurdly long, to plot them over time."""
     early = F.col(PICKUP_TIME) < F.lit(before).cast("timestamp_ntz")
     plausible = (F.col(LABEL) < PLAUSIBLE_SECONDS).alias(f"under_{PLAUSIBLE_SECONDS}")
     trips = load_table(spark, data_dir, "trips").where(early & (F.col(LABEL) < under_seconds))
@@ -24,7 +24,7 @@ def filter_trips(
 
 
 def sample_trips(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
-    """A repeatable uniform sample for plotting."""
+    """A repeatable uniform sample of exactly `size` trips, for plotting."""
     return sample_rows(load_table(spark, data_dir, "trips"), size)
 
 

@@ -29,7 +29,10 @@ def run_zoning(spark: SparkSession, input_path: str, output_path: str) -> DataFr
 
 
 def fit_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones learned from all ends of the labelled trips."""
+    """100 zones learned by k-means from all ends of the labelled trips.
+
+    Zones come out small where trips are dense, so each has enough trips for its own statistics.
+    """
     return zone_table(load_table(spark, data_dir, "trips"))
 
 

@@ -215,6 +215,13 @@ def test_a_random_draw_is_repeatable_and_without_repeats():
     assert draw(candidates, 99) == candidates
 
 
+def test_a_large_table_is_trained_on_where_it_lies(folds, monkeypatch):
+    estimator = GradientBoosting(**COLUMNS, n_trees=2, row_share=0.7)
+    dealt_out = held_out_mse(estimator, folds, [{}])
+    monkeypatch.setattr("kerbline.learning.training_set.PARTITION_BYTES", 1)
+    np.testing.assert_allclose(held_out_mse(estimator, folds, [{}]), dealt_out)
+
+
 def test_training_is_unmoved_by_failed_tasks_lost_caches_and_shuffled_merges(
     spark, table, monkeypatch
 ):
