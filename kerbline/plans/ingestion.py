@@ -20,12 +20,15 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     trips = StoredTable(spark, f"{output_dir}/trips")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
     is_accepted = F.col("outcome") == ACCEPTED
-    checked = Exports.from_lines(_from_new_files(open_lines(spark, input_path), trips)).checked()
+    lines = open_lines(spark, input_path, skip=_files_in(trips) if trips.exists() else None)
+    checked = Exports.from_lines(lines).checked()
     checked = checked.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
     checked = materialize(checked.where(F.col("outcome") != BLANK), "checked")
     rejected = checked.where(~is_accepted).select(*LINE_SCHEMA.names, "outcome")
+    if quarantine.exists():
+        rejected = lookup_join(rejected, _files_in(quarantine), ["file_name"], "anti")
     # The quarantine goes first, because files that reach the trips are not looked at again.
-    quarantine.add(_from_new_files(rejected, quarantine))
+    quarantine.add(rejected)
     trips.add(checked.where(is_accepted).select("file_name", *TRIP_SCHEMA.names))
     return trips.read()
 
@@ -51,8 +54,5 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).inferred_types()
 
 
-def _from_new_files(lines: DataFrame, table: StoredTable) -> DataFrame:
-    if not table.exists():
-        return lines
-    loaded = materialize(table.read().select("file_name").distinct(), "loaded")
-    return lookup_join(lines, loaded, ["file_name"], "anti")
+def _files_in(table: StoredTable) -> DataFrame:
+    return materialize(table.read().select("file_name").distinct(), "files")

@@ -132,7 +132,7 @@ class Exports:
         return lines.withColumn("fields", split_fields("line_text"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files as `file_name`, `line_no` (from 1) and `line_text`.
 
     The sizes of a file's blocks turn tickets into line numbers. The tickets are stored first, so
@@ -150,7 +150,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "ticket + shift AS line_no", "line_text")
 
 
-def _ticketed_lines(spark: SparkSession, path: str) -> DataFrame:
+def _ticketed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A large file is read in many blocks, within each of which lines get consecutive tickets."""
     return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",

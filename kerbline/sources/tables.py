@@ -1,15 +1,20 @@
 """Opening input tables under their declared schemas."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from kerbline.operators.frames import pool_splits
+from kerbline.operators.frames import collect_bounded, pool_splits
+from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
 from kerbline.sources.csv_exports import Exports, read_lines
 from kerbline.sources.folders import leading_bytes, materialize
 from kerbline.sources.stored import StoredTable
 
+MAX_NEW_FILES = 2_000_000
+
 _PARQUET_MAGIC = b"PAR1"
 
 
@@ -35,12 +40,17 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 
-def open_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files, or a table of their lines, as `file_name`, `line_no` and `line_text`."""
-    lines = read_lines(spark, path) if _holds_text(spark, path) else open_table(spark, path)
+def open_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """Text files, or a table of their lines, as `file_name`, `line_no` and `line_text`.
+
+    The files whose `file_name` is in the table `skip` are left out.
+    """
+    if _holds_text(spark, path):
+        return read_lines(spark, path if skip is None else _files_other_than(spark, path, skip))
+    lines = open_table(spark, path)
     if not _holds_lines(lines):
         raise ValueError(f"{path} holds neither CSV files nor a table of their lines.")
-    return lines
+    return lines if skip is None else lookup_join(lines, skip, ["file_name"], "anti")
 
 
 def read_trips(
@@ -78,6 +88,14 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table.withColumns(declared).drop(*set(TRIP_SCHEMA.names).difference(schema.names))
 
 
+def _files_other_than(spark: SparkSession, path: str, skip: DataFrame) -> list[str]:
+    """A glob pattern for each such file. They come from the listing alone; no file is opened."""
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.selectExpr("path", "_metadata.file_path AS file_name")
+    others = collect_bounded(files.join(skip, "file_name", "anti"), MAX_NEW_FILES, "new files")
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in others]
+
+
 def _holds_text(spark: SparkSession, path: str) -> bool:
     is_stored = StoredTable(spark, path).exists()
     return not is_stored and leading_bytes(spark, path, 4) not in (b"", _PARQUET_MAGIC)

@@ -71,6 +71,22 @@ def test_ingestion_survives_a_stop_and_takes_each_file_once(spark, awkward_dir,
     assert_same_rows(quarantine, run_sql(rejected, awkward_dir))
 
 
+def test_ingestion_reads_only_the_files_that_are_new(spark, tmp_path):
+    exports, output = tmp_path / "in", str(tmp_path / "out")
+    exports.mkdir()
+    (exports / "day 1.csv").write_text("id\na\n")
+    run_ingestion(spark, str(exports), output)
+    (exports / "day 2 [100%].csv").write_text("id\nb\n")
+    for _ in range(2):
+        assert column(run_ingestion(spark, str(exports), output), "id") == ["a", "b"]
+
+
+def test_ingesting_a_table_of_lines_again_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        trips = run_ingestion(spark, table_path(awkward_dir, "trip_lines"), str(tmp_path))
+    assert_same_rows(trips, run_sql(ingestion_sql.INGESTED_TRIPS, awkward_dir))
+
+
 def test_ingestion_refuses_a_table_of_trips(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="neither CSV files nor"):
         run_ingestion(spark, table_path(awkward_dir, "trips"), str(tmp_path))

@@ -1,6 +1,9 @@
 """Streams end in the same tables however their input is batched, ordered and interrupted."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -104,3 +107,22 @@ def test_batch_jobs_see_only_the_latest_of_upserted_trips(spark, tmp_path):
         write_rows(tmp_path / "in" / str(number), [version], FEED_SCHEMA)
         feed.run_upserts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert column(read_trips(spark, str(tmp_path / "out")), LABEL) == [200]
+
+
+def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    pace, deadline = Pace(interval="100 milliseconds"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(trips.run_speed_profile, spark, str(source), output, pace)
+        try:
+            for number in range(2):
+                Path(write_rows(tmp_path / "staged", [trip(number)])).rename(source / str(number))
+                while not StoredTable(spark, output).has(f"batch{number}"):
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().first().n_trips == 2
