@@ -31,12 +31,12 @@ UNFIT_VALUES = [
 ]
 
 
-def write_awkward_tables(folder: Path) -> str:
+def write_awkward_tables(folder: Path, n_trips: int = 700) -> str:
     draws = random.Random(7)
-    trips = [*(random_trip(draws, number) for number in range(700)), *_special_trips()]
+    trips = [*(random_trip(draws, number) for number in range(n_trips)), *_special_trips()]
     # Some unlabelled trips reuse labelled ids, and one precedes every labelled trip.
-    unlabelled = [random_trip(draws, number) for number in range(650, 900)]
-    unlabelled.append(trip(900, pickup_datetime=datetime(2015, 12, 31, 23, 59, 59)))
+    unlabelled = [random_trip(draws, number) for number in range(n_trips - 50, n_trips * 9 // 7)]
+    unlabelled.append(trip(90_000, pickup_datetime=datetime(2015, 12, 31, 23, 59, 59)))
     tables = {
         "trips": trips,
         "unlabelled_trips": unlabelled,
@@ -78,15 +78,15 @@ def _special_trips() -> list[dict]:
         trip(0, id="", trip_duration=0),
         trip(0, id="Zé'\\", trip_duration=-1),
         trip(0, id="\U0001f695", trip_duration=-90),
-        trip(0, id="Ｙ", trip_duration=2_000_000),
+        trip(0, id="Ｙ", trip_duration=2_000_000, dropoff_longitude=-73.97),
         trip(0, id="x" * 300, dropoff_latitude=40.75, dropoff_longitude=-73.98),
-        trip(1000, pickup_latitude=0.0, pickup_longitude=0.0),
-        trip(1001, pickup_latitude=-0.004, dropoff_latitude=-0.001),
-        trip(1002, dropoff_latitude=40.70, dropoff_longitude=-73.98),
-        trip(1003, pickup_latitude=40.85, pickup_longitude=-74.03),
-        trip(1004, pickup_datetime=datetime(2016, 1, 1, 0, 30)),
-        trip(1005, pickup_datetime=datetime(2016, 1, 1, 1, 30), trip_duration=20_000),
-        trip(1006, pickup_datetime=datetime(2016, 1, 2)),
+        trip(91_000, pickup_latitude=0.0, pickup_longitude=0.0),
+        trip(91_001, pickup_latitude=-0.004, dropoff_latitude=-0.001),
+        trip(91_002, dropoff_latitude=40.70, dropoff_longitude=-73.98),
+        trip(91_003, pickup_latitude=40.85, pickup_longitude=-74.03),
+        trip(91_004, pickup_datetime=datetime(2016, 1, 1, 0, 30)),
+        trip(91_005, pickup_datetime=datetime(2016, 1, 1, 1, 30), trip_duration=20_000),
+        trip(91_006, pickup_datetime=datetime(2016, 1, 2)),
     ]
 
 

@@ -35,3 +35,14 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def model_dir(tmp_path_factory) -> str:
+    """Awkward tables with enough trips to learn from."""
+    return write_awkward_tables(tmp_path_factory.mktemp("model"), n_trips=7000)
+
+
+@pytest.fixture(params=["data_dir", "model_dir"])
+def either_dir(request) -> str:
+    return request.getfixturevalue(request.param)

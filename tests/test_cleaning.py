@@ -46,10 +46,10 @@ def test_a_duration_may_be_off_by_one_second(spark):
     assert report_verdict(duration_mismatches(trips, tolerance=2))
 
 
-def test_approximate_removal_reports_the_bounds_that_it_applied(spark, data_dir, tmp_path):
-    report = cleaning.run_outlier_removal(spark, table_path(data_dir, "trips"), str(tmp_path))
-    assert_same_rows(report, cleaning.outlier_cascade_approx(spark, data_dir))
-    trips = load_table(spark, data_dir, "trips")
+def test_approximate_removal_reports_the_bounds_that_it_applied(spark, either_dir, tmp_path):
+    report = cleaning.run_outlier_removal(spark, table_path(either_dir, "trips"), str(tmp_path))
+    assert_same_rows(report, cleaning.outlier_cascade_approx(spark, either_dir))
+    trips = load_table(spark, either_dir, "trips")
     left = trip_measures(trips).toArrow().to_pandas()
     for name, step in zip(MEASURES, report.orderBy("step_no").collect(), strict=True):
         low, high = left[name].quantile([0.499, 0.501])
@@ -62,8 +62,8 @@ def test_approximate_removal_reports_the_bounds_that_it_applied(spark, data_dir,
     assert_same_rows(open_table(spark, str(tmp_path)), survivors)
 
 
-def test_the_cleaned_sample_is_part_of_the_training_table(spark, small_dir):
-    sample = cleaning.sample_cleaned_trips(spark, small_dir)
-    cleaned = spark.createDataFrame(run_sql(CLEANED_TRIPS, small_dir))
+def test_the_cleaned_sample_is_part_of_the_training_table(spark, model_dir):
+    sample = cleaning.sample_cleaned_trips(spark, model_dir)
+    cleaned = spark.createDataFrame(run_sql(CLEANED_TRIPS, model_dir))
     assert sample.count() == 1000
     assert_same_rows(sample.drop(LABEL), cleaned.join(sample, "id", "semi").drop(LABEL))

@@ -75,8 +75,8 @@ def test_the_held_out_share_is_rounded_up(spark, n_rows, n_held_out):
     assert table.where(held_out(table)).count() == n_held_out
 
 
-def test_the_trip_sample_is_spread_over_ids_and_time(spark, data_dir):
-    trips, sample = load_table(spark, data_dir, "trips"), sample_trips(spark, data_dir)
+def test_the_trip_sample_is_spread_over_ids_and_time(spark, either_dir):
+    trips, sample = load_table(spark, either_dir, "trips"), sample_trips(spark, either_dir)
     assert_same_rows(sample, trips.join(sample, "id", "semi"))
     for order in ("id", "pickup_datetime NULLS LAST"):
         quarters = trips.selectExpr("id", f"ntile(4) OVER (ORDER BY {order}) AS quarter")
@@ -85,8 +85,8 @@ def test_the_trip_sample_is_spread_over_ids_and_time(spark, data_dir):
         assert all(200 <= count <= 300 for count in counts)
 
 
-def test_the_validation_fifth_is_spread_over_ids(spark, data_dir):
-    is_valid = [name == "valid" for name in column(train_valid_split(spark, data_dir), "subset")]
+def test_the_validation_fifth_is_spread_over_ids(spark, either_dir):
+    is_valid = [name == "valid" for name in column(train_valid_split(spark, either_dir), "subset")]
     tenth = len(is_valid) // 10
     assert sum(is_valid) == math.ceil(len(is_valid) / 5)
     assert all(0.16 < sum(is_valid[n * tenth :][:tenth]) / tenth < 0.24 for n in range(10))

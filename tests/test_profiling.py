@@ -59,11 +59,11 @@ def test_approximate_quantiles_keep_their_rank_tolerance(table, samples, monkeyp
             assert (values <= value).sum() >= (share - RANK_TOLERANCE) * len(values) - 1
 
 
-def test_approximate_description_differs_only_in_its_quartiles(spark, data_dir):
+def test_approximate_description_differs_only_in_its_quartiles(spark, either_dir):
     quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    approximate = describe_trips_approx(spark, data_dir)
-    assert_same_rows(approximate.drop(*quartiles), describe_trips(spark, data_dir).drop(*quartiles))
-    trips = load_table(spark, data_dir, "trips").toArrow().to_pandas()
+    approximate = describe_trips_approx(spark, either_dir)
+    assert_same_rows(approximate.drop(*quartiles), describe_trips(spark, either_dir).drop(*quartiles))
+    trips = load_table(spark, either_dir, "trips").toArrow().to_pandas()
     for row in approximate.collect():
         for name, share in quartiles.items():
             low, high = trips[row.column_name].quantile([share - 0.001, share + 0.001])
