@@ -66,6 +66,7 @@ def grow_trees(training: TrainingSet, plans: Sequence[TreePlan]) -> list[np.ndar
 
 
 def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]:
+    """Grow all trees level by level, until each node is a leaf or a bud."""
     crowns = [Crown(trees.leaves(np.array([plan.prior])), {}) for plan in plans]
     frontier = {number: np.zeros(1, int) for number in range(len(plans))}
     depth = 0

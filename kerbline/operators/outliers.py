@@ -25,7 +25,7 @@ class Fence(NamedTuple):
         """The SQL condition that a row must meet."""
         if self.std is None:
             return "false"
-        return f"abs(`{self.column}` - {self.median!r}D) <= {self.deviations * self.std!r}D"
+        return f"abs(`{self.column}` - {self.median}D) <= {self.deviations * self.std}D"
 
 
 def fit_fences(

@@ -29,8 +29,8 @@ class Axis(NamedTuple):
     n_cells: int
 
     def cell_sql(self, column: str) -> str:
-        offset = f"({column} - {self.middle!r}D)"
-        squeezed = f"{offset} / (abs({offset}) + {self.reach!r}D)"
+        offset = f"({column} - {self.middle}D)"
+        squeezed = f"{offset} / (abs({offset}) + {self.reach}D)"
         return f"least(floor(({squeezed} + 1) * {self.n_cells} / 2), {self.n_cells - 1})"
 
     def edges(self) -> np.ndarray:

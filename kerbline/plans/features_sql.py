@@ -47,6 +47,11 @@ _DERIVED = f"""{_CALENDAR}, {_ROTATION}, {_GEOMETRY}, pickup_cluster, dropoff_cl
 
 _LABELLED_ONLY = "pooled AS (SELECT 'train' AS split, * FROM trips)"
 
+_ON_AXES = """
+    ({0}_latitude - a.lat) * cos(a.theta) + ({0}_longitude - a.lon) * sin(a.theta) AS {0}_pca0,
+    a.flip * (({0}_longitude - a.lon) * cos(a.theta) - ({0}_latitude - a.lat) * sin(a.theta))
+        AS {0}_pca1"""
+
 ROTATED = f"""
 points AS (
     SELECT unnest([pickup_latitude, dropoff_latitude]) AS lat,
@@ -58,11 +63,7 @@ axes AS (
            if(sin(theta) > 0, -1, 1) AS flip
     FROM points WHERE points.lat + points.lon IS NOT NULL),
 rotated AS (
-    SELECT *, {each('''
-           ({0}_latitude - a.lat) * cos(a.theta) + ({0}_longitude - a.lon) * sin(a.theta)
-               AS {0}_pca0,
-           a.flip * (({0}_longitude - a.lon) * cos(a.theta) - ({0}_latitude - a.lat) * sin(a.theta))
-               AS {0}_pca1''', ("pickup", "dropoff"))},
+    SELECT *, {each(_ON_AXES, ("pickup", "dropoff"))},
            abs(dropoff_pca0 - pickup_pca0) + abs(dropoff_pca1 - pickup_pca1) AS pca_manhattan
     FROM (SELECT *, (SELECT axes FROM axes) AS a FROM pooled))"""
 

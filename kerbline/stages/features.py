@@ -104,9 +104,9 @@ class RotationModel(Stage, Model):
         settings = self.settings
         rotated = {}
         for end in ENDS:
-            north, east = (f"({c} - {mean!r}D)" for c, mean in zip(Point.named(end), settings.mean))
+            north, east = (f"({c} - {mean}D)" for c, mean in zip(Point.named(end), settings.mean))
             for number, (up, across) in enumerate(settings.axes):
-                rotated[f"{end}_pca{number}"] = f"({north} * {up!r}D + {east} * {across!r}D)"
+                rotated[f"{end}_pca{number}"] = f"({north} * {up}D + {east} * {across}D)"
         rotated["pca_manhattan"] = " + ".join(
             f"abs({rotated[f'dropoff_pca{n}']} - {rotated[f'pickup_pca{n}']})" for n in (0, 1)
         )

@@ -61,8 +61,8 @@ def test_approximate_quantiles_keep_their_rank_tolerance(table, samples, monkeyp
 
 def test_approximate_description_differs_only_in_its_quartiles(spark, either_dir):
     quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    approximate = describe_trips_approx(spark, either_dir)
-    assert_same_rows(approximate.drop(*quartiles), describe_trips(spark, either_dir).drop(*quartiles))
+    approximate, exact = describe_trips_approx(spark, either_dir), describe_trips(spark, either_dir)
+    assert_same_rows(approximate.drop(*quartiles), exact.drop(*quartiles))
     trips = load_table(spark, either_dir, "trips").toArrow().to_pandas()
     for row in approximate.collect():
         for name, share in quartiles.items():
