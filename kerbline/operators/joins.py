@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from kerbline.functions.values import constant_array, quoted
 
@@ -17,13 +17,15 @@ _ROW_BYTES, _FIELD_BYTES = 24, 8
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """The size of a table of plain values and number arrays as the hash table of a join."""
+    """The size, as the hash table of a join, of plain values and arrays of numbers or tuples."""
 
     def width(field: StructField) -> str:
         if isinstance(field.dataType, StringType | BinaryType):
             return f"coalesce(octet_length(`{field.name}`), 0)"
         if isinstance(field.dataType, ArrayType):
-            return f"coalesce(array_size(`{field.name}`), 0) * {_FIELD_BYTES}"
+            element = field.dataType.elementType
+            slots = 2 + len(element) if isinstance(element, StructType) else 1
+            return f"coalesce(array_size(`{field.name}`), 0) * {slots * _FIELD_BYTES}L"
         return "0"
 
     widths = " + ".join([str(fixed_bytes(1, len(table.columns))), *map(width, table.schema)])
