@@ -29,6 +29,12 @@ def _data_files(system, entries: Iterable) -> Iterator:
             yield entry
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host spelled out, for tasks that open it without Hadoop."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
