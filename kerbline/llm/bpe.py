@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate, chain
 from pathlib import Path
 from typing import Self
@@ -65,10 +64,16 @@ WITH RECURSIVE symbols(word, start, stop, token, following, done) AS (
 SELECT word, token FROM symbols WHERE done ORDER BY word, start
 """
 
+# Aggregates each row's spellings in the order of its ids. An unknown id has a null spelling.
 DECODE_TOKENS = """
-SELECT row, unhex(string_agg(hex, '' ORDER BY position)) AS decoded, count(*) - count(hex) AS n_unknown
-FROM positions LEFT JOIN spellings USING (token)
-GROUP BY row
+SELECT CASE WHEN list_count(parts) = len(parts) THEN unhex(array_to_string(parts, '')) END
+FROM (
+    SELECT row, list_select(
+        (SELECT hex FROM spellings), list_transform(ids, lambda id: greatest(id::BIGINT + 1, 0))
+    ) AS parts
+    FROM encoded
+)
+ORDER BY row
 """
 
 
@@ -93,7 +98,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def tables(self) -> dict[str, pa.Table]:
-        """`merges`, with every way to join two tokens into a third, and the tokens' `spellings`."""
+        """`merges`, with every way to join two tokens into a third, and all `spellings` by id."""
         ranks = self.ranks
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -102,10 +107,10 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
-        ids = pa.array(ranks.values(), pa.int32())
+        spelled = {rank: token.hex() for token, rank in ranks.items()}
         return {
             "merges": pa.table(list(columns), names=["token", "following", "rank"]),
-            "spellings": pa.table({"token": ids, "hex": [token.hex() for token in ranks]}),
+            "spellings": pa.table({"hex": [list(map(spelled.get, range(max(spelled) + 1)))]}),
         }
 
 
@@ -131,8 +136,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null or empty `ids` give no bytes. An id that is null or not in the vocabulary gives null.
     """
-    ids = encoded.select("doc_id", "ids")
-    return _map_with_codec(ids, vocabulary, lambda codec, own: [codec.decode(own)], "decoded binary")
+
+    def convert(codec: _Codec, ids: pa.Array) -> list[pa.Array]:
+        return [codec.decode(ids)]
+
+    return _map_with_codec(encoded.select("doc_id", "ids"), vocabulary, convert, "decoded binary")
 
 
 def _map_with_codec(
@@ -156,38 +164,29 @@ class _Codec:
     """One task's in-process database. It contracts each distinct word once."""
 
     def __init__(self, vocabulary: Vocabulary, tables: dict[str, pa.Table]):
-        self._ranks, self._tables = vocabulary.ranks, tables
+        self._ranks = vocabulary.ranks
         self._split = regex.compile(vocabulary.pattern).findall
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        for name, table in tables.items():
+            self._database.from_arrow(table).create(name)
         self._forget()
 
-    @cached_property
-    def _database(self) -> duckdb.DuckDBPyConnection:
-        database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        for name, table in self._tables.items():
-            database.from_arrow(table).create(name)
-        return database
-
     def close(self) -> None:
-        if "_database" in vars(self):
-            self._database.close()
+        self._database.close()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text or "") for text in texts.to_pylist()]
+        split = [self._split(text or "", concurrent=False) for text in texts.to_pylist()]
         words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         borders = ids.offsets.take(list(accumulate(map(len, split), initial=0)))
         return pa.ListArray.from_arrays(borders, ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        tokens = ids.flatten()
-        rows = np.repeat(np.arange(len(ids)), ids.value_lengths().fill_null(0))
-        positions = pa.table({"row": rows, "position": np.arange(len(rows)), "token": tokens})
-        self._database.register("positions", positions)
-        decoded = [b""] * len(ids)
-        for row, content, n_unknown in self._database.execute(DECODE_TOKENS).fetchall():
-            decoded[row] = None if n_unknown else content
-        return pa.array(decoded, pa.binary())
+        rows = pa.table({"row": np.arange(len(ids)), "ids": ids.fill_null([])})
+        self._database.register("encoded", rows)
+        decoded = self._database.execute(DECODE_TOKENS).fetchall()
+        return pa.array([content for (content,) in decoded], pa.binary())
 
     def _forget(self) -> None:
         """Know only the words that are tokens themselves."""

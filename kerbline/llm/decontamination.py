@@ -15,6 +15,7 @@ from kerbline.sources.folders import materialize
 
 # Each size is about a third above the last. Items of similar length share one set of windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 37, 49, MAX_FEATURES)
+SHORT_WORD_BYTES = 3
 
 
 def find_leaks(
@@ -36,9 +37,11 @@ def find_leaks(
     length. Repeated rows count once, null ids are carried along, and of equally good places the
     first is given. Other columns are ignored. If either table is empty, so is the result.
     """
+    if shingle_words < 2:
+        raise ValueError("A shingle needs at least two words.")
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     with Workspace() as work:
-        listed = benchmark.select("item_id", _word_hashes().alias("words"))
+        listed = benchmark.select("item_id", _words().alias("words"))
         listed = listed.where(F.size("words") >= shingle_words)
         listed = work.store(listed.withColumn("item", F.xxhash64("words")).distinct(), "items")
         items = listed.drop("item_id").dropDuplicates(["item"])
@@ -84,9 +87,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return without_rows(docs, find_leaks(docs, benchmark, **settings))
 
 
-def _word_hashes() -> Column:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _features() -> Column:
+    """A hash per word but the last. A short word is hashed together with the next one.
+
+    Otherwise a few articles and prepositions would outvote the rest of a small window.
+    """
+    feature = f"IF(octet_length(word) > {SHORT_WORD_BYTES}, NULL, get(words, at + 1))"
+    all_but_last = "slice(words, 1, greatest(size(words) - 1, 0))"
+    return F.expr(f"transform({all_but_last}, (word, at) -> xxhash64(word, {feature}))")
 
 
 def _slack(size: Column) -> Column:
@@ -98,17 +110,18 @@ def _candidate_places(
     texts: DataFrame, items: DataFrame, radius: int, work: Workspace
 ) -> DataFrame:
     """Per document, the `places` (`item`, `start`, `length`) that near fingerprints point to."""
-    length, size = F.size("words"), F.col("size")
+    length = F.size("features")
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _slack(size) <= length)
-    items = items.withColumns({"size": F.array_max(fitting), "length": length})
+    items = items.select("item", F.size("words").alias("length"), _features().alias("features"))
+    items = items.withColumn("size", F.array_max(fitting))
     sizes = sorted(row.size for row in items.select("size").distinct().collect())
     indexed = _fingerprints(items, F.lit(1)).withColumnRenamed("at", "offset")
     index = broadcast_if_small(work.store(hamming_index(indexed, radius), "index"))
 
-    sized = texts.select("row_key", _word_hashes().alias("words"))
+    sized = texts.withColumn("words", _words()).select("row_key", _features().alias("features"))
     in_use = F.lit(sizes).cast("array<int>")
     sized = sized.withColumn("size", F.explode(F.filter(in_use, lambda size: size <= length)))
-    hits = within_radius(_fingerprints(sized, _slack(size) + 1), index, radius)
+    hits = within_radius(_fingerprints(sized, _slack(F.col("size")) + 1), index, radius)
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     places = work.store(hits.select("row_key", "item", start.alias("start"), "length"), "hits")
     place = F.struct("item", "start", "length")
@@ -116,11 +129,11 @@ def _candidate_places(
 
 
 def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
-    """Replace `words` by one row per window of `size` words, with its first word in `at`."""
-    starts = F.sequence(F.lit(0), F.size("words") - F.col("size"), stride)
+    """Replace `features` by one row per window of `size` of them, with its start in `at`."""
+    starts = F.sequence(F.lit(0), F.size("features") - F.col("size"), stride)
     windows = texts.withColumn("at", F.explode(starts))
-    windows = windows.withColumn("words", F.slice("words", F.col("at") + 1, F.col("size")))
-    return with_fingerprint(windows, "words")
+    windows = windows.withColumn("features", F.slice("features", F.col("at") + 1, F.col("size")))
+    return with_fingerprint(windows, "features")
 
 
 def _shingles(size: int) -> Column:
@@ -143,7 +156,7 @@ def _similarities(
     texts: DataFrame, places: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The exact similarity at each place, which is widened by an eighth for inserted words."""
-    suspects = texts.join(broadcast_if_small(places), "row_key").withColumn("words", _word_hashes())
+    suspects = texts.join(broadcast_if_small(places), "row_key").withColumn("words", _words())
     spans = suspects.select("doc_id", "row_key", "words", F.inline("places"))
     margin = F.shiftright("length", 3)
     first = F.greatest(F.col("start") - margin, F.lit(0))
