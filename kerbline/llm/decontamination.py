@@ -29,7 +29,7 @@ def find_leaks(
 
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
     `similarity` is the weighted share of the item's word shingles that stand at its best place,
-    which begins near word `start`; it must reach `threshold`. A shingle weighs less the more items
+    which begins at word `start`; it must reach `threshold`. A shingle weighs less the more items
     have it, so a shared instruction counts for little. A word-for-word copy is always found, and an
     edited one if some window's fingerprint stays within `radius` bits.
 
@@ -137,15 +137,16 @@ def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
 
 
 def _shingles(size: int) -> Column:
-    """The distinct hashes of all runs of `size` of the `words`."""
-    starts = F.sequence(F.lit(1), F.size("words") - size + 1)
+    """One row per run of `size` of the `words`: where it starts, `at`, and its hash, `shingle`."""
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
     hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, size)))
-    return F.when(F.size("words") >= size, F.array_distinct(hashes))
+    return F.posexplode(hashes).alias("at", "shingle")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's shingles with their inverse item frequency, in whole thousandths, and its sum."""
-    shingles = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
+    shingles = items.select("item", _shingles(shingle_words))
+    shingles = shingles.groupBy("item", "shingle").agg(F.min("at").alias("offset"))
     rarity = F.log1p(F.lit(items.count()) / F.count("*"))
     weights = shingles.groupBy("shingle").agg(F.ceil(1000 * rarity).alias("weight"))
     weighted = shingles.join(weights, "shingle")
@@ -159,11 +160,15 @@ def _similarities(
     suspects = texts.join(broadcast_if_small(places), "row_key").withColumn("words", _words())
     spans = suspects.select("doc_id", "row_key", "words", F.inline("places"))
     margin = F.shiftright("length", 3)
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    spans = spans.withColumn("words", F.slice("words", first + 1, F.col("length") + 2 * margin))
-    shingles = spans.withColumn("shingle", F.explode(_shingles(shingle_words))).drop("words")
+    spans = spans.withColumn("first", F.greatest(F.col("start") - margin, F.lit(0)))
+    words = F.slice("words", F.col("first") + 1, F.col("length") + 2 * margin)
+    place = ["doc_id", "row_key", "item", "first"]
     return (
-        shingles.join(broadcast_if_small(weights), ["item", "shingle"])
-        .groupBy("doc_id", "row_key", "item", "start")
-        .agg((F.sum("weight") / F.max("total")).alias("similarity"))
+        spans.withColumn("words", words)
+        .select(*place, _shingles(shingle_words))
+        .join(broadcast_if_small(weights), ["item", "shingle"])
+        .groupBy(*place, "shingle", "weight", "total")
+        .agg(F.expr("greatest(min(first + at - offset), 0) AS start"))
+        .groupBy(*place)
+        .agg(F.expr("sum(weight) / max(total) AS similarity"), F.mode("start", True).alias("start"))
     )
