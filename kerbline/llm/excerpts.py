@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.tables import Workspace, broadcast_if_small, join_counted
+from kerbline.llm.tables import Workspace, broadcast_if_small, join_salted
 from kerbline.llm.words import hash_words, slices, window_hashes, window_minima, words_of
 
 # An anchor with more occurrences is crowded: its windows are told apart by their own hashes.
@@ -31,37 +31,29 @@ def find_excerpts(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     has a bounded amount of reference: `CROWD` occurrences of each anchor of one stretch, or for
     crowded anchors the occurrences in two stretches.
     """
-    is_rare = F.col("n_rows") <= CROWD
     pieces = texts.select("row_key", F.lit(0).alias("start"), "text")
-    coarse = _narrow(pieces, window, (window + 1) // 2, is_rare, is_rare, work)
-    crowded = coarse.where("NOT is_reference").select(pieces.columns)
-    is_witness = F.expr("stretch IN (first_stretch, last_stretch)")
-    fine = _narrow(crowded, window, window, F.lit(True), is_witness, work)
+    coarse = _narrow(pieces, window, False, work)
+    fine = _narrow(coarse.where("NOT is_reference").select(pieces.columns), window, True, work)
     return coarse.where("is_reference").unionByName(fine)
 
 
-def _narrow(
-    pieces: DataFrame,
-    window: int,
-    anchor_words: int,
-    has_topic: Column,
-    is_reference: Column,
-    work: Workspace,
-) -> DataFrame:
-    """The parts of the pieces whose windows have anchors that occur more than once."""
+def _narrow(pieces: DataFrame, window: int, is_fine: bool, work: Workspace) -> DataFrame:
+    """The parts of the pieces whose windows have anchors that occur more than once.
+
+    In the fine pass each window is its own anchor. In the coarse one, crowded anchors get no topic.
+    """
+    stretch = F.xxhash64("row_key", F.floor((F.col("start") + F.col("first")) / STRETCH_WINDOWS))
+    measures = [F.count("*").alias("n_rows"), F.min(stretch).alias("topic")]
+    if is_fine:
+        measures.append(F.max(stretch).alias("witness"))
+        anchor_words, roles = window, {"is_reference": stretch.isin(F.col("topic"), F.col("witness"))}
+    else:
+        anchor_words, is_rare = (window + 1) // 2, F.col("n_rows") <= CROWD
+        roles = {"is_reference": is_rare, "topic": F.when(is_rare, F.col("topic"))}
     with Workspace() as steps:
         runs = steps.store(_anchor_runs(pieces, window, anchor_words), "anchors")
-        number = F.floor((F.col("start") + F.col("first")) / STRETCH_WINDOWS)
-        runs = runs.withColumn("stretch", F.xxhash64("row_key", number))
-        anchors = runs.groupBy("anchor").agg(
-            F.count("*").alias("n_rows"),
-            F.min("stretch").alias("first_stretch"),
-            F.max("stretch").alias("last_stretch"),
-        )
-        repeated = steps.store(anchors.where("n_rows > 1"), "repeated-anchors")
-        marked = join_counted(runs, repeated, "anchor", F.col("stretch")).withColumns(
-            {"topic": F.when(has_topic, F.col("first_stretch")), "is_reference": is_reference}
-        )
+        repeated = steps.store(runs.groupBy("anchor").agg(*measures).where("n_rows > 1"), "repeated")
+        marked = join_salted(runs, repeated, "anchor", stretch).withColumns(roles)
         ranges = broadcast_if_small(steps.store(_merge_runs(marked), "ranges"))
         cut = pieces.join(ranges, ["row_key", "start"]).withColumn("words", words_of("text"))
         n_words = F.col("last") - F.col("first") + window

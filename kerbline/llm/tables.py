@@ -52,17 +52,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def join_counted(
     rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """`join_salted`, unless the table measures little enough to be broadcast."""
+    if measure_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return join_salted(rows, table, key, spread, how)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner"
 ) -> DataFrame:
     """Join a stored table onto `rows`, whose number per `key` it holds in its column `n_rows`.
 
-    A small table is broadcast. Otherwise a key with more than one partition's share of the rows is
-    dealt out by `spread` to as many tasks as it needs. Fewer keys than there are partitions can be
-    that hot, so the list of them is safe to broadcast.
+    A key with more than one partition's share of the rows is dealt out by `spread` to as many tasks
+    as it needs. Fewer keys than there are partitions can be that hot, so they are safe to broadcast.
     """
-    if measure_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = table.agg(F.sum("n_rows")).first()[0] / n_partitions
+    share = (table.agg(F.sum("n_rows")).first()[0] or 1) / n_partitions
     table = table.withColumn("n_salts", F.ceil(F.col("n_rows") / share))
     hot = table.where("n_salts > 1").select(key, "n_salts").distinct()
     salt = F.pmod(F.xxhash64(spread), F.coalesce("n_salts", F.lit(1)))
