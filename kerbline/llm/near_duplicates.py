@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 
 from kerbline.llm.components import connected_components
 from kerbline.llm.sketches import SKETCH_COLUMNS, Resemblance
-from kerbline.llm.tables import Workspace, broadcast_if_small, join_counted, row_key, without_rows
+from kerbline.llm.tables import (
+    Workspace,
+    broadcast_if_small,
+    join_counted,
+    join_salted,
+    row_key,
+    without_rows,
+)
 from kerbline.session import ship_library
 from kerbline.sources.folders import materialize
 
@@ -93,7 +100,7 @@ def _families(nodes: DataFrame, work: Workspace) -> DataFrame:
     )
     lists = work.store(lists.where("n_rows > 1").select("value", "n_rows", "best.*"), "lists")
     members = (
-        join_counted(entries, lists, "value", F.col("node"))
+        join_salted(entries, lists, "value", F.col("node"))
         .groupBy("node")
         .agg(
             F.max(F.struct("top", "head"))["head"].alias("head"),
@@ -113,7 +120,7 @@ def _list_entries(nodes: DataFrame, work: Workspace) -> DataFrame:
     counts = postings.groupBy("value").agg(F.count("*").alias("n_rows"))
     shared = work.store(counts.where("n_rows > 1"), "shared-values")
     ranked = (
-        join_counted(postings, shared, "value", F.col("node"))
+        join_salted(postings, shared, "value", F.col("node"))
         .groupBy("node", "min_overlap")
         .agg(
             F.sort_array(F.collect_list(F.struct("n_rows", "value")))["value"].alias("values"),
