@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.llm.words import slices
-from kerbline.session import ship_library
+from kerbline.llm.batches import prepare_tasks, slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Cuts a text into the words that are encoded separately.
@@ -147,7 +146,7 @@ def _map_with_codec(
     rows: DataFrame, vocabulary: Vocabulary, convert: Callable, added: str
 ) -> DataFrame:
     """Replace the second of two columns by those that `convert` makes of it."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast((vocabulary, vocabulary.tables()))
     source = rows.columns[1]
     schema = StructType([rows.schema[0], *StructType.fromDDL(added)])

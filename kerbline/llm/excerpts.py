@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.llm.batches import slices
 from kerbline.llm.tables import Workspace, broadcast_if_small, join_salted
-from kerbline.llm.words import hash_words, slices, window_hashes, window_minima, words_of
+from kerbline.llm.words import hash_words, window_hashes, window_minima, words_of
 
 # An anchor with more occurrences is crowded: its windows are told apart by their own hashes.
 CROWD = 8

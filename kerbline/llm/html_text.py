@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm import html_tree
+from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, SECTIONS, Element
-from kerbline.session import ship_library
 
 # Longer lines and further columns are kept whole but not aligned, so padding cannot swamp a page.
 MAX_COLUMN_WIDTH = 80
@@ -39,7 +39,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = [None if page is None else render(page) for page in (s.as_py() for s in sources)]
         return pa.array(texts, pa.string())
 
-    ship_library(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     return pages.withColumn("text", render_pages(F.make_valid_utf8("html")))
 
 

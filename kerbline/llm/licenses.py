@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from kerbline.llm.tables import with_fields
-from kerbline.session import ship_library
 
 # The index goes to every task, so the templates' total length is limited.
 MAX_TEMPLATE_WORDS = 5_000_000
@@ -41,7 +41,7 @@ def scan_licenses(
     length, and overlapping matches all count. Rows are scanned one by one, repeated or not. Other
     columns pass through, unless they have the name of an added one, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_score))
 
     @F.arrow_udf(from_arrow_type(_SCAN))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.components import connected_components
 from kerbline.llm.sketches import SKETCH_COLUMNS, Resemblance
 from kerbline.llm.tables import (
@@ -27,7 +28,6 @@ from kerbline.llm.tables import (
     row_key,
     without_rows,
 )
-from kerbline.session import ship_library
 from kerbline.sources.folders import materialize
 
 # A block holds about this many nodes, or fewer if they have this many shingles together.
@@ -46,7 +46,7 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     Each row is judged by its own text, so repeated rows get equal results. A null id names a
     component only if it has no other id. Other columns are ignored, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(SKETCH_COLUMNS)])
     with Workspace() as work:

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kerbline.llm.words import hash_words, slices, window_hashes
+from kerbline.llm.batches import slices
+from kerbline.llm.words import hash_words, window_hashes
 
 SKETCH_COLUMNS = "n_shingles long, set_key binary, sketch array<long>, min_overlap int"
 

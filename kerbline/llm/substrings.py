@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.excerpts import find_excerpts
 from kerbline.llm.suffix_automaton import SuffixAutomaton
 from kerbline.llm.tables import Workspace, broadcast_if_small, join_counted, row_key, with_fields
-from kerbline.session import ship_library
 from kerbline.sources.folders import materialize
 
 # One task streams about this many times the words of a shard through its automaton.
@@ -48,7 +48,7 @@ def remove_repeats(
     """
     if min(min_words, shard_words) < 1:
         raise ValueError("min_words and shard_words must be positive.")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(row_key(docs).alias("row_key"), "text")
     with Workspace() as work:
         excerpts = find_excerpts(texts, min_words, work)

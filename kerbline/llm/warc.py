@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.tables import broadcast_if_small, join_counted
 from kerbline.llm.warc_format import IDENTICAL_PAYLOAD, PAGE_ID_FIELD, read_chunks, write_record
-from kerbline.session import ship_library
 from kerbline.sources.folders import as_uri, list_names, materialize, write_file
 
 CHUNK_BYTES = 2**16
@@ -104,7 +104,7 @@ def write_archives(
     spark = records.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
-    ship_library(spark)
+    prepare_tasks(spark)
     location = as_uri(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -152,7 +152,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, CHUNK_SCHEMA)
 
-    ship_library(spark)
+    prepare_tasks(spark)
     listing = spark.read.format("binaryFile").load(
         path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
