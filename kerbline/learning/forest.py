@@ -6,7 +6,7 @@ process; here it is a table of branches, grown in parallel and joined to the row
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +14,12 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import constant_array
-from kerbline.learning.growth import (
-    CROWN,
-    TreePlan,
-    assemble,
-    grow_branches,
-    grow_crowns,
-    piece_table,
-)
-from kerbline.learning.metrics import PREDICTION
+from kerbline.learning.binning import to_bins
+from kerbline.learning.growth import TreePlan, assemble, grow_branches, grow_crowns, piece_table
+from kerbline.learning.metrics import PREDICTION, mean_square
 from kerbline.learning.regressor import Candidate, single_fold
 from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split, pooled_stats
-from kerbline.learning.tree_models import TreeModel, TreeRegressor, to_bins
+from kerbline.learning.tree_models import TreeModel, TreeRegressor
 from kerbline.learning.trees import NODE, Rules, find_leaves
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.partials import as_matrix
@@ -35,16 +29,20 @@ from kerbline.stages.base import Setting
 
 LEAF = "leaf_id"
 MEMBER = "_forest"
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_SCORED_ROWS = 500_000
 
 _BINS = "_bins"
+_ROUTED = f"tree int, {_BINS} binary, start long, is_bud boolean, value double"
 # How often a bootstrap sample of a large table holds a row is Poisson distributed with mean 1.
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
 
 
 class ForestModel(TreeModel):
-    """Adds `prediction`, the mean of the trees, and `leaf_id`, a row's leaf in the first tree."""
+    """Adds `prediction`, the mean of the trees, and `leaf_id`, a row's leaf in the first tree.
+
+    A leaf's id is the number of that tree's training rows in the leaves to its left.
+    """
 
     n_trees = Setting("the number of trees")
 
@@ -54,7 +52,7 @@ class ForestModel(TreeModel):
     def score(self, rows: DataFrame) -> DataFrame:
         """Score each row with the forest it names, for a table of trees that holds several."""
         ship_library(rows.sparkSession)
-        size = self.tables["trees"].agg(F.sum(F.octet_length("nodes"))).first()[0]
+        size, n_tiers = self.tables["trees"].selectExpr("sum(length(nodes))", "max(tier)").first()
         if size <= MAX_BROADCAST_BYTES:
             return self._score_in_place(rows)
         edges = self.settings.edges
@@ -66,7 +64,7 @@ class ForestModel(TreeModel):
         # Rows with equal bins are one case, however many they are and whatever their ids.
         binned = rows.withColumn(_BINS, pack(*self._inputs()))
         cases = materialize(binned.select(MEMBER, _BINS).distinct(), "cases")
-        scores = materialize(self._score_by_branch(cases), "scores")
+        scores = materialize(self._score_by_branch(cases, n_tiers), "scores")
         return lookup_join(binned, scores, [MEMBER, _BINS]).drop(_BINS)
 
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
@@ -80,46 +78,48 @@ class ForestModel(TreeModel):
             for number, own, leaf in _descend(shared.value, n_trees, member.to_numpy(), bins):
                 total[own] += shared.value[number]["value"][leaf]
                 if number % n_trees == 0:
-                    first_leaf[own] = leaf
+                    first_leaf[own] = shared.value[number]["start"][leaf]
             return pa.StructArray.from_arrays([total / n_trees, first_leaf], [PREDICTION, LEAF])
 
         scored = rows.withColumn("_score", score(MEMBER, *self._inputs()))
         return scored.select("*", "_score.*").drop("_score")
 
-    def _score_by_branch(self, cases: DataFrame) -> DataFrame:
-        """Route cases through the crowns, and shuffle them to the branches that take over there."""
+    def _score_by_branch(self, cases: DataFrame, n_tiers: int) -> DataFrame:
+        """Route cases through the crowns, and shuffle them to the pieces that take over there.
+
+        The crowns are broadcast: their growth has a budget that does not depend on the rows.
+        """
         pieces, n_trees = self.tables["trees"], self.settings.n_trees
-        crowns = assemble(pieces.where(F.col("root") == CROWN).toArrow())
+        crowns = assemble(pieces.where("tier = 0").toArrow())
         shared = cases.sparkSession.sparkContext.broadcast(crowns)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 member, bins = batch[MEMBER].to_numpy(), _from_binary([batch[_BINS]])
-                for number, own, root in _descend(shared.value, n_trees, member, bins):
-                    place = np.full(len(own), number, np.int32), root.astype(np.int32)
-                    yield pa.record_batch([*place, batch[_BINS].take(own)], ["tree", "root", _BINS])
-
-        def finish(routed: pa.Table, branch: pa.Table) -> pa.Table:
-            value, leaf = np.zeros(0), np.zeros(0, np.int64)
-            if len(routed):
-                number, root = routed["tree"][0].as_py(), routed["root"][0].as_py()
-                nodes = shared.value[number][root : root + 1]
-                if len(branch):
-                    nodes = np.frombuffer(branch["nodes"][0].as_py(), NODE)
-                leaf = find_leaves(nodes, _from_binary(routed[_BINS].chunks)).astype(np.int64)
-                value, leaf = nodes["value"][leaf], leaf + (root << 32)
-            fields = [routed["tree"], routed[_BINS], value, leaf]
-            return pa.table(fields, ["tree", _BINS, "value", "leaf"])
-
-        routed = cases.mapInArrow(route, f"tree int, root int, {_BINS} binary")
-        grouped = _with_their_branches(routed, pieces)
-        votes = grouped.applyInArrow(finish, f"tree int, {_BINS} binary, value double, leaf bigint")
+                for number, own, leaf in _descend(shared.value, n_trees, member, bins):
+                    routed = _routed(number, batch[_BINS].take(own), shared.value[number][leaf])
+                    yield from routed.to_batches()
+
+        def follow(routed: pa.Table, piece: pa.Table) -> pa.Table:
+            if not len(routed):
+                return routed.drop_columns("slice")
+            nodes = np.frombuffer(piece["nodes"][0].as_py(), NODE)
+            reached = nodes[find_leaves(nodes, _from_binary(routed[_BINS].chunks))]
+            return _routed(routed["tree"][0].as_py(), routed[_BINS], reached)
+
+        routed, arrived = cases.mapInArrow(route, _ROUTED), []
+        for tier in range(1, n_tiers + 1):
+            routed = materialize(routed, "routed")
+            arrived.append(routed.where("NOT is_bud"))
+            grouped = _with_their_branches(routed.where("is_bud"), pieces.where(f"tier = {tier}"))
+            routed = grouped.applyInArrow(follow, _ROUTED)
+        votes = reduce(DataFrame.union, arrived, routed)
         # Adding in the order of the trees gives the same sum whatever order the shuffle delivers.
         values = ", ".join(f"max(if(tree % {n_trees} = {n}, value, NULL))" for n in range(n_trees))
         mean = f"aggregate(array({values}), 0D, (total, value) -> total + value) / {n_trees}"
         return votes.groupBy(F.expr(f"int(tree DIV {n_trees}) AS {MEMBER}"), _BINS).agg(
             F.expr(f"{mean} AS {PREDICTION}"),
-            F.expr(f"max(if(tree % {n_trees} = 0, leaf, NULL)) AS {LEAF}"),
+            F.expr(f"max(if(tree % {n_trees} = 0, start, NULL)) AS {LEAF}"),
         )
 
 
@@ -148,12 +148,16 @@ class RandomForest(TreeRegressor):
         scored = self._grow(data, splits, candidates).score(data.withColumn(MEMBER, members))
         return scored.withColumn("candidate", F.floor(F.col(MEMBER) / len(splits))).drop(MEMBER)
 
-    def held_out_mse(
-        self, data: DataFrame, splits: Sequence[Split], candidates: Sequence[Candidate]
+    def held_out_errors(
+        self,
+        data: DataFrame,
+        splits: Sequence[Split],
+        candidates: Sequence[Candidate],
+        scores: Sequence[str],
     ) -> np.ndarray:
-        mse = F.avg(F.pow(F.col(PREDICTION) - F.col(self.settings.label), 2))
-        scored = self.held_out_predictions(data, splits, candidates)
-        errors = {row[:2]: row[2] for row in scored.groupBy("candidate", FOLD).agg(mse).collect()}
+        squares = (mean_square(s, F.col(PREDICTION), F.col(self.settings.label)) for s in scores)
+        scored = self.held_out_predictions(data, splits, candidates).groupBy("candidate", FOLD)
+        errors = {row[:2]: np.array(row[2:], float) for row in scored.agg(*squares).collect()}
         return np.array([[errors[n, s.held_out] for s in splits] for n in range(len(candidates))])
 
     def _grow(
@@ -163,7 +167,7 @@ class RandomForest(TreeRegressor):
         settings = self.settings
         draws = np.random.default_rng(settings.seed).integers(2**63, size=settings.n_trees).tolist()
         features = np.arange(len(settings.features))
-        training, edges = self._binned(data)
+        training = self._binned(data)
         plans = [
             TreePlan(
                 split.train,
@@ -180,9 +184,8 @@ class RandomForest(TreeRegressor):
             pieces = piece_table(data.sparkSession, [crown.nodes for crown in crowns])
             if any(crown.buds for crown in crowns):
                 pieces = materialize(pieces.union(grow_branches(training, plans, crowns)), "trees")
-        return ForestModel(
-            {"trees": pieces}, features=settings.features, edges=edges, n_trees=settings.n_trees
-        )
+        fitted = {"features": settings.features, "n_trees": settings.n_trees}
+        return ForestModel({"trees": pieces}, edges=training.edges, **fitted)
 
 
 class RegressionTree(RandomForest):
@@ -213,9 +216,15 @@ def _descend(
             yield number, own, find_leaves(trees[number], own_bins)
 
 
+def _routed(number: int, bins: pa.Array, reached: np.ndarray) -> pa.Table:
+    """Cases with the nodes of one tree that they have reached."""
+    fields = {name: reached[name].copy() for name in ("start", "is_bud", "value")}
+    return pa.table({"tree": np.full(len(bins), number, np.int32), _BINS: bins, **fields})
+
+
 def _with_their_branches(routed: DataFrame, pieces: DataFrame) -> PandasCogroupedOps:
     """Group cases with their branch. One that draws too many is copied, once per slice of them."""
-    place = ["tree", "root"]
+    place = ["tree", "start"]
     sizes = routed.groupBy(place).agg(F.ceil(F.count("*") / MAX_SCORED_ROWS).alias("slices"))
     crowded = materialize(sizes.where("slices > 1"), "slices")
     slices = F.coalesce("slices", F.lit(1))

@@ -2,8 +2,8 @@
 
 The top of each tree, its crown, grows one level per pass: tasks tally their rows into histograms,
 which are merged by node. A node that has become small is cheaper to move as rows than as
-histograms. It is left as a bud, and one shuffle then sends each bud's rows to a task that grows its
-whole branch. A large group of equal rows cannot be split, so it ends as a leaf and never moves.
+histograms, and is left as a bud. So is every open node once the crowns, which all tasks need, have
+used up their budget. From the buds on, `branches` continues with the rows in a table.
 """
 
 import math
@@ -15,24 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.learning import trees
-from kerbline.learning.training_set import Block, TrainingSet, pooled_stats
+from kerbline.learning import branches, trees
+from kerbline.learning.training_set import Block, TrainingSet, as_lists, pooled_stats
 from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
-from kerbline.operators.partials import Reduction, freeze_imports
+from kerbline.operators.partials import Reduction
 
-MAX_BRANCH_ROWS = 100_000
-MAX_BRANCH_TASKS = 2**16
 # However small the table, a branch takes no more than this share of it, which keeps cores busy.
 MAX_BRANCH_SHARE = 0.25
 # A shuffle costs about as much as this many histogram passes.
 MIN_BRANCH_LEVELS = 4
 NODES_PER_SHARD = 16
-# Every task needs the crowns. Those of full trees gain a node per 30,000 rows or so.
-MAX_CROWN_BYTES = 2**30
-
-# A tree is stored as pieces: its crown, and the branch that continues each `root` of the crown.
-PIECE_SCHEMA = "tree int, root int, nodes binary"
-CROWN = -1
+# The crowns stop growing with the level at which they pass this size together.
+CROWN_BYTES = 8 * 2**20
 
 
 class TreePlan(NamedTuple):
@@ -50,19 +44,20 @@ class TreePlan(NamedTuple):
 
 
 class Crown(NamedTuple):
-    """The top of a tree, with the depth of each bud."""
+    """The top of a tree, with the depth and the weight of each bud."""
 
     nodes: np.ndarray
-    buds: dict[int, int]
+    buds: dict[int, tuple[int, float]]
 
 
 def grow_trees(training: TrainingSet, plans: Sequence[TreePlan]) -> list[np.ndarray]:
     """Whole trees, for plans whose depth limit keeps them small."""
     crowns = grow_crowns(training, plans)
-    pieces = crown_pieces([crown.nodes for crown in crowns])
-    if any(crown.buds for crown in crowns):
-        pieces = pa.concat_tables([pieces, grow_branches(training, plans, crowns).toArrow()])
-    return assemble(pieces)
+    tops = [crown.nodes for crown in crowns]
+    if not any(crown.buds for crown in crowns):
+        return tops
+    below = grow_branches(training, plans, crowns).toArrow()
+    return assemble(pa.concat_tables([crown_pieces(tops), below]))
 
 
 def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]:
@@ -74,20 +69,21 @@ def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]
         depth += 1
         growing = {n: (plans[n], crowns[n].nodes, nodes) for n, nodes in frontier.items()}
         frontier = {}
+        is_full = 2 * sum(crown.nodes.nbytes for crown in crowns) > CROWN_BYTES
         for number, splits in _split_level(training, growing).items():
             plan, tree, open_nodes = growing[number]
             tree, open_nodes, weight = trees.extend(tree, open_nodes, splits, plan.rules)
             levels_left = plan.rules.max_depth - depth
-            if plan.may_bud and levels_left >= MIN_BRANCH_LEVELS:
+            if plan.may_bud and levels_left >= (1 if is_full else MIN_BRANCH_LEVELS):
                 share = MAX_BRANCH_SHARE * pooled_stats(training.stats, plan.folds).n_rows
-                is_bud = weight <= min(MAX_BRANCH_ROWS, share)
-                crowns[number].buds.update(dict.fromkeys(open_nodes[is_bud].tolist(), depth))
+                is_bud = is_full | (weight <= min(branches.MAX_BRANCH_ROWS, share))
+                tree["is_bud"][open_nodes[is_bud]] = True
+                for node, load in zip(open_nodes[is_bud].tolist(), weight[is_bud].tolist()):
+                    crowns[number].buds[node] = depth, load
                 open_nodes = open_nodes[~is_bud]
             crowns[number] = crowns[number]._replace(nodes=tree)
             if levels_left and len(open_nodes):
                 frontier[number] = open_nodes
-        if sum(crown.nodes.nbytes for crown in crowns) > MAX_CROWN_BYTES:
-            raise ValueError("The trees are too large; grow fewer or shallower ones.")
     return crowns
 
 
@@ -95,38 +91,34 @@ def grow_branches(
     training: TrainingSet, plans: Sequence[TreePlan], crowns: Sequence[Crown]
 ) -> DataFrame:
     """The table of the pieces that continue the crowns' buds."""
-    rules, buds = [plan.rules for plan in plans], [crown.buds for crown in crowns]
 
-    def pack_rows(block: Block) -> Iterator[pa.RecordBatch]:
+    def bud_rows(block: Block) -> Iterator[pa.RecordBatch]:
         for number, (plan, crown) in enumerate(zip(plans, crowns)):
             if block.fold in plan.folds and crown.buds:
-                roots = np.fromiter(crown.buds, np.int32)
-                bins, slot, weight, total = _rows_in(block, plan, crown.nodes, roots, in_order=True)
-                rows = np.empty(len(slot), _row_type(plan.rules))
-                rows["bins"], rows["weight"], rows["total"] = bins.T, weight, total
-                packed = dict(_runs(roots[slot], rows))
-                yield from _pieces([number] * len(packed), packed, packed.values()).to_batches()
-
-    def grow(group: pa.Table) -> pa.Table:
-        freeze_imports()
-        number, root = group["tree"][0].as_py(), group["root"][0].as_py()
-        own = rules[number]._replace(max_depth=rules[number].max_depth - buds[number][root])
-        # A shuffle delivers in any order, and sums must not depend on it.
-        rows = np.frombuffer(b"".join(sorted(group["nodes"].to_pylist())), _row_type(own))
-        branch = trees.grow_branch(*(rows[name].T.copy() for name in rows.dtype.names), own)
-        return _pieces([number], [root], [branch])
-
-    # The rows are few for the work they cause, so Spark must not merge partitions by their size.
-    cores = training.spark.sparkContext.defaultParallelism
-    n_buds = sum(map(len, buds))
-    n_rows = sum(pooled_stats(training.stats, plan.folds).n_rows for plan in plans)
-    n_tasks = min(n_buds, MAX_BRANCH_TASKS, max(cores, n_rows // MAX_BRANCH_ROWS))
-    packed_rows = training.emit(pack_rows, PIECE_SCHEMA).repartition(n_tasks, "tree", "root")
-    return packed_rows.groupBy("tree", "root").applyInArrow(grow, PIECE_SCHEMA)
+                buds = np.fromiter(crown.buds, int)
+                depth, load = np.array(list(crown.buds.values())).T
+                rows, bins, slot, weight, total = _rows_in(block, plan, crown.nodes, buds)
+                yield pa.record_batch(
+                    {
+                        "tree": np.full(len(slot), number, np.int32),
+                        "start": crown.nodes["start"][buds][slot],
+                        "depth": depth.astype(np.int32)[slot],
+                        "load": load[slot],
+                        "ticket": block.ticket[rows].view("i8"),
+                        "weight": weight,
+                        "total": total,
+                        "bins": as_lists(bins),
+                    }
+                )
+
+    loads = [load for crown in crowns for _, load in crown.buds.values()]
+    rows = training.emit(bud_rows, branches.ROW_SCHEMA)
+    return branches.grow(rows, [plan.rules for plan in plans], loads)
 
 
 def crown_pieces(crowns: Sequence[np.ndarray]) -> pa.Table:
-    return _pieces(range(len(crowns)), [CROWN] * len(crowns), crowns)
+    pieces = (branches.piece(number, 0, crown) for number, crown in enumerate(crowns))
+    return pa.concat_tables(pieces).combine_chunks()
 
 
 def piece_table(spark: SparkSession, crowns: Sequence[np.ndarray]) -> DataFrame:
@@ -135,10 +127,12 @@ def piece_table(spark: SparkSession, crowns: Sequence[np.ndarray]) -> DataFrame:
 
 def assemble(pieces: pa.Table) -> list[np.ndarray]:
     """The trees, in order, with as many of their branches as are among the pieces."""
-    parts = defaultdict(dict)
-    for tree, root, nodes in sorted(zip(*(column.to_pylist() for column in pieces.columns))):
-        parts[tree][root] = np.frombuffer(nodes, NODE)
-    return [trees.graft(branches.pop(CROWN), branches) for branches in parts.values()]
+    parts, whole = defaultdict(dict), {}
+    for tree, tier, start, nodes in sorted(zip(*(column.to_pylist() for column in pieces.columns))):
+        parts[tree, tier][start] = np.frombuffer(nodes, NODE)
+    for (tree, tier), own in parts.items():
+        whole[tree] = trees.graft(whole[tree], own) if tier else own[0]
+    return list(whole.values())
 
 
 def _split_level(
@@ -153,7 +147,7 @@ def _split_level(
         for number, (plan, tree, open_nodes) in growing.items():
             if block.fold not in plan.folds:
                 continue
-            bins, slot, weight, total = _rows_in(block, plan, tree, open_nodes)
+            _, bins, slot, weight, total = _rows_in(block, plan, tree, open_nodes)
             if len(slot):
                 cells = trees.tally(bins, slot, weight, total, plan.rules)
                 shard = cells["key"] // (plan.rules.cells_per_node * NODES_PER_SHARD)
@@ -175,36 +169,18 @@ def _split_level(
     return {number: np.concatenate(found) for number, found in splits.items()}
 
 
-def _rows_in(
-    block: Block, plan: TreePlan, tree: np.ndarray, nodes: np.ndarray, in_order: bool = False
-) -> tuple[np.ndarray, ...]:
-    """Bins, slot, weight and weighted target of the block's sampled rows that end in `nodes`."""
+def _rows_in(block: Block, plan: TreePlan, tree: np.ndarray, nodes: np.ndarray) -> tuple:
+    """Position, bins, slot, weight and weighted target of the sampled rows that end in `nodes`."""
     target, weight = plan.weigh(block)
     slot = trees.slots(tree, nodes).take(trees.find_leaves(tree, block.features))
     bins = block.features[plan.rules.features]
     rows = np.flatnonzero((slot >= 0) & (weight > 0))
-    if in_order:
-        rows = rows[np.argsort(slot[rows].astype(np.min_scalar_type(len(nodes))), kind="stable")]
-    elif len(rows) == len(slot):
-        return bins, slot, weight, weight * target
-    return bins.take(rows, axis=1), slot[rows], weight[rows], (weight * target)[rows]
+    if len(rows) == len(slot):
+        return rows, bins, slot, weight, weight * target
+    return rows, bins.take(rows, axis=1), slot[rows], weight[rows], (weight * target)[rows]
 
 
 def _runs(groups: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The values of each run of equal group numbers."""
     starts = np.flatnonzero(np.diff(groups, prepend=-1))
     return zip(groups[starts].tolist(), np.split(values, starts[1:]))
-
-
-def _row_type(rules: Rules) -> np.dtype:
-    return np.dtype([("bins", "u1", (len(rules.features),)), ("weight", "f8"), ("total", "f8")])
-
-
-def _pieces(numbers, roots, arrays) -> pa.Table:
-    return pa.table(
-        {
-            "tree": pa.array(list(numbers), pa.int32()),
-            "root": pa.array(list(roots), pa.int32()),
-            "nodes": pa.array([array.tobytes() for array in arrays], pa.binary()),
-        }
-    )

@@ -1,11 +1,42 @@
 """Error measures of predicted durations."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.schema import LABEL
 
 PREDICTION = "prediction"
+# The scores to choose models by. Both are means of squares, and are reported by their roots.
+MSE, RMSLE = "mse", "rmsle"
+ROOT_NAMES = {MSE: "rmse", RMSLE: "rmsle"}
+
+
+def mean_square(score: str, predicted: Column, actual: Column) -> Column:
+    """The aggregate whose root is the RMSE or the RMSLE."""
+    if score == RMSLE:
+        predicted = F.log1p(F.when(predicted < 0, 0.0).otherwise(predicted))
+        actual = F.when(actual >= 0, F.log1p(actual))
+    return F.avg(F.pow(predicted - actual, 2))
+
+
+def summed_squares(scores: Sequence[str], predicted: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """One task's part of `mean_square`: per score, the sum of the squares and their number."""
+    sums = []
+    for score in scores:
+        gaps = predicted - actual
+        if score == RMSLE:
+            gaps = np.log1p(predicted[actual >= 0].clip(0)) - np.log1p(actual[actual >= 0])
+        sums += gaps @ gaps, len(gaps)
+    return np.array(sums)
+
+
+def means_of_sums(sums: np.ndarray) -> np.ndarray:
+    """The mean squares from merged `summed_squares`; NaN where there were no rows."""
+    totals, counts = sums[..., ::2], sums[..., 1::2]
+    return totals / np.where(counts > 0, counts, np.nan)
 
 
 def error_measures(prediction: str = PREDICTION, label: str = LABEL) -> list[Column]:
@@ -15,14 +46,13 @@ def error_measures(prediction: str = PREDICTION, label: str = LABEL) -> list[Col
     predictions to 0 and leaves out negative labels.
     """
     predicted, actual = F.col(prediction), F.col(label)
-    mse = F.avg(F.pow(predicted - actual, 2))
-    log_gap = F.log1p(F.when(predicted < 0, 0.0).otherwise(predicted)) - F.log1p(actual)
+    mse = mean_square(MSE, predicted, actual)
     return [
         F.count(predicted - actual).alias("n_rows"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.log(F.sqrt(mse)).alias("log_rmse"),
-        F.sqrt(F.avg(F.when(actual >= 0, F.pow(log_gap, 2)))).alias("rmsle"),
+        F.sqrt(mean_square(RMSLE, predicted, actual)).alias("rmsle"),
     ]
 
 

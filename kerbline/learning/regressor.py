@@ -33,10 +33,14 @@ class Regressor(Stage, Estimator):
     tunable: frozenset[str] = frozenset()
 
     @abstractmethod
-    def held_out_mse(
-        self, data: DataFrame, splits: Sequence[Split], candidates: Sequence[Candidate]
+    def held_out_errors(
+        self,
+        data: DataFrame,
+        splits: Sequence[Split],
+        candidates: Sequence[Candidate],
+        scores: Sequence[str],
     ) -> np.ndarray:
-        """The error of each candidate (rows) on each split (columns) of a table with a `fold`."""
+        """The mean squares by candidate, split and score, for a table with a `fold`."""
 
     def _variant(self, candidate: Candidate) -> SimpleNamespace:
         return SimpleNamespace(**{**vars(self.settings), **candidate})

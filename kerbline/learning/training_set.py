@@ -1,8 +1,7 @@
-"""Training rows laid out for hundreds of passes.
+"""A training table that is scanned hundreds of times.
 
-Rows are packed into blocks of numpy columns, one block per table row, so that a pass converts
-nothing. The blocks are stored in the shared folder and cached from there: a lost executor costs a
-re-read, and the plan stays the same size however long training runs.
+It is written once to the shared folder and cached from there. What a model keeps per row is a
+further column, which is renewed in the cache and only now and then stored, to cut its lineage.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import constant_array
-from kerbline.operators.partials import Reduction, as_matrix, freeze_imports, reduce_pass
+from kerbline.learning.binning import Edges, to_bins
+from kerbline.operators.partials import Reduction, freeze_imports, reduce_pass
 from kerbline.sources.folders import OwnFolder, scratch_folder
 
 FOLD = "fold"
@@ -23,9 +23,9 @@ PARTITION_BYTES = 96 * 2**20
 # Below this, a partition costs more to schedule than to scan.
 MIN_PARTITION_BYTES = 160 * 2**10
 BATCHES_PER_BLOCK = 6
+UPDATES_PER_CHECKPOINT = 10
 
-_BLOCK_SCHEMA = "fold int, features binary, label binary, ticket binary, state binary"
-_LARGE_VALUES = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+_SCHEMA = "fold int, ticket long, label double, features array<{}>, state array<double>"
 
 
 class Split(NamedTuple):
@@ -49,7 +49,10 @@ class LabelStats(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Rows of one fold. `features` and `state` have one line per feature and per model."""
+    """Some of a task's rows, all of one fold.
+
+    `features` and `state` have one line per feature and per model.
+    """
 
     fold: int
     features: np.ndarray
@@ -78,11 +81,25 @@ def pooled_stats(stats: dict[int, LabelStats], folds: Iterable[int]) -> LabelSta
     return LabelStats(n_rows, mean, variance, min(p.low for p in parts), max(p.high for p in parts))
 
 
+def as_lists(lines: np.ndarray) -> pa.Array:
+    """A matrix as an array column with one entry per line. Spark takes bins as signed bytes."""
+    values = lines.T.ravel()
+    offsets = np.arange(lines.shape[1] + 1, dtype=np.int32) * len(lines)
+    return pa.ListArray.from_arrays(offsets, values.view("i1") if values.dtype == "u1" else values)
+
+
+def as_lines(column: pa.ChunkedArray) -> np.ndarray:
+    """The inverse of `as_lists`."""
+    values = np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks])
+    lines = values.reshape(len(column), -1).T.copy()
+    return lines.view("u1") if lines.dtype == "i1" else lines
+
+
 class TrainingSet:
-    """The blocks of a table whose columns are the fold, a ticket, the label and the features.
+    """The rows of a table whose columns are the fold, a ticket, the label and the features.
 
-    `encode` maps a matrix of features to `dtype`. Each of `n_models` models gets one number of
-    state per row, at first 0. Use it as a context manager, which frees the cache and the files.
+    With `edges`, the features are stored as bin numbers. Each of `n_models` models gets one number
+    of state per row, at first 0. Use it as a context manager, which frees the cache and the files.
     """
 
     def __init__(
@@ -90,28 +107,25 @@ class TrainingSet:
         rows: DataFrame,
         stats: dict[int, LabelStats],
         n_models: int = 0,
-        encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
-        dtype: str = "f8",
+        edges: Edges | None = None,
     ):
-        self.spark = rows.sparkSession
-        self.stats = stats
+        self.spark, self.stats, self.edges = rows.sparkSession, stats, edges
         self.n_features = len(rows.columns) - 3
-        self._dtype = dtype
-        self._blocks: DataFrame | None = None
+        self._schema = _SCHEMA.format("double" if edges is None else "tinyint")
+        # The current table comes last. The one before it stays cached until that has been computed.
+        self._cached: list[DataFrame] = []
         self._folder: OwnFolder | None = None
-        self._n_tasks = 0
-        row_bytes = self.n_features * np.dtype(dtype).itemsize + 8 * (2 + n_models)
-        size = pooled_stats(stats, stats).n_rows * row_bytes
+        self._n_tasks = self._n_updates = 0
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fold, pieces in groupby(_split_by_fold(batches), key=lambda piece: piece[0][0]):
-                for group in batched(pieces, BATCHES_PER_BLOCK):
-                    _, ticket, label, *features = pa.Table.from_batches(group).columns
-                    state = np.zeros((n_models, len(label)))
-                    arrays = encode(as_matrix(features)), label.to_numpy(), ticket.to_numpy(), state
-                    yield _write_block(Block(fold.as_py(), *arrays))
+        def binned(block: Block) -> Block:
+            return block._replace(features=to_bins(block.features, edges))
 
-        self._store(self._arranged(rows, size).mapInArrow(pack, _BLOCK_SCHEMA))
+        table = self._arranged(rows, n_models).select(
+            *rows.columns[:3],
+            F.expr(f"array({', '.join(map(_or_nan, rows.columns[3:]))}) AS features"),
+            F.array_repeat(F.lit(0.0), n_models).alias("state"),
+        )
+        self._store(table if edges is None else self._changed(table, binned))
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -123,23 +137,30 @@ class TrainingSet:
         self, summarise: Callable[[Block], Iterable[tuple[int, np.ndarray]]], reduction: Reduction
     ) -> dict[int, np.ndarray]:
         """One pass: the keyed arrays that `summarise` yields per block, merged over all blocks."""
-        return reduce_pass(self._blocks, self._per_block(summarise), reduction, self._n_tasks)
+        return reduce_pass(self._cached[-1], _per_block(summarise), reduction, self._n_tasks)
 
     def emit(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        return self._blocks.mapInArrow(self._per_block(rows_of), schema)
+        return self._cached[-1].mapInArrow(_per_block(rows_of), schema)
 
     def update_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
-        def rewrite(block: Block) -> list[pa.RecordBatch]:
-            return [_write_block(block._replace(state=new_state(block)))]
-
-        self._store(self.emit(rewrite, _BLOCK_SCHEMA))
-
-    def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
+        *outdated, current = self._cached
+        updated = self._changed(current, lambda block: block._replace(state=new_state(block)))
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._store(updated)
+            return
+        self._cached = [current, updated.persist()]
+        for table in outdated:
+            table.unpersist()
+
+    def _arranged(self, rows: DataFrame, n_models: int) -> DataFrame:
         """The rows sorted by fold within their partitions.
 
         A large table stays where it is. One that a single wave of tasks can cover is dealt out
         evenly first, with as few folds per task as possible, since each pass waits for the slowest.
         """
+        row_bytes = self.n_features * (8 if self.edges is None else 1) + 8 * (2 + n_models)
+        size = pooled_stats(self.stats, self.stats).n_rows * row_bytes
         cores = self.spark.sparkContext.defaultParallelism
         if size > cores * PARTITION_BYTES:
             return rows.sortWithinPartitions(FOLD)
@@ -154,31 +175,39 @@ class TrainingSet:
         partition = F.floor(middle + width * (F.col("ticket") / 2.0**64)).cast("int")
         return rows.repartitionById(n_tasks, partition).sortWithinPartitions(FOLD, "ticket")
 
-    def _per_block(self, function: Callable[[Block], Iterable]) -> Callable[[Iterator], Iterator]:
-        dtype = self._dtype
-
-        def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator:
-            freeze_imports()
-            for batch in batches:
-                for fields in zip(*batch.columns):
-                    yield from function(_read_block(fields, dtype))
+    def _changed(self, table: DataFrame, change: Callable[[Block], Block]) -> DataFrame:
+        return table.mapInArrow(_per_block(lambda block: [_as_batch(change(block))]), self._schema)
 
-        return over_partition
-
-    def _store(self, blocks: DataFrame) -> None:
-        folder = scratch_folder(self.spark, "blocks")
-        blocks.write.options(**_LARGE_VALUES).parquet(folder.path)
+    def _store(self, table: DataFrame) -> None:
+        folder = scratch_folder(self.spark, "training")
+        table.write.parquet(folder.path)
         self._release()
-        self._folder = folder
-        self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path)
-        self._n_tasks = self._blocks.select(FOLD).rdd.getNumPartitions()
-        self._blocks.persist()
+        stored = self.spark.read.schema(self._schema).parquet(folder.path)
+        self._n_tasks = stored.select(FOLD).rdd.getNumPartitions()
+        self._folder, self._cached = folder, [stored.persist()]
 
     def _release(self) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
         if self._folder:
-            self._blocks.unpersist()
             self._folder.remove()
-            self._blocks = self._folder = None
+            self._folder = None
+
+
+def _or_nan(column: str) -> str:
+    return f"coalesce({column}, double('NaN'))"
+
+
+def _per_block(function: Callable[[Block], Iterable]) -> Callable[[Iterator], Iterator]:
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator:
+        freeze_imports()
+        for fold, pieces in groupby(_split_by_fold(batches), key=lambda piece: piece[0][0].as_py()):
+            for group in batched(pieces, BATCHES_PER_BLOCK):
+                _, ticket, label, features, state = pa.Table.from_batches(group).columns
+                keys = label.to_numpy(), ticket.to_numpy().view("u8")
+                yield from function(Block(fold, as_lines(features), *keys, as_lines(state)))
+
+    return over_partition
 
 
 def _split_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,17 +217,13 @@ def _split_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch[start:end]
 
 
-def _write_block(block: Block) -> pa.RecordBatch:
-    arrays = [pa.array([array.tobytes()], pa.binary()) for array in block[1:]]
-    return pa.record_batch([pa.array([block.fold], pa.int32()), *arrays], list(Block._fields))
-
-
-def _read_block(fields: tuple[pa.Scalar, ...], dtype: str) -> Block:
-    features, label, ticket, state = (
-        np.frombuffer(field.as_py(), kind)
-        for field, kind in zip(fields[1:], (dtype, "f8", "u8", "f8"))
-    )
-    n_rows = len(label)
-    return Block(
-        fields[0].as_py(), features.reshape(-1, n_rows), label, ticket, state.reshape(-1, n_rows)
+def _as_batch(block: Block) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            FOLD: np.full(len(block.label), block.fold, np.int32),
+            "ticket": block.ticket.view("i8"),
+            "label": block.label,
+            "features": as_lists(block.features),
+            "state": as_lists(block.state),
+        }
     )

@@ -8,29 +8,18 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.learning.binning import find_edges, to_bins
 from kerbline.learning.growth import assemble
 from kerbline.learning.metrics import PREDICTION
 from kerbline.learning.regressor import Regressor
-from kerbline.learning.training_set import TrainingSet, label_stats, pooled_stats
-from kerbline.operators.frames import stack_values
+from kerbline.learning.training_set import TrainingSet, label_stats
+from kerbline.learning.trees import NODE
 from kerbline.operators.partials import as_matrix
-from kerbline.operators.sampling import drawn_with_chance
-from kerbline.session import ship_library
+from kerbline.session import ship_library, side_by_side
 from kerbline.stages.base import Setting, Stage
 
-BINNING_ROWS = 32_000
-# Ensembles that are trained in sequence keep their trees in memory, so these must stay small.
-MAX_ENSEMBLE_DEPTH = 16
-
-Edges = Sequence[Sequence[float]]
-
-
-def to_bins(features: np.ndarray, edges: Edges) -> np.ndarray:
-    """Bin numbers from 1. A missing value gets 0, so that a split can set those rows apart."""
-    bins = np.empty(features.shape, np.uint8)
-    for line, values, borders in zip(bins, features, edges):
-        line[:] = np.where(np.isnan(values), 0, np.searchsorted(borders, values) + 1)
-    return bins
+# Ensembles that are trained in sequence keep their trees in memory and are broadcast to score.
+MAX_ENSEMBLE_BYTES = 512 * 2**20
 
 
 class TreeRegressor(Regressor):
@@ -42,21 +31,17 @@ class TreeRegressor(Regressor):
     def _bits(self) -> int:
         return (self.settings.max_bins - 1).bit_length()
 
-    def _binned(self, data: DataFrame, n_models: int = 0) -> tuple[TrainingSet, Edges]:
+    def _binned(self, data: DataFrame, n_models: int = 0) -> TrainingSet:
         max_bins = self.settings.max_bins
         if not 3 <= max_bins <= 256:
             raise ValueError(f"max_bins must lie between 3 and 256, not at {max_bins}.")
         rows = self._training_rows(data)
-        stats = label_stats(rows, "label")
-        features = rows.columns[3:]
-        chance = BINNING_ROWS / pooled_stats(stats, stats).n_rows
-        sample = stack_values(rows.where(drawn_with_chance(["ticket"], chance, 0)), features)
-        shares = ", ".join(f"{step}D / {max_bins - 1}" for step in range(1, max_bins - 1))
-        # An accuracy above the sample's size makes the sketch exact, and so repeatable.
-        quantiles = F.expr(f"percentile_approx(value, array({shares}), {10 * BINNING_ROWS})")
-        found = dict(sample.dropna().groupBy("position").agg(F.array_distinct(quantiles)).collect())
-        edges = [found.get(position, []) for position in range(len(features))]
-        return TrainingSet(rows, stats, n_models, lambda x: to_bins(x, edges), "u1"), edges
+        stats, edges = side_by_side(
+            data.sparkSession,
+            lambda: label_stats(rows, "label"),
+            lambda: find_edges(rows.select(rows.columns[3:]), max_bins - 1),
+        )
+        return TrainingSet(rows, stats, n_models, edges)
 
 
 class TreeModel(Stage, Model):
@@ -87,8 +72,11 @@ class TreeModel(Stage, Model):
 
 
 def check_ensemble(n_trees: int, max_depth: int) -> None:
-    if n_trees < 1 or not 1 <= max_depth <= MAX_ENSEMBLE_DEPTH:
-        raise ValueError(f"Boosting needs one or more trees of depth 1 to {MAX_ENSEMBLE_DEPTH}.")
+    """Refuse, before any work, an ensemble whose trees could outgrow `MAX_ENSEMBLE_BYTES`."""
+    if min(n_trees, max_depth) < 1:
+        raise ValueError("Boosting needs one or more trees of depth 1 or more.")
+    if n_trees * 2 ** (max_depth + 1) * NODE.itemsize > MAX_ENSEMBLE_BYTES:
+        raise ValueError(f"{n_trees} boosted trees of depth {max_depth} may be too large to hold.")
 
 
 def longest_runs(variants: Sequence) -> tuple[list, list[int]]:

@@ -1,7 +1,8 @@
 """What one task does for a squared-error tree: route rows, tally them, and pick splits.
 
 Features are bin numbers, one line per feature. A tree is an array of nodes in which children follow
-their parent: a row moves `step` nodes on, and one further if its bin exceeds `cut`.
+their parent: a row moves `step` nodes on, and one further if its bin exceeds `cut`. Bin 0 holds the
+missing values, which take that further step where `nulls_upper` is 1.
 """
 
 from typing import NamedTuple
@@ -10,12 +11,28 @@ import numpy as np
 
 NO_CUT = 255
 
-NODE = np.dtype([("feature", "<u2"), ("cut", "u1"), ("step", "<i4"), ("value", "<f8")])
+NODE = np.dtype(
+    [
+        ("value", "<f8"),
+        # The weight of the training rows in all leaves to the left. It tells leaves apart.
+        ("start", "<i8"),
+        # By how much the node's split lowers the loss.
+        ("gain", "<f4"),
+        ("step", "<i4"),
+        ("feature", "<u2"),
+        ("cut", "u1"),
+        ("nulls_upper", "u1"),
+        # Whether the tree goes on below this leaf, in a piece that has the same start.
+        ("is_bud", "?"),
+    ],
+    align=True,
+)
 # The rows of one bin of one feature in one open node; `key` combines the three.
 CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
 # The best split of the open node `slot`, with the weights and totals of its two sides.
 SPLIT = np.dtype(
-    [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("weight", "f8", 2), ("total", "f8", 2)]
+    [(name, "i8") for name in ("slot", "feature", "cut", "nulls_upper")]
+    + [("gain", "f8"), ("weight", "f8", 2), ("total", "f8", 2)]
 )
 
 _ROUNDING = 1e-13
@@ -41,21 +58,29 @@ def leaves(values: np.ndarray) -> np.ndarray:
     return nodes
 
 
+def goes_upper(bins: np.ndarray, cut: np.ndarray, nulls_upper: np.ndarray) -> np.ndarray:
+    """Taking 1 from a byte turns the least bin into the greatest and keeps the others' order."""
+    return bins - nulls_upper > cut - nulls_upper
+
+
 def find_leaves(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The node in which each row ends up."""
     n_rows = bins.shape[1]
     if len(tree) <= 128:
         # A few byte-wide sweeps over all rows beat following each row's own path.
         node = np.zeros(n_rows, np.uint8)
-        for number, (feature, cut, step, _) in enumerate(tree.tolist()):
+        splits = zip(*(tree[name].tolist() for name in ("step", "feature", "cut", "nulls_upper")))
+        for number, (step, feature, *rule) in enumerate(splits):
             if step:
-                node += (node == number) * ((bins[feature] > cut) + np.uint8(step))
+                node += (node == number) * (goes_upper(bins[feature], *rule) + np.uint8(step))
         return node
-    starts, cuts, steps = tree["feature"] * np.intp(n_rows), tree["cut"].copy(), tree["step"].copy()
+    starts = tree["feature"] * np.intp(n_rows)
+    steps, cuts, flags = (tree[name].copy() for name in ("step", "cut", "nulls_upper"))
     node, at, rows = np.zeros(n_rows, np.intp), np.zeros(n_rows, np.intp), np.arange(n_rows)
     while len(rows):
         for _ in range(4):
-            at += steps.take(at) + (bins.take(starts.take(at) + rows) > cuts.take(at))
+            own_bins = bins.take(starts.take(at) + rows)
+            at += steps.take(at) + goes_upper(own_bins, cuts.take(at), flags.take(at))
         node[rows] = at
         moving = np.flatnonzero(steps.take(at))
         at, rows = at.take(moving), rows.take(moving)
@@ -73,6 +98,12 @@ def slots(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return position
 
 
+def cells_of(key: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    cells = np.empty(len(key), CELL)
+    cells["key"], cells["weight"], cells["total"] = key, weight, total
+    return cells
+
+
 def tally(
     bins: np.ndarray, slot: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: Rules
 ) -> np.ndarray:
@@ -88,26 +119,35 @@ def tally(
             key, *sums = _sum_in_order(key, weight, total, np.lexsort((line, narrow_slot)))
         skipped = (key >> rules.bits) * (len(bins) - 1) + number
         found.append((key + (skipped << rules.bits), *sums))
-    return _cells(*map(np.concatenate, zip(*found)))
+    return cells_of(*map(np.concatenate, zip(*found)))
 
 
 def merge_cells(parts: list[np.ndarray]) -> np.ndarray:
     key, weight, total = (np.concatenate([part[name] for part in parts]) for name in CELL.names)
     first = key.min()
     key, weight, total = _sum_densely(key - first, weight, total)
-    return _cells(key + first, weight, total)
+    return cells_of(key + first, weight, total)
 
 
 def best_splits(cells: np.ndarray, rules: Rules) -> np.ndarray:
-    """Each node's split of least squared error, with `NO_CUT` if none is allowed or helps."""
-    line = cells["key"] >> rules.bits
+    """Each node's split of least squared error, with `NO_CUT` if none is allowed or helps.
+
+    Missing values go to the side where they fit better or, if the node has none, to the heavier.
+    """
+    line, bins = np.divmod(cells["key"], 1 << rules.bits)
     ends = np.flatnonzero(np.diff(line, append=-1))
     sizes = np.diff(ends, prepend=-1)
+    firsts, lasts = np.repeat(ends - sizes + 1, sizes), np.repeat(ends, sizes)
+    # The cut after each cell is tried, and tried again with the line's missing values moved up.
+    has_nulls = bins[firsts] == 0
+    again = np.flatnonzero(has_nulls & (bins > 0) & (bins < bins[lasts]))
+    tried = np.append(np.arange(len(cells)), again)
 
     def either_side(values: np.ndarray) -> np.ndarray:
         running = values.cumsum()
         before = np.repeat(np.append(0.0, running[ends[:-1]]), sizes)
-        return np.stack([running - before, np.repeat(running[ends], sizes) - running])
+        sides = np.stack([running - before, running[lasts] - running])
+        return np.hstack([sides, sides[:, again] + values[firsts[again]] * [[-1], [1]]])
 
     weight, total = either_side(cells["weight"]), either_side(cells["total"])
     score = (np.square(total) / (np.maximum(weight, rules.min_leaf) + rules.l2)).sum(axis=0)
@@ -115,17 +155,20 @@ def best_splits(cells: np.ndarray, rules: Rules) -> np.ndarray:
     unsplit = score[ends] * (1 + _ROUNDING) + np.finfo(float).tiny
     score *= np.minimum(*weight) >= rules.min_leaf
     score[ends] = unsplit
-    slot = line // len(rules.features)
+    slot = (line // len(rules.features))[tried]
     local = slot - slot.min()
     top = np.zeros(local.max() + 1)
     np.maximum.at(top, local, score)
     winners = np.flatnonzero(score == top[local])
     best = winners[np.unique(local[winners], return_index=True)[1]]
+    cell, (lower, upper) = tried[best], weight[:, best]
     splits = np.zeros(len(best), SPLIT)
-    splits["slot"], splits["feature"] = slot[best], line[best] % len(rules.features)
+    splits["slot"], splits["feature"] = slot[best], line[cell] % len(rules.features)
     splits["weight"], splits["total"] = weight[:, best].T, total[:, best].T
-    halfway = (cells["key"][best] + cells["key"].take(best + 1, mode="clip") - 1) // 2
-    splits["cut"] = np.where(weight[1, best] > 0, halfway % (1 << rules.bits), NO_CUT)
+    halfway = (bins[cell] + bins.take(cell + 1, mode="clip") - 1) // 2
+    splits["cut"] = np.where(upper > 0, halfway, NO_CUT)
+    splits["nulls_upper"] = np.where(has_nulls[cell], best >= len(cells), upper > lower)
+    splits["gain"] = score[best] - score[lasts[cell]]
     return splits
 
 
@@ -137,8 +180,12 @@ def extend(
     weight, parents = cut["weight"].ravel(), open_nodes[cut["slot"]]
     children = len(tree) + np.arange(len(weight))
     tree = np.concatenate([tree, leaves(cut["total"].ravel() / (weight + rules.l2))])
-    tree["feature"][parents], tree["cut"][parents] = rules.features[cut["feature"]], cut["cut"]
+    for name in ("cut", "nulls_upper", "gain"):
+        tree[name][parents] = cut[name]
+    tree["feature"][parents] = rules.features[cut["feature"]]
     tree["step"][parents] = children[::2] - parents
+    tree["start"][children] = np.repeat(tree["start"][parents], 2)
+    tree["start"][children[1::2]] += weight[::2].astype(int)
     means = whole["total"][:, 0] / (whole["weight"][:, 0] + rules.l2)
     tree["value"][open_nodes[whole["slot"]]] = means
     divisible = weight >= 2 * rules.min_leaf
@@ -157,7 +204,8 @@ def grow_branch(
         tree, open_nodes, _ = extend(tree, open_nodes, splits, own)
         if not len(open_nodes):
             break
-        rightward = bins[tree["feature"][node], np.arange(len(node))] > tree["cut"][node]
+        own_bins = bins[tree["feature"][node], np.arange(len(node))]
+        rightward = goes_upper(own_bins, tree["cut"][node], tree["nulls_upper"][node])
         slot = slots(tree, open_nodes)[node + tree["step"][node] + rightward]
         rows = np.flatnonzero(slot >= 0)
         bins, slot, weight, total = bins.take(rows, axis=1), slot[rows], weight[rows], total[rows]
@@ -166,10 +214,13 @@ def grow_branch(
 
 
 def graft(crown: np.ndarray, branches: dict[int, np.ndarray]) -> np.ndarray:
-    """One tree, in which each branch has taken the place of the leaf it was grown from."""
+    """One tree, in which each branch has taken the place of the bud with its start."""
+    buds = np.flatnonzero(crown["is_bud"])
+    bud_at = dict(zip(crown["start"][buds].tolist(), buds.tolist()))
     tree = np.concatenate([crown, *(branch[1:] for branch in branches.values())])
     end = len(crown)
-    for node, branch in branches.items():
+    for start, branch in branches.items():
+        node = bud_at[start]
         tree[node] = branch[0]
         if len(branch) > 1:
             tree["step"][node] = end - node
@@ -190,9 +241,3 @@ def _sum_in_order(
     is_new = np.diff(key, prepend=-1) != 0
     cell = is_new.cumsum() - 1
     return key[is_new], np.bincount(cell, weight[order]), np.bincount(cell, total[order])
-
-
-def _cells(key: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
-    cells = np.empty(len(key), CELL)
-    cells["key"], cells["weight"], cells["total"] = key, weight, total
-    return cells

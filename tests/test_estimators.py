@@ -8,8 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from kerbline.learning import forest, growth
+from kerbline.learning import branches, forest, growth
 from kerbline.learning.adaboost import AdaBoost
+from kerbline.learning.binning import find_edges
 from kerbline.learning.boosting import GradientBoosting
 from kerbline.learning.forest import LEAF, RandomForest, RegressionTree
 from kerbline.learning.linear import LeastSquares
@@ -20,6 +21,7 @@ from kerbline.learning.selection import (
     cross_validate,
     draw,
     grid,
+    held_out_errors,
     held_out_mse,
     search,
 )
@@ -141,14 +143,72 @@ def test_a_forest_too_large_to_broadcast_scores_the_same(table, monkeypatch):
     both = in_place.merge(by_branch, on="place", validate="one_to_one")
     assert len(both) == len(in_place)
     np.testing.assert_allclose(both.prediction_x, both.prediction_y)
-    n_leaves = both.groupby([f"{LEAF}_x", f"{LEAF}_y"]).ngroups
-    assert n_leaves == in_place[LEAF].nunique() == by_branch[LEAF].nunique()
+    assert both[f"{LEAF}_x"].tolist() == both[f"{LEAF}_y"].tolist()
+
+
+def test_a_forest_with_a_tiny_memory_budget_is_the_same(table, monkeypatch):
+    """The labels are whole numbers, so their sums are the same in any order."""
+    exact = table.withColumns({"y": F.round("y"), "a": F.expr("nullif(a, 6)")})
+    estimator = RandomForest(**COLUMNS, n_trees=2)
+    expected = estimator.fit(exact).transform(exact).toArrow()
+    monkeypatch.setattr(growth, "CROWN_BYTES", 50)
+    monkeypatch.setattr(branches, "MAX_BRANCH_ROWS", 350)
+    model = estimator.fit(exact)
+    assert model.tables["trees"].agg(F.max("tier")).first()[0] > 2
+    assert_same_rows(model.transform(exact), expected)
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(model.transform(exact), expected)
+
+
+def test_equal_rows_too_many_for_one_task_end_as_a_leaf(spark, monkeypatch):
+    monkeypatch.setattr(growth, "CROWN_BYTES", 0)
+    monkeypatch.setattr(branches, "MAX_BRANCH_ROWS", 20)
+    table = spark.range(100).selectExpr("id", "id % 2 AS a", "id % 4 AS y")
+    assert fitted_values(RegressionTree(features=["a"], label="y"), table).tolist() == [1, 2] * 50
+
+
+def test_a_tree_splits_off_a_value_that_few_of_many_rows_have(spark):
+    table = spark.range(400_000).selectExpr("id", "int(id % 500 > 0) a", "if(a = 0, 5000, 10) y")
+    scored = RegressionTree(features=["a"], label="y").fit(table).transform(table)
+    assert column(scored.select("a", PREDICTION).distinct(), PREDICTION, "a") == [5000, 10]
+
+
+def test_bin_borders_come_from_all_rows_however_they_are_partitioned(spark):
+    values = spark.range(100_000).selectExpr(
+        "double(CASE id WHEN 7 THEN -1 WHEN 8 THEN 1 + 1e-12 ELSE 1 END) AS few",
+        "if(id % 3 = 0, 40.75, if(id < 9, 0, 40.7 + id * 1e-6)) AS spiked",
+        "exp(id / 500) AS spread",
+        "double(NULL) AS absent",
+    )
+    few, spiked, spread, absent = edges = find_edges(values, 20)
+    assert edges == find_edges(values.orderBy(F.desc("spread")).repartition(3), 20)
+    assert (few, absent, len(spread)) == ([0, pytest.approx(1 + 5e-13, abs=1e-14)], [], 19)
+    found = values.toPandas()
+    np.testing.assert_allclose(np.bincount(np.searchsorted(spread, found.spread)), 5000, rtol=0.3)
+    in_spike = np.searchsorted(spiked, found.spiked) == np.searchsorted(spiked, 40.75)
+    assert len(spiked) < 20 and set(found.spiked[in_spike]) == {40.75}
+
+
+@pytest.mark.parametrize("like", [0, 3])
+def test_missing_values_go_to_the_side_where_they_fit(spark, like):
+    rows = spark.range(100).selectExpr("id", "nullif(id % 5, 4) a", f"int(nvl(a, {like}) > 1) y")
+    stump = GradientBoosting(features=["a", "id"], label="y", n_trees=1, max_depth=1)
+    model = configured(stump, {"learning_rate": 1.0}).fit(rows)
+    assert column(model.transform(rows), PREDICTION) == pytest.approx(column(rows, "y"))
+    assert model.importances().collect() == [("a", 1, int(like > 1), 1.0), ("id", 0, 0, 0.0)]
+
 
+def test_a_missing_value_that_training_never_saw_goes_with_most_rows(spark):
+    rows = spark.range(10).selectExpr("id", "id AS a", "int(id > 2) AS y")
+    model = RegressionTree(features=["a"], label="y").fit(rows)
+    assert model.transform(rows.withColumn("a", F.lit(None))).first().prediction == 1
 
-def test_crowns_are_not_allowed_to_outgrow_the_tasks(table, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_CROWN_BYTES", 50)
+
+def test_work_that_cannot_be_finished_is_refused(table):
+    with pytest.raises(RuntimeError, match="not converged in 2 passes"):
+        LinearSvr(**COLUMNS, max_passes=2).fit(table)
     with pytest.raises(ValueError, match="too large"):
-        RegressionTree(**COLUMNS).fit(table)
+        GradientBoosting(**COLUMNS, n_trees=1000, max_depth=16).fit(table)
 
 
 def test_trees_can_set_missing_values_apart(spark):
@@ -184,6 +244,7 @@ def test_one_row_is_enough_to_train_on_and_none_is_refused(table, rows, kind, se
 @pytest.mark.parametrize(
     ("kind", "candidates"),
     [
+        (LeastSquares, grid(features=[FEATURES, ["b", "c"]])),
         (LinearSvr, grid(epsilon=[0.0, 3.0])),
         (RegressionTree, grid(max_depth=[2, 7])),
         (GradientBoosting, [{"n_trees": 1}, {"n_trees": 2}, {"n_trees": 2, "max_depth": 1}]),
@@ -191,11 +252,25 @@ def test_one_row_is_enough_to_train_on_and_none_is_refused(table, rows, kind, se
     ],
 )
 def test_shared_passes_give_the_errors_of_separate_fits(folds, kind, candidates):
-    shared = held_out_mse(kind(**COLUMNS), folds, candidates)
+    shared = held_out_errors(kind(**COLUMNS), folds, candidates, ["mse", "rmsle"])
     for fold, candidate in enumerate(candidates):
         model = configured(kind(**COLUMNS), candidate).fit(folds.data.where(f"fold != {fold}"))
         errors = model.transform(folds.data.where(f"fold = {fold}")).agg(*error_measures(label="y"))
-        assert shared[fold, fold] == pytest.approx(errors.first().mse)
+        assert np.sqrt(shared[fold, fold]) == pytest.approx(errors.select("rmse", "rmsle").first())
+
+
+def test_the_score_decides_the_winner_of_a_search(spark):
+    """Feature a explains a few huge labels, and feature b the many small ones."""
+    rows = spark.range(600).selectExpr("id", "int(id % 50 = 1) a", "id % 2 b", "1e4 * a + 99 * b y")
+    estimator, folds = RegressionTree(label="y"), Folds.contiguous(rows, 3, "y")
+    candidates = grid(features=[["a"], ["b"]])
+    by_mse, by_rmsle = (search(estimator, folds, candidates, score=s)[0] for s in ("mse", "rmsle"))
+    assert (by_mse.ranks, by_rmsle.ranks) == ([1, 2], [2, 1])
+    scores = by_rmsle.fold_scores().where("rank_no = 1").toPandas()
+    assert scores.cv_rmsle.tolist() == pytest.approx([brute_force.rmse(scores.rmsle)] * 3)
+    labels = np.array(column(rows, "y"))
+    baseline = brute_force.rmse(np.log1p(labels) - np.log1p(labels.mean()))
+    assert scores.baseline_rmsle.tolist() == pytest.approx([baseline] * 3)
 
 
 def test_an_mllib_estimator_can_be_searched_too(table, xy):
@@ -225,7 +300,7 @@ def test_a_large_table_is_trained_on_where_it_lies(folds, monkeypatch):
 def test_training_is_unmoved_by_failed_tasks_lost_caches_and_shuffled_merges(
     spark, table, monkeypatch
 ):
-    estimator = GradientBoosting(**COLUMNS, n_trees=2, max_depth=2, row_share=0.7)
+    estimator = GradientBoosting(**COLUMNS, n_trees=4, max_depth=2, row_share=0.7)
     undisturbed = fitted_values(estimator, table)
     reduce = TrainingSet.reduce
 
@@ -241,5 +316,7 @@ def test_training_is_unmoved_by_failed_tasks_lost_caches_and_shuffled_merges(
 
     monkeypatch.setattr(TrainingSet, "reduce", reduce_with_losses)
     monkeypatch.setattr("kerbline.learning.training_set.MIN_PARTITION_BYTES", 6000)
+    monkeypatch.setattr("kerbline.learning.training_set.UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr("kerbline.learning.boosting.PASSES_PER_UPDATE", 2)
     monkeypatch.setattr(partials, "MERGE_BYTES", 1)
     np.testing.assert_allclose(fitted_values(estimator, table.repartition(3)), undisturbed)
