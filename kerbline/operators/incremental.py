@@ -27,7 +27,7 @@ class RunningAggregate:
         tally: Callable[[DataFrame], DataFrame],
         rule: Summed,
     ):
-        self._changes = StoredTable(spark, f"{folder}/changes", LATEST_VERSION)
+        self._changes = StoredTable(spark, f"{folder}/changes", LATEST_VERSION, cluster_by=["id"])
         self._totals = StoredTable(spark, f"{folder}/totals", rule)
         self._tally = tally
 

@@ -5,7 +5,6 @@ that the centres of the summary are already close to final, and a couple of exac
 all points settle them. The result does not depend on how the points are partitioned.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +27,6 @@ TOLERANCE = 0.005
 
 _PLACE = list(PLACE)
 
-log = logging.getLogger(__name__)
-
 
 class Zone(NamedTuple):
     """A centre with the number of points nearest to it and their summed squared distance."""
@@ -41,12 +38,14 @@ class Zone(NamedTuple):
     sum_sq: float
 
 
-def learn_zones(points: DataFrame, k: int = N_ZONES, seed: int = DEFAULT_SEED) -> list[Zone]:
+def learn_zones(
+    points: DataFrame, k: int = N_ZONES, seed: int = DEFAULT_SEED, max_passes: int = MAX_PASSES
+) -> list[Zone]:
     """`k` distinct centres, or one per distinct point if those are fewer, in coordinate order."""
     centres = _first_centres(points, k, seed)
     if not len(centres):
         return []
-    for moves in range(MAX_PASSES):
+    for moves in range(max_passes):
         centres = np.unique(centres, axis=0)
         members = _measure(points, centres)
         zones = [
@@ -58,8 +57,7 @@ def learn_zones(points: DataFrame, k: int = N_ZONES, seed: int = DEFAULT_SEED) -
         if moves and gain <= TOLERANCE * members.sum_sq.sum():
             return zones
         centres = centres + shift
-    log.warning("The zones had not settled after %d passes.", MAX_PASSES)
-    return zones
+    raise RuntimeError(f"The zones have not settled in {max_passes} passes.")
 
 
 def _measure(points: DataFrame, centres: np.ndarray) -> pd.DataFrame:
@@ -81,11 +79,18 @@ def _measure(points: DataFrame, centres: np.ndarray) -> pd.DataFrame:
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     places, weights = _summarise(points)
-    if len(places) > k:
-        seeds = _spread_seeds(places, weights, k, np.random.default_rng(seed))
-        return _settle(places, weights, seeds)
-    distinct = points.select(_PLACE).distinct().orderBy(ticket(_PLACE, seed), *_PLACE)
-    return np.array(distinct.limit(k).collect(), dtype=float)
+    if len(places) <= k:
+        places, weights = _busiest_points(points, max(SUMMARY_CELLS**2, 2 * k), seed)
+    if len(places) <= k:
+        return places
+    return _settle(places, weights, _spread_seeds(places, weights, k, np.random.default_rng(seed)))
+
+
+def _busiest_points(points: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The finest summary, for points too close for the grid: each distinct point is a cell."""
+    cells = points.groupBy(_PLACE).count().orderBy(F.desc("count"), ticket(_PLACE, seed), *_PLACE)
+    summary = cells.limit(count).toArrow().to_pandas()
+    return summary[_PLACE].to_numpy(), summary["count"].to_numpy(dtype=float)
 
 
 def _summarise(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:

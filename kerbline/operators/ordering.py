@@ -44,7 +44,7 @@ class KeyRanges:
         ]
 
     def running_total(self, frame: DataFrame, amount: Column, name: str) -> DataFrame:
-        """Add the sum of the integer `amount` over all rows up to and including each row."""
+        """Add the sum of the integer `amount` over all rows whose key is not greater."""
         return self._accumulated(frame, F.sum(amount), self._offsets(frame, amount), name)
 
     def number(self, frame: DataFrame, name: str, first: int | None = None) -> DataFrame:
@@ -101,7 +101,6 @@ class KeyRanges:
     ) -> DataFrame:
         """Each range gets the partition of its own number, so the result comes in key order."""
         so_far = Window.partitionBy(_RANGE).orderBy(*self.keys)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         total = running.over(so_far) + constant_array(offsets, "bigint")[F.col(_RANGE)]
         placed = self._with_range(frame).repartitionById(self.n_ranges, _RANGE)
         return placed.withColumn(name, total).drop(_RANGE)

@@ -8,6 +8,8 @@ from kerbline.sources.stored import Latest
 
 VERSION = ("received_at", "message_id")
 LATEST_VERSION = Latest(keys=["id"], order=VERSION)
+# Up to this many ids are handed to the scan, which then skips the pages that cannot hold them.
+MAX_PUSHED_IDS = 1000
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:
@@ -22,18 +24,16 @@ def as_first_versions(trips: DataFrame) -> DataFrame:
     )
 
 
-def upsert(target: DataFrame, messages: DataFrame) -> DataFrame:
-    """Merge messages into versioned trips that have an `outcome`, replacing whole rows.
+def upserted(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows by which messages add to or replace stored versions that have an `outcome`.
 
     The outcome compares a trip with the first load of the table: 'kept', 'updated' or 'inserted'.
-    It therefore stays as it is when the same messages are merged again. If the messages name few
-    enough trips, all other trips pass by without a shuffle.
+    Messages that were merged before give no rows.
     """
-    ids = messages.select("id").distinct()
-    if not fits_broadcast(ids):
-        return _merged(target, messages)
-    named, others = (target.join(F.broadcast(ids), "id", how) for how in ("semi", "anti"))
-    return others.unionByName(_merged(named, messages))
+    changes = net_changes(stored, messages.withColumn("outcome", F.lit("inserted")))
+    was_loaded = F.expr("max(outcome != 'inserted') OVER (PARTITION BY id)")
+    changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
+    return changes.where("sign = 1").select(stored.columns)
 
 
 def net_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -42,8 +42,7 @@ def net_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     `stored` may hold several versions of a trip. Messages that are older than the newest of them,
     or that repeat it, give no rows.
     """
-    ids = messages.select("id").distinct()
-    named = stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "semi")
+    named = _with_ids(stored, messages.select("id").distinct())
     incoming = latest_versions(messages).withColumn("sign", F.lit(1))
     both = incoming.unionByName(named.withColumn("sign", F.lit(-1)))
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, VERSION), "sign")
@@ -53,9 +52,8 @@ def net_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     return ranked.where("(_age = 1 AND sign = 1) OR (_age = 2 AND _newer = 1)").select(both.columns)
 
 
-def _merged(target: DataFrame, messages: DataFrame) -> DataFrame:
-    incoming = latest_versions(messages).withColumn("outcome", F.lit("inserted"))
-    was_loaded = F.expr("max(outcome != 'inserted') OVER (PARTITION BY id)")
-    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("_was_loaded"), "updated")
-    merged = latest_versions(target.unionByName(incoming).withColumn("_was_loaded", was_loaded))
-    return merged.withColumn("outcome", outcome.otherwise("inserted")).drop("_was_loaded")
+def _with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    some = [row.id for row in ids.take(MAX_PUSHED_IDS + 1)]
+    if len(some) <= MAX_PUSHED_IDS:
+        return stored.where(F.col("id").isin(some))
+    return stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "semi")

@@ -1,5 +1,7 @@
 """Applying the feed of new and corrected trips to stored tables, in batches."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kerbline.operators.group_stats import (
     with_targets,
 )
 from kerbline.operators.incremental import RunningAggregate
-from kerbline.operators.versions import VERSION, as_first_versions, upsert
+from kerbline.operators.versions import LATEST_VERSION, VERSION, as_first_versions, upserted
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME, TRIP_SCHEMA
 from kerbline.sources.folders import scratch_path
 from kerbline.sources.stored import StoredTable, publish
@@ -26,14 +28,14 @@ TIME_KEYS = ("pickup_hour", "pickup_date", "pickup_week_hour")
 def run_merge(spark: SparkSession, trips_path: str, feed_path: str, target_path: str) -> DataFrame:
     """Upsert a feed into the table at `target_path`, which starts as a copy of the trips.
 
-    The merged table takes over in one commit, and merging the same messages again changes nothing.
+    Only the changed rows are written, in one commit. Merging the same messages again adds none.
     """
-    target = StoredTable(spark, target_path)
+    target = StoredTable(spark, target_path, LATEST_VERSION, cluster_by=["id"])
     if not target.exists():
         trips = as_first_versions(read_trips(spark, trips_path, keep_unknown=False))
         target.replace(trips.withColumn("outcome", F.lit("kept")), "loaded")
     messages = read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False)
-    target.replace(upsert(target.read(), messages), "merged")
+    target.add(upserted(target.scan(), messages))
     return target.read().select(*TRIP_SCHEMA.names, "message_id", "outcome")
 
 
@@ -77,8 +79,11 @@ def batches_by_receipt(messages: DataFrame, n_batches: int) -> list[DataFrame]:
     if first is None:
         return []
     length = (last - first) // n_batches + 1
-    starts = range(first, last + 1, length)
-    return [messages.where(second.between(start, start + length - 1)) for start in starts]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    borders = range(first, last + length + 1, length)
+    periods = pairwise(F.timestamp_add("SECOND", F.lit(border), epoch) for border in borders)
+    received = F.col("received_at")
+    return [messages.where((received >= start) & (received < end)) for start, end in periods]
 
 
 def _contributions(versions: DataFrame) -> DataFrame:

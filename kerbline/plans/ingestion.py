@@ -2,34 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TRIP_SCHEMA
-from kerbline.sources.csv_exports import ACCEPTED, BLANK, Exports
-from kerbline.sources.folders import materialize, scratch_path
-from kerbline.sources.stored import StoredTable
-from kerbline.sources.tables import load_table, open_lines, table_path
+from kerbline.sources.csv_exports import ACCEPTED, BLANK, Exports, renumbered
+from kerbline.sources.folders import OwnFolder, materialize, scratch_path
+from kerbline.sources.stored import Latest, StoredTable
+from kerbline.sources.tables import list_exports, load_table, open_exports, table_path
+
+_TRIPS = StructType([LINE_SCHEMA["file_name"], *TRIP_SCHEMA])
 
 
 def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Add new CSV files to the tables `trips` and `quarantine`, and return all ingested trips.
 
     A file enters each table whole and in one commit, and a table skips the files it already has.
-    So the job can be rerun after a stop, or as files arrive, without losing or doubling a row.
+    So the job can be rerun after a stop, or as files arrive, without losing or doubling a row. The
+    table `files` notes each file's size and time, and the job fails if an ingested file has changed.
     """
-    trips = StoredTable(spark, f"{output_dir}/trips")
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
-    is_accepted = F.col("outcome") == ACCEPTED
-    lines = open_lines(spark, input_path, skip=_files_in(trips) if trips.exists() else None)
-    checked = Exports.from_lines(lines).checked()
-    checked = checked.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
-    checked = materialize(checked.where(F.col("outcome") != BLANK), "checked")
-    rejected = checked.where(~is_accepted).select(*LINE_SCHEMA.names, "outcome")
-    if quarantine.exists():
-        rejected = lookup_join(rejected, _files_in(quarantine), ["file_name"], "anti")
-    # The quarantine goes first, because files that reach the trips are not looked at again.
-    quarantine.add(rejected)
-    trips.add(checked.where(is_accepted).select("file_name", *TRIP_SCHEMA.names))
+    trips, quarantine = (StoredTable(spark, f"{output_dir}/{n}") for n in ("trips", "quarantine"))
+    noted = StoredTable(spark, f"{output_dir}/files", Latest(["file_name"], ["modified", "size"]))
+    files = list_exports(spark, input_path)
+    if noted.exists():
+        _refuse_changes(files, noted.read(), [t for t in (trips, quarantine) if t.exists()])
+    noted.add(files.join(_files_in(trips), "file_name", "anti") if trips.exists() else files)
+    for exports in open_exports(spark, input_path, noted.last_batch()[1]):
+        staged = OwnFolder(spark, output_dir, "staged")
+        try:
+            _ingest(exports.checked(), staged, trips, quarantine)
+        finally:
+            staged.remove()
+    if not trips.exists():
+        trips.add(spark.createDataFrame([], _TRIPS))
     return trips.read()
 
 
@@ -54,5 +59,32 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).inferred_types()
 
 
+def _ingest(
+    checked: DataFrame, staged: OwnFolder, trips: StoredTable, quarantine: StoredTable
+) -> None:
+    """Write checked lines once, by outcome. The files of the accepted ones become the new trips."""
+    is_accepted = F.col("outcome") == ACCEPTED
+    checked = checked.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
+    checked.write.parquet(staged.path, partitionBy="outcome")
+    lines = checked.sparkSession.read.schema(checked.schema).parquet(staged.path)
+    rejected = lines.where(~F.col("outcome").isin(ACCEPTED, BLANK))
+    if "block" in lines.columns:
+        rejected = renumbered(rejected, lines).where("line_no > 1")
+    if quarantine.exists():
+        rejected = lookup_join(rejected, _files_in(quarantine), ["file_name"], "anti")
+    # The quarantine goes first, because files that reach the trips are not looked at again.
+    quarantine.add(rejected.select(*LINE_SCHEMA.names, "outcome"))
+    trips.adopt(staged, f"outcome={ACCEPTED}", _TRIPS)
+
+
+def _refuse_changes(files: DataFrame, noted: DataFrame, tables: list[StoredTable]) -> None:
+    state = F.struct("size", "modified")
+    both = files.join(noted.select("file_name", state.alias("before")), "file_name")
+    changed = materialize(both.where(state != F.col("before")), "changed")
+    for table in [] if changed.isEmpty() else tables:
+        if found := changed.join(_files_in(table), "file_name", "semi").first():
+            raise ValueError(f"{found.path} has changed since it was ingested.")
+
+
 def _files_in(table: StoredTable) -> DataFrame:
     return materialize(table.read().select("file_name").distinct(), "files")

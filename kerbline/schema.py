@@ -77,6 +77,7 @@ FORMULA_SCHEMA = StructType(
 TABLE_SCHEMAS = {
     "trips": TRIP_SCHEMA,
     "unlabelled_trips": UNLABELLED_SCHEMA,
+    "later_trips": StructType([StructField("request_id", LongType()), *UNLABELLED_SCHEMA]),
     "trip_feed": FEED_SCHEMA,
     "trip_lines": LINE_SCHEMA,
     "zone_centers": ZONE_SCHEMA,

@@ -36,24 +36,22 @@ class CommitLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: list[OwnFolder] = []
-        self._commits = sorted(
+        self._live: list[Commit] = []
+        self._labels: set[str] = set()
+        for commit in sorted(
             Commit(int(name["number"]), int(name["first"]), name["label"], f"{self.root}/{name[0]}")
             for name in map(_NAME.fullmatch, list_names(spark, f"{self.root}/{_MARKERS}"))
             if name
-        )
+        ):
+            self._note(commit)
 
-    def labels(self) -> list[str]:
-        """The labels of all writes that ever finished, oldest first."""
-        return [commit.label for commit in self._commits]
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has ever finished."""
+        return label in self._labels
 
     def live(self) -> list[Commit]:
         """The commits that make up the current content, oldest first."""
-        current: list[Commit] = []
-        for commit in self._commits:
-            while current and current[-1].number >= commit.first:
-                current.pop()
-            current.append(commit)
-        return current
+        return self._live.copy()
 
     def unused_paths(self) -> list[str]:
         """The folders of superseded and of unfinished writes, which their owner may clear away."""
@@ -62,9 +60,9 @@ class CommitLog:
         return [path for name in folders if (path := f"{self.root}/{name}") not in in_use]
 
     def last(self) -> Commit:
-        if not self._commits:
+        if not self._live:
             raise FileNotFoundError(f"Nothing has been committed under {self.root}.")
-        return self._commits[-1]
+        return self._live[-1]
 
     @contextmanager
     def commit(self, label: str, replace_from: int | None = None) -> Iterator[str]:
@@ -74,15 +72,21 @@ class CommitLog:
         """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds letters, digits, '_', '.' and '-' only: {label!r}")
-        number = self._commits[-1].number + 1 if self._commits else 0
+        number = self._live[-1].number + 1 if self._live else 0
         first = number if replace_from is None else replace_from
         folder = OwnFolder(self.spark, self.root, f"{first:06d}-{number:06d}-{label}")
         yield folder.path
         write_file(self.spark, f"{self.root}/{_MARKERS}/{folder.name}")
         self._remove_own_superseded()
-        self._commits.append(Commit(number, first, label, folder.path))
+        self._note(Commit(number, first, label, folder.path))
         self._written.append(folder)
 
+    def _note(self, commit: Commit) -> None:
+        while self._live and self._live[-1].number >= commit.first:
+            self._live.pop()
+        self._live.append(commit)
+        self._labels.add(commit.label)
+
     def _remove_own_superseded(self) -> None:
         """Runs one commit late, so that a reader of the previous content can finish."""
         in_use = {commit.path for commit in self.live()}

@@ -1,8 +1,8 @@
 """CSV exports whose files each have their own header and may hold damaged lines.
 
 Spark's CSV reader binds all files of a scan to one column order and cannot say why a line is bad.
-Here every line is a row that is joined to its file's header, so files of any mix of layouts, and of
-any size, are checked and typed in one parallel scan.
+Here every line is a row that looks up the number of its file's layout and then the layout, so files
+of any mix of layouts, and of any size, are checked and typed in one parallel scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +31,7 @@ class Exports:
     def __init__(self, first_lines: DataFrame, later_lines: DataFrame):
         headers = first_lines.select(
             "file_name",
+            F.xxhash64("line_text").alias("layout"),
             F.col("line_text").alias("header_text"),
             split_fields("line_text").alias("names"),
         )
@@ -43,18 +44,15 @@ class Exports:
         return cls(lines.where("line_no = 1"), lines.where("line_no > 1"))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str) -> "Exports":
-        """Text files, for jobs that want only their trips. `read_lines` accounts for every line.
+    def from_files(cls, spark: SparkSession, path: str | list[str]) -> "Exports":
+        """Text files at any depth under a path, without a stored copy of their text.
 
-        This spares a stored copy of the text. In return line numbers are arbitrary, and each header
-        turns up again among the later lines, where it is rejected like any repeated header.
+        In return line numbers are arbitrary until `renumbered`, and each header turns up again
+        among the later lines, where it is rejected like any repeated header.
         """
         lines = _ticketed_lines(spark, path)
-        first_line = F.min_by("line_text", "ticket").alias("line_text")
-        return cls(
-            lines.where("block = 0").groupBy("file_name").agg(first_line),
-            lines.selectExpr("file_name", "ticket AS line_no", "line_text"),
-        )
+        first_line = F.min_by("line_text", "line_no").alias("line_text")
+        return cls(lines.where("block = 0").groupBy("file_name").agg(first_line), lines)
 
     def checked(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         """Every line after its file's header, with its `outcome` and its typed values.
@@ -89,7 +87,7 @@ class Exports:
         is_integer = parse_as("text", LongType()).isNotNull()
         width = F.when(~is_decimal("text"), 2).when(is_integer, 0).otherwise(1)
         seen = (
-            self._split_lines(self._headers)
+            self._split_lines(self._layouts())
             .selectExpr("file_name", f"posexplode({usable}) AS (place, field)")
             .withColumn("text", unless_missing(F.col("field")))
             .groupBy("file_name", "place")
@@ -109,11 +107,11 @@ class Exports:
 
     def _parsed(self, schema: StructType, *keep: str) -> DataFrame:
         places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
-        headers = self._headers.withColumn("places", places.cast("array<int>"))
+        layouts = self._layouts().withColumn("places", places.cast("array<int>"))
         texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
         fields = {f"get(_texts, {number})": field for number, field in enumerate(schema)}
         typed = (
-            self._split_lines(headers)
+            self._split_lines(layouts)
             .select(*keep, F.expr(_SHAPE_FAULT).alias("_fault"), texts.alias("_texts"))
             .withColumns({f.name: parse_as(text, f.dataType) for text, f in fields.items()})
         )
@@ -127,34 +125,38 @@ class Exports:
         outcome = F.expr(f"explode(array(coalesce(_fault, {fault}, '{ACCEPTED}')))")
         return typed.withColumn("_outcome", outcome).drop("_fault", "_texts")
 
-    def _split_lines(self, headers: DataFrame) -> DataFrame:
-        lines = lookup_join(self._lines, headers.drop("names"), ["file_name"])
+    def _layouts(self) -> DataFrame:
+        return self._headers.drop("file_name").distinct()
+
+    def _split_lines(self, layouts: DataFrame) -> DataFrame:
+        lines = lookup_join(self._lines, self._headers.select("file_name", "layout"), ["file_name"])
+        lines = lookup_join(lines, layouts.drop("names"), ["layout"])
         return lines.withColumn("fields", split_fields("line_text"))
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files as `file_name`, `line_no` (from 1) and `line_text`.
-
-    The sizes of a file's blocks turn tickets into line numbers. The tickets are stored first, so
-    that measuring and numbering see the same ones.
-    """
+    """Text files as `file_name`, `line_no` (from 1) and `line_text`."""
     lines = materialize(_ticketed_lines(spark, path), "lines")
+    return renumbered(lines, lines)
+
+
+def renumbered(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Some of the stored `lines` of text files, numbered from 1 by the sizes of all blocks."""
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     blocks = (
         lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("ticket").alias("last_ticket"))
-        .select("file_name", "block", (lines_so_far - F.col("last_ticket")).alias("shift"))
+        .agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last_no"))
+        .select("file_name", "block", (lines_so_far - F.col("last_no")).alias("shift"))
     )
-    shifts = materialize(blocks, "blocks")
-    numbered = lookup_join(lines, shifts, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "ticket + shift AS line_no", "line_text")
+    shifted = lookup_join(wanted, materialize(blocks, "blocks"), ["file_name", "block"])
+    return shifted.withColumn("line_no", F.expr("line_no + shift")).drop("block", "shift")
 
 
 def _ticketed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """A large file is read in many blocks, within each of which lines get consecutive tickets."""
-    return spark.read.text(path).selectExpr(
+    """A large file is read in many blocks, within each of which lines get consecutive numbers."""
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS ticket",
+        "monotonically_increasing_id() AS line_no",
         "value AS line_text",
     )

@@ -55,11 +55,21 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def last_modified(spark: SparkSession, pattern: str) -> int:
-    """When a match of a path or glob pattern last changed, in epoch milliseconds."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    return max((match.getModificationTime() for match in matches), default=0)
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The non-empty data files at any depth under a path or glob pattern. None of them is opened.
+
+    Each has its `path`, the same as a URI in `file_name`, its `size`, and when it was `modified`.
+    """
+    listing = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    return listing.selectExpr(
+        "path", "_metadata.file_path AS file_name", "length AS size", "modificationTime AS modified"
+    )
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> int | None:
+    """A number that changes when a file under a path is added, removed, resized or touched."""
+    files = list_files(spark, pattern)
+    return files.selectExpr("bit_xor(xxhash64(file_name, size, modified))").first()[0]
 
 
 def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
@@ -98,6 +108,15 @@ class OwnFolder:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Move a sub-folder to a new path of the same file system; an absent one arrives empty."""
+        system, source = _locate(self._spark, f"{self.path}/{name}")
+        _, destination = _locate(self._spark, target)
+        system.mkdirs(source)
+        system.mkdirs(destination.getParent())
+        if not system.rename(source, destination):
+            raise OSError(f"{source} could not be moved to {target}.")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""

@@ -1,7 +1,8 @@
 """Parquet tables that are replaced whole or grow by batches, one commit at a time."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.values import quoted
+from kerbline.operators.joins import fits_broadcast
 from kerbline.sources.commits import Commit, CommitLog
-from kerbline.sources.folders import read_file, size_in_bytes, write_file
+from kerbline.sources.folders import OwnFolder, read_file, size_in_bytes, write_file
 
 MAX_BATCHES = 16
+# Later batches up to this share of the first one's size are merged without shuffling that one.
+SMALL_SHARE = 0.1
 
 _DESCRIPTION = "_table.json"
 
@@ -52,7 +56,8 @@ class StoredTable:
     Batches are appended, unless a `rule` says how their rows merge. Each batch must obey the rule
     within itself; between batches it is applied on reading, so storing a batch costs the size of
     the batch and not that of the table. The rule is stored too, so readers need not name it. When
-    batches pile up they are folded together, sorted by `cluster_by` so that filters skip files.
+    batches pile up they are folded together. Rows are sorted by `cluster_by`, so that filters skip
+    most of them.
     """
 
     def __init__(
@@ -75,7 +80,7 @@ class StoredTable:
         return bool(self._log.live())
 
     def has(self, label: str) -> bool:
-        return label in self._log.labels()
+        return self._log.has(label)
 
     def replace(self, rows: DataFrame, label: str = "table", split_by: str | None = None) -> None:
         """Make `rows` the content, with a sub-folder for each value of the column `split_by`."""
@@ -89,10 +94,24 @@ class StoredTable:
             self._fold()
         self._write(rows, label or "rows")
 
+    def adopt(self, folder: OwnFolder, name: str, schema: StructType) -> None:
+        """Make a batch of the Parquet files in a sub-folder, without copying them."""
+        with self._commit(schema, "rows") as path:
+            folder.hand_over(name, path)
+
     def read(self) -> DataFrame:
         """The current content."""
-        needs_merging = self._rule and len(self._log.live()) > 1
-        return self._rule.merge(self.scan()) if needs_merging else self.scan()
+        if not self._rule or len(self._log.live()) <= 1:
+            return self.scan()
+        first, *later = self._log.live()
+        first_size, *sizes = (size_in_bytes(self._spark, commit.path) for commit in (first, *later))
+        keys = self._open(later).select(*self._rule.keys).distinct()
+        if sum(sizes) > SMALL_SHARE * first_size or not fits_broadcast(keys):
+            return self._rule.merge(self.scan())
+        rows = self._open([first])
+        is_named = [rows[key].eqNullSafe(keys[key]) for key in keys.columns]
+        named, others = (rows.join(F.broadcast(keys), is_named, how) for how in ("semi", "anti"))
+        return others.unionByName(self._rule.merge(named.union(self._open(later))))
 
     def scan(self) -> DataFrame:
         """The rows of all batches as they were stored, to pick from before merging them."""
@@ -115,12 +134,21 @@ class StoredTable:
         replace_from: int | None = None,
         split_by: str | None = None,
     ) -> None:
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(self._cluster_by)
+        with self._commit(rows.schema, label, replace_from) as path:
+            rows.write.parquet(path, partitionBy=split_by)
+
+    @contextmanager
+    def _commit(
+        self, schema: StructType, label: str, replace_from: int | None = None
+    ) -> Iterator[str]:
         rule = self._rule and {"kind": type(self._rule).__name__, **self._rule._asdict()}
-        description = {"schema": rows.schema.jsonValue(), "rule": rule}
+        description = {"schema": schema.jsonValue(), "rule": rule}
         with self._log.commit(label, replace_from) as path:
-            rows.write.parquet(path, partitionBy=split_by)
+            yield path
             write_file(self._spark, f"{path}/{_DESCRIPTION}", json.dumps(description).encode())
-        self._schema = rows.schema
+        self._schema = schema
 
     def _fold(self) -> None:
         """Make one batch of the newest ones, leaving alone older ones that outweigh them."""

@@ -1,19 +1,22 @@
 """Opening input tables under their declared schemas."""
 
+import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from kerbline.operators.frames import collect_bounded, pool_splits
+from kerbline.operators.frames import pool_splits
 from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
-from kerbline.sources.csv_exports import Exports, read_lines
-from kerbline.sources.folders import leading_bytes, materialize
+from kerbline.sources.csv_exports import Exports
+from kerbline.sources.folders import leading_bytes, list_files, materialize
 from kerbline.sources.stored import StoredTable
 
-MAX_NEW_FILES = 2_000_000
+# About so many files are opened together, which keeps their list small enough to broadcast.
+FILES_PER_PORTION = 100_000
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -23,8 +26,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard tables of a data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the standard tables of a data folder, as a job stored it or as plain Parquet."""
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    stored = StoredTable(spark, path)
+    return stored.read().to(schema) if stored.exists() else spark.read.schema(schema).parquet(path)
 
 
 def load_both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +45,27 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 
-def open_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
-    """Text files, or a table of their lines, as `file_name`, `line_no` and `line_text`.
-
-    The files whose `file_name` is in the table `skip` are left out.
-    """
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """`list_files` for CSV files or for a table of their lines, where the size counts lines."""
     if _holds_text(spark, path):
-        return read_lines(spark, path if skip is None else _files_other_than(spark, path, skip))
+        return list_files(spark, path)
     lines = open_table(spark, path)
     if not _holds_lines(lines):
         raise ValueError(f"{path} holds neither CSV files nor a table of their lines.")
-    return lines if skip is None else lookup_join(lines, skip, ["file_name"], "anti")
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("size"))
+    return sizes.selectExpr("file_name AS path", "*", "timestamp(NULL) AS modified")
+
+
+def open_exports(spark: SparkSession, path: str, files: DataFrame) -> Iterator[Exports]:
+    """Some of the files that `list_exports` gives, in portions of bounded size."""
+    n_portions, is_text = math.ceil(files.count() / FILES_PER_PORTION), _holds_text(spark, path)
+    for number in range(n_portions):
+        portion = files.where(F.pmod(F.hash("file_name"), n_portions) == number)
+        if not is_text:
+            lines, names = open_table(spark, path), portion.select("file_name")
+            yield Exports.from_lines(lookup_join(lines, names, ["file_name"], "semi"))
+        elif paths := [row.path for row in portion.collect()]:
+            yield Exports.from_files(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", p) for p in paths])
 
 
 def read_trips(
@@ -88,14 +103,6 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table.withColumns(declared).drop(*set(TRIP_SCHEMA.names).difference(schema.names))
 
 
-def _files_other_than(spark: SparkSession, path: str, skip: DataFrame) -> list[str]:
-    """A glob pattern for each such file. They come from the listing alone; no file is opened."""
-    listing = spark.read.format("binaryFile").load(path)
-    files = listing.selectExpr("path", "_metadata.file_path AS file_name")
-    others = collect_bounded(files.join(skip, "file_name", "anti"), MAX_NEW_FILES, "new files")
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in others]
-
-
 def _holds_text(spark: SparkSession, path: str) -> bool:
     is_stored = StoredTable(spark, path).exists()
     return not is_stored and leading_bytes(spark, path, 4) not in (b"", _PARQUET_MAGIC)

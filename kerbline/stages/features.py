@@ -26,7 +26,7 @@ from kerbline.operators.group_stats import (
     group_statistics,
     single_keys,
 )
-from kerbline.operators.kmeans import N_ZONES, learn_zones
+from kerbline.operators.kmeans import MAX_PASSES, N_ZONES, learn_zones
 from kerbline.operators.sampling import DEFAULT_SEED, sample_rows
 from kerbline.operators.zones import Zoning
 from kerbline.schema import COORDINATES, ENDS, FLAG, PICKUP_TIME
@@ -151,13 +151,15 @@ class ZoneKMeans(Stage, Estimator):
     k = Setting("the number of zones", N_ZONES)
     sample_size = Setting("how many points to learn from; all if None")
     seed = Setting("the random seed", DEFAULT_SEED)
+    max_passes = Setting("fitting fails if the centres still move after so many passes", MAX_PASSES)
 
     def _fit(self, dataset: DataFrame) -> ZoneModel:
         settings = self.settings
         points = stack_points(dataset)
         if settings.sample_size is not None:
             points = sample_points(dataset, settings.sample_size, settings.seed)
-        return ZoneModel(centres=[z[:3] for z in learn_zones(points, settings.k, settings.seed)])
+        zones = learn_zones(points, settings.k, settings.seed, settings.max_passes)
+        return ZoneModel(centres=[zone[:3] for zone in zones])
 
 
 def sample_points(trips: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -223,7 +225,7 @@ class TrafficContextModel(Stage, Model):
 
 
 class TrafficContext(Stage, Estimator):
-    """Remembers the traffic of a table with zones, to describe a part of it or new trips later."""
+    """Remembers the traffic of a table with zones, to describe a part of it later."""
 
     def _fit(self, dataset: DataFrame) -> TrafficContextModel:
         pickups = dataset.select(*trip_key(dataset), PICKUP_TIME)
@@ -232,6 +234,35 @@ class TrafficContext(Stage, Estimator):
         return TrafficContextModel(tables)
 
 
+class JointTraffic(Stage, Model):
+    """Adds both traffic counts among a table's trips together with the saved `pickups`.
+
+    A trip that equals a saved one in its key and its pickup time is that trip, and counts once.
+    """
+
+    table_names = ("pickups",)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        saved = self.tables["pickups"]
+        reach = f"INTERVAL {traffic.SMOOTHING_HOURS + traffic.LOOK_AHEAD_HOURS} HOURS"
+        period = dataset.selectExpr(
+            f"string(min({PICKUP_TIME}) - {reach})", f"string(max({PICKUP_TIME}) + {reach})"
+        )
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in period.first())
+        identity = [*trip_key(saved), PICKUP_TIME]
+        others = saved.where(F.col(PICKUP_TIME).between(first, last))
+        others = others.join(dataset.select(identity), identity, "anti")
+        pooled = dataset.withColumn("_is_given", F.lit(True)).unionByName(others, True)
+        return Traffic().transform(pooled).where("_is_given").drop("_is_given")
+
+
+def remembering_traffic(chain: PipelineModel, trips: DataFrame) -> PipelineModel:
+    """A fitted feature chain that counts any trips together with those it was fitted on."""
+    zoning, _, *later = chain.stages
+    pickups = zoning.transform(trips).select(*trip_key(trips), PICKUP_TIME, "dropoff_cluster")
+    return PipelineModel([zoning, JointTraffic({"pickups": pickups}), *later])
+
+
 def key_stages(zones: ZoneModel | ZoneKMeans, labelled: str = "true") -> list[Stage]:
     """The stages that derive every key of the group statistics."""
     return [Calendar(learn_from=labelled), TableFunction.of(add_geometry), zones]

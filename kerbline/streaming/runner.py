@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.sources.folders import is_file, list_names
+from kerbline.sources.stored import StoredTable
 
 
 class Pace(NamedTuple):
@@ -26,6 +27,11 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files of a folder, or a single file, as a stream."""
+    if StoredTable(spark, path).exists():
+        raise ValueError(
+            f"{path} is the stored output of a job, whose batches get folded and replaced, so it"
+            " cannot be streamed. Write the rows of `open_table` to a folder and stream that."
+        )
     if is_file(spark, path):
         # The file source takes folders and patterns only, so a file's name is made a pattern.
         path = re.sub(r"(\w)$", r"[\1]", path)

@@ -37,9 +37,12 @@ def write_awkward_tables(folder: Path, n_trips: int = 700) -> str:
     # Some unlabelled trips reuse labelled ids, and one precedes every labelled trip.
     unlabelled = [random_trip(draws, number) for number in range(n_trips - 50, n_trips * 9 // 7)]
     unlabelled.append(trip(90_000, pickup_datetime=datetime(2015, 12, 31, 23, 59, 59)))
+    # The requests are for the week after. Some are made twice, and some are for known trips.
+    later = [_a_week_on(row) for row in unlabelled] + trips[:9] * 2 + unlabelled[:9]
     tables = {
         "trips": trips,
         "unlabelled_trips": unlabelled,
+        "later_trips": [{"request_id": number, **row} for number, row in enumerate(later)],
         "trip_feed": _feed(draws),
         "trip_lines": _lines(trips),
         "zone_centers": _zones(),
@@ -72,6 +75,11 @@ def random_trip(draws: random.Random, number: int) -> dict:
     return {name: None if name != "id" and draws.random() < 0.02 else row[name] for name in row}
 
 
+def _a_week_on(row: dict) -> dict:
+    pickup = row["pickup_datetime"]
+    return {**row, "pickup_datetime": pickup and pickup + timedelta(days=7)}
+
+
 def _special_trips() -> list[dict]:
     return [
         {"id": "only an id"},

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from kerbline.plans import cleaning_sql, ingestion_sql
 from kerbline.plans.cleaning import run_cleaning
-from kerbline.plans.exploration import run_exploration
+from kerbline.plans.exploration import run_exploration, speed_profile
 from kerbline.plans.features import run_features
+from kerbline.plans.feed import run_merge
 from kerbline.plans.ingestion import run_ingestion
 from kerbline.schema import TRIP_SCHEMA
 from kerbline.sources.csv_exports import read_lines
 from kerbline.sources.tables import load_table, open_table, read_trips, table_path
+from kerbline.streaming.trips import run_speed_profile
 from tests.support import assert_same_rows, column, run_sql, sql_setting, stop_before_commit
 
 
@@ -81,6 +83,38 @@ def test_ingestion_reads_only_the_files_that_are_new(spark, tmp_path):
         assert column(run_ingestion(spark, str(exports), output), "id") == ["a", "b"]
 
 
+def test_a_backlog_in_nested_folders_is_ingested_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.tables.FILES_PER_PORTION", 2)
+    exports, output = str(tmp_path / "in"), tmp_path / "out"
+    for depth, name in enumerate("abcde"):
+        folder = Path(exports, *["sub"] * depth)
+        folder.mkdir()
+        (folder / f"{name}.csv").write_text(f"id\n{name}\n")
+    assert column(run_ingestion(spark, exports, str(output)), "id") == list("abcde")
+    assert column(read_trips(spark, exports), "id") == list("abcde")
+    assert {path.name for path in output.iterdir()} == {"files", "quarantine", "trips"}
+
+
+def test_a_file_that_grew_after_it_was_ingested_is_an_error(spark, tmp_path):
+    export, output = tmp_path / "day.csv", str(tmp_path / "out")
+    for content, ids in ("id\n", []), ("id\na\n", ["a"]):
+        export.write_text(content)
+        assert column(run_ingestion(spark, str(export), output), "id") == ids
+    export.write_text("id\na\nb\nc\n")
+    with pytest.raises(ValueError, match="day.csv has changed"):
+        run_ingestion(spark, str(export), output)
+
+
+def test_a_stored_table_feeds_a_report_and_is_refused_as_a_stream(spark, awkward_dir, tmp_path):
+    inputs = table_path(awkward_dir, "trips"), table_path(awkward_dir, "trip_feed")
+    stored, plain = f"{tmp_path}/stored", f"{tmp_path}/plain"
+    run_merge(spark, *inputs, table_path(stored, "trips")).write.parquet(table_path(plain, "trips"))
+    assert not speed_profile(spark, plain).isEmpty()
+    assert_same_rows(speed_profile(spark, stored), speed_profile(spark, plain))
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        run_speed_profile(spark, table_path(stored, "trips"), f"{tmp_path}/speeds")
+
+
 def test_ingesting_a_table_of_lines_again_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         trips = run_ingestion(spark, table_path(awkward_dir, "trip_lines"), str(tmp_path))

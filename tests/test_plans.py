@@ -4,11 +4,15 @@ import re
 
 import pytest
 
-from kerbline.operators.versions import latest_versions, upsert
-from kerbline.plans import exploration, features, ingestion, linear_models, selections
-from kerbline.sources.tables import load_table
+from kerbline.operators import joins
+from kerbline.operators.versions import latest_versions, upserted
+from kerbline.plans import exploration, features, feed, ingestion, linear_models, selections
+from kerbline.schema import FEED_SCHEMA, TRIP_SCHEMA
+from kerbline.sources.csv_exports import Exports
+from kerbline.sources.stored import StoredTable
+from kerbline.sources.tables import load_table, table_path
 from kerbline.stages.features import fit_features
-from tests.support import plan_of, sql_setting
+from tests.support import message, plan_of, sql_setting, trip, write_rows
 
 # The JVM interprets, instead of compiling, any method with more bytes of code than this.
 HUGE_METHOD_BYTES = 8000
@@ -68,7 +72,30 @@ def test_versions_are_thinned_before_they_are_shuffled(spark, small_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_small_feed_lets_the_other_trips_pass_unshuffled(spark, small_dir):
-    messages = load_table(spark, small_dir, "trip_feed")
-    plan = plan_of(upsert(messages.selectExpr("*", "'kept' AS outcome"), messages))
-    assert re.search(r"BroadcastHashJoin.*LeftAnti", plan)
+def test_a_small_feed_lets_the_other_trips_pass_unwritten_and_unshuffled(spark, small_dir, tmp_path):
+    known = [row.id for row in load_table(spark, small_dir, "trips").take(5)]
+    messages = [message(n, 0, trip(n, id=key)) for n, key in enumerate([*known, *"abcde"])]
+    path, target = write_rows(tmp_path / "feed", messages, FEED_SCHEMA), str(tmp_path / "target")
+    merged = feed.run_merge(spark, table_path(small_dir, "trips"), path, target)
+    assert re.search(r"BroadcastHashJoin.*LeftAnti", plan_of(merged))
+    stored = StoredTable(spark, target)
+    written = stored.last_batch()[1].groupBy("outcome").count().collect()
+    assert dict(written) == {"updated": 5, "inserted": 5}
+    assert "PushedFilters: [In(id" in plan_of(upserted(stored.scan(), spark.read.parquet(path)))
+
+
+def test_the_period_of_a_batch_reaches_the_scan(spark, small_dir):
+    batch, _ = feed.batches_by_receipt(load_table(spark, small_dir, "trip_feed"), 2)
+    with sql_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        assert re.search(r"GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan_of(batch))
+
+
+def test_lines_are_not_shuffled_to_headers_too_large_to_broadcast(spark, monkeypatch):
+    header = ",".join(TRIP_SCHEMA.names)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000 * len(header) // 2)
+    lines = spark.range(6000).selectExpr(
+        "concat(id DIV 3, '.csv') AS file_name", "id % 3 + 1 AS line_no", f"'{header}' AS line_text"
+    )
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(Exports.from_lines(lines).checked())
+    assert re.findall(r"(\w+)Join", plan) == ["BroadcastHash"] * 2

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,6 +51,17 @@ def test_an_unwritten_table_and_an_unsafe_label_are_refused(spark, tmp_path):
         table.add(spark.range(1), "../elsewhere")
 
 
+def test_a_fingerprint_notices_an_edit_of_the_same_size_deep_in_a_folder(spark, tmp_path):
+    export = tmp_path / "month" / "day.csv"
+    export.parent.mkdir()
+    seen = []
+    for second, duration in enumerate([100, 900]):
+        export.write_text(f"id,trip_duration\na,{duration}\n")
+        os.utime(export, (second, second))
+        seen += [folders.fingerprint(spark, str(tmp_path)) for _ in range(2)]
+    assert seen[0] == seen[1] != seen[2] == seen[3]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_cleared(spark, monkeypatch):
     monkeypatch.setattr(folders, "_SCRATCH_ROOTS", {})
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
