@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans import cleaning, exploration, features, feed, ingestion, study, training, zoning
+from kerbline.plans import (
+    cleaning,
+    exploration,
+    features,
+    feed,
+    ingestion,
+    study,
+    training,
+    tuning,
+    zoning,
+)
 from kerbline.session import build_session
 from kerbline.sources.folders import clear_scratch
 from kerbline.sources.stored import publish
@@ -33,8 +43,10 @@ COMMANDS = {
     "features": features.run_features,
     "split-features": features.run_split_features,
     "train": training.run_training,
+    "select": training.run_selection,
     "evaluate": training.run_evaluation,
     "study": study.run_study,
+    "tune": tuning.run_tuning,
     "predict": study.run_prediction,
     "merge": feed.run_merge,
     "refresh": feed.run_refresh,
@@ -49,10 +61,11 @@ COMMANDS = {
 }
 
 _OPTION_TYPES = {
-    "grid": json.loads,
+    **dict.fromkeys(["candidates", "feature_sets", "features", "grid", "parameters"], json.loads),
     "n_batches": int,
     "n_draws": int,
     "n_folds": int,
+    "score": str,
     "zones_path": str,
 }
 

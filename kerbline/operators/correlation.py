@@ -4,16 +4,17 @@ A `corr` aggregate per pair costs a row dozens of divisions. Here a task gets th
 from one matrix product, and the tasks' sums are merged by the update of Chan et al. (1979).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.functions.values import number_sql
-from kerbline.operators.frames import small_frame
+from kerbline.operators.frames import small_frame, stack_values
 from kerbline.operators.partials import Reduction, as_matrix, reduce_pass
 
 
@@ -58,6 +59,22 @@ def correlate(frame: DataFrame, columns: Sequence[str]) -> Correlations:
     return Correlations(list(columns), n_rows, r.clip(-1, 1))
 
 
+def correlate_with(
+    frame: DataFrame, columns: Sequence[str], label: str, subsets: Mapping[str, Column]
+) -> dict[str, dict[str, float | None]]:
+    """Within each named subset of the rows, every column's correlation with the label: one scan."""
+    names = F.array(*(F.when(condition, name) for name, condition in subsets.items()))
+    rows = frame.withColumns({"_y": F.expr(number_sql(label)), "_subset": F.explode(names)})
+    cells = stack_values(rows.where("_subset IS NOT NULL"), columns, "_subset", "_y")
+    r = """CASE WHEN min(value) < max(value) AND min(_y) < max(_y) THEN greatest(-1, least(1,
+        try_divide(regr_sxy(_y, value), sqrt(regr_sxx(_y, value) * regr_syy(_y, value))))) END"""
+    found = cells.dropna().groupBy("_subset", "position").agg(F.expr(r)).collect()
+    scores = {name: dict.fromkeys(columns) for name in subsets}
+    for name, position, value in found:
+        scores[name][columns[position]] = value
+    return scores
+
+
 def ranked(scores: dict[str, float | None]) -> list[tuple[str, float | None, int]]:
     """Names with their scores and ranks from 1: highest first, undefined last, ties by name."""
     order = sorted(scores, key=lambda name: (scores[name] is None, -(scores[name] or 0), name))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import polynomial_terms
-from kerbline.operators.correlation import correlate, ranked
+from kerbline.operators.correlation import correlate_with, ranked
 from kerbline.operators.frames import as_vector, name_positions, small_frame, trip_measures
 from kerbline.operators.outliers import fence_report, fit_fences, inside, remove_outliers
 from kerbline.operators.profiling import describe
@@ -128,12 +128,9 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     The datasets are 'all' and 'cleaned'. Their contrast shows how much signal the outliers hide.
     """
     measures = trip_measures(load_table(spark, data_dir, "trips"))
-    datasets = {"all": measures, "cleaned": remove_outliers(measures, MEASURES)}
-    ranks = [
-        (dataset, *entry)
-        for dataset, rows in datasets.items()
-        for entry in ranked(correlate(rows, MEASURES).against(LABEL))
-    ]
+    datasets = {"all": F.lit(True), "cleaned": inside(fit_fences(measures, MEASURES))}
+    found = correlate_with(measures, MEASURES, LABEL, datasets)
+    ranks = [(dataset, *entry) for dataset, scores in found.items() for entry in ranked(scores)]
     return small_frame(spark, ranks, "dataset string, feature string, r double, rank_no int")
 
 
@@ -149,8 +146,8 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def polynomial_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 polynomial terms ranked by correlation with the duration, to see if any helps."""
     expanded = polynomial_features(spark, data_dir)
-    scores = correlate(expanded, expanded.drop("id").columns).against(LABEL)
-    del scores[LABEL]
+    terms = expanded.drop("id", LABEL).columns
+    scores = correlate_with(expanded, terms, LABEL, {"all": F.lit(True)})["all"]
     return small_frame(spark, ranked(scores), "term string, r double, rank_no int")
 
 
