@@ -8,6 +8,7 @@ from kerbline.operators.frames import trip_key
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.ordering import KeyRanges
 from kerbline.schema import PICKUP_TIME
+from kerbline.session import side_by_side
 from kerbline.sources.folders import materialize
 
 TRAILING_COUNT = "count_60min"
@@ -39,10 +40,14 @@ def with_trailing_count(trips: DataFrame, seconds: int = HOUR_SECONDS) -> DataFr
         .groupBy((2 * (second + seconds)).alias("_tick"))
         .agg((-F.count("*")).alias("_step"), F.lit(False).alias("_is_trip"))
     )
-    events = entries.unionByName(exits, allowMissingColumns=True)
+    ranges, stored_exits = side_by_side(
+        trips.sparkSession,
+        lambda: KeyRanges(entries, ["_tick", *trip_key(trips)]),
+        lambda: materialize(exits, "exits"),
+    )
+    events = entries.unionByName(stored_exits, allowMissingColumns=True)
     return (
-        KeyRanges(entries, ["_tick", *trip_key(trips)])
-        .running_total(events, F.col("_step"), "_total")
+        ranges.running_total(events, F.col("_step"), "_total")
         .where("_is_trip")
         .withColumn(TRAILING_COUNT, F.when(F.col("_step") > 0, F.col("_total")))
         .drop("_tick", "_step", "_is_trip", "_total")

@@ -1,6 +1,7 @@
 """Stages that derive the calendar, geometry, zone, group and traffic features of trips."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from kerbline.functions.clock import (
     elapsed_columns,
     epoch_seconds,
 )
-from kerbline.functions.geometry import Point, geometry_columns
+from kerbline.functions.geometry import PLACE, Point, geometry_columns
 from kerbline.functions.values import flag_as_int, mean_sql
 from kerbline.operators import traffic
 from kerbline.operators.frames import stack_points, trip_key
@@ -62,6 +63,13 @@ BIN_FEATURES = (*COORDINATE_BINS, "pickup_dt_bin")
 # The 52 inputs of the full duration model.
 MODEL_FEATURES = ("passenger_count", *COORDINATES, FLAG, *DERIVED_FEATURES, *BIN_FEATURES)
 
+# The aggregates over points from which their principal axes follow.
+_MOMENTS = (
+    *map(mean_sql, PLACE),
+    "var_pop(latitude) - var_pop(longitude)",
+    "covar_pop(latitude, longitude)",
+)
+
 
 def encode_flag(trips: DataFrame) -> DataFrame:
     """Turn the store-and-forward flag into 0 or 1."""
@@ -100,6 +108,13 @@ class RotationModel(Stage, Model):
     mean = Setting("the mean latitude and longitude")
     axes = Setting("two unit vectors, as latitude and longitude components")
 
+    @classmethod
+    def from_moments(cls, moments: Sequence[float | None]) -> "RotationModel":
+        *mean, excess, covariance = (moment or 0.0 for moment in moments)
+        angle = math.atan2(2 * covariance, excess) / 2
+        cos, sin = math.cos(angle), math.sin(angle)
+        return cls(mean=mean, axes=[[cos, sin], [sin, -cos] if sin > 0 else [-sin, cos]])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
         rotated = {}
@@ -120,16 +135,7 @@ class Rotation(Stage, Estimator):
     """
 
     def _fit(self, dataset: DataFrame) -> RotationModel:
-        moments = stack_points(dataset).selectExpr(
-            mean_sql("latitude"),
-            mean_sql("longitude"),
-            "var_pop(latitude) - var_pop(longitude)",
-            "covar_pop(latitude, longitude)",
-        )
-        *mean, excess, covariance = (moment or 0.0 for moment in moments.first())
-        angle = math.atan2(2 * covariance, excess) / 2
-        cos, sin = math.cos(angle), math.sin(angle)
-        return RotationModel(mean=mean, axes=[[cos, sin], [sin, -cos] if sin > 0 else [-sin, cos]])
+        return RotationModel.from_moments(stack_points(dataset).selectExpr(*_MOMENTS).first())
 
 
 class ZoneModel(Stage, Model):
@@ -307,16 +313,27 @@ def fit_label_free_features(
 
     Counting traffic is the only shuffle of the trips, so it comes while rows are still narrow.
     """
-    zoning, calendar, rotation = side_by_side(
+    zoning, (calendar, rotation) = side_by_side(
         trips.sparkSession,
         lambda: zones.fit(trips) if isinstance(zones, Estimator) else zones,
-        lambda: Calendar(learn_from=labelled).fit(trips),
-        lambda: Rotation().fit(trips),
+        lambda: _fit_origin_and_axes(trips, labelled),
     )
     stateless = map(TableFunction.of, (add_geometry, encode_flag))
     return PipelineModel([zoning, Traffic(), calendar, rotation, *stateless])
 
 
+def _fit_origin_and_axes(trips: DataFrame, labelled: str) -> tuple[CalendarModel, RotationModel]:
+    """What `Calendar` and `Rotation` learn, in one scan."""
+    second = F.when(F.expr(labelled), epoch_seconds(PICKUP_TIME)).alias("second")
+    ends = (
+        F.when(end.is_complete(), F.struct(*(F.col(own).alias(to) for own, to in zip(end, PLACE))))
+        for end in map(Point.named, ENDS)
+    )
+    points = trips.select(second, F.inline(F.array(*ends)))
+    origin, *moments = points.selectExpr("min(second)", *_MOMENTS).first()
+    return CalendarModel(origin=origin), RotationModel.from_moments(moments)
+
+
 def _fit_statistics(trips: DataFrame, chain: PipelineModel, learn_from: str) -> Transformer:
     per_trip = PipelineModel([stage for stage in chain.stages if not isinstance(stage, Traffic)])
     return GroupStatistics(learn_from=learn_from).fit(per_trip.transform(trips))

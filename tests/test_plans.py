@@ -53,8 +53,7 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
 def test_the_feature_chain_shuffles_the_trips_once(feature_table):
     plan = plan_of(feature_table)
     shuffles = re.findall(r"\bExchange (\w+)", plan)
-    # The other shuffle moves one count per second.
-    assert sorted(shuffles) == ["hashpartitioning", "shufflepartitionidpassthrough"]
+    assert shuffles == ["shufflepartitionidpassthrough"]
     assert plan.count("BroadcastHashJoin") == 12
 
 
