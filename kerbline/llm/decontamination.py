@@ -6,16 +6,22 @@ a document window that lines up with one of the item's. Windows whose fingerprin
 a place for the item, and the words at that place are then compared with the whole item.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.simhash import MAX_FEATURES, hamming_index, with_fingerprint, within_radius
 from kerbline.llm.tables import Workspace, broadcast_if_small, row_key, without_rows
+from kerbline.operators.joins import measure_bytes
 from kerbline.sources.folders import materialize
 
 # Each size is about a third above the last. Items of similar length share one set of windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 37, 49, MAX_FEATURES)
 SHORT_WORD_BYTES = 3
+# Windows are too many to shuffle, so a larger index is broadcast in parts, with a scan for each.
+INDEX_BYTES = 128 * 2**20
 
 
 def find_leaks(
@@ -116,14 +122,21 @@ def _candidate_places(
     items = items.withColumn("size", F.array_max(fitting))
     sizes = sorted(row.size for row in items.select("size").distinct().collect())
     indexed = _fingerprints(items, F.lit(1)).withColumnRenamed("at", "offset")
-    index = broadcast_if_small(work.store(hamming_index(indexed, radius), "index"))
+    index = work.store(hamming_index(indexed, radius), "index")
+    n_parts = max(1, math.ceil(measure_bytes(index) / INDEX_BYTES))
 
     sized = texts.withColumn("words", _words()).select("row_key", _features().alias("features"))
     in_use = F.lit(sizes).cast("array<int>")
     sized = sized.withColumn("size", F.explode(F.filter(in_use, lambda size: size <= length)))
-    hits = within_radius(_fingerprints(sized, _slack(F.col("size")) + 1), index, radius)
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    places = work.store(hits.select("row_key", "item", start.alias("start"), "length"), "hits")
+    windows = _fingerprints(sized, _slack(F.col("size")) + 1)
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")
+
+    def search(number: int) -> DataFrame:
+        part = index.where(F.pmod(F.hash(*index.columns), n_parts) == number)
+        hits = within_radius(windows, broadcast_if_small(part, 2 * INDEX_BYTES), radius)
+        return work.store(hits.select("row_key", "item", start, "length"), "hits")
+
+    places = reduce(DataFrame.union, map(search, range(n_parts)))
     place = F.struct("item", "start", "length")
     return places.groupBy("row_key").agg(F.collect_set(place).alias("places"))
 

@@ -45,15 +45,17 @@ def _narrow(pieces: DataFrame, window: int, is_fine: bool, work: Workspace) -> D
     """
     stretch = F.xxhash64("row_key", F.floor((F.col("start") + F.col("first")) / STRETCH_WINDOWS))
     measures = [F.count("*").alias("n_rows"), F.min(stretch).alias("topic")]
+    anchor_words = window if is_fine else (window + 1) // 2
     if is_fine:
         measures.append(F.max(stretch).alias("witness"))
-        anchor_words, roles = window, {"is_reference": stretch.isin(F.col("topic"), F.col("witness"))}
+        roles = {"is_reference": stretch.isin(F.col("topic"), F.col("witness"))}
     else:
-        anchor_words, is_rare = (window + 1) // 2, F.col("n_rows") <= CROWD
+        is_rare = F.col("n_rows") <= CROWD
         roles = {"is_reference": is_rare, "topic": F.when(is_rare, F.col("topic"))}
     with Workspace() as steps:
         runs = steps.store(_anchor_runs(pieces, window, anchor_words), "anchors")
-        repeated = steps.store(runs.groupBy("anchor").agg(*measures).where("n_rows > 1"), "repeated")
+        anchors = runs.groupBy("anchor").agg(*measures)
+        repeated = steps.store(anchors.where("n_rows > 1"), "repeated-anchors")
         marked = join_salted(runs, repeated, "anchor", stretch).withColumns(roles)
         ranges = broadcast_if_small(steps.store(_merge_runs(marked), "ranges"))
         cut = pieces.join(ranges, ["row_key", "start"]).withColumn("words", words_of("text"))
@@ -70,7 +72,7 @@ def _narrow(pieces: DataFrame, window: int, is_fine: bool, work: Workspace) -> D
 
 
 def _anchor_runs(pieces: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """One row per occurrence of an anchor, with the `first` and `last` window that it represents."""
+    """One row per occurrence of an anchor, with the `first` and `last` window that has it."""
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -27,11 +27,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Scripts, styles, the head, comments and elements hidden by attribute or inline style are left
     out. Blocks start a line, and paragraphs and headings stand between blank ones. List items get
-    bullets or numbers and are indented, table cells line up in columns, and `pre` keeps its spacing.
+    bullets or numbers and are indented, table cells line up in columns, and `pre` keeps its
+    spacing.
 
     A null page gives null, and an empty one the empty text. Pages of any length or depth are
-    rendered whole, however broken their markup. Rows are rendered one by one, repeated or not. Other
-    columns pass through, except one called `text`, and no rows give no rows.
+    rendered whole, however broken their markup. Rows are rendered one by one, repeated or not.
+    Other columns pass through, except one called `text`, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -45,7 +46,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(page: str) -> str:
     """The text of one page."""
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     return "\n".join(_lines(html_tree.parse(page)))
 
 

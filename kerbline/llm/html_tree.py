@@ -33,6 +33,7 @@ UNRENDERED = _tags(
 _TABLE_PARTS = SECTIONS | CELLS | {"caption", "table", "tr"}
 _SCOPE = CELLS | _tags("applet caption marquee object table template")
 _TABLE_SCOPE = _tags("table template")
+_CONTAINERS = BLOCKS | UNRENDERED | _SCOPE | _TABLE_PARTS
 # Per start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _SCOPE | BLOCKS),
@@ -96,7 +97,7 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERSIZED_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERSIZED_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -138,10 +139,19 @@ class _TreeBuilder:
         scope = _TABLE_SCOPE if tag in _TABLE_PARTS else () if tag == "template" else _SCOPE
         for depth in range(len(self._stack) - 1, 0, -1):
             if self._stack[depth].tag in names:
-                return self._close_from(depth)
+                self._close(depth)
+                return
             if self._stack[depth].tag in scope:
                 return
 
+    def _close(self, depth: int) -> None:
+        """The end of an inline element leaves open the blocks that were begun inside it."""
+        tag, inside = self._stack[depth].tag, self._stack[depth + 1 :]
+        if tag in _CONTAINERS or not any(element.tag in BLOCKS for element in inside):
+            self._close_from(depth)
+        else:
+            self._n_open[self._stack.pop(depth).tag] -= 1
+
     def _is_stray(self, tag: str) -> bool:
         return tag in _TABLE_PARTS and tag != "table" and not self._n_open["table"]
 

@@ -65,5 +65,5 @@ NOTICES = (
     ),
     Template("mit", "{SPDX-License-Identifier}: {MIT}"),
     Template("mpl-2", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense", "{free and unencumbered software} released into the public domain"),
 )

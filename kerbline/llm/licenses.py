@@ -37,9 +37,9 @@ def scan_licenses(
     key phrase has its `start`, counted from 0, and its `score`: the share of the template's words
     found in place, weighted by IDF, which must reach `min_score`.
 
-    A null or empty text has no words, no matches and a score of 0. Texts count whole, whatever their
-    length, and overlapping matches all count. Rows are scanned one by one, repeated or not. Other
-    columns pass through, unless they have the name of an added one, and no rows give no rows.
+    A null or empty text has no words, no matches and a score of 0. Texts count whole, whatever
+    their length, and overlapping matches all count. Rows are scanned one by one, repeated or not.
+    Other columns pass through, unless they have the name of an added one, and no rows give no rows.
     """
     prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_score))

@@ -79,7 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     # A single space is left as it is, which spares nearly all replacements.
     gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), gaps, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ FROM (
 
 BASE_LICENSE_PLACES = f"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+') AS words
+    SELECT doc_id,
+        regexp_extract_all({_LOWER_TEXT}, '[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+') AS words
     FROM documents),
 places AS (
     SELECT doc_id, start, label
@@ -107,7 +108,8 @@ GROUP BY doc_id
 FITTING_URL_RULES = f"""
 WITH parts AS (
     SELECT page_id,
-        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), '{_UPPER}', '{_LOWER}') AS host,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), '{_UPPER}', '{_LOWER}')
+            AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
 SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule

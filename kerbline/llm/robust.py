@@ -53,7 +53,7 @@ class RobustFit:
         return reduce(DataFrame.union, steps).groupBy("cohort").agg(best).select("cohort", "best.*")
 
     def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance of a row's features from the fit that is joined to it."""
+        """The squared Mahalanobis distance of a row's features from the fit joined to it."""
         size = len(self._names)
         offsets = [f"({name} - get(centre, {i}))" for i, name in enumerate(self._names)]
         terms = (

@@ -93,7 +93,8 @@ def assign_shards(
         .withField("shard", (F.col("position") % n_shards).cast("int"))
         .withField("slot", F.expr(f"position DIV {n_shards}"))
     )
-    return numbered.withColumn("position", permute("row_no")).select(row.alias("row")).select("row.*")
+    permuted = numbered.withColumn("position", permute("row_no"))
+    return permuted.select(row.alias("row")).select("row.*")
 
 
 def row_at(shard: int, slot: int, n_rows: int, n_shards: int, seed: int = 0) -> int:

@@ -47,13 +47,13 @@ def hamming_index(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def within_radius(fingerprints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Join each row to all indexed rows of its `size` within `radius`, once per block they meet in."""
+    """Join each row to all indexed rows of its `size` within `radius`, once per common block."""
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
     return _by_block(fingerprints).join(index, "block").where(distance <= radius)
 
 
 def _by_block(fingerprints: DataFrame) -> DataFrame:
-    """A copy of each row per `block`: a number for the window size, the block's place and its bits."""
+    """A copy of each row per `block`: one number for the size, the block's place and its bits."""
 
     def block(number: int) -> Column:
         bits = F.shiftright("fingerprint", number * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)

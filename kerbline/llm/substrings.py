@@ -86,9 +86,10 @@ def _matches(
             room -= row.size
     is_chosen = F.col("shard").isin(chosen)
     n_parts = F.ceil(F.col("demand") / (STREAM_FACTOR * shard_words))
-    others = shards.where(~is_chosen).select("shard", "n_rows", n_parts.alias("n_parts"))
+    busy = shards.select("shard", "n_rows", n_parts.alias("n_parts")).where("n_parts > 1")
     everywhere = _match_in_place(streamed.where(is_chosen), reference.where(is_chosen), min_words)
-    return everywhere.union(_match_by_shard(streamed, reference, others, min_words))
+    others = streamed.where(~is_chosen), reference.where(~is_chosen)
+    return everywhere.union(_match_by_shard(*others, busy, min_words))
 
 
 def _match_in_place(streamed: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
@@ -109,20 +110,21 @@ def _match_in_place(streamed: DataFrame, reference: DataFrame, min_words: int) -
 
 
 def _match_by_shard(
-    streamed: DataFrame, reference: DataFrame, shards: DataFrame, min_words: int
+    streamed: DataFrame, reference: DataFrame, busy: DataFrame, min_words: int
 ) -> DataFrame:
-    """Send each of `shards` to as many tasks as its demand calls for, and deal its excerpts out."""
+    """Send each shard to one task, or a `busy` one to as many as its demand calls for."""
 
     def stream_part(excerpts: pa.Table, shard: pa.Table) -> pa.Table:
         automaton = _automaton(shard)
         return _spans(excerpts, lambda _: automaton, min_words)
 
-    place = F.hash("row_key", "start")
-    streamed = join_counted(streamed, shards, "shard", place)
-    streamed = streamed.withColumn("part", F.pmod(place, F.col("n_parts")))
-    reference = reference.join(broadcast_if_small(shards), "shard").select(
+    place, n_parts = F.hash("row_key", "start"), F.coalesce("n_parts", F.lit(1))
+    streamed = join_counted(streamed, busy, "shard", place, "left")
+    streamed = streamed.withColumn("part", F.pmod(place, n_parts))
+    # The two sides of a cogroup may not share a column, so the reference's are all made anew.
+    reference = reference.join(broadcast_if_small(busy), "shard", "left").select(
         F.col("shard").alias("number"),
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("copy"),
+        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("copy"),
         F.col("text").alias("text"),
         "count",
     )

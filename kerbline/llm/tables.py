@@ -45,9 +45,10 @@ class Workspace:
         return spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it measures `BROADCAST_BYTES` or less."""
-    return F.broadcast(table) if measure_bytes(table) <= BROADCAST_BYTES else table.hint("merge")
+def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most `limit`, or `BROADCAST_BYTES`."""
+    is_small = measure_bytes(table) <= (limit or BROADCAST_BYTES)
+    return F.broadcast(table) if is_small else table.hint("merge")
 
 
 def join_counted(
@@ -65,7 +66,8 @@ def join_salted(
     """Join a stored table onto `rows`, whose number per `key` it holds in its column `n_rows`.
 
     A key with more than one partition's share of the rows is dealt out by `spread` to as many tasks
-    as it needs. Fewer keys than there are partitions can be that hot, so they are safe to broadcast.
+    as it needs. Fewer keys than there are partitions can be that hot, so they are safe to
+    broadcast.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = (table.agg(F.sum("n_rows")).first()[0] or 1) / n_partitions

@@ -47,7 +47,9 @@ CHUNK_SCHEMA = pa.schema(
 )
 
 _ROW_BYTES = 512
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -63,8 +65,9 @@ def archive_pages(
     response, and the others revisit it. `settings` go to `write_archives`.
 
     A null page has an empty payload, and a page of any length is stored whole. A record has no page
-    id if that is null, and then ranks last; with a null `url`, its target is about:blank. Rows equal
-    in id, URL and payload are one record. Other columns are ignored. No rows give an empty folder.
+    id if that is null, and then ranks last; with a null `url`, its target is about:blank. Rows
+    equal in id, URL and payload are one record. Other columns are ignored. No rows give an empty
+    folder.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captured = pages.select("page_id", "url", payload.alias("payload"))
@@ -123,7 +126,7 @@ def write_archives(
             system.move(unfinished, f"{base}/{name}")
             yield pa.record_batch({"archive": [name], "n_records": [n_records]})
 
-    headers = records.select("record_id", F.lit(-1).alias("chunk_no"), F.struct("*").alias("record"))
+    headers = records.selectExpr("record_id", "-1 AS chunk_no", "struct(*) AS record")
     rows = headers.unionByName(chunks, allowMissingColumns=True)
     in_order = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     written = in_order.mapInArrow(write_partition, "archive string, n_records long")
@@ -136,9 +139,9 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     """The chunks of all `.warc` and `.warc.gz` files under a path, as in `CHUNK_SCHEMA`.
 
     HTTP headers are not part of a payload. Each row has the length and the SHA-256 of its payload
-    up to its own end. A record's last row also has its header `fields`, by lower-case name, and says
-    whether the payload `is_intact` by the digest declared there, if any. A damaged archive fails the
-    job with its name, rather than yield part of its records.
+    up to its own end. A record's last row also has its header `fields`, by lower-case name, and
+    says whether the payload `is_intact` by the digest declared there, if any. A damaged archive
+    fails the job with its name, rather than yield part of its records.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +167,8 @@ def list_captures(chunks: DataFrame) -> DataFrame:
     """Per response or revisit among the chunks of some archives, what it says about its page.
 
     Gives `record_id`, `page_id` (as text), `url`, `record_type`, `payload_bytes`, `payload_digest`
-    and, for a revisit, the page that it `refers_to`. A revisit takes the last three from the payload
-    read for that page; they are null if it is not among the archives.
+    and, for a revisit, the page that it `refers_to`. A revisit takes the last three from the
+    payload read for that page; they are null if it is not among the archives.
     """
     field = F.col("fields").getItem
     records = chunks.where("is_last AND record_type IN ('response', 'revisit')").select(
@@ -199,7 +202,7 @@ def _with_originals(records: DataFrame, min_bytes: int) -> DataFrame:
     repeated = materialize(payloads.where("n_rows > 1"), "repeated-payloads")
     joined = join_counted(records, repeated, "digest", F.col("record_id"), "left")
     is_revisit = (F.col("payload_bytes") >= min_bytes) & (F.col("first") != F.col("record_id"))
-    return joined.withColumn("refers_to", F.when(is_revisit, F.col("first"))).drop("first", "n_rows")
+    return joined.select(*records.columns, F.when(is_revisit, F.col("first")).alias("refers_to"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

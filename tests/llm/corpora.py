@@ -81,7 +81,8 @@ def write_awkward_corpus(folder: Path) -> str:
         *(" ".join(chain[start : start + 100]) for start in range(60, -1, -10)),
         *(f"{prose(n, 20 + n)} {passage} {prose(-n - 1, 40)}" for n in range(12)),
         *(f"{prose((n, k), 50)} {prose(n, n)}" for n in (33, 34, 35, 36) for k in range(2)),
-        "Under the MIT license; UNDER\nTHE MIT LICENSE. cc-by-nc cc by ncé Apache License, Version 2.0",
+        "Under the MIT license; UNDER\nTHE MIT LICENSE. cc-by-nc cc by ncé"
+        " Apache License, Version 2.0",
         "cc by cc by nc_under the mit licenses apache license version 20",
         prose("long", 30_000) + " " + passage,
     ]
@@ -89,8 +90,9 @@ def write_awkward_corpus(folder: Path) -> str:
     urls = [
         *(None, "", "example.com/en/", "://", "http://com", "http://COM/", "x://a.telecom/en/"),
         *("http://WWW.Example.com/en/1", "http://a.www.example.com/en/", "http://example.com/EN/"),
-        *("http://example.com/en/?u=http://b.net/es/", "http://example.com:80/en/", "a://É.net/fr/"),
-        *("http://b.net#/es/", "http://b.net/es", "http://b.net/es/\r\nX: y#z", "http://b.net?/es/"),
+        *("http://example.com/en/?u=http://b.net/es/", "http://example.com:80/en/"),
+        *("a://É.net/fr/", "http://b.net#/es/", "http://b.net/es", "http://b.net?/es/"),
+        "http://b.net/es/\r\nX: y#z",
     ]
     htmls = [None, "", None, page, page, page, page[:-1], page[:-1], page[:-2], page[:-2]]
     htmls += ["\r\n\r\nWARC/1.1\r\n", "<b>" * 70_000, "<b>" * 70_000]

@@ -31,7 +31,7 @@ def assert_encodes_as_tiktoken(spark, vocabulary, texts):
 
 def test_awkward_texts(spark, vocabulary):
     draw = random.Random(0)
-    pieces = [*" \t\n\r\x0b\x1c\x85\xa0 　\0'.!a1٣é漢😀́", "'s", "'LL", "  ", "the"]
+    pieces = [*" \t\n\r\x0b\x1c\x85\xa0 \u3000\0'.!a1٣é漢😀\u0301", "'s", "'LL", "  ", "the"]
     texts = ["".join(draw.choices(pieces, k=30)) for _ in range(300)]
     assert_encodes_as_tiktoken(spark, vocabulary, [*texts, "<|endoftext|>", "a  \n  b   "])
 

@@ -34,7 +34,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     centre = draw.getrandbits(64)
     flipped = [draw.sample(range(64), n % 12) for n in range(600)]
     probes = [(n, 5, signed(centre ^ sum(1 << b for b in bits))) for n, bits in enumerate(flipped)]
-    rows = small_frame(spark, [*probes, (-1, 7, signed(centre))], "n int, size int, fingerprint long")
+    probes.append((-1, 7, signed(centre)))
+    rows = small_frame(spark, probes, "n int, size int, fingerprint long")
     indexed = small_frame(spark, [(5, signed(centre))], "size int, fingerprint long")
     found = within_radius(rows, hamming_index(indexed, radius), radius).select("n").distinct()
     assert by_id(found, "n") == [n for n, bits in enumerate(flipped) if len(bits) <= radius]
@@ -48,7 +49,8 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
     assert by_id(leaks, "item_id", "start", "similarity") == [(*case, 1.0) for case in cases]
 
 
-def test_edits_and_respelling_hide_little_and_mere_overlap_is_clean(spark, no_broadcasts):
+def test_edits_hide_little_and_mere_overlap_is_clean(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("kerbline.llm.decontamination.INDEX_BYTES", 60_000)
     item = prose("item", 60)
     light = [f"{prose(n, 30)} {edited(item, 2, n)} {prose(-n, 30)}" for n in range(1, 41)]
     respelled = item.upper().replace(" ", ",\n")
@@ -74,7 +76,8 @@ def test_odd_rows_and_tied_items(spark):
     listed = [(9, item), (9, item), (8, item), (None, None), (7, ""), (6, "too short")]
     items = with_clashing_columns(small_frame(spark, listed, BENCHMARK))
     found, clean = (True, 2, 8, 1.0), (False, 0, None, 0.0)
-    flagged = by_id(flag_contaminated(docs, items), "contaminated", "n_items", "item_id", "similarity")
+    columns = "contaminated", "n_items", "item_id", "similarity"
+    flagged = by_id(flag_contaminated(docs, items), *columns)
     assert flagged == [found, clean, found, found, clean, clean, clean]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns

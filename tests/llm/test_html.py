@@ -9,28 +9,54 @@ from kerbline.llm.queries import page_texts
 from kerbline.operators.frames import small_frame
 from tests.llm.corpora import PAGES, by_id, with_clashing_columns
 
+TAGS = st.from_regex("</?(p|b|a|div|ul|ol|li|dd|table|tbody|tr|td|pre|br|h1)>", fullmatch=True)
 RENDERINGS = {
-    "spacing": ("<h1>T</h1><p> a\n <b> b</b>c <p>d<div>e</div><div>f</div>", "T\n\na bc\n\nd\n\ne\nf"),
+    "spacing": (
+        "<h1>T</h1><p> a\n <b> b</b>c <p>d<div>e</div><div>f</div>",
+        "T\n\na bc\n\nd\n\ne\nf",
+    ),
     "breaks": ("a<br>b<br><br>c<hr>d</br>e</p>f", "a\nb\n\nc\n\nd\ne\n\nf"),
-    "references": ("&copy; &lt;p&gt; &#233;&#x41; a&nbsp;&nbsp;b &bogus; 1 < 2", "© <p> éA a  b &bogus; 1 < 2"),
+    "references": (
+        "&copy; &lt;p&gt; &#233;&#x41; a&nbsp;&nbsp;b &bogus; 1 < 2",
+        "© <p> éA a  b &bogus; 1 < 2",
+    ),
     "head": ("<!DOCTYPE html><head><title>t</title><meta a=b><style>p{}</style>x", "x"),
     "script": ('a<script>var t="</p><!--";</SCRIPT >b<!-- <p>c -->d<?php e ?>', "abd"),
     "attributes": ("<a href='>' title=\"a>b\" x=y'z>link</a>", "link"),
-    "hidden": ("<p hidden>a<p>b<i style='DISPLAY: none !important'>c</i><template>d</template>", "b"),
-    "visibility": ("<div style=visibility:hidden>a<b style=visibility:visible>b</b></div>c", "b\nc"),
+    "hidden": (
+        "<p hidden>a<p>b<i style='DISPLAY: none !important'>c</i><template>d</template>",
+        "b",
+    ),
+    "visibility": (
+        "<div style=visibility:hidden>a<b style=visibility:visible>b</b></div>c",
+        "b\nc",
+    ),
     "dialogs": ("<dialog>a</dialog><dialog open>b</dialog><noscript>c</noscript>", "b"),
     "display": ("a<div style=display:inline>b</div><span style=display:block>c</span>", "ab\nc"),
     "pre": ("a<pre>\n x\n\n\t<b>y</b>\n</pre>b", "a\n\n x\n\n\ty\n\nb"),
-    "lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f", "* a\n  9. b\n     c\n  10. d\n* e\n\nf"),
+    "lists": (
+        "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f",
+        "* a\n  9. b\n     c\n  10. d\n* e\n\nf",
+    ),
     "hidden item": ("<ol><li>a<li hidden>b<li>c<li value=7>d</ol>", "1. a\n2. c\n7. d"),
     "indents": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
-    "table": ("<table><tr><th>name<th>n<tr><td>a<td>1<tr><td>漢字漢<td>22</table>", "name    n\na       1\n漢字漢  22"),
+    "table": (
+        "<table><tr><th>name<th>n<tr><td>a<td>1<tr><td>漢字漢<td>22</table>",
+        "name    n\na       1\n漢字漢  22",
+    ),
     "implied row": ("<table><caption>c<tbody><td>a<br>aaa<td>b</table>d", "c\na    b\naaa\n\nd"),
-    "spans": ("<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>dd<td>e<td>f", "a  b      c\n   dd  e  f"),
-    "nested tables": ("<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>", "a  b  c  e\n   d"),
+    "spans": (
+        "<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>dd<td>e<td>f",
+        "a  b      c\n   dd  e  f",
+    ),
+    "nested tables": (
+        "<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>",
+        "a  b  c  e\n   d",
+    ),
     "stray content": ("<table><tr><td>a</td>b</tr></table><td>c</td></div>d", "b\na\n\ncd"),
     "options": ("<select><option>a<option>b</select>", "a\nb"),
     "svg": ("<svg><title>t</title><defs/><text>a</text></svg>b", "ab"),
+    "misnested": ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
     "cut short": ("a<p>b<a href='c", "a\n\nb"),
 }
 
@@ -41,14 +67,15 @@ def test_a_page_is_laid_out(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.from_regex("</?(p|b|a|div|ul|ol|li|dd|table|tbody|tr|td|pre|br|h1)>", fullmatch=True)))
+@given(st.lists(TAGS))
 def test_no_markup_loses_or_doubles_a_visible_word(tags):
     page = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render(page)))) == list(range(len(tags)))
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>x", "<b>x</i>", "<table><td>x", "<ul><li>x", "<td colspan=999>x", "x&#" + "9" * 5000]
+    "piece",
+    ["<div>x", "<b>x</i>", "<table><td>x", "<ul><li>x", "<td colspan=999>x", "x&#" + "9" * 5000],
 )
 def test_deep_and_wide_pages_are_rendered_whole(piece):
     assert render("<table><tr>" + piece * 3000).count("x") == 3000
@@ -58,7 +85,8 @@ def test_odd_rows(spark):
     rows = [(None, None, "<p>a"), (1, "u", None), (2, "u", ""), (3, "u", "b"), (3, "u", "b")]
     pages = with_clashing_columns(small_frame(spark, rows, PAGES)).selectExpr("*", "1 AS text")
     extracted = extract_text(pages)
-    assert (extracted.columns, by_id(extracted, "text")) == (pages.columns, ["a", None, "", "b", "b"])
+    assert extracted.columns == pages.columns
+    assert by_id(extracted, "text") == ["a", None, "", "b", "b"]
     assert extract_text(pages.limit(0)).collect() == []
 
 

@@ -71,11 +71,10 @@ def test_a_large_group_costs_no_more_than_a_seat_per_document(spark, monkeypatch
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
-    sixteen, twelve, eleven = (prose(0, n_shingles + 4) for n_shingles in (16, 12, 11))
+    sixteen, twelve = (prose(0, n_shingles + 4) for n_shingles in (16, 12))
     other = prose(1, 20)
     rows = [(None, sixteen), (None, "alone"), (1, sixteen), (1, sixteen), (2, twelve), (3, None)]
     rows += [(4, " "), (5, other), (6, prose(1, 15)), (7, "x"), (7, other)]
-    assert len(eleven.split()) == 15
     docs = with_clashing_columns(documents(spark, [t for _, t in rows], [i for i, _ in rows]))
     assert by_id(find_near_duplicates(docs), "n_shingles", "component_id", "kept") == [
         *[(1, None, True), (16, 1, False), (16, 1, True), (16, 1, True), (12, 1, False)],

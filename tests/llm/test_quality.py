@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.llm.quality import COUNTS, drop_low_quality, judge_quality
 from kerbline.llm.queries import load, quality_verdicts
@@ -17,7 +18,8 @@ def test_the_consistency_factor_has_its_known_values():
 def test_a_fit_ignores_a_fifth_of_outliers(spark, no_broadcasts):
     draw = np.random.default_rng(0)
     centre, covariance = [1.0, -2.0, 0.0], [[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]]
-    points = np.vstack([draw.multivariate_normal(centre, covariance, 4000), draw.normal(9, 1, (1000, 3))])
+    inliers = draw.multivariate_normal(centre, covariance, 4000)
+    points = np.vstack([inliers, draw.normal(9, 1, (1000, 3))])
     rows = [("big", n, *point) for n, point in enumerate(points.round(2))] + [("small", 0, 0, 0, 0)]
     table = small_frame(spark, rows, "cohort string, row_key long, x double, y double, z double")
     model = RobustFit(dict.fromkeys("xyz", 0.01))
@@ -81,5 +83,5 @@ def test_no_documents(spark):
 def test_the_verdicts_agree_with_labels_that_the_fit_never_saw(spark, data_dir):
     judged = quality_verdicts(spark, data_dir).where("NOT base_failed")
     labelled = judged.join(load(spark, data_dir, "labels"), "doc_id")
-    shares = dict(labelled.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    shares = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert shares[0] < 0.05 and shares[1] > 0.99

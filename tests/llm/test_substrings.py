@@ -58,7 +58,7 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(passages, text):
 def test_broadcast_shards_remove_the_repeated_windows(spark, min_words):
     texts = patchwork(120)
     cut = remove_repeats(documents(spark, texts), min_words, shard_words=5000)
-    assert [text.split() for text in by_id(cut, "text")] == kept_by_counting_windows(texts, min_words)
+    assert list(map(str.split, by_id(cut, "text"))) == kept_by_counting_windows(texts, min_words)
 
 
 def test_shards_beyond_the_broadcast_budget_give_the_same(spark, no_broadcasts):
