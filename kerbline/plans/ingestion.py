@@ -17,9 +17,10 @@ _TRIPS = StructType([LINE_SCHEMA["file_name"], *TRIP_SCHEMA])
 def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Add new CSV files to the tables `trips` and `quarantine`, and return all ingested trips.
 
-    A file enters each table whole and in one commit, and a table skips the files it already has.
-    So the job can be rerun after a stop, or as files arrive, without losing or doubling a row. The
-    table `files` notes each file's size and time, and the job fails if an ingested file has changed.
+    A file enters each table whole and in one commit, and a table skips the files it already has. So
+    the job can be rerun after a stop, or as files arrive, without losing or doubling a row. The
+    table `files` notes each file's size and time, and the job fails if an ingested file has
+    changed.
     """
     trips, quarantine = (StoredTable(spark, f"{output_dir}/{n}") for n in ("trips", "quarantine"))
     noted = StoredTable(spark, f"{output_dir}/files", Latest(["file_name"], ["modified", "size"]))

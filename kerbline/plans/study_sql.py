@@ -2,7 +2,8 @@
 
 _MEANS = ", ".join(
     f"""(SELECT avg(ln(trip_duration + 1)) FROM keyed AS known
-         WHERE known.trip_duration >= 0 AND known.{key} = own.{key}) AS log_trip_duration_gby_{key}"""
+         WHERE known.trip_duration >= 0 AND known.{key} = own.{key})
+        AS log_trip_duration_gby_{key}"""
     for key in ("pickup_date", "pickup_dt_bin", "pickup_week_hour")
 )
 

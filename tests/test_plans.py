@@ -71,7 +71,7 @@ def test_versions_are_thinned_before_they_are_shuffled(spark, small_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_small_feed_lets_the_other_trips_pass_unwritten_and_unshuffled(spark, small_dir, tmp_path):
+def test_a_small_feed_leaves_other_trips_unwritten_and_unshuffled(spark, small_dir, tmp_path):
     known = [row.id for row in load_table(spark, small_dir, "trips").take(5)]
     messages = [message(n, 0, trip(n, id=key)) for n, key in enumerate([*known, *"abcde"])]
     path, target = write_rows(tmp_path / "feed", messages, FEED_SCHEMA), str(tmp_path / "target")
