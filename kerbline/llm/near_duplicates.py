@@ -31,7 +31,7 @@ from kerbline.llm.tables import (
 from kerbline.sources.folders import materialize
 
 # A block holds about this many nodes, or fewer if they have this many shingles together.
-BLOCK_NODES = 500
+BLOCK_NODES = 100
 BLOCK_SHINGLES = 500_000
 
 
