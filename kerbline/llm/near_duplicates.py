@@ -11,6 +11,9 @@
 A task returns one link per node at most, never the pairs that it compared.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,8 +55,9 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     with Workspace() as work:
         sketched = work.store(texts.mapInArrow(rule.sketch, schema), "sketches")
         nodes = work.store(_distinct_sets(sketched), "nodes")
-        members = work.store(_with_texts(_families(nodes, work), texts), "members")
-        roots = connected_components(_links(members, rule, work), work)
+        members = work.store(_families(nodes, work), "members")
+        compare = partial(_compare, work.store(_texts_of(members, texts), "texts"), rule, work)
+        roots = connected_components(_links(members, compare, work), work)
         names = work.store(_component_ids(nodes, roots, work), "components")
         named = join_counted(sketched, names, "set_key", F.col("row_key"), "left")
         component_id = F.coalesce("component_id", "doc_id")
@@ -107,7 +111,7 @@ def _families(nodes: DataFrame, work: Workspace) -> DataFrame:
             F.collect_list("value").alias("values"),
         )
     )
-    return work.store(members.join(nodes.select("node", "row_key", "n_shingles"), "node"), "heads")
+    return members.join(nodes.select("node", "row_key", "n_shingles"), "node")
 
 
 def _list_entries(nodes: DataFrame, work: Workspace) -> DataFrame:
@@ -131,26 +135,26 @@ def _list_entries(nodes: DataFrame, work: Workspace) -> DataFrame:
     return ranked.select("node", "weight", F.explode(F.slice("values", 1, n_listed)).alias("value"))
 
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    joined = texts.select("row_key", "text").join(broadcast_if_small(members), "row_key")
-    return joined.drop("row_key").dropDuplicates(["node"])
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    joined = texts.join(broadcast_if_small(members.select("row_key", "node")), "row_key")
+    return joined.select("node", "text").dropDuplicates(["node"])
 
 
-def _links(members: DataFrame, rule: Resemblance, work: Workspace) -> DataFrame:
+def _links(
+    members: DataFrame, compare: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame:
     """Verified links, enough of them to connect all that is connected."""
     families = work.store(_block_counts(members, "head"), "families")
-    blocked = _in_blocks(members, families, "head")
-    heads = members.selectExpr("node AS head", "node", "text").join(families, "head")
-    seat = "array(head, block) AS tile", "node", "node AS known", "node = head AS leads", "text"
-    seats = blocked.where("node != head").selectExpr(*seat)
-    seats = seats.union(heads.withColumn("block", _each_block("n_blocks")).selectExpr(*seat))
-    inner = work.store(_compare(seats, rule), "links")
+    followers = _in_blocks(members, families, "head").where("node != head")
+    heads = families.select("head", _each_block("n_blocks").alias("block"), F.expr("head AS node"))
+    seat = "array(head, block) AS tile", "node", "node AS known", "node = head AS leads"
+    inner = work.store(compare(followers.selectExpr(*seat).union(heads.selectExpr(*seat))), "links")
 
     attached = inner.selectExpr("node", "other AS head", "true AS attached").distinct()
     placed = members.join(attached, ["node", "head"], "left")
     placed = placed.withColumn("attached", F.expr("attached IS NOT NULL OR node = head"))
     placed = placed.withColumn("side", 2 * F.col("head") + F.col("attached").cast("int"))
-    return inner.union(_compare(_open_tiles(placed, families, work), rule))
+    return inner.union(compare(_open_tiles(placed, families, work)))
 
 
 def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> DataFrame:
@@ -176,11 +180,9 @@ def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> Data
         "array(side, block, other, other_block) AS tile",
         "stack(2, side, block, other, other_block) AS (side, block)",
     )
-    halves = broadcast_if_small(work.store(halves.distinct(), "tiles"))
-    seats = _in_blocks(placed, sides, "side").join(halves, ["side", "block"])
-    return seats.selectExpr(
-        "tile", "node", "IF(attached, head, node) AS known", "NOT attached AS leads", "text"
-    )
+    seats = _in_blocks(placed, sides, "side").join(halves.distinct(), ["side", "block"])
+    known = "IF(attached, head, node) AS known"
+    return seats.selectExpr("tile", "node", known, "NOT attached AS leads")
 
 
 def _block_counts(members: DataFrame, key: str) -> DataFrame:
@@ -197,8 +199,8 @@ def _each_block(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _compare(seats: DataFrame, rule: Resemblance) -> DataFrame:
-    """Compare the nodes of each `tile`. Each stands for the node `known` that it is linked to.
+def _compare(texts: DataFrame, rule: Resemblance, work: Workspace, seats: DataFrame) -> DataFrame:
+    """Compare the nodes seated in each `tile`. Each stands for the `known` node of its group.
 
     Every group found is linked to its first node, and the nodes that are marked `leads` come first.
     """
@@ -211,7 +213,8 @@ def _compare(seats: DataFrame, rule: Resemblance) -> DataFrame:
         linked = firsts[known[firsts] != roots[firsts]]
         return pa.table({"node": known[linked], "other": roots[linked]})
 
-    return seats.groupBy("tile").applyInArrow(link_tile, "node long, other long")
+    seated = texts.join(broadcast_if_small(work.store(seats, "seats")), "node")
+    return seated.groupBy("tile").applyInArrow(link_tile, "node long, other long")
 
 
 def _component_ids(nodes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:

@@ -89,6 +89,7 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same names."""
     holder = "_" * (1 + max(map(len, frame.columns)))
-    frame = frame.withColumn(holder, result)
+    # A filter cannot move below a generator, so one on a field does not compute the struct again.
+    frame = frame.withColumn(holder, F.explode(F.array(result)))
     names = frame.schema[holder].dataType.names
     return frame.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

@@ -57,9 +57,9 @@ def test_a_large_group_costs_no_more_than_a_seat_per_document(spark, monkeypatch
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 50)
     compare, n_seats = near_duplicates._compare, []
 
-    def count_seats(seats, rule):
-        n_seats.append(seats.count())
-        return compare(seats, rule)
+    def count_seats(*arguments):
+        n_seats.append(arguments[-1].count())
+        return compare(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", count_seats)
     story, footer = prose("story", 200), prose("footer", 30)

@@ -2,7 +2,7 @@ import pytest
 
 from kerbline.llm import queries, queries_sql
 from tests.llm.corpora import run_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_ahead
 
 STATEMENTS = {
     queries.quality_verdicts: queries_sql.TEXT_STATISTICS,
@@ -14,8 +14,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["data_dir", "corpus_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    with run_ahead(spark, folder, list(STATEMENTS)) as results:
+        yield results
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_a_query_matches_its_sql(spark, any_corpus, query):
-    expected = run_sql(STATEMENTS[query], any_corpus)
-    result = query(spark, any_corpus)
-    assert_same_rows(result.select(result.columns[: expected.num_columns]), expected)
+def test_a_query_matches_its_sql(result_of, folder, query):
+    result, expected = result_of(query), run_sql(STATEMENTS[query], folder)
+    assert_same_rows(result.select(range(expected.num_columns)), expected)
