@@ -5,8 +5,9 @@
    duplicates meet in one, which keeps boilerplate out of the lists.
 3. Each node joins the family of the most typical node in its lists, the head. Families are cut into
    blocks, and a task compares one block and its head: overlap, estimate, then exact Jaccard.
-4. Blocks are compared with each other only where their nodes share a list and are not yet linked
-   through one head. A group of close copies thus costs time in proportion to its size.
+4. Blocks are compared with each other only where their nodes share a list, are not yet linked
+   through one head, and have few enough shingles of their own. So a group of close copies costs
+   time in proportion to its size, and so does a group of different texts in one long template.
 
 A task returns one link per node at most, never the pairs that it compared.
 """
@@ -36,6 +37,8 @@ from kerbline.sources.folders import materialize
 # A block holds about this many nodes, or fewer if they have this many shingles together.
 BLOCK_NODES = 100
 BLOCK_SHINGLES = 500_000
+# The steps in which a node's own shingles use up what two near duplicates may differ by.
+N_GRADES = 7
 
 
 def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -56,8 +59,10 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         sketched = work.store(texts.mapInArrow(rule.sketch, schema), "sketches")
         nodes = work.store(_distinct_sets(sketched), "nodes")
         members = work.store(_families(nodes, work), "members")
-        compare = partial(_compare, work.store(_texts_of(members, texts), "texts"), rule, work)
-        roots = connected_components(_links(members, compare, work), work)
+        texts = work.store(_texts_of(members, texts), "texts")
+        members = work.store(_graded(members, texts, rule), "graded")
+        links = _links(members, partial(_compare, texts, rule, work), work)
+        roots = connected_components(links, work)
         names = work.store(_component_ids(nodes, roots, work), "components")
         named = join_counted(sketched, names, "set_key", F.col("row_key"), "left")
         component_id = F.coalesce("component_id", "doc_id")
@@ -140,6 +145,22 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("node", "text").dropDuplicates(["node"])
 
 
+def _graded(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add a `grade`. Two nodes cannot be linked if their grades add up to more than `N_GRADES`.
+
+    Shingles that only one node has are in any union with it but in no intersection. Relative to
+    their other shingles, two near duplicates have at most (1 - threshold) / threshold of them.
+    """
+    shingles = texts.mapInArrow(rule.shingle_rows, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    # One shingle more keeps the divisor positive, and rounding from raising a grade.
+    allowed = 1 + (F.col("n_shingles") - F.col("n_own")) * (1 - rule.threshold) / rule.threshold
+    grade = F.coalesce(F.floor(N_GRADES * F.col("n_own") / allowed), F.lit(0))
+    graded = members.join(own, "node", "left").withColumn("grade", grade).drop("n_own", "row_key")
+    return graded.where(F.col("grade") <= N_GRADES)
+
+
 def _links(
     members: DataFrame, compare: Callable[[DataFrame], DataFrame], work: Workspace
 ) -> DataFrame:
@@ -160,34 +181,40 @@ def _links(
 def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> DataFrame:
     """Seats in the pairs of blocks that may still hide a link.
 
-    A family has two sides: the nodes that are attached to its head by now, and the others.
+    A family has two sides: the nodes that are attached to its head by now, and the others. Each
+    side has a band of blocks per grade.
     """
-    sides = work.store(_block_counts(placed, "side"), "sides")
+    placed = placed.withColumn("band", F.col("side") * (N_GRADES + 1) + F.col("grade"))
+    bands = work.store(_block_counts(placed, "band", "side", "grade"), "bands")
     listed = placed.select("head", "side", F.explode("values").alias("value")).distinct()
     across = listed.join(listed.toDF("other_head", "other", "value"), "value")
     across = across.where("head < other_head").select("side", "other").distinct()
     within = families.where("n_blocks > 1").selectExpr(
         "2 * head AS side", "explode(array(2 * head, 2 * head + 1)) AS other"
     )
-    blocks = sides.select("side", _each_block("n_blocks").alias("block"))
+    blocks = bands.select("side", "grade", "band", _each_block("n_blocks").alias("block"))
+    partners = bands.selectExpr("side AS other", "grade AS added", "band AS other_band", "n_blocks")
     tiles = (
         across.union(within)
         .join(blocks, "side")
-        .join(blocks.toDF("other", "other_block"), "other")
-        .where("side != other OR block <= other_block")
+        .join(partners, "other")
+        .where(F.col("grade") + F.col("added") <= N_GRADES)
+        .withColumn("other_block", _each_block("n_blocks"))
+        .where("side != other OR array(band, block) <= array(other_band, other_block)")
     )
     halves = tiles.selectExpr(
-        "array(side, block, other, other_block) AS tile",
-        "stack(2, side, block, other, other_block) AS (side, block)",
+        "array(band, block, other_band, other_block) AS tile",
+        "stack(2, band, block, other_band, other_block) AS (band, block)",
     )
-    seats = _in_blocks(placed, sides, "side").join(halves.distinct(), ["side", "block"])
+    blocked = _in_blocks(placed.drop("side", "grade"), bands, "band")
+    seats = blocked.join(halves.distinct(), ["band", "block"])
     known = "IF(attached, head, node) AS known"
     return seats.selectExpr("tile", "node", known, "NOT attached AS leads")
 
 
-def _block_counts(members: DataFrame, key: str) -> DataFrame:
+def _block_counts(members: DataFrame, *keys: str) -> DataFrame:
     load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-    return members.groupBy(key).agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_blocks"))
+    return members.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_blocks"))
 
 
 def _in_blocks(members: DataFrame, counts: DataFrame, key: str) -> DataFrame:

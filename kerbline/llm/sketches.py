@@ -68,6 +68,13 @@ class Resemblance:
             kept = {name: batch[name] for name in batch.schema.names if name != "text"}
             yield pa.record_batch(kept | added)
 
+    def shingle_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row of `node` and `shingle` per shingle of each node's `text`."""
+        for batch in slices(batches):
+            sets = self.shingle_sets(batch["text"])
+            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets)})
+
     def link(self, sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
         """For each of some non-empty sets, the position of the first one that it is linked to.
 
