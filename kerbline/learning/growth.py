@@ -20,8 +20,10 @@ from kerbline.learning.training_set import Block, TrainingSet, as_lists, pooled_
 from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
 from kerbline.operators.partials import Reduction
 
-# However small the table, a branch takes no more than this share of it, which keeps cores busy.
+# To keep cores busy, a branch takes no more than this share of a table, unless its rows times its
+# levels are so few that one task grows it in the time of a pass.
 MAX_BRANCH_SHARE = 0.25
+QUICK_ROW_LEVELS = 1_000_000
 # A shuffle costs about as much as this many histogram passes.
 MIN_BRANCH_LEVELS = 4
 NODES_PER_SHARD = 16
@@ -76,7 +78,8 @@ def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]
             levels_left = plan.rules.max_depth - depth
             if plan.may_bud and levels_left >= (1 if is_full else MIN_BRANCH_LEVELS):
                 share = MAX_BRANCH_SHARE * pooled_stats(training.stats, plan.folds).n_rows
-                is_bud = is_full | (weight <= min(branches.MAX_BRANCH_ROWS, share))
+                limit = min(branches.MAX_BRANCH_ROWS, max(share, QUICK_ROW_LEVELS / levels_left))
+                is_bud = is_full | (weight <= limit)
                 tree["is_bud"][open_nodes[is_bud]] = True
                 for node, load in zip(open_nodes[is_bud].tolist(), weight[is_bud].tolist()):
                     crowns[number].buds[node] = depth, load

@@ -23,8 +23,8 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     changed.
     """
     trips, quarantine = (StoredTable(spark, f"{output_dir}/{n}") for n in ("trips", "quarantine"))
-    noted = StoredTable(spark, f"{output_dir}/files", Latest(["file_name"], ["modified", "size"]))
-    files = list_exports(spark, input_path)
+    noted = StoredTable(spark, f"{output_dir}/files", Latest(["file_name"], ["noted_at"]))
+    files = list_exports(spark, input_path).withColumn("noted_at", F.current_timestamp())
     if noted.exists():
         _refuse_changes(files, noted.read(), [t for t in (trips, quarantine) if t.exists()])
     noted.add(files.join(_files_in(trips), "file_name", "anti") if trips.exists() else files)
