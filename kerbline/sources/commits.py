@@ -7,6 +7,7 @@ output path has one writer at a time.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -15,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from kerbline.sources.folders import OwnFolder, list_names, write_file
 
+# A run keeps the markers, and so the labels, of this many of its own superseded writes.
+KEPT_MARKERS = 100
+
 _MARKERS = "_commits"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _NAME = re.compile(rf"(?P<first>\d+)-(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
@@ -36,6 +40,7 @@ class CommitLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: list[OwnFolder] = []
+        self._removed: deque[OwnFolder] = deque()
         self._live: list[Commit] = []
         self._labels: set[str] = set()
         for commit in sorted(
@@ -46,7 +51,7 @@ class CommitLog:
             self._note(commit)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
+        """Whether a write with this label has finished, as far back as `KEPT_MARKERS` reaches."""
         return label in self._labels
 
     def live(self) -> list[Commit]:
@@ -93,3 +98,6 @@ class CommitLog:
         for folder in [folder for folder in self._written if folder.path not in in_use]:
             folder.remove()
             self._written.remove(folder)
+            self._removed.append(folder)
+        while len(self._removed) > KEPT_MARKERS:
+            self._removed.popleft().remove_marker(f"{self.root}/{_MARKERS}")

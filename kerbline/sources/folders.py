@@ -108,6 +108,11 @@ class OwnFolder:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 
+    def remove_marker(self, folder: str) -> None:
+        """Remove the file that was put under this one's name into another folder."""
+        system, location = _locate(self._spark, f"{folder}/{self.name}")
+        system.delete(location, False)
+
     def hand_over(self, name: str, target: str) -> None:
         """Move a sub-folder to a new path of the same file system; an absent one arrives empty."""
         system, source = _locate(self._spark, f"{self.path}/{name}")

@@ -43,6 +43,18 @@ def test_batches_are_folded_and_their_labels_remembered(spark, tmp_path, monkeyp
     assert len(CommitLog(spark, str(tmp_path)).live()) <= 3
 
 
+def test_a_long_run_keeps_few_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_BATCHES", 2)
+    monkeypatch.setattr("kerbline.sources.commits.KEPT_MARKERS", 1)
+    StoredTable(spark, str(tmp_path)).add(spark.range(1))
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(1, 8):
+        table.add(spark.range(number, number + 1), f"batch{number}")
+    assert len(list(tmp_path.glob("_commits/0*"))) <= 6
+    assert StoredTable(spark, str(tmp_path)).has("batch7")
+    assert column(open_table(spark, str(tmp_path)), "id") == list(range(8))
+
+
 def test_an_unwritten_table_and_an_unsafe_label_are_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
