@@ -6,11 +6,13 @@ import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from kerbline.llm.warc import archive_pages, list_captures, read_archives
 from kerbline.llm.warc_format import read_chunks, write_record
 from kerbline.operators.frames import small_frame
+from kerbline.sources.folders import materialize
 from tests.llm.corpora import PAGES, by_id, prose, with_clashing_columns
 
 NOON = datetime(2020, 1, 2, 12, tzinfo=UTC)
@@ -69,6 +71,22 @@ def test_odd_rows_and_a_crowd_of_revisits(spark, tmp_path, no_broadcasts):
     assert stored.count(page.encode()) == 1
 
 
+def test_tasks_that_fail_after_writing_leave_no_record_twice(spark, tmp_path, monkeypatch):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, says the test")
+
+    def store_with_losses(frame, purpose):
+        return materialize(frame.mapInArrow(fail_once, frame.schema), purpose)
+
+    monkeypatch.setattr("kerbline.llm.warc.materialize", store_with_losses)
+    pages = small_frame(spark, [(n, "u", f"page {n}") for n in range(10)], PAGES)
+    archive_pages(pages, str(tmp_path), archive_bytes=1000)
+    payloads = [row.data for row in read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(payloads) == [b"page %d" % n for n in range(10)]
+
+
 def test_no_pages(spark, tmp_path):
     assert archive_pages(small_frame(spark, [], PAGES), str(tmp_path)).count() == 0
     assert list_captures(read_archives(spark, str(tmp_path))).count() == 0
