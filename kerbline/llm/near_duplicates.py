@@ -203,7 +203,7 @@ def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> Data
         .where("side != other OR array(band, block) <= array(other_band, other_block)")
     )
     halves = tiles.selectExpr(
-        "array(band, block, other_band, other_block) AS tile",
+        "array(other_band, other_block, band, block) AS tile",
         "stack(2, band, block, other_band, other_block) AS (band, block)",
     )
     blocked = _in_blocks(placed.drop("side", "grade"), bands, "band")
@@ -241,7 +241,11 @@ def _compare(texts: DataFrame, rule: Resemblance, work: Workspace, seats: DataFr
         return pa.table({"node": known[linked], "other": roots[linked]})
 
     seated = texts.join(broadcast_if_small(work.store(seats, "seats")), "node")
-    return seated.groupBy("tile").applyInArrow(link_tile, "node long, other long")
+    # The full blocks of one family go to consecutive tasks, where hashing would let them collide.
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(pmod(hash(tile[0], slice(tile, 3, 2)) + tile[1], {n_tasks}))")
+    dealt = seated.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "tile").applyInArrow(link_tile, "node long, other long")
 
 
 def _component_ids(nodes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
