@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.simhash import MAX_FEATURES, hamming_index, with_fingerprint, within_radius
-from kerbline.llm.tables import Workspace, broadcast_if_small, row_key, without_rows
+from kerbline.llm.tables import Workspace, broadcast_if_small, join_texts, row_key, without_rows
 from kerbline.operators.joins import measure_bytes
 from kerbline.sources.folders import materialize
 
@@ -170,7 +170,7 @@ def _similarities(
     texts: DataFrame, places: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The exact similarity at each place, which is widened by an eighth for inserted words."""
-    suspects = texts.join(broadcast_if_small(places), "row_key").withColumn("words", _words())
+    suspects = join_texts(texts, places).withColumn("words", _words())
     spans = suspects.select("doc_id", "row_key", "words", F.inline("places"))
     margin = F.shiftright("length", 3)
     spans = spans.withColumn("first", F.greatest(F.col("start") - margin, F.lit(0)))

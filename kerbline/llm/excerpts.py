@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import slices
-from kerbline.llm.tables import Workspace, broadcast_if_small, join_salted
+from kerbline.llm.tables import Workspace, join_salted, join_texts
 from kerbline.llm.words import hash_words, window_hashes, window_minima, words_of
 
 # An anchor with more occurrences is crowded: its windows are told apart by their own hashes.
@@ -57,8 +57,9 @@ def _narrow(pieces: DataFrame, window: int, is_fine: bool, work: Workspace) -> D
         anchors = runs.groupBy("anchor").agg(*measures)
         repeated = steps.store(anchors.where("n_rows > 1"), "repeated-anchors")
         marked = join_salted(runs, repeated, "anchor", stretch).withColumns(roles)
-        ranges = broadcast_if_small(steps.store(_merge_runs(marked), "ranges"))
-        cut = pieces.join(ranges, ["row_key", "start"]).withColumn("words", words_of("text"))
+        ranges = steps.store(_merge_runs(marked), "ranges")
+        cut = join_texts(pieces, ranges, keys=["row_key", "start"])
+        cut = cut.withColumn("words", words_of("text"))
         n_words = F.col("last") - F.col("first") + window
         excerpts = cut.select("row_key", "start", "words", F.inline("ranges")).select(
             "row_key",

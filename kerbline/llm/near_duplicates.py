@@ -28,7 +28,9 @@ from kerbline.llm.tables import (
     Workspace,
     broadcast_if_small,
     join_counted,
+    join_documents,
     join_salted,
+    join_texts,
     row_key,
     without_rows,
 )
@@ -80,8 +82,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """The kept documents, with all their columns. Of rows equal in id and text, one stays."""
     rows = find_near_duplicates(docs, rule).groupBy("row_key", "kept").count()
     affected = materialize(rows.where("NOT kept OR count > 1"), "duplicates")
-    repeated = broadcast_if_small(affected.where("kept").select(F.col("row_key").alias("key")))
-    copies = docs.join(repeated, row_key(docs) == repeated["key"], "semi")
+    copies = join_documents(docs, affected.where("kept").select("row_key"), "semi")
     return without_rows(docs, affected).unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
@@ -141,7 +142,7 @@ def _list_entries(nodes: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    joined = texts.join(broadcast_if_small(members.select("row_key", "node")), "row_key")
+    joined = join_texts(texts, members.select("row_key", "node"))
     return joined.select("node", "text").dropDuplicates(["node"])
 
 

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.excerpts import find_excerpts
 from kerbline.llm.suffix_automaton import SuffixAutomaton
-from kerbline.llm.tables import Workspace, broadcast_if_small, join_counted, row_key, with_fields
+from kerbline.llm.tables import (
+    Workspace,
+    broadcast_if_small,
+    join_counted,
+    join_documents,
+    row_key,
+    with_fields,
+)
 from kerbline.sources.folders import materialize
 
 # One task streams about this many times the words of a shard through its automaton.
@@ -56,9 +63,8 @@ def remove_repeats(
         spans = matches.groupBy("row_key").agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         )
-        spans = broadcast_if_small(materialize(spans, "repeats"))
-    docs = docs.drop("spans")
-    marked = docs.join(spans, row_key(docs) == spans["row_key"], "left").drop(spans["row_key"])
+        spans = materialize(spans, "repeats")
+    marked = join_documents(docs.drop("spans"), spans, "left")
     fields = "text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>"
     return with_fields(marked, F.arrow_udf(_cut_texts, fields)("text", "spans"))
 

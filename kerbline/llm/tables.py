@@ -1,10 +1,12 @@
 """Naming rows, storing the steps of an operator, and joins that withstand hot keys."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import split_by_keys
 from kerbline.operators.joins import measure_bytes
 from kerbline.sources.folders import OwnFolder, scratch_folder
 
@@ -80,16 +82,43 @@ def join_salted(
     return joined.drop("salt")
 
 
+def join_texts(
+    texts: DataFrame, table: DataFrame, how: str = "inner", keys: Sequence[str] = ("row_key",)
+) -> DataFrame:
+    """Join a stored table about some of the texts as an 'inner', 'left', 'semi' or 'anti' join.
+
+    A small table is broadcast. For a larger one, a Bloom filter of its first key is, so that only
+    the texts that may have a partner are shuffled. The others stay in the tasks that read them.
+    """
+    if measure_bytes(table) <= BROADCAST_BYTES:
+        return texts.join(F.broadcast(table), list(keys), how)
+    suspects, others = split_by_keys(texts, table, keys[0])
+    joined = suspects.join(table.hint("merge"), list(keys), how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def join_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """`join_texts` by the table's `row_key`, for documents that do not carry theirs."""
+    key = _unused_name(docs, table)
+    keyed = docs.withColumn(key, row_key(docs))
+    return join_texts(keyed, table.withColumnRenamed("row_key", key), how, [key]).drop(key)
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not in a stored table."""
-    keys = broadcast_if_small(unwanted.select("row_key"))
-    return docs.join(keys, row_key(docs) == keys["row_key"], "anti")
+    return join_documents(docs, unwanted.select("row_key"), "anti")
 
 
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same names."""
-    holder = "_" * (1 + max(map(len, frame.columns)))
+    holder = _unused_name(frame)
     # A filter cannot move below a generator, so one on a field does not compute the struct again.
     frame = frame.withColumn(holder, F.explode(F.array(result)))
     names = frame.schema[holder].dataType.names
     return frame.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+
+
+def _unused_name(*frames: DataFrame) -> str:
+    return "_" * (1 + max(len(name) for frame in frames for name in frame.columns))

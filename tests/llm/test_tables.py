@@ -2,12 +2,14 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import split_by_keys
 from kerbline.llm.components import connected_components
-from kerbline.llm.tables import Workspace, join_counted, row_key
+from kerbline.llm.tables import Workspace, join_counted, join_documents, row_key
 from kerbline.operators.frames import small_frame
-from tests.llm.corpora import documents
+from tests.llm.corpora import by_id, documents, with_clashing_columns
 from tests.support import assert_same_rows, sql_setting
 
 
@@ -36,6 +38,37 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcasts):
     assert max(row["count"] for row in loads) < 1000
 
 
+@pytest.mark.parametrize(
+    "filter_bytes, least, most", [(2**20, 5000, 5900), (4800, 9000, 17_000), (960, 50_000, 50_000)]
+)
+def test_a_filter_passes_all_its_keys_and_few_others(spark, monkeypatch, filter_bytes, least, most):
+    monkeypatch.setattr("kerbline.llm.bloom.FILTER_BYTES", filter_bytes)
+    rows = spark.range(50_000)
+    parts = split_by_keys(rows, spark.range(5000), "id")
+    suspects, others = (part.toArrow()["id"].to_pylist() for part in parts)
+    assert sorted(suspects + others) == list(range(50_000))
+    assert set(range(5000)) <= set(suspects) and least <= len(suspects) <= most
+
+
+@pytest.mark.parametrize("budget", [0, 2**20])
+def test_documents_join_alike_with_and_without_a_filter(spark, monkeypatch, budget):
+    monkeypatch.setattr("kerbline.llm.tables.BROADCAST_BYTES", budget)
+    plain = documents(spark, [None, "a", "a", "b", "", None], [None, 1, 1, 1, 2, 3])
+    docs = with_clashing_columns(plain)
+    listed = plain.where("doc_id IS NULL OR text = 'a'")
+    with Workspace() as work:
+        notes = listed.select(row_key(listed).alias("row_key"), F.lit(7).alias("note")).distinct()
+        notes = work.store(notes, "notes")
+        inner, left, semi, anti = (
+            join_documents(docs, notes, how) for how in ("inner", "left", "semi", "anti")
+        )
+        assert semi.columns == anti.columns == docs.columns
+        assert inner.columns == left.columns == [*docs.columns, "note"]
+        assert by_id(inner, "text") == by_id(semi, "text") == [None, "a", "a"]
+        assert by_id(anti, "text") == ["b", "", None]
+        assert by_id(left, "note") == [7, None, 7, 7, None, None]
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     nodes = random.Random(1).sample(range(1000), 90)
     chain, star, ring = nodes[:40], nodes[40:70], nodes[70:]
