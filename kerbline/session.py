@@ -1,6 +1,7 @@
 """Starting a Spark session, running jobs side by side, and shipping the library to executors."""
 
 import io
+import socket
 import threading
 import weakref
 import zipfile
@@ -31,13 +32,18 @@ _DEFAULTS = {
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Saves tens of milliseconds per Python task. It is not a default on clusters, whose temporary
+# folders often have longer paths than a socket may.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": hasattr(socket, "AF_UNIX")}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session suited to the jobs. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("kerbline").config(map={**_DEFAULTS, **(settings or {})})
+    is_local = (master or "").partition("[")[0] == "local"
+    defaults = _DEFAULTS | _LOCAL_DEFAULTS if is_local else _DEFAULTS
+    builder = SparkSession.builder.appName("kerbline").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
