@@ -18,6 +18,11 @@ _ROW_BYTES, _FIELD_BYTES = 24, 8
 
 def measure_bytes(table: DataFrame) -> int:
     """The size, as the hash table of a join, of plain values and arrays of numbers or tuples."""
+    return table.select(total_bytes(table.schema)).first()[0]
+
+
+def total_bytes(schema: StructType) -> Column:
+    """`measure_bytes` of some columns as an aggregate, for a scan that is made anyway."""
 
     def width(field: StructField) -> str:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -28,8 +33,8 @@ def measure_bytes(table: DataFrame) -> int:
             return f"coalesce(array_size(`{field.name}`), 0) * {slots * _FIELD_BYTES}L"
         return "0"
 
-    widths = " + ".join([str(fixed_bytes(1, len(table.columns))), *map(width, table.schema)])
-    return table.selectExpr(f"sum({widths})").first()[0] or 0
+    widths = " + ".join([str(fixed_bytes(1, len(schema))), *map(width, schema)])
+    return F.expr(f"coalesce(sum({widths}), 0)")
 
 
 def fixed_bytes(n_rows: int, n_columns: int) -> int:

@@ -63,19 +63,20 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(
     checked: DataFrame, staged: OwnFolder, trips: StoredTable, quarantine: StoredTable
 ) -> None:
-    """Write checked lines once, by outcome. The files of the accepted ones become the new trips."""
+    """Write checked lines once. The accepted ones get their own files, which become new trips."""
     is_accepted = F.col("outcome") == ACCEPTED
-    checked = checked.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
-    checked.write.parquet(staged.path, partitionBy="outcome")
+    line_text = F.when(~is_accepted, F.col("line_text"))
+    checked = checked.withColumns({"line_text": line_text, ACCEPTED: is_accepted})
+    checked.write.parquet(staged.path, partitionBy=ACCEPTED)
     lines = checked.sparkSession.read.schema(checked.schema).parquet(staged.path)
-    rejected = lines.where(~F.col("outcome").isin(ACCEPTED, BLANK))
+    rejected = lines.where(~F.col(ACCEPTED) & (F.col("outcome") != BLANK))
     if "block" in lines.columns:
         rejected = renumbered(rejected, lines).where("line_no > 1")
     if quarantine.exists():
         rejected = lookup_join(rejected, _files_in(quarantine), ["file_name"], "anti")
     # The quarantine goes first, because files that reach the trips are not looked at again.
     quarantine.add(rejected.select(*LINE_SCHEMA.names, "outcome"))
-    trips.adopt(staged, f"outcome={ACCEPTED}", _TRIPS)
+    trips.adopt(staged, f"{ACCEPTED}=true", _TRIPS)
 
 
 def _refuse_changes(files: DataFrame, noted: DataFrame, tables: list[StoredTable]) -> None:

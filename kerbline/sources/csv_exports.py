@@ -11,8 +11,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kerbline.functions.text import is_decimal, parse_as, split_fields, unless_missing
 from kerbline.operators.frames import collect_bounded
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import lookup_join, measure_bytes
 from kerbline.schema import TRIP_SCHEMA
+from kerbline.session import concurrently
 from kerbline.sources.folders import materialize
 
 ACCEPTED = "accepted"
@@ -129,8 +130,10 @@ class Exports:
         return self._headers.drop("file_name").distinct()
 
     def _split_lines(self, layouts: DataFrame) -> DataFrame:
-        lines = lookup_join(self._lines, self._headers.select("file_name", "layout"), ["file_name"])
-        lines = lookup_join(lines, layouts.drop("names"), ["layout"])
+        lines, lookups = self._lines, [self._headers["file_name", "layout"], layouts.drop("names")]
+        sizes = concurrently(lines.sparkSession, measure_bytes, lookups)
+        for key, lookup, size in zip(["file_name", "layout"], lookups, sizes):
+            lines = lookup_join(lines, lookup, [key], lookup_bytes=size)
         return lines.withColumn("fields", split_fields("line_text"))
 
 

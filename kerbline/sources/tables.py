@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from kerbline.operators.frames import pool_splits
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.joins import lookup_join, total_bytes
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
 from kerbline.sources.csv_exports import Exports
 from kerbline.sources.folders import leading_bytes, list_files, materialize
@@ -58,12 +58,14 @@ def list_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def open_exports(spark: SparkSession, path: str, files: DataFrame) -> Iterator[Exports]:
     """Some of the files that `list_exports` gives, in portions of bounded size."""
-    n_portions, is_text = math.ceil(files.count() / FILES_PER_PORTION), _holds_text(spark, path)
+    n_files, size = files.select(F.count("*"), total_bytes(files[["file_name"]].schema)).first()
+    n_portions, is_text = math.ceil(n_files / FILES_PER_PORTION), _holds_text(spark, path)
     for number in range(n_portions):
         portion = files.where(F.pmod(F.hash("file_name"), n_portions) == number)
         if not is_text:
             lines, names = open_table(spark, path), portion.select("file_name")
-            yield Exports.from_lines(lookup_join(lines, names, ["file_name"], "semi"))
+            known_size = size if n_portions == 1 else None
+            yield Exports.from_lines(lookup_join(lines, names, ["file_name"], "semi", known_size))
         elif paths := [row.path for row in portion.collect()]:
             yield Exports.from_files(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", p) for p in paths])
 
