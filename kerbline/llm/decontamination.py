@@ -1,15 +1,18 @@
-"""Finding benchmark items in documents by SimHash, in built-in expressions only.
+"""Finding benchmark items in documents by SimHash and shingles, in built-in expressions only.
 
 Each item picks the window size that suits its length. Documents are cut into overlapping windows
 of each size in use, and items into such windows at every offset, so that any copy of an item holds
 a document window that lines up with one of the item's. Windows whose fingerprints are near propose
-a place for the item, and the words at that place are then compared with the whole item.
+a place for the item. Edits can move a fingerprint by any distance, so places are also proposed by
+anchors: shingles of which every copy that reaches the threshold must hold one, looked up at every
+word. Every span of words around a place is then compared with the whole item.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.simhash import MAX_FEATURES, hamming_index, with_fingerprint, within_radius
@@ -36,8 +39,9 @@ def find_leaks(
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
     `similarity` is the weighted share of the item's word shingles that stand at its best place,
     which begins at word `start`; it must reach `threshold`. A shingle weighs less the more items
-    have it, so a shared instruction counts for little. A word-for-word copy is always found, and an
-    edited one if some window's fingerprint stays within `radius` bits.
+    have it, so a shared instruction counts for little. A place is a quarter longer than the item,
+    for inserted words. Every copy that reaches the threshold is found, however it was edited or
+    shortened, and whether or not a window's fingerprint stays within `radius` bits.
 
     Null texts, and items shorter than one shingle, match nothing. Texts count whole, whatever their
     length. Repeated rows count once, null ids are carried along, and of equally good places the
@@ -51,11 +55,15 @@ def find_leaks(
         listed = listed.where(F.size("words") >= shingle_words)
         listed = work.store(listed.withColumn("item", F.xxhash64("words")).distinct(), "items")
         items = listed.drop("item_id").dropDuplicates(["item"])
-        places = work.store(_candidate_places(texts, items, radius, work), "places")
         weights = work.store(_shingle_weights(items, shingle_words), "weights")
-        scored = _similarities(texts, places, weights, shingle_words)
+        anchors = work.store(_anchors(weights, threshold), "anchors")
+        near = _near_windows(texts, items, radius, work)
+        anchored = _anchored_shingles(texts, anchors, shingle_words, work)
+        places = work.store(_places_around(near.union(anchored)), "places")
+        matches = _matching_shingles(texts, places, weights, shingle_words)
         best = (
-            scored.where(F.col("similarity") >= threshold)
+            _best_spans(matches, shingle_words)
+            .where(F.col("similarity") >= threshold)
             .join(broadcast_if_small(listed.select("item", "item_id")), "item")
             .groupBy("doc_id", "row_key", "item_id")
             .agg(
@@ -112,33 +120,65 @@ def _slack(size: Column) -> Column:
     return F.shiftright(size, 2)
 
 
-def _candidate_places(
-    texts: DataFrame, items: DataFrame, radius: int, work: Workspace
-) -> DataFrame:
-    """Per document, the `places` (`item`, `start`, `length`) that near fingerprints point to."""
+def _span() -> Column:
+    """How many words are compared with an item of `length`: an eighth more on either side."""
+    return F.col("length") + 2 * F.shiftright("length", 3)
+
+
+def _near_windows(texts: DataFrame, items: DataFrame, radius: int, work: Workspace) -> DataFrame:
+    """The hits of the windows whose fingerprint is within `radius` bits of one of an item's."""
     length = F.size("features")
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _slack(size) <= length)
     items = items.select("item", F.size("words").alias("length"), _features().alias("features"))
     items = items.withColumn("size", F.array_max(fitting))
     sizes = sorted(row.size for row in items.select("size").distinct().collect())
-    indexed = _fingerprints(items, F.lit(1)).withColumnRenamed("at", "offset")
+    indexed = _fingerprints(items, F.lit(1)).drop("at")
     index = work.store(hamming_index(indexed, radius), "index")
-    n_parts = max(1, math.ceil(measure_bytes(index) / INDEX_BYTES))
 
     sized = texts.withColumn("words", _words()).select("row_key", _features().alias("features"))
     in_use = F.lit(sizes).cast("array<int>")
     sized = sized.withColumn("size", F.explode(F.filter(in_use, lambda size: size <= length)))
     windows = _fingerprints(sized, _slack(F.col("size")) + 1)
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")
+    return _search(index, lambda part: within_radius(windows, part, radius), work)
+
+
+def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
+    """Each item's rarest shingles: so many that all its others together stay below `threshold`."""
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    shares = weights.withColumn("share", F.sum("weight").over(commonest_first) / F.col("total"))
+    return shares.where(F.col("share") >= threshold).select("shingle", "item", "length")
+
+
+def _anchored_shingles(
+    texts: DataFrame, anchors: DataFrame, shingle_words: int, work: Workspace
+) -> DataFrame:
+    """The hits of the shingles, at any word of a document, that are anchors of an item."""
+    shingles = _shingles(texts.select("row_key", _words().alias("words")), shingle_words)
+    return _search(anchors, lambda part: shingles.join(part, "shingle"), work)
+
+
+def _search(
+    index: DataFrame, look_up: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame:
+    """The hits in a stored index: a document, the word it is hit `at`, an `item`, its `length`."""
+    n_parts = max(1, math.ceil(measure_bytes(index) / INDEX_BYTES))
 
     def search(number: int) -> DataFrame:
         part = index.where(F.pmod(F.hash(*index.columns), n_parts) == number)
-        hits = within_radius(windows, broadcast_if_small(part, 2 * INDEX_BYTES), radius)
-        return work.store(hits.select("row_key", "item", start, "length"), "hits")
+        hits = look_up(broadcast_if_small(part, 2 * INDEX_BYTES))
+        return work.store(hits.select("row_key", "at", "item", "length"), "hits")
+
+    return reduce(DataFrame.union, map(search, range(n_parts)))
+
 
-    places = reduce(DataFrame.union, map(search, range(n_parts)))
-    place = F.struct("item", "start", "length")
-    return places.groupBy("row_key").agg(F.collect_set(place).alias("places"))
+def _places_around(hits: DataFrame) -> DataFrame:
+    """Per document, `places` (`item`, `first`, `n_words`) that hold every span through a hit.
+
+    They begin at multiples of the span, so that the many hits of one copy share a place or two.
+    """
+    first = F.greatest(F.col("at") - F.col("at") % _span() - _span(), F.lit(0))
+    place = F.struct("item", first.alias("first"), (3 * _span()).alias("n_words"))
+    return hits.groupBy("row_key").agg(F.collect_set(place).alias("places"))
 
 
 def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
@@ -149,39 +189,60 @@ def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
     return with_fingerprint(windows, "features")
 
 
-def _shingles(size: int) -> Column:
-    """One row per run of `size` of the `words`: where it starts, `at`, and its hash, `shingle`."""
-    starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, size)))
-    return F.posexplode(hashes).alias("at", "shingle")
+def _shingles(texts: DataFrame, size: int) -> DataFrame:
+    """Replace `words` by one row per run of `size` of them: its start, `at`, and its `shingle`."""
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
+    run = (F.get("words", F.col("at") + step) for step in range(size))
+    runs = texts.withColumn("at", F.explode(starts))
+    return runs.withColumn("shingle", F.xxhash64(*run)).drop("words")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's shingles with their inverse item frequency, in whole thousandths, and its sum."""
-    shingles = items.select("item", _shingles(shingle_words))
-    shingles = shingles.groupBy("item", "shingle").agg(F.min("at").alias("offset"))
+    shingles = _shingles(items.withColumn("length", F.size("words")), shingle_words)
+    shingles = shingles.groupBy("item", "length", "shingle").agg(F.min("at").alias("offset"))
     rarity = F.log1p(F.lit(items.count()) / F.count("*"))
     weights = shingles.groupBy("shingle").agg(F.ceil(1000 * rarity).alias("weight"))
     weighted = shingles.join(weights, "shingle")
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
 
 
-def _similarities(
+def _matching_shingles(
     texts: DataFrame, places: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The exact similarity at each place, which is widened by an eighth for inserted words."""
+    """The `weights` of the shingles at each item's places, with the word that they start `at`."""
     suspects = join_texts(texts, places).withColumn("words", _words())
     spans = suspects.select("doc_id", "row_key", "words", F.inline("places"))
-    margin = F.shiftright("length", 3)
-    spans = spans.withColumn("first", F.greatest(F.col("start") - margin, F.lit(0)))
-    words = F.slice("words", F.col("first") + 1, F.col("length") + 2 * margin)
-    place = ["doc_id", "row_key", "item", "first"]
+    spans = spans.withColumn("words", F.slice("words", F.col("first") + 1, F.col("n_words")))
     return (
-        spans.withColumn("words", words)
-        .select(*place, _shingles(shingle_words))
+        _shingles(spans, shingle_words)
+        .withColumn("at", F.col("first") + F.col("at"))
+        .drop("first", "n_words")
         .join(broadcast_if_small(weights), ["item", "shingle"])
-        .groupBy(*place, "shingle", "weight", "total")
-        .agg(F.expr("greatest(min(first + at - offset), 0) AS start"))
-        .groupBy(*place)
+    )
+
+
+def _best_spans(matches: DataFrame, shingle_words: int) -> DataFrame:
+    """Per document and item, the exact `similarity` and the `start` of the first best span.
+
+    A match counts for the spans in which it is the first of its shingle: those that begin from
+    word `since` up to its own. A running sum over these ranges weighs all spans in one sweep.
+    """
+    pair = Window.partitionBy("doc_id", "row_key", "item")
+    at, weight = F.col("at"), F.col("weight")
+    previous = F.lag("at").over(pair.orderBy("shingle", "at"))
+    is_repeat = F.lag("shingle").over(pair.orderBy("shingle", "at")) == F.col("shingle")
+    since = F.greatest(at + shingle_words - _span(), F.when(is_repeat, previous + 1))
+    # Places overlap, and the second row of one match has an empty range.
+    ranges = matches.withColumn("since", since).where("since <= at")
+    enters = F.struct(F.col("since").alias("first"), weight.alias("change"))
+    leaves = F.struct((at + 1).alias("first"), (-weight).alias("change"))
+    return (
+        ranges.select("*", F.inline(F.array(enters, leaves)))
+        .withColumn("covered", F.sum("change").over(pair.orderBy("first")))
+        .withColumn("best", F.min_by("first", F.struct(-F.col("covered"), "first")).over(pair))
+        .where("change > 0 AND best BETWEEN since AND at")
+        .withColumn("start", F.greatest(at - F.col("offset"), F.lit(0)))
+        .groupBy("doc_id", "row_key", "item")
         .agg(F.expr("sum(weight) / max(total) AS similarity"), F.mode("start", True).alias("start"))
     )

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -17,6 +19,43 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def shingles(words: list[str]) -> set[tuple[str, ...]]:
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
+def leaks_by_trying_every_place(texts: list[str], items: list[str]) -> dict[tuple, float]:
+    owned = [shingles(item.split()) for item in items]
+    counts = Counter(shingle for own in owned for shingle in own)
+    weights = {s: math.ceil(1000 * math.log1p(len(items) / n)) for s, n in counts.items()}
+    leaks = {}
+    for doc_id, words in enumerate(map(str.split, texts)):
+        anywhere = shingles(words)
+        for item_id, own in enumerate(owned):
+            if own & anywhere:
+                length = len(items[item_id].split())
+                spans = (words[at : at + length + length // 8 * 2] for at in range(len(words)))
+                best = max(sum(map(weights.get, own & shingles(span))) for span in spans)
+                leaks[doc_id, item_id] = best / sum(map(weights.get, own))
+    return {pair: similarity for pair, similarity in leaks.items() if similarity >= 0.75}
+
+
+def damaged_copies(item: str) -> list[str]:
+    # Made up for the test: copies with words replaced, cut off, left out, put in and moved.
+    words = item.split()
+    fifth, half = len(words) // 5, len(words) // 2
+    reshaped = [
+        words[fifth:],
+        words[:-fifth],
+        words[:half] + words[half + 1 :],
+        words[:half] + ["filler"] * fifth + words[half:],
+        words[:half] + ["filler"] * len(words) + words[half:],
+        words[half:] + words[:half],
+        words[:half] * 3,
+    ]
+    replaced = [edited(item, n_edits, seed) for n_edits in (1, 2, 3) for seed in range(2)]
+    return [*replaced, *map(" ".join, reshaped)]
+
+
 def test_a_fingerprint_has_the_majority_of_each_bit(spark):
     draw = random.Random(0)
     lists = [[signed(draw.getrandbits(64)) for _ in range(size)] for size in range(64)]
@@ -58,10 +97,21 @@ def test_edits_hide_little_and_mere_overlap_is_clean(spark, no_broadcasts, monke
     clean = [shuffled, prose("item", 25), edited(item, 15, 0), prose("other", 50_000)]
     docs = documents(spark, [*light, respelled, f"{prose('long', 50_000)} {item}", *clean])
     flags = by_id(flag_contaminated(docs, benchmark(spark, [item])), "contaminated")
-    assert sum(flags[:40]) >= 32
+    assert all(flags[:40])
     assert flags[40:] == [True, True, False, False, False, False]
 
 
+def test_edited_and_shortened_copies_score_as_if_every_place_were_tried(spark):
+    items = [prose(("item", length), length) for length in [*range(5, 70), 90, 200]]
+    items += [f"{prose('instruction', 20)} {prose(('task', n), 4 * n)}" for n in range(1, 6)]
+    copies = [copy for item in items for copy in damaged_copies(item)]
+    texts = [f"{prose(n, n % 83)} {copy} {prose(-n, n % 3 * 20)}" for n, copy in enumerate(copies)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items)).collect()
+    expected = leaks_by_trying_every_place(texts, items)
+    assert len(leaks) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == expected
+
+
 def test_an_instruction_that_all_items_share_counts_for_little(spark):
     instruction = prose("instruction", 50)
     items = [f"{instruction} {prose(n, 8)}" for n in range(30)]
