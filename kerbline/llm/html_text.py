@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ _INDENTED = {"blockquote", "dd"}
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A drawing yields each further one that must be finished before it goes on.
+_Drawing = Iterator["_Drawing"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add `text`: all that a reader of the page's `html` would see, boilerplate included.
@@ -47,14 +51,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(page: str) -> str:
     """The text of one page."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    return "\n".join(_lines(html_tree.parse(page)))
+    canvas = _Canvas()
+    _finish(canvas.draw_whole(html_tree.parse(page)))
+    return "\n".join(canvas.lines)
 
 
-def _lines(element: Element) -> list[str]:
-    canvas = _Canvas()
-    canvas.draw_children(element, False)
-    canvas.set_apart(1)
-    return canvas.lines
+def _finish(drawing: _Drawing) -> None:
+    """Nested drawings wait in a list, since pages may be deeper than Python's call stack."""
+    waiting = [drawing]
+    while waiting:
+        if inner := next(waiting[-1], None):
+            waiting.append(inner)
+        else:
+            waiting.pop()
 
 
 class _Canvas:
@@ -68,10 +77,14 @@ class _Canvas:
         # The next number of each open list; None if it has bullets.
         self._numbers: list[int | None] = []
 
-    def draw_children(self, element: Element, verbatim: bool) -> None:
+    def draw_whole(self, element: Element) -> _Drawing:
+        yield from self.draw_children(element, False)
+        self.set_apart(1)
+
+    def draw_children(self, element: Element, verbatim: bool) -> _Drawing:
         for child in element.children:
             if isinstance(child, Element):
-                self._draw(child, verbatim)
+                yield self._draw(child, verbatim)
             elif verbatim:
                 self._write_lines(child.split("\n"))
             else:
@@ -85,25 +98,27 @@ class _Canvas:
             self._break_line()
         self._n_blank = max(self._n_blank, n_breaks - 1)
 
-    def _draw(self, element: Element, verbatim: bool) -> None:
+    def _draw(self, element: Element, verbatim: bool) -> _Drawing:
         tag = element.tag
         if tag == "br":
-            return self._break_line()
+            self._break_line()
+            return
         n_breaks = self._margin(element)
         self.set_apart(n_breaks)
         if tag in PREFORMATTED and element.children and isinstance(element.children[0], str):
             element.children[0] = element.children[0].removeprefix("\n")
         verbatim |= tag in PREFORMATTED or element.style.get("white-space", "").startswith("pre")
         if tag == "table":
-            self._draw_table(element)
+            yield from self._draw_table(element)
         elif tag in LISTS:
             self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
-            self.draw_children(element, verbatim)
+            yield from self.draw_children(element, verbatim)
             self._numbers.pop()
         elif n_breaks and (tag == "li" or tag in _INDENTED):
-            self._draw_indented(element, self._marker(element) if tag == "li" else "  ", verbatim)
+            marker = self._marker(element) if tag == "li" else "  "
+            yield from self._draw_indented(element, marker, verbatim)
         else:
-            self.draw_children(element, verbatim)
+            yield from self.draw_children(element, verbatim)
         self.set_apart(n_breaks)
 
     def _margin(self, element: Element) -> int:
@@ -121,29 +136,31 @@ class _Canvas:
         self._numbers[-1] = number + 1
         return f"{number}. "
 
-    def _draw_indented(self, element: Element, marker: str, verbatim: bool) -> None:
+    def _draw_indented(self, element: Element, marker: str, verbatim: bool) -> _Drawing:
         depth = len(self._indent)
         self._indent += " " * len(marker)
         self._first_indent += marker
-        self.draw_children(element, verbatim)
+        yield from self.draw_children(element, verbatim)
         self._indent, self._first_indent = self._indent[:depth], self._first_indent[:depth]
 
-    def _draw_table(self, table: Element) -> None:
+    def _draw_table(self, table: Element) -> _Drawing:
         """The caption, and whatever else stands outside the cells, goes above the table."""
         rows, outside = [], Element("div")
-
-        def gather(parent: Element) -> None:
-            for child in parent.children:
-                tag = child.tag if isinstance(child, Element) else None
-                if tag == "tr":
-                    rows.append([])
-                if tag == "tr" or tag in SECTIONS:
-                    gather(child)
-                else:
-                    (rows[-1] if tag in CELLS and rows else outside.children).append(child)
-
-        gather(table)
-        self.draw_children(outside, False)
+        waiting = table.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            tag = child.tag if isinstance(child, Element) else None
+            if tag == "tr":
+                rows.append([])
+            if tag == "tr" or tag in SECTIONS:
+                waiting += reversed(child.children)
+            elif tag in CELLS and rows:
+                canvas = _Canvas()
+                yield canvas.draw_whole(child)
+                rows[-1].append((child, canvas.lines))
+            else:
+                outside.children.append(child)
+        yield from self.draw_children(outside, False)
         self.set_apart(1)
         self._write_lines(_aligned(_grid(rows)))
 
@@ -175,24 +192,26 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
-def _grid(rows: list[list[Element]]) -> list[list[tuple[int, int, list[str]]]]:
+def _grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[tuple[int, int, list[str]]]]:
     """Per row, each cell's first column, the column after its last, and its lines."""
     grid, busy_until = [], [0] * (MAX_ALIGNED_COLUMNS + 1)
     for number, cells in enumerate(rows):
         grid.append([])
         column = 0
-        for cell in cells:
+        for cell, lines in cells:
             while busy_until[column] > number:
                 column += 1
             end = min(column + max(1, _number(cell, "colspan", 1)), MAX_ALIGNED_COLUMNS)
             busy_until[column:end] = [number + _number(cell, "rowspan", 1)] * (end - column)
-            grid[-1].append((column, end, _lines(cell)))
+            grid[-1].append((column, end, lines))
             column = end
     return grid
 
 
 def _aligned(grid: list[list[tuple[int, int, list[str]]]]) -> list[str]:
     """A column starts two spaces after the widest cell that ends before it."""
+    if all(column == 0 for row in grid for column, _, _ in row):
+        return [line for row in grid for _, _, lines in row for line in lines]
     offsets = [0] * (MAX_ALIGNED_COLUMNS + 1)
     spans = {
         (column, end, min(MAX_COLUMN_WIDTH, max(map(_width, lines))))

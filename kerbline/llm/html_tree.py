@@ -2,13 +2,9 @@
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-# As in browsers, elements nested deeper than this become siblings.
-MAX_DEPTH = 128
-
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -105,8 +101,10 @@ class _TreeBuilder:
 
     def __init__(self):
         self.root = Element("body")
-        self._stack = [self.root]
-        self._n_open = Counter()
+        # An element that ends before those inside it leaves a gap, so that they keep their depths.
+        self._stack: list[Element | None] = [self.root]
+        # The depths at which each tag is open. Searching the stack would make deep pages slow.
+        self._depths: dict[str, list[int]] = {}
 
     def add_text(self, text: str) -> None:
         if self._stack[-1].is_visible:
@@ -117,54 +115,62 @@ class _TreeBuilder:
             return
         if tag in _IMPLIED_ENDS:
             self._close_outermost(*_IMPLIED_ENDS[tag])
-        if tag in BLOCKS and self._n_open["p"]:
+        if tag in BLOCKS and "p" in self._depths:
             self._close_outermost({"p"}, _SCOPE)
         if tag in CELLS and self._stack[-1].tag != "tr":
             self.start("tr")
-        if len(self._stack) > MAX_DEPTH:
-            self._close_from(MAX_DEPTH)
         parent = self._stack[-1]
         element = _element(tag, source, parent)
         if not _is_hidden(element):
             parent.children.append(element)
-        in_foreign = tag in ("svg", "math") or self._n_open["svg"] or self._n_open["math"]
+        in_foreign = tag in ("svg", "math") or "svg" in self._depths or "math" in self._depths
         if tag not in VOID and not (source.endswith("/") and in_foreign):
+            self._depths.setdefault(tag, []).append(len(self._stack))
             self._stack.append(element)
-            self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag == "br" or tag == "p" and not self._n_open["p"]:
+        if tag == "br" or tag == "p" and "p" not in self._depths:
             self.start(tag)
         names = HEADINGS if tag in HEADINGS else (tag,)
         scope = _TABLE_SCOPE if tag in _TABLE_PARTS else () if tag == "template" else _SCOPE
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag in names:
-                self._close(depth)
-                return
-            if self._stack[depth].tag in scope:
-                return
+        if depth := self._innermost_in_scope(names, scope):
+            self._close(depth)
 
     def _close(self, depth: int) -> None:
         """The end of an inline element leaves open the blocks that were begun inside it."""
-        tag, inside = self._stack[depth].tag, self._stack[depth + 1 :]
-        if tag in _CONTAINERS or not any(element.tag in BLOCKS for element in inside):
+        if self._stack[depth].tag in _CONTAINERS or not self._is_open_inside(depth, BLOCKS):
             self._close_from(depth)
         else:
-            self._n_open[self._stack.pop(depth).tag] -= 1
+            self._forget(self._stack[depth].tag)
+            self._stack[depth] = None
 
     def _is_stray(self, tag: str) -> bool:
-        return tag in _TABLE_PARTS and tag != "table" and not self._n_open["table"]
+        return tag in _TABLE_PARTS and tag != "table" and "table" not in self._depths
+
+    def _innermost(self, names: Collection[str]) -> int:
+        """The depth of the last opened of these elements, or 0 if none is open."""
+        return max([self._depths[tag][-1] for tag in names if tag in self._depths], default=0)
+
+    def _is_open_inside(self, depth: int, names: Collection[str]) -> bool:
+        return depth + 1 < len(self._stack) and self._innermost(names) > depth
+
+    def _innermost_in_scope(self, names: Collection[str], scope: Collection[str]) -> int:
+        depth = self._innermost(names)
+        return depth if depth and not self._is_open_inside(depth, scope) else 0
 
     def _close_outermost(self, names: set[str], scope: set[str]) -> None:
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag in names:
-                self._close_from(depth)
-            elif self._stack[depth].tag in scope:
-                return
+        while depth := self._innermost_in_scope(names, scope):
+            self._close_from(depth)
 
     def _close_from(self, depth: int) -> None:
-        while len(self._stack) > depth:
-            self._n_open[self._stack.pop().tag] -= 1
+        while len(self._stack) > depth or self._stack[-1] is None:
+            if element := self._stack.pop():
+                self._forget(element.tag)
+
+    def _forget(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
 
 
 def _element(tag: str, source: str, parent: Element) -> Element:

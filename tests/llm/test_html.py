@@ -81,6 +81,12 @@ def test_deep_and_wide_pages_are_rendered_whole(piece):
     assert render("<table><tr>" + piece * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("depth", [127, 3000])
+@pytest.mark.parametrize(("page", "text"), RENDERINGS.values(), ids=RENDERINGS)
+def test_unclosed_tags_before_a_page_change_nothing(page, text, depth):
+    assert render("<font>" * depth + page) == text
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>a"), (1, "u", None), (2, "u", ""), (3, "u", "b"), (3, "u", "b")]
     pages = with_clashing_columns(small_frame(spark, rows, PAGES)).selectExpr("*", "1 AS text")
