@@ -10,8 +10,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.operators.partials import Reduction, reduce_pass
+from kerbline.operators.partials import freeze_imports
+from kerbline.session import ship_library
 
 # How many cells a pass may add per feature.
 NEW_CELLS = 4096
@@ -21,6 +23,7 @@ CELL_SHARE = 0.5
 Edges = Sequence[Sequence[float]]
 
 _CELL = np.dtype([("number", "i8"), ("count", "i8"), ("low", "f8"), ("high", "f8")])
+_CELL_ROWS = "position long, number long, count long, low double, high double"
 _MAGNITUDES = 2.0 ** np.linspace(-24, 40, NEW_CELLS // 2)
 
 
@@ -40,49 +43,56 @@ def find_edges(features: DataFrame, n_bins: int) -> Edges:
     """
     names = features.columns
     cuts = dict.fromkeys(names, np.concatenate([-_MAGNITUDES[::-1], [0], _MAGNITUDES]))
-    n_tasks, cells = features.rdd.getNumPartitions(), {}
+    cells = {}
     while cuts:
-        counted = _count_cells(features, cuts, n_tasks)
+        counted = _count_cells(features, cuts)
         cells |= counted
         finer = {name: _finer_cuts(own, n_bins) for name, own in counted.items()}
         cuts = {name: own for name, own in finer.items() if own is not None}
     return [_borders(cells[name], n_bins).tolist() if name in cells else [] for name in names]
 
 
-def _count_cells(
-    features: DataFrame, cuts: dict[str, np.ndarray], n_tasks: int
-) -> dict[str, np.ndarray]:
+def _count_cells(features: DataFrame, cuts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """One pass: per column with a value, its non-empty cells. A cell includes its upper cut."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for batch in batches:
             for position, own_cuts in enumerate(cuts.values()):
                 values = np.sort(batch[position].drop_null().to_numpy())
                 if len(values):
-                    numbers = own_cuts.searchsorted(values)
-                    yield position, _pool(numbers, np.ones_like(numbers), values, values)
-
-    def merge(parts: list[np.ndarray]) -> np.ndarray:
-        cells = np.concatenate(parts)
-        order = cells["number"].argsort()
-        return _pool(*(cells[name][order] for name in _CELL.names))
-
-    size = (max(map(len, cuts.values())) + 1) * _CELL.itemsize
-    reduction, names = Reduction(len(cuts), size, merge, _CELL, result_dtype=_CELL), list(cuts)
-    counted = reduce_pass(features.select(names), count, reduction, n_tasks)
-    return {names[position]: cells for position, cells in counted.items()}
-
-
-def _pool(
-    numbers: np.ndarray, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray
-) -> np.ndarray:
-    """One cell per run of equal numbers."""
+                    yield _cell_rows(position, values, own_cuts)
+
+    ship_library(features.sparkSession)
+    names = list(cuts)
+    totals = (
+        features.select(names)
+        .mapInArrow(count, _CELL_ROWS)
+        .groupBy("position", "number")
+        .agg(F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .toArrow()
+        .sort_by("number")
+    )
+    cells, positions = np.empty(len(totals), _CELL), totals["position"].to_numpy()
+    for name in _CELL.names:
+        cells[name] = totals[name].to_numpy()
+    return {names[position]: cells[positions == position] for position in np.unique(positions)}
+
+
+def _cell_rows(position: int, values: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+    """A row for each cell that holds some of one column's sorted `values`."""
+    numbers = cuts.searchsorted(values)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    cells = np.empty(len(starts), _CELL)
-    cells["number"], cells["count"] = numbers[starts], np.add.reduceat(counts, starts)
-    cells["low"] = np.minimum.reduceat(lows, starts)
-    cells["high"] = np.maximum.reduceat(highs, starts)
-    return cells
+    ends = np.append(starts[1:], len(values))
+    return pa.record_batch(
+        {
+            "position": np.full(len(starts), position),
+            "number": numbers[starts],
+            "count": ends - starts,
+            "low": values[starts],
+            "high": values[ends - 1],
+        }
+    )
 
 
 def _finer_cuts(cells: np.ndarray, n_bins: int) -> np.ndarray | None:

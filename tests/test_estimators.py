@@ -189,6 +189,20 @@ def test_bin_borders_come_from_all_rows_however_they_are_partitioned(spark):
     assert len(spiked) < 20 and set(found.spiked[in_spike]) == {40.75}
 
 
+def test_cell_counts_are_merged_before_they_are_collected(spark, monkeypatch):
+    values = spark.range(0, 900, numPartitions=6).selectExpr("double(id % 3) AS a")
+    to_arrow, collected = type(values).toArrow, []
+
+    def collect_and_note(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(values), "toArrow", collect_and_note)
+    assert find_edges(values, 20) == [[0.5, 1.5]]
+    [cells] = collected
+    assert len(cells) == 3 and cells["count"].to_pylist() == [300, 300, 300]
+
+
 @pytest.mark.parametrize("like", [0, 3])
 def test_missing_values_go_to_the_side_where_they_fit(spark, like):
     rows = spark.range(100).selectExpr("id", "nullif(id % 5, 4) a", f"int(nvl(a, {like}) > 1) y")
