@@ -1,6 +1,6 @@
 """Duration models, trained so that one pass over the rows serves every fold and candidate.
 
 The estimators are in `linear`, `svr`, `forest`, `boosting` and `adaboost`, and `selection`
-cross-validates and tunes them. Each pass is a Spark job over a `training_set`, in which tasks sum
-their own rows and only the sums move on. `growth` builds trees from such passes.
+cross-validates and tunes them. In each pass, tasks turn their own rows into a few rows of sums,
+which Spark's aggregates merge. `growth` builds trees from such passes over a `training_set`.
 """

@@ -6,19 +6,21 @@ rounding enters.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.partials import freeze_imports
 from kerbline.session import ship_library
 
 # How many cells a pass may add per feature.
 NEW_CELLS = 4096
 # A cell is fine enough with one value, or with no more than this share of a bin's rows.
 CELL_SHARE = 0.5
+# A single Arrow batch has hardly more values than there are cells.
+BATCHES_PER_COUNT = 10
 
 Edges = Sequence[Sequence[float]]
 
@@ -56,10 +58,9 @@ def _count_cells(features: DataFrame, cuts: dict[str, np.ndarray]) -> dict[str,
     """One pass: per column with a value, its non-empty cells. A cell includes its upper cut."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        freeze_imports()
-        for batch in batches:
+        for rows in map(pa.Table.from_batches, batched(batches, BATCHES_PER_COUNT)):
             for position, own_cuts in enumerate(cuts.values()):
-                values = np.sort(batch[position].drop_null().to_numpy())
+                values = np.sort(rows[position].drop_null().to_numpy())
                 if len(values):
                     yield _cell_rows(position, values, own_cuts)
 

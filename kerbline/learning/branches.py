@@ -14,35 +14,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.learning import trees
-from kerbline.learning.training_set import as_lines
+from kerbline.learning import nodes, trees
+from kerbline.learning.arrays import as_lines
 from kerbline.learning.trees import Rules
 from kerbline.operators.joins import lookup_join
-from kerbline.operators.partials import freeze_imports
 from kerbline.sources.folders import materialize, scratch_folder
 
 MAX_BRANCH_ROWS = 100_000
 MAX_BRANCH_TASKS = 2**16
 
 # A row's bud is given by `tree` and `start`. It lies at `depth`, and `load` is its rows' weight.
+# `lot` picks the bud's task. The buds of crowns have consecutive lots, so that they spread evenly.
 ROW_SCHEMA = (
-    "tree int, start long, depth int, load double,"
+    "tree int, start long, depth int, load double, lot int,"
     " ticket long, weight double, total double, bins array<tinyint>"
 )
-# A tree is stored as pieces. Its crown is tier 0, and each piece continues a bud of the tier above.
-PIECE_SCHEMA = "tree int, tier int, start long, nodes binary"
 
 _BUD = ["tree", "start", "depth"]
-_ROUTE = "position int, cut int, nulls_upper boolean, starts array<long>, loads array<double>"
-
-
-def piece(tree: int, tier: int, nodes: np.ndarray) -> pa.Table:
-    numbers = {"tree": np.int32([tree]), "tier": np.int32([tier]), "start": nodes["start"][:1]}
-    return pa.table({**numbers, "nodes": [nodes.tobytes()]})
+_ROUTE = "position int, starts array<long>, loads array<double>"
 
 
 def grow(rows: DataFrame, rules: Sequence[Rules], loads: Sequence[float]) -> DataFrame:
-    """The pieces below buds with the given `loads`. `rules` has an entry per tree."""
+    """The `nodes` below buds with the given `loads`. `rules` has an entry per tree."""
     spark = rows.sparkSession
     # The rows are few for the work they cause, so Spark must not merge partitions by their size.
     wanted = max(spark.sparkContext.defaultParallelism, int(sum(loads)) // MAX_BRANCH_ROWS)
@@ -60,7 +53,9 @@ def grow(rows: DataFrame, rules: Sequence[Rules], loads: Sequence[float]) -> Dat
         whole = materialize(_whole_branches(rows.where(is_light), rules, tier, n_tasks), "branches")
         splits = materialize(_single_splits(rows.where(~is_light), rules, tier), "splits")
         pieces += whole, splits.select(whole.columns)
-        routes = splits.where("array_max(loads) > 0").drop("tier", "nodes")
+        routes = splits.where("node = 0 AND array_max(loads) > 0").select(
+            "tree", "start", "position", "cut", "nulls_upper", "starts", "loads"
+        )
         if routes.isEmpty():
             folders[-1].remove()
             return reduce(DataFrame.union, pieces)
@@ -69,8 +64,7 @@ def grow(rows: DataFrame, rules: Sequence[Rules], loads: Sequence[float]) -> Dat
 
 def _whole_branches(rows: DataFrame, rules: Sequence[Rules], tier: int, n_tasks: int) -> DataFrame:
     def grow_whole(key: tuple, bud: pa.Table) -> pa.Table:
-        freeze_imports()
-        number, start, depth = (part.as_py() for part in key)
+        number, start, depth, _ = (part.as_py() for part in key)
         own = rules[number]._replace(max_depth=rules[number].max_depth - depth)
         ticket, weight, total = (bud[name].to_numpy() for name in ("ticket", "weight", "total"))
         # A shuffle delivers in any order, and sums must not depend on it.
@@ -78,10 +72,10 @@ def _whole_branches(rows: DataFrame, rules: Sequence[Rules], tier: int, n_tasks:
         bins = as_lines(bud["bins"]).take(order, axis=1)
         branch = trees.grow_branch(bins, weight[order], total[order], own)
         branch["start"] += start
-        return piece(number, tier, branch)
+        return nodes.piece_rows(number, tier, branch)
 
-    dealt = rows.drop("load").repartition(n_tasks, *_BUD)
-    return dealt.groupBy(_BUD).applyInArrow(grow_whole, PIECE_SCHEMA)
+    dealt = rows.drop("load").repartitionById(n_tasks, "lot")
+    return dealt.groupBy(*_BUD, "lot").applyInArrow(grow_whole, nodes.SCHEMA)
 
 
 def _single_splits(rows: DataFrame, rules: Sequence[Rules], tier: int) -> DataFrame:
@@ -92,24 +86,24 @@ def _single_splits(rows: DataFrame, rules: Sequence[Rules], tier: int) -> DataFr
         own, ordered = rules[number], histogram.sort_by([(n, "ascending") for n in ("line", "bin")])
         line, bins, *sums = (ordered[n].to_numpy() for n in ("line", "bin", "weight", "total"))
         [best] = found = trees.best_splits(trees.cells_of((line << own.bits) + bins, *sums), own)
-        nodes, divisible, _ = trees.extend(trees.leaves(np.zeros(1)), np.zeros(1, int), found, own)
-        nodes["start"] += start
-        nodes["is_bud"][divisible] = depth + 1 < own.max_depth
+        stump, divisible, _ = trees.extend(trees.leaves(np.zeros(1)), np.zeros(1, int), found, own)
+        stump["start"] += start
+        stump["is_bud"][divisible] = depth + 1 < own.max_depth
         route = {
-            "position": np.int32([best["feature"]]),
-            "cut": np.int32([best["cut"]]),
-            "nulls_upper": [bool(best["nulls_upper"])],
-            "starts": [nodes["start"][-2:]],
-            "loads": [best["weight"] * nodes["is_bud"][-2:]],
+            "position": np.int32(best["feature"]),
+            "starts": stump["start"][-2:],
+            "loads": best["weight"] * stump["is_bud"][-2:],
         }
-        stump = piece(number, tier, nodes)
-        return pa.table(dict(zip(stump.column_names, stump.columns)) | route)
+        piece = nodes.piece_rows(number, tier, stump)
+        for name, value in route.items():
+            piece = piece.append_column(name, pa.array([value] * len(stump)))
+        return piece
 
     cells = rows.select(*_BUD, "weight", "total", F.posexplode("bins").alias("line", "bin"))
     histograms = cells.groupBy(*_BUD, "line", F.expr("bin & 255 AS bin")).agg(
         F.sum("weight").alias("weight"), F.sum("total").alias("total")
     )
-    return histograms.groupBy(_BUD).applyInArrow(split, f"{PIECE_SCHEMA}, {_ROUTE}")
+    return histograms.groupBy(_BUD).applyInArrow(split, f"{nodes.SCHEMA}, {_ROUTE}")
 
 
 def _moved_down(rows: DataFrame, routes: DataFrame) -> DataFrame:
@@ -117,4 +111,4 @@ def _moved_down(rows: DataFrame, routes: DataFrame) -> DataFrame:
     moved = lookup_join(rows, routes, ["tree", "start"], "inner").withColumns(
         {"start": F.col("starts")[side], "depth": F.col("depth") + 1, "load": F.col("loads")[side]}
     )
-    return moved.select(rows.columns).where("load > 0")
+    return moved.withColumn("lot", F.hash(*_BUD)).select(rows.columns).where("load > 0")

@@ -1,7 +1,7 @@
 """Fully grown regression trees and random forests.
 
 Such a tree has about as many leaves as there are training rows. MLlib builds and keeps it in one
-process; here it is a table of branches, grown in parallel and joined to the rows that are scored.
+process; here it is a table of nodes, grown in parallel and joined to the rows that are scored.
 """
 
 import math
@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import constant_array
+from kerbline.learning.arrays import as_matrix
 from kerbline.learning.binning import to_bins
-from kerbline.learning.growth import TreePlan, assemble, grow_branches, grow_crowns, piece_table
-from kerbline.learning.metrics import PREDICTION, mean_square
-from kerbline.learning.regressor import Candidate, single_fold
-from kerbline.learning.training_set import FOLD, WHOLE_TABLE, Block, Split, pooled_stats
+from kerbline.learning.growth import grow_branches, grow_crowns
+from kerbline.learning.histograms import Tally, TreePlan
+from kerbline.learning.metrics import PREDICTION, mean_loss
+from kerbline.learning.nodes import as_piece, assemble, crown_table
+from kerbline.learning.regressor import Candidate
+from kerbline.learning.splits import FOLD, WHOLE_TABLE, Split, pooled_stats, single_fold
+from kerbline.learning.training_set import Block
 from kerbline.learning.tree_models import TreeModel, TreeRegressor
 from kerbline.learning.trees import NODE, Rules, find_leaves
 from kerbline.operators.joins import lookup_join
-from kerbline.operators.partials import as_matrix
 from kerbline.session import ship_library
 from kerbline.sources.folders import materialize
 from kerbline.stages.base import Setting
@@ -52,8 +55,8 @@ class ForestModel(TreeModel):
     def score(self, rows: DataFrame) -> DataFrame:
         """Score each row with the forest it names, for a table of trees that holds several."""
         ship_library(rows.sparkSession)
-        size, n_tiers = self.tables["trees"].selectExpr("sum(length(nodes))", "max(tier)").first()
-        if size <= MAX_BROADCAST_BYTES:
+        n_nodes, n_tiers = self.tables["trees"].selectExpr("count(*)", "max(tier)").first()
+        if n_nodes * NODE.itemsize <= MAX_BROADCAST_BYTES:
             return self._score_in_place(rows)
         edges = self.settings.edges
 
@@ -103,7 +106,7 @@ class ForestModel(TreeModel):
         def follow(routed: pa.Table, piece: pa.Table) -> pa.Table:
             if not len(routed):
                 return routed.drop_columns("slice")
-            nodes = np.frombuffer(piece["nodes"][0].as_py(), NODE)
+            nodes = as_piece(piece)
             reached = nodes[find_leaves(nodes, _from_binary(routed[_BINS].chunks))]
             return _routed(routed["tree"][0].as_py(), routed[_BINS], reached)
 
@@ -155,9 +158,9 @@ class RandomForest(TreeRegressor):
         candidates: Sequence[Candidate],
         scores: Sequence[str],
     ) -> np.ndarray:
-        squares = (mean_square(s, F.col(PREDICTION), F.col(self.settings.label)) for s in scores)
+        losses = (mean_loss(s, F.col(PREDICTION), F.col(self.settings.label)) for s in scores)
         scored = self.held_out_predictions(data, splits, candidates).groupBy("candidate", FOLD)
-        errors = {row[:2]: np.array(row[2:], float) for row in scored.agg(*squares).collect()}
+        errors = {row[:2]: np.array(row[2:], float) for row in scored.agg(*losses).collect()}
         return np.array([[errors[n, s.held_out] for s in splits] for n in range(len(candidates))])
 
     def _grow(
@@ -166,26 +169,25 @@ class RandomForest(TreeRegressor):
         """One table with the trees of a forest per candidate and split, in that order."""
         settings = self.settings
         draws = np.random.default_rng(settings.seed).integers(2**63, size=settings.n_trees).tolist()
-        features = np.arange(len(settings.features))
-        training = self._binned(data)
-        plans = [
-            TreePlan(
-                split.train,
-                Rules(features, self._bits, variant.max_depth, variant.min_leaf_rows),
-                partial(_resampled, draw=draw) if variant.bootstrap else _every_row_once,
-                prior=pooled_stats(training.stats, split.train).mean,
-            )
-            for variant in map(self._variant, candidates)
-            for split in splits
-            for draw in draws
-        ]
-        with training:
-            crowns = grow_crowns(training, plans)
-            pieces = piece_table(data.sparkSession, [crown.nodes for crown in crowns])
+        with self._binned(data, splits, len(candidates) * len(splits) * len(draws)) as training:
+            lines = {split: training.lines(split.columns(settings.features)) for split in splits}
+            plans = [
+                TreePlan(
+                    split.train,
+                    Rules(lines[split], self._bits, variant.max_depth, variant.min_leaf_rows),
+                    partial(_resampled, draw=draw) if variant.bootstrap else _every_row_once,
+                    prior=pooled_stats(training.stats, split.train).mean,
+                )
+                for variant in map(self._variant, candidates)
+                for split in splits
+                for draw in draws
+            ]
+            crowns = grow_crowns(Tally(training), plans)
+            nodes = crown_table(data.sparkSession, [crown.nodes for crown in crowns])
             if any(crown.buds for crown in crowns):
-                pieces = materialize(pieces.union(grow_branches(training, plans, crowns)), "trees")
-        fitted = {"features": settings.features, "n_trees": settings.n_trees}
-        return ForestModel({"trees": pieces}, edges=training.edges, **fitted)
+                nodes = materialize(nodes.union(grow_branches(training, crowns)), "trees")
+        fitted = {"features": training.columns, "n_trees": settings.n_trees}
+        return ForestModel({"trees": nodes}, edges=training.edges, **fitted)
 
 
 class RegressionTree(RandomForest):
@@ -230,9 +232,9 @@ def _with_their_branches(routed: DataFrame, pieces: DataFrame) -> PandasCogroupe
     slices = F.coalesce("slices", F.lit(1))
     own_slice, every_slice = F.pmod(F.xxhash64(_BINS), slices), F.sequence(F.lit(0), slices - 1)
     rows = lookup_join(routed, crowded, place).withColumn("slice", own_slice)
-    copies = pieces.join(crowded, place, "left").withColumn("slice", F.explode(every_slice))
-    left, right = (side.drop("slices").groupBy(*place, "slice") for side in (rows, copies))
-    return left.cogroup(right)
+    copies = pieces.join(crowded.withColumnRenamed("start", "root"), ["tree", "root"], "left")
+    copies = copies.withColumn("slice", F.explode(every_slice)).groupBy("tree", "root", "slice")
+    return rows.drop("slices").groupBy(*place, "slice").cogroup(copies)
 
 
 def _as_binary(bins: np.ndarray) -> pa.Array:

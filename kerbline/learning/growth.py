@@ -1,24 +1,27 @@
 """Growing many trees at once on a distributed training set (after Panda et al., 2009).
 
-The top of each tree, its crown, grows one level per pass: tasks tally their rows into histograms,
-which are merged by node. A node that has become small is cheaper to move as rows than as
-histograms, and is left as a bud. So is every open node once the crowns, which all tasks need, have
-used up their budget. From the buds on, `branches` continues with the rows in a table.
+The top of each tree, its crown, grows from histograms. Of two siblings a pass tallies only the
+lighter, and the other's histogram is what remains of their parent's. A node that has become small
+is cheaper to move as rows than as histograms, and is left as a bud. So is every open node once the
+crowns, which all tasks need, have used up their budget. From the buds on, `branches` continues with
+the rows in a table.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, islice, zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from kerbline.learning import branches, trees
-from kerbline.learning.training_set import Block, TrainingSet, as_lists, pooled_stats
-from kerbline.learning.trees import CELL, NODE, SPLIT, Rules
-from kerbline.operators.partials import Reduction
+from kerbline.learning import branches, nodes, trees
+from kerbline.learning.arrays import as_lists
+from kerbline.learning.forecast import Forecast
+from kerbline.learning.histograms import Answer, Request, Tally, TreePlan, remainder
+from kerbline.learning.splits import pooled_stats
+from kerbline.learning.training_set import Block, TrainingSet
+from kerbline.learning.trees import NO_CUT, Path
 
 # To keep cores busy, a branch takes no more than this share of a table, unless its rows times its
 # levels are so few that one task grows it in the time of a pass.
@@ -26,164 +29,150 @@ MAX_BRANCH_SHARE = 0.25
 QUICK_ROW_LEVELS = 1_000_000
 # A shuffle costs about as much as this many histogram passes.
 MIN_BRANCH_LEVELS = 4
-NODES_PER_SHARD = 16
-# The crowns stop growing with the level at which they pass this size together.
+# The budgets of all crowns together: for their nodes, and for the histograms of one pass.
 CROWN_BYTES = 8 * 2**20
-
-
-class TreePlan(NamedTuple):
-    """One tree to grow. `weigh` gives the target and the weight of each row of a block.
-
-    Buds are recognised by their weight, so they are allowed only if weights count rows. `prior` is
-    what the tree predicts if no row has any weight.
-    """
-
-    folds: frozenset[int]
-    rules: Rules
-    weigh: Callable[[Block], tuple[np.ndarray, np.ndarray]]
-    may_bud: bool = True
-    prior: float = 0.0
-
-
-class Crown(NamedTuple):
-    """The top of a tree, with the depth and the weight of each bud."""
-
-    nodes: np.ndarray
-    buds: dict[int, tuple[int, float]]
-
-
-def grow_trees(training: TrainingSet, plans: Sequence[TreePlan]) -> list[np.ndarray]:
+PASS_CELLS = 2**22
+
+
+class Crown:
+    """The top of a tree as it grows. `buds` has the depth and the weight of each bud."""
+
+    def __init__(self, plan: TreePlan, n_rows: int, n_crowns: int, forecast: Forecast | None):
+        self.plan, self.nodes = plan, trees.leaves(np.array([plan.prior]))
+        self.buds: dict[int, tuple[int, float]] = {}
+        self._n_rows, self._forecast = n_rows, forecast
+        self._max_bytes = CROWN_BYTES / n_crowns
+        self._max_paths = max(1, PASS_CELLS // (n_crowns * plan.rules.cells_per_node))
+        # Per node that is still to be split: its number, and the lighter of it and its sibling.
+        self._open: dict[Path, tuple[int, Path]] = {(): (0, ())}
+        self._parents: dict[Path, np.ndarray] = {}
+
+    @property
+    def is_growing(self) -> bool:
+        return bool(self._open)
+
+    def request(self) -> Request:
+        """The deepest nodes come first, so that few parents wait if a pass cannot take all."""
+        paths, stale = (lighter for _, lighter in reversed(self._open.values())), ()
+        if self._forecast:
+            paths = chain(paths, *map(self._forecast.likely_paths, self._open))
+            stale = self._forecast.stale_measures
+        return Request(self.plan, list(islice(dict.fromkeys(paths), self._max_paths)), stale)
+
+    def grow(self, answer: Answer) -> None:
+        """Split the open nodes, and then their children, as far as the histograms reach."""
+        if self._forecast:
+            self._forecast.refresh(answer.pairs)
+        known = self._parents | answer.nodes
+        while True:
+            for path in filter(None, self._open.keys() - known.keys()):
+                if (sibling := trees.sibling(path)) in known:
+                    known[path] = remainder(known[path[:-1]], known[sibling])
+            ready = {path: known[path] for path in self._open if path in known}
+            if not ready:
+                break
+            self._split(ready)
+        self._parents = {path[:-1]: known[path[:-1]] for path in self._open}
+
+    def _split(self, histograms: dict[Path, np.ndarray]) -> None:
+        rules, paths = self.plan.rules, list(histograms)
+        parents = np.array([self._open.pop(path)[0] for path in paths])
+        cells = trees.occupied_cells(np.stack(list(histograms.values()), axis=1))
+        if not len(cells):
+            return
+        splits = trees.best_splits(cells, rules)
+        is_full = 2 * self.nodes.nbytes > self._max_bytes or len(splits) > self._max_paths
+        self.nodes, divisible, _ = trees.extend(self.nodes, parents, splits, rules)
+        divisible = set(divisible.tolist())
+        for split in splits[splits["cut"] != NO_CUT]:
+            parent = parents[split["slot"]]
+            children = trees.child_paths(paths[split["slot"]], split, rules)
+            sides = zip(children, split["weight"].tolist())
+            for node, (path, weight) in enumerate(sides, int(parent + self.nodes["step"][parent])):
+                if node not in divisible or len(path) == rules.max_depth:
+                    continue
+                if self._is_bud(rules.max_depth - len(path), weight, is_full):
+                    self.nodes["is_bud"][node], self.buds[node] = True, (len(path), weight)
+                else:
+                    self._open[path] = node, children[split["weight"].argmin()]
+
+    def _is_bud(self, levels_left: int, weight: float, is_full: bool) -> bool:
+        """Buds are recognised by their weight, so there are none unless weights count rows."""
+        quick = max(MAX_BRANCH_SHARE * self._n_rows, QUICK_ROW_LEVELS / levels_left)
+        is_light = weight <= min(branches.MAX_BRANCH_ROWS, quick)
+        return self.plan.counts_rows and (is_full or is_light and levels_left >= MIN_BRANCH_LEVELS)
+
+
+def grow_trees(
+    tally: Tally, plans: Sequence[TreePlan], forecasts: Sequence[Forecast | None] = ()
+) -> list[np.ndarray]:
     """Whole trees, for plans whose depth limit keeps them small."""
-    crowns = grow_crowns(training, plans)
+    crowns = grow_crowns(tally, plans, forecasts)
     tops = [crown.nodes for crown in crowns]
     if not any(crown.buds for crown in crowns):
         return tops
-    below = grow_branches(training, plans, crowns).toArrow()
-    return assemble(pa.concat_tables([crown_pieces(tops), below]))
-
-
-def grow_crowns(training: TrainingSet, plans: Sequence[TreePlan]) -> list[Crown]:
-    """Grow all trees level by level, until each node is a leaf or a bud."""
-    crowns = [Crown(trees.leaves(np.array([plan.prior])), {}) for plan in plans]
-    frontier = {number: np.zeros(1, int) for number in range(len(plans))}
-    depth = 0
-    while frontier:
-        depth += 1
-        growing = {n: (plans[n], crowns[n].nodes, nodes) for n, nodes in frontier.items()}
-        frontier = {}
-        is_full = 2 * sum(crown.nodes.nbytes for crown in crowns) > CROWN_BYTES
-        for number, splits in _split_level(training, growing).items():
-            plan, tree, open_nodes = growing[number]
-            tree, open_nodes, weight = trees.extend(tree, open_nodes, splits, plan.rules)
-            levels_left = plan.rules.max_depth - depth
-            if plan.may_bud and levels_left >= (1 if is_full else MIN_BRANCH_LEVELS):
-                share = MAX_BRANCH_SHARE * pooled_stats(training.stats, plan.folds).n_rows
-                limit = min(branches.MAX_BRANCH_ROWS, max(share, QUICK_ROW_LEVELS / levels_left))
-                is_bud = is_full | (weight <= limit)
-                tree["is_bud"][open_nodes[is_bud]] = True
-                for node, load in zip(open_nodes[is_bud].tolist(), weight[is_bud].tolist()):
-                    crowns[number].buds[node] = depth, load
-                open_nodes = open_nodes[~is_bud]
-            crowns[number] = crowns[number]._replace(nodes=tree)
-            if levels_left and len(open_nodes):
-                frontier[number] = open_nodes
+    below = grow_branches(tally.training, crowns).toArrow()
+    return nodes.assemble(pa.concat_tables([nodes.crown_rows(tops), below]))
+
+
+def grow_crowns(
+    tally: Tally, plans: Sequence[TreePlan], forecasts: Sequence[Forecast | None] = ()
+) -> list[Crown]:
+    """Grow all trees in shared passes, until each node is a leaf or a bud."""
+    crowns = [
+        Crown(plan, pooled_stats(tally.training.stats, plan.folds).n_rows, len(plans), forecast)
+        for plan, forecast in zip_longest(plans, forecasts)
+    ]
+    while requests := {n: crown.request() for n, crown in enumerate(crowns) if crown.is_growing}:
+        for number, answer in tally.answer(requests).items():
+            crowns[number].grow(answer)
     return crowns
 
 
-def grow_branches(
-    training: TrainingSet, plans: Sequence[TreePlan], crowns: Sequence[Crown]
-) -> DataFrame:
-    """The table of the pieces that continue the crowns' buds."""
-
-    def bud_rows(block: Block) -> Iterator[pa.RecordBatch]:
-        for number, (plan, crown) in enumerate(zip(plans, crowns)):
-            if block.fold in plan.folds and crown.buds:
-                buds = np.fromiter(crown.buds, int)
-                depth, load = np.array(list(crown.buds.values())).T
-                rows, bins, slot, weight, total = _rows_in(block, plan, crown.nodes, buds)
-                yield pa.record_batch(
-                    {
-                        "tree": np.full(len(slot), number, np.int32),
-                        "start": crown.nodes["start"][buds][slot],
-                        "depth": depth.astype(np.int32)[slot],
-                        "load": load[slot],
-                        "ticket": block.ticket[rows].view("i8"),
-                        "weight": weight,
-                        "total": total,
-                        "bins": as_lists(bins),
-                    }
-                )
+def grow_branches(training: TrainingSet, crowns: Sequence[Crown]) -> DataFrame:
+    """The table of the nodes that continue the crowns' buds."""
+    firsts = accumulate((len(crown.buds) for crown in crowns), initial=0)
+    budding = [
+        _Budding(number, crown.plan, crown.nodes, crown.buds, first)
+        for number, (crown, first) in enumerate(zip(crowns, firsts))
+        if crown.buds
+    ]
+
+    def bud_rows(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from (crown.rows(block) for crown in budding if block.fold in crown.plan.folds)
 
     loads = [load for crown in crowns for _, load in crown.buds.values()]
     rows = training.emit(bud_rows, branches.ROW_SCHEMA)
-    return branches.grow(rows, [plan.rules for plan in plans], loads)
-
-
-def crown_pieces(crowns: Sequence[np.ndarray]) -> pa.Table:
-    pieces = (branches.piece(number, 0, crown) for number, crown in enumerate(crowns))
-    return pa.concat_tables(pieces).combine_chunks()
-
-
-def piece_table(spark: SparkSession, crowns: Sequence[np.ndarray]) -> DataFrame:
-    return spark.createDataFrame(crown_pieces(crowns))
-
-
-def assemble(pieces: pa.Table) -> list[np.ndarray]:
-    """The trees, in order, with as many of their branches as are among the pieces."""
-    parts, whole = defaultdict(dict), {}
-    for tree, tier, start, nodes in sorted(zip(*(column.to_pylist() for column in pieces.columns))):
-        parts[tree, tier][start] = np.frombuffer(nodes, NODE)
-    for (tree, tier), own in parts.items():
-        whole[tree] = trees.graft(whole[tree], own) if tier else own[0]
-    return list(whole.values())
-
-
-def _split_level(
-    training: TrainingSet, growing: dict[int, tuple[TreePlan, np.ndarray, np.ndarray]]
-) -> dict[int, np.ndarray]:
-    """One pass: the best splits of the open nodes of all growing trees."""
-    rules = {number: plan.rules for number, (plan, _, _) in growing.items()}
-    widths = [len(open_nodes) for _, _, open_nodes in growing.values()]
-    stride = math.ceil(max(widths) / NODES_PER_SHARD)
-
-    def histograms(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        for number, (plan, tree, open_nodes) in growing.items():
-            if block.fold not in plan.folds:
-                continue
-            _, bins, slot, weight, total = _rows_in(block, plan, tree, open_nodes)
-            if len(slot):
-                cells = trees.tally(bins, slot, weight, total, plan.rules)
-                shard = cells["key"] // (plan.rules.cells_per_node * NODES_PER_SHARD)
-                order = np.argsort(shard, kind="stable") if stride > 1 else slice(None)
-                yield from _runs(number * stride + shard[order], cells[order])
-
-    cells_per_node = max(own.cells_per_node for own in rules.values())
-    reduction = Reduction(
-        n_keys=sum(math.ceil(width / NODES_PER_SHARD) for width in widths),
-        value_bytes=min(max(widths), NODES_PER_SHARD) * cells_per_node * CELL.itemsize,
-        merge=trees.merge_cells,
-        dtype=CELL,
-        finish=lambda key, cells: trees.best_splits(cells, rules[key // stride]),
-        result_dtype=SPLIT,
-    )
-    splits = defaultdict(list)
-    for key, found in training.reduce(histograms, reduction).items():
-        splits[key // stride].append(found)
-    return {number: np.concatenate(found) for number, found in splits.items()}
-
-
-def _rows_in(block: Block, plan: TreePlan, tree: np.ndarray, nodes: np.ndarray) -> tuple:
-    """Position, bins, slot, weight and weighted target of the sampled rows that end in `nodes`."""
-    target, weight = plan.weigh(block)
-    slot = trees.slots(tree, nodes).take(trees.find_leaves(tree, block.features))
-    bins = block.features[plan.rules.features]
-    rows = np.flatnonzero((slot >= 0) & (weight > 0))
-    if len(rows) == len(slot):
-        return rows, bins, slot, weight, weight * target
-    return rows, bins.take(rows, axis=1), slot[rows], weight[rows], (weight * target)[rows]
-
-
-def _runs(groups: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The values of each run of equal group numbers."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    return zip(groups[starts].tolist(), np.split(values, starts[1:]))
+    return branches.grow(rows, [crown.plan.rules for crown in crowns], loads)
+
+
+class _Budding(NamedTuple):
+    """What a task needs to know of a crown with buds, which are numbered from `first_bud`."""
+
+    number: int
+    plan: TreePlan
+    tree: np.ndarray
+    buds: dict[int, tuple[int, float]]
+    first_bud: int
+
+    def rows(self, block: Block) -> pa.RecordBatch:
+        """The sampled rows of a block that end in a bud."""
+        target, weight = self.plan.weigh(block)
+        places, (depth, load) = np.fromiter(self.buds, int), np.array(list(self.buds.values())).T
+        slot = trees.slots(self.tree, places).take(trees.find_leaves(self.tree, block.features))
+        rows = np.flatnonzero((slot >= 0) & (weight > 0))
+        slot = slot[rows]
+        return pa.record_batch(
+            {
+                "tree": np.full(len(rows), self.number, np.int32),
+                "start": self.tree["start"][places][slot],
+                "depth": depth.astype(np.int32)[slot],
+                "load": load[slot],
+                "lot": (self.first_bud + slot).astype(np.int32),
+                "ticket": block.ticket[rows],
+                "weight": weight[rows],
+                "total": (weight * target)[rows],
+                "bins": as_lists(block.features[self.plan.rules.features].take(rows, axis=1)),
+            }
+        )

@@ -1,42 +1,74 @@
-"""Error measures of predicted durations."""
+"""Error measures of predicted durations, and the scores that models are chosen by."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.schema import LABEL
 
 PREDICTION = "prediction"
-# The scores to choose models by. Both are means of squares, and are reported by their roots.
-MSE, RMSLE = "mse", "rmsle"
-ROOT_NAMES = {MSE: "rmse", RMSLE: "rmsle"}
 
 
-def mean_square(score: str, predicted: Column, actual: Column) -> Column:
-    """The aggregate whose root is the RMSE or the RMSLE."""
+class Score(NamedTuple):
+    """The name under which a score is reported, and how its value follows from a mean loss."""
+
+    column: str
+    of_loss: Callable[[np.ndarray], np.ndarray]
+
+
+# Models are always ranked by least loss. That of R-squared is the unexplained share of variance.
+MSE, RMSLE, MAE, R2 = "mse", "rmsle", "mae", "r2"
+SCORES = {
+    MSE: Score("rmse", np.sqrt),
+    RMSLE: Score("rmsle", np.sqrt),
+    MAE: Score("mae", np.asarray),
+    R2: Score("r2", lambda loss: 1 - loss),
+}
+
+# What a task adds to the losses of the numbered models that it measures.
+LOSS_ROWS = "model long, score long, total double, n_rows long"
+
+
+def mean_loss(score: str, predicted: Column, actual: Column) -> Column:
+    """A score's loss as an aggregate, over the rows that have both values."""
+    if score == MAE:
+        return F.avg(F.abs(predicted - actual))
+    if score == R2:
+        variance = F.var_pop(F.when(predicted.isNotNull(), actual))
+        return F.try_divide(mean_loss(MSE, predicted, actual), variance)
     if score == RMSLE:
         predicted = F.log1p(F.when(predicted < 0, 0.0).otherwise(predicted))
         actual = F.when(actual >= 0, F.log1p(actual))
     return F.avg(F.pow(predicted - actual, 2))
 
 
-def summed_squares(scores: Sequence[str], predicted: np.ndarray, actual: np.ndarray) -> np.ndarray:
-    """One task's part of `mean_square`: per score, the sum of the squares and their number."""
-    sums = []
-    for score in scores:
-        gaps = predicted - actual
+def loss_rows(
+    model: int, scores: Sequence[str], predicted: np.ndarray, actual: np.ndarray
+) -> pa.RecordBatch:
+    """The `LOSS_ROWS` of some predictions, for scores that are means over rows: all but `R2`."""
+
+    def losses(score: str) -> np.ndarray:
         if score == RMSLE:
-            gaps = np.log1p(predicted[actual >= 0].clip(0)) - np.log1p(actual[actual >= 0])
-        sums += gaps @ gaps, len(gaps)
-    return np.array(sums)
+            usable = actual >= 0
+            return np.square(np.log1p(predicted[usable].clip(0)) - np.log1p(actual[usable]))
+        return {MSE: np.square, MAE: np.abs}[score](predicted - actual)
+
+    totals, counts = zip(*((loss.sum(), len(loss)) for loss in map(losses, scores)))
+    numbers = {"model": [model] * len(scores), "score": range(len(scores))}
+    return pa.record_batch({**numbers, "total": totals, "n_rows": counts})
 
 
-def means_of_sums(sums: np.ndarray) -> np.ndarray:
-    """The mean squares from merged `summed_squares`; NaN where there were no rows."""
-    totals, counts = sums[..., ::2], sums[..., 1::2]
-    return totals / np.where(counts > 0, counts, np.nan)
+def mean_losses(rows: DataFrame, n_models: int, n_scores: int) -> np.ndarray:
+    """The means of a table of `LOSS_ROWS`, by model and score; NaN where there were no rows."""
+    means = np.full((n_models, n_scores), np.nan)
+    merged = rows.groupBy("model", "score").agg(F.expr("try_divide(sum(total), sum(n_rows))"))
+    for model, score, mean in merged.collect():
+        means[model, score] = mean
+    return means
 
 
 def error_measures(prediction: str = PREDICTION, label: str = LABEL) -> list[Column]:
@@ -46,13 +78,13 @@ def error_measures(prediction: str = PREDICTION, label: str = LABEL) -> list[Col
     predictions to 0 and leaves out negative labels.
     """
     predicted, actual = F.col(prediction), F.col(label)
-    mse = mean_square(MSE, predicted, actual)
+    mse = mean_loss(MSE, predicted, actual)
     return [
         F.count(predicted - actual).alias("n_rows"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.log(F.sqrt(mse)).alias("log_rmse"),
-        F.sqrt(mean_square(RMSLE, predicted, actual)).alias("rmsle"),
+        F.sqrt(mean_loss(RMSLE, predicted, actual)).alias("rmsle"),
     ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import number_sql
-from kerbline.learning.training_set import FOLD, Split
+from kerbline.learning.splits import FOLD, Split
 from kerbline.operators.sampling import DEFAULT_SEED, ticket
 from kerbline.schema import LABEL, UPFRONT_FEATURES
 from kerbline.session import ship_library
@@ -22,7 +22,8 @@ Candidate = Mapping[str, object]
 class Regressor(Stage, Estimator):
     """An estimator over named columns that can train many variants of itself in the same passes.
 
-    `tunable` lists the settings in which those variants may differ.
+    `tunable` lists the settings in which those variants may differ, and `reads_own_columns` says
+    whether splits with columns of their own can share passes too.
     """
 
     features = Setting("the input columns", UPFRONT_FEATURES)
@@ -31,6 +32,7 @@ class Regressor(Stage, Estimator):
     seed = Setting("the random seed", DEFAULT_SEED)
 
     tunable: frozenset[str] = frozenset()
+    reads_own_columns = False
 
     @abstractmethod
     def held_out_errors(
@@ -40,22 +42,19 @@ class Regressor(Stage, Estimator):
         candidates: Sequence[Candidate],
         scores: Sequence[str],
     ) -> np.ndarray:
-        """The mean squares by candidate, split and score, for a table with a `fold`."""
+        """The mean losses by candidate, split and score, for a table with a `fold`."""
 
     def _variant(self, candidate: Candidate) -> SimpleNamespace:
         return SimpleNamespace(**{**vars(self.settings), **candidate})
 
-    def _training_rows(self, data: DataFrame) -> DataFrame:
-        """The labelled rows as fold, ticket, label and features, ready for Python tasks."""
+    def _training_rows(self, data: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The labelled rows as fold, ticket, label and the features, or else the `columns`."""
         ship_library(data.sparkSession)
         settings = self.settings
-        features = (f"{number_sql(name)} AS x{n}" for n, name in enumerate(settings.features))
+        names = columns or settings.features
+        features = (f"{number_sql(name)} AS x{n}" for n, name in enumerate(names))
         return data.select(
             F.col(FOLD).cast("int"),
             ticket([settings.key], settings.seed).alias("ticket"),
             *map(F.expr, [f"{number_sql(settings.label)} AS label", *features]),
         ).where("label IS NOT NULL")
-
-
-def single_fold(data: DataFrame) -> DataFrame:
-    return data.withColumn(FOLD, F.lit(0))

@@ -1,213 +1,152 @@
-"""A training table that is scanned hundreds of times.
+"""The binned rows that trees are grown on, and the scores that boosting keeps for them.
 
-It is written once to the shared folder and cached from there. What a model keeps per row is a
-further column, which is renewed in the cache and only now and then stored, to cut its lineage.
+These are two tables. The features never change, so they are written and cached once. The scores,
+one number per row and model, are a narrow table that is written anew from time to time. Both are
+partitioned and sorted by the same key, so a pass joins them without a shuffle or a sort, and both
+lie in the shared folder, from which Spark reloads whatever a lost executor had cached.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbline.functions.values import constant_array
+from kerbline.learning.arrays import as_lines, as_lists, as_matrix
 from kerbline.learning.binning import Edges, to_bins
-from kerbline.operators.partials import Reduction, freeze_imports, reduce_pass
+from kerbline.learning.splits import FOLD, LabelStats, pooled_stats
+from kerbline.session import with_settings
 from kerbline.sources.folders import OwnFolder, scratch_folder
 
-FOLD = "fold"
 PARTITION_BYTES = 96 * 2**20
-# Below this, a partition costs more to schedule than to scan.
-MIN_PARTITION_BYTES = 160 * 2**10
+# A task with fewer rows times features times models costs more to start than to run.
+MIN_TASK_CELLS = 125_000
+# Only sums are shuffled, so few tasks are enough to merge them.
+TASKS_PER_REDUCER = 4
 BATCHES_PER_BLOCK = 6
-UPDATES_PER_CHECKPOINT = 10
 
-_SCHEMA = "fold int, ticket long, label double, features array<{}>, state array<double>"
-
-
-class Split(NamedTuple):
-    """The folds that a model learns from, and the one it is tested on, if any."""
-
-    train: frozenset[int]
-    held_out: int | None = None
-
-
-WHOLE_TABLE = Split(frozenset({0}))
-
-
-class LabelStats(NamedTuple):
-    """The labels of one or more folds."""
-
-    n_rows: int
-    mean: float
-    variance: float
-    low: float
-    high: float
+_KEY = [FOLD, "row"]
 
 
 class Block(NamedTuple):
     """Some of a task's rows, all of one fold.
 
-    `features` and `state` have one line per feature and per model.
+    `features` and `scores` have one line per feature and per model.
     """
 
     fold: int
-    features: np.ndarray
-    label: np.ndarray
+    row: np.ndarray
     ticket: np.ndarray
-    state: np.ndarray
+    label: np.ndarray
+    features: np.ndarray
+    scores: np.ndarray
 
     def chances(self, draw: int) -> np.ndarray:
         """A uniform number below 1 per row, fixed by the row's key and the random number `draw`."""
-        return ((self.ticket * np.uint64(2 * draw + 1)) >> np.uint64(11)) * 2.0**-53
-
-
-def label_stats(rows: DataFrame, label: str) -> dict[int, LabelStats]:
-    value = F.col(label).cast("double")
-    measures = (measure(value) for measure in (F.count, F.avg, F.var_pop, F.min, F.max))
-    return {row[0]: LabelStats(*row[1:]) for row in rows.groupBy(FOLD).agg(*measures).collect()}
-
-
-def pooled_stats(stats: dict[int, LabelStats], folds: Iterable[int]) -> LabelStats:
-    parts = [stats[fold] for fold in sorted(folds) if fold in stats]
-    if not parts:
-        raise ValueError("There are no rows to train on.")
-    n_rows = sum(part.n_rows for part in parts)
-    mean = sum(part.n_rows * part.mean for part in parts) / n_rows
-    variance = sum(p.n_rows * (p.variance + (p.mean - mean) ** 2) for p in parts) / n_rows
-    return LabelStats(n_rows, mean, variance, min(p.low for p in parts), max(p.high for p in parts))
-
-
-def as_lists(lines: np.ndarray) -> pa.Array:
-    """A matrix as an array column with one entry per line. Spark takes bins as signed bytes."""
-    values = lines.T.ravel()
-    offsets = np.arange(lines.shape[1] + 1, dtype=np.int32) * len(lines)
-    return pa.ListArray.from_arrays(offsets, values.view("i1") if values.dtype == "u1" else values)
-
-
-def as_lines(column: pa.ChunkedArray) -> np.ndarray:
-    """The inverse of `as_lists`."""
-    values = np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks])
-    lines = values.reshape(len(column), -1).T.copy()
-    return lines.view("u1") if lines.dtype == "i1" else lines
+        return ((self.ticket.view("u8") * np.uint64(2 * draw + 1)) >> np.uint64(11)) * 2.0**-53
 
 
 class TrainingSet:
     """The rows of a table whose columns are the fold, a ticket, the label and the features.
 
-    With `edges`, the features are stored as bin numbers. Each of `n_models` models gets one number
-    of state per row, at first 0. Use it as a context manager, which frees the cache and the files.
+    The features, which go by the names in `columns`, are binned by `edges`. Each of `n_models`
+    models has a score per row, at first 0. Use it as a context manager, which frees the cache and
+    the files.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         stats: dict[int, LabelStats],
-        n_models: int = 0,
-        edges: Edges | None = None,
+        columns: Sequence[str],
+        edges: Edges,
+        n_models: int,
     ):
-        self.spark, self.stats, self.edges = rows.sparkSession, stats, edges
-        self.n_features = len(rows.columns) - 3
-        self._schema = _SCHEMA.format("double" if edges is None else "tinyint")
-        # The current table comes last. The one before it stays cached until that has been computed.
-        self._cached: list[DataFrame] = []
-        self._folder: OwnFolder | None = None
-        self._n_tasks = self._n_updates = 0
-
-        def binned(block: Block) -> Block:
-            return block._replace(features=to_bins(block.features, edges))
-
-        table = self._arranged(rows, n_models).select(
-            *rows.columns[:3],
-            F.expr(f"array({', '.join(map(_or_nan, rows.columns[3:]))}) AS features"),
-            F.array_repeat(F.lit(0.0), n_models).alias("state"),
+        self.stats, self.columns, self.edges = stats, list(columns), edges
+        spark, n_rows = rows.sparkSession, pooled_stats(stats, stats).n_rows
+        worthwhile = n_rows * len(columns) * n_models // MIN_TASK_CELLS
+        needed = math.ceil(n_rows * (len(columns) + 8 * (3 + n_models)) / PARTITION_BYTES)
+        self.n_tasks = max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+        n_reducers = math.ceil(self.n_tasks / TASKS_PER_REDUCER)
+        # All passes have the same simple plan, so adapting it would only add to their latency.
+        self._spark = with_settings(
+            spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": n_reducers}
         )
-        self._store(table if edges is None else self._changed(table, binned))
+        self._n_models = n_models
+        self._stored: dict[str, tuple[OwnFolder, DataFrame]] = {}
+
+        @F.arrow_udf("array<tinyint>")
+        def binned(*features: pa.Array) -> pa.Array:
+            return as_lists(to_bins(as_matrix(features), edges))
 
-    def __enter__(self) -> "TrainingSet":
+        row, features = F.monotonically_increasing_id().alias("row"), binned(*rows.columns[3:])
+        table = rows.select(FOLD, row, "ticket", "label", features.alias("features"))
+        self.rows = self._features = self._store(table, "features")
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._release()
-
-    def reduce(
-        self, summarise: Callable[[Block], Iterable[tuple[int, np.ndarray]]], reduction: Reduction
-    ) -> dict[int, np.ndarray]:
-        """One pass: the keyed arrays that `summarise` yields per block, merged over all blocks."""
-        return reduce_pass(self._cached[-1], _per_block(summarise), reduction, self._n_tasks)
-
-    def emit(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        return self._cached[-1].mapInArrow(_per_block(rows_of), schema)
-
-    def update_state(self, new_state: Callable[[Block], np.ndarray]) -> None:
-        *outdated, current = self._cached
-        updated = self._changed(current, lambda block: block._replace(state=new_state(block)))
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            self._store(updated)
-            return
-        self._cached = [current, updated.persist()]
-        for table in outdated:
-            table.unpersist()
-
-    def _arranged(self, rows: DataFrame, n_models: int) -> DataFrame:
-        """The rows sorted by fold within their partitions.
-
-        A large table stays where it is. One that a single wave of tasks can cover is dealt out
-        evenly first, with as few folds per task as possible, since each pass waits for the slowest.
-        """
-        row_bytes = self.n_features * (8 if self.edges is None else 1) + 8 * (2 + n_models)
-        size = pooled_stats(self.stats, self.stats).n_rows * row_bytes
-        cores = self.spark.sparkContext.defaultParallelism
-        if size > cores * PARTITION_BYTES:
-            return rows.sortWithinPartitions(FOLD)
-        n_tasks = min(cores, max(1, size // MIN_PARTITION_BYTES))
-        sizes = np.zeros(max(self.stats) + 1)
-        sizes[list(self.stats)] = [fold.n_rows for fold in self.stats.values()]
-        widths = sizes / sizes.sum() * n_tasks
-        middle, width = (
-            constant_array(values.tolist(), "double")[F.col(FOLD)]
-            for values in (widths.cumsum() - widths / 2, widths)
-        )
-        partition = F.floor(middle + width * (F.col("ticket") / 2.0**64)).cast("int")
-        return rows.repartitionById(n_tasks, partition).sortWithinPartitions(FOLD, "ticket")
+        while self._stored:
+            _release(*self._stored.popitem()[1])
 
-    def _changed(self, table: DataFrame, change: Callable[[Block], Block]) -> DataFrame:
-        return table.mapInArrow(_per_block(lambda block: [_as_batch(change(block))]), self._schema)
+    def lines(self, columns: Sequence[str]) -> np.ndarray:
+        """Where some of the columns stand among a block's features."""
+        return np.array([self.columns.index(name) for name in columns])
 
-    def _store(self, table: DataFrame) -> None:
-        folder = scratch_folder(self.spark, "training")
+    def emit(
+        self,
+        rows_of: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """One pass: the table of the rows that `rows_of` makes from the blocks of each task."""
+        n_models = self._n_models
+        return self.rows.mapInArrow(lambda batches: rows_of(_blocks(batches, n_models)), schema)
+
+    def update_scores(self, scores_of: Callable[[Block], np.ndarray]) -> None:
+        """Replace the table of scores. That of the features stays as it is, in the cache too."""
+
+        def score_rows(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                folds = np.full(len(block.row), block.fold, np.int32)
+                scores = as_lists(scores_of(block))
+                yield pa.record_batch({FOLD: folds, "row": block.row, "scores": scores})
+
+        scores = self.emit(score_rows, f"{FOLD} int, row long, scores array<double>")
+        self.rows = self._features.join(self._store(scores, "scores").hint("merge"), _KEY)
+
+    def _store(self, table: DataFrame, name: str) -> DataFrame:
+        folder = scratch_folder(self._spark, name)
         table.write.parquet(folder.path)
-        self._release()
-        stored = self.spark.read.schema(self._schema).parquet(folder.path)
-        self._n_tasks = stored.select(FOLD).rdd.getNumPartitions()
-        self._folder, self._cached = folder, [stored.persist()]
-
-    def _release(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-        if self._folder:
-            self._folder.remove()
-            self._folder = None
+        if name in self._stored:
+            _release(*self._stored[name])
+        stored = self._spark.read.schema(table.schema).parquet(folder.path)
+        arranged = stored.repartition(self.n_tasks, *_KEY).sortWithinPartitions(_KEY).persist()
+        self._stored[name] = folder, arranged
+        return arranged
 
 
-def _or_nan(column: str) -> str:
-    return f"coalesce({column}, double('NaN'))"
+def _release(folder: OwnFolder, table: DataFrame) -> None:
+    table.unpersist()
+    folder.remove()
 
 
-def _per_block(function: Callable[[Block], Iterable]) -> Callable[[Iterator], Iterator]:
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator:
-        freeze_imports()
-        for fold, pieces in groupby(_split_by_fold(batches), key=lambda piece: piece[0][0].as_py()):
-            for group in batched(pieces, BATCHES_PER_BLOCK):
-                _, ticket, label, features, state = pa.Table.from_batches(group).columns
-                keys = label.to_numpy(), ticket.to_numpy().view("u8")
-                yield from function(Block(fold, as_lines(features), *keys, as_lines(state)))
-
-    return over_partition
+def _blocks(batches: Iterator[pa.RecordBatch], n_models: int) -> Iterator[Block]:
+    for fold, pieces in groupby(_split_by_fold(batches), key=lambda piece: piece[FOLD][0].as_py()):
+        for group in batched(pieces, BATCHES_PER_BLOCK):
+            table = pa.Table.from_batches(group)
+            has_scores = "scores" in table.column_names
+            yield Block(
+                fold,
+                *(table[name].to_numpy() for name in ("row", "ticket", "label")),
+                as_lines(table["features"]),
+                as_lines(table["scores"]) if has_scores else np.zeros((n_models, len(table))),
+            )
 
 
 def _split_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,15 +154,3 @@ def _split_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         starts = np.flatnonzero(np.diff(batch[FOLD].to_numpy(), prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:end]
-
-
-def _as_batch(block: Block) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            FOLD: np.full(len(block.label), block.fold, np.int32),
-            "ticket": block.ticket.view("i8"),
-            "label": block.label,
-            "features": as_lists(block.features),
-            "state": as_lists(block.state),
-        }
-    )

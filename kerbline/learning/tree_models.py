@@ -8,13 +8,15 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.values import constant_array
+from kerbline.learning.arrays import as_matrix
 from kerbline.learning.binning import find_edges, to_bins
-from kerbline.learning.growth import assemble
 from kerbline.learning.metrics import PREDICTION
+from kerbline.learning.nodes import assemble
 from kerbline.learning.regressor import Regressor
-from kerbline.learning.training_set import TrainingSet, label_stats
+from kerbline.learning.splits import Split, label_stats
+from kerbline.learning.training_set import TrainingSet
 from kerbline.learning.trees import NODE
-from kerbline.operators.partials import as_matrix
 from kerbline.session import ship_library, side_by_side
 from kerbline.stages.base import Setting, Stage
 
@@ -27,31 +29,46 @@ class TreeRegressor(Regressor):
 
     max_bins = Setting("bins per feature, one of them for missing values; at most 256", 64)
 
+    reads_own_columns = True
+
     @property
     def _bits(self) -> int:
         return (self.settings.max_bins - 1).bit_length()
 
-    def _binned(self, data: DataFrame, n_models: int = 0) -> TrainingSet:
-        max_bins = self.settings.max_bins
+    def _binned(self, data: DataFrame, splits: Sequence[Split], n_models: int) -> TrainingSet:
+        """One training set with every column that any of the splits reads."""
+        features, max_bins = self.settings.features, self.settings.max_bins
         if not 3 <= max_bins <= 256:
             raise ValueError(f"max_bins must lie between 3 and 256, not at {max_bins}.")
-        rows = self._training_rows(data)
+        columns = list(dict.fromkeys(name for split in splits for name in split.columns(features)))
+        rows = self._training_rows(data, columns)
         stats, edges = side_by_side(
             data.sparkSession,
             lambda: label_stats(rows, "label"),
             lambda: find_edges(rows.select(rows.columns[3:]), max_bins - 1),
         )
-        return TrainingSet(rows, stats, n_models, edges)
+        return TrainingSet(rows, stats, columns, edges, n_models)
 
 
 class TreeModel(Stage, Model):
-    """A model whose trees are a table of pieces."""
+    """A model whose trees are a table of `nodes`, which is saved as plain Parquet."""
 
     features = Setting("the input columns")
     edges = Setting("each feature's bin borders")
 
     table_names = ("trees",)
 
+    def splits(self) -> DataFrame:
+        """The nodes that split, with the name of their `feature` and a `threshold`.
+
+        Values above it go to the upper child. It is null where only missing values are set apart.
+        """
+        names = constant_array(self.settings.features, "string")
+        borders = constant_array(self.settings.edges, "array<double>")[F.col("feature")]
+        threshold = F.get(borders, F.col("cut") - 1)
+        splitting = self.tables["trees"].where("step > 0").withColumn("threshold", threshold)
+        return splitting.withColumn("feature", names[F.col("feature")]).drop("cut", "is_bud")
+
     def _inputs(self) -> list[Column]:
         return [F.col(name).cast("double") for name in self.settings.features]
 

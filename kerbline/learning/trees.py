@@ -5,6 +5,8 @@ their parent: a row moves `step` nodes on, and one further if its bin exceeds `c
 missing values, which take that further step where `nulls_upper` is 1.
 """
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,9 @@ SPLIT = np.dtype(
     + [("gain", "f8"), ("weight", "f8", 2), ("total", "f8", 2)]
 )
 
+# The way from the root to a node: each split's feature, cut and `nulls_upper`, and the side taken.
+Path = tuple[tuple[int, int, int, bool], ...]
+
 _ROUNDING = 1e-13
 
 
@@ -51,6 +56,10 @@ class Rules(NamedTuple):
     def cells_per_node(self) -> int:
         return len(self.features) << self.bits
 
+    @property
+    def n_pairs(self) -> int:
+        return math.comb(len(self.features), 2)
+
 
 def leaves(values: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(values), NODE)
@@ -122,11 +131,11 @@ def tally(
     return cells_of(*map(np.concatenate, zip(*found)))
 
 
-def merge_cells(parts: list[np.ndarray]) -> np.ndarray:
-    key, weight, total = (np.concatenate([part[name] for part in parts]) for name in CELL.names)
-    first = key.min()
-    key, weight, total = _sum_densely(key - first, weight, total)
-    return cells_of(key + first, weight, total)
+def occupied_cells(histograms: np.ndarray) -> np.ndarray:
+    """The non-empty cells of an array of sums by measure, node, feature and bin."""
+    weight, total = histograms.reshape(2, -1)
+    key = np.flatnonzero(weight > 0)
+    return cells_of(key, weight[key], total[key])
 
 
 def best_splits(cells: np.ndarray, rules: Rules) -> np.ndarray:
@@ -134,42 +143,27 @@ def best_splits(cells: np.ndarray, rules: Rules) -> np.ndarray:
 
     Missing values go to the side where they fit better or, if the node has none, to the heavier.
     """
-    line, bins = np.divmod(cells["key"], 1 << rules.bits)
-    ends = np.flatnonzero(np.diff(line, append=-1))
-    sizes = np.diff(ends, prepend=-1)
-    firsts, lasts = np.repeat(ends - sizes + 1, sizes), np.repeat(ends, sizes)
-    # The cut after each cell is tried, and tried again with the line's missing values moved up.
-    has_nulls = bins[firsts] == 0
-    again = np.flatnonzero(has_nulls & (bins > 0) & (bins < bins[lasts]))
-    tried = np.append(np.arange(len(cells)), again)
+    return _splits(cells, rules, _first_best)
 
-    def either_side(values: np.ndarray) -> np.ndarray:
-        running = values.cumsum()
-        before = np.repeat(np.append(0.0, running[ends[:-1]]), sizes)
-        sides = np.stack([running - before, running[lasts] - running])
-        return np.hstack([sides, sides[:, again] + values[firsts[again]] * [[-1], [1]]])
 
-    weight, total = either_side(cells["weight"]), either_side(cells["total"])
-    score = (np.square(total) / (np.maximum(weight, rules.min_leaf) + rules.l2)).sum(axis=0)
-    # A line's last cell stands for not splitting, which a split must beat by more than rounding.
-    unsplit = score[ends] * (1 + _ROUNDING) + np.finfo(float).tiny
-    score *= np.minimum(*weight) >= rules.min_leaf
-    score[ends] = unsplit
-    slot = (line // len(rules.features))[tried]
-    local = slot - slot.min()
-    top = np.zeros(local.max() + 1)
-    np.maximum.at(top, local, score)
-    winners = np.flatnonzero(score == top[local])
-    best = winners[np.unique(local[winners], return_index=True)[1]]
-    cell, (lower, upper) = tried[best], weight[:, best]
-    splits = np.zeros(len(best), SPLIT)
-    splits["slot"], splits["feature"] = slot[best], line[cell] % len(rules.features)
-    splits["weight"], splits["total"] = weight[:, best].T, total[:, best].T
-    halfway = (bins[cell] + bins.take(cell + 1, mode="clip") - 1) // 2
-    splits["cut"] = np.where(upper > 0, halfway, NO_CUT)
-    splits["nulls_upper"] = np.where(has_nulls[cell], best >= len(cells), upper > lower)
-    splits["gain"] = score[best] - score[lasts[cell]]
-    return splits
+def likely_splits(histogram: np.ndarray, rules: Rules, count: int) -> np.ndarray:
+    """Up to `count` of the best ways to cut one node."""
+    cells = occupied_cells(histogram)
+    if not len(cells):
+        return np.zeros(0, SPLIT)
+    splits = _splits(cells, rules, lambda _, score: np.argsort(-score, kind="stable")[:count])
+    return splits[splits["cut"] != NO_CUT]
+
+
+def child_paths(path: Path, split: np.void, rules: Rules) -> list[Path]:
+    """The paths of the lower and the upper child of a node."""
+    rule = int(rules.features[split["feature"]]), int(split["cut"]), int(split["nulls_upper"])
+    return [(*path, (*rule, is_upper)) for is_upper in (False, True)]
+
+
+def sibling(path: Path) -> Path:
+    *rule, is_upper = path[-1]
+    return (*path[:-1], (*rule, not is_upper))
 
 
 def extend(
@@ -228,6 +222,52 @@ def graft(crown: np.ndarray, branches: dict[int, np.ndarray]) -> np.ndarray:
     return tree
 
 
+def _splits(
+    cells: np.ndarray, rules: Rules, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The splits that `choose` picks from all that are possible, by their slots and scores."""
+    line, bins = np.divmod(cells["key"], 1 << rules.bits)
+    ends = np.flatnonzero(np.diff(line, append=-1))
+    sizes = np.diff(ends, prepend=-1)
+    firsts, lasts = np.repeat(ends - sizes + 1, sizes), np.repeat(ends, sizes)
+    # The cut after each cell is tried, and tried again with the line's missing values moved up.
+    has_nulls = bins[firsts] == 0
+    again = np.flatnonzero(has_nulls & (bins > 0) & (bins < bins[lasts]))
+    tried = np.append(np.arange(len(cells)), again)
+
+    def either_side(values: np.ndarray) -> np.ndarray:
+        running = values.cumsum()
+        before = np.repeat(np.append(0.0, running[ends[:-1]]), sizes)
+        sides = np.stack([running - before, running[lasts] - running])
+        return np.hstack([sides, sides[:, again] + values[firsts[again]] * [[-1], [1]]])
+
+    weight, total = either_side(cells["weight"]), either_side(cells["total"])
+    score = (np.square(total) / (np.maximum(weight, rules.min_leaf) + rules.l2)).sum(axis=0)
+    # A line's last cell stands for not splitting, which a split must beat by more than rounding.
+    unsplit = score[ends] * (1 + _ROUNDING) + np.finfo(float).tiny
+    score *= np.minimum(*weight) >= rules.min_leaf
+    score[ends] = unsplit
+    slot = (line // len(rules.features))[tried]
+    best = choose(slot, score)
+    cell, (lower, upper) = tried[best], weight[:, best]
+    splits = np.zeros(len(best), SPLIT)
+    splits["slot"], splits["feature"] = slot[best], line[cell] % len(rules.features)
+    splits["weight"], splits["total"] = weight[:, best].T, total[:, best].T
+    halfway = (bins[cell] + bins.take(cell + 1, mode="clip") - 1) // 2
+    splits["cut"] = np.where(upper > 0, halfway, NO_CUT)
+    splits["nulls_upper"] = np.where(has_nulls[cell], best >= len(cells), upper > lower)
+    splits["gain"] = score[best] - score[lasts[cell]]
+    return splits
+
+
+def _first_best(slot: np.ndarray, score: np.ndarray) -> np.ndarray:
+    local = slot - slot.min()
+    top = np.zeros(local.max() + 1)
+    np.maximum.at(top, local, score)
+    winners = np.flatnonzero(score == top[local])
+    return winners[np.unique(local[winners], return_index=True)[1]]
+
+
 def _sum_densely(key: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
     weights = np.bincount(key, weight)
     used = np.flatnonzero(weights > 0)

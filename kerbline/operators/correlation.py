@@ -1,21 +1,19 @@
 """Pearson correlation of many columns at once, each pair over the rows that have both values.
 
-A `corr` aggregate per pair costs a row dozens of divisions. Here a task gets the sums of all pairs
-from one matrix product, and the tasks' sums are merged by the update of Chan et al. (1979).
+A row is stacked into one row per column, so that a few built-in aggregates serve all columns and
+the generated code stays small enough to be compiled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import number_sql
 from kerbline.operators.frames import small_frame, stack_values
-from kerbline.operators.partials import Reduction, as_matrix, reduce_pass
 
 
 class Correlations(NamedTuple):
@@ -41,22 +39,24 @@ class Correlations(NamedTuple):
 
 
 def correlate(frame: DataFrame, columns: Sequence[str]) -> Correlations:
-    """The correlations of all pairs of the columns, in one scan."""
-    shape = (4, len(columns), len(columns))
+    """The correlations of all pairs of the columns, in one scan.
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        parts = (part for batch in batches for part in _by_missing(as_matrix(batch.columns)))
-        yield 0, reduce(_merged, map(_moments, parts), np.zeros(shape))
-
-    def merge(parts: list[np.ndarray]) -> np.ndarray:
-        return reduce(_merged, (part.reshape(shape) for part in parts))
-
-    values = frame.selectExpr(*(f"{number_sql(name)} AS x{n}" for n, name in enumerate(columns)))
-    totals = reduce_pass(values, summarise, Reduction(1, np.zeros(shape).nbytes, merge))
-    n_rows, _, squares, products = totals.get(0, np.zeros(shape)).reshape(shape)
-    scale = np.sqrt(squares * squares.T)
-    r = np.divide(products, scale, out=np.full_like(scale, np.nan), where=scale > 0)
-    return Correlations(list(columns), n_rows, r.clip(-1, 1))
+    With the columns in a ring, pairing each with the half that follows it meets every pair.
+    """
+    size = len(columns)
+    steps = range(1, size // 2 + 1)
+    ring = frame.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS ring")
+    others = (f"ring[(at + {step}) % {size}] AS other{step}" for step in steps)
+    stacked = ring.selectExpr("*", "posexplode(ring) AS (at, own)").selectExpr("at", "own", *others)
+    measures = ["count(own)", "IF(min(own) < max(own), 1D, NULL)"]
+    for step in steps:
+        measures += f"count(own, other{step})", _correlation_sql("own", f"other{step}")
+    n_rows, r = np.zeros((size, size)), np.full((size, size), np.nan)
+    for at, *found in stacked.groupBy("at").agg(*map(F.expr, measures)).collect():
+        for step, pair in enumerate(batched(found, 2)):
+            other = (at + step) % size
+            n_rows[at, other], r[at, other] = n_rows[other, at], r[other, at] = pair
+    return Correlations(list(columns), n_rows, r)
 
 
 def correlate_with(
@@ -66,9 +66,8 @@ def correlate_with(
     names = F.array(*(F.when(condition, name) for name, condition in subsets.items()))
     rows = frame.withColumns({"_y": F.expr(number_sql(label)), "_subset": F.explode(names)})
     cells = stack_values(rows.where("_subset IS NOT NULL"), columns, "_subset", "_y")
-    r = """CASE WHEN min(value) < max(value) AND min(_y) < max(_y) THEN greatest(-1, least(1,
-        try_divide(regr_sxy(_y, value), sqrt(regr_sxx(_y, value) * regr_syy(_y, value))))) END"""
-    found = cells.dropna().groupBy("_subset", "position").agg(F.expr(r)).collect()
+    r = F.expr(_correlation_sql("value", "_y"))
+    found = cells.dropna().groupBy("_subset", "position").agg(r).collect()
     scores = {name: dict.fromkeys(columns) for name in subsets}
     for name, position, value in found:
         scores[name][columns[position]] = value
@@ -81,31 +80,9 @@ def ranked(scores: dict[str, float | None]) -> list[tuple[str, float | None, int
     return [(name, scores[name], rank) for rank, name in enumerate(order, start=1)]
 
 
-def _by_missing(matrix: np.ndarray) -> list[np.ndarray]:
-    """The rows, in groups that lack the same columns."""
-    patterns = np.packbits(np.isnan(matrix), axis=0)
-    order = np.lexsort(patterns)
-    changes = np.flatnonzero(np.diff(patterns[:, order], axis=1).any(axis=0)) + 1
-    return np.split(matrix.take(order, axis=1), changes, axis=1)
-
-
-def _moments(matrix: np.ndarray) -> np.ndarray:
-    """Per pair: the count, the first column's mean and squared deviations, and the co-deviations.
-
-    Measuring from the first row leaves a constant column with deviations of exactly 0.
-    """
-    known = ~np.isnan(matrix[:, :1])
-    offsets = matrix - matrix[:, :1]
-    shift = offsets.mean(axis=1, keepdims=True)
-    offsets -= shift
-    products = offsets @ offsets.T
-    sums = matrix.shape[1], matrix[:, :1] + shift, products.diagonal()[:, None], products
-    return np.where(known & known.T, np.broadcast_arrays(*sums), 0.0)
-
-
-def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    n_rows, _, squares, products = left + right
-    gap = right[1] - left[1]
-    weight = left[0] * right[0] / np.maximum(n_rows, 1)
-    mean = left[1] + gap * (right[0] / np.maximum(n_rows, 1))
-    return np.stack([n_rows, mean, squares + gap * gap * weight, products + gap * gap.T * weight])
+def _correlation_sql(x: str, y: str) -> str:
+    """Null if a side is constant. That is told from extremes, since variances are rounded."""
+    sides = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
+    both_vary = " AND ".join(f"min({side}) < max({side})" for side in sides)
+    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({sides[0]}) * stddev_pop({sides[1]}))"
+    return f"CASE WHEN {both_vary} THEN greatest(-1, least(1, {r})) END"

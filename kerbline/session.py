@@ -47,6 +47,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of a session with some other SQL settings. It shares the cluster and the cache."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """The results of independent steps, run in threads so that their jobs share the cluster."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:

@@ -1,5 +1,7 @@
 """The estimators, against brute-force versions on small tables."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,11 +10,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from kerbline.learning import branches, forest, growth
+from kerbline.learning import arrays, boosting, branches, forecast, forest, growth, training_set
 from kerbline.learning.adaboost import AdaBoost
 from kerbline.learning.binning import find_edges
 from kerbline.learning.boosting import GradientBoosting
 from kerbline.learning.forest import LEAF, RandomForest, RegressionTree
+from kerbline.learning.histograms import Tally
 from kerbline.learning.linear import LeastSquares
 from kerbline.learning.metrics import PREDICTION, error_measures
 from kerbline.learning.selection import (
@@ -23,14 +26,16 @@ from kerbline.learning.selection import (
     grid,
     held_out_errors,
     held_out_mse,
+    sample,
     search,
 )
+from kerbline.learning.splits import Split
 from kerbline.learning.svr import LinearSvr
 from kerbline.learning.training_set import TrainingSet
-from kerbline.operators import joins, partials
+from kerbline.operators import joins
 from kerbline.stages.base import save_and_reload
 from tests import brute_force
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, plan_of
 
 FEATURES = ["a", "b", "c"]
 COLUMNS = {"features": FEATURES, "label": "y"}
@@ -61,6 +66,19 @@ def folds(table) -> Folds:
     return Folds.contiguous(table, 3, label="y")
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[dict]:
+    """The answers of every histogram pass that the test makes."""
+    answer, made = Tally.answer, []
+
+    def answer_and_note(tally, requests):
+        made.append(answer(tally, requests))
+        return made[-1]
+
+    monkeypatch.setattr(Tally, "answer", answer_and_note)
+    return made
+
+
 def fitted_values(estimator, table) -> np.ndarray:
     return np.array(column(estimator.fit(table).transform(table), PREDICTION))
 
@@ -101,7 +119,8 @@ def test_a_tree_makes_the_best_splits(table, xy, depth, min_leaf):
 
 
 @pytest.mark.parametrize(("depth", "min_leaf", "l2"), [(3, 1, 0.0), (10, 20, 1.0)])
-def test_boosting_fits_each_tree_to_the_residuals(table, xy, depth, min_leaf, l2):
+def test_boosting_fits_each_tree_to_the_residuals(table, xy, monkeypatch, depth, min_leaf, l2):
+    monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 36 * depth)
     n_trees = 42 // depth
     rules = {"max_depth": depth, "min_leaf_rows": min_leaf, "l2": l2}
     model = GradientBoosting(**COLUMNS, n_trees=n_trees, learning_rate=0.3, **rules).fit(table)
@@ -122,7 +141,8 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_trees(table):
     assert errors.first().rmse == pytest.approx(min(valid))
 
 
-def test_adaboost_reweights_rows_and_predicts_the_weighted_median(table, xy):
+def test_adaboost_reweights_rows_and_predicts_the_weighted_median(table, xy, monkeypatch):
+    monkeypatch.setattr("kerbline.learning.adaboost.TREES_PER_UPDATE", 8)
     found = fitted_values(AdaBoost(**COLUMNS, n_trees=11, learning_rate=0.7), table)
     np.testing.assert_allclose(found, brute_force.adaboost(*xy, 11, 0.7), atol=1e-8)
 
@@ -304,33 +324,131 @@ def test_a_random_draw_is_repeatable_and_without_repeats():
     assert draw(candidates, 99) == candidates
 
 
-def test_a_large_table_is_trained_on_where_it_lies(folds, monkeypatch):
+def test_candidates_are_drawn_from_distributions():
+    axes = {"rate": {"log_uniform": [1e-4, 1]}, "depth": {"integer": [2, 4]}, "l2": [0.0, 1.0]}
+    drawn = pd.DataFrame(sample(axes | {"share": {"uniform": [0.5, 1]}}, 2000))
+    assert sample(axes) == sample(axes) != sample(axes, seed=1)
+    assert (set(drawn.depth), set(drawn.l2)) == ({2, 3, 4}, {0, 1})
+    np.testing.assert_allclose(np.log10(drawn.rate).quantile([0, 0.5, 1]), [-4, -2, 0], atol=0.15)
+    np.testing.assert_allclose(drawn.share.quantile([0, 0.5, 1]), [0.5, 0.75, 1], atol=0.02)
+    assert len(sample({"depth": {"integer": [2, 4]}}, 99)) == 3
+    assert sample({"a": range(5), "b": range(4)}) == draw(grid(a=range(5), b=range(4)))
+    with pytest.raises(ValueError, match="must be one of uniform"):
+        sample({"rate": {"normal": [0, 1]}})
+
+
+@pytest.mark.parametrize(("kind", "settings"), SMALL_ESTIMATORS)
+def test_absolute_error_and_explained_variance_match_a_separate_fit(folds, kind, settings):
+    estimator = kind(**COLUMNS, **settings)
+    mae, unexplained = held_out_errors(estimator, folds, [{}], ["mae", "r2"])[0, 1]
+    scored = estimator.fit(folds.data.where("fold != 1")).transform(folds.data.where("fold = 1"))
+    y, predicted = scored.select("y", PREDICTION).toPandas().to_numpy().T
+    assert mae == pytest.approx(np.abs(predicted - y).mean())
+    assert unexplained == pytest.approx(np.square(predicted - y).mean() / y.var())
+
+
+def test_the_greatest_explained_variance_wins(folds):
+    [found] = search(LeastSquares(label="y"), folds, grid(features=[["a"], FEATURES]), score="r2")
+    worse, better = found.report().collect()
+    assert (worse.is_best, better.is_best) == (False, True)
+    assert better.baseline_r2 <= 0 < worse.cv_r2 < better.cv_r2 < 1
+    winner = found.fold_scores().where("rank_no = 1").toPandas()
+    assert winner.r2.mean() == pytest.approx(better.cv_r2)
+
+
+@pytest.mark.parametrize(("kind", "settings"), SMALL_ESTIMATORS)
+def test_splits_read_their_own_version_of_a_feature(folds, kind, settings):
+    data = folds.data.withColumns({"a0": F.col("a"), "a1": F.col("id") % 8}).drop("a")
+    splits = [Split(frozenset({0, 1, 2}) - {n}, n, (("a", f"a{n}"),)) for n in range(2)]
+    estimator = kind(**COLUMNS, **settings)
+    [[informed, misled]] = held_out_mse(estimator, Folds(data, splits, "y"), [{}])
+    plain = data.withColumnRenamed("a1", "a")
+    scored = estimator.fit(plain.where("fold != 1")).transform(plain.where("fold = 1"))
+    assert informed < misled == pytest.approx(scored.agg(*error_measures(label="y")).first().mse)
+
+
+def test_only_the_lighter_of_two_siblings_is_tallied(table, passes):
+    RegressionTree(**COLUMNS, max_depth=3).fit(table)
+    tallied = [[own[0, 0].sum() for own in answers[0].nodes.values()] for answers in passes]
+    assert list(map(len, tallied)) == [1, 1, 2]
+    assert tallied[0] == [900] and max(map(sum, tallied[1:])) <= 450
+
+
+def test_forecasts_save_passes_and_change_no_tree(spark, passes, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(4000, 3))
+    y = np.sin(2 * x[:, 0]) + x[:, 1] * x[:, 2] + np.random.default_rng(6).normal(size=len(x))
+    x[::50, 1] = np.nan
+    rows = pd.DataFrame(x, columns=FEATURES).assign(y=y).reset_index(names="id")
+    table, estimator = spark.createDataFrame(rows), GradientBoosting(**COLUMNS, n_trees=9)
+    foreseen, n_passes = estimator.fit(table).splits().drop("gain").toArrow(), len(passes)
+    monkeypatch.setattr(forecast, "MAX_PAIR_CELLS", 0)
+    assert_same_rows(estimator.fit(table).splits().drop("gain"), foreseen)
+    assert n_passes <= 15 and len(passes) == n_passes + 27
+
+
+def test_a_level_too_wide_for_one_pass_takes_several(table, xy, passes, monkeypatch):
+    monkeypatch.setattr(growth, "PASS_CELLS", 1)
+    found = fitted_values(AdaBoost(**COLUMNS, n_trees=2), table)
+    np.testing.assert_allclose(found, brute_force.adaboost(*xy, 2, 1.0), atol=1e-8)
+    assert [len(answers[0].nodes) for answers in passes] == [1] * 8
+
+
+def test_scores_are_renewed_beside_features_that_are_stored_once(table, monkeypatch):
+    monkeypatch.setattr(training_set, "MIN_TASK_CELLS", 900)
+    monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 1)
+    store, stored, emit, plans = TrainingSet._store, [], TrainingSet.emit, []
+
+    def store_and_note(training, rows, name):
+        stored.append(rows.columns[2:])
+        return store(training, rows, name)
+
+    def emit_and_note(training, *arguments):
+        plans.append(plan_of(training.rows))
+        return emit(training, *arguments)
+
+    monkeypatch.setattr(TrainingSet, "_store", store_and_note)
+    monkeypatch.setattr(TrainingSet, "emit", emit_and_note)
+    GradientBoosting(**COLUMNS, n_trees=3, max_depth=1).fit(table)
+    assert stored == [["ticket", "label", "features"], ["scores"], ["scores"]]
+    steps = re.findall(r"Sort\w*|Exchange|InMemoryRelation", plans[-1])
+    assert steps == ["SortMergeJoin", *["InMemoryRelation", "Sort", "Exchange"] * 2]
+
+
+def test_plain_spark_reads_a_saved_tree(spark, tmp_path):
+    rows = spark.range(10).selectExpr("id", "id AS a", "10 * int(id > 2) AS y")
+    tree = RegressionTree(features=["a"], label="y", max_depth=2).fit(rows)
+    [split] = save_and_reload(spark, tree, str(tmp_path)).splits().collect()
+    assert (split.feature, split.threshold) == ("a", 2.5)
+    leaves = spark.read.parquet(f"{tmp_path}/*/trees").where("step = 0")
+    assert column(leaves, "value", "node") == pytest.approx([0, 10])
+
+
+def test_the_number_of_tasks_does_not_matter(folds, monkeypatch):
     estimator = GradientBoosting(**COLUMNS, n_trees=2, row_share=0.7)
-    dealt_out = held_out_mse(estimator, folds, [{}])
-    monkeypatch.setattr("kerbline.learning.training_set.PARTITION_BYTES", 1)
-    np.testing.assert_allclose(held_out_mse(estimator, folds, [{}]), dealt_out)
+    in_one_task = held_out_mse(estimator, folds, [{}])
+    monkeypatch.setattr(training_set, "PARTITION_BYTES", 5000)
+    np.testing.assert_allclose(held_out_mse(estimator, folds, [{}]), in_one_task)
 
 
-def test_training_is_unmoved_by_failed_tasks_lost_caches_and_shuffled_merges(
+def test_training_is_unmoved_by_failed_tasks_lost_caches_and_salted_merges(
     spark, table, monkeypatch
 ):
     estimator = GradientBoosting(**COLUMNS, n_trees=4, max_depth=2, row_share=0.7)
     undisturbed = fitted_values(estimator, table)
-    reduce = TrainingSet.reduce
+    emit = TrainingSet.emit
 
-    def reduce_with_losses(training, summarise, reduction):
-        def fail_once(block):
+    def emit_with_losses(training, rows_of, schema):
+        def fail_once(blocks):
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("executor lost, says the test")
-            return summarise(block)
+            return rows_of(blocks)
 
         for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
             stored.unpersist()
-        return reduce(training, fail_once, reduction)
+        return emit(training, fail_once, schema)
 
-    monkeypatch.setattr(TrainingSet, "reduce", reduce_with_losses)
-    monkeypatch.setattr("kerbline.learning.training_set.MIN_PARTITION_BYTES", 6000)
-    monkeypatch.setattr("kerbline.learning.training_set.UPDATES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr("kerbline.learning.boosting.PASSES_PER_UPDATE", 2)
-    monkeypatch.setattr(partials, "MERGE_BYTES", 1)
+    monkeypatch.setattr(TrainingSet, "emit", emit_with_losses)
+    monkeypatch.setattr(training_set, "MIN_TASK_CELLS", 900)
+    monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 1)
+    monkeypatch.setattr(arrays, "TASKS_PER_SALT", 2)
     np.testing.assert_allclose(fitted_values(estimator, table.repartition(3)), undisturbed)
