@@ -1,5 +1,6 @@
 """Operators that turn crawled pages into training text for language models.
 
-Documents are rows with `doc_id` and `text`, and pages are rows with `page_id`, `url` and `html`.
+Documents are rows with `doc_id` and `text`, pages are rows with `page_id`, `url` and `html`, and
+the turns of conversations are rows with `conv_id`, `turn`, `role` and `text`.
 Nothing else in the library depends on this package.
 """
