@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from kerbline.llm import bpe, warc
 from kerbline.llm.decontamination import flag_contaminated
 from kerbline.llm.html_text import extract_text
+from kerbline.llm.importance import rank_by_importance
 from kerbline.llm.license_templates import BASE_PHRASES, NOTICES
 from kerbline.llm.licenses import scan_licenses
+from kerbline.llm.mentions import DETECTORS
 from kerbline.llm.near_duplicates import find_near_duplicates
+from kerbline.llm.personal_data import find_personal_data, with_spans
 from kerbline.llm.quality import judge_quality
 from kerbline.llm.sharding import assign_shards
 from kerbline.llm.substrings import remove_repeats
@@ -30,7 +33,7 @@ URL_RULES = (
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `pages` or `benchmark` of a data folder."""
+    """The table `documents`, `pages`, `benchmark` or `conversations` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -133,3 +136,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_urls(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     terms = F.array_join(F.concat("strict_terms", "soft_terms"), ",").alias("terms")
     return judged.select("page_id", "host", "path", "rule", "verdict", terms, "soft_weight")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the 5% drawn."""
+    docs, target = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    return rank_by_importance(docs, target).drop("row_key")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return with_spans(docs, find_personal_data(docs).spans).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in DETECTORS),
+        F.sha2(joined(of_kinds(*DETECTORS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )

@@ -101,7 +101,7 @@ def join_texts(
 
 def join_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
     """`join_texts` by the table's `row_key`, for documents that do not carry theirs."""
-    key = _unused_name(docs, table)
+    key = unused_name(docs, table)
     keyed = docs.withColumn(key, row_key(docs))
     return join_texts(keyed, table.withColumnRenamed("row_key", key), how, [key]).drop(key)
 
@@ -113,12 +113,13 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same names."""
-    holder = _unused_name(frame)
+    holder = unused_name(frame)
     # A filter cannot move below a generator, so one on a field does not compute the struct again.
     frame = frame.withColumn(holder, F.explode(F.array(result)))
     names = frame.schema[holder].dataType.names
     return frame.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def _unused_name(*frames: DataFrame) -> str:
+def unused_name(*frames: DataFrame) -> str:
+    """A column name that none of the tables has."""
     return "_" * (1 + max(len(name) for frame in frames for name in frame.columns))
