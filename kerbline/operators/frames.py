@@ -79,6 +79,13 @@ def stack_points(trips: DataFrame, *keep: str) -> DataFrame:
     return points.where(PLACE.is_complete())
 
 
+def net_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per combination of `keys`, unless they all come to 0."""
+    amounts = [name for name in rows.columns if name not in keys]
+    sums = rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
+    return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
+
+
 def as_vector(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles, in order. Nulls stay null."""
     return F.array(*columns).cast("array<double>")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import coordinate_cell
 from kerbline.functions.values import log_duration, trip_speed
+from kerbline.operators.frames import net_sums
 from kerbline.operators.joins import fixed_bytes, lookup_join
-from kerbline.sources.stored import Summed
 
 KeySets = Mapping[str, Sequence[str]]
 
@@ -33,7 +33,7 @@ SUPPORTED_KEY_SETS = {
 }
 MIN_SUPPORT = 100
 
-BY_GROUP = Summed(keys=["key_set", "key_value"])
+GROUP = ("key_set", "key_value")
 
 # Keys that have few combinations between them, so that one aggregate can stand in for all subsets.
 _FAMILIES = (
@@ -87,7 +87,7 @@ def group_totals(
 
     memberships = f"stack({len(key_sets)}, {', '.join(map(membership, key_sets))})"
     groups = sums.selectExpr(f"{memberships} AS (key_set, key_value)", *within, *_TOTALS)
-    return Summed([*BY_GROUP.keys, *within]).merge(groups.where("key_value IS NOT NULL"))
+    return net_sums(groups.where("key_value IS NOT NULL"), [*GROUP, *within])
 
 
 def means_of(totals: DataFrame) -> DataFrame:

@@ -1,55 +1,76 @@
 """Keeping an aggregate of trips current while trips are added and corrected."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.versions import LATEST_VERSION, latest_versions, net_changes
-from kerbline.sources.stored import StoredTable, Summed
+from kerbline.operators.frames import net_sums
+from kerbline.operators.versions import latest_in_buckets, net_changes, version_table
+from kerbline.sources.stored import BUCKET, BatchedTable, BucketedTable
+
+
+class RunningTotals(BucketedTable):
+    """Stored sums per combination of `keys`, in buckets of the last key.
+
+    The number of the last batch is stored in the same step as the sums that include it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, F.col(keys[-1]), keys, min_buckets=1)
+        self._keys = list(keys)
+
+    def add(self, amounts: DataFrame, batch: int) -> None:
+        """Add the signed amounts of the next batch. Earlier batches that come again are ignored."""
+        if not self.exists() or batch > self.label:
+            within = [BUCKET, *self._keys]
+            self.merge(net_sums(amounts, self._keys), lambda rows: net_sums(rows, within), batch)
 
 
 class RunningAggregate:
     """Stored totals over the latest version of each trip.
 
-    A batch is compared with the stored versions of just its own ids, and what it changes goes into
-    a log: versions that take over with `sign` 1, and the ones they replace with -1. The totals then
-    grow by the tally of that entry, so earlier trips are neither aggregated again nor rewritten.
-    A batch that comes twice changes nothing, and a stop between the two writes is made up for.
+    A batch of messages gets the next number and is compared with the `versions` in the buckets of
+    its own ids. What it changes is stored in `changes` under that number: versions that take over
+    with `sign` 1, and the ones they replace with -1. From there it is added to the `totals` and
+    then to the versions, each of which notes the number. So a stop between any two writes is made
+    up for, whatever feed the next run is given, and messages that come again change nothing.
 
-    `tally` turns signed versions into one row of totals per key of the `rule`.
+    `first_versions` is read only if there is no content yet. `tally` turns signed versions into
+    amounts by `keys`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        first_versions: Callable[[], DataFrame],
         tally: Callable[[DataFrame], DataFrame],
-        rule: Summed,
+        keys: Sequence[str],
     ):
-        self._changes = StoredTable(spark, f"{folder}/changes", LATEST_VERSION, cluster_by=["id"])
-        self._totals = StoredTable(spark, f"{folder}/totals", rule)
+        self.totals = RunningTotals(spark, f"{folder}/totals", keys)
+        self._versions = version_table(spark, f"{folder}/versions")
+        self._changes = BatchedTable(spark, f"{folder}/changes")
         self._tally = tally
-
-    def start_with(self, versions: DataFrame) -> None:
-        """Take one version per trip as the first content, unless there is content already."""
-        if not self._changes.exists():
-            self._changes.add(versions.withColumn("sign", F.lit(1)))
-        self._catch_up()
+        if not self._versions.exists():
+            self._versions.load(first_versions(), 0)
+        if not self.totals.exists():
+            self.totals.load(tally(self._versions.read().withColumn("sign", F.lit(1))), 0, 1)
+        if self._changes.has(self._next_batch):
+            self._finish_batch()
 
     def apply(self, messages: DataFrame) -> None:
         """Merge a batch of messages."""
-        if not self._changes.exists():
-            self.start_with(latest_versions(messages))
-            return
-        self._catch_up()
-        self._changes.add(net_changes(self._changes.scan().where("sign = 1"), messages))
-        self._catch_up()
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
-    def _catch_up(self) -> None:
-        number, changes = self._changes.last_batch()
-        if not self._totals.has(f"changes{number}"):
-            self._totals.add(self._tally(changes), f"changes{number}")
+        stored = self._versions.read_buckets(self._versions.buckets_of(messages))
+        self._changes.append(net_changes(stored, messages), self._next_batch)
+        self._finish_batch()
+
+    @property
+    def _next_batch(self) -> int:
+        return self._versions.label + 1
+
+    def _finish_batch(self) -> None:
+        batch = self._next_batch
+        changes = self._changes.read_batch(batch)
+        self.totals.add(self._tally(changes), batch)
+        self._versions.merge(changes.where("sign = 1").drop("sign"), latest_in_buckets, batch)

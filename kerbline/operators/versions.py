@@ -1,20 +1,44 @@
 """Choosing among the versions of a trip that a feed of messages delivers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import fits_broadcast
-from kerbline.sources.stored import Latest
+from kerbline.sources.stored import BUCKET, BucketedTable
 
 VERSION = ("received_at", "message_id")
-LATEST_VERSION = Latest(keys=["id"], order=VERSION)
-# Up to this many ids are handed to the scan, which then skips the pages that cannot hold them.
-MAX_PUSHED_IDS = 1000
 
 
-def latest_versions(messages: DataFrame) -> DataFrame:
-    """Each id's row with the greatest `received_at`, then `message_id`."""
-    return LATEST_VERSION.merge(messages)
+def version_table(spark: SparkSession, path: str) -> BucketedTable:
+    """A stored table of one version per trip, in buckets of ids."""
+    return BucketedTable(spark, path, F.col("id"), ["id"])
+
+
+def latest_versions(messages: DataFrame, *within: str) -> DataFrame:
+    """Each id's row with the greatest `received_at`, then `message_id`. Nulls are least.
+
+    Spark keeps one row per id in every task before it shuffles, so a hot id is cheap. It does not
+    shuffle at all if the rows are partitioned by the columns `within`, which the id determines.
+    """
+    newest_first = Window.partitionBy(*within, "id").orderBy(*map(F.desc_nulls_last, VERSION))
+    ranked = messages.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")
+
+
+def latest_in_buckets(versions: DataFrame) -> DataFrame:
+    """How a `version_table` combines its rows with those of a batch."""
+    return latest_versions(versions, BUCKET)
+
+
+def latest_with_outcomes(versions: DataFrame) -> DataFrame:
+    """`latest_in_buckets`, for a table whose trips were loaded as 'kept' or came as 'inserted'.
+
+    The `outcome` becomes 'updated' where a message replaces a loaded trip.
+    """
+    was_loaded = F.expr(f"max(outcome != 'inserted') OVER (PARTITION BY {BUCKET}, id)")
+    is_update = was_loaded & F.col("message_id").isNotNull()
+    outcome = F.when(is_update, "updated").otherwise(F.col("outcome"))
+    return latest_in_buckets(versions.withColumn("outcome", outcome))
 
 
 def as_first_versions(trips: DataFrame) -> DataFrame:
@@ -24,36 +48,15 @@ def as_first_versions(trips: DataFrame) -> DataFrame:
     )
 
 
-def upserted(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows by which messages add to or replace stored versions that have an `outcome`.
-
-    The outcome compares a trip with the first load of the table: 'kept', 'updated' or 'inserted'.
-    Messages that were merged before give no rows.
-    """
-    changes = net_changes(stored, messages.withColumn("outcome", F.lit("inserted")))
-    was_loaded = F.expr("max(outcome != 'inserted') OVER (PARTITION BY id)")
-    changes = changes.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
-    return changes.where("sign = 1").select(stored.columns)
-
-
 def net_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """What messages change: `sign` 1 for versions that take over, -1 for those they replace.
 
-    `stored` may hold several versions of a trip. Messages that are older than the newest of them,
-    or that repeat it, give no rows.
+    Messages that are older than a trip's stored version, or that repeat it, give no rows.
     """
-    named = _with_ids(stored, messages.select("id").distinct())
+    ids = messages.select("id").distinct()
+    named = stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "semi")
     incoming = latest_versions(messages).withColumn("sign", F.lit(1))
     both = incoming.unionByName(named.withColumn("sign", F.lit(-1)))
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc_nulls_last, VERSION), "sign")
-    ranked = both.withColumns(
-        {"_age": F.row_number().over(newest_first), "_newer": F.lag("sign").over(newest_first)}
-    )
-    return ranked.where("(_age = 1 AND sign = 1) OR (_age = 2 AND _newer = 1)").select(both.columns)
-
-
-def _with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    some = [row.id for row in ids.take(MAX_PUSHED_IDS + 1)]
-    if len(some) <= MAX_PUSHED_IDS:
-        return stored.where(F.col("id").isin(some))
-    return stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "semi")
+    decided = both.withColumn("_winner", F.first("sign").over(newest_first))
+    return decided.where("_winner = 1").drop("_winner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import calendar_columns, epoch_seconds
 from kerbline.operators.group_stats import (
-    BY_GROUP,
+    GROUP,
     LOG_DURATION,
     SPEED,
     group_totals,
@@ -16,10 +16,16 @@ from kerbline.operators.group_stats import (
     with_targets,
 )
 from kerbline.operators.incremental import RunningAggregate
-from kerbline.operators.versions import LATEST_VERSION, VERSION, as_first_versions, upserted
+from kerbline.operators.versions import (
+    VERSION,
+    as_first_versions,
+    latest_versions,
+    latest_with_outcomes,
+    version_table,
+)
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME, TRIP_SCHEMA
 from kerbline.sources.folders import scratch_path
-from kerbline.sources.stored import StoredTable, publish
+from kerbline.sources.stored import publish
 from kerbline.sources.tables import read_trips, table_path
 
 TIME_KEYS = ("pickup_hour", "pickup_date", "pickup_week_hour")
@@ -28,14 +34,16 @@ TIME_KEYS = ("pickup_hour", "pickup_date", "pickup_week_hour")
 def run_merge(spark: SparkSession, trips_path: str, feed_path: str, target_path: str) -> DataFrame:
     """Upsert a feed into the table at `target_path`, which starts as a copy of the trips.
 
-    Only the changed rows are written, in one commit. Merging the same messages again adds none.
+    Only the buckets that hold the feed's ids are read and rewritten, and they take effect together.
+    Merging the same messages again changes no row.
     """
-    target = StoredTable(spark, target_path, LATEST_VERSION, cluster_by=["id"])
+    target = version_table(spark, target_path)
     if not target.exists():
         trips = as_first_versions(read_trips(spark, trips_path, keep_unknown=False))
-        target.replace(trips.withColumn("outcome", F.lit("kept")), "loaded")
+        target.load(trips.withColumn("outcome", F.lit("kept")))
     messages = read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False)
-    target.add(upserted(target.scan(), messages))
+    incoming = latest_versions(messages).withColumn("outcome", F.lit("inserted"))
+    target.merge(incoming, latest_with_outcomes)
     return target.read().select(*TRIP_SCHEMA.names, "message_id", "outcome")
 
 
@@ -56,13 +64,15 @@ def run_refresh(
     The trips are read on the first run only. Messages that were applied before change nothing, so
     the feed may overlap with earlier ones.
     """
-    totals = RunningAggregate(spark, output_dir, _time_keyed_totals, BY_GROUP)
-    trips = as_first_versions(read_trips(spark, trips_path, keep_unknown=False))
-    totals.start_with(_contributions(trips))
+
+    def first_versions() -> DataFrame:
+        return _contributions(as_first_versions(read_trips(spark, trips_path, keep_unknown=False)))
+
+    aggregate = RunningAggregate(spark, output_dir, first_versions, _time_keyed_totals, GROUP)
     messages = _contributions(read_trips(spark, feed_path, FEED_SCHEMA, keep_unknown=False))
     for batch in batches_by_receipt(messages, n_batches):
-        totals.apply(batch)
-    means = means_of(totals.read()).withColumnRenamed("key_set", "key_name")
+        aggregate.apply(batch)
+    means = means_of(aggregate.totals.read()).withColumnRenamed("key_set", "key_name")
     return publish(means, f"{output_dir}/means")
 
 

@@ -1,42 +1,40 @@
 """Loading raw CSV exports into a typed table, and accounting for the lines that do not fit."""
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerbline.operators.joins import lookup_join
+from kerbline.operators.frames import cached
 from kerbline.schema import LINE_SCHEMA, TRIP_SCHEMA
+from kerbline.session import side_by_side
 from kerbline.sources.csv_exports import ACCEPTED, BLANK, Exports, renumbered
-from kerbline.sources.folders import OwnFolder, materialize, scratch_path
-from kerbline.sources.stored import Latest, StoredTable
-from kerbline.sources.tables import list_exports, load_table, open_exports, table_path
-
-_TRIPS = StructType([LINE_SCHEMA["file_name"], *TRIP_SCHEMA])
+from kerbline.sources.folders import materialize, scratch_path
+from kerbline.sources.stored import BATCH, BatchedTable
+from kerbline.sources.tables import holds_table, list_exports, load_table, open_exports, table_path
+from kerbline.streaming.runner import CATCH_UP, Pace, consume, stream_files
 
 
-def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def run_ingestion(
+    spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Add new CSV files to the tables `trips` and `quarantine`, and return all ingested trips.
 
-    A file enters each table whole and in one commit, and a table skips the files it already has. So
-    the job can be rerun after a stop, or as files arrive, without losing or doubling a row. The
-    table `files` notes each file's size and time, and the job fails if an ingested file has
-    changed.
+    Files arrive as a stream, whose checkpoint tracks them. Each batch of them is noted in the table
+    `files` and enters the other two whole and once. So the job can be rerun after a stop, or as
+    files arrive, without losing or doubling a row and without reading the trips that it has.
+
+    At its end the job compares all files with the notes. It fails if one has changed since its rows
+    were ingested, and takes in those that had no rows yet when the stream saw them. That is also
+    how the new files in a table of lines are found.
     """
-    trips, quarantine = (StoredTable(spark, f"{output_dir}/{n}") for n in ("trips", "quarantine"))
-    noted = StoredTable(spark, f"{output_dir}/files", Latest(["file_name"], ["noted_at"]))
-    files = list_exports(spark, input_path).withColumn("noted_at", F.current_timestamp())
-    if noted.exists():
-        _refuse_changes(files, noted.read(), [t for t in (trips, quarantine) if t.exists()])
-    noted.add(files.join(_files_in(trips), "file_name", "anti") if trips.exists() else files)
-    for exports in open_exports(spark, input_path, noted.last_batch()[1]):
-        staged = OwnFolder(spark, output_dir, "staged")
-        try:
-            _ingest(exports.checked(), staged, trips, quarantine)
-        finally:
-            staged.remove()
-    if not trips.exists():
-        trips.add(spark.createDataFrame([], _TRIPS))
-    return trips.read()
+    ingestion = _Ingestion(spark, input_path, output_dir)
+    is_table = holds_table(spark, input_path)
+    if not is_table:
+        consume(stream_files(spark, input_path, pace), ingestion.add, f"{output_dir}/files", pace)
+    ingestion.add_remaining(None if is_table else pace.files_per_batch)
+    return ingestion.trips.read().drop(BATCH)
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,33 +58,62 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports.from_lines(load_table(spark, data_dir, "trip_lines")).inferred_types()
 
 
-def _ingest(
-    checked: DataFrame, staged: OwnFolder, trips: StoredTable, quarantine: StoredTable
-) -> None:
-    """Write checked lines once. The accepted ones get their own files, which become new trips."""
-    is_accepted = F.col("outcome") == ACCEPTED
-    line_text = F.when(~is_accepted, F.col("line_text"))
-    checked = checked.withColumns({"line_text": line_text, ACCEPTED: is_accepted})
-    checked.write.parquet(staged.path, partitionBy=ACCEPTED)
-    lines = checked.sparkSession.read.schema(checked.schema).parquet(staged.path)
-    rejected = lines.where(~F.col(ACCEPTED) & (F.col("outcome") != BLANK))
-    if "block" in lines.columns:
-        rejected = renumbered(rejected, lines).where("line_no > 1")
-    if quarantine.exists():
-        rejected = lookup_join(rejected, _files_in(quarantine), ["file_name"], "anti")
-    # The quarantine goes first, because files that reach the trips are not looked at again.
-    quarantine.add(rejected.select(*LINE_SCHEMA.names, "outcome"))
-    trips.adopt(staged, f"{ACCEPTED}=true", _TRIPS)
-
-
-def _refuse_changes(files: DataFrame, noted: DataFrame, tables: list[StoredTable]) -> None:
-    state = F.struct("size", "modified")
-    both = files.join(noted.select("file_name", state.alias("before")), "file_name")
-    changed = materialize(both.where(state != F.col("before")), "changed")
-    for table in [] if changed.isEmpty() else tables:
-        if found := changed.join(_files_in(table), "file_name", "semi").first():
-            raise ValueError(f"{found.path} has changed since it was ingested.")
-
-
-def _files_in(table: StoredTable) -> DataFrame:
-    return materialize(table.read().select("file_name").distinct(), "files")
+class _Ingestion:
+    """The three tables of an output folder. Opening them finishes any batch that was stopped."""
+
+    def __init__(self, spark: SparkSession, input_path: str, output_dir: str):
+        self._spark, self._input_path = spark, input_path
+        self._files, self._quarantine, self.trips = (
+            BatchedTable(spark, f"{output_dir}/{name}") for name in ("files", "quarantine", "trips")
+        )
+        noted = self._files.batches()
+        self._has_notes = bool(noted)
+        for batch in noted - (self._quarantine.batches() & self.trips.batches()):
+            self._load(batch)
+
+    def add(self, files: DataFrame, batch: int) -> None:
+        """Ingest a batch of the stream, unless it has come before."""
+        if not self._files.has(batch):
+            self._note_and_load(self._unnoted(files), batch)
+
+    def add_remaining(self, files_per_batch: int | None) -> None:
+        """Ingest all files of the input that are not noted as they are now."""
+        files = self._unnoted(list_exports(self._spark, self._input_path))
+        n_files = files.count() if self._has_notes else 1
+        n_batches = math.ceil(n_files / files_per_batch) if files_per_batch else min(n_files, 1)
+        for number in range(n_batches):
+            portion = files.where(F.pmod(F.hash("file_name"), n_batches) == number)
+            self._note_and_load(portion, f"listed-{uuid.uuid4().hex}")
+
+    def _unnoted(self, files: DataFrame) -> DataFrame:
+        if not self._has_notes:
+            return files
+        noted = self._files.read()
+        is_same = [files[key].eqNullSafe(noted[key]) for key in ("file_name", "size", "modified")]
+        unnoted = materialize(files.join(noted, is_same, "anti"), "files")
+        changed = noted.join(unnoted, "file_name", "semi")
+        for [batch] in changed.select(BATCH).distinct().collect():
+            for table in (self.trips, self._quarantine):
+                if found := table.read_batch(batch).join(unnoted, "file_name").first():
+                    raise ValueError(f"{found.path} has changed since it was ingested.")
+        return unnoted
+
+    def _note_and_load(self, files: DataFrame, batch: str | int) -> None:
+        self._files.append(files, batch)
+        self._has_notes = True
+        self._load(batch)
+
+    def _load(self, batch: str | int) -> None:
+        exports = open_exports(self._spark, self._input_path, self._files.read_batch(batch))
+        is_accepted = F.col("outcome") == ACCEPTED
+        line_text = F.when(~is_accepted, F.col("line_text"))
+        with cached(exports.checked().withColumn("line_text", line_text)) as lines:
+            trips = lines.where(is_accepted).select("file_name", *TRIP_SCHEMA.names)
+            rejected = lines.where(~is_accepted & (F.col("outcome") != BLANK))
+            if "block" in lines.columns:
+                rejected = renumbered(rejected, lines).where("line_no > 1")
+            side_by_side(
+                self._spark,
+                lambda: self.trips.append(trips, batch),
+                lambda: self._quarantine.append(rejected[*LINE_SCHEMA.names, "outcome"], batch),
+            )

@@ -8,6 +8,12 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FILE_COLUMNS = (
+    "path",
+    "_metadata.file_path AS file_name",
+    "length AS size",
+    "modificationTime AS modified",
+)
 
 # Per application, the folder that it has made in each shared folder.
 _SCRATCH_ROOTS: dict[str, dict[str, "OwnFolder"]] = {}
@@ -61,9 +67,7 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     Each has its `path`, the same as a URI in `file_name`, its `size`, and when it was `modified`.
     """
     listing = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
-    return listing.selectExpr(
-        "path", "_metadata.file_path AS file_name", "length AS size", "modificationTime AS modified"
-    )
+    return listing.selectExpr(*FILE_COLUMNS)
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> int | None:
@@ -108,19 +112,12 @@ class OwnFolder:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 
-    def remove_marker(self, folder: str) -> None:
-        """Remove the file that was put under this one's name into another folder."""
-        system, location = _locate(self._spark, f"{folder}/{self.name}")
-        system.delete(location, False)
-
-    def hand_over(self, name: str, target: str) -> None:
-        """Move a sub-folder to a new path of the same file system; an absent one arrives empty."""
-        system, source = _locate(self._spark, f"{self.path}/{name}")
+    def publish_as(self, target: str) -> None:
+        """Give what was written here its final name, in one step. That name must be free."""
+        system, source = _locate(self._spark, self.path)
         _, destination = _locate(self._spark, target)
-        system.mkdirs(source)
-        system.mkdirs(destination.getParent())
-        if not system.rename(source, destination):
-            raise OSError(f"{source} could not be moved to {target}.")
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"{self.path} could not be renamed to {target}.")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,166 +1,156 @@
-"""Parquet tables that are replaced whole or grow by batches, one commit at a time."""
+"""Plain Parquet tables that are replaced whole, rewritten by bucket, or grown by batch."""
 
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+import math
+import statistics
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.values import quoted
-from kerbline.operators.joins import fits_broadcast
-from kerbline.sources.commits import Commit, CommitLog
-from kerbline.sources.folders import OwnFolder, read_file, size_in_bytes, write_file
+from kerbline.sources.folders import OwnFolder, list_names, size_in_bytes
+from kerbline.sources.pointer import Output, Version
 
-MAX_BATCHES = 16
-# Later batches up to this share of the first one's size are merged without shuffling that one.
-SMALL_SHARE = 0.1
+BATCH, BUCKET = "batch", "bucket"
+ROWS_PER_BUCKET = 2_000_000
+# A table whose typical bucket has grown beyond this is written anew, with more buckets.
+MAX_BUCKET_BYTES = 512 * 2**20
 
-_DESCRIPTION = "_table.json"
 
+class StoredTable(Output):
+    """A table at an output path. Its content is simply the Parquet files of the current folders."""
 
-class Latest(NamedTuple):
-    """Of the rows with equal `keys`, the one that is greatest in `order` counts. Nulls are least.
-
-    Spark keeps one row per key in every task before it shuffles, so a hot key is cheap.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, self.order))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1").drop("_age")
-
-
-class Summed(NamedTuple):
-    """Rows with equal `keys` add up, and a key whose sums all come to 0 is gone."""
-
-    keys: Sequence[str]
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        amounts = [name for name in rows.columns if name not in self.keys]
-        sums = rows.groupBy(*self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
-        return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
+    def read(self) -> DataFrame:
+        return self._open(self.paths())
 
+    def replace(self, rows: DataFrame, label: str | int = "", split_by: str | None = None) -> None:
+        """Make `rows` the content, with a sub-folder for each value of the column `split_by`."""
+        folder = self.new_folder()
+        rows.write.parquet(folder.path, partitionBy=split_by)
+        self.point_to(Version(label, [folder.name], rows.schema.jsonValue()))
 
-_RULES = {kind.__name__: kind for kind in (Latest, Summed)}
+    def _open(self, paths: Sequence[str | None]) -> DataFrame:
+        schema = StructType.fromJson(self.current.schema)
+        rows = self.spark.read.schema(schema).parquet(*filter(None, paths))
+        # Spark moves the column that names the sub-folders to the end.
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
-class StoredTable:
-    """The table at an output path.
+class BucketedTable(StoredTable):
+    """A table with one folder per hash bucket of a `key`, whose rows are in `order` within files.
 
-    Batches are appended, unless a `rule` says how their rows merge. Each batch must obey the rule
-    within itself; between batches it is applied on reading, so storing a batch costs the size of
-    the batch and not that of the table. The rule is stored too, so readers need not name it. When
-    batches pile up they are folded together. Rows are sorted by `cluster_by`, so that filters skip
-    most of them.
+    A change reads and rewrites only the buckets that its keys fall into. The next version names the
+    new folders of those and the old folders of all others, so readers have nothing to merge.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        rule: Latest | Summed | None = None,
-        cluster_by: Sequence[str] = (),
+        key: Column,
+        order: Sequence[str],
+        min_buckets: int = 16,
     ):
-        self._spark, self._log = spark, CommitLog(spark, path)
-        self._rule, self._cluster_by = rule, list(cluster_by)
-        self._schema: StructType | None = None
-        if self.exists():
-            stored = json.loads(read_file(spark, f"{self._log.last().path}/{_DESCRIPTION}"))
-            self._schema = StructType.fromJson(stored["schema"])
-            if stored["rule"] and not rule:
-                self._rule = _RULES[stored["rule"].pop("kind")](**stored["rule"])
-
-    def exists(self) -> bool:
-        return bool(self._log.live())
-
-    def has(self, label: str) -> bool:
-        return self._log.has(label)
-
-    def replace(self, rows: DataFrame, label: str = "table", split_by: str | None = None) -> None:
-        """Make `rows` the content, with a sub-folder for each value of the column `split_by`."""
-        self._write(rows, label, replace_from=0, split_by=split_by)
+        super().__init__(spark, path)
+        self._key, self._order, self._min_buckets = key, list(order), min_buckets
+
+    def load(self, rows: DataFrame, label: str | int = "", n_buckets: int | None = None) -> None:
+        """Make `rows` the content, by default in as many buckets as their number calls for."""
+        n_buckets = n_buckets or max(self._min_buckets, math.ceil(rows.count() / ROWS_PER_BUCKET))
+        arranged = self._bucketed(rows, n_buckets).hint("rebalance", BUCKET)
+        self._write(arranged, [None] * n_buckets, label)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of some rows fall into."""
+        buckets = self._bucketed(rows, len(self.paths())).select(BUCKET).distinct()
+        return sorted(row[BUCKET] for row in buckets.collect())
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        paths = self.paths()
+        return self._open([paths[bucket] for bucket in buckets])
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | int = ""
+    ) -> None:
+        """Replace the buckets that a batch touches by `combine` of their rows and the batch's.
 
-    def add(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store a batch, unless it has a label and one with the same label is already in."""
-        if label and self.has(label):
+        The rows come partitioned by their column `BUCKET`. So if `combine` groups by that too, and
+        keeps it, the whole merge is one shuffle. The batch must be combined within itself.
+        """
+        if not self.exists():
+            self.load(batch, label)
             return
-        if len(self._log.live()) >= MAX_BATCHES:
-            self._fold()
-        self._write(rows, label or "rows")
+        buckets = self.buckets_of(batch)
+        both = self._bucketed(self.read_buckets(buckets).unionByName(batch), len(self.paths()))
+        n_tasks = min(len(buckets), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        self._rewrite(buckets, combine(both.repartitionById(max(n_tasks, 1), BUCKET)), label)
+
+    def upsert(self, batch: DataFrame, identity: str, label: str | int = "") -> None:
+        """Add rows in place of the stored ones of the same `identity`, and so of the same key.
+
+        It takes a join, but unlike in `merge` the rows of one key spread over many tasks.
+        """
+        buckets = self.buckets_of(batch)
+        rows = self.read_buckets(buckets).join(batch, identity, "anti").unionByName(batch)
+        arranged = self._bucketed(rows, len(self.paths())).hint("rebalance", BUCKET)
+        self._rewrite(buckets, arranged, label)
+
+    def _bucketed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self._key), n_buckets).cast("int"))
+
+    def _rewrite(self, buckets: Sequence[int], rows: DataFrame, label: str | int) -> None:
+        folders = list(self.current.folders)
+        for bucket in buckets:
+            folders[bucket] = None
+        self._write(rows, folders, label)
+        sizes = (size_in_bytes(self.spark, path) if path else 0 for path in self.paths()[:3])
+        if (excess := statistics.median_low(sizes) / MAX_BUCKET_BYTES) > 1:
+            self.load(self.read(), label, math.ceil(4 * excess * len(folders)))
+
+    def _write(self, rows: DataFrame, folders: list[str | None], label: str | int) -> None:
+        """Write rows that carry their bucket, and point to them and to the other `folders`."""
+        new = self.new_folder()
+        rows.sortWithinPartitions(BUCKET, *self._order).write.parquet(new.path, partitionBy=BUCKET)
+        for name in list_names(self.spark, new.path):
+            if name.startswith(f"{BUCKET}="):
+                folders[int(name.partition("=")[2])] = f"{new.name}/{name}"
+        self.point_to(Version(label, folders, rows.drop(BUCKET).schema.jsonValue()))
+
+
+class BatchedTable:
+    """A Parquet table partitioned by `batch`, to which each batch is added whole and only once.
+
+    A batch is written under a hidden name and then renamed. Like the checkpoints of Spark's
+    streams, that needs a file system which renames in one step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._root = spark, path.rstrip("/")
+
+    def batches(self) -> set[str]:
+        names = (name.partition("=") for name in list_names(self._spark, self._root))
+        return {batch for column, _, batch in names if column == BATCH}
 
-    def adopt(self, folder: OwnFolder, name: str, schema: StructType) -> None:
-        """Make a batch of the Parquet files in a sub-folder, without copying them."""
-        with self._commit(schema, "rows") as path:
-            folder.hand_over(name, path)
+    def has(self, batch: str | int) -> bool:
+        return bool(list_names(self._spark, self._folder(batch)))
+
+    def append(self, rows: DataFrame, batch: str | int) -> None:
+        """Store a batch, unless it is in already."""
+        if not self.has(batch):
+            staged = OwnFolder(self._spark, self._root, "_staged")
+            rows.write.parquet(staged.path)
+            staged.publish_as(self._folder(batch))
 
     def read(self) -> DataFrame:
-        """The current content."""
-        if not self._rule or len(self._log.live()) <= 1:
-            return self.scan()
-        first, *later = self._log.live()
-        first_size, *sizes = (size_in_bytes(self._spark, commit.path) for commit in (first, *later))
-        keys = self._open(later).select(*self._rule.keys).distinct()
-        if sum(sizes) > SMALL_SHARE * first_size or not fits_broadcast(keys):
-            return self._rule.merge(self.scan())
-        rows = self._open([first])
-        is_named = [rows[key].eqNullSafe(keys[key]) for key in keys.columns]
-        named, others = (rows.join(F.broadcast(keys), is_named, how) for how in ("semi", "anti"))
-        return others.unionByName(self._rule.merge(named.union(self._open(later))))
-
-    def scan(self) -> DataFrame:
-        """The rows of all batches as they were stored, to pick from before merging them."""
-        return self._open([*self._log.live()[:-1], self._log.last()])
-
-    def last_batch(self) -> tuple[int, DataFrame]:
-        """The number and the rows of the batch that was stored last."""
-        last = self._log.last()
-        return last.number, self._open([last])
-
-    def _open(self, commits: list[Commit]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
-        # Spark moves the column that names the sub-folders to the end.
-        return rows.selectExpr(*map(quoted, self._schema.names))
+        """All rows, each with its `batch`."""
+        return self._spark.read.parquet(self._root)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        replace_from: int | None = None,
-        split_by: str | None = None,
-    ) -> None:
-        if self._cluster_by:
-            rows = rows.sortWithinPartitions(self._cluster_by)
-        with self._commit(rows.schema, label, replace_from) as path:
-            rows.write.parquet(path, partitionBy=split_by)
-
-    @contextmanager
-    def _commit(
-        self, schema: StructType, label: str, replace_from: int | None = None
-    ) -> Iterator[str]:
-        rule = self._rule and {"kind": type(self._rule).__name__, **self._rule._asdict()}
-        description = {"schema": schema.jsonValue(), "rule": rule}
-        with self._log.commit(label, replace_from) as path:
-            yield path
-            write_file(self._spark, f"{path}/{_DESCRIPTION}", json.dumps(description).encode())
-        self._schema = schema
-
-    def _fold(self) -> None:
-        """Make one batch of the newest ones, leaving alone older ones that outweigh them."""
-        older = self._log.live()
-        sizes = {commit: size_in_bytes(self._spark, commit.path) for commit in older}
-        folded = [older.pop() for _ in range(len(older) // 2 + 1)]
-        while older and sizes[older[-1]] <= sum(sizes[commit] for commit in folded):
-            folded.append(older.pop())
-        rows = self._rule.merge(self._open(folded)) if self._rule else self._open(folded)
-        if self._cluster_by:
-            rows = rows.orderBy(self._cluster_by)
-        self._write(rows, "folded", replace_from=folded[-1].first)
+    def read_batch(self, batch: str | int) -> DataFrame:
+        return self._spark.read.parquet(self._folder(batch))
+
+    def _folder(self, batch: str | int) -> str:
+        return f"{self._root}/{BATCH}={batch}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

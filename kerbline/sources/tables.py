@@ -1,23 +1,18 @@
 """Opening input tables under their declared schemas."""
 
-import math
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from kerbline.operators.frames import pool_splits
-from kerbline.operators.joins import lookup_join, total_bytes
+from kerbline.operators.joins import lookup_join
 from kerbline.schema import LINE_SCHEMA, TABLE_SCHEMAS, TRIP_SCHEMA
 from kerbline.sources.csv_exports import Exports
 from kerbline.sources.folders import leading_bytes, list_files, materialize
 from kerbline.sources.stored import StoredTable
 
-# About so many files are opened together, which keeps their list small enough to broadcast.
-FILES_PER_PORTION = 100_000
-
 _PARQUET_MAGIC = b"PAR1"
 
 
@@ -47,7 +42,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
 
 def list_exports(spark: SparkSession, path: str) -> DataFrame:
     """`list_files` for CSV files or for a table of their lines, where the size counts lines."""
-    if _holds_text(spark, path):
+    if not holds_table(spark, path):
         return list_files(spark, path)
     lines = open_table(spark, path)
     if not _holds_lines(lines):
@@ -56,18 +51,13 @@ def list_exports(spark: SparkSession, path: str) -> DataFrame:
     return sizes.selectExpr("file_name AS path", "*", "timestamp(NULL) AS modified")
 
 
-def open_exports(spark: SparkSession, path: str, files: DataFrame) -> Iterator[Exports]:
-    """Some of the files that `list_exports` gives, in portions of bounded size."""
-    n_files, size = files.select(F.count("*"), total_bytes(files[["file_name"]].schema)).first()
-    n_portions, is_text = math.ceil(n_files / FILES_PER_PORTION), _holds_text(spark, path)
-    for number in range(n_portions):
-        portion = files.where(F.pmod(F.hash("file_name"), n_portions) == number)
-        if not is_text:
-            lines, names = open_table(spark, path), portion.select("file_name")
-            known_size = size if n_portions == 1 else None
-            yield Exports.from_lines(lookup_join(lines, names, ["file_name"], "semi", known_size))
-        elif paths := [row.path for row in portion.collect()]:
-            yield Exports.from_files(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", p) for p in paths])
+def open_exports(spark: SparkSession, path: str, files: DataFrame) -> Exports:
+    """A bounded number of the files that `list_exports` gives."""
+    if holds_table(spark, path):
+        lines, names = open_table(spark, path), files.select("file_name")
+        return Exports.from_lines(lookup_join(lines, names, ["file_name"], "semi"))
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+    return Exports.from_files(spark, paths)
 
 
 def read_trips(
@@ -105,9 +95,12 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table.withColumns(declared).drop(*set(TRIP_SCHEMA.names).difference(schema.names))
 
 
+def holds_table(spark: SparkSession, path: str) -> bool:
+    return StoredTable(spark, path).exists() or leading_bytes(spark, path, 4) == _PARQUET_MAGIC
+
+
 def _holds_text(spark: SparkSession, path: str) -> bool:
-    is_stored = StoredTable(spark, path).exists()
-    return not is_stored and leading_bytes(spark, path, 4) not in (b"", _PARQUET_MAGIC)
+    return not holds_table(spark, path) and bool(leading_bytes(spark, path, 1))
 
 
 def _holds_lines(table: DataFrame) -> bool:

@@ -16,8 +16,8 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.sources.commits import CommitLog
 from kerbline.sources.folders import write_file
+from kerbline.sources.pointer import Output, Version
 
 
 class Setting(Param):
@@ -117,13 +117,16 @@ class DropColumns(Stage, Transformer):
 
 def save_model(spark: SparkSession, model: MLWritable, path: str, label: str = "model") -> None:
     """Make `model` the one stored at `path`. A stop midway leaves the earlier one in place."""
-    with CommitLog(spark, path).commit(label, replace_from=0) as folder:
-        model.write().session(spark).save(folder)
+    output = Output(spark, path)
+    folder = output.new_folder()
+    model.write().session(spark).save(folder.path)
+    output.point_to(Version(label, [folder.name]))
 
 
 def load_model(spark: SparkSession, path: str) -> Transformer:
     """The model or fitted pipeline last saved at `path`."""
-    return DefaultParamsReader.loadParamsInstance(CommitLog(spark, path).last().path, spark)
+    [folder] = Output(spark, path).paths()
+    return DefaultParamsReader.loadParamsInstance(folder, spark)
 
 
 def save_and_reload(spark: SparkSession, model: MLWritable, path: str) -> Transformer:

@@ -4,31 +4,31 @@ None of them sets a watermark: no message is ever too late to count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.functions.clock import hour_number, hour_start
 from kerbline.functions.geometry import DROPOFF
 from kerbline.operators.checks import duration_mismatches
-from kerbline.operators.incremental import RunningAggregate
-from kerbline.operators.versions import LATEST_VERSION, VERSION, latest_versions
+from kerbline.operators.incremental import RunningTotals
+from kerbline.operators.versions import latest_in_buckets, latest_versions, version_table
 from kerbline.operators.zones import Zoning
 from kerbline.schema import FEED_SCHEMA, PICKUP_TIME
 from kerbline.sources.folders import scratch_path
-from kerbline.sources.stored import StoredTable, Summed
+from kerbline.sources.stored import BATCH, BatchedTable
 from kerbline.sources.tables import open_table, table_path
+from kerbline.streaming.retractions import signed_changes
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
-_BY_ZONE_HOUR = Summed(keys=["dropoff_cluster", "hour_start"])
+_ZONE_HOUR = ["dropoff_cluster", "hour_start"]
 
 
 def run_upserts(
     spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each trip's latest message. The table itself is the stream's only state."""
-    table = StoredTable(spark, output_dir, LATEST_VERSION)
+    table = version_table(spark, output_dir)
 
-    def store(messages: DataFrame, label: str) -> None:
-        table.add(latest_versions(messages), label)
+    def store(messages: DataFrame, batch: int) -> None:
+        table.merge(latest_versions(messages), latest_in_buckets, batch)
 
     consume(read_stream(spark, feed_path, FEED_SCHEMA, pace), store, output_dir, pace)
     return table.read()
@@ -39,35 +39,29 @@ def run_duration_alerts(
 ) -> DataFrame:
     """Append one alert per message whose duration disagrees with its times.
 
-    The stored alerts themselves tell which messages have alerted before, so there is no state that
-    could outgrow the executors or that would have to expire.
+    The stream's state is the id of each message that has alerted.
     """
-    table = StoredTable(spark, output_dir, cluster_by=["message_id"])
-
-    def store(mismatches: DataFrame, label: str) -> None:
-        alerts = mismatches.select("message_id", "id", "received_at", "difference").distinct()
-        if table.exists():
-            first, last = mismatches.agg(F.min("message_id"), F.max("message_id")).first()
-            raised = table.scan().where(F.col("message_id").between(first, last))
-            alerts = alerts.join(raised, "message_id", "anti")
-        table.add(alerts, label)
-
-    messages = read_stream(spark, feed_path, FEED_SCHEMA, pace)
-    consume(duration_mismatches(messages), store, output_dir, pace)
-    return table.read()
+    table = BatchedTable(spark, output_dir)
+    mismatches = duration_mismatches(read_stream(spark, feed_path, FEED_SCHEMA, pace))
+    alerts = mismatches.select("message_id", "id", "received_at", "difference")
+    consume(alerts.dropDuplicates(["message_id"]), table.append, output_dir, pace, state_grows=True)
+    return table.read().drop(BATCH)
 
 
 def run_zone_counts(
     spark: SparkSession, feed_path: str, zones_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep hourly `totals` per drop-off zone. A correction takes its trip out of the old one."""
+    """Keep hourly `totals` per drop-off zone. A correction takes its trip out of the old one.
+
+    The stream's state is each trip's current zone and hour, so a batch looks up only its own ids.
+    """
     zoning = Zoning.from_table(open_table(spark, zones_path))
     messages = read_stream(spark, feed_path, FEED_SCHEMA, pace)
-    placed = zoning.assign(messages, {"dropoff_cluster": DROPOFF}).select(
-        "id", *VERSION, "dropoff_cluster", hour_start(hour_number(PICKUP_TIME)).alias("hour_start")
-    )
-    totals = RunningAggregate(spark, output_dir, _hourly_counts, _BY_ZONE_HOUR)
-    consume(placed, lambda batch, _: totals.apply(batch), output_dir, pace)
+    placed = zoning.assign(messages, {"dropoff_cluster": DROPOFF})
+    timed = placed.withColumn("hour_start", hour_start(hour_number(PICKUP_TIME)))
+    changes = signed_changes(timed, _ZONE_HOUR).withColumnRenamed("sign", "n_trips")
+    totals = RunningTotals(spark, f"{output_dir}/totals", _ZONE_HOUR)
+    consume(changes.dropna(), totals.add, output_dir, pace, state_grows=True)
     return totals.read()
 
 
@@ -86,7 +80,3 @@ def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per drop-off zone and pickup hour, after streaming the whole feed."""
     feed, zones = table_path(data_dir, "trip_feed"), table_path(data_dir, "zone_centers")
     return run_zone_counts(spark, feed, zones, scratch_path(spark, "counts"))
-
-
-def _hourly_counts(changes: DataFrame) -> DataFrame:
-    return _BY_ZONE_HOUR.merge(changes.selectExpr(*_BY_ZONE_HOUR.keys, "sign AS n_trips").dropna())

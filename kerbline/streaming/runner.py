@@ -1,13 +1,15 @@
 """Reading a table as a stream and running a query over it."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbline.sources.folders import is_file, list_names
+from kerbline.operators.frames import cached
+from kerbline.sources.folders import FILE_COLUMNS, is_file, list_names
 from kerbline.sources.stored import StoredTable
 
 
@@ -24,44 +26,84 @@ class Pace(NamedTuple):
 
 CATCH_UP = Pace()
 
+# State that grows with the stream belongs on the executors' disks, with only its changes uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files of a folder, or a single file, as a stream."""
     if StoredTable(spark, path).exists():
         raise ValueError(
-            f"{path} is the stored output of a job, whose batches get folded and replaced, so it"
-            " cannot be streamed. Write the rows of `open_table` to a folder and stream that."
+            f"{path} is the stored output of a job, whose files get replaced, so it cannot be"
+            " streamed. Write the rows of `open_table` to a folder and stream that."
         )
-    if is_file(spark, path):
-        # The file source takes folders and patterns only, so a file's name is made a pattern.
-        path = re.sub(r"(\w)$", r"[\1]", path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+    return _stream(spark, path, "parquet", schema, pace)
+
+
+def stream_files(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The rows of `list_files` as a stream: one for each new file, which is not opened."""
+    files = _stream(spark, path, "binaryFile", _BINARY_FILE, pace, recursiveFileLookup=True)
+    return files.selectExpr(*FILE_COLUMNS)
 
 
 def consume(
     stream: DataFrame,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, int], None],
     output_dir: str,
     pace: Pace,
     mode: str = "append",
+    state_grows: bool = False,
 ) -> None:
-    """Hand each micro-batch and its label to `store`, with progress kept in `output_dir`.
+    """Hand each micro-batch and its number to `store`, with progress kept in `output_dir`.
 
-    After a stop the last batch may come again under the same label, which `store` must tolerate.
+    After a stop the last batch may come again under the same number, which `store` must tolerate.
     """
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        # State is saved when a batch is computed. That must happen once, whatever `store` reads.
+        with cached(batch):
+            batch.count()
+            store(batch, number)
+
+    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
-        .foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
+    with _state_on_disk(spark) if state_grows else nullcontext():
+        query = writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not list_names(stream.sparkSession, f"{output_dir}/_checkpoint/commits"):
+    if not list_names(spark, f"{output_dir}/_checkpoint/commits"):
         # A source without files makes no batch, yet readers expect a table.
-        store(stream.sparkSession.createDataFrame([], stream.schema), "empty")
+        store(spark.createDataFrame([], stream.schema), -1)
+
+
+def _stream(
+    spark: SparkSession, path: str, kind: str, schema: StructType | str, pace: Pace, **options
+) -> DataFrame:
+    if is_file(spark, path):
+        # The file source takes folders and patterns only, so a file's name is made a pattern.
+        path = re.sub(r"(\w)$", r"[\1]", path)
+    # By default Spark passes over files that are a week older than the newest.
+    limits = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(path, kind, schema, **limits, **options)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for a query that starts in the block."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

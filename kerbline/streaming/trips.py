@@ -14,34 +14,35 @@ from kerbline.operators.joins import fixed_bytes, lookup_join
 from kerbline.operators.traffic import TRAILING_COUNT, with_trailing_count
 from kerbline.schema import PICKUP_TIME, TRIP_SCHEMA, UNLABELLED_SCHEMA
 from kerbline.sources.folders import scratch_path
-from kerbline.sources.stored import Latest, StoredTable
+from kerbline.sources.stored import BATCH, BatchedTable, BucketedTable, StoredTable
 from kerbline.sources.tables import open_table, read_trips, table_path
 from kerbline.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 MONITORED_FEATURES = ("passenger_count", "pickup_hour", "distance_haversine")
 
-# A late trip can only raise counts, so a trip's highest stored count is its current one.
-_HIGHEST_COUNT = Latest(keys=["id"], order=[TRAILING_COUNT])
-
 
 def run_trailing_counts(
     spark: SparkSession, trips_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each trip's count of pickups in the hour up to it, revising it as late trips come in.
 
-    A batch recounts only the clock hours next to its own pickups and stores only what changed.
+    The table is in buckets of clock hours. A batch recounts only the hours next to its own pickups,
+    and rewrites only the buckets in which a count has changed.
     """
-    table = StoredTable(spark, output_dir, _HIGHEST_COUNT, cluster_by=[PICKUP_TIME, "id"])
+    table = BucketedTable(spark, output_dir, hour_number(PICKUP_TIME), [PICKUP_TIME, "id"])
 
-    def store(arrivals: DataFrame, label: str) -> None:
+    def store(arrivals: DataFrame, batch: int) -> None:
         if not table.exists():
-            table.add(with_trailing_count(arrivals), label)
-        elif not table.has(label):
+            table.load(with_trailing_count(arrivals), batch)
+        elif batch > table.label:
             neighbours = _counted_near(table, arrivals).withColumnRenamed(TRAILING_COUNT, "before")
-            with cached(arrivals.unionByName(neighbours, allowMissingColumns=True)) as context:
-                # At the edge of the context a recount is too low, and so is never stored.
-                risen = F.col(TRAILING_COUNT) > F.coalesce("before", F.lit(0))
-                table.add(with_trailing_count(context).where(risen).drop("before"), label)
+            # At the edge of the context a recount is too low, and so is never stored.
+            risen = F.col(TRAILING_COUNT) > F.coalesce("before", F.lit(0))
+            with (
+                cached(neighbours.unionByName(arrivals, allowMissingColumns=True)) as context,
+                cached(with_trailing_count(context).where(risen).drop("before")) as revised,
+            ):
+                table.upsert(revised, "id", batch)
 
     pickups = read_stream(spark, trips_path, TRIP_SCHEMA, pace).select("id", PICKUP_TIME)
     consume(pickups.where(F.col(PICKUP_TIME).isNotNull()), store, output_dir, pace)
@@ -67,16 +68,16 @@ def run_scoring(
     spark: SparkSession, trips_path: str, models_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append a prediction per arriving trip. Each batch uses the newest model stored by then."""
-    table = StoredTable(spark, output_dir)
+    table = BatchedTable(spark, output_dir)
 
-    def store(arrivals: DataFrame, label: str) -> None:
+    def store(arrivals: DataFrame, batch: int) -> None:
         formula = newest_formula(open_table(spark, models_path))
         if not formula:
             raise ValueError(f"{models_path} holds no model to score with.")
-        table.add(apply_formulas(arrivals, formula), label)
+        table.append(apply_formulas(arrivals, formula), batch)
 
     consume(read_stream(spark, trips_path, UNLABELLED_SCHEMA, pace), store, output_dir, pace)
-    return table.read()
+    return table.read().drop(BATCH)
 
 
 def run_drift_monitor(
@@ -94,10 +95,10 @@ def run_drift_monitor(
     daily = _moments(arrivals.where(F.col(PICKUP_TIME).isNotNull()), "test", "pickup_date")
     report = StoredTable(spark, f"{output_dir}/report")
 
-    def store(days: DataFrame, label: str) -> None:
+    def store(days: DataFrame, batch: int) -> None:
         both = days.join(baseline.read(), "feature", "left")
         gaps = mean_gap().alias("mean_diff"), missing_gap().alias("nan_diff")
-        report.replace(both.select(*days.columns, *gaps), label)
+        report.replace(both.select(*days.columns, *gaps), batch)
 
     consume(daily, store, output_dir, pace, mode="complete")
     return report.read()
@@ -125,7 +126,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_drift_monitor(spark, trips, baseline, scratch_path(spark, "drift"))
 
 
-def _counted_near(table: StoredTable, arrivals: DataFrame) -> DataFrame:
+def _counted_near(table: BucketedTable, arrivals: DataFrame) -> DataFrame:
     """The stored counts of the clock hours in which trips arrived, and of the hours either side."""
     hour = hour_number(PICKUP_TIME)
     hours = (
@@ -136,11 +137,11 @@ def _counted_near(table: StoredTable, arrivals: DataFrame) -> DataFrame:
     )
     first, last, n_hours = hours.agg(F.min("hour"), F.max("hour"), F.count("*")).first()
     begin, end = (hour_start(F.lit(number).cast("bigint")) for number in (first, last))
-    # The plain time range reaches the Parquet scan and skips the files of other periods.
+    # The plain time range reaches the Parquet scan and skips the buckets' other periods.
     in_period = F.col(PICKUP_TIME).between(begin, end + F.expr("INTERVAL 1 HOUR"))
-    counts = table.scan().where(in_period)
-    near = lookup_join(counts, hours, {"hour": hour}, "semi", fixed_bytes(n_hours, 1))
-    return _HIGHEST_COUNT.merge(near)
+    buckets = table.buckets_of(hours.select(hour_start(F.col("hour")).alias(PICKUP_TIME)))
+    counts = table.read_buckets(buckets).where(in_period)
+    return lookup_join(counts, hours, {"hour": hour}, "semi", fixed_bytes(n_hours, 1))
 
 
 def _moments(trips: DataFrame, prefix: str, *groups: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.schema import TABLE_SCHEMAS, TRIP_SCHEMA
-from kerbline.sources.folders import write_file
+from kerbline.sources.folders import OwnFolder
 
 MONDAY = datetime(2016, 1, 4)
 
@@ -85,6 +85,23 @@ def stop_after_commit(table: str = ""):
     return _stop_at_commit(table, committed=True)
 
 
+def run_with_a_stop_after_every_commit(job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """Restart a job until it has nothing left to commit. Returns its result and the stops."""
+    publish_as, n_stops = OwnFolder.publish_as, 0
+
+    def publish_and_stop(folder: OwnFolder, target: str) -> None:
+        publish_as(folder, target)
+        raise OSError("stopped by the test")
+
+    with patch.object(OwnFolder, "publish_as", publish_and_stop):
+        while True:
+            try:
+                return job(), n_stops
+            except (OSError, StreamingQueryException) as error:
+                assert "stopped by the test" in str(error)
+                n_stops += 1
+
+
 @contextmanager
 def run_ahead(spark: SparkSession, data_dir: str, queries: list[Callable], width: int = 6):
     """Yield a function from query to result that also starts the next few queries of the list.
@@ -132,15 +149,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 @contextmanager
 def _stop_at_commit(table: str, committed: bool):
-    def write_marker(spark: SparkSession, path: str) -> None:
-        is_fatal = f"{table}/_commits/" in path
+    publish_as = OwnFolder.publish_as
+
+    def publish_or_stop(folder: OwnFolder, target: str) -> None:
+        is_fatal = f"{table}/_versions/" in target or f"{table}/batch=" in target
         if committed or not is_fatal:
-            write_file(spark, path)
+            publish_as(folder, target)
         if is_fatal:
             raise OSError("stopped by the test")
 
     with (
-        patch("kerbline.sources.commits.write_file", write_marker),
+        patch.object(OwnFolder, "publish_as", publish_or_stop),
         pytest.raises((OSError, StreamingQueryException), match="stopped by the test"),
     ):
         yield

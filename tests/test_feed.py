@@ -1,13 +1,26 @@
 """Merging the feed in batches that repeat, overlap or stop midway."""
 
+from collections import Counter
+
 import pytest
 
+from kerbline.operators.frames import net_sums
+from kerbline.operators.incremental import RunningAggregate
 from kerbline.plans.feed import run_merge, run_refresh
 from kerbline.plans.feed_sql import CURRENT_GROUP_MEANS, MERGED_TRIPS
 from kerbline.schema import FEED_SCHEMA, LABEL
-from kerbline.sources import stored
+from kerbline.sources.stored import BatchedTable, BucketedTable
 from kerbline.sources.tables import load_table, open_table, table_path
-from tests.support import assert_same_rows, message, run_sql, stop_before_commit, trip, write_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    message,
+    run_sql,
+    run_with_a_stop_after_every_commit,
+    stop_before_commit,
+    trip,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -46,13 +59,51 @@ def test_merges_may_stop_overlap_and_repeat(spark, awkward_dir, paths):
         assert_same_rows(run_merge(spark, trips, feed, target), run_sql(MERGED_TRIPS, awkward_dir))
 
 
-def test_refreshes_may_stop_overlap_and_repeat(spark, awkward_dir, paths, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_BATCHES", 3)
+def test_refreshes_may_stop_overlap_and_repeat(spark, awkward_dir, paths):
     trips, half, whole, output = paths
     run_refresh(spark, trips, half, output, n_batches=1)
-    for table in ("changes", "totals"):
+    for table in ("changes", "totals", "versions"):
         with stop_before_commit(table):
             run_refresh(spark, trips, whole, output, n_batches=2)
     for _ in range(2):
         means = run_refresh(spark, trips, whole, output, n_batches=1)
         assert_same_rows(means, run_sql(CURRENT_GROUP_MEANS, awkward_dir))
+
+
+def test_totals_survive_a_stop_after_every_write_of_twenty_batches(spark, tmp_path):
+    """Each batch corrects one of three trips, perhaps too late, and repeats an earlier message."""
+    sent = [message(n, n * 7 % 21, trip(n % 3, trip_duration=n % 4)) for n in range(21)]
+
+    def versions(*numbers: int):
+        rows = frame(spark, [sent[number] for number in numbers], FEED_SCHEMA)
+        return rows.select("id", "received_at", "message_id", LABEL)
+
+    def tally(changes):
+        return net_sums(changes.select(LABEL, "sign"), [LABEL])
+
+    def resume():
+        aggregate = RunningAggregate(spark, str(tmp_path), lambda: versions(0), tally, [LABEL])
+        for number in range(1 + len(BatchedTable(spark, f"{tmp_path}/changes").batches()), 21):
+            aggregate.apply(versions(number, number // 2))
+        return aggregate.totals.read()
+
+    totals, n_stops = run_with_a_stop_after_every_commit(resume)
+    latest = {m["id"]: m[LABEL] for m in sorted(sent, key=lambda m: m["received_at"])}
+    assert n_stops == 2 + 3 * 20
+    assert dict(totals.collect()) == Counter(latest.values())
+
+
+def test_a_small_batch_reads_only_the_bucket_of_its_trip(spark, tmp_path, monkeypatch):
+    trips = write_rows(tmp_path / "trips", [trip(number) for number in range(200)])
+    feed = write_rows(tmp_path / "feed", [message(1, 0, trip(5, 60))], FEED_SCHEMA)
+    read_buckets, n_read = BucketedTable.read_buckets, []
+
+    def read_and_count(table, buckets):
+        n_read.append(read_buckets(table, buckets).count())
+        return read_buckets(table, buckets)
+
+    monkeypatch.setattr(BucketedTable, "read_buckets", read_and_count)
+    means = run_refresh(spark, trips, feed, str(tmp_path / "out"), n_batches=1)
+    by_hour = means.where("key_name = 'pickup_hour'").select("key_value", "n_trips")
+    assert dict(by_hour.collect()) == {"0": 199, "1": 1}
+    assert 0 < max(n_read) < 25

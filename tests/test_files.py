@@ -15,6 +15,7 @@ from kerbline.plans.ingestion import run_ingestion
 from kerbline.schema import TRIP_SCHEMA
 from kerbline.sources.csv_exports import read_lines
 from kerbline.sources.tables import load_table, open_table, read_trips, table_path
+from kerbline.streaming.runner import Pace
 from kerbline.streaming.trips import run_speed_profile
 from tests.support import assert_same_rows, column, run_sql, sql_setting, stop_before_commit
 
@@ -69,7 +70,7 @@ def test_ingestion_survives_a_stop_and_takes_each_file_once(spark, awkward_dir,
     rejected = f"""WITH {ingestion_sql.CHECKED_LINES}
         SELECT file_name, line_no, line_text, outcome
         FROM checked WHERE outcome NOT IN ('accepted', 'blank')"""
-    quarantine = without_folders(open_table(spark, f"{output}/quarantine"))
+    quarantine = without_folders(open_table(spark, f"{output}/quarantine").drop("batch"))
     assert_same_rows(quarantine, run_sql(rejected, awkward_dir))
 
 
@@ -83,14 +84,31 @@ def test_ingestion_reads_only_the_files_that_are_new(spark, tmp_path):
         assert column(run_ingestion(spark, str(exports), output), "id") == ["a", "b"]
 
 
-def test_a_backlog_in_nested_folders_is_ingested_in_portions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("kerbline.sources.tables.FILES_PER_PORTION", 2)
+def test_ingestion_reads_none_of_its_trips_and_waits_for_empty_files(spark, tmp_path):
+    exports, output = tmp_path / "in", tmp_path / "out"
+    exports.mkdir()
+    assert run_ingestion(spark, str(exports), str(output)).isEmpty()
+    (exports / "first.csv").write_text("id\na\n")
+    (exports / "second.csv").touch()
+    run_ingestion(spark, str(exports), str(output))
+    # Corrupted on purpose, so that any read of the ingested trips fails.
+    contents = {path: path.read_bytes() for path in output.glob("trips/batch=0/*.parquet")}
+    assert [path.write_bytes(b"unreadable") for path in contents]
+    (exports / "second.csv").write_text("id\nb\n")
+    run_ingestion(spark, str(exports), str(output))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert column(open_table(spark, f"{output}/trips"), "id") == ["a", "b"]
+
+
+def test_a_backlog_in_nested_folders_is_ingested_in_portions(spark, tmp_path):
     exports, output = str(tmp_path / "in"), tmp_path / "out"
     for depth, name in enumerate("abcde"):
         folder = Path(exports, *["sub"] * depth)
         folder.mkdir()
         (folder / f"{name}.csv").write_text(f"id\n{name}\n")
-    assert column(run_ingestion(spark, exports, str(output)), "id") == list("abcde")
+    assert column(run_ingestion(spark, exports, str(output), Pace(2)), "id") == list("abcde")
+    assert len(list(output.glob("trips/batch=*"))) == 3
     assert column(read_trips(spark, exports), "id") == list("abcde")
     assert {path.name for path in output.iterdir()} == {"files", "quarantine", "trips"}
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kerbline.operators import joins
-from kerbline.operators.versions import latest_versions, upserted
+from kerbline.operators.versions import latest_versions
 from kerbline.plans import exploration, features, feed, ingestion, linear_models, selections
 from kerbline.schema import FEED_SCHEMA, TRIP_SCHEMA
 from kerbline.sources.csv_exports import Exports
@@ -72,15 +72,15 @@ def test_versions_are_thinned_before_they_are_shuffled(spark, small_dir):
 
 
 def test_a_small_feed_leaves_other_trips_unwritten_and_unshuffled(spark, small_dir, tmp_path):
-    known = [row.id for row in load_table(spark, small_dir, "trips").take(5)]
-    messages = [message(n, 0, trip(n, id=key)) for n, key in enumerate([*known, *"abcde"])]
+    known = load_table(spark, small_dir, "trips").first().id
+    messages = [message(n, 0, trip(n, id=key)) for n, key in enumerate([known, "unknown"])]
     path, target = write_rows(tmp_path / "feed", messages, FEED_SCHEMA), str(tmp_path / "target")
     merged = feed.run_merge(spark, table_path(small_dir, "trips"), path, target)
-    assert re.search(r"BroadcastHashJoin.*LeftAnti", plan_of(merged))
-    stored = StoredTable(spark, target)
-    written = stored.last_batch()[1].groupBy("outcome").count().collect()
-    assert dict(written) == {"updated": 5, "inserted": 5}
-    assert "PushedFilters: [In(id" in plan_of(upserted(stored.scan(), spark.read.parquet(path)))
+    assert not re.findall("Join|Exchange|Window", plan_of(merged))
+    changed = merged.where("outcome != 'kept'").groupBy("outcome").count().collect()
+    assert dict(changed) == {"updated": 1, "inserted": 1}
+    rewritten = ["/content1-" in bucket for bucket in StoredTable(spark, target).paths()]
+    assert 1 <= sum(rewritten) <= 2 < len(rewritten)
 
 
 def test_the_period_of_a_batch_reaches_the_scan(spark, small_dir):

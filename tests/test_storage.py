@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbline.operators.incremental import RunningTotals
 from kerbline.sources import folders, stored
-from kerbline.sources.commits import CommitLog
-from kerbline.sources.stored import StoredTable, Summed, publish
+from kerbline.sources.pointer import Version
+from kerbline.sources.stored import BatchedTable, BucketedTable, StoredTable, publish
 from kerbline.sources.tables import open_table
 from tests.support import column, stop_before_commit
 
@@ -20,7 +22,7 @@ def test_a_failed_write_leaves_the_earlier_table_and_a_rerun_supersedes_both(spa
         publish(spark.range(100), path)
     assert column(open_table(spark, path), "id") == [0, 1]
     assert column(publish(spark.range(5, 7), path), "id") == [5, 6]
-    assert len(CommitLog(spark, path).unused_paths()) == 2
+    assert len(StoredTable(spark, path).unused_paths()) == 2
 
 
 def test_nothing_that_was_in_the_output_path_is_removed(spark, tmp_path):
@@ -31,36 +33,60 @@ def test_nothing_that_was_in_the_output_path_is_removed(spark, tmp_path):
     for size in range(4):
         table.replace(spark.range(size))
     assert before <= set(tmp_path.rglob("*"))
-    assert len(CommitLog(spark, str(tmp_path)).unused_paths()) == 2
+    assert len(StoredTable(spark, str(tmp_path)).unused_paths()) == 2
 
 
-def test_batches_are_folded_and_their_labels_remembered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_BATCHES", 3)
-    for number in [0, 1, 2, 2, 3, 4, 5, 0]:
-        totals = StoredTable(spark, str(tmp_path), Summed(["id"]), cluster_by=["id"])
-        totals.add(spark.range(number + 1).selectExpr("id", "1L AS n"), f"batch{number}")
-    assert column(open_table(spark, str(tmp_path)), "n") == [6, 5, 4, 3, 2, 1]
-    assert len(CommitLog(spark, str(tmp_path)).live()) <= 3
+def test_the_last_of_many_versions_is_found_and_a_second_writer_is_refused(spark, tmp_path):
+    output = StoredTable(spark, str(tmp_path))
+    for number in range(20):
+        rival = StoredTable(spark, str(tmp_path))
+        output.point_to(Version(number, []))
+        assert StoredTable(spark, str(tmp_path)).label == number
+    with pytest.raises(OSError, match="could not be renamed"):
+        rival.point_to(Version("late", []))
 
 
-def test_a_long_run_keeps_few_markers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_BATCHES", 2)
-    monkeypatch.setattr("kerbline.sources.commits.KEPT_MARKERS", 1)
-    StoredTable(spark, str(tmp_path)).add(spark.range(1))
-    table = StoredTable(spark, str(tmp_path))
-    for number in range(1, 8):
-        table.add(spark.range(number, number + 1), f"batch{number}")
-    assert len(list(tmp_path.glob("_commits/0*"))) <= 6
-    assert StoredTable(spark, str(tmp_path)).has("batch7")
-    assert column(open_table(spark, str(tmp_path)), "id") == list(range(8))
+def test_totals_take_each_batch_once_and_forget_keys_that_cancel_out(spark, tmp_path):
+    for batch, sign in [(0, 1), (1, 1), (2, 1), (2, 1), (3, -1), (0, 1)]:
+        totals = RunningTotals(spark, str(tmp_path), ["id"])
+        totals.add(spark.range(batch + 1).selectExpr("id", f"{sign}L AS n"), batch)
+    assert dict(open_table(spark, str(tmp_path)).collect()) == {0: 2, 1: 1, 3: -1}
 
 
-def test_an_unwritten_table_and_an_unsafe_label_are_refused(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+def test_a_change_rewrites_only_its_buckets_and_leaves_plain_parquet(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), F.col("id"), ["id"], min_buckets=4)
+    table.load(spark.range(100).selectExpr("id", "'old' AS age"))
+    before = table.paths()
+    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS age"), "id")
+    assert len(set(table.paths()) - set(before)) == 1
+    rows = spark.read.parquet(*table.paths())
+    assert column(rows, "age") == ["old"] * 7 + ["new"] + ["old"] * 92
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_BUCKET_BYTES", 8000)
+    table = BucketedTable(spark, str(tmp_path), F.col("id"), ["id"], min_buckets=1)
+    table.load(spark.range(10))
+    table.upsert(spark.range(5, 3000), "id", "grown")
+    table.upsert(spark.range(2990, 3010), "id", "after")
+    assert len(table.paths()) > 4
+    assert column(open_table(spark, str(tmp_path)), "id") == list(range(3010))
+
+
+def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path))
+    table.append(spark.range(2), 0)
+    with stop_before_commit():
+        table.append(spark.range(2, 4), 1)
+    assert column(spark.read.parquet(str(tmp_path)), "id") == [0, 1]
+    for _ in range(2):
+        table.append(spark.range(2, 4), 1)
+    assert column(spark.read.parquet(str(tmp_path)), "batch") == [0, 0, 1, 1]
+
+
+def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        table.read()
-    with pytest.raises(ValueError, match="label"):
-        table.add(spark.range(1), "../elsewhere")
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_a_fingerprint_notices_an_edit_of_the_same_size_deep_in_a_folder(spark, tmp_path):

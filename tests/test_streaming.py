@@ -1,5 +1,7 @@
 """Streams end in the same tables however their input is batched, ordered and interrupted."""
 
+import os
+import shutil
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.schema import FEED_SCHEMA, LABEL, UNLABELLED_SCHEMA
-from kerbline.sources import stored
 from kerbline.sources.stored import StoredTable, publish
 from kerbline.sources.tables import load_table, open_table, read_trips, table_path
 from kerbline.streaming import feed, feed_sql, trips, trips_sql
@@ -21,6 +22,8 @@ from tests.support import (
     column,
     message,
     run_sql,
+    run_with_a_stop_after_every_commit,
+    sql_setting,
     stop_after_commit,
     stop_before_commit,
     trip,
@@ -52,8 +55,7 @@ every_stream = pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: str
 
 
 @every_stream
-def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, monkeypatch, stream):
-    monkeypatch.setattr(stored, "MAX_BATCHES", 2)
+def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, stream):
     rows = pq.read_table(table_path(awkward_dir, stream.source))
     parts = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     (tmp_path / "in").mkdir()
@@ -84,11 +86,37 @@ def test_a_late_trip_revises_only_the_counts_of_its_own_hour(spark, tmp_path):
     minutes = [-200, -70, -15, 40, 70, 100, 200]
     write_rows(tmp_path / "in" / "first", [trip(n, minute) for n, minute in enumerate(minutes)])
     trips.run_trailing_counts(spark, source, output)
+    before = StoredTable(spark, output).paths()
     write_rows(tmp_path / "in" / "late", [trip(9, 20)])
     trips.run_trailing_counts(spark, source, output)
     assert column(open_table(spark, output), "count_60min") == [1, 1, 2, 3, 3, 2, 1, 2]
-    _, revisions = StoredTable(spark, output).last_batch()
-    assert column(revisions, "id") == ["id00003", "id00004", "id00009"]
+    rewritten = spark.read.parquet(*set(StoredTable(spark, output).paths()) - set(before))
+    assert column(rewritten, "id") == ["id00003", "id00004", "id00005", "id00009"]
+
+
+def test_zone_counts_survive_a_stop_after_every_write(spark, awkward_dir, tmp_path):
+    """Three trips move from hour to hour, in messages that also come late and twice."""
+    received = np.random.default_rng(3).permutation(20).tolist()
+    messages = [message(n, at, trip(n % 3, 60 * (n % 4))) for n, at in enumerate(received)]
+    for number, sent in enumerate(messages):
+        delivered = [sent, messages[number // 2], message(100 + number, 0, trip(100 + number))]
+        write_rows(tmp_path / "trip_feed.parquet" / f"{number}.parquet", delivered, FEED_SCHEMA)
+    zones = shutil.copy(table_path(awkward_dir, "zone_centers"), tmp_path)
+    paths = table_path(tmp_path, "trip_feed"), zones, str(tmp_path / "out")
+    with sql_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        counts, n_stops = run_with_a_stop_after_every_commit(
+            lambda: feed.run_zone_counts(spark, *paths, Pace(files_per_batch=1))
+        )
+    assert n_stops == 20
+    assert_same_rows(counts, run_sql(feed_sql.HOURLY_ZONE_COUNTS, str(tmp_path)))
+
+
+def test_a_file_that_is_far_older_than_the_others_is_not_passed_over(spark, tmp_path):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    write_rows(source / "new", [trip(0)])
+    trips.run_speed_profile(spark, str(source), output)
+    os.utime(write_rows(source / "restored", [trip(1)]), (10**9, 10**9))
+    assert trips.run_speed_profile(spark, str(source), output).first().n_trips == 2
 
 
 def test_a_newer_model_scores_the_trips_that_come_after_it(spark, awkward_dir, tmp_path):
@@ -118,7 +146,7 @@ def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp
         try:
             for number in range(2):
                 Path(write_rows(tmp_path / "staged", [trip(number)])).rename(source / str(number))
-                while not StoredTable(spark, output).has(f"batch{number}"):
+                while StoredTable(spark, output).label != number:
                     assert time.monotonic() < deadline
                     time.sleep(0.1)
         finally:
