@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans import (
+    backtest,
     cleaning,
     exploration,
     features,
@@ -47,6 +48,7 @@ COMMANDS = {
     "evaluate": training.run_evaluation,
     "study": study.run_study,
     "tune": tuning.run_tuning,
+    "backtest": backtest.run_backtest,
     "predict": study.run_prediction,
     "merge": feed.run_merge,
     "refresh": feed.run_refresh,
