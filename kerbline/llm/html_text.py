@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,9 +13,15 @@ from kerbline.llm import html_tree
 from kerbline.llm.batches import prepare_tasks
 from kerbline.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, SECTIONS, Element
 
-# Longer lines and further columns are kept whole but not aligned, so padding cannot swamp a page.
-MAX_COLUMN_WIDTH = 80
-MAX_ALIGNED_COLUMNS = 32
+# The page is as wide as a very wide screen, so that padding cannot outgrow the text without bound.
+# A line that is wider than a column may be has the next cell begin below it, in its own column.
+MAX_COLUMN_WIDTH = 200
+# Columns that would begin further right continue on a line of their own, from the left.
+MAX_LINE_WIDTH = 2000
+# Lists and quotes that are nested more deeply are indented no further.
+MAX_INDENT = 80
+# The most columns that a cell can span, by the HTML standard.
+MAX_COLSPAN = 1000
 
 _SET_APART = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _ON_OWN_LINE = BLOCKS | {"caption", "optgroup", "option", "textarea", "tr"}
@@ -32,7 +39,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Scripts, styles, the head, comments and elements hidden by attribute or inline style are left
     out. Blocks start a line, and paragraphs and headings stand between blank ones. List items get
     bullets or numbers and are indented, table cells line up in columns, and `pre` keeps its
-    spacing.
+    spacing. No text is cut or wrapped: cells that do not fit beside one another continue in their
+    columns on the next line, and indentation stops growing at `MAX_INDENT`.
 
     A null page gives null, and an empty one the empty text. Pages of any length or depth are
     rendered whole, however broken their markup. Rows are rendered one by one, repeated or not.
@@ -138,8 +146,8 @@ class _Canvas:
 
     def _draw_indented(self, element: Element, marker: str, verbatim: bool) -> _Drawing:
         depth = len(self._indent)
-        self._indent += " " * len(marker)
-        self._first_indent += marker
+        self._indent = " " * min(depth + len(marker), MAX_INDENT)
+        self._first_indent = self._first_indent[:MAX_INDENT] + marker
         yield from self.draw_children(element, verbatim)
         self._indent, self._first_indent = self._indent[:depth], self._first_indent[:depth]
 
@@ -194,44 +202,57 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 def _grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[tuple[int, int, list[str]]]]:
     """Per row, each cell's first column, the column after its last, and its lines."""
-    grid, busy_until = [], [0] * (MAX_ALIGNED_COLUMNS + 1)
+    # Per column in which a cell of several rows begins: the row and the column after that cell.
+    grid, tall_cells = [], {}
     for number, cells in enumerate(rows):
         grid.append([])
         column = 0
         for cell, lines in cells:
-            while busy_until[column] > number:
-                column += 1
-            end = min(column + max(1, _number(cell, "colspan", 1)), MAX_ALIGNED_COLUMNS)
-            busy_until[column:end] = [number + _number(cell, "rowspan", 1)] * (end - column)
+            while column in tall_cells and tall_cells[column][0] > number:
+                column = tall_cells[column][1]
+            end = column + min(max(1, _number(cell, "colspan", 1)), MAX_COLSPAN)
+            if (n_rows := _number(cell, "rowspan", 1)) > 1:
+                tall_cells[column] = number + n_rows, end
             grid[-1].append((column, end, lines))
             column = end
     return grid
 
 
+def _column_starts(grid: list[list[tuple[int, int, list[str]]]]) -> dict[int, tuple[int, int]]:
+    """Per column, the band of lines that it lies in and its offset there.
+
+    A column starts two spaces after the widest cell that ends before it.
+    """
+    ending = defaultdict(set)
+    for row in grid:
+        for column, end, lines in row:
+            widths = [width for width in map(_width, lines) if width <= MAX_COLUMN_WIDTH]
+            ending.setdefault(column, set())
+            ending[end].add((column, max(widths, default=0) + 2 * bool(lines)))
+    starts, start = {}, (0, 0)
+    for column, cells in sorted(ending.items()):
+        start = max([start, *((starts[at][0], starts[at][1] + width) for at, width in cells)])
+        starts[column] = start = start if start[1] <= MAX_LINE_WIDTH else (start[0] + 1, 0)
+    return starts
+
+
 def _aligned(grid: list[list[tuple[int, int, list[str]]]]) -> list[str]:
-    """A column starts two spaces after the widest cell that ends before it."""
     if all(column == 0 for row in grid for column, _, _ in row):
         return [line for row in grid for _, _, lines in row for line in lines]
-    offsets = [0] * (MAX_ALIGNED_COLUMNS + 1)
-    spans = {
-        (column, end, min(MAX_COLUMN_WIDTH, max(map(_width, lines))))
-        for row in grid
-        for column, end, lines in row
-        if lines and column < end
-    }
-    for column, end, width in sorted(spans):
-        offsets[end:] = [max(offset, offsets[column] + width + 2) for offset in offsets[end:]]
-    drawn = []
+    starts, drawn = _column_starts(grid), []
     for row in grid:
-        height = max((len(lines) for _, _, lines in row), default=0)
-        parts, used = [[] for _ in range(height)], [0] * height
+        # The cells that stand side by side begin at line `top`, and have `used` so much of each.
+        top, used, last_band = len(drawn), [], 0
         for column, _, lines in row:
+            band, offset = starts[column]
+            if band != last_band or any(n and n + 2 > offset for n in used[: len(lines)]):
+                top, used, last_band = len(drawn), [], band
+            used += [0] * (len(lines) - len(used))
+            drawn += ([] for _ in range(top + len(used) - len(drawn)))
             for number, line in enumerate(lines):
-                padding = max(offsets[column] - used[number], 2 if used[number] else 0)
-                parts[number] += " " * padding, line
-                used[number] += padding + _width(line)
-        drawn += map("".join, parts)
-    return drawn
+                drawn[top + number] += " " * (offset - used[number]), line
+                used[number] = offset + _width(line)
+    return list(map("".join, drawn))
 
 
 def _width(line: str) -> int:

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 
 
@@ -36,6 +36,7 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPE | LISTS),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
+    "table": ({"table"}, CELLS | {"caption", "template"}),
     "tr": (CELLS | {"caption", "colgroup", "tr"}, _TABLE_SCOPE),
     **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, _SCOPE | {"dl"})),
     **dict.fromkeys(["rp", "rt"], ({"rp", "rt"}, {"ruby"})),
@@ -52,6 +53,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_ZERO = re.compile(r"\+?(0++\.?0*+|\.0++)%?|-[0-9.]++%?")
 _OVERSIZED_REFERENCE = re.compile(r"&#\d{99,};?")
 
 
@@ -67,25 +69,28 @@ class Element:
 def parse(page: str) -> Element:
     """The tree of a page's visible elements and text, with omitted tags filled in."""
     builder = _TreeBuilder()
-    for text, is_end, tag, attributes in _tokens(page):
+    for text, is_end, tag, attributes in _tokens(page, builder.is_current):
         if text:
             builder.add_text(text)
         if is_end:
             builder.end(tag)
         elif tag:
             builder.start(tag, attributes)
-    return builder.root
+    return Element("body") if builder.is_page_hidden else builder.root
 
 
-def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each tag with the text before it. Comments and declarations have no tag name."""
+def _tokens(page: str, is_current: Callable[[str], bool]) -> Iterator[tuple[str, bool, str, str]]:
+    """Each tag with the text before it. Comments and declarations have no tag name.
+
+    Raw text follows only a tag that has left its element open, as `<title/>` in SVG does not.
+    """
     position = 0
     while match := _MARKUP.search(page, position):
         slash, tag, attributes = match.groups("")
         tag = tag.lower()
         yield _unescape(page[position : match.start()]), bool(slash), tag, attributes
         position = match.end()
-        if tag in RAW_TEXT and not slash:
+        if tag in RAW_TEXT and not slash and is_current(tag):
             end = _RAW_ENDS[tag].search(page, position).start()
             content, position = page[position:end], end
             yield _unescape(content) if tag == "textarea" else content, False, "", ""
@@ -100,28 +105,37 @@ class _TreeBuilder:
     """A hidden element is opened like any other, but never attached to its parent."""
 
     def __init__(self):
-        self.root = Element("body")
+        self.root, self.is_page_hidden = Element("body"), False
         # An element that ends before those inside it leaves a gap, so that they keep their depths.
         self._stack: list[Element | None] = [self.root]
         # The depths at which each tag is open. Searching the stack would make deep pages slow.
         self._depths: dict[str, list[int]] = {}
 
+    def is_current(self, tag: str) -> bool:
+        return self._stack[-1].tag == tag
+
     def add_text(self, text: str) -> None:
-        if self._stack[-1].is_visible:
+        if self._stack[-1].is_visible and not _is_folded(self._stack[-1]):
             self._stack[-1].children.append(text)
 
     def start(self, tag: str, source: str = "") -> None:
+        if tag in ("html", "body"):
+            self.is_page_hidden |= _is_hidden(_element(tag, source, self.root))
         if tag in ("html", "head", "body") or self._is_stray(tag):
             return
         if tag in _IMPLIED_ENDS:
             self._close_outermost(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS and "p" in self._depths:
             self._close_outermost({"p"}, _SCOPE)
+        if tag in _TABLE_PARTS and tag != "table":
+            # Other elements between the parts of a table end where the next part begins.
+            self._close_from(self._innermost(_TABLE_SCOPE | SECTIONS | {"tr"}) + 1)
         if tag in CELLS and self._stack[-1].tag != "tr":
             self.start("tr")
         parent = self._stack[-1]
         element = _element(tag, source, parent)
-        if not _is_hidden(element):
+        is_folded_away = _is_folded(parent) and (tag != "summary" or bool(parent.children))
+        if not is_folded_away and not _is_hidden(element):
             parent.children.append(element)
         in_foreign = tag in ("svg", "math") or "svg" in self._depths or "math" in self._depths
         if tag not in VOID and not (source.endswith("/") and in_foreign):
@@ -186,11 +200,16 @@ def _element(tag: str, source: str, parent: Element) -> Element:
     return element
 
 
+def _is_folded(element: Element) -> bool:
+    """Whether the element shows nothing but its summary."""
+    return element.tag == "details" and "open" not in element.attributes
+
+
 def _is_hidden(element: Element) -> bool:
     return (
         element.tag in UNRENDERED
         or "hidden" in element.attributes
         or element.style.get("display") == "none"
-        or element.style.get("opacity") == "0"
+        or bool(_ZERO.fullmatch(element.style.get("opacity", "")))
         or (element.tag == "dialog" and "open" not in element.attributes)
     )

@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import pytest
@@ -10,6 +11,15 @@ from kerbline.operators.frames import small_frame
 from tests.llm.corpora import PAGES, by_id, with_clashing_columns
 
 TAGS = st.from_regex("</?(p|b|a|div|ul|ol|li|dd|table|tbody|tr|td|pre|br|h1)>", fullmatch=True)
+ELEMENTS = ["div", "b", "pre", "blockquote", "ul li", "dl dd", "table tr td", "table caption"]
+TREES = st.recursive(
+    st.none(),
+    lambda inner: st.tuples(
+        st.sampled_from(ELEMENTS),
+        st.sampled_from(["", "", "", "hidden", "style=display:none"]),
+        st.lists(inner, max_size=4),
+    ),
+)
 RENDERINGS = {
     "spacing": (
         "<h1>T</h1><p> a\n <b> b</b>c <p>d<div>e</div><div>f</div>",
@@ -56,6 +66,15 @@ RENDERINGS = {
     "stray content": ("<table><tr><td>a</td>b</tr></table><td>c</td></div>d", "b\na\n\ncd"),
     "options": ("<select><option>a<option>b</select>", "a\nb"),
     "svg": ("<svg><title>t</title><defs/><text>a</text></svg>b", "ab"),
+    "icons": ("<p>a</p><svg><title/><style/><path d='x'/></svg><p>b</p>", "a\n\nb"),
+    "unclosed table": ("<table><tr><td>a</td></tr><table><tr><td>b</table>z", "a\n\nb\n\nz"),
+    "wrapped cell": ("<table><form><tr><td>c</td><font><td>d</td></font></tr></table>", "c  d"),
+    "hidden body": ("<body hidden><p>a", ""),
+    "details": (
+        "<details>a<summary>b</summary><p>c</details><details open><summary>d</summary>e",
+        "b\nd\ne",
+    ),
+    "opacity": ("<i style=opacity:0.0>a</i><i style=opacity:0%>b</i><i style=opacity:.05>c", "c"),
     "misnested": ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
     "cut short": ("a<p>b<a href='c", "a\n\nb"),
 }
@@ -87,6 +106,39 @@ def test_unclosed_tags_before_a_page_change_nothing(page, text, depth):
     assert render("<font>" * depth + page) == text
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(TREES)
+def test_well_formed_markup_shows_the_words_of_a_plain_walk_in_their_order(tree):
+    numbers, shown = itertools.count(), []
+
+    def written(node, is_hidden: bool) -> str:
+        if node is None:
+            word = f"w{next(numbers)}"
+            shown.extend([] if is_hidden else [word])
+            return f" {word} "
+        tags, attribute, children = node
+        inner = "".join(written(child, is_hidden or bool(attribute)) for child in children)
+        for tag in reversed(tags.split()):
+            inner = f"<{tag} {attribute}>{inner}</{tag}>"
+        return inner
+
+    assert re.findall(r"w\d+", render(written(tree, False))) == shown
+
+
+@pytest.mark.parametrize(("n_columns", "width"), [(2, 120), (2, 5000), (40, 9), (900, 9)])
+def test_wide_cells_and_many_columns_stay_aligned(n_columns, width):
+    rows = [[f"c{n}:".ljust(size, "x") for n in range(n_columns)] for size in (width, 0)]
+    text = render("<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows))
+    assert text.split() == [*rows[0], *rows[1]]
+    places = {(m[0], m.start()) for line in text.split("\n") for m in re.finditer(r"c\d+:", line)}
+    assert len(places) == n_columns
+
+
+def test_the_text_of_deeply_nested_lists_grows_in_proportion():
+    text = render("<ul><li>x" * 50_000)
+    assert text.count("* x") == 50_000 and len(text) < 100 * 50_000
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>a"), (1, "u", None), (2, "u", ""), (3, "u", "b"), (3, "u", "b")]
     pages = with_clashing_columns(small_frame(spark, rows, PAGES)).selectExpr("*", "1 AS text")
