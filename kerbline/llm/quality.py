@@ -27,7 +27,7 @@ def judge_quality(
     docs: DataFrame,
     max_distance: float = 6.0,
     support: float = 0.75,
-    min_peers: int = 50,
+    prior_rows: float = 20,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -36,8 +36,9 @@ def judge_quality(
     A document fails the base rules with fewer than `min_words` words, or if more than
     `max_repeat_percent` of them lie in three-word windows that it repeats. The others are measured
     by the Mahalanobis `distance` of six statistics from a minimum-covariance-determinant fit to all
-    of their language and source, and are kept up to `max_distance`. With fewer than `min_peers`
-    such peers the language's fit is used, then that of the corpus; with none, the document stays.
+    of their language and source, and are kept up to `max_distance`. That fit is shrunk towards the
+    language's, and the language's towards that of the corpus, as if the wider fit were `prior_rows`
+    further documents. So a small source is judged mostly like its language, with no step in size.
 
     A null text has no words. Texts count whole, whatever their length. A null `lang` or `source` is
     a value like any other. Every row counts, whatever its id, and repeated rows get equal results.
@@ -51,7 +52,7 @@ def judge_quality(
     with Workspace() as work:
         measured = work.store(measured, "statistics")
         points = measured.where("NOT base_failed").withColumn("cohort", F.explode(cohorts))
-        fits = broadcast_if_small(work.store(model.fit(points, min_peers, work), "best-fits"))
+        fits = broadcast_if_small(work.store(model.fit(points, 1, work), "best-fits"))
 
         measured = measured.withColumn("peers", _cohort("lang", "source"))
         groups = measured.groupBy("peers", "lang", "source").agg(F.count("*").alias("n_rows"))
@@ -59,13 +60,13 @@ def judge_quality(
             groups.select("peers", "n_rows", F.posexplode(cohorts).alias("breadth", "cohort"))
             .join(fits, "cohort")
             .groupBy("peers", "n_rows")
-            .agg(*(F.min_by(name, "breadth").alias(name) for name in ("centre", "precision")))
+            .agg(*(_shrunk(name, prior_rows).alias(name) for name in ("centre", "precision")))
         )
         nearest = work.store(nearest, "peer-fits")
         judged = join_counted(measured, nearest, "peers", F.col("row_key"), "left")
         passed = ~F.col("base_failed")
         judged = judged.withColumn("distance", F.when(passed, F.sqrt(model.squared_distance())))
-        kept = (passed & F.coalesce(F.col("distance") <= max_distance, F.lit(True))).alias("kept")
+        kept = (passed & (F.col("distance") <= max_distance)).alias("kept")
         result = judged.select("doc_id", *COUNTS, "base_failed", kept, "distance", "row_key")
         return materialize(result, "quality")
 
@@ -75,6 +76,17 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     return without_rows(docs, judge_quality(docs, **settings).where("NOT kept"))
 
 
+def _shrunk(name: str, prior_rows: float) -> Column:
+    """An aggregate: an array of the widest cohort's fit, moved towards each narrower one's."""
+    fits = F.sort_array(F.collect_list(F.struct("breadth", "n_points", name)), asc=False)
+
+    def narrowed(wider: Column, fit: Column) -> Column:
+        trust = fit["n_points"] / (fit["n_points"] + prior_rows)
+        return F.zip_with(wider, fit[name], lambda old, own: old + trust * (own - old))
+
+    return F.aggregate(fits, fits[0][name], narrowed)
+
+
 def _cohort(*columns: str) -> Column:
     """A name for the documents that agree in some columns, nulls included."""
     values = [F.col(name).cast("string") for name in columns]

@@ -49,7 +49,8 @@ class RobustFit:
         while not steps or not unsettled.isEmpty():
             steps.append(work.store(self._concentrate(points, unsettled), "fits"))
             unsettled = steps[-1].where(F.col("gain") > TOLERANCE).drop("gain")
-        best = F.min(F.struct("log_det", "centre", "precision")).alias("best")
+        fit = F.struct("log_det", "centre", "precision", F.col("n_rows").alias("n_points"))
+        best = F.min(fit).alias("best")
         return reduce(DataFrame.union, steps).groupBy("cohort").agg(best).select("cohort", "best.*")
 
     def squared_distance(self) -> Column:

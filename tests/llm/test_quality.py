@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,29 @@ def test_a_fit_ignores_a_fifth_of_outliers(spark, no_broadcasts):
     assert distances[:4000].max() < distances[4000:].min()
 
 
+def test_a_fit_has_the_least_determinant_of_all_subsets(spark):
+    draw = np.random.default_rng(1)
+    inliers = draw.multivariate_normal([0, 0], [[1, 0.95], [0.95, 1]], 13)
+    points = np.vstack([inliers, [[1, -1], [-1.2, 1], [5, 9]]]).round(2)
+    rows = [("only", n, *point) for n, point in enumerate(points)]
+    table = small_frame(spark, rows, "cohort string, row_key long, x double, y double")
+    with Workspace() as work:
+        [fit] = RobustFit(dict.fromkeys("xy", 1e-4)).fit(table, 1, work).collect()
+    subsets = map(np.array, combinations(points, 12))
+    best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+    np.testing.assert_allclose(fit.centre, best.mean(axis=0))
+
+
+def test_distances_change_smoothly_with_the_size_of_a_source(spark):
+    sizes, table = range(2, 62, 4), prose("table", 80).replace(" ", " | ")
+    rows = [(prose(n, 100), "news") for n in range(2000)]
+    rows += [(table, f"source {size}") for size in sizes for _ in range(size)]
+    docs = small_frame(spark, [(n, t, "en", s, 0) for n, (t, s) in enumerate(rows)], DOCUMENTS)
+    distances = np.take(by_id(judge_quality(docs), "distance"), 1999 + np.cumsum(sizes))
+    ratios = distances[1:] / distances[:-1]
+    assert distances[0] > 6 > distances[-1] and ((0.8 < ratios) & (ratios < 1)).all()
+
+
 def test_what_is_an_outlier_depends_on_the_source(spark):
     def table_of(seed) -> str:
         return prose(seed, 80).replace(" ", " | ")
@@ -71,7 +96,7 @@ def test_odd_rows_and_the_limits_of_the_base_rules(spark):
     judged = judge_quality(docs)
     assert by_id(judged, *COUNTS)[:3] == [(6, 8, 2, 1, 6), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0)]
     assert by_id(judged, "kept") == [False] * 5 + [True, True, False]
-    assert set(by_id(judged, "distance")) == {None}
+    assert judged.where("base_failed != isnull(distance)").isEmpty()
     kept = drop_low_quality(docs)
     assert (kept.columns, by_id(kept, "doc_id")) == (docs.columns, [4, 5])
 
