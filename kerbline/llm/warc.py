@@ -6,6 +6,7 @@ neither a row nor a task's memory. Tasks open archives through PyArrow's file sy
 
 import gzip
 import io
+import re
 import string
 import uuid
 import zlib
@@ -112,7 +113,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(location)
+        system, base = FileSystem.from_uri(arrow_uri(location))
         system.create_dir(base)
         waiting = (parts for _, parts in groupby(_rows(batches), itemgetter("record_id")))
         for number, first in zip(count(), waiting):
@@ -234,8 +235,13 @@ def _write_capture(sink: pa.NativeFile, parts: Iterator[dict], date: str, level:
     write_record(sink, fields, size, chain([header], payload), level)
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow spells it, which has one scheme for S3."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _read_file(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(arrow_uri(uri))
     try:
         with system.open_input_stream(path, compression=None) as raw:
             source = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else io.BufferedReader(raw)

@@ -33,7 +33,7 @@ def write_record(
 def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """One row per chunk of each payload in an uncompressed stream; an empty payload has one too.
 
-    Raises ValueError if the stream is cut short or is not WARC.
+    Raises ValueError if the stream is cut short or is not WARC, or if a header is oversized.
     """
     while line := source.readline(MAX_HEADER_BYTES):
         if line.isspace():
@@ -62,6 +62,8 @@ def _read_fields(source: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         else:
             name, _, value = text.partition(":")
             fields[name := name.strip().lower()] = value.strip(" \t\r\n")
+    if used >= MAX_HEADER_BYTES:
+        raise ValueError(f"A record has a header of {MAX_HEADER_BYTES} bytes or more.")
     return fields, used
 
 

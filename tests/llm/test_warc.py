@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from kerbline.llm.warc import archive_pages, list_captures, read_archives
+from kerbline.llm.warc import archive_pages, arrow_uri, list_captures, read_archives
 from kerbline.llm.warc_format import read_chunks, write_record
 from kerbline.operators.frames import small_frame
 from kerbline.sources.folders import materialize
@@ -123,3 +123,30 @@ def test_a_huge_record_takes_little_memory(tmp_path):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert size == len(chunk) * n_chunks and peak < size / 20
+
+
+def test_records_match_a_plain_reading_of_the_files(spark, tmp_path):
+    htmls = [prose(n % 7, n % 7 * 9) for n in range(30)]
+    pages = small_frame(spark, [(n, f"http://a/{n}", html) for n, html in enumerate(htmls)], PAGES)
+    archive_pages(pages, str(tmp_path), chunk_bytes=50)
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
+    found = {}
+    while content:
+        header, _, content = content.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        payload, content = content[:size].partition(b"\r\n\r\n")[2], content[size + 4 :]
+        found[int(fields["X-Page-ID"])] = fields["WARC-Type"], payload
+    for number, html in enumerate(htmls):
+        is_repeat = html in htmls[:number] and len(html.encode()) >= 100
+        assert found.pop(number) == (("revisit", b"") if is_repeat else ("response", html.encode()))
+
+
+def test_an_oversized_header_is_an_error(monkeypatch):
+    monkeypatch.setattr("kerbline.llm.warc_format.MAX_HEADER_BYTES", 40)
+    with pytest.raises(ValueError, match="header of 40 bytes or more"):
+        list(read_chunks(io.BytesIO(record(b"a", b"a")), 10))
+
+
+def test_object_stores_go_by_the_schemes_that_tasks_know():
+    assert list(map(arrow_uri, ["s3a://b/s3a:", "hdfs://n/p"])) == ["s3://b/s3a:", "hdfs://n/p"]
