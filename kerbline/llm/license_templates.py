@@ -4,10 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice of the licence `label`. Without braces, the whole text is one key phrase."""
+    """A notice of the licence `label`. Without braces, the whole text is one key phrase.
+
+    If it is the title of a whole licence, `closing` has the last words of that licence, which stand
+    about `n_words` later.
+    """
 
     label: str
     text: str
+    closing: str = ""
+    n_words: int = 0
 
 
 # Phrases that name a licence by themselves.
@@ -23,14 +29,51 @@ _BSD_GRANT = (
     " permitted provided that the following conditions are met"
 )
 
-# The standard notices and opening grants of public licences, and their SPDX identifiers.
+_GFDL_END, _GNU_END = "to permit their use in free software", "That's all there is to it"
+# The titles of public licences, with their last words and their lengths.
+_WHOLE_LICENSES = (
+    ("apache-2", "Apache License Version 2.0, January 2004", "limitations under the License", 1600),
+    ("cc0", "Creative Commons Legal Code CC0 1.0", "this CC0 or use of the Work", 1100),
+    ("gfdl-1.2", "GNU Free Documentation License Version 1.2", _GFDL_END, 3300),
+    ("gfdl-1.3", "GNU Free Documentation License Version 1.3", _GFDL_END, 3700),
+    ("gpl-1", "GNU General Public License Version 1, February 1989", _GNU_END, 2100),
+    ("gpl-2", "GNU General Public License Version 2, June 1991", "instead of this License", 3000),
+    ("gpl-3", "GNU General Public License Version 3, 29 June 2007", "why-not-lgpl.html", 5700),
+    ("lgpl-2", "GNU Library General Public License Version 2", _GNU_END, 4200),
+    ("lgpl-2.1", "GNU Lesser General Public License Version 2.1", _GNU_END, 4400),
+    ("lgpl-3", "GNU Lesser General Public License Version 3", "that version for the Library", 1200),
+    ("mpl-1.1", "Mozilla Public License Version 1.1", "Source Code for Your Modifications", 3800),
+    ("mpl-2", "Mozilla Public License Version 2.0", "defined by the Mozilla Public License", 2400),
+)
+# SPDX identifiers, and the label of each.
+_SPDX_LABELS = {
+    "AGPL": "agpl",
+    "Apache-2.0": "apache-2",
+    "BSD": "bsd",
+    "BSL-1.0": "boost-1",
+    "CC-BY-4.0": "cc-by",
+    "CC0": "cc0",
+    "EPL-2.0": "epl-2",
+    "GFDL-1.3": "gfdl-1.3",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.0": "lgpl-2",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-1.1": "mpl-1.1",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
+# The standard notices and opening grants of public licences, their identifiers and their titles.
 NOTICES = (
     Template("agpl", "under the terms of the {GNU Affero General Public License}"),
     Template("all-rights-reserved", "All rights reserved"),
-    Template("apache-2", "{SPDX-License-Identifier}: {Apache-2.0}"),
     Template("apache-2", "http://www.{apache.org/licenses/LICENSE-2.0}"),
     Template("bsd", _BSD_GRANT),
-    Template("bsd", "{SPDX-License-Identifier}: {BSD}"),
     Template("cc-by", "licensed under {CC BY 4.0}"),
     Template("cc-by", "{Creative Commons Attribution 4.0} International License"),
     Template("cc-by-nc", "{Creative Commons Attribution-NonCommercial} 4.0 International License"),
@@ -40,9 +83,7 @@ NOTICES = (
     Template("cc0", "{CC0 1.0} Universal"),
     Template("gpl", f"{_FREE_SOFTWARE} {{GNU General Public License}}"),
     Template("gpl-2", "licensed under the {GNU General Public License}, {version 2}"),
-    Template("gpl-2", "{SPDX-License-Identifier}: {GPL-2.0}"),
     Template("gpl-3", "licensed under the {GNU General Public License}, {version 3}"),
-    Template("gpl-3", "{SPDX-License-Identifier}: {GPL-3.0}"),
     *(
         Template(
             f"gpl-{version}",
@@ -63,7 +104,8 @@ NOTICES = (
         " software and associated documentation files (the Software), to {deal in the Software}"
         " without restriction",
     ),
-    Template("mit", "{SPDX-License-Identifier}: {MIT}"),
     Template("mpl-2", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("unlicense", "{free and unencumbered software} released into the public domain"),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in _SPDX_LABELS.items()),
+    *(Template(*whole) for whole in _WHOLE_LICENSES),
 )

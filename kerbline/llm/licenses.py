@@ -20,6 +20,8 @@ MAX_TEMPLATE_WORDS = 5_000_000
 RARE_WORDS = 3
 # How far a word may stand from its place in the template, to allow for names, years and slips.
 SLACK = 3
+# By what share a copy of a whole licence may be longer or shorter than its template says.
+LENGTH_SLACK = 0.2
 
 # Lower-cases A to Z, and turns every other ASCII character but a to z and 0 to 9 into a space.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -35,7 +37,8 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of any other characters, with A to Z lower-cased.
     A match gives the `template`'s position in `templates`, its `label`, the word at which its first
     key phrase has its `start`, counted from 0, and its `score`: the share of the template's words
-    found in place, weighted by IDF, which must reach `min_score`.
+    found in place, weighted by IDF, which must reach `min_score`. Licences name one another, so
+    within the whole text of one, only its title and the `BASE_PHRASES` match.
 
     A null or empty text has no words, no matches and a score of 0. Texts count whole, whatever
     their length, and overlapping matches all count. Rows are scanned one by one, repeated or not.
@@ -62,7 +65,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template], min_score: float):
         self._min_score = min_score
-        self._labels = [template.label for template in templates]
+        self._templates = list(templates)
         self._words = [_words(template.text.encode()) for template in templates]
         if not all(self._words) or sum(map(len, self._words)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"Each template needs a word, and all at most {MAX_TEMPLATE_WORDS}.")
@@ -84,11 +87,13 @@ class TemplateIndex:
             if None not in starts:
                 place = starts[0], number
                 scores[place] = max(scores.get(place, 0), self._score(words, number, origin))
-        return [
-            (number, self._labels[number], start, score)
-            for (start, number), score in sorted(scores.items())
-            if score >= self._min_score
-        ]
+        matches, covered = [], 0
+        for (start, number), score in sorted(scores.items()):
+            template = self._templates[number]
+            if score >= self._min_score and (start >= covered or template in BASE_PHRASES):
+                matches.append((number, template.label, start, score))
+                covered = max(covered, _end_of_license(words, template, start))
+        return matches
 
     def _alignments(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """Each template and origin at which all its rare words stand at the right distances."""
@@ -129,6 +134,13 @@ def _key_phrases(text: str) -> Iterator[tuple[int, list[bytes]]]:
         position += len(words)
 
 
+def _end_of_license(words: list[bytes], template: Template, start: int) -> int:
+    """Where the licence ends whose title stands at `start`; 0 unless all of it follows."""
+    closing, slack = _words(template.closing.encode()), int(LENGTH_SLACK * template.n_words)
+    ends = range(start + template.n_words - slack, start + template.n_words + slack)
+    return next((end for end in ends if words[end - len(closing) : end] == closing), 0)
+
+
 def _near(position: int) -> range:
     return range(max(position - SLACK, 0), position + SLACK + 1)
 

@@ -1,5 +1,11 @@
+import math
+import random
+from pathlib import Path
+
+import pytest
+
 from kerbline.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from kerbline.llm.licenses import scan_licenses
+from kerbline.llm.licenses import TemplateIndex, scan_licenses
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
 LABELS = {
@@ -7,12 +13,23 @@ LABELS = {
     "Licensed to you under the GNU General Public License (GPL), version 2": ["gpl-2"],
     "# SPDX-License-Identifier: MIT\n# All rights reserved": ["all-rights-reserved", "mit"],
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+    "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+    "// SPDX-License-Identifier: AGPL-3.0 SPDX-License-Identifier: MPL-2.0": ["agpl", "mpl-2"],
     "Licensed under CC BY 4.0.": ["cc-by"],
     "A gnu met the general public. No license, version 3, was needed.": [],
     "licensed under the GNU General Public License, in some version": [],
     "Permission is hereby granted, free of charge, to any person to park here": [],
     "reserved rights all": [],
 }
+# The licence texts that Debian installs, and the label of each.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": "apache-2",
+    "CC0-1.0": "cc0",
+    "MPL-2.0": "mpl-2",
+    **{name: name.lower() for name in "GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 MPL-1.1".split()},
+    **{name: name.lower() for name in "LGPL-2 LGPL-2.1 LGPL-3".split()},
+}
 
 
 def test_every_template_is_found_in_the_middle_of_a_text(spark):
@@ -36,6 +53,31 @@ def test_missing_words_lower_the_score_and_overlaps_all_count(spark):
     assert [match.start for match in by_id(scanned, "matches")[3]] == [0, 1, 2]
 
 
+@pytest.mark.skipif(not (SYSTEM_TEXTS / "MPL-2.0").exists(), reason="no licence texts installed")
+def test_a_whole_licence_gets_its_own_label_and_none_that_it_mentions(spark):
+    texts = [(SYSTEM_TEXTS / name).read_text() + " CC BY-SA" for name in WHOLE_TEXTS]
+    found = by_id(scan_licenses(documents(spark, texts)), "labels")
+    assert found == [sorted([label, "cc-by-sa"]) for label in WHOLE_TEXTS.values()]
+
+
+def test_matches_equal_a_scan_of_every_template_at_every_offset():
+    draw = random.Random(0)
+    parts = [[draw.choices("abcde", k=size) for size in (n % 3, 1 + n % 4)] for n in range(12)]
+    templates = [Template("", f"{' '.join(lead)} {{{' '.join(key)}}}") for lead, key in parts]
+    idf = {w: math.log1p(12 / sum(w in lead + key for lead, key in parts)) for w in "abcde"}
+    words, expected = draw.choices("abcdexyz", k=5000), {}
+    for number, (lead, key) in enumerate(parts):
+        for start in range(len(words)):
+            if words[start : start + len(key)] == key:
+                places = enumerate(lead + key, start - len(lead))
+                near = [word for at, word in places if word in words[max(at - 3, 0) : at + 4]]
+                expected[number, start] = sum(map(idf.get, near)) / sum(map(idf.get, lead + key))
+    matches = TemplateIndex(templates, 0).matches([word.encode() for word in words])
+    found = {(number, start): score for number, _, start, score in matches}
+    assert found.keys() == expected.keys()
+    assert all(expected[place] - 1e-9 <= score <= 1 for place, score in found.items())
+
+
 def test_odd_rows(spark):
     long_text = f"{prose(0, 200_000)} cc by nc"
     docs = documents(spark, ["CC-BY-NC", None, "", long_text, long_text], [None, 1, 2, 3, 3])
