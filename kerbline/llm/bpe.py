@@ -116,6 +116,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Per row of `docs`: `doc_id` and the token `ids` of its whole text, without special tokens.
 
+    Of adjacent pairs with equal rank, the leftmost is contracted first.
+
     With `round_trip`, the same task also decodes the ids into the bytes `decoded`. A null or empty
     text has no tokens. Rows are encoded one by one, whatever their ids and however often they are
     repeated. Other columns are ignored, and no rows give no rows.

@@ -54,3 +54,21 @@ def test_the_shards_of_a_table(spark, any_corpus):
     assert [row[:2] for row in rows] == [(len(c) + 8, zlib.crc32(c)) for c in contents]
     expected = Counter((*divmod(n, N_SHARDS), "rows") for n in range(len(rows)))
     assert Counter(row[2:] for row in rows) == expected
+
+
+def test_shards_match_a_plain_feistel_network(spark):
+    def mixed(value: int) -> int:
+        for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def position(number: int) -> int:
+        left, right = divmod(number, 32)
+        for step in range(1, 7):
+            left, right = right, left ^ mixed(right ^ mixed((mixed(7) + step) % 2**64)) % 32
+        return 32 * right + left if 32 * right + left < 300 else position(32 * right + left)
+
+    docs = documents(spark, [""] * 300, list(range(900, 0, -3)))
+    assert by_id(assign_shards(docs, 11, seed=7), "slot", "shard") == [
+        divmod(position(number), 11) for number in range(300)
+    ]

@@ -1,3 +1,7 @@
+import random
+import re
+from collections.abc import Iterator
+
 import pytest
 
 from kerbline.llm.queries import URL_RULES
@@ -58,3 +62,21 @@ def test_senseless_settings_are_refused(spark):
         UrlVocabulary(frozenset({"Loud"}))
     with pytest.raises(ValueError, match="'allow'"):
         judge_urls(pages_at(spark, []), [Rule("deny", "x")])
+
+
+def test_terms_match_trying_every_way_to_cut_each_run_of_letters(spark):
+    vocabulary = UrlVocabulary(frozenset({"abba"}), {"ab": 0.5, "ba": 0.5, "aab": 0.3, "bb": 0.9})
+
+    def cuts(run: str) -> Iterator[list[str]]:
+        yield from [] if run else [[]]
+        for term in filter(run.startswith, [*vocabulary.strict, *vocabulary.soft]):
+            yield from ([term, *rest] for rest in cuts(run[len(term) :]))
+
+    draw = random.Random(0)
+    urls = ["".join(draw.choices("aaabbbc/1", k=draw.randint(0, 16))) for _ in range(3000)]
+    pages = small_frame(spark, [(number, url, None) for number, url in enumerate(urls)], PAGES)
+    judged = by_id(judge_urls(pages, (), vocabulary), "strict_terms", "soft_terms", "verdict")
+    for url, (strict, soft, verdict) in zip(urls, judged, strict=True):
+        terms = {term for run in re.findall("[a-z]+", url) for cut in cuts(run) for term in cut}
+        is_blocked = "abba" in terms or sum(map(vocabulary.soft.get, terms)) >= 1
+        assert ({*strict, *soft}, verdict) == (terms, "block" if is_blocked else "allow")
