@@ -38,12 +38,20 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark` in `sf_dir`."""
+    """Drop the documents that hold an item of the table `benchmark` in `sf_dir`.
+
+    Null and empty texts stay, and so do all documents if there is no item. Repeated rows stay or go
+    together, and it does not matter which of several items matches best.
+    """
     return drop_contaminated(docs.select(COLUMNS), load(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token `ids`, their number, and the SHA-256 of what they decode to."""
+    """Each document's token `ids`, their number, and the SHA-256 of what they decode to.
+
+    Every row gives one, repeated or not. A null or empty text has no tokens. Of pairs with equal
+    rank, the leftmost is merged first.
+    """
     return bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True).select(
         "doc_id",
         "ids",
