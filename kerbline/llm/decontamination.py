@@ -26,6 +26,13 @@ SHORT_WORD_BYTES = 3
 # Windows are too many to shuffle, so a larger index is broadcast in parts, with a scan for each.
 INDEX_BYTES = 128 * 2**20
 
+# The Unicode blocks of scripts without spaces: Thai to Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -37,13 +44,14 @@ def find_leaks(
     """Per document and item found in it: `doc_id`, `row_key`, `item_id`, `similarity`, `start`.
 
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
+    In scripts without spaces each letter is a word. An item shorter than a shingle is one shingle.
     `similarity` is the weighted share of the item's word shingles that stand at its best place,
     which begins at word `start`; it must reach `threshold`. A shingle weighs less the more items
     have it, so a shared instruction counts for little. A place is a quarter longer than the item,
     for inserted words. Every copy that reaches the threshold is found, however it was edited or
     shortened, and whether or not a window's fingerprint stays within `radius` bits.
 
-    Null texts, and items shorter than one shingle, match nothing. Texts count whole, whatever their
+    Texts and items that are null or have no words match nothing. Texts count whole, whatever their
     length. Repeated rows count once, null ids are carried along, and of equally good places the
     first is given. Other columns are ignored. If either table is empty, so is the result.
     """
@@ -52,14 +60,14 @@ def find_leaks(
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     with Workspace() as work:
         listed = benchmark.select("item_id", _words().alias("words"))
-        listed = listed.where(F.size("words") >= shingle_words)
+        listed = listed.where(F.size("words") > 0)
         listed = work.store(listed.withColumn("item", F.xxhash64("words")).distinct(), "items")
         items = listed.drop("item_id").dropDuplicates(["item"])
         weights = work.store(_shingle_weights(items, shingle_words), "weights")
         anchors = work.store(_anchors(weights, threshold), "anchors")
         near = _near_windows(texts, items, radius, work)
         anchored = _anchored_shingles(texts, anchors, shingle_words, work)
-        places = work.store(_places_around(near.union(anchored)), "places")
+        places = work.store(_places_around(near.union(anchored), shingle_words), "places")
         matches = _matching_shingles(texts, places, weights, shingle_words)
         best = (
             _best_spans(matches, shingle_words)
@@ -102,7 +110,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
 def _features() -> Column:
@@ -125,12 +133,17 @@ def _span() -> Column:
     return F.col("length") + 2 * F.shiftright("length", 3)
 
 
+def _width(shingle_words: int) -> Column:
+    """How many words the shingles of an item of `length` have."""
+    return F.least("length", F.lit(shingle_words))
+
+
 def _near_windows(texts: DataFrame, items: DataFrame, radius: int, work: Workspace) -> DataFrame:
     """The hits of the windows whose fingerprint is within `radius` bits of one of an item's."""
     length = F.size("features")
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _slack(size) <= length)
     items = items.select("item", F.size("words").alias("length"), _features().alias("features"))
-    items = items.withColumn("size", F.array_max(fitting))
+    items = items.withColumn("size", F.array_max(fitting)).where("size IS NOT NULL")
     sizes = sorted(row.size for row in items.select("size").distinct().collect())
     indexed = _fingerprints(items, F.lit(1)).drop("at")
     index = work.store(hamming_index(indexed, radius), "index")
@@ -153,7 +166,10 @@ def _anchored_shingles(
     texts: DataFrame, anchors: DataFrame, shingle_words: int, work: Workspace
 ) -> DataFrame:
     """The hits of the shingles, at any word of a document, that are anchors of an item."""
-    shingles = _shingles(texts.select("row_key", _words().alias("words")), shingle_words)
+    widths = [width for (width,) in anchors.select(_width(shingle_words)).distinct().collect()]
+    each_width = F.explode(F.lit(widths).cast("array<int>"))
+    split = texts.select("row_key", _words().alias("words")).withColumn("width", each_width)
+    shingles = _shingles(split, shingle_words)
     return _search(anchors, lambda part: shingles.join(part, "shingle"), work)
 
 
@@ -171,13 +187,14 @@ def _search(
     return reduce(DataFrame.union, map(search, range(n_parts)))
 
 
-def _places_around(hits: DataFrame) -> DataFrame:
-    """Per document, `places` (`item`, `first`, `n_words`) that hold every span through a hit.
+def _places_around(hits: DataFrame, shingle_words: int) -> DataFrame:
+    """Per document, `places` (`item`, `width`, `first`, `n_words`) with every span through a hit.
 
     They begin at multiples of the span, so that the many hits of one copy share a place or two.
     """
     first = F.greatest(F.col("at") - F.col("at") % _span() - _span(), F.lit(0))
-    place = F.struct("item", first.alias("first"), (3 * _span()).alias("n_words"))
+    width = _width(shingle_words).alias("width")
+    place = F.struct("item", width, first.alias("first"), (3 * _span()).alias("n_words"))
     return hits.groupBy("row_key").agg(F.collect_set(place).alias("places"))
 
 
@@ -189,17 +206,18 @@ def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
     return with_fingerprint(windows, "features")
 
 
-def _shingles(texts: DataFrame, size: int) -> DataFrame:
-    """Replace `words` by one row per run of `size` of them: its start, `at`, and its `shingle`."""
-    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
-    run = (F.get("words", F.col("at") + step) for step in range(size))
-    runs = texts.withColumn("at", F.explode(starts))
-    return runs.withColumn("shingle", F.xxhash64(*run)).drop("words")
+def _shingles(texts: DataFrame, max_width: int) -> DataFrame:
+    """Replace `words` by one row per run of `width` of them: its start, `at`, and its `shingle`."""
+    last = F.size("words") - F.col("width")
+    run = (F.expr(f"IF({n} < width, get(words, at + {n}), NULL)") for n in range(max_width))
+    runs = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return runs.withColumn("shingle", F.xxhash64(*run)).drop("words", "width")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's shingles with their inverse item frequency, in whole thousandths, and its sum."""
-    shingles = _shingles(items.withColumn("length", F.size("words")), shingle_words)
+    sized = items.withColumn("length", F.size("words")).withColumn("width", _width(shingle_words))
+    shingles = _shingles(sized, shingle_words)
     shingles = shingles.groupBy("item", "length", "shingle").agg(F.min("at").alias("offset"))
     rarity = F.log1p(F.lit(items.count()) / F.count("*"))
     weights = shingles.groupBy("shingle").agg(F.ceil(1000 * rarity).alias("weight"))
@@ -232,7 +250,7 @@ def _best_spans(matches: DataFrame, shingle_words: int) -> DataFrame:
     at, weight = F.col("at"), F.col("weight")
     previous = F.lag("at").over(pair.orderBy("shingle", "at"))
     is_repeat = F.lag("shingle").over(pair.orderBy("shingle", "at")) == F.col("shingle")
-    since = F.greatest(at + shingle_words - _span(), F.when(is_repeat, previous + 1))
+    since = F.greatest(at + _width(shingle_words) - _span(), F.when(is_repeat, previous + 1))
     # Places overlap, and the second row of one match has an empty range.
     ranges = matches.withColumn("since", since).where("since <= at")
     enters = F.struct(F.col("since").alias("first"), weight.alias("change"))

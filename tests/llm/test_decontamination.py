@@ -121,9 +121,9 @@ def test_an_instruction_that_all_items_share_counts_for_little(spark):
 
 def test_odd_rows_and_tied_items(spark):
     item = prose("item", 20)
-    rows = [(None, item), (1, item), (1, item), (1, "clean"), (2, None), (3, ""), (4, "too short")]
+    rows = [(None, item), (1, item), (1, item), (1, "clean"), (2, None), (3, ""), (4, "?!")]
     docs = with_clashing_columns(documents(spark, [t for _, t in rows], [i for i, _ in rows]))
-    listed = [(9, item), (9, item), (8, item), (None, None), (7, ""), (6, "too short")]
+    listed = [(9, item), (9, item), (8, item), (None, None), (7, ""), (6, "?!")]
     items = with_clashing_columns(small_frame(spark, listed, BENCHMARK))
     found, clean = (True, 2, 8, 1.0), (False, 0, None, 0.0)
     columns = "contaminated", "n_items", "item_id", "similarity"
@@ -131,7 +131,20 @@ def test_odd_rows_and_tied_items(spark):
     assert flagged == [found, clean, found, found, clean, clean, clean]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert by_id(kept, "text") == ["clean", None, "", "too short"]
+    assert by_id(kept, "text") == ["clean", None, "", "?!"]
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    chinese = "谁在一九二八年首先发现了青霉素并且因此获得了诺贝尔奖"
+    items = ["Who discovered penicillin first?", "Xylophagous", "too short", chinese, prose(0, 9)]
+    texts = [f"{prose(n, 30 + n)}, {item} {prose(-n, n)}" for n, item in enumerate(items, 1)]
+    texts += [f"请问{chinese[:-2]}呢", "Who discovered penicillin? First", "too short"]
+    texts += ["who first discovered penicillin", "short too", chinese[:12], "xylophagously"]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert by_id(leaks, "doc_id", "item_id", "start") == [
+        *((n, n, 31 + n) for n in range(5)),
+        *((5, 3, 2), (6, 0, 0), (7, 2, 0)),
+    ]
 
 
 def test_empty_tables(spark):
