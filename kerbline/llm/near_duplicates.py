@@ -39,8 +39,9 @@ from kerbline.sources.folders import materialize
 # A block holds about this many nodes, or fewer if they have this many shingles together.
 BLOCK_NODES = 100
 BLOCK_SHINGLES = 500_000
-# The steps in which a node's own shingles use up what two near duplicates may differ by.
-N_GRADES = 7
+# The steps in which a node's own shingles use up what two near duplicates may differ by. Their
+# number is even, so texts that fill one template alike are either linked or ruled out.
+N_GRADES = 8
 
 
 def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -147,7 +148,7 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _graded(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Add a `grade`. Two nodes cannot be linked if their grades add up to more than `N_GRADES`.
+    """Add a `grade`. Two nodes cannot be linked if their grades add up to `N_GRADES` or more.
 
     Shingles that only one node has are in any union with it but in no intersection. Relative to
     their other shingles, two near duplicates have at most (1 - threshold) / threshold of them.
@@ -155,11 +156,11 @@ def _graded(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFram
     shingles = texts.mapInArrow(rule.shingle_rows, "node long, shingle long")
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
-    # One shingle more keeps the divisor positive, and rounding from raising a grade.
-    allowed = 1 + (F.col("n_shingles") - F.col("n_own")) * (1 - rule.threshold) / rule.threshold
+    # The added trifle keeps the divisor positive, and a node right on a step in the lower grade.
+    allowed = 1e-3 + (F.col("n_shingles") - F.col("n_own")) * (1 - rule.threshold) / rule.threshold
     grade = F.coalesce(F.floor(N_GRADES * F.col("n_own") / allowed), F.lit(0))
     graded = members.join(own, "node", "left").withColumn("grade", grade).drop("n_own", "row_key")
-    return graded.where(F.col("grade") <= N_GRADES)
+    return graded.where(F.col("grade") < N_GRADES)
 
 
 def _links(
@@ -185,11 +186,9 @@ def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> Data
     A family has two sides: the nodes that are attached to its head by now, and the others. Each
     side has a band of blocks per grade.
     """
-    placed = placed.withColumn("band", F.col("side") * (N_GRADES + 1) + F.col("grade"))
+    placed = placed.withColumn("band", F.col("side") * N_GRADES + F.col("grade"))
     bands = work.store(_block_counts(placed, "band", "side", "grade"), "bands")
-    listed = placed.select("head", "side", F.explode("values").alias("value")).distinct()
-    across = listed.join(listed.toDF("other_head", "other", "value"), "value")
-    across = across.where("head < other_head").select("side", "other").distinct()
+    across = _sides_that_meet(placed, work)
     within = families.where("n_blocks > 1").selectExpr(
         "2 * head AS side", "explode(array(2 * head, 2 * head + 1)) AS other"
     )
@@ -199,7 +198,7 @@ def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> Data
         across.union(within)
         .join(blocks, "side")
         .join(partners, "other")
-        .where(F.col("grade") + F.col("added") <= N_GRADES)
+        .where(F.col("grade") + F.col("added") < N_GRADES)
         .withColumn("other_block", _each_block("n_blocks"))
         .where("side != other OR array(band, block) <= array(other_band, other_block)")
     )
@@ -213,6 +212,24 @@ def _open_tiles(placed: DataFrame, families: DataFrame, work: Workspace) -> Data
     return seats.selectExpr("tile", "node", known, "NOT attached AS leads")
 
 
+def _sides_that_meet(placed: DataFrame, work: Workspace) -> DataFrame:
+    """Each `side` with every `other` of a later family that is in one of its lists.
+
+    A long list is salted, so that each task pairs up one block of it.
+    """
+    listed = placed.select("head", "side", F.explode("values").alias("value")).distinct()
+    listed = work.store(listed, "listed")
+    lists = listed.groupBy("value").agg(
+        F.count("*").alias("n_rows"), F.expr("min(head) < max(head) AS is_mixed")
+    )
+    lists = lists.where("is_mixed").withColumn("n_blocks", F.ceil(F.col("n_rows") / BLOCK_NODES))
+    sized = join_counted(listed, work.store(lists, "mixed-lists"), "value", F.col("side"))
+    own = sized.selectExpr("value", "pmod(hash(side), n_blocks) AS block", "head", "side")
+    others = sized.select("value", _each_block("n_blocks"), "head", "side")
+    pairs = own.join(others.toDF("value", "block", "other_head", "other"), ["value", "block"])
+    return pairs.where("head < other_head").select("side", "other").distinct()
+
+
 def _block_counts(members: DataFrame, *keys: str) -> DataFrame:
     load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
     return members.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_blocks"))

@@ -53,7 +53,8 @@ def test_no_link_is_lost_between_small_blocks_and_salted_joins(spark, no_broadca
     assert by_id(find_near_duplicates(documents(spark, texts)), "component_id") == expected
 
 
-def test_large_groups_cost_no_more_than_a_seat_per_document(spark, monkeypatch):
+@pytest.mark.parametrize("n_own_words", [17, 22])
+def test_large_groups_cost_no_more_than_a_seat_per_document(spark, monkeypatch, n_own_words):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 50)
     compare, n_seats = near_duplicates._compare, []
 
@@ -65,7 +66,7 @@ def test_large_groups_cost_no_more_than_a_seat_per_document(spark, monkeypatch):
     story, footer = prose("story", 200), prose("footer", 30)
     texts = [edited(story, 1, n) for n in range(600)] + [story] * 300
     texts += [f"{prose(n, 100)} {footer}" for n in range(600)]
-    texts += [f"{prose('template', 100)} {prose(-n, 22)}" for n in range(1, 501)]
+    texts += [f"{prose('template', 100)} {n} {prose(-n, n_own_words - 1)}" for n in range(1, 501)]
     found = by_id(find_near_duplicates(documents(spark, texts)), "component_id")
     assert found == [0] * 900 + list(range(900, 2000))
     assert n_seats[0] < 1150 and n_seats[1] == 0
