@@ -25,7 +25,7 @@ from kerbline.sources.folders import OwnFolder, scratch_folder
 
 PARTITION_BYTES = 96 * 2**20
 # A task with fewer rows times features times models costs more to start than to run.
-MIN_TASK_CELLS = 125_000
+MIN_TASK_CELLS = 250_000
 # Only sums are shuffled, so few tasks are enough to merge them.
 TASKS_PER_REDUCER = 4
 BATCHES_PER_BLOCK = 6

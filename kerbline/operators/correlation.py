@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import number_sql
-from kerbline.operators.frames import small_frame, stack_values
+from kerbline.operators.frames import on_all_cores, small_frame, stack_values
 
 
 class Correlations(NamedTuple):
@@ -45,7 +45,7 @@ def correlate(frame: DataFrame, columns: Sequence[str]) -> Correlations:
     """
     size = len(columns)
     steps = range(1, size // 2 + 1)
-    ring = frame.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS ring")
+    ring = on_all_cores(frame.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS ring"))
     others = (f"ring[(at + {step}) % {size}] AS other{step}" for step in steps)
     stacked = ring.selectExpr("*", "posexplode(ring) AS (at, own)").selectExpr("at", "own", *others)
     measures = ["count(own)", "IF(min(own) < max(own), 1D, NULL)"]

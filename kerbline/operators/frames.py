@@ -45,6 +45,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """A scan as it is or, if it has too few partitions to occupy the cores, dealt out to them."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * frame.rdd.getNumPartitions() <= cores
+    return frame.repartition(cores, *frame.columns) if is_narrow else frame
+
+
 def pool_splits(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """Append unlabelled to labelled trips, marked in `split` as 'test' and 'train'."""
     return labelled.withColumn("split", F.lit(TRAIN)).unionByName(

@@ -120,7 +120,7 @@ def test_a_tree_makes_the_best_splits(table, xy, depth, min_leaf):
 
 @pytest.mark.parametrize(("depth", "min_leaf", "l2"), [(3, 1, 0.0), (10, 20, 1.0)])
 def test_boosting_fits_each_tree_to_the_residuals(table, xy, monkeypatch, depth, min_leaf, l2):
-    monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 36 * depth)
+    monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 3 * depth**2)
     n_trees = 42 // depth
     rules = {"max_depth": depth, "min_leaf_rows": min_leaf, "l2": l2}
     model = GradientBoosting(**COLUMNS, n_trees=n_trees, learning_rate=0.3, **rules).fit(table)
