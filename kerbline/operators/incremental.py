@@ -21,8 +21,8 @@ class RunningTotals(BucketedTable):
         self._keys = list(keys)
 
     def add(self, amounts: DataFrame, batch: int) -> None:
-        """Add the signed amounts of the next batch. Earlier batches that come again are ignored."""
-        if not self.exists() or batch > self.label:
+        """Add the signed amounts of the next batch. The last one is ignored if it comes again."""
+        if self.is_new(batch):
             within = [BUCKET, *self._keys]
             self.merge(net_sums(amounts, self._keys), lambda rows: net_sums(rows, within), batch)
 

@@ -61,6 +61,12 @@ class BucketedTable(StoredTable):
         arranged = self._bucketed(rows, n_buckets).hint("rebalance", BUCKET)
         self._write(arranged, [None] * n_buckets, label)
 
+    def is_new(self, batch: int) -> bool:
+        """Whether a numbered batch is still to be applied. Only the last one can come again."""
+        if self.exists() and batch < self.label:
+            raise ValueError(f"{self.root} is past batch {batch}. Was its checkpoint lost?")
+        return batch != self.label
+
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of some rows fall into."""
         buckets = self._bucketed(rows, len(self.paths())).select(BUCKET).distinct()

@@ -34,7 +34,7 @@ def run_trailing_counts(
     def store(arrivals: DataFrame, batch: int) -> None:
         if not table.exists():
             table.load(with_trailing_count(arrivals), batch)
-        elif batch > table.label:
+        elif table.is_new(batch):
             neighbours = _counted_near(table, arrivals).withColumnRenamed(TRAILING_COUNT, "before")
             # At the edge of the context a recount is too low, and so is never stored.
             risen = F.col(TRAILING_COUNT) > F.coalesce("before", F.lit(0))

@@ -47,9 +47,11 @@ def test_the_last_of_many_versions_is_found_and_a_second_writer_is_refused(spark
 
 
 def test_totals_take_each_batch_once_and_forget_keys_that_cancel_out(spark, tmp_path):
-    for batch, sign in [(0, 1), (1, 1), (2, 1), (2, 1), (3, -1), (0, 1)]:
+    for batch, sign in [(0, 1), (1, 1), (2, 1), (2, 1), (3, -1)]:
         totals = RunningTotals(spark, str(tmp_path), ["id"])
         totals.add(spark.range(batch + 1).selectExpr("id", f"{sign}L AS n"), batch)
+    with pytest.raises(ValueError, match="past batch 0"):
+        totals.add(spark.range(1).selectExpr("id", "1L AS n"), 0)
     assert dict(open_table(spark, str(tmp_path)).collect()) == {0: 2, 1: 1, 3: -1}
 
 
