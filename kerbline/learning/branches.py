@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.learning import nodes, trees
@@ -34,9 +34,10 @@ _BUD = ["tree", "start", "depth"]
 _ROUTE = "position int, starts array<long>, loads array<double>"
 
 
-def grow(rows: DataFrame, rules: Sequence[Rules], loads: Sequence[float]) -> DataFrame:
+def grow(
+    spark: SparkSession, rows: DataFrame, rules: Sequence[Rules], loads: Sequence[float]
+) -> DataFrame:
     """The `nodes` below buds with the given `loads`. `rules` has an entry per tree."""
-    spark = rows.sparkSession
     # The rows are few for the work they cause, so Spark must not merge partitions by their size.
     wanted = max(spark.sparkContext.defaultParallelism, int(sum(loads)) // MAX_BRANCH_ROWS)
     n_tasks = min(MAX_BRANCH_TASKS, wanted)

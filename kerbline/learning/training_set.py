@@ -67,14 +67,14 @@ class TrainingSet:
         edges: Edges,
         n_models: int,
     ):
-        self.stats, self.columns, self.edges = stats, list(columns), edges
         spark, n_rows = rows.sparkSession, pooled_stats(stats, stats).n_rows
+        self.spark, self.stats, self.columns, self.edges = spark, stats, list(columns), edges
         worthwhile = n_rows * len(columns) * n_models // MIN_TASK_CELLS
         needed = math.ceil(n_rows * (len(columns) + 8 * (3 + n_models)) / PARTITION_BYTES)
         self.n_tasks = max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
         n_reducers = math.ceil(self.n_tasks / TASKS_PER_REDUCER)
         # All passes have the same simple plan, so adapting it would only add to their latency.
-        self._spark = with_settings(
+        self._passes = with_settings(
             spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": n_reducers}
         )
         self._n_models = n_models
@@ -121,11 +121,11 @@ class TrainingSet:
         self.rows = self._features.join(self._store(scores, "scores").hint("merge"), _KEY)
 
     def _store(self, table: DataFrame, name: str) -> DataFrame:
-        folder = scratch_folder(self._spark, name)
+        folder = scratch_folder(self._passes, name)
         table.write.parquet(folder.path)
         if name in self._stored:
             _release(*self._stored[name])
-        stored = self._spark.read.schema(table.schema).parquet(folder.path)
+        stored = self._passes.read.schema(table.schema).parquet(folder.path)
         arranged = stored.repartition(self.n_tasks, *_KEY).sortWithinPartitions(_KEY).persist()
         self._stored[name] = folder, arranged
         return arranged
