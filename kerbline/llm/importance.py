@@ -4,8 +4,9 @@ Both corpora are described by how often their word runs fall into each hash buck
 log weight adds up, over its runs, how much likelier their buckets are in the target. The greatest
 weights after adding Gumbel noise are a weighted sample without replacement.
 
-The documents are scanned twice, to count and to weigh. No text is shuffled, and only the one number
-per bucket is collected.
+The automaton scans each text once. The buckets that it yields are stored, in about the space of the
+plain text, and read to count and to weigh. Nothing wide is shuffled, and only the one number per
+bucket is collected.
 """
 
 import math
@@ -29,8 +30,6 @@ SCALE = 1000
 # The gains go to every task, at eight bytes per bucket.
 MAX_BUCKETS = 2**22
 
-_SUMS = "n_words long, n_features long, weight long"
-
 
 def rank_by_importance(
     docs: DataFrame,
@@ -53,10 +52,13 @@ def rank_by_importance(
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"Between 0 and 100 percent can be drawn, not {percent}.")
-    weighed = weigh(docs, bucket_gains(docs, target, features), features)
+    texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     score = F.col("weight") + _gumbel_noise(F.col("doc_id"), seed)
-    scored = weighed.withColumns({"score": score, "copy": F.monotonically_increasing_id()})
     with Workspace() as work:
+        hashed = work.store(hash_features(texts, features), "buckets")
+        gains = bucket_gains(hashed, hash_features(target.select("text"), features), features)
+        weighed = weigh(hashed, gains, features)
+        scored = weighed.withColumns({"score": score, "copy": F.monotonically_increasing_id()})
         scored, is_eligible = work.store(scored, "weights"), F.col("n_words") >= min_words
         ranked = _ranked(scored.where(is_eligible), percent)
         result = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
@@ -73,49 +75,74 @@ def resample(docs: DataFrame, target: DataFrame, **settings) -> DataFrame:
     return join_documents(docs, materialize(drawn.select("row_key").distinct(), "drawn"), "semi")
 
 
+def hash_features(texts: DataFrame, features: Features = Features()) -> DataFrame:
+    """Replace `text` by `n_words` and `buckets`, those of all its features as packed integers."""
+    if not 1 <= features.n_buckets <= MAX_BUCKETS:
+        raise ValueError(f"The number of buckets must lie between 1 and {MAX_BUCKETS}.")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = scan_words(batch["text"])
+            text, bucket = map(np.concatenate, zip(*features.buckets(words)))
+            by_text = bucket.astype(_packed_type(features))[text.argsort(kind="stable")]
+            ends = np.bincount(text, minlength=len(batch)).cumsum()
+            packed = pa.array([own.tobytes() for own in np.split(by_text, ends[:-1])], pa.binary())
+            added = np.bincount(words.text, minlength=len(batch)), packed
+            yield pa.record_batch([*batch.drop_columns("text").columns, *added], schema.names)
+
+    prepare_tasks(texts.sparkSession)
+    schema = _extended(texts.drop("text"), "n_words long, buckets binary")
+    return texts.mapInArrow(scan, schema)
+
+
 def bucket_gains(docs: DataFrame, target: DataFrame, features: Features = Features()) -> np.ndarray:
-    """Per bucket, the logarithm of its share in the `target` over that in the `docs`.
+    """Per bucket, the logarithm of its share in the hashed `target` over that in the hashed `docs`.
 
     Both count every bucket once more than they have it. Gains are rounded down to thousandths.
     """
-    if not 1 <= features.n_buckets <= MAX_BUCKETS:
-        raise ValueError(f"The number of buckets must lie between 1 and {MAX_BUCKETS}.")
     counts = concurrently(docs.sparkSession, lambda t: _count_buckets(t, features), [docs, target])
     raw, wanted = (count + 1.0 for count in counts)
     ratios = wanted * raw.sum() / (raw * wanted.sum())
     return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios])
 
 
-def weigh(docs: DataFrame, gains: np.ndarray, features: Features = Features()) -> DataFrame:
-    """Per row: `doc_id`, `row_key`, `n_words`, `n_features` and their summed gains, `weight`."""
-    prepare_tasks(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(gains.astype(float))
+def weigh(hashed: DataFrame, gains: np.ndarray, features: Features = Features()) -> DataFrame:
+    """Replace the `buckets` of hashed texts by `n_features` and their summed gains, `weight`."""
+    shared = hashed.sparkSession.sparkContext.broadcast(gains)
 
     def sum_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, sums = scan_words(batch["text"]), np.zeros((3, len(batch)))
-            sums[0] = np.bincount(words.text, minlength=len(batch))
-            for text, bucket in features.buckets(words):
-                sums[1] += np.bincount(text, minlength=len(batch))
-                sums[2] += np.bincount(text, shared.value.take(bucket), len(batch))
-            yield pa.record_batch([*batch.columns[:2], *sums.astype(np.int64)], schema.names)
+        for batch in slices(batches, "buckets"):
+            lists = _unpacked(batch, features)
+            added = list(map(len, lists)), [shared.value.take(own).sum() for own in lists]
+            yield pa.record_batch([*batch.drop_columns("buckets").columns, *added], schema.names)
+
+    prepare_tasks(hashed.sparkSession)
+    schema = _extended(hashed.drop("buckets"), "n_features long, weight long")
+    return hashed.mapInArrow(sum_gains, schema)
+
+
+def _extended(table: DataFrame, columns: str) -> StructType:
+    return StructType([*table.schema, *StructType.fromDDL(columns)])
 
-    texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
-    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUMS)])
-    return texts.mapInArrow(sum_gains, schema)
 
+def _packed_type(features: Features) -> str:
+    return "<u2" if features.n_buckets <= 2**16 else "<u4"
 
-def _count_buckets(texts: DataFrame, features: Features) -> np.ndarray:
+
+def _unpacked(batch: pa.RecordBatch, features: Features) -> list[np.ndarray]:
+    return [np.frombuffer(own, _packed_type(features)) for own in batch["buckets"].to_pylist()]
+
+
+def _count_buckets(hashed: DataFrame, features: Features) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(features.n_buckets, np.int64)
-        for batch in slices(batches):
-            for _, bucket in features.buckets(scan_words(batch["text"])):
-                counts += np.bincount(bucket, minlength=features.n_buckets)
+        for batch in slices(batches, "buckets"):
+            counts += np.bincount(np.concatenate(_unpacked(batch, features)), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    prepare_tasks(texts.sparkSession)
-    partial = texts.select("text").mapInArrow(count, "bucket long, count long")
+    prepare_tasks(hashed.sparkSession)
+    partial = hashed.select("buckets").mapInArrow(count, "bucket long, count long")
     buckets, totals = partial.groupBy("bucket").sum("count").toArrow().columns
     counts = np.zeros(features.n_buckets, np.int64)
     counts[buckets.to_numpy()] = totals.to_numpy()
