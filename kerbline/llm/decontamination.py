@@ -1,27 +1,29 @@
 """Finding benchmark items in documents by SimHash and shingles, in built-in expressions only.
 
-Each item picks the window size that suits its length. Documents are cut into overlapping windows
-of each size in use, and items into such windows at every offset, so that any copy of an item holds
-a document window that lines up with one of the item's. Windows whose fingerprints are near propose
-a place for the item. Edits can move a fingerprint by any distance, so places are also proposed by
-anchors: shingles of which every copy that reaches the threshold must hold one, looked up at every
-word. Every span of words around a place is then compared with the whole item.
+Each item is fingerprinted in windows of about its own length, and of about half of it, which an
+edit elsewhere in the item leaves whole. One scan fingerprints the documents at every word, in every
+size in use. Windows whose fingerprints are near propose a place for the item, and every span of
+words around a place is then compared with the whole item.
+
+Edits can move a fingerprint by any distance. As a safety net the same scan looks up anchors:
+shingles of which every copy that reaches the threshold must hold one.
 """
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.simhash import MAX_FEATURES, hamming_index, with_fingerprint, within_radius
+from kerbline.llm.simhash import hamming_index, with_fingerprints, within_radius
 from kerbline.llm.tables import Workspace, broadcast_if_small, join_texts, row_key, without_rows
 from kerbline.operators.joins import measure_bytes
 from kerbline.sources.folders import materialize
 
 # Each size is about a third above the last. Items of similar length share one set of windows.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 37, 49, MAX_FEATURES)
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 37, 49, 63)
+# Smaller windows often match by chance, so only items that are about as short get them.
+SMALL_WINDOW = 7
 SHORT_WORD_BYTES = 3
 # Windows are too many to shuffle, so a larger index is broadcast in parts, with a scan for each.
 INDEX_BYTES = 128 * 2**20
@@ -40,6 +42,7 @@ def find_leaks(
     threshold: float = 0.75,
     shingle_words: int = 5,
     radius: int = 7,
+    safety_net: bool = True,
 ) -> DataFrame:
     """Per document and item found in it: `doc_id`, `row_key`, `item_id`, `similarity`, `start`.
 
@@ -48,8 +51,11 @@ def find_leaks(
     `similarity` is the weighted share of the item's word shingles that stand at its best place,
     which begins at word `start`; it must reach `threshold`. A shingle weighs less the more items
     have it, so a shared instruction counts for little. A place is a quarter longer than the item,
-    for inserted words. Every copy that reaches the threshold is found, however it was edited or
-    shortened, and whether or not a window's fingerprint stays within `radius` bits.
+    for inserted words.
+
+    A further column, `by_simhash`, says whether a window's fingerprint lay within `radius` bits of
+    one of the item's. Only such copies are found without the `safety_net`. With it, every copy that
+    reaches the threshold is, however it was edited or shortened.
 
     Texts and items that are null or have no words match nothing. Texts count whole, whatever their
     length. Repeated rows count once, null ids are carried along, and of equally good places the
@@ -64,10 +70,15 @@ def find_leaks(
         listed = work.store(listed.withColumn("item", F.xxhash64("words")).distinct(), "items")
         items = listed.drop("item_id").dropDuplicates(["item"])
         weights = work.store(_shingle_weights(items, shingle_words), "weights")
-        anchors = work.store(_anchors(weights, threshold), "anchors")
-        near = _near_windows(texts, items, radius, work)
-        anchored = _anchored_shingles(texts, anchors, shingle_words, work)
-        places = work.store(_places_around(near.union(anchored), shingle_words), "places")
+        entries = work.store(_item_windows(items), "windows")
+        index = hamming_index(entries, radius)
+        if safety_net:
+            anchors = work.store(_anchors(weights, threshold, shingle_words), "anchors")
+            entries = entries.unionByName(anchors)
+            index = index.unionByName(hamming_index(anchors, 0))
+        sizes = sorted(size for (size,) in entries.select("size").distinct().collect())
+        hits = _search(_text_windows(texts, sizes), work.store(index, "index"), work)
+        places = work.store(_places_around(hits, shingle_words), "places")
         matches = _matching_shingles(texts, places, weights, shingle_words)
         best = (
             _best_spans(matches, shingle_words)
@@ -77,6 +88,7 @@ def find_leaks(
             .agg(
                 F.max("similarity").alias("similarity"),
                 F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
+                F.max("by_simhash").alias("by_simhash"),
             )
         )
         return materialize(best, "leaks")
@@ -85,14 +97,15 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Per row of `docs`: `doc_id`, `contaminated`, `n_items` and the best `item_id`, `similarity`.
 
-    Ties go to the least item id. A clean document has no item and a similarity of 0. Settings and
-    odd rows are as in `find_leaks`.
+    `n_by_simhash` counts the items found without the safety net. Ties go to the least item id. A
+    clean document has no item and a similarity of 0. Settings and odd rows are as in `find_leaks`.
     """
     leaks = find_leaks(docs, benchmark, **settings)
     found = leaks.groupBy("row_key").agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
         F.max("similarity").alias("similarity"),
+        F.count_if("by_simhash").alias("n_by_simhash"),
     )
     rows = docs.select("doc_id", row_key(docs).alias("row_key"))
     return rows.join(broadcast_if_small(found), "row_key", "left").select(
@@ -101,6 +114,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "item_id",
         F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.coalesce("n_by_simhash", F.lit(0)).alias("n_by_simhash"),
     )
 
 
@@ -123,11 +137,6 @@ def _features() -> Column:
     return F.expr(f"transform({all_but_last}, (word, at) -> xxhash64(word, {feature}))")
 
 
-def _slack(size: Column) -> Column:
-    """How many windows of a document are passed over between two that are fingerprinted."""
-    return F.shiftright(size, 2)
-
-
 def _span() -> Column:
     """How many words are compared with an item of `length`: an eighth more on either side."""
     return F.col("length") + 2 * F.shiftright("length", 3)
@@ -138,51 +147,72 @@ def _width(shingle_words: int) -> Column:
     return F.least("length", F.lit(shingle_words))
 
 
-def _near_windows(texts: DataFrame, items: DataFrame, radius: int, work: Workspace) -> DataFrame:
-    """The hits of the windows whose fingerprint is within `radius` bits of one of an item's."""
-    length = F.size("features")
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _slack(size) <= length)
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The `size` and `fingerprint` of each item's windows, a quarter apart and up to its end."""
+
+    def size_within(limit: Column) -> Column:
+        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= limit))
+
+    whole = F.size("features")
+    half = F.greatest(whole / 2, F.least(0.8 * whole, F.lit(SMALL_WINDOW)))
+    own_sizes = F.array_distinct(F.array_compact(F.array(size_within(whole), size_within(half))))
     items = items.select("item", F.size("words").alias("length"), _features().alias("features"))
-    items = items.withColumn("size", F.array_max(fitting)).where("size IS NOT NULL")
-    sizes = sorted(row.size for row in items.select("size").distinct().collect())
-    indexed = _fingerprints(items, F.lit(1)).drop("at")
-    index = work.store(hamming_index(indexed, radius), "index")
+    items = items.withColumn("size", F.explode(own_sizes))
+    sizes = [size for (size,) in items.select("size").distinct().collect()]
+    last = whole - F.col("size")
+    starts = F.array_union(F.sequence(F.lit(0), last, F.shiftright("size", 2) + 1), F.array(last))
+    windows = with_fingerprints(items.withColumn("at", F.explode(starts)), sizes)
+    return windows.select("item", "length", "size", _fingerprint_of_size(sizes))
 
-    sized = texts.withColumn("words", _words()).select("row_key", _features().alias("features"))
-    in_use = F.lit(sizes).cast("array<int>")
-    sized = sized.withColumn("size", F.explode(F.filter(in_use, lambda size: size <= length)))
-    windows = _fingerprints(sized, _slack(F.col("size")) + 1)
-    return _search(index, lambda part: within_radius(windows, part, radius), work)
 
+def _anchors(weights: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each item's rarest shingles: so many that all its others together stay below `threshold`.
 
-def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
-    """Each item's rarest shingles: so many that all its others together stay below `threshold`."""
+    They share the index with the windows, under their negated width as `size`.
+    """
     commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
     shares = weights.withColumn("share", F.sum("weight").over(commonest_first) / F.col("total"))
-    return shares.where(F.col("share") >= threshold).select("shingle", "item", "length")
+    rarest = shares.where(F.col("share") >= threshold).withColumn("size", -_width(shingle_words))
+    return rarest.select("item", "length", "size", F.col("shingle").alias("fingerprint"))
 
 
-def _anchored_shingles(
-    texts: DataFrame, anchors: DataFrame, shingle_words: int, work: Workspace
-) -> DataFrame:
-    """The hits of the shingles, at any word of a document, that are anchors of an item."""
-    widths = [width for (width,) in anchors.select(_width(shingle_words)).distinct().collect()]
-    each_width = F.explode(F.lit(widths).cast("array<int>"))
-    split = texts.select("row_key", _words().alias("words")).withColumn("width", each_width)
-    shingles = _shingles(split, shingle_words)
-    return _search(anchors, lambda part: shingles.join(part, "shingle"), work)
+def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """The `fingerprint` of the window or shingle of each `size` that starts `at` each word."""
+    split = texts.select("row_key", _words().alias("words")).withColumn("features", _features())
+    starts = F.expr("IF(size(words) > 0, sequence(0, size(words) - 1), NULL)")
+    windows = with_fingerprints(
+        split.withColumn("at", F.explode(starts)), [size for size in sizes if size > 0]
+    )
+    return (
+        windows.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+        .where("IF(size > 0, size + 1, -size) <= size(words) - at")
+        .select("row_key", "at", "size", _fingerprint_of_size(sizes))
+    )
 
 
-def _search(
-    index: DataFrame, look_up: Callable[[DataFrame], DataFrame], work: Workspace
-) -> DataFrame:
+def _fingerprint_of_size(sizes: list[int]) -> Column:
+    """The SimHash of the row's `size`, or for a negative one the hash of the shingle that wide."""
+
+    def of(size: int) -> Column:
+        if size > 0:
+            return F.col(f"simhash_{size}")
+        return F.xxhash64(*(F.get("words", F.col("at") + n) for n in range(-size)))
+
+    chosen = F.lit(0).cast("long")
+    for size in sizes:
+        chosen = F.when(F.col("size") == size, of(size)).otherwise(chosen)
+    return chosen.alias("fingerprint")
+
+
+def _search(windows: DataFrame, index: DataFrame, work: Workspace) -> DataFrame:
     """The hits in a stored index: a document, the word it is hit `at`, an `item`, its `length`."""
     n_parts = max(1, math.ceil(measure_bytes(index) / INDEX_BYTES))
 
     def search(number: int) -> DataFrame:
         part = index.where(F.pmod(F.hash(*index.columns), n_parts) == number)
-        hits = look_up(broadcast_if_small(part, 2 * INDEX_BYTES))
-        return work.store(hits.select("row_key", "at", "item", "length"), "hits")
+        hits = within_radius(windows, broadcast_if_small(part, 2 * INDEX_BYTES))
+        hits = hits.selectExpr("row_key", "at", "item", "length", "size > 0 AS by_simhash")
+        return work.store(hits, "hits")
 
     return reduce(DataFrame.union, map(search, range(n_parts)))
 
@@ -193,17 +223,13 @@ def _places_around(hits: DataFrame, shingle_words: int) -> DataFrame:
     They begin at multiples of the span, so that the many hits of one copy share a place or two.
     """
     first = F.greatest(F.col("at") - F.col("at") % _span() - _span(), F.lit(0))
+    pairs = hits.groupBy("row_key", "item", "length").agg(
+        F.collect_set(first).alias("firsts"), F.max("by_simhash").alias("by_simhash")
+    )
     width = _width(shingle_words).alias("width")
-    place = F.struct("item", width, first.alias("first"), (3 * _span()).alias("n_words"))
-    return hits.groupBy("row_key").agg(F.collect_set(place).alias("places"))
-
-
-def _fingerprints(texts: DataFrame, stride: Column) -> DataFrame:
-    """Replace `features` by one row per window of `size` of them, with its start in `at`."""
-    starts = F.sequence(F.lit(0), F.size("features") - F.col("size"), stride)
-    windows = texts.withColumn("at", F.explode(starts))
-    windows = windows.withColumn("features", F.slice("features", F.col("at") + 1, F.col("size")))
-    return with_fingerprint(windows, "features")
+    place = F.struct("item", "by_simhash", width, "first", (3 * _span()).alias("n_words"))
+    places = pairs.withColumn("first", F.explode("firsts"))
+    return places.groupBy("row_key").agg(F.collect_list(place).alias("places"))
 
 
 def _shingles(texts: DataFrame, max_width: int) -> DataFrame:
@@ -261,6 +287,6 @@ def _best_spans(matches: DataFrame, shingle_words: int) -> DataFrame:
         .withColumn("best", F.min_by("first", F.struct(-F.col("covered"), "first")).over(pair))
         .where("change > 0 AND best BETWEEN since AND at")
         .withColumn("start", F.greatest(at - F.col("offset"), F.lit(0)))
-        .groupBy("doc_id", "row_key", "item")
+        .groupBy("doc_id", "row_key", "item", "by_simhash")
         .agg(F.expr("sum(weight) / max(total) AS similarity"), F.mode("start", True).alias("start"))
     )

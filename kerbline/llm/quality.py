@@ -10,15 +10,18 @@ from kerbline.sources.folders import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Per transformed statistic, a difference that means nothing even where all peers agree exactly.
-FLOORS = {
-    "word_length": 0.08,
-    "symbols": 0.04,
-    "capitals": 0.07,
-    "digits": 0.10,
-    "repeated_words": 0.15,
-    "repeated_lines": 0.20,
+# Per share among the statistics: its part, its whole, and the independent trials behind it. Digits
+# come by the word, and a repetition covers at least two windows of three words.
+SHARES = {
+    "short_words": ("n_short_words", "n_words", "n_words"),
+    "capitals": ("n_marks - n_symbols - n_digits - n_stops", "word_chars", "word_chars"),
+    "stops": ("n_stops", "word_chars", "word_chars"),
+    "symbols": ("least(n_symbols, n_words)", "n_words", "n_words"),
+    "digits": ("n_digits", "word_chars", "n_words"),
+    "repeated_words": ("n_repeat_words", "n_words", "n_words / 6"),
+    "repeated_lines": ("n_dup_lines", "n_lines", "n_lines"),
 }
+SHORT_WORD_CHARS = 3
 # Statistics are rounded to this many steps per unit, which makes their sums exact in any order.
 GRID = 1024
 
@@ -35,23 +38,30 @@ def judge_quality(
 
     A document fails the base rules with fewer than `min_words` words, or if more than
     `max_repeat_percent` of them lie in three-word windows that it repeats. The others are measured
-    by the Mahalanobis `distance` of six statistics from a minimum-covariance-determinant fit to all
-    of their language and source, and are kept up to `max_distance`. That fit is shrunk towards the
-    language's, and the language's towards that of the corpus, as if the wider fit were `prior_rows`
-    further documents. So a small source is judged mostly like its language, with no step in size.
+    by the Mahalanobis `distance` of their mean word length and `SHARES` from a minimum-covariance-
+    determinant fit to all of their language and source, and are kept up to `max_distance`. That fit
+    is shrunk towards the language's, and the language's towards that of the corpus, as if the wider
+    fit were `prior_rows` further documents. So a small source is judged mostly like its language,
+    with no step in size.
+
+    Counts vary by chance, the more the shorter a text is. So no fit is tighter than that noise is
+    in the corpus's own texts, and a squared distance is scaled by n / (n + m) for a text of n words,
+    where m is the harmonic mean of all n.
 
     A null text has no words. Texts count whole, whatever their length. A null `lang` or `source` is
     a value like any other. Every row counts, whatever its id, and repeated rows get equal results.
     Other columns are ignored, and no rows give no rows.
     """
-    model = RobustFit(FLOORS, support)
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     measured = _measure(docs).withColumn("base_failed", (n_words < min_words) | too_repetitive)
     cohorts = F.array(_cohort("lang", "source"), _cohort("lang"), _cohort())
     with Workspace() as work:
         measured = work.store(measured, "statistics")
-        points = measured.where("NOT base_failed").withColumn("cohort", F.explode(cohorts))
+        points = measured.where("NOT base_failed")
+        typical_words, floors = _counting_noise(points)
+        model = RobustFit(floors, support)
+        points = points.withColumn("cohort", F.explode(cohorts))
         fits = broadcast_if_small(work.store(model.fit(points, 1, work), "best-fits"))
 
         measured = measured.withColumn("peers", _cohort("lang", "source"))
@@ -65,7 +75,8 @@ def judge_quality(
         nearest = work.store(nearest, "peer-fits")
         judged = join_counted(measured, nearest, "peers", F.col("row_key"), "left")
         passed = ~F.col("base_failed")
-        judged = judged.withColumn("distance", F.when(passed, F.sqrt(model.squared_distance())))
+        distance = F.sqrt(model.squared_distance() * n_words / (n_words + typical_words))
+        judged = judged.withColumn("distance", F.when(passed, distance))
         kept = (passed & (F.col("distance") <= max_distance)).alias("kept")
         result = judged.select("doc_id", *COUNTS, "base_failed", kept, "distance", "row_key")
         return materialize(result, "quality")
@@ -76,6 +87,20 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     return without_rows(docs, judge_quality(docs, **settings).where("NOT kept"))
 
 
+def _counting_noise(measured: DataFrame) -> tuple[int, dict[str, float]]:
+    """The harmonic mean of the word counts, and the deviation that chance gives each statistic.
+
+    The logarithm of a count has a variance of 1 / count, and the arcsine of a share's root has one
+    of 1 / (4 * trials), whatever the share.
+    """
+    inverses = {"word_length": "word_chars"}
+    inverses |= {name: f"4 * {trials}" for name, (_, _, trials) in SHARES.items()}
+    means = (f"coalesce(avg(1 / greatest({n}, 1)), 1)" for n in ("n_words", *inverses.values()))
+    per_word, *variances = measured.selectExpr(*means).first()
+    deviations = (max(round(GRID * variance**0.5), 1) / GRID for variance in variances)
+    return round(1 / per_word), dict(zip(inverses, deviations))
+
+
 def _shrunk(name: str, prior_rows: float) -> Column:
     """An aggregate: an array of the widest cohort's fit, moved towards each narrower one's."""
     fits = F.sort_array(F.collect_list(F.struct("breadth", "n_points", name)), asc=False)
@@ -103,13 +128,15 @@ def _measure(docs: DataFrame) -> DataFrame:
         row_key(docs).alias("row_key"),
         words_of("text").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_replace(text, r"[^#*$%&|<>0-9\p{Lu}]+", "").alias("marks"),
+        F.regexp_replace(text, r"[^#*$%&|<>0-9.,;:!?\p{Lu}]+", "").alias("marks"),
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("marks", F.lit("[#*$%&|<>]")),
         "n_digits": F.regexp_count("marks", F.lit("[0-9]")),
+        "n_stops": F.regexp_count("marks", F.lit("[.,;:!?]")),
+        "n_short_words": F.size(F.filter("words", lambda w: F.length(w) <= SHORT_WORD_CHARS)),
         "n_marks": F.length("marks"),
         "n_lines": F.size("lines"),
         "n_dup_lines": _n_equal_neighbours("lines"),
@@ -123,14 +150,10 @@ def _measure(docs: DataFrame) -> DataFrame:
 
     statistics = {
         "word_length": F.expr("ln(greatest(word_chars, 1) / greatest(n_words, 1))"),
-        "symbols": share("n_symbols", "word_chars"),
-        "capitals": share("n_marks - n_symbols - n_digits", "word_chars"),
-        "digits": share("n_digits", "word_chars"),
-        "repeated_words": share("n_repeat_words", "n_words"),
-        "repeated_lines": share("n_dup_lines", "n_lines"),
+        **{name: share(part, whole) for name, (part, whole, _) in SHARES.items()},
     }
     on_grid = [(F.rint(value * GRID) / GRID).alias(name) for name, value in statistics.items()]
-    return counted.select(*keys, *COUNTS, *on_grid)
+    return counted.select(*keys, *COUNTS, "n_lines", *on_grid)
 
 
 def _n_equal_neighbours(items: str) -> Column:

@@ -20,13 +20,16 @@ from kerbline.llm.tables import Workspace, join_counted
 TOLERANCE = 0.01
 # Rings per unit of ln(1 + squared distance).
 RING_DENSITY = 64
+# The share of a squared floor that is added to any variance, against exactly collinear features.
+RIDGE = 0.1
 
 
 class RobustFit:
     """Fits a `centre` and a `precision` matrix to the tightest `support` share of each cohort.
 
-    `floors` maps each feature column to a deviation whose square is added to its variance. That
-    keeps the matrix regular where most points agree exactly, as copies of one document do.
+    `floors` maps each feature column to the least deviation that a fit may give it. That keeps the
+    matrix regular where most points agree exactly, as copies of one document do. A feature that
+    varies by more keeps its fitted variance and correlations, but for the small `RIDGE`.
     """
 
     def __init__(self, floors: Mapping[str, float], support: float = 0.75):
@@ -57,11 +60,12 @@ class RobustFit:
         """The squared Mahalanobis distance of a row's features from the fit joined to it."""
         size = len(self._names)
         offsets = [f"({name} - get(centre, {i}))" for i, name in enumerate(self._names)]
-        terms = (
-            f"{1 + (i != j)} * get(precision, {i * size + j}) * {offsets[i]} * {offsets[j]}"
-            for i, j in self._pairs
-        )
-        return F.abs(F.expr(" + ".join(terms)))
+
+        def row(i: int) -> str:
+            cells = [f"get(precision, {i * size + j}) * {offsets[j]}" for j in range(i, size)]
+            return f"{offsets[i]} * (0.5D * {' + '.join(cells)})"
+
+        return 2 * F.abs(F.expr(" + ".join(map(row, range(size)))))
 
     def _starts(self, points: DataFrame, min_rows: int) -> DataFrame:
         """Per cohort, the ordinary mean and covariance, and a ball around the medians."""
@@ -102,12 +106,13 @@ class RobustFit:
     def _from_moments(self, moments: DataFrame, factor: float) -> DataFrame:
         """Add `centre`, `precision` and `log_det`. Sweeping every pivot inverts and negates."""
         size, floors = len(self._names), list(self.floors.values())
-        covariance = ", ".join(
-            f"{factor}D * (sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j})"
-            f" + {(i == j) * floors[i] ** 2}D"
-            for i in range(size)
-            for j in range(size)
-        )
+
+        def cell(i: int, j: int) -> str:
+            fitted = f"{factor}D * (sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j})"
+            least = floors[i] ** 2
+            return f"greatest({fitted} + {RIDGE * least}D, {least}D)" if i == j else fitted
+
+        covariance = ", ".join(cell(i, j) for i in range(size) for j in range(size))
         row, column, pivot = f"int(at DIV {size})", f"at % {size}", f"done.cells[k * {size + 1}]"
         swept = f"""aggregate(
             sequence(0, {size - 1}),

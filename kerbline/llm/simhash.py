@@ -1,63 +1,106 @@
 """SimHash fingerprints and their search by Hamming distance, in built-in expressions."""
 
-from collections import deque
+from collections import defaultdict, deque
+from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 63
 N_BLOCKS, BLOCK_BITS = 4, 16
+# The JVM compiles only short methods. So a projection reads few hashes, and every few projections
+# a generator of one row makes Spark's generated code begin a new method.
+HASHES_PER_STEP, STEPS_PER_METHOD = 6, 2
 
 
-def with_fingerprint(frame: DataFrame, features: str) -> DataFrame:
-    """Replace an array of up to `MAX_FEATURES` hashes by its SimHash, `fingerprint`.
+def with_fingerprints(frame: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """Add `simhash_<size>` per size: of that many hashes of the array `features`, from index `at`.
 
-    A bit is set if more than half of the hashes have it. All 64 bits are counted at once by a tree
-    of full adders: each level turns its votes into half as many carries, and the last carry says
-    whether 32 of 63 votes were set. Places beyond the array's end vote 0 and 1 in turn, and cancel.
+    A bit is set if more than half of the hashes have it; places beyond the array's end have none.
+    All 64 bits are counted at once, with one number per binary digit of the counts. The counts run
+    on from each size to the next, so all sizes together cost little more than the largest.
     """
-    others = [name for name in frame.columns if name != features]
-    votes = [f"coalesce(get({features}, {at}), {-(at % 2)}L)" for at in range(MAX_FEATURES)]
-    while len(votes) > 1:
-        waiting, carries = deque(votes), []
-        while len(waiting) > 1:
-            a, b, c = (waiting.popleft() for _ in range(3))
-            waiting.append(f"({a} ^ {b} ^ {c})")
-            carries.append(f"({a} & {b}) | ({c} & ({a} | {b}))")
-        votes = [f"carry_{number}" for number in range(len(carries))]
-        frame = frame.selectExpr(*others, *map("{} AS {}".format, carries, votes))
-    return frame.withColumnRenamed(votes[0], "fingerprint")
+    counter, fingerprints = _BitCounter(), []
+    for size in sorted(set(sizes)):
+        counter.count_up_to(size)
+        fingerprints.append(f"{counter.majority()} AS simhash_{size}")
+    columns = frame.columns
+    for step, definitions in sorted(counter.steps.items()):
+        if step % STEPS_PER_METHOD == 0:
+            definitions = [f"explode(array(0)) AS step_{step}", *definitions]
+        frame = frame.selectExpr("*", *definitions)
+    return frame.selectExpr(*columns, *fingerprints)
 
 
 def hamming_index(fingerprints: DataFrame, radius: int) -> DataFrame:
     """A multi-index (Norouzi et al., CVPR 2012) over rows with `size` and `fingerprint`.
 
     Two fingerprints within `radius` differ by at most radius // `N_BLOCKS` bits in one of their
-    blocks, so each block is entered under every value that near to it.
+    blocks, so each block is entered under every value that near to it. Under a smaller radius than
+    that, one of the first radius + 1 blocks is equal. Indexes of different radii may be united.
     """
     flips = [
         sum(1 << bit for bit in bits)
         for n_bits in range(radius // N_BLOCKS + 1)
         for bits in combinations(range(BLOCK_BITS), n_bits)
     ]
-    entries = _by_block(fingerprints).withColumn("flip", F.explode(F.lit(flips)))
-    entries = entries.withColumn("block", F.col("block").bitwiseXOR(F.col("flip")))
+    entries = _by_block(fingerprints, min(radius + 1, N_BLOCKS))
+    entries = entries.withColumn("flip", F.explode(F.lit(flips)))
+    entries = entries.withColumns({"block": F.expr("block ^ flip"), "radius": F.lit(radius)})
     return entries.drop("flip", "size").withColumnRenamed("fingerprint", "indexed")
 
 
-def within_radius(fingerprints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Join each row to all indexed rows of its `size` within `radius`, once per common block."""
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
-    return _by_block(fingerprints).join(index, "block").where(distance <= radius)
+def within_radius(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
+    """Join each row to all indexed rows of its `size` within their radius, once per near block."""
+    pairs = _by_block(fingerprints, N_BLOCKS).join(index, "block")
+    return pairs.where("bit_count(fingerprint ^ indexed) <= radius")
 
 
-def _by_block(fingerprints: DataFrame) -> DataFrame:
+def _by_block(fingerprints: DataFrame, n_blocks: int) -> DataFrame:
     """A copy of each row per `block`: one number for the size, the block's place and its bits."""
+    bits = f"int(shiftright(fingerprint, place * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
+    block = F.expr(f"shiftleft(size * {N_BLOCKS} + place, {BLOCK_BITS}) | {bits}")
+    placed = fingerprints.withColumn("place", F.explode(F.lit(list(range(n_blocks)))))
+    return placed.withColumn("block", block).drop("place")
 
-    def block(number: int) -> Column:
-        bits = F.shiftright("fingerprint", number * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
-        return F.shiftleft(F.col("size") * N_BLOCKS + number, BLOCK_BITS).bitwiseOR(bits)
 
-    blocks = F.array(*map(block, range(N_BLOCKS)))
-    return fingerprints.withColumn("block", F.explode(blocks))
+class _BitCounter:
+    """The column definitions, in `steps`, that count per bit how many hashes of a window have it."""
+
+    def __init__(self):
+        self.steps: dict[int, list[str]] = defaultdict(list)
+        self._step_of: dict[str, int] = {}
+        self._digits: list[str] = []
+        self._size = 0
+
+    def count_up_to(self, size: int) -> None:
+        """Add the further hashes to the lowest digit, and each digit's carries to the next."""
+        carries = [
+            self._define(f"coalesce(get(features, at + {n}), 0L)", n // HASHES_PER_STEP)
+            for n in range(self._size, size)
+        ]
+        for place in range(size.bit_length()):
+            waiting, carries = deque(carries + self._digits[place : place + 1]), []
+            while len(waiting) > 1:
+                terms = [waiting.popleft() for _ in range(min(3, len(waiting)))]
+                any_two = " | ".join(f"({a} & {b})" for a, b in combinations(terms, 2))
+                waiting.append(self._define(" ^ ".join(terms), self._after(terms)))
+                carries.append(self._define(any_two, self._after(terms)))
+            self._digits[place : place + 1] = waiting
+        self._size = size
+
+    def majority(self) -> str:
+        """The column of the bits whose count exceeds half the size, compared digit by digit."""
+        exceeds = "0L"
+        for place, digit in enumerate(self._digits):
+            exceeds = f"({digit} {'&' if self._size // 2 >> place & 1 else '|'} {exceeds})"
+        return self._define(exceeds, self._after(self._digits))
+
+    def _after(self, columns: list[str]) -> int:
+        return 1 + max(self._step_of[name] for name in columns)
+
+    def _define(self, expression: str, step: int) -> str:
+        name = f"bits_{len(self._step_of)}"
+        self._step_of[name] = step
+        self.steps[step].append(f"{expression} AS {name}")
+        return name

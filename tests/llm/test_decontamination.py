@@ -6,7 +6,7 @@ import pytest
 
 from kerbline.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from kerbline.llm.queries import benchmark_leaks, load
-from kerbline.llm.simhash import hamming_index, with_fingerprint, within_radius
+from kerbline.llm.simhash import hamming_index, with_fingerprints, within_radius
 from kerbline.operators.frames import small_frame
 from tests.llm.corpora import BENCHMARK, by_id, documents, edited, prose, with_clashing_columns
 
@@ -56,15 +56,17 @@ def damaged_copies(item: str) -> list[str]:
     return [*replaced, *map(" ".join, reshaped)]
 
 
-def test_a_fingerprint_has_the_majority_of_each_bit(spark):
+@pytest.mark.parametrize("sizes", [range(1, 64), [2, 49, 100]])
+def test_a_fingerprint_has_the_majority_of_each_bit(spark, sizes):
+    def majority(own: list[int], size: int) -> int:
+        return signed(sum((2 * sum(h >> b & 1 for h in own) > size) << b for b in range(64)))
+
     draw = random.Random(0)
-    lists = [[signed(draw.getrandbits(64)) for _ in range(size)] for size in range(64)]
-    expected = [
-        signed(sum((2 * sum(h >> bit & 1 for h in own) > len(own)) << bit for bit in range(64)))
-        for own in lists
-    ]
-    rows = small_frame(spark, enumerate(lists), "n int, hashes array<long>")
-    assert by_id(with_fingerprint(rows, "hashes"), "fingerprint") == expected
+    hashes = [signed(draw.getrandbits(64)) for _ in range(110)]
+    starts = range(0, 111, 5)
+    rows = small_frame(spark, [(at, hashes) for at in starts], "at int, features array<long>")
+    found = by_id(with_fingerprints(rows, sizes), *(f"simhash_{size}" for size in sizes))
+    assert found == [tuple(majority(hashes[at : at + n], n) for n in sizes) for at in starts]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
@@ -76,7 +78,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     probes.append((-1, 7, signed(centre)))
     rows = small_frame(spark, probes, "n int, size int, fingerprint long")
     indexed = small_frame(spark, [(5, signed(centre))], "size int, fingerprint long")
-    found = within_radius(rows, hamming_index(indexed, radius), radius).select("n").distinct()
+    found = within_radius(rows, hamming_index(indexed, radius)).select("n").distinct()
     assert by_id(found, "n") == [n for n, bits in enumerate(flipped) if len(bits) <= radius]
 
 
@@ -84,7 +86,7 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
     items = [prose(("item", length), length) for length in [*range(5, 90), 400]]
     cases = [(item, before) for item in range(len(items)) for before in range(0, 17, 1 + item % 3)]
     texts = [f"{prose(b, b)} {items[item]} {prose('after', b % 2 * 9)}" for item, b in cases]
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), radius=0)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), radius=0, safety_net=False)
     assert by_id(leaks, "item_id", "start", "similarity") == [(*case, 1.0) for case in cases]
 
 
@@ -110,6 +112,16 @@ def test_edited_and_shortened_copies_score_as_if_every_place_were_tried(spark):
     expected = leaks_by_trying_every_place(texts, items)
     assert len(leaks) == len(expected)
     assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == expected
+    alone = find_leaks(documents(spark, texts), benchmark(spark, items), safety_net=False).collect()
+    assert sorted(alone) == sorted(row for row in leaks if row.by_simhash)
+    assert len(alone) >= 0.98 * len(expected)
+
+
+def test_the_safety_net_finds_a_copy_that_fills_no_window(spark):
+    items = [f"{prose('instruction', 50)} {prose(n, 12)}" for n in range(30)]
+    docs, listed = documents(spark, [prose(7, 12), items[8]]), benchmark(spark, items)
+    leaks = find_leaks(docs, listed, threshold=0.35).where("item_id = doc_id + 7")
+    assert by_id(leaks, "item_id", "by_simhash") == [(7, False), (8, True)]
 
 
 def test_an_instruction_that_all_items_share_counts_for_little(spark):

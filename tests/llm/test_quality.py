@@ -9,7 +9,7 @@ from kerbline.llm.queries import load, quality_verdicts
 from kerbline.llm.robust import RobustFit, consistency_factor
 from kerbline.llm.tables import Workspace
 from kerbline.operators.frames import small_frame
-from tests.llm.corpora import DOCUMENTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, by_id, documents, prose, with_clashing_columns, words
 
 
 def test_the_consistency_factor_has_its_known_values():
@@ -79,6 +79,19 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     assert verdicts == [(False, n < n_clean) for n in range(len(rows))]
 
 
+def test_an_outlier_that_only_the_correlations_show(spark):
+    def marked(seed, n_capitals: int, n_stops: int) -> str:
+        return " ".join(
+            (word.title() if at < n_capitals else word) + "." * (at < n_stops)
+            for at, word in enumerate(words(seed, 400))
+        )
+
+    # Each count of the last two texts is common by itself, but elsewhere the two go together.
+    counts = [(n, n) for n in range(20, 220)] + [(85, 155), (155, 85)]
+    docs = documents(spark, [marked(seed, *pair) for seed, pair in enumerate(counts)])
+    assert by_id(judge_quality(docs), "kept") == [True] * 200 + [False] * 2
+
+
 def test_a_third_of_copies_does_not_reject_the_rest(spark):
     texts = [prose("copy", 100)] * 100 + [prose(n, 60 + n) for n in range(200)]
     assert drop_low_quality(documents(spark, texts)).count() == 300
