@@ -45,8 +45,8 @@ def judge_quality(
     with no step in size.
 
     Counts vary by chance, the more the shorter a text is. So no fit is tighter than that noise is
-    in the corpus's own texts, and a squared distance is scaled by n / (n + m) for a text of n words,
-    where m is the harmonic mean of all n.
+    in the corpus's own texts, and a squared distance is scaled by n / (n + m) for a text of n
+    words, where m is the harmonic mean of all n.
 
     A null text has no words. Texts count whole, whatever their length. A null `lang` or `source` is
     a value like any other. Every row counts, whatever its id, and repeated rows get equal results.

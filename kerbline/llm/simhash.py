@@ -4,10 +4,12 @@ from collections import defaultdict, deque
 from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BLOCKS, BLOCK_BITS = 4, 16
+# A bitmap of this many 64-bit words stays in a processor's cache, which a hash table does not.
+BITMAP_WORDS = 2**16
 # The JVM compiles only short methods. So a projection reads few hashes, and every few projections
 # a generator of one row makes Spark's generated code begin a new method.
 HASHES_PER_STEP, STEPS_PER_METHOD = 6, 2
@@ -52,10 +54,20 @@ def hamming_index(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def within_radius(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
     """Join each row to all indexed rows of its `size` within their radius, once per near block."""
-    pairs = _by_block(fingerprints, N_BLOCKS).join(index, "block")
+    pairs = _by_block(fingerprints, N_BLOCKS).where(_may_be_in(index)).join(index, "block")
     return pairs.where("bit_count(fingerprint ^ indexed) <= radius")
 
 
+def _may_be_in(index: DataFrame) -> Column:
+    """True for every `block` of the index and few others, by a bitmap of their hashes."""
+    word, bit = F.expr(f"shiftright(hash(block), 6) & {BITMAP_WORDS - 1}"), "hash(block) & 63"
+    blank = index.sparkSession.range(BITMAP_WORDS, numPartitions=1).selectExpr("int(id)", "0L")
+    marks = index.select(word.alias("word"), F.expr(f"shiftleft(1L, {bit}) AS bits")).union(blank)
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return F.getbit(F.get(bitmap, word), F.expr(bit)) == 1
+
+
 def _by_block(fingerprints: DataFrame, n_blocks: int) -> DataFrame:
     """A copy of each row per `block`: one number for the size, the block's place and its bits."""
     bits = f"int(shiftright(fingerprint, place * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
@@ -65,7 +77,7 @@ def _by_block(fingerprints: DataFrame, n_blocks: int) -> DataFrame:
 
 
 class _BitCounter:
-    """The column definitions, in `steps`, that count per bit how many hashes of a window have it."""
+    """Column definitions, in `steps`, that count per bit how many hashes of a window have it."""
 
     def __init__(self):
         self.steps: dict[int, list[str]] = defaultdict(list)
