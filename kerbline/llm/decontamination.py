@@ -184,8 +184,10 @@ def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
         split.withColumn("at", F.explode(starts)), [size for size in sizes if size > 0]
     )
     return (
-        windows.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
-        .where("IF(size > 0, size + 1, -size) <= size(words) - at")
+        windows.withColumn("words_left", F.size("words") - F.col("at"))
+        .withColumn("size", F.explode(F.lit(sizes or [0])))
+        # A window covers size + 1 words, and a shingle ~size + 1.
+        .where("greatest(size, ~size) < words_left")
         .select("row_key", "at", "size", _fingerprint_of_size(sizes))
     )
 

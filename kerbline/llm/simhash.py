@@ -1,7 +1,7 @@
 """SimHash fingerprints and their search by Hamming distance, in built-in expressions."""
 
 from collections import defaultdict, deque
-from collections.abc import Iterable
+from collections.abc import Collection
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ BITMAP_WORDS = 2**16
 HASHES_PER_STEP, STEPS_PER_METHOD = 6, 2
 
 
-def with_fingerprints(frame: DataFrame, sizes: Iterable[int]) -> DataFrame:
+def with_fingerprints(frame: DataFrame, sizes: Collection[int]) -> DataFrame:
     """Add `simhash_<size>` per size: of that many hashes of the array `features`, from index `at`.
 
     A bit is set if more than half of the hashes have it; places beyond the array's end have none.
@@ -27,6 +27,7 @@ def with_fingerprints(frame: DataFrame, sizes: Iterable[int]) -> DataFrame:
         counter.count_up_to(size)
         fingerprints.append(f"{counter.majority()} AS simhash_{size}")
     columns = frame.columns
+    frame = frame.selectExpr("*", f"slice(features, at + 1, {max(sizes, default=0)}) AS hashes")
     for step, definitions in sorted(counter.steps.items()):
         if step % STEPS_PER_METHOD == 0:
             definitions = [f"explode(array(0)) AS step_{step}", *definitions]
@@ -60,7 +61,7 @@ def within_radius(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
 
 def _may_be_in(index: DataFrame) -> Column:
     """True for every `block` of the index and few others, by a bitmap of their hashes."""
-    word, bit = F.expr(f"shiftright(hash(block), 6) & {BITMAP_WORDS - 1}"), "hash(block) & 63"
+    word, bit = F.hash("block").bitwiseAND(BITMAP_WORDS - 1), "block & 63"
     blank = index.sparkSession.range(BITMAP_WORDS, numPartitions=1).selectExpr("int(id)", "0L")
     marks = index.select(word.alias("word"), F.expr(f"shiftleft(1L, {bit}) AS bits")).union(blank)
     words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
@@ -69,11 +70,15 @@ def _may_be_in(index: DataFrame) -> Column:
 
 
 def _by_block(fingerprints: DataFrame, n_blocks: int) -> DataFrame:
-    """A copy of each row per `block`: one number for the size, the block's place and its bits."""
-    bits = f"int(shiftright(fingerprint, place * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
-    block = F.expr(f"shiftleft(size * {N_BLOCKS} + place, {BLOCK_BITS}) | {bits}")
-    placed = fingerprints.withColumn("place", F.explode(F.lit(list(range(n_blocks)))))
-    return placed.withColumn("block", block).drop("place")
+    """A copy of each row per `block`: one number for the size, the block's first bit and its bits.
+
+    It is made by shifts, since Spark's overflow checks would cost more than the rest of a lookup.
+    """
+    bits = f"int(shiftright(fingerprint, first_bit) & {2**BLOCK_BITS - 1})"
+    block = F.expr(f"shiftleft(shiftleft(size, 6) | first_bit, {BLOCK_BITS}) | {bits}")
+    first_bits = F.lit([number * BLOCK_BITS for number in range(n_blocks)])
+    placed = fingerprints.withColumn("first_bit", F.explode(first_bits))
+    return placed.withColumn("block", block).drop("first_bit")
 
 
 class _BitCounter:
@@ -88,7 +93,7 @@ class _BitCounter:
     def count_up_to(self, size: int) -> None:
         """Add the further hashes to the lowest digit, and each digit's carries to the next."""
         carries = [
-            self._define(f"coalesce(get(features, at + {n}), 0L)", n // HASHES_PER_STEP)
+            self._define(f"coalesce(get(hashes, {n}), 0L)", n // HASHES_PER_STEP)
             for n in range(self._size, size)
         ]
         for place in range(size.bit_length()):
