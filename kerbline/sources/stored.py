@@ -42,6 +42,9 @@ class BucketedTable(StoredTable):
 
     A change reads and rewrites only the buckets that its keys fall into. The next version names the
     new folders of those and the old folders of all others, so readers have nothing to merge.
+
+    A batch that would overfill the buckets is combined with the whole table into more of them, so
+    a small table does not squeeze a large batch through its few tasks.
     """
 
     def __init__(
@@ -69,8 +72,7 @@ class BucketedTable(StoredTable):
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of some rows fall into."""
-        buckets = self._bucketed(rows, len(self.paths())).select(BUCKET).distinct()
-        return sorted(row[BUCKET] for row in buckets.collect())
+        return sorted(self._count_by_bucket(rows))
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         paths = self.paths()
@@ -87,28 +89,36 @@ class BucketedTable(StoredTable):
         if not self.exists():
             self.load(batch, label)
             return
-        buckets = self.buckets_of(batch)
-        both = self._bucketed(self.read_buckets(buckets).unionByName(batch), len(self.paths()))
-        n_tasks = min(len(buckets), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        self._rewrite(buckets, combine(both.repartitionById(max(n_tasks, 1), BUCKET)), label)
+        affected, folders = self._make_room(batch)
+        both = self._bucketed(affected.unionByName(batch), len(folders))
+        n_tasks = min(folders.count(None), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        self._rewrite(combine(both.repartitionById(max(n_tasks, 1), BUCKET)), folders, label)
 
     def upsert(self, batch: DataFrame, identity: str, label: str | int = "") -> None:
         """Add rows in place of the stored ones of the same `identity`, and so of the same key.
 
         It takes a join, but unlike in `merge` the rows of one key spread over many tasks.
         """
-        buckets = self.buckets_of(batch)
-        rows = self.read_buckets(buckets).join(batch, identity, "anti").unionByName(batch)
-        arranged = self._bucketed(rows, len(self.paths())).hint("rebalance", BUCKET)
-        self._rewrite(buckets, arranged, label)
+        affected, folders = self._make_room(batch)
+        rows = affected.join(batch, identity, "anti").unionByName(batch)
+        self._rewrite(self._bucketed(rows, len(folders)).hint("rebalance", BUCKET), folders, label)
 
     def _bucketed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self._key), n_buckets).cast("int"))
 
-    def _rewrite(self, buckets: Sequence[int], rows: DataFrame, label: str | int) -> None:
-        folders = list(self.current.folders)
-        for bucket in buckets:
-            folders[bucket] = None
+    def _count_by_bucket(self, rows: DataFrame) -> dict[int, int]:
+        return dict(self._bucketed(rows, len(self.paths())).groupBy(BUCKET).count().collect())
+
+    def _make_room(self, batch: DataFrame) -> tuple[DataFrame, list[str | None]]:
+        """The stored rows to write anew with a batch, and per bucket the folder that stays."""
+        counts, folders = self._count_by_bucket(batch), self.current.folders
+        n_filled = sum(counts.values()) // ROWS_PER_BUCKET
+        if n_filled >= len(folders):
+            return self.read(), [None] * (len(folders) + n_filled)
+        staying = [None if bucket in counts else folder for bucket, folder in enumerate(folders)]
+        return self.read_buckets(sorted(counts)), staying
+
+    def _rewrite(self, rows: DataFrame, folders: list[str | None], label: str | int) -> None:
         self._write(rows, folders, label)
         sizes = (size_in_bytes(self.spark, path) if path else 0 for path in self.paths()[:3])
         if (excess := statistics.median_low(sizes) / MAX_BUCKET_BYTES) > 1:

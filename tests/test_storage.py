@@ -75,6 +75,29 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatc
     assert column(open_table(spark, str(tmp_path)), "id") == list(range(3010))
 
 
+def test_a_large_batch_goes_straight_into_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 100)
+    small, large = (spark.range(size).selectExpr("id", "1L AS n") for size in (10, 550))
+    RunningTotals(spark, str(tmp_path), ["id"]).add(small, 0)
+    with stop_before_commit():
+        RunningTotals(spark, str(tmp_path), ["id"]).add(large, 1)
+    assert column(open_table(spark, str(tmp_path)), "n") == [1] * 10
+    totals = RunningTotals(spark, str(tmp_path), ["id"])
+    for batch, amounts in [(1, large), (1, large), (2, small)]:
+        totals.add(amounts, batch)
+    assert len(totals.paths()) == 6 and len(list(tmp_path.glob("_versions/*.json"))) == 3
+    assert dict(totals.read().collect()) == {key: 3 if key < 10 else 1 for key in range(550)}
+
+
+def test_a_large_upsert_keeps_the_rows_of_buckets_that_it_misses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 25)
+    table = BucketedTable(spark, str(tmp_path), F.col("hour"), ["id"], min_buckets=4)
+    table.load(spark.range(40).selectExpr("id", "id AS hour"))
+    table.upsert(spark.range(39, 139).selectExpr("id", "39L AS hour"), "id")
+    assert len(table.paths()) == 8
+    assert sorted(table.read().collect()) == [(number, min(number, 39)) for number in range(139)]
+
+
 def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path))
     table.append(spark.range(2), 0)
