@@ -18,7 +18,8 @@ def signed_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Summed by any of the columns, the signs count the trips by their latest message. The state is
     that message's place in the order and its `columns`, per id. It never expires, so a correction
-    may come at any time, and older or repeated messages give no rows.
+    may come at any time. Older or repeated messages give no rows, and neither do corrections that
+    leave the `columns` as they are.
     """
     ship_library(messages.sparkSession)
     state = epoch_seconds("received_at"), "message_id", F.to_json(F.struct(*columns))
@@ -47,7 +48,9 @@ def _thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _advance(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     newest = max(max(zip(*(batch[name].tolist() for name in _STATE))) for batch in batches)
     stored = state.getOption
-    if stored is None or newest[:-1] > stored[:-1]:
-        state.update(newest)
+    if stored and newest[:-1] <= stored[:-1]:
+        return
+    state.update(newest)
+    if not stored or newest[-1] != stored[-1]:
         retraction = [(stored[-1], -1)] if stored else []
         yield pd.DataFrame([*retraction, (newest[-1], 1)], columns=["content", "sign"])

@@ -16,7 +16,8 @@ from kerbline.schema import FEED_SCHEMA, LABEL, UNLABELLED_SCHEMA
 from kerbline.sources.stored import StoredTable, publish
 from kerbline.sources.tables import load_table, open_table, read_trips, table_path
 from kerbline.streaming import feed, feed_sql, trips, trips_sql
-from kerbline.streaming.runner import Pace
+from kerbline.streaming.retractions import signed_changes
+from kerbline.streaming.runner import Pace, consume, read_stream
 from tests.support import (
     assert_same_rows,
     column,
@@ -111,6 +112,18 @@ def test_zone_counts_survive_a_stop_after_every_write(spark, awkward_dir, tmp_pa
     assert_same_rows(counts, run_sql(feed_sql.HOURLY_ZONE_COUNTS, str(tmp_path)))
 
 
+def test_only_a_newer_version_with_other_content_is_a_change(spark, tmp_path):
+    for number, (received, seconds) in enumerate([(0, 100), (5, 100), (3, 200), (9, 300)]):
+        sent = message(number, received, trip(0, trip_duration=seconds))
+        file = write_rows(tmp_path / "in" / str(number), [sent], FEED_SCHEMA)
+        os.utime(file, (10**9 + number, 10**9 + number))
+    pace, batches = Pace(files_per_batch=1), []
+    changes = signed_changes(read_stream(spark, f"{tmp_path}/in", FEED_SCHEMA, pace), [LABEL])
+    with sql_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        consume(changes, lambda rows, _: batches.append(dict(rows.collect())), str(tmp_path), pace)
+    assert batches == [{100: 1}, {}, {}, {100: -1, 300: 1}]
+
+
 def test_a_file_that_is_far_older_than_the_others_is_not_passed_over(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     write_rows(source / "new", [trip(0)])
