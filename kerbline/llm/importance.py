@@ -5,8 +5,8 @@ log weight adds up, over its runs, how much likelier their buckets are in the ta
 weights after adding Gumbel noise are a weighted sample without replacement.
 
 The automaton scans each text once. The buckets that it yields are stored, in about the space of the
-plain text, and read to count and to weigh. Nothing wide is shuffled, and only the one number per
-bucket is collected.
+plain text, and read to count and to weigh. Only the scores that may be drawn are shuffled, and only
+the one number per bucket is collected.
 """
 
 import math
@@ -29,6 +29,8 @@ from kerbline.sources.folders import materialize
 SCALE = 1000
 # The gains go to every task, at eight bytes per bucket.
 MAX_BUCKETS = 2**22
+# An approximate quantile of the scores is off by at most one in this many ranks.
+QUANTILE_ACCURACY = 1000
 
 
 def rank_by_importance(
@@ -60,8 +62,10 @@ def rank_by_importance(
         weighed = weigh(hashed, gains, features)
         scored = weighed.withColumns({"score": score, "copy": F.monotonically_increasing_id()})
         scored, is_eligible = work.store(scored, "weights"), F.col("n_words") >= min_words
-        ranked = _ranked(scored.where(is_eligible), percent)
-        result = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
+        n_drawn, least_score = _size_of_draw(scored.where(is_eligible), percent)
+        contends = is_eligible & (F.col("score") >= least_score)
+        ranked = _ranked(scored.where(contends), n_drawn)
+        result = ranked.unionByName(scored.where(~contends), allowMissingColumns=True)
         columns = "doc_id", "n_features", "weight", "score", "rank", "n_words", "row_key"
         return materialize(result.select(*columns), "ranks")
 
@@ -155,16 +159,26 @@ def _gumbel_noise(doc_id: Column, seed: int) -> Column:
     return F.floor(-SCALE * F.log(-F.log(uniform)))
 
 
-def _ranked(eligible: DataFrame, percent: int) -> DataFrame:
+def _size_of_draw(eligible: DataFrame, percent: int) -> tuple[int, int]:
+    """How many rows are drawn, and a score that all of them reach, along with few others.
+
+    It is a quantile that is taken lower by twice its greatest error, so the draw stays exact.
+    """
+    share = max(0.0, 1 - percent / 100 - 2 / QUANTILE_ACCURACY)
+    bound = F.percentile_approx("score", share, QUANTILE_ACCURACY)
+    n_rows, least_score = eligible.agg(F.count("*"), bound).first()
+    return percent * n_rows // 100, least_score or 0
+
+
+def _ranked(contenders: DataFrame, n_drawn: int) -> DataFrame:
     """Add `rank`. The drawn rows grow with the corpus, so they are sorted in many ranges."""
-    any_id = F.lit(0).cast(eligible.schema["doc_id"].dataType)
+    any_id = F.lit(0).cast(contenders.schema["doc_id"].dataType)
     order = {
         "lowness": -F.col("score"),
         "lacks_id": F.col("doc_id").isNull().cast("int"),
         "known_id": F.coalesce("doc_id", any_id),
         "content": F.xxhash64("row_key"),
     }
-    rows = eligible.withColumns(order)
-    ranges = KeyRanges(rows, [*order, "copy"])
-    is_drawn = F.col("rank") <= percent * ranges.n_rows // 100
-    return ranges.number(rows, "rank").withColumn("rank", F.when(is_drawn, F.col("rank")))
+    rows = contenders.withColumns(order)
+    numbered = KeyRanges(rows, [*order, "copy"]).number(rows, "rank")
+    return numbered.withColumn("rank", F.when(F.col("rank") <= n_drawn, F.col("rank")))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbline.llm import importance
 from kerbline.llm.importance import rank_by_importance, resample
 from kerbline.llm.queries import importance_ranks, load
 from kerbline.llm.word_runs import Features, advance, scan_words
@@ -90,6 +91,16 @@ def test_null_ids_repeated_rows_and_an_empty_target(spark):
     assert Counter(map(tuple, found)) == ranks_by_sorting(rows, [], 90)
 
 
+@pytest.mark.parametrize("percent", [0, 7, 100])
+def test_a_coarse_quantile_and_a_crowd_of_ties_leave_the_draw_exact(spark, monkeypatch, percent):
+    monkeypatch.setattr(importance, "QUANTILE_ACCURACY", 20)
+    target = prose("target", 20)
+    rows = [(n, prose(n % 5, 20)) for n in range(600)] + [(3, target)] * 35 + [(4, target)] * 300
+    docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+    found = rank_by_importance(docs, documents(spark, [target]), percent).select(*COLUMNS)
+    assert Counter(map(tuple, found.collect())) == ranks_by_sorting(rows, [target], percent)
+
+
 def test_the_sample_resembles_the_target_and_keeps_its_columns(spark, no_broadcasts):
     def sums(seed: int) -> str:
         return " ".join(f"{(seed + n) % 9} plus {n % 7} is" for n in range(10))
