@@ -6,6 +6,7 @@ patterns, which brings further patterns within reach. Both steps are a join and
 the graph's edges, with frequent patterns and instances salted.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,12 +41,14 @@ class Bootstrap(NamedTuple):
     in `min_share` of its distinct contexts, which keeps a number that turns up everywhere from
     being flagged for one coincidence. Belief so fades with the distance from the seeds.
 
-    Rounds end when no belief rises any more, or after `max_rounds`, which bounds the drift.
+    Rounds end when no belief rises any more, or after `max_rounds`, which bounds the drift. The
+    `banned_patterns`, such as 'the _', are left out of the graph, so they neither find nor teach.
     """
 
     min_belief: float = 0.5
     min_share: float = 0.25
     max_rounds: int = 5
+    banned_patterns: Collection[str] = ()
 
     def learn(self, mentions: DataFrame, seeds: DataFrame, work: Workspace) -> Lexicon:
         """From rows of `instance` and `context`, and seeds with their `instance` and `kind`."""
@@ -75,7 +78,7 @@ class Bootstrap(NamedTuple):
         return Lexicon(patterns, known)
 
     def _edges(self, contexts: DataFrame, instances: DataFrame, work: Workspace) -> DataFrame:
-        """One row per `instance` and `pattern`, but for patterns too rare to become reliable."""
+        """One row per `instance` and `pattern`, but for those banned or too rare to be reliable."""
         far, near, after = (F.col("context")[at] for at in range(3))
         slot, space = F.lit("_"), F.lit(" ")
         forms = [near, space, slot], [far, space, near, space, slot], [slot, space, after]
@@ -88,7 +91,8 @@ class Bootstrap(NamedTuple):
             .agg(may_inherit.alias("may_inherit"))
         )
         edges = work.store(edges.drop("n_rows", "seed_kind"), "edges")
-        sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_rows"))
+        allowed = edges.where(~F.col("pattern").isin(list(self.banned_patterns)))
+        sizes = allowed.groupBy("pattern").agg(F.count("*").alias("n_rows"))
         at_best = _lower_bound(CERTAIN * F.col("n_rows"), F.col("n_rows"))
         sizes = work.store(sizes.where(self._is_reliable(at_best)), "pattern-sizes")
         sized = join_counted(edges, sizes, "pattern", F.col("instance"))

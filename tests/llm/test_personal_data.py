@@ -120,6 +120,17 @@ def test_the_graph_is_scored_like_a_plain_one(spark, no_broadcasts):
     assert len(seeds) < len(plain_beliefs(set(mentions), seeds, 1)) < len(found) < 600
 
 
+def test_a_banned_pattern_finds_nothing(spark):
+    seeds = [f"seed{number}" for number in range(20)]
+    mentions = [(name, [None, word, None]) for word in ("call", "the") for name in (*seeds, word)]
+    rows = small_frame(spark, mentions, "instance string, context array<string>")
+    known = small_frame(spark, [(seed, "phone") for seed in seeds], "instance string, kind string")
+    with Workspace() as work:
+        learned = Bootstrap(max_rounds=1, banned_patterns={"the _"}).learn(rows, known, work)
+        assert [row.pattern for row in learned.patterns.collect()] == ["call _"]
+        assert {row.instance for row in learned.instances.collect()} == {*seeds, "call"}
+
+
 def test_odd_rows_overlapping_spans_and_hostile_texts(spark):
     hostile = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "1." * 3 + "x." * 100_000]
     many, domain = "\ufeff😀 a@b.cc " * 20_000, "a@" + "b." * 100_000 + "c"
