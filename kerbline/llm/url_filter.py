@@ -1,5 +1,6 @@
 """Judging pages by their URLs: host and path rules first, then a weighted vocabulary."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -11,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from kerbline.functions.values import constant_array
-from kerbline.llm.tables import with_fields
+from kerbline.llm.tables import unused_name, with_fields
 from kerbline.llm.words import ascii_lower
+from kerbline.operators.frames import small_frame
+from kerbline.operators.joins import fixed_bytes, lookup_join
 from kerbline.session import ship_library
 
-# Rules are part of the plan and terms go to every task, so their numbers are limited.
-MAX_RULES = 10_000
+# A host's rules share one row and terms go to every task, so their numbers are limited.
+MAX_RULES_PER_HOST = 10_000
 MAX_TERMS = 1_000_000
 
 # Words that mark adult, gambling, pill or piracy sites by themselves.
@@ -33,6 +35,7 @@ SOFT_TERMS = {
 }
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
+_RANKED_RULE = "struct<rank:int,verdict:string,host:string,path:string>"
 _HITS = pa.struct(
     {
         "strict_terms": pa.list_(pa.string()),
@@ -93,8 +96,8 @@ def judge_urls(
     count whole, whatever their length. Rows are judged one by one, repeated or not. Other columns
     pass through, unless they have the name of an added one, and no rows give no rows.
     """
-    if len(rules) > MAX_RULES or any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError(f"There may be up to {MAX_RULES} rules, each to 'allow' or to 'block'.")
+    if any(rule.verdict not in ("allow", "block") for rule in rules):
+        raise ValueError("The verdict of a rule is 'allow' or 'block'.")
 
     @F.arrow_udf(from_arrow_type(_HITS))
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,8 +110,7 @@ def judge_urls(
 
     ship_library(pages.sparkSession)
     pages = pages.withColumns({"host": ascii_lower(part(1)), "path": part(2)})
-    pages = pages.withColumn("rule", _longest_rule(rules))
-    pages = with_fields(pages, find_terms(F.make_valid_utf8("url")))
+    pages = with_fields(_with_longest_rule(pages, rules), find_terms(F.make_valid_utf8("url")))
     is_rejected = (F.size("strict_terms") > 0) | (
         (F.size("soft_terms") >= vocabulary.min_soft_terms)
         & (F.col("soft_weight") >= vocabulary.min_soft_weight)
@@ -117,16 +119,28 @@ def judge_urls(
     return pages.withColumns({"rule": F.concat("rule.host", "rule.path"), "verdict": verdict})
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    ranked = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    entries = [rule._asdict() for rule in ranked]
+def _with_longest_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `rule`, by one join on the end of the host for each number of dots in the rules' hosts.
 
-    def fits(rule: Column) -> Column:
-        in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
-        return in_domain & F.col("path").startswith(rule["path"])
-
-    listed = constant_array(entries, "struct<verdict:string,host:string,path:string>")
-    return F.get(F.filter(listed, fits), 0)
+    So a URL meets only the rules of its own domains, however long the list is.
+    """
+    by_dots = defaultdict(lambda: defaultdict(list))
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.host + rule.path))):
+        own = by_dots[rule.host.count(".")][rule.host]
+        own.append((rank, *rule))
+        if len(own) > MAX_RULES_PER_HOST:
+            raise ValueError(f"{rule.host} has more than {MAX_RULES_PER_HOST} rules.")
+    n_bytes = sum(fixed_bytes(1, 12) + len((2 * host + path).encode()) for _, host, path in rules)
+    listed = unused_name(pages)
+    schema = f"domain string, {listed} array<{_RANKED_RULE}>"
+    fitting = F.get(F.filter(listed, lambda rule: F.col("path").startswith(rule["path"])), 0)
+    pages = pages.withColumn("rule", F.lit(None).cast(_RANKED_RULE))
+    for n_dots, by_host in by_dots.items():
+        table = small_frame(pages.sparkSession, by_host.items(), schema)
+        domain = F.substring_index("host", ".", -n_dots - 1)
+        pages = lookup_join(pages, table, {"domain": domain}, lookup_bytes=n_bytes)
+        pages = pages.withColumn("rule", F.least("rule", fitting)).drop(listed)
+    return pages
 
 
 def _delimited_terms(automaton: ahocorasick.Automaton, url: str) -> set[str]:

@@ -51,6 +51,28 @@ def test_a_vocabulary_of_ones_own_and_tied_rules(spark):
     assert by_id(judged, "rule", "verdict") == [(None, "allow"), (None, "block"), ("x/", "block")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**30, 0])
+def test_a_long_list_of_rules_matches_trying_each(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("kerbline.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(0)
+
+    def address(most_labels: int) -> tuple[str, str]:
+        labels = draw.choices(["a", "b", "ab", "c", ""], k=draw.randint(1, most_labels))
+        return ".".join(labels), "/" + "".join(draw.choices("uv/", k=draw.randint(0, 3)))
+
+    def by_trying(host: str, path: str) -> tuple[str | None, str]:
+        fit = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fit, key=lambda rule: len(rule.host + rule.path), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(draw.choice(["allow", "block"]), *address(3)) for _ in range(60)]
+    others = [Rule("block", f"site{number}.a") for number in range(20_000)]
+    addresses = [address(5) for _ in range(1000)] + [("a.b", "/u")] * 500
+    pages = pages_at(spark, [f"h://{host}{path}" for host, path in [*addresses, ("site7.a", "/")]])
+    expected = [by_trying(*parts) for parts in addresses] + [("site7.a/", "block")]
+    assert by_id(judge_urls(pages, rules + others), "rule", "verdict") == expected
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     pages = small_frame(spark, [(None, "h://xxx/", None)] * 2, PAGES)
     assert by_id(judge_urls(pages), "verdict") == ["block", "block"]
