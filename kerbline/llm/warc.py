@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.llm.batches import prepare_tasks
-from kerbline.llm.tables import broadcast_if_small, join_counted
+from kerbline.llm.tables import broadcast_if_small, join_counted, join_texts
 from kerbline.llm.warc_format import IDENTICAL_PAYLOAD, PAGE_ID_FIELD, read_chunks, write_record
 from kerbline.sources.folders import as_uri, list_names, materialize, write_file
 
@@ -63,7 +63,7 @@ def archive_pages(
     """Write a record per page, with `html` as its payload, and return the table of archives.
 
     Of equal payloads of at least `min_revisit_bytes`, that with the least `page_id` is stored as a
-    response, and the others revisit it. `settings` go to `write_archives`.
+    response. The others revisit it, and are never shuffled. `settings` go to `write_archives`.
 
     A null page has an empty payload, and a page of any length is stored whole. A record has no page
     id if that is null, and then ranks last; with a null `url`, its target is about:blank. Rows
@@ -79,7 +79,9 @@ def archive_pages(
         {"payload_bytes": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)}
     )
     records = _with_originals(materialize(digested.drop("payload"), "records"), min_revisit_bytes)
-    return write_archives(records, cut_payloads(captured, chunk_bytes), folder, **settings)
+    revisits = materialize(records.where("refers_to IS NOT NULL").select("record_id"), "revisits")
+    responses = join_texts(captured, revisits, "anti", ["record_id"])
+    return write_archives(records, cut_payloads(responses, chunk_bytes), folder, **settings)
 
 
 def cut_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from kerbline.llm import warc
 from kerbline.llm.warc import archive_pages, arrow_uri, list_captures, read_archives
 from kerbline.llm.warc_format import read_chunks, write_record
 from kerbline.operators.frames import small_frame
@@ -71,6 +72,13 @@ def test_odd_rows_and_a_crowd_of_revisits(spark, tmp_path, no_broadcasts):
     assert stored.count(page.encode()) == 1
 
 
+def test_the_payloads_of_revisits_never_reach_the_writer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "write_archives", lambda records, chunks, folder: chunks)
+    pages = small_frame(spark, [(n, "u", "p" * (99 if n < 3 else 100)) for n in range(50)], PAGES)
+    chunks = archive_pages(pages, str(tmp_path)).collect()
+    assert sorted(len(chunk.data) for chunk in chunks) == [99, 99, 99, 100]
+
+
 def test_tasks_that_fail_after_writing_leave_no_record_twice(spark, tmp_path, monkeypatch):
     def fail_once(batches):
         yield from batches
