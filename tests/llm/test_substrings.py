@@ -67,6 +67,13 @@ def test_shards_beyond_the_broadcast_budget_give_the_same(spark, no_broadcasts):
     assert [text.split() for text in by_id(cut, "text")] == kept_by_counting_windows(texts, 9)
 
 
+def test_very_long_texts_lose_the_repeated_windows(spark):
+    long = prose("very long", 60_000)
+    texts = [long, edited(long, 1500, 0), " ".join([prose("refrain", 50)] * 400), prose(0, 99)]
+    cut = remove_repeats(documents(spark, texts), 35)
+    assert list(map(str.split, by_id(cut, "text"))) == kept_by_counting_windows(texts, 35)
+
+
 def test_a_passage_in_every_document_adds_little_reference(spark):
     passage = prose("passage", 60)
     docs = documents(spark, [f"{prose(n, 40)} {passage} {prose(-n, 40)}" for n in range(1, 400)])
