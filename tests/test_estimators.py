@@ -452,3 +452,10 @@ def test_training_is_unmoved_by_failed_tasks_lost_caches_and_salted_merges(
     monkeypatch.setattr(boosting, "MAX_REPLAY_COST", 1)
     monkeypatch.setattr(arrays, "TASKS_PER_SALT", 2)
     np.testing.assert_allclose(fitted_values(estimator, table.repartition(3)), undisturbed)
+
+
+def test_large_tables_are_boosted_without_forecasts(table, passes, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_FORECAST_ROWS", 0)
+    GradientBoosting(**COLUMNS, n_trees=1).fit(table)
+    assert [len(answers[0].nodes) for answers in passes] == [1, 1, 2]
+    assert not any(answers[0].pairs for answers in passes)
