@@ -3,6 +3,7 @@
 import io
 import socket
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -11,7 +12,8 @@ from functools import partial
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.sources.folders import scratch_path, write_file
 
@@ -55,6 +57,17 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | int | bool])
     return copy
 
 
+def under_settings(frame: DataFrame, settings: Mapping[str, str | int | bool]) -> DataFrame:
+    """The same table in a copy of its session, so that the settings concern no other job."""
+    spark, name = frame.sparkSession, f"kerbline_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its table. The extra column keeps that from being `frame` itself.
+    frame.withColumn(name, F.lit(0)).createTempView(name)
+    try:
+        return with_settings(spark, settings).table(name).drop(name)
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """The results of independent steps, run in threads so that their jobs share the cluster."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:

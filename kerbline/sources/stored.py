@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.values import quoted
+from kerbline.session import under_settings
 from kerbline.sources.folders import OwnFolder, list_names, size_in_bytes
 from kerbline.sources.pointer import Output, Version
 
@@ -16,6 +17,8 @@ BATCH, BUCKET = "batch", "bucket"
 ROWS_PER_BUCKET = 2_000_000
 # A table whose typical bucket has grown beyond this is written anew, with more buckets.
 MAX_BUCKET_BYTES = 512 * 2**20
+# With a file open per sub-folder, a task need not sort, and so spill, its rows before writing them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 class StoredTable(Output):
@@ -27,7 +30,8 @@ class StoredTable(Output):
     def replace(self, rows: DataFrame, label: str | int = "", split_by: str | None = None) -> None:
         """Make `rows` the content, with a sub-folder for each value of the column `split_by`."""
         folder = self.new_folder()
-        rows.write.parquet(folder.path, partitionBy=split_by)
+        written = under_settings(rows, _UNSORTED_WRITE) if split_by else rows
+        written.write.parquet(folder.path, partitionBy=split_by)
         self.point_to(Version(label, [folder.name], rows.schema.jsonValue()))
 
     def _open(self, paths: Sequence[str | None]) -> DataFrame:

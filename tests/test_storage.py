@@ -140,3 +140,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_table_is_split_into_folders_without_a_sort(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(40).selectExpr("id", "string(id % 2) AS side"), split_by="side")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert table.read().columns == ["id", "side"]
+    assert column(table.read(), "side") == ["0", "1"] * 20
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
