@@ -10,27 +10,35 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kerbline.functions.clock import epoch_seconds
 from kerbline.session import ship_library
 
-_STATE = {"second": "long", "message_id": "long", "content": "string"}
+# Python is called once per key of the state and batch, so ids share this many keys. A stream must
+# keep the number that it began with.
+STATE_BUCKETS = 2**13
 
+_STATE = {"id": "string", "second": "long", "message_id": "long", "content": "string"}
 
-def signed_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def signed_changes(
+    messages: DataFrame, columns: Sequence[str], n_buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """The `columns` of each version that takes over, with `sign` 1, and of the old one with -1.
 
     Summed by any of the columns, the signs count the trips by their latest message. The state is
     that message's place in the order and its `columns`, per id. It never expires, so a correction
     may come at any time. Older or repeated messages give no rows, and neither do corrections that
-    leave the `columns` as they are.
+    leave the `columns` as they are. A batch reads only those of the `n_buckets` hash buckets of the
+    state that its ids fall into.
     """
     ship_library(messages.sparkSession)
     state = epoch_seconds("received_at"), "message_id", F.to_json(F.struct(*columns))
-    versions = messages.select("id", *state).toDF("id", *_STATE)
+    versions = messages.select(F.col("id").cast("string"), *state).toDF(*_STATE)
     changes = (
         versions.mapInPandas(_thinned, versions.schema)
-        .groupBy("id")
+        .withColumn("bucket", F.pmod(F.xxhash64("id"), n_buckets))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _advance,
             "content string, sign long",
-            ", ".join(map(" ".join, _STATE.items())),
+            ", ".join(f"{name} array<{kind}>" for name, kind in _STATE.items()),
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -46,11 +54,21 @@ def _thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _advance(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(max(zip(*(batch[name].tolist() for name in _STATE))) for batch in batches)
-    stored = state.getOption
-    if stored and newest[:-1] <= stored[:-1]:
-        return
-    state.update(newest)
-    if not stored or newest[-1] != stored[-1]:
-        retraction = [(stored[-1], -1)] if stored else []
-        yield pd.DataFrame([*retraction, (newest[-1], 1)], columns=["content", "sign"])
+    """Apply the versions of one bucket, whose state has an array per field of `_STATE`."""
+    current = {version[0]: version for version in zip(*(state.getOption or ()))}
+    replaced = {}
+    for batch in batches:
+        for version in zip(*(batch[name].tolist() for name in _STATE)):
+            known = current.get(trip := version[0])
+            if not known or version[1:-1] > known[1:-1]:
+                replaced.setdefault(trip, known)
+                current[trip] = version
+    if replaced:
+        state.update(tuple(map(list, zip(*current.values()))))
+    changes = []
+    for trip, stored in replaced.items():
+        if not stored or current[trip][-1] != stored[-1]:
+            retraction = [(stored[-1], -1)] if stored else []
+            changes += [*retraction, (current[trip][-1], 1)]
+    if changes:
+        yield pd.DataFrame(changes, columns=["content", "sign"])

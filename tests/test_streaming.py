@@ -167,3 +167,17 @@ def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp
                 query.processAllAvailable()
                 query.stop()
     assert running.result().first().n_trips == 2
+
+
+def test_trips_that_share_a_bucket_of_the_state_are_corrected_apart(spark, tmp_path):
+    arrivals = [[(0, 1, 100), (1, 5, 200), (2, 1, 300)], [(0, 3, 110), (1, 3, 210)], [(2, 2, 310)]]
+    for number, versions in enumerate(arrivals):
+        sent = [message(10 * number + n, at, trip(n, trip_duration=s)) for n, at, s in versions]
+        file = write_rows(tmp_path / "in" / str(number), sent, FEED_SCHEMA)
+        os.utime(file, (10**9 + number, 10**9 + number))
+    pace, batches = Pace(files_per_batch=1), []
+    messages = read_stream(spark, f"{tmp_path}/in", FEED_SCHEMA, pace)
+    changes = signed_changes(messages, [LABEL], n_buckets=1)
+    with sql_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        consume(changes, lambda rows, _: batches.append(dict(rows.collect())), str(tmp_path), pace)
+    assert batches == [{100: 1, 200: 1, 300: 1}, {100: -1, 110: 1}, {300: -1, 310: 1}]
