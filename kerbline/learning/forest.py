@@ -26,7 +26,7 @@ from kerbline.learning.training_set import Block
 from kerbline.learning.tree_models import TreeModel, TreeRegressor
 from kerbline.learning.trees import NODE, Rules, find_leaves
 from kerbline.operators.joins import lookup_join
-from kerbline.session import ship_library
+from kerbline.session import ship_library, under_settings
 from kerbline.sources.folders import materialize
 from kerbline.stages.base import Setting
 
@@ -36,6 +36,8 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_SCORED_ROWS = 500_000
 # A task averages so many predictions of single trees at a time.
 VOTES_PER_CHUNK = 1_000_000
+# The shuffles of scoring get a partition for so many rows and nodes, if the session has fewer.
+ROWS_PER_PARTITION = 1_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BINS = "_bins"
@@ -70,6 +72,9 @@ class ForestModel(TreeModel):
         def pack(*features: pa.Array) -> pa.Array:
             return _as_binary(to_bins(as_matrix(features), edges))
 
+        needed = math.ceil((rows.count() + n_nodes) / ROWS_PER_PARTITION)
+        if needed > int(rows.sparkSession.conf.get(_PARTITIONS)):
+            rows = under_settings(rows, {_PARTITIONS: needed})
         # Rows with equal bins are one case, however many they are and whatever their ids.
         binned = rows.withColumn(_BINS, pack(*self._inputs()))
         cases = materialize(binned.select(F.col(MEMBER).cast("int"), _BINS).distinct(), "cases")
