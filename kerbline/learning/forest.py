@@ -170,6 +170,7 @@ class RandomForest(TreeRegressor):
     max_bins = Setting(TreeRegressor.max_bins.doc, 256)
 
     tunable = frozenset({"max_depth", "min_leaf_rows", "bootstrap"})
+    keeps_scores = False
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         return self._grow(single_fold(dataset), [WHOLE_TABLE], [{}])
@@ -219,6 +220,7 @@ class RandomForest(TreeRegressor):
                     Rules(lines[split], self._bits, variant.max_depth, variant.min_leaf_rows),
                     partial(_resampled, draw=draw) if variant.bootstrap else every_row_once,
                     prior=pooled_stats(training.stats, split.train).mean,
+                    draws=variant.bootstrap,
                 )
                 for variant in map(self._variant, candidates)
                 for split in splits

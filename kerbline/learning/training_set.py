@@ -80,9 +80,9 @@ class Block(NamedTuple):
 class TrainingSet:
     """The rows of a table whose columns are the fold, a ticket, the label and the features.
 
-    The features, which go by the names in `columns`, are binned by `edges`. Each of `n_models`
-    models has a score per row, at first 0. Use it as a context manager, which frees the cache and
-    the files.
+    The features, which go by the names in `columns`, are binned by `edges`. With `has_scores`, each
+    of `n_models` models has a score per row, at first 0. Use it as a context manager, which frees
+    the cache and the files.
     """
 
     def __init__(
@@ -92,17 +92,18 @@ class TrainingSet:
         columns: Sequence[str],
         edges: Edges,
         n_models: int,
+        has_scores: bool = True,
     ):
         spark, n_rows = rows.sparkSession, pooled_stats(stats, stats).n_rows
         self.spark, self.stats, self.columns, self.edges = spark, stats, list(columns), edges
+        self._models = list(range(n_models)) if has_scores else []
         worthwhile = n_rows * len(columns) * n_models // MIN_TASK_CELLS
-        needed = math.ceil(n_rows * (len(columns) + 8 * (3 + n_models)) / PARTITION_BYTES)
+        needed = math.ceil(n_rows * (len(columns) + 8 * (3 + len(self._models))) / PARTITION_BYTES)
         self.n_cores = cores = spark.sparkContext.defaultParallelism
         # Tasks take equally long, so a last wave of only a few would leave most cores idle.
         in_full_waves = math.ceil(needed / cores) * cores
         self.n_tasks = in_full_waves if needed > cores else max(needed, min(worthwhile, cores))
         self._passes = with_settings(spark, _PASS_SETTINGS)
-        self._models = list(range(n_models))
         self._stored: dict[str, tuple[OwnFolder, DataFrame]] = {}
 
         row, features = F.monotonically_increasing_id().alias("row"), F.array(*rows.columns[3:])

@@ -34,6 +34,8 @@ class TreeRegressor(Regressor):
     max_bins = Setting("bins per feature, one of them for missing values; at most 256", 64)
 
     reads_own_columns = True
+    # Whether a tree depends on what the earlier ones predict for each row.
+    keeps_scores = True
 
     @property
     def _bits(self) -> int:
@@ -53,7 +55,7 @@ class TreeRegressor(Regressor):
             lambda: label_stats(rows, "label"),
             lambda: find_edges(rows.select(rows.columns[3:]), max_bins - 1),
         )
-        return TrainingSet(rows, stats, columns, edges, n_models)
+        return TrainingSet(rows, stats, columns, edges, n_models, self.keeps_scores)
 
 
 class TreeModel(Stage, Model):
