@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import constant_array
-from kerbline.learning.arrays import as_matrix
+from kerbline.learning.arrays import from_vectors
 from kerbline.learning.binning import find_edges, to_bins
 from kerbline.learning.metrics import PREDICTION
 from kerbline.learning.nodes import assemble
@@ -90,10 +90,10 @@ class TreeModel(Stage, Model):
         edges = [np.array(borders) for borders in self.settings.edges]
 
         @F.arrow_udf("double")
-        def score(*features: pa.Array) -> pa.Array:
-            return pa.array(combine(shared.value, to_bins(as_matrix(features), edges)))
+        def score(features: pa.Array) -> pa.Array:
+            return pa.array(combine(shared.value, to_bins(from_vectors(features), edges)))
 
-        return dataset.withColumn(PREDICTION, score(*self._inputs()))
+        return dataset.withColumn(PREDICTION, score(F.array(*self._inputs())))
 
 
 def check_ensemble(n_trees: int, max_depth: int) -> None:
